@@ -1,0 +1,56 @@
+"""Exact subset sums over a few dozen amounts, by meeting in the middle."""
+
+from __future__ import annotations
+
+import heapq
+
+import numpy as np
+
+
+def assign_debts(amounts: np.ndarray) -> np.ndarray:
+    """For each debt, the index of the receipt that it helps to add up to; -1 for all others.
+
+    ``amounts`` are whole numbers, negative for receipts and positive for debts. Smaller sets are
+    less likely to be coincidences, so they are served first. No debt is used twice.
+    """
+    payer = np.full(len(amounts), -1, dtype=np.int32)
+    waiting = [(0, int(receipt), ()) for receipt in np.flatnonzero(amounts < 0)]
+    while waiting:
+        _, receipt, debts = heapq.heappop(waiting)
+        if debts and all(payer[debt] < 0 for debt in debts):
+            payer[list(debts)] = receipt
+            continue
+        free = np.flatnonzero((amounts > 0) & (amounts <= -amounts[receipt]) & (payer < 0))
+        debts = tuple(free[smallest_subset(amounts[free], -amounts[receipt])])
+        if debts:
+            heapq.heappush(waiting, (len(debts), receipt, debts))
+    return payer
+
+
+def smallest_subset(amounts: np.ndarray, target: int) -> list[int]:
+    """The indices of a smallest set of positive amounts that adds up to ``target``, if any."""
+    if sum(amounts.tolist()) < target:
+        return []
+    half = len(amounts) // 2
+    left_sums, left_masks = _sums(amounts[:half], target)
+    right_sums, right_masks = _sums(amounts[half:], target)
+    _, left, right = np.intersect1d(
+        left_sums, target - right_sums, assume_unique=True, return_indices=True
+    )
+    if not len(left):
+        return []
+    masks = left_masks[left] | (right_masks[right] << half)
+    best = int(masks[np.argmin(np.bitwise_count(masks))])
+    return [index for index in range(len(amounts)) if best >> index & 1]
+
+
+def _sums(amounts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every distinct subset sum up to ``limit``, with the bit mask of a smallest set giving it."""
+    sums, masks = np.zeros(1, dtype=amounts.dtype), np.zeros(1, dtype=np.int64)
+    for index, amount in enumerate(amounts):
+        fits = sums <= limit - amount
+        sums = np.concatenate([sums, sums[fits] + amount])
+        masks = np.concatenate([masks, masks[fits] | (1 << index)])
+    by_size = np.argsort(np.bitwise_count(masks), kind="stable")
+    distinct, first = np.unique(sums[by_size], return_index=True)
+    return distinct, masks[by_size][first]

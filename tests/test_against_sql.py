@@ -1,0 +1,25 @@
+"""Every job whose result SQL can state, compared with that SQL."""
+
+import pytest
+
+from duebook import catalog
+from tests.support import assert_same_rows, run_sql
+
+CHECKED = {name: job for name, job in catalog.jobs().items() if catalog.check_sql(job)}
+MAIN_JOBS = [name for name in CHECKED if name not in catalog.jobs("drilldown")]
+
+
+def check(spark, name, data_dir):
+    expected = run_sql(data_dir, catalog.check_sql(CHECKED[name]))
+    assert expected.num_rows > 0
+    assert_same_rows(CHECKED[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", MAIN_JOBS)
+def test_on_sample_ledgers(spark, samples, name):
+    check(spark, name, str(samples / "sf0.01"))
+
+
+@pytest.mark.parametrize("name", CHECKED)
+def test_on_unruly_ledgers(spread_spark, unruly_dir, name):
+    check(spread_spark, name, unruly_dir)
