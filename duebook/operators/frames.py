@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.session import shared_folder
@@ -14,6 +14,11 @@ from duebook.session import shared_folder
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
+def empty(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows. The limit lets the optimizer see that, and drop joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

@@ -57,7 +57,7 @@ def _rarest_first(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _signatures(ordered: DataFrame, scope: Sequence[str], threshold: Decimal) -> DataFrame:
-    """One row per set and pair of its leading tokens.
+    """One row per set and pair of its leading tokens; a lone token pairs with itself.
 
     To keep the pairs of a long set few, tokens are hashed into more ``classes`` the longer it is
     and pair up within their class only. The front is then made long enough to hold one more
@@ -79,7 +79,7 @@ def _signatures(ordered: DataFrame, scope: Sequence[str], threshold: Decimal) ->
         )
         .withColumn("front", F.expr("slice(codes, 1, size - overlap + classes + 1)"))
         .selectExpr("*", "posexplode(front) AS (place, first)")
-        .withColumn("second", F.expr("explode(slice(front, place + 2, size))"))
+        .withColumn("second", F.expr("explode(if(size = 1, front, slice(front, place + 2, size)))"))
         .filter("pmod(first, classes) = pmod(second, classes)")
         .selectExpr(*scope, "key", "size", "bits", "xxhash64(classes, first, second) AS signature")
     )

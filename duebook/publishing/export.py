@@ -1,31 +1,50 @@
-"""The detail reports as CSV files that read back without loss."""
+"""Reports as CSV files that read back without loss."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from duebook.plans.rules import BASIC
 from duebook.reports.aging import DETAIL_COLUMNS, detail_rows
 from duebook.sources.books import Books
 from duebook.sources.tables import StoredTable, schema_of
 
-# Spark's defaults trim text, escape with backslashes and confuse null with empty text.
-LOSSLESS_CSV = {
+# Ordinary CSV: quotes are doubled, null is an empty field and empty text is "". Spark's defaults
+# would trim text, escape with backslashes and rewrite line breaks inside values.
+_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # Files with line breaks inside values cannot be split, so none may grow large.
-    "maxRecordsPerFile": "1000000",
 }
+# Files with line breaks inside values cannot be split between tasks, so none may grow large.
+_ROWS_PER_FILE = 1_000_000
+
+
+def export_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StoredTable:
+    """Write rows as CSV with headers, replacing an earlier export."""
+    table = StoredTable(
+        rows.sparkSession,
+        path,
+        schema_of(rows),
+        "csv",
+        write_options={**_DIALECT, "maxRecordsPerFile": str(_ROWS_PER_FILE)},
+        # Spark also reads as null any text that equals this marker, so no text may.
+        read_options={**_DIALECT, "nullValue": uuid.uuid4().hex},
+    )
+    table.replace(rows, partition_by)
+    return table
 
 
 def export_details(books: Books, path: str, width: int, as_of: date) -> StoredTable:
-    """Write both detail reports into one folder per ledger and side, replacing an earlier export."""
+    """Export both detail reports, into one folder per ledger and side."""
     rows = detail_rows(books, BASIC, width, as_of).select("ledger", "side", *DETAIL_COLUMNS)
-    table = StoredTable(books.spark, path, schema_of(rows), "csv", **LOSSLESS_CSV)
-    table.replace(rows, partition_by=["ledger", "side"])
-    return table
+    return export_csv(rows, path, partition_by=["ledger", "side"])

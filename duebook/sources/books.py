@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.operators.frames import stack
+from duebook.operators.frames import empty, stack
 from duebook.sources import files
 from duebook.sources.schemas import TABLES, SchemaError
 
@@ -45,6 +45,8 @@ class Books:
             version = files.modified_at(spark, path)
             if version is None:
                 return None
+            if files.is_empty_folder(spark, path):
+                return empty(spark, TABLES[name].ddl)
             schema = _stored_schema(spark, path, version, file_format, **options)
             return spark.read.load(path, file_format, schema, **options)
 
@@ -109,8 +111,7 @@ class Books:
             if stored is None:
                 if not declared.optional:
                     raise SchemaError(f"the required table {name} is missing")
-                # The limit lets the optimizer see that the table is empty.
-                stored = self.spark.createDataFrame([], declared.ddl).limit(0)
+                stored = empty(self.spark, declared.ddl)
             self._opened[name] = declared.conform(stored)
         return self._opened[name]
 

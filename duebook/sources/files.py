@@ -24,6 +24,12 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder with nothing in it yet."""
+    file_system, location = _locate(spark, path)
+    return not file_system.listStatusIterator(location).hasNext()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is not there."""
     file_system, location = _locate(spark, folder)

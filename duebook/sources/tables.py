@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.operators.frames import pin, stack
+from duebook.operators.frames import empty, pin, stack
 from duebook.sources import files
 
 _WRITE_NAME = re.compile(r"v(\d+)-(\d+)-(full|delta)")
@@ -40,14 +40,16 @@ class StoredTable:
         path: str,
         schema: str,
         file_format: str = "parquet",
-        **options: str,
+        write_options: Mapping[str, str] | None = None,
+        read_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self._format = file_format
-        self._options = options
+        self._write_options = write_options or {}
+        self._read_options = read_options or {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -71,7 +73,7 @@ class StoredTable:
         return [write.path for write in self._writes() if live and write < live[0]]
 
     def _load(self, path: str, schema: str) -> DataFrame:
-        rows = self.spark.read.load(path, self._format, schema, **self._options)
+        rows = self.spark.read.load(path, self._format, schema, **self._read_options)
         # Partition columns come back last; put them where the schema declares them.
         return rows.select(*StructType.fromDDL(schema).names)
 
@@ -111,7 +113,7 @@ class StoredTable:
         attempt = max((write.attempt + 1 for write in earlier if write.version == version), default=0)
         (
             rows.write.format(self._format)
-            .options(**self._options)
+            .options(**self._write_options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*partition_by)
             .save(f"{self.path}/v{version:08d}-{attempt:02d}-{kind}")
@@ -142,7 +144,7 @@ class KeyedTable(StoredTable):
         if live and live[0].kind == "full":
             base = self._load(live.pop(0).path, self.schema)
         else:
-            base = self.spark.createDataFrame([], self.schema).limit(0)
+            base = empty(self.spark, self.schema)
         if not live:
             return base
         changes = self._newest_changes(live)

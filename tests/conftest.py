@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from duebook import build_session
-from tests import unruly
+from duebook import Books, build_session
+from tests import unruly, worked_example
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +18,8 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -45,3 +47,14 @@ def samples() -> Path:
 def unruly_dir(tmp_path_factory) -> str:
     """A folder of small, deliberately awkward ledgers."""
     return unruly.write(tmp_path_factory.mktemp("unruly"))
+
+
+@pytest.fixture(scope="session")
+def example_dir(tmp_path_factory) -> str:
+    """A folder with the ledger whose reports are worked out by hand."""
+    return write_tables(tmp_path_factory.mktemp("example"), **worked_example.tables())
+
+
+@pytest.fixture(scope="session")
+def example(spark, example_dir) -> Books:
+    return Books.from_folder(spark, example_dir)

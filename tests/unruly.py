@@ -90,6 +90,11 @@ class _Maker(random.Random):
             "created_at": self.maybe(self.moment()),
         }
 
+    def copied_bill(self, size: int) -> dict:
+        day = _CLOSE - timedelta(self.choice([0, 1, 30, 31, 60, 61, 62, 200]))
+        same = {"account_id": 3, "partner_id": self.choice([1, 1, 2]), "debit": 0, "credit": 100}
+        return {**self.line(size), **same, "ref": self.choice(["b-17", "B 17", "B17é"]), "date": day}
+
     def move(self, number: int) -> dict:
         names = [f"INV/2024/{self.randint(0, 90):03}"] * 12 + ["/", "/7", "A\nB/3", "A\nB/5", "X/4\n"]
         names += ["X/" + "9" * 18, "X/" + "9" * 19, "X/2", "inv/2024/002", "ınv/2024/001", None]
@@ -135,14 +140,22 @@ class _Maker(random.Random):
     def ledger(self, size: int) -> dict[str, list[dict]]:
         partners = size // 30 + 10
         tags = [1, 2, 3, 101, 102, 0, None]
+        lines = [
+            {"id": number, **(self.line if number % 8 else self.copied_bill)(size)}
+            for number in range(1, size + 1)
+        ]
+        busy = [line for line in lines if (line["partner_id"], line["account_id"]) == (1, 1)]
+        links = [self.reconciliation(size) for _ in range(size)]
+        for link in links[: len(busy)]:
+            link.update(debit_move_id=self.choice(busy)["id"], credit_move_id=self.choice(busy)["id"])
         return {
-            "move_lines": [{"id": number, **self.line(size)} for number in range(1, size + 1)],
+            "move_lines": lines,
             "moves": [self.move(number) for number in range(1, size // 3 + 1)],
             "accounts": [
                 {"id": number, "internal_type": kind, "company_id": self.choice([1, 1, 1, 2, None])}
                 for number, kind in enumerate(_ACCOUNT_TYPES, start=1)
             ],
-            "reconciliations": [self.reconciliation(size) for _ in range(size)],
+            "reconciliations": links,
             "partners": [self.partner(number, partners) for number in range(partners + 1)],
             "partner_tags": [
                 {"partner_id": self.maybe(self.one_of(partners)), "category_id": self.choice(tags)}
