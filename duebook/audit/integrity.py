@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import utc_day
 from duebook.functions.money import TOTAL, is_material, net_debit, or_zero, total
-from duebook.operators.frames import pin
+from duebook.operators.frames import join_skewed
 from duebook.operators.running import Over, nearest, with_running
 from duebook.plans.lines import posted_lines, posted_moves, sided_lines, with_end
 from duebook.plans.rules import CUSTOMER_INVOICE, owed
@@ -45,11 +45,11 @@ def faulty_reconciliations(books: Books) -> DataFrame:
     """Reconciliations that would distort netting, each with the first ``reason`` that applies."""
     # Structs compare null fields as equal, so the whole row can serve as a join key.
     links = books.reconciliations.withColumn("whole_row", F.struct("*"))
-    repeated = pin(links.groupBy("whole_row").agg(F.count("*").alias("copies")).filter("copies > 1"))
+    repeated = links.groupBy("whole_row").agg(F.count("*").alias("copies")).filter("copies > 1")
     lines = books.lines.join(posted_moves(books), MOVE, "left").withColumn(
         "posted", F.col("state").isNotNull()
     )
-    links = links.join(repeated, "whole_row", "left")
+    links = join_skewed(links, repeated, ["whole_row"], "left")
     for end in ("debit", "credit"):
         links = with_end(links, end, lines, "account_id", "partner_id", "posted", how="left")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import MONEY
 from duebook.functions.text import code_key
-from duebook.operators.frames import pin
+from duebook.operators.frames import join_skewed, pin
 from duebook.operators.medians import lower_medians
 from duebook.operators.running import Over, running_min, with_running
 from duebook.plans.balances import invoice_lines
@@ -32,7 +32,7 @@ def duplicate_bills(books: Books, within_days: int) -> DataFrame:
         .select(*_SAME_BILL, "line_id", "move_id", F.unix_date("date").alias("day"))
     )
     nearby = Window.partitionBy(*_SAME_BILL).orderBy("day").rangeBetween(-within_days, within_days)
-    contested_days = pin(
+    contested_days = (
         bills.groupBy(*_SAME_BILL, "day")
         .agg(F.min("move_id").alias("first_move"), F.max("move_id").alias("last_move"))
         .withColumn("contested", F.min("first_move").over(nearby) < F.max("last_move").over(nearby))
@@ -40,7 +40,7 @@ def duplicate_bills(books: Books, within_days: int) -> DataFrame:
         .filter("contested")
     )
     # A line asks on its own day and is offered on every nearby one. Within a move, askers go first.
-    visits = bills.join(contested_days, [*_SAME_BILL, "day"]).select(
+    visits = join_skewed(bills, contested_days, [*_SAME_BILL, "day"]).select(
         *_SAME_BILL,
         "line_id",
         "move_id",
@@ -70,12 +70,11 @@ def unusual_invoice_amounts(books: Books, min_invoices: int = 10, deviations: in
         .select(*LINE, "partner_id", F.col("debit").alias("amount"))
     )
     medians = lower_medians(invoices, PARTNER, F.col("amount"), "median_amount", min_invoices)
-    compared = invoices.join(pin(medians), PARTNER)
+    compared = pin(join_skewed(invoices, medians, PARTNER))
     excess = (F.col("amount") - F.col("median_amount")).cast(MONEY)
     spreads = lower_medians(compared, PARTNER, F.abs(excess), "median_deviation")
     return (
-        compared.filter(excess > F.col("median_amount"))
-        .join(pin(spreads), PARTNER)
+        join_skewed(compared.filter(excess > F.col("median_amount")), spreads, PARTNER)
         .filter(excess > F.col("median_deviation") * deviations)
         .select(*LINE, "partner_id", "amount", "median_amount", "median_deviation")
     )

@@ -32,6 +32,7 @@ AREAS = (
 # Each may use those before it.
 _SHARED_SQL = (
     "changed_lines",
+    "firms",
     "lines",
     "booked",
     "links",

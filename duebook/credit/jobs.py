@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.credit import cash, dunning, exposure
+from duebook.credit import cash, dunning, exposure, write_offs
 from duebook.period import CLOSE_DATE
 from duebook.session import output_folder
 from duebook.sources.books import Books
@@ -36,6 +36,11 @@ def credit_limit_breaches(spark: SparkSession, data_dir: str, as_of: date = CLOS
     return exposure.limit_breaches(Books.from_folder(spark, data_dir), as_of)
 
 
+def write_off_proposals(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE) -> DataFrame:
+    """Open debts that only clutter the aging: small remainders, and those of silent customers."""
+    return write_offs.propose_write_offs(Books.from_folder(spark, data_dir), as_of)
+
+
 def cash_due_calendar(
     spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE, weeks: int = 13
 ) -> DataFrame:

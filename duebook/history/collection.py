@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import closed_months, month_number, month_start
-from duebook.functions.money import TOLERANCE, share, total
+from duebook.functions.dates import closed_months, month_end, month_number, month_start
+from duebook.functions.money import TOLERANCE, TOTAL, or_zero, share, total
+from duebook.operators.frames import with_every_step
 from duebook.plans.balances import at_month_ends, invoice_durations, unpaid_spans
 from duebook.plans.lines import posted_lines
 from duebook.plans.rules import CUSTOMER_INVOICE, PAYABLE, RECEIVABLE, VENDOR_BILL, by_side
@@ -35,6 +36,39 @@ def bucket_roll_rates(books: Books, width: int, as_of: date, months: int) -> Dat
     )
 
 
+def overdue_roll_forward(books: Books, as_of: date, months: int) -> DataFrame:
+    """Why the overdue balance moved in each month: what fell overdue and what was recovered.
+
+    ``opening + newly_overdue - recovered = closing``. An invoice that falls overdue and is paid
+    between two month ends appears in neither.
+    """
+    period = closed_months(as_of, months + 1)
+    was_overdue = F.lag("month").over(Window.partitionBy(*LINE).orderBy("month")) == F.col("month") - 1
+    monthly = (
+        at_month_ends(unpaid_spans(books).filter(F.col("balance") > TOLERANCE), period, width=0)
+        .filter("days > 0")
+        .withColumn("carried", F.when(was_overdue, F.col("balance")))
+        .groupBy("ledger", "month")
+        .agg(total("carried").alias("carried"), total("balance").alias("closing"))
+    )
+    recovered = (F.col("opening") - F.col("carried")).cast(TOTAL)
+    return (
+        with_every_step(monthly, ["ledger"], "month", period)
+        .withColumns({"carried": or_zero("carried"), "closing": or_zero("closing")})
+        .withColumn("opening", F.lag("closing").over(Window.partitionBy("ledger").orderBy("month")))
+        .filter("opening IS NOT NULL")
+        .select(
+            "ledger",
+            month_end(F.col("month")).alias("month_end"),
+            "opening",
+            (F.col("closing") - F.col("carried")).cast(TOTAL).alias("newly_overdue"),
+            recovered.alias("recovered"),
+            "closing",
+            share(recovered, "opening").alias("recovery_rate"),
+        )
+    )
+
+
 def collection_cohorts(books: Books, as_of: date, horizon: int = 12) -> DataFrame:
     """The share of each month's invoicing that was collected 0 to ``horizon`` months later.
 

@@ -40,6 +40,13 @@ def bucket_roll_rates(
     return collection.bucket_roll_rates(Books.from_folder(spark, data_dir), width, as_of, months)
 
 
+def overdue_roll_forward(
+    spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE, months: int = HISTORY_MONTHS
+) -> DataFrame:
+    """How much fell overdue and how much was recovered in each month."""
+    return collection.overdue_roll_forward(Books.from_folder(spark, data_dir), as_of, months)
+
+
 def doubtful_debt_allowance(
     spark: SparkSession,
     data_dir: str,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import utc_day, utc_hour
 from duebook.functions.money import net_debit, total
-from duebook.operators.frames import broadcast_if_small, pin, pin_as_table
+from duebook.operators.frames import broadcast_if_small, join_skewed, pin, pin_as_table
 from duebook.plans.lines import posted_moves, with_side
 from duebook.sources.books import MOVE, PARTNER, Books
 
@@ -118,7 +118,7 @@ def _with_partner_habits(moves: DataFrame) -> DataFrame:
     peers = moves.groupBy(*_PEERS).agg(
         F.avg("log_amount").alias("peer_mean"), F.var_pop("log_amount").alias("peer_variance")
     )
-    habits = pin(
+    habits = (
         moves.groupBy(*_PEERS, "partner_id")
         .agg(
             F.count("*").alias("moves"),
@@ -137,8 +137,8 @@ def _with_partner_habits(moves: DataFrame) -> DataFrame:
     usual = blended("log_sum", "log_amount", "peer_mean")
     square = blended("square_sum", "pow(log_amount, 2)", "peer_variance + pow(peer_mean, 2)")
     return (
-        moves.join(broadcast_if_small(pin_as_table(peers)), _PEERS)
-        .join(habits, [*_PEERS, "partner_id"], "left")
+        join_skewed(moves, habits, [*_PEERS, "partner_id"], "left")
+        .join(broadcast_if_small(pin_as_table(peers)), _PEERS)
         .withColumns(
             {
                 "usual": usual,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import TOLERANCE
-from duebook.operators.frames import pin, pin_as_table, stack
+from duebook.operators.frames import join_skewed, pin, pin_as_table, stack
 from duebook.plans.balances import balance_spans, collections, invoice_lines
 from duebook.sources.books import LINE, PARTNER, Books
 
@@ -90,7 +90,7 @@ def _described_invoices(books: Books) -> DataFrame:
     invoices = pin_as_table(_outcomes(books))
     features = F.expr(f"array({', '.join(f'double({feature})' for feature in _FEATURES)})")
     described = (
-        invoices.join(pin(_customer_records(invoices)), [*PARTNER, "date"], "left")
+        join_skewed(invoices, _customer_records(invoices), [*PARTNER, "date"], "left")
         .fillna(0, list(_RECORD))
         .select(*LINE, "date", "terms", "judged_on", "is_late", "settled_on", features.alias("features"))
     )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_number
-from duebook.functions.money import MONEY, TOLERANCE
+from duebook.functions.money import TOLERANCE
 from duebook.functions.text import quotable_number, quoted_numbers
 from duebook.operators.frames import pin, pin_as_table, stack
 from duebook.operators.running import Over, nearest, running_min, with_running
@@ -30,7 +30,8 @@ from duebook.plans.rules import RECEIVABLE
 from duebook.sources.books import LINE, PARTNER, Books
 
 _RECEIPT = ["ledger", "receipt_line_id"]
-_CLUES = ("number", "serial", "billed", "unpaid", "due_month", "customer")
+_CLUES = ("number", "serial", "billed", "rest", "due_month", "customer")
+_PAIR_FACTS = ("received_on", "credit", "quotes", "date", "date_maturity", "debit", "longest_open")
 
 _FEATURES = (
     *(f"by_{clue}" for clue in _CLUES),
@@ -45,7 +46,7 @@ _FEATURES = (
     "quotes",
 )
 # The order of preference while there is nothing to learn from.
-_UNTRAINED_SCORE = "(8 * by_number + 4 * by_serial + 2 * by_unpaid + longest_open) / 16d"
+_UNTRAINED_SCORE = "(8 * by_number + 4 * by_serial + 2 * greatest(by_billed, by_rest) + longest_open) / 16d"
 
 
 def propose_invoices(books: Books, learn_until: date) -> DataFrame:
@@ -111,33 +112,13 @@ def _reconciled_pairs(books: Books, receipts: DataFrame, invoices: DataFrame) ->
 
 
 def _shortlist(books: Books, receipts: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Each receipt with the invoices that its clues lead to, and which clues led there."""
-    # A payment is known from the day after it.
-    known = collections(books).withColumn("day", F.col("day") + 1)
-    spans = balance_spans(invoices, "debit", known).withColumn("is_open", F.col("balance") > TOLERANCE)
-    invoice = F.expr(
-        "struct(since, date_maturity, line_id, date, debit, if(is_open, balance, NULL) AS balance, until)"
-    )
-    # An invoice is placed once where it is issued, and each open span of it where that span ends.
-    placed = (
-        spans.withColumn("issued", F.explode(F.lit([True, False])))
-        .filter("if(issued, since = date, is_open)")
-        .select(
-            *PARTNER,
-            F.inline(_invoice_clues()),
-            F.expr("if(issued, date, until)").alias("at"),
-            "issued",
-            invoice.alias("invoice"),
-        )
-    )
-    asking = receipts.select(
-        *PARTNER,
-        F.inline(_receipt_clues()),
-        F.col("received_on").alias("at"),
-        F.struct("receipt_line_id", "credit", F.array_size("numbers").alias("quotes")).alias("receipt"),
-    )
+    """Each receipt with the invoices that its clues lead to, and which clues led there.
+
+    In date order, the invoices issued by a receipt's day come before it, and the open spans that
+    have not ended by then after it. The earliest of those to begin has been open longest.
+    """
     swept = with_running(
-        stack([placed, asking]).filter("value IS NOT NULL"),
+        stack([_placed_invoices(books, invoices), _placed_receipts(receipts)]),
         [*PARTNER, "clue", "value"],
         [F.asc_nulls_last("at"), F.asc_nulls_last("invoice.line_id")],
         newest=nearest(F.when(F.col("issued"), F.col("invoice")), Over.BEFORE),
@@ -153,47 +134,68 @@ def _shortlist(books: Books, receipts: DataFrame, invoices: DataFrame) -> DataFr
             "stack(2, 0, newest, 1, oldest) AS (longest_open, invoice)",
         )
         .filter("invoice.since <= received_on")
-        .groupBy(*_RECEIPT, "received_on", "invoice.line_id", "invoice.date", "invoice.date_maturity")
+        .select("*", "invoice.*")
+        .groupBy(*_RECEIPT, "line_id")
         .agg(
-            F.expr("double(max(credit)) AS credit"),
-            F.expr("double(max(invoice.debit)) AS debit"),
-            F.expr("double(max(if(invoice.until <= received_on, NULL, invoice.balance))) AS balance"),
-            F.expr("coalesce(max(quotes), 0) AS quotes"),
-            F.max("longest_open").alias("longest_open"),
-            *(F.expr(f"max(int(clue = '{clue}')) AS by_{clue}") for clue in _CLUES),
+            *(F.max(name).alias(name) for name in _PAIR_FACTS),
+            F.expr("max(if(until <= received_on, NULL, balance)) AS balance"),
+            *(F.expr(f"max(int(clue = {code})) AS by_{clue}") for code, clue in enumerate(_CLUES)),
         )
     )
 
 
-def _invoice_clues() -> Column:
-    return F.array(
-        _clue("number", F.col("number")),
+def _placed_invoices(books: Books, invoices: DataFrame) -> DataFrame:
+    """Per clue, each invoice ``at`` the day it is issued, and each open span where it ends."""
+    # A payment is known from the day after it.
+    known = collections(books).withColumn("day", F.col("day") + 1)
+    is_open = F.col("balance") > TOLERANCE
+    identity = [_clue("number", F.col("number")), _clue("customer", F.col("partner_id"))]
+    while_open = [
         _clue("serial", _serial(F.col("number"))),
         _clue("billed", F.col("debit")),
-        _clue("unpaid", F.col("balance").try_cast(MONEY)),
+        _clue("rest", F.nullif("balance", "debit")),
         _clue("due_month", month_number("date_maturity")),
-        _clue("customer", F.col("partner_id")),
+    ]
+    clues = F.when(F.col("issued"), F.array(*identity)).otherwise(F.array(*identity, *while_open))
+    invoice = F.struct("since", "date_maturity", "line_id", "date", "debit", "balance", "until")
+    return (
+        balance_spans(invoices, "debit", known)
+        .withColumn("issued", F.explode(F.lit([True, False])))
+        .filter(F.when(F.col("issued"), F.col("since") == F.col("date")).otherwise(is_open))
+        .withColumn("balance", F.when(is_open, F.col("balance").cast("double")))
+        .withColumn("debit", F.col("debit").cast("double"))
+        .withColumn("at", F.expr("if(issued, date, until)"))
+        .select(*PARTNER, F.inline(clues), "at", "issued", invoice.alias("invoice"))
+        .filter("value IS NOT NULL")
     )
 
 
-def _receipt_clues() -> Column:
+def _placed_receipts(receipts: DataFrame) -> DataFrame:
     numbers = F.coalesce("numbers", F.array())
     month = month_number("received_on")
-    return F.concat(
+    clues = F.concat(
         F.transform(numbers, lambda number: _clue("number", number)),
         F.transform(numbers, lambda number: _clue("serial", _serial(number))),
         F.array(
             _clue("billed", F.col("credit")),
-            _clue("unpaid", F.col("credit")),
+            _clue("rest", F.col("credit")),
             _clue("due_month", month),
             _clue("due_month", month - 1),
             _clue("customer", F.col("partner_id")),
         ),
     )
+    receipt = F.struct("receipt_line_id", "credit", F.size(numbers).alias("quotes"))
+    return (
+        receipts.withColumn("credit", F.col("credit").cast("double"))
+        .select(*PARTNER, F.inline(clues), F.col("received_on").alias("at"), receipt.alias("receipt"))
+        .filter("value IS NOT NULL")
+    )
 
 
 def _clue(kind: str, value: Column) -> Column:
-    return F.struct(F.lit(kind).alias("clue"), value.cast("string").alias("value"))
+    """Values are hashed to one type. A collision would only add an unlikely invoice to a list."""
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.struct(F.lit(_CLUES.index(kind)).alias("clue"), hashed.alias("value"))
 
 
 def _serial(number: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import MONEY
 from duebook.matching.open_amounts import receipts_and_debts
-from duebook.operators.frames import pin
+from duebook.operators.frames import join_skewed, pin
 from duebook.operators.running import Over, running_min, running_sum, with_running
 from duebook.sources.books import PARTNER, Books
 
@@ -82,7 +82,7 @@ def _in_date_blocks(lines: DataFrame) -> DataFrame:
     which the slots differ the receipt has the 1. That bit and those above it name the block.
     """
     customer = Window.partitionBy(*PARTNER)
-    days = pin(
+    days = (
         lines.groupBy(*PARTNER, "date")
         .agg(F.max(F.col("is_receipt").cast("int")).alias("has_receipt"))
         .withColumn("so_far", F.sum("has_receipt").over(customer.orderBy("date")))
@@ -90,7 +90,7 @@ def _in_date_blocks(lines: DataFrame) -> DataFrame:
         .filter("so_far - has_receipt < receipt_days")
     )
     return (
-        lines.join(days, [*PARTNER, "date"])
+        join_skewed(lines, days, [*PARTNER, "date"])
         .withColumn("slot", F.expr("if(is_receipt, so_far, so_far - has_receipt)"))
         .withColumn("bit", F.expr("explode(sequence(0, length(bin(receipt_days)) - 1))"))
         .withColumn("block", F.expr("shiftleft(shiftright(slot, bit) | 1, bit)"))

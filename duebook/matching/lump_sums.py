@@ -26,7 +26,7 @@ from duebook.functions.money import MONEY
 from duebook.functions.text import quotable_number, quoted_numbers
 from duebook.matching import subset_sums
 from duebook.matching.open_amounts import receipts_and_debts
-from duebook.operators.frames import pin, pin_as_table, stack
+from duebook.operators.frames import join_skewed, pin, pin_as_table, stack
 from duebook.operators.running import Over, row_number, running_sum, with_running
 from duebook.sources.books import LINE, PARTNER, Books
 
@@ -83,10 +83,9 @@ def _quoted(lines: DataFrame) -> DataFrame:
         F.col("line_id").alias("debt_line_id"),
         F.col("open_amount").alias("amount"),
     )
+    quotes = lines.filter("is_receipt").withColumn("number", F.explode(quoted_numbers("ref")))
     claims = pin(
-        lines.filter("is_receipt")
-        .withColumn("number", F.explode(quoted_numbers("ref")))
-        .join(pin(debts.groupBy(*document).agg(F.sum("amount").alias("amount"))), document)
+        join_skewed(quotes, debts.groupBy(*document).agg(F.sum("amount").alias("amount")), document)
         .groupBy(*PARTNER, F.col("line_id").alias("receipt_line_id"), "open_amount")
         .agg(F.sum("amount").alias("quoted"), F.collect_list("number").alias("numbers"))
         .filter("quoted = open_amount")

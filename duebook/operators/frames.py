@@ -25,12 +25,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor.
-
-    This spares a result that is read twice a second computation.
-    It also lets adaptive execution split the hot keys of a join with an aggregate, which it only
-    does when both sides come straight from a shuffle.
-    """
+    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -48,6 +43,21 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def join_skewed(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may hold most, to a table of any size with one row per key.
+
+    Adaptive execution spreads a hot key over many tasks, but not if the join shares its
+    partitioning with the step before or after it, as it does next to an aggregate by the same key.
+    Joining on the key packed into one column rules that out.
+    """
+    key = F.struct(*on).alias("_key")
+    lookup = per_key.dropna(subset=list(on)).select(key, *(c for c in per_key.columns if c not in on))
+    probing = rows.dropna(subset=list(on)) if how in ("inner", "left_semi") else rows
+    return probing.select("*", key).join(lookup, "_key", how).drop("_key")
+
+
 def with_every_step(rows: DataFrame, keys: Sequence[str], step: str, steps: range) -> DataFrame:
     """One row per key and step of a short range. Steps that ``rows`` lacks get null values."""
     values = F.struct(*(name for name in rows.columns if name not in (*keys, step)))

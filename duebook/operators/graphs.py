@@ -52,15 +52,16 @@ def _leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     """
     rank = F.xxhash64("other", F.lit(seed))
     is_first = F.xxhash64("node", F.lit(seed)) < rank
-    picks = pin(
+    picks = (
         edges.selectExpr(*scope, "stack(2, a, b, b, a) AS (node, other)")
         .groupBy(*scope, "node")
         .agg(F.min_by("other", rank).alias("other"), (F.min(rank) == F.max(rank)).alias("is_leaf"))
         .withColumn("pick", F.when(is_first, F.col("node")).otherwise(F.col("other")))
     )
-    follows = picks.selectExpr(*scope, "node", "if(is_leaf, other, pick) AS followed")
+    picks = pin(picks.selectExpr(*scope, "node", "pick", "if(is_leaf, other, pick) AS followed"))
     followed = picks.selectExpr(*scope, "node AS followed", "pick AS component")
-    return pin_as_table(follows.join(followed, [*scope, "followed"]).drop("followed"))
+    leaders = picks.join(followed, [*scope, "followed"])
+    return pin_as_table(leaders.select(*scope, "node", "component"))
 
 
 def hierarchy_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -68,7 +69,7 @@ def hierarchy_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     A path ends where the parent is null or unknown; if it runs into a cycle, the root is the
     cycle's lowest node. Each pass doubles the stretch of path that a node has covered. If two
-    stretches in a row have the same lowest node, the path has gone round a cycle through it.
+    stretches in a row have the same lowest node, the path has gone around a cycle through it.
     """
     known = nodes.selectExpr(*scope, "node AS parent")
     no_root = F.lit(None).cast(nodes.schema["node"].dataType)

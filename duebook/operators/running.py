@@ -19,6 +19,8 @@ from duebook.operators.frames import pin
 
 _SLICE = "_slice"
 _PLACE = "_place"
+# Spark counts the rows of a partition in the lower 33 bits of a monotonically increasing id.
+_PLACES_PER_SLICE = 2**33
 
 
 class Over(Enum):
@@ -95,8 +97,7 @@ def with_running(
     )
     # Only the first and the last group of a slice can cross a border: two rows per slice at most.
     carried = F.broadcast(_carried_across_borders(sliced, group_by, aggregates))
-    same_piece = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in piece]
-    return within_slice.join(carried, same_piece, "left").select(
+    return within_slice.join(carried, _same_keys(piece), "left").select(
         *rows.columns,
         *(
             spec.merge(F.col(f"_own_{name}"), F.col(f"_rest_{name}")).alias(name)
@@ -118,15 +119,22 @@ def _carried_across_borders(
             return spec.merge(beyond(Over.BEFORE), beyond(Over.AFTER))
         return beyond(Over.AFTER if spec.over is Over.AFTER else Over.BEFORE)
 
+    if group_by:
+        # A group that crosses a border is the first of the slice beyond it: one row per slice.
+        openers = sliced.filter(f"{_PLACE} % {_PLACES_PER_SLICE} = 0").selectExpr(*_keys(group_by))
+        sliced = sliced.join(F.broadcast(openers), _same_keys(group_by), "left_semi")
     piece = [_SLICE, *group_by]
-    pieces = sliced.groupBy(*piece).agg(
-        *(spec.summarize(spec.value).alias(f"_own_{name}") for name, spec in aggregates.items())
-    )
-    return pieces.select(
-        *(F.col(key).alias(f"_key_{key}") for key in piece),
-        *(from_other_pieces(name, spec).alias(f"_rest_{name}") for name, spec in aggregates.items()),
-        F.count("*").over(_frame(group_by, _SLICE, Over.ALL)).alias("_pieces"),
-    ).filter(F.col("_pieces") > 1)
+    own = (spec.summarize(spec.value).alias(f"_own_{name}") for name, spec in aggregates.items())
+    rest = {f"_rest_{name}": from_other_pieces(name, spec) for name, spec in aggregates.items()}
+    return sliced.groupBy(*piece).agg(*own).withColumns(rest).selectExpr(*_keys(piece), *rest)
+
+
+def _keys(columns: Sequence[str]) -> list[str]:
+    return [f"`{column}` AS `_key_{column}`" for column in columns]
+
+
+def _same_keys(columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"`{column}` <=> `_key_{column}`" for column in columns))
 
 
 def _frame(keys: Sequence[str], place: str, over: Over) -> WindowSpec:

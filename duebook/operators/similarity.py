@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.frames import pin
+from duebook.operators.frames import join_skewed, pin
 
 
 def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Decimal) -> DataFrame:
@@ -23,34 +23,42 @@ def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Decimal) -> D
     """
     if not Decimal("0.5") < threshold <= 1:
         raise ValueError(f"the threshold must be above 0.5 and at most 1, got {threshold}")
-    ordered = pin(_rarest_first(sets, scope))
+    ordered = pin(_rarest_first(sets, scope).withColumn("id", F.monotonically_increasing_id()))
     signed = _signatures(ordered, scope, threshold)
-    others = signed.withColumnsRenamed({name: f"other_{name}" for name in ("key", "size", "bits")})
     # Both the gap in size and the differing bits count tokens that only one of the sets has.
     unshared = F.expr("greatest(abs(size - other_size), bit_count(bits ^ other_bits))")
+    top, bottom = threshold.as_integer_ratio()
     candidates = (
-        signed.join(others, [*scope, "signature"])
-        .filter(unshared * (1 + threshold) <= F.expr("size + other_size") * (1 - threshold))
-        .filter("key < other_key")
-        .select(*scope, "key", "other_key")
+        signed.join(_as_other(signed, "id", "size", "bits"), "signature")
+        .filter("id < other_id")
+        .filter(unshared * (bottom + top) <= F.expr("size + other_size") * (bottom - top))
+        .select("id", "other_id")
         .distinct()
     )
-    other_sets = ordered.withColumnsRenamed({"key": "other_key", "tokens": "other_tokens"})
     return (
-        candidates.join(ordered, [*scope, "key"])
-        .join(other_sets, [*scope, "other_key"])
+        candidates.join(ordered, "id")
+        .join(_as_other(ordered, "id", "key", "tokens"), [*scope, "other_id"])
         .withColumn("shared", F.size(F.array_intersect("tokens", "other_tokens")))
         .withColumn("either", F.expr("size(tokens) + size(other_tokens) - shared"))
         .filter(F.col("shared") >= F.col("either") * threshold)
-        .selectExpr(*scope, "key", "other_key", "shared / either AS similarity")
+        .selectExpr(
+            *scope,
+            "least(key, other_key) AS key",
+            "greatest(key, other_key) AS other_key",
+            "shared / either AS similarity",
+        )
     )
 
 
+def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.withColumnsRenamed({column: f"other_{column}" for column in columns})
+
+
 def _rarest_first(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
     members = sets.select(*scope, "key", F.explode("tokens").alias("token"))
-    counts = pin(members.groupBy(*scope, "token").count())
+    token = [*scope, "token"]
     return (
-        members.join(counts, [*scope, "token"])
+        join_skewed(members, members.groupBy(*token).count(), token)
         .groupBy(*scope, "key")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
     )
@@ -81,5 +89,6 @@ def _signatures(ordered: DataFrame, scope: Sequence[str], threshold: Decimal) ->
         .selectExpr("*", "posexplode(front) AS (place, first)")
         .withColumn("second", F.expr("explode(if(size = 1, front, slice(front, place + 2, size)))"))
         .filter("pmod(first, classes) = pmod(second, classes)")
-        .selectExpr(*scope, "key", "size", "bits", "xxhash64(classes, first, second) AS signature")
+        .withColumn("signature", F.xxhash64(*scope, "classes", "first", "second"))
+        .selectExpr("signature", "id", "bigint(size) AS size", "bits")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import code_key, name_key
-from duebook.operators.frames import pin
+from duebook.operators.frames import join_skewed, pin
 from duebook.operators.graphs import connected_components
 from duebook.operators.similarity import similar_sets
 from duebook.sources.books import PARTNER, Books
@@ -27,22 +27,20 @@ def identities(books: Books) -> DataFrame:
     companies = books.partners.filter("is_company").withColumn("node", F.struct(*PARTNER))
     keys = F.array(F.when(F.length(tax_key) >= MIN_TAX_NUMBER_LENGTH, tax_key), name)
     held = companies.select("node", F.posexplode(keys).alias("kind", "key")).filter("key != ''")
-    shared = pin(
+    shared = (
         held.groupBy("kind", "key")
         .agg(F.min("node").alias("b"), F.count("*").alias("holders"))
         .filter("holders > 1")
     )
-    edges = pin(held.join(shared, ["kind", "key"]).filter("node != b").selectExpr("node AS a", "b"))
-    linked = pin(connected_components(edges))
-    firms = pin(
-        linked.groupBy("component").agg(
-            F.min("node").alias("first"),
-            F.count("*").alias("members"),
-            F.size(F.collect_set("node.ledger")).alias("ledger_count"),
-        )
+    edges = join_skewed(held, shared, ["kind", "key"]).selectExpr("node AS a", "b").filter("a != b")
+    linked = pin(connected_components(pin(edges)))
+    firms = linked.groupBy("component").agg(
+        F.min("node").alias("first"),
+        F.count("*").alias("members"),
+        F.size(F.collect_set("node.ledger")).alias("ledger_count"),
     )
     first = F.coalesce("first", "node")
-    return companies.join(linked.join(firms, "component"), "node", "left").select(
+    return companies.join(join_skewed(linked, firms, ["component"]), "node", "left").select(
         *PARTNER,
         first["ledger"].alias("identity_ledger"),
         first["partner_id"].alias("identity_partner_id"),

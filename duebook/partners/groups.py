@@ -1,4 +1,4 @@
-"""Aging per corporate group."""
+"""Aging per corporate group, and per firm across ledgers."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.buckets import AMOUNTS, aged, amount_totals, bucket_totals
+from duebook.functions.buckets import AMOUNTS, age_in_days, aged, amount_totals, bucket_totals
+from duebook.functions.money import MONEY, total
 from duebook.operators.graphs import hierarchy_roots
+from duebook.partners.duplicates import identities
 from duebook.plans.items import aging_items
 from duebook.plans.rules import RECEIVABLE_BASIC
+from duebook.reports.consolidation import in_company_currency, with_rate
 from duebook.sources.books import PARTNER, Books
 
 
@@ -35,3 +38,30 @@ def group_aging(books: Books, width: int, as_of: date) -> DataFrame:
         .join(root_names, ["ledger", "root_id"])
         .select("ledger", "root_id", "root_name", "members", *AMOUNTS)
     )
+
+
+def firm_exposure(books: Books, rates: DataFrame, as_of: date) -> DataFrame:
+    """What each firm owes under all its records in all ledgers, in the group's currency.
+
+    Items without a rate on ``as_of`` are counted but add nothing to the sums.
+    """
+    items = in_company_currency(aging_items(books, [RECEIVABLE_BASIC]), books)
+    converted = F.round(F.col("balance") * F.col("closing_rate"), MONEY.scale)
+    return (
+        with_rate(items, rates, F.lit(as_of), "closing_rate")
+        .groupBy(*PARTNER)
+        .agg(
+            F.count_if(converted.isNull()).alias("unrated_items"),
+            total(F.when(age_in_days("date", as_of) > 0, converted)).alias("overdue"),
+            total(converted).alias("balance"),
+        )
+        .join(identities(books), PARTNER)
+        .groupBy("identity_ledger", "identity_partner_id")
+        .agg(
+            F.count("*").alias("records"),
+            F.size(F.collect_set("ledger")).alias("ledger_count"),
+            F.sum("unrated_items").alias("unrated_items"),
+            total("overdue").alias("overdue"),
+            total("balance").alias("balance"),
+        )
+    )

@@ -24,6 +24,12 @@ def partner_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.identities(Books.from_folder(spark, data_dir))
 
 
+def firm_exposure(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE) -> DataFrame:
+    """What each firm owes across all its records and ledgers, in the group's currency."""
+    books = Books.from_folder(spark, data_dir)
+    return groups.firm_exposure(books, books.table("currency_rates"), as_of)
+
+
 def similar_partner_names(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Company records with nearly the same name."""
     return duplicates.similar_names(Books.from_folder(spark, data_dir), Decimal(str(threshold)))

@@ -14,8 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.money import MONEY, is_material, total
-from duebook.operators.frames import stack
+from duebook.functions.money import MONEY, TOTAL, is_material, total
+from duebook.operators.frames import join_skewed, stack
 from duebook.plans.filters import (
     NO_FILTERS,
     Filters,
@@ -75,7 +75,7 @@ def net_payments(legs: DataFrame, *also_by: str) -> DataFrame:
     return (
         legs.groupBy(*LINE, "side", *also_by)
         .agg(total("gross").alias("gross"), total("applied").alias("applied"))
-        .withColumn("balance", F.col("applied") - F.col("gross"))
+        .withColumn("balance", F.expr("applied - gross").cast(TOTAL))
         .filter(is_material("balance"))
     )
 
@@ -113,7 +113,7 @@ def aging_items_by_currency(books: Books, rules: Sequence[Rules]) -> DataFrame:
 
 def of_companies(rows: DataFrame, books: Books, filters: Filters = NO_FILTERS) -> DataFrame:
     """Keep the rows of the partners that reports show, adding the partner's ``name``."""
-    return rows.join(reported_partners(books, filters), PARTNER)
+    return join_skewed(rows, reported_partners(books, filters), PARTNER)
 
 
 def _items(

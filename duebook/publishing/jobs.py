@@ -8,7 +8,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.period import BUCKET_WIDTH, CLOSE_DATE
-from duebook.publishing import export, intake, snapshots
+from duebook.plans.rules import BASIC
+from duebook.publishing import export, intake, snapshots, warehouse
+from duebook.reports.aging import summary_rows
 from duebook.session import output_folder
 from duebook.sources.books import Books
 
@@ -21,6 +23,21 @@ def ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.control_totals(Books.from_folder(spark, data_dir))
 
 
+def bucketed_store_aging(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: str | None = None,
+    width: int = BUCKET_WIDTH,
+    as_of: date = CLOSE_DATE,
+) -> DataFrame:
+    """Store the books bucketed by their join keys, and give both summaries from that copy."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    books = Books.from_folder(spark, data_dir)
+    stored = warehouse.store_bucketed(books, output_folder(spark, out_dir), buckets, database)
+    return summary_rows(stored, BASIC, width, as_of)
+
+
 def line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort the lines into accepted and quarantined under ``checked_lines``, and list the latter."""
     path = f"{output_folder(spark, out_dir)}/checked_lines"

@@ -21,15 +21,10 @@ UNDATED_BUCKET = -1
 def group_currency_aging(books: Books, rates: DataFrame, width: int, as_of: date) -> DataFrame:
     """Totals per side and bucket at the closing rate, and at the rate of each posting date.
 
-    An amount is in the currency of its account's company. An item that lacks either rate is
-    counted as unrated and left out of both sums, so that the two stay comparable.
+    An item that lacks either rate is counted as unrated and left out of both sums, so that the two
+    stay comparable.
     """
-    accounts = broadcast_if_small(books.accounts.select(*ACCOUNT, "company_id"))
-    items = (
-        aged(of_companies(aging_items(books, BASIC), books), as_of, width)
-        .join(accounts, ACCOUNT, "left")
-        .join(broadcast_if_small(books.companies), ["ledger", "company_id"], "left")
-    )
+    items = in_company_currency(of_companies(aging_items(books, BASIC), books), books)
     items = with_rate(items, rates, F.lit(as_of), "closing_rate")
     items = with_rate(items, rates, F.col("posting_date"), "posting_rate")
     rated = F.col("closing_rate").isNotNull() & F.col("posting_rate").isNotNull()
@@ -38,7 +33,8 @@ def group_currency_aging(books: Books, rates: DataFrame, width: int, as_of: date
         return total(F.when(rated, F.round(F.col("balance") * F.col(rate), MONEY.scale)))
 
     bucket = F.coalesce("bucket", F.lit(UNDATED_BUCKET)).alias("bucket")
-    return items.groupBy("side", bucket).agg(
+    by_bucket = aged(items, as_of, width).groupBy("side", bucket)
+    return by_bucket.agg(
         F.count("*").alias("items"),
         F.count_if(~rated).alias("unrated_items"),
         converted("closing_rate").alias("at_closing_rate"),
@@ -46,6 +42,13 @@ def group_currency_aging(books: Books, rates: DataFrame, width: int, as_of: date
     )
 
 
+def in_company_currency(items: DataFrame, books: Books) -> DataFrame:
+    """Add the ``currency_id`` in which an amount is booked: that of its account's company."""
+    accounts = books.accounts.select(*ACCOUNT, "company_id")
+    with_company = items.join(broadcast_if_small(accounts), ACCOUNT, "left")
+    return with_company.join(broadcast_if_small(books.companies), ["ledger", "company_id"], "left")
+
+
 def with_rate(rows: DataFrame, rates: DataFrame, day: Column, name: str) -> DataFrame:
     """Add the latest positive rate of each row's ``currency_id`` on or before ``day``.
 

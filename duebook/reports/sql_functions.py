@@ -9,21 +9,20 @@ After :func:`install_sql_functions`, a report can stand in any ``FROM`` clause::
 The arguments are those of :mod:`duebook.reports.aging`, with arrays for lists and ``array('*')``
 for every ledger. As with any table, the rows come in no order unless the query asks for one.
 
-The items come from views of the same DataFrames that the Python reports use; the functions only
-apply a call's arguments to them.
+Items and partners come from views of the same DataFrames that the Python reports use; the
+functions only apply a call's arguments to them. Spark inlines a call, so constant arguments fold.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duebook.functions.buckets import AMOUNTS, BUCKETS
 from duebook.functions.text import display_name
-from duebook.plans.filters import EVERY
-from duebook.plans.items import aging_items, of_companies
-from duebook.plans.rules import BASIC, FILTERED, Rules
-from duebook.reports.aging import ALL_LEDGERS
+from duebook.plans.filters import EVERY, reported_partners
+from duebook.plans.items import aging_items
+from duebook.plans.rules import BASIC, FILTERED
+from duebook.reports.aging import ALL_LEDGERS, DETAIL_COLUMNS, SUMMARY_COLUMNS
 from duebook.reports.requests import (
     ITEM_IS_REQUESTED,
     PARTNER_IS_REQUESTED,
@@ -33,61 +32,86 @@ from duebook.reports.requests import (
 )
 from duebook.sources.books import Books
 
-_BASIC_PARAMETERS = """
-    ledgers ARRAY<STRING>, width INT, as_of DATE, partner_ids ARRAY<BIGINT> DEFAULT NULL"""
-
-_FILTERED_PARAMETERS = f"""{_BASIC_PARAMETERS},
-    tag_ids ARRAY<BIGINT> DEFAULT NULL, account_ids ARRAY<BIGINT> DEFAULT NULL,
-    depot_ids ARRAY<BIGINT> DEFAULT NULL, currency_id BIGINT DEFAULT NULL"""
-
-_FILTERED_TESTS = (
-    f"{ITEM_IS_REQUESTED} AND {TAG_IS_REQUESTED} AND in_currency = coalesce(currency_id, {EVERY})"
-)
-
-_AGED_ITEMS = """
-    SELECT ledger, entry, partner_id, partner_name, days, date, ref, balance, bucket
-    FROM (
-        SELECT *,
-               CASE WHEN days < 0 THEN 0
-                    WHEN days <= width THEN 1
-                    WHEN days <= width * 2L THEN 2
-                    WHEN days <= width * 3L THEN 3
-                    WHEN days <= width * 4L THEN 4
-                    WHEN days IS NOT NULL THEN 5 END AS bucket,
-               filter(ledgers, listed -> trim(listed) IN (ledger, '{all_ledgers}')) AS entries
-        FROM (SELECT *, datediff(as_of, date) AS days FROM {view})
-        WHERE CASE WHEN size(ledgers) > 0 AND width >= 0 AND as_of IS NOT NULL THEN {tests}
-                   ELSE raise_error('a report needs ledgers, a width from 0 and a date') END
+_BASIC = {
+    "suffix": "",
+    "filters": "partner_ids ARRAY<BIGINT> DEFAULT NULL",
+    "item_test": PARTNER_IS_REQUESTED,
+    "partner_test": "true",
+}
+_FILTERED = {
+    "suffix": "_filtered",
+    "filters": """partner_ids ARRAY<BIGINT> DEFAULT NULL, tag_ids ARRAY<BIGINT> DEFAULT NULL,
+        account_ids ARRAY<BIGINT> DEFAULT NULL, depot_ids ARRAY<BIGINT> DEFAULT NULL,
+        currency_id BIGINT DEFAULT NULL""",
+    "item_test": f"{ITEM_IS_REQUESTED} AND in_currency = coalesce(currency_id, {EVERY})",
+    "partner_test": TAG_IS_REQUESTED,
+}
+
+# The entries of a call's ledger list that name a row's ledger.
+_ENTRIES = f"""filter(
+    CASE WHEN size(ledgers) > 0 AND width >= 0 AND as_of IS NOT NULL THEN ledgers
+         ELSE raise_error('a report needs ledgers, a width from 0 and a date') END,
+    listed -> trim(listed) IN (ledger, '{ALL_LEDGERS}'))"""
+
+# The last join is on a packed key for the reason given at duebook.operators.frames.join_skewed.
+_FUNCTION = """
+    CREATE OR REPLACE TEMPORARY FUNCTION {side}_{shape}{suffix}(
+        ledgers ARRAY<STRING>, width INT, as_of DATE, {filters})
+    RETURNS TABLE
+    RETURN
+    WITH requested AS (
+        SELECT *, datediff(as_of, date) AS days
+        FROM duebook_{side}_items{suffix}
+        WHERE size({entries}) > 0 AND {item_test}
+    ), aged AS (
+        SELECT *, CASE WHEN days < 0 THEN 0
+                       WHEN days <= width THEN 1
+                       WHEN days <= width * 2L THEN 2
+                       WHEN days <= width * 3L THEN 3
+                       WHEN days <= width * 4L THEN 4
+                       WHEN days IS NOT NULL THEN 5 END AS bucket
+        FROM requested
+    ), partners AS (
+        SELECT struct(ledger, partner_id) AS partner, partner_name, {entries} AS entries
+        FROM duebook_partners{suffix}
+        WHERE {partner_test}
     )
-    LATERAL VIEW posexplode(entries) AS entry, listed
+    SELECT ledger, {columns}
+    FROM ({figures}) JOIN partners ON partner = struct(ledger, partner_id)
+    LATERAL VIEW explode(entries) AS entry
 """
 
 
 def install_sql_functions(books: Books) -> None:
     """Define the eight functions over ``books`` for this session, replacing earlier ones."""
+    partners = reported_partners(books).withColumn("partner_name", display_name("name"))
+    partners.createOrReplaceTempView("duebook_partners")
+    with_partner_tags(partners, books).createOrReplaceTempView("duebook_partners_filtered")
     for rule in BASIC:
-        items = of_companies(aging_items(books, [rule]), books)
-        _install(rule, "", items, _BASIC_PARAMETERS, PARTNER_IS_REQUESTED)
+        _install(rule.side, _BASIC, aging_items(books, [rule]))
     for rule in FILTERED:
-        items = with_partner_tags(of_companies(filterable_items(books, [rule]), books), books)
-        _install(rule, "_filtered", items, _FILTERED_PARAMETERS, _FILTERED_TESTS)
+        _install(rule.side, _FILTERED, filterable_items(books, [rule]))
+
 
+def _install(side: str, family: dict[str, str], items: DataFrame) -> None:
+    items.createOrReplaceTempView(f"duebook_{side}_items{family['suffix']}")
+    for shape in _shapes():
+        items.sparkSession.sql(_FUNCTION.format(side=side, entries=_ENTRIES, **family, **shape))
 
-def _install(rule: Rules, suffix: str, items: DataFrame, parameters: str, tests: str) -> None:
-    view = f"duebook_{rule.side}_items{suffix}"
-    items.withColumn("partner_name", display_name(F.col("name"))).createOrReplaceTempView(view)
-    aged_items = _AGED_ITEMS.format(view=view, tests=tests, all_ledgers=ALL_LEDGERS)
 
+def _shapes() -> list[dict[str, str]]:
     amounts = [f"if(bucket = {number}, balance, 0)" for number in range(len(BUCKETS))] + ["balance"]
-    per_item = ", ".join(f"{amount} AS {name}" for amount, name in zip(amounts, AMOUNTS))
-    per_partner = ", ".join(f"sum({amount}) AS {name}" for amount, name in zip(amounts, AMOUNTS))
-    partner = "ledger, partner_id, partner_name"
-    bodies = {
-        "detail": f"SELECT {partner}, days, date, ref, {per_item} FROM ({aged_items})",
-        "summary": f"SELECT {partner}, {per_partner} FROM ({aged_items}) GROUP BY {partner}, entry",
-    }
-    for shape, body in bodies.items():
-        items.sparkSession.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {rule.side}_{shape}{suffix}({parameters}) "
-            f"RETURNS TABLE RETURN {body}"
-        )
+    each = ", ".join(f"{amount} AS {name}" for amount, name in zip(amounts, AMOUNTS))
+    sums = ", ".join(f"sum({amount}) AS {name}" for amount, name in zip(amounts, AMOUNTS))
+    return [
+        {
+            "shape": "detail",
+            "columns": ", ".join(DETAIL_COLUMNS),
+            "figures": f"SELECT ledger, partner_id, days, date, ref, {each} FROM aged",
+        },
+        {
+            "shape": "summary",
+            "columns": ", ".join(SUMMARY_COLUMNS),
+            "figures": f"SELECT ledger, partner_id, {sums} FROM aged GROUP BY ledger, partner_id",
+        },
+    ]

@@ -9,7 +9,7 @@ writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,20 +140,11 @@ class KeyedTable(StoredTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or stood before a version. It is empty until first written."""
-        live = self._live_writes(before)
-        if live and live[0].kind == "full":
-            base = self._load(live.pop(0).path, self.schema)
-        else:
-            base = empty(self.spark, self.schema)
-        if not live:
-            return base
-        changes = self._newest_changes(live)
-        untouched = self._join_on_keys(base, changes, "left_anti")
-        return untouched.unionByName(changes.filter(~F.col(_REMOVED)).select(*base.columns))
+        return self._merged(before, lambda rows: rows)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows whose keys occur in ``wanted``."""
-        return self._join_on_keys(self.read(before), wanted, "left_semi")
+        """The stored rows whose keys occur in ``wanted``. Only these rows are merged."""
+        return self._merged(before, lambda rows: self._join_on_keys(rows, wanted, "left_semi"))
 
     def upsert(
         self, rows: DataFrame, delete_where: Column | None = None, version: int | None = None
@@ -167,18 +158,22 @@ class KeyedTable(StoredTable):
         if len(self._live_writes()) > self._max_deltas:
             self._write(self.read(), "full", version)
 
-    def _newest_changes(self, deltas: list[_Write]) -> DataFrame:
-        changes = stack(
-            self._load(delta.path, f"{self.schema}, {_REMOVED} boolean").withColumn(
-                _VERSION, F.lit(delta.version)
-            )
-            for delta in deltas
+    def _merged(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        live = self._live_writes(before)
+        if not live:
+            return empty(self.spark, self.schema)
+        base, deltas = narrow(self._load(live[0].path, self.schema)), live[1:]
+        if not deltas:
+            return base
+        schema = f"{self.schema}, {_REMOVED} boolean"
+        changes = narrow(
+            stack(self._load(at.path, schema).withColumn(_VERSION, F.lit(at.version)) for at in deltas)
         )
-        if len(deltas) == 1:
-            return changes
-        values = F.struct(*(name for name in changes.columns if name not in self.keys))
-        newest = changes.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("newest"))
-        return newest.select(*self.keys, "newest.*")
+        if len(deltas) > 1:
+            newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("newest")
+            changes = changes.groupBy(*self.keys).agg(newest).select("newest.*")
+        untouched = self._join_on_keys(base, changes, "left_anti")
+        return untouched.unionByName(changes.filter(~F.col(_REMOVED)).select(*self.columns))
 
     def _join_on_keys(self, rows: DataFrame, others: DataFrame, how: str, *keep: str) -> DataFrame:
         renamed = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys), *keep)

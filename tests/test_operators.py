@@ -133,3 +133,21 @@ def test_missing_steps_are_filled_in(spark):
     rows = frame(spark, "key step value", [("a", 1, 5), ("a", 9, 6), ("b", 2, 7)])
     filled = frames.with_every_step(rows.withColumn("step", F.expr("int(step)")), ["key"], "step", range(1, 3))
     assert set(rows_of(filled)) == {("a", 1, 5), ("a", 2, None), ("b", 1, None), ("b", 2, 7)}
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(spark, capsys, how):
+    session = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.forceOptimizeSkewedJoin": "false",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "adaptive.advisoryPartitionSizeInBytes": "1k",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    rows = session.range(0, 50_000, 1, 8).selectExpr("id", "nullif(if(id % 50 = 0, id, 1), 0) AS key")
+    sizes = rows.groupBy("key").count()
+    totals = frames.join_skewed(rows, sizes, ["key"], how).groupBy("key").sum("id")
+    assert set(totals.collect()) == set(rows.join(sizes, "key", how).groupBy("key").sum("id").collect())
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -10,6 +10,8 @@ import pytest
 import duebook
 from duebook import Books, catalog
 from duebook.credit import jobs as credit
+from duebook.publishing.warehouse import store_bucketed
+from tests.support import rows_of
 
 CLOSE = date(2024, 6, 30)
 REPORTS = [name for name in duebook.__all__ if name.startswith(("receivable", "payable"))]
@@ -65,3 +67,12 @@ def test_ledger_and_partner_lists_reach_the_scans(large, plan_of):
 
 def test_the_call_list_is_cut_before_a_ledger_is_gathered(large, unruly_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(credit.top_overdue_partners(large.spark, unruly_dir)))
+
+
+def test_bucketed_books_give_the_same_report_without_shuffling_lines_or_moves(large, plan_of, tmp_path):
+    stored = store_bucketed(large, str(tmp_path), buckets=8)
+    plain, bucketed = (duebook.receivable_detail(books, "*", 30, CLOSE) for books in (large, stored))
+    shuffled_scan = r"Exchange hashpartitioning.*\n(?:.*(?:Project|Filter) .*\n)*.*FileScan.*/(\w+)"
+    assert len(re.findall(shuffled_scan, plan_of(plain))) == 4
+    assert re.findall(shuffled_scan, plan_of(bucketed)) == ["partners"]
+    assert rows_of(bucketed) == rows_of(plain)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 import duebook
@@ -50,7 +51,7 @@ def test_function_equals_report(installed, name, filters):
     "arguments", ["NULL, 30, current_date()", "array('*'), -1, current_date()", "array('*'), 30, NULL"]
 )
 def test_function_rejects_missing_arguments(installed, arguments):
-    with pytest.raises(PySparkException, match="a report needs"):
+    with pytest.raises((PySparkException, Py4JJavaError), match="a report needs"):
         installed.spark.sql(f"SELECT * FROM payable_summary({arguments})").collect()
 
 
