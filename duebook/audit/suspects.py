@@ -58,7 +58,9 @@ def duplicate_bills(books: Books, within_days: int) -> DataFrame:
     )
 
 
-def unusual_invoice_amounts(books: Books, min_invoices: int = 10, deviations: int = 10) -> DataFrame:
+def unusual_invoice_amounts(
+    books: Books, min_invoices: int = 10, deviations: int = 10
+) -> DataFrame:
     """Invoice lines far above what is usual for their customer.
 
     A line stands out if it exceeds the customer's median by more than ``deviations`` median

@@ -20,7 +20,9 @@ def aging_tieout(books: Books) -> DataFrame:
     amounts = stack(
         [
             posted_lines(books).select(*_PARTNER_SIDE, owed(net_debit()).alias("ledger_balance")),
-            aging_items(books, BASIC).select(*_PARTNER_SIDE, F.col("balance").alias("item_balance")),
+            aging_items(books, BASIC).select(
+                *_PARTNER_SIDE, F.col("balance").alias("item_balance")
+            ),
         ]
     )
     sums = [total(name).alias(name) for name in ("ledger_balance", "item_balance")]

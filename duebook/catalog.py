@@ -52,7 +52,7 @@ _SHARED_SQL = (
 
 
 def jobs(area: str | None = None) -> dict[str, Job]:
-    """The jobs of one area, or of all. Each takes a session and the folder that holds the tables."""
+    """The jobs of one area, or of all. Each takes a session and a folder of tables."""
     found = {}
     for name in [area] if area else AREAS:
         module = import_module(f"duebook.{name}.jobs")

@@ -31,7 +31,7 @@ def incremental_summary_refresh(
     width: int = BUCKET_WIDTH,
     as_of: date = CLOSE_DATE,
 ) -> DataFrame:
-    """Bring the extract's stored summary up to date with the feed, and tell which partners moved."""
+    """Update the extract's stored summary from the feed, and tell which partners moved."""
     books = Books.from_folder(spark, data_dir)
     path = f"{output_folder(spark, out_dir)}/refreshed_summary/{as_of}-width-{width}"
     summary = StoredSummary(books, path, width, as_of)

@@ -50,14 +50,18 @@ class StoredSummary:
         """Count some items in and others out. Only partners whose figures move are written."""
         signed = [added.selectExpr(*PARTNER, "date", "balance", "1 AS items")]
         if removed is not None:
-            signed.append(removed.selectExpr(*PARTNER, "date", "-balance AS balance", "-1 AS items"))
+            signed.append(
+                removed.selectExpr(*PARTNER, "date", "-balance AS balance", "-1 AS items")
+            )
         movements = (
             aged(stack(signed), self._as_of, self._width)
             .groupBy(*PARTNER)
             .agg(F.sum("items").alias("items"), *bucket_totals())
             .filter(" OR ".join(f"{name} != 0" for name in ("items", *AMOUNTS)))
         )
-        named = of_companies(movements, self._books).withColumn("partner_name", display_name("name"))
+        named = of_companies(movements, self._books).withColumn(
+            "partner_name", display_name("name")
+        )
         self._table.add(named, version)
 
     def refresh(self, lines: DataFrame, changes: DataFrame, version: int) -> None:

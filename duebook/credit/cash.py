@@ -79,5 +79,7 @@ def payment_proposal(books: Books, due_by: date) -> DataFrame:
 def vendor_totals(proposal: DataFrame) -> DataFrame:
     """A :func:`payment_proposal` as one transfer per vendor."""
     return proposal.groupBy(*PARTNER).agg(
-        F.count("*").alias("bills"), total("set_off").alias("set_off"), total("to_pay").alias("to_pay")
+        F.count("*").alias("bills"),
+        total("set_off").alias("set_off"),
+        total("to_pay").alias("to_pay"),
     )

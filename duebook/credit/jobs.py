@@ -31,7 +31,9 @@ def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.concentration(Books.from_folder(spark, data_dir))
 
 
-def credit_limit_breaches(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE) -> DataFrame:
+def credit_limit_breaches(
+    spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE
+) -> DataFrame:
     """Every period in which a customer owed more than its credit limit."""
     return exposure.limit_breaches(Books.from_folder(spark, data_dir), as_of)
 

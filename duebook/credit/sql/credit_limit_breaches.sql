@@ -12,6 +12,7 @@ WITH postings AS (
 )
 SELECT ledger, partner_id, min(date) AS start_date, max(date) AS end_date, credit_limit,
        max(balance) AS peak_balance, max(date) = DATE '2024-06-30' AS ongoing
-FROM (SELECT *, date - (row_number() OVER (PARTITION BY ledger, partner_id ORDER BY date))::INT AS run
+FROM (SELECT *, date - (row_number() OVER (PARTITION BY ledger, partner_id ORDER BY date))::INT
+                 AS run
       FROM above)
 GROUP BY ledger, partner_id, credit_limit, run

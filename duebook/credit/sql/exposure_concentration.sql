@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT *, row_number() OVER largest AS position, sum(balance) OVER largest AS cumulative_balance,
+    SELECT *, row_number() OVER largest AS position,
+           sum(balance) OVER largest AS cumulative_balance,
            sum(balance) OVER (PARTITION BY ledger) AS whole
     FROM (SELECT ledger, partner_id, sum(balance) AS balance
           FROM report_rows WHERE side = 'receivable' AND NOT filtered GROUP BY ALL)

@@ -37,7 +37,9 @@ def propose_write_offs(
     overdue = (
         posted_lines(books, RECEIVABLE)
         .filter((F.col("amount_residual") > 0) & (F.col("date_maturity") < as_of))
-        .withColumns({"amount": F.col("amount_residual"), "days": age_in_days("date_maturity", as_of)})
+        .withColumns(
+            {"amount": F.col("amount_residual"), "days": age_in_days("date_maturity", as_of)}
+        )
     )
     is_silent = F.col("last_payment").isNull() | (age_in_days("last_payment", as_of) > silent_days)
     reason = F.when(F.col("amount") <= F.col("debit") * remainder_share, "remainder").when(
@@ -45,6 +47,14 @@ def propose_write_offs(
     )
     return (
         join_skewed(overdue, last_payments, PARTNER, "left")
-        .select(*LINE, "partner_id", "move_name", "days", "last_payment", "amount", reason.alias("reason"))
+        .select(
+            *LINE,
+            "partner_id",
+            "move_name",
+            "days",
+            "last_payment",
+            "amount",
+            reason.alias("reason"),
+        )
         .filter("reason IS NOT NULL")
     )

@@ -103,7 +103,9 @@ def net_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_payment_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The netted payments with their line's partner, date and text, posted or not."""
     books = Books.from_folder(spark, data_dir)
-    net = items.with_payment_line(items.net_payments(items.payment_legs(books, BASIC)), books, BASIC)
+    net = items.with_payment_line(
+        items.net_payments(items.payment_legs(books, BASIC)), books, BASIC
+    )
     return net.select(*_SIDED_LINE, "partner_id", "date", "ref", "balance")
 
 
@@ -189,7 +191,9 @@ def semi_join_partner_tags(
     spark: SparkSession, data_dir: str, tag_ids: IdList = STANDARD_FILTERS["tag_ids"]
 ) -> DataFrame:
     """The companies that pass the tag filter."""
-    return filters.reported_partners(Books.from_folder(spark, data_dir), Filters.of(tag_ids=tag_ids))
+    return filters.reported_partners(
+        Books.from_folder(spark, data_dir), Filters.of(tag_ids=tag_ids)
+    )
 
 
 def partner_display_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +243,9 @@ def sort_detail_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_summary(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE) -> DataFrame:
     """The position of each row in the basic payable summary of all ledgers."""
     books = Books.from_folder(spark, data_dir)
-    return aging.numbered_summary(books, rules.PAYABLE_BASIC, aging.ALL_LEDGERS, BUCKET_WIDTH, as_of)
+    return aging.numbered_summary(
+        books, rules.PAYABLE_BASIC, aging.ALL_LEDGERS, BUCKET_WIDTH, as_of
+    )
 
 
 def _items_under(spark: SparkSession, data_dir: str, chosen: Filters) -> DataFrame:

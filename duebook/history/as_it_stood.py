@@ -26,7 +26,9 @@ def aging_at_cutoff(books: Books, width: int, cutoff: date) -> DataFrame:
         .filter(is_material("balance"))
         .withColumn("date", F.coalesce("date_maturity", "date"))
     )
-    return aged(still_open, cutoff, width).groupBy("ledger", "side", "partner_id").agg(*bucket_totals())
+    return aged(still_open, cutoff, width).groupBy("ledger", "side", "partner_id").agg(
+        *bucket_totals()
+    )
 
 
 def month_end_trend(books: Books, width: int, as_of: date, months: int) -> DataFrame:

@@ -43,7 +43,9 @@ def overdue_roll_forward(books: Books, as_of: date, months: int) -> DataFrame:
     between two month ends appears in neither.
     """
     period = closed_months(as_of, months + 1)
-    was_overdue = F.lag("month").over(Window.partitionBy(*LINE).orderBy("month")) == F.col("month") - 1
+    was_overdue = F.lag("month").over(
+        Window.partitionBy(*LINE).orderBy("month")
+    ) == F.col("month") - 1
     monthly = (
         at_month_ends(unpaid_spans(books).filter(F.col("balance") > TOLERANCE), period, width=0)
         .filter("days > 0")
@@ -85,7 +87,9 @@ def collection_cohorts(books: Books, as_of: date, horizon: int = 12) -> DataFram
         .withColumns({"invoiced": F.col("debit"), "collected": F.col("debit") - F.col("balance")})
         .groupBy("ledger", cohort.alias("cohort"), first.alias("first"), last.alias("last"))
         .agg(*sums)
-        .withColumn("months_after", F.expr("explode(if(first <= last, sequence(first, last), NULL))"))
+        .withColumn(
+            "months_after", F.expr("explode(if(first <= last, sequence(first, last), NULL))")
+        )
         .groupBy("ledger", month_start(F.col("cohort")).alias("cohort_month"), "months_after")
         .agg(*sums)
         .withColumn("collected_share", share("collected", "invoiced"))
@@ -130,7 +134,9 @@ def payment_delay(books: Books) -> DataFrame:
         F.sum("settlements").alias("settlements"),
         amount.alias("amount"),
         share(F.sum(F.col("amount") * F.col("delay")), amount).alias("mean_delay"),
-        ((first_delay("reached >= count") + first_delay("reached > count")) / 2).alias("median_delay"),
+        ((first_delay("reached >= count") + first_delay("reached > count")) / 2).alias(
+            "median_delay"
+        ),
         share(total(F.when(F.col("delay") > 0, F.col("amount"))), amount).alias("late_share"),
     )
 

@@ -88,6 +88,8 @@ def collection_cohorts(spark: SparkSession, data_dir: str, as_of: date = CLOSE_D
     return collection.collection_cohorts(Books.from_folder(spark, data_dir), as_of)
 
 
-def payment_survival_curve(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE) -> DataFrame:
+def payment_survival_curve(
+    spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE
+) -> DataFrame:
     """The chance that an invoice is still unpaid after a given number of days."""
     return collection.survival_curve(Books.from_folder(spark, data_dir), as_of)

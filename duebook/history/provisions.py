@@ -33,7 +33,8 @@ def doubtful_debt_allowance(
         .agg(
             total(F.when(is_current, F.col("balance"))).alias("exposure"),
             share(
-                total(F.when(is_history, F.col("lost"))), total(F.when(is_history, F.col("balance")))
+                total(F.when(is_history, F.col("lost"))),
+                total(F.when(is_history, F.col("balance"))),
             ).alias("loss_rate"),
         )
         .filter("exposure > 0")

@@ -1,6 +1,7 @@
 WITH observed AS (
     SELECT *, last_day(cohort_month + INTERVAL (months_after) MONTH) AS month_end
-    FROM (SELECT *, date_trunc('month', date)::DATE AS cohort_month, unnest(range(13)) AS months_after
+    FROM (SELECT *, date_trunc('month', date)::DATE AS cohort_month,
+                 unnest(range(13)) AS months_after
           FROM invoices)
 )
 SELECT ledger, cohort_month, months_after, sum(debit) AS invoiced,

@@ -1,5 +1,6 @@
 WITH history AS (
-    SELECT a.ledger, a.bucket, sum(greatest(b.unpaid, 0))::DOUBLE / sum(a.unpaid)::DOUBLE AS loss_rate
+    SELECT a.ledger, a.bucket,
+           sum(greatest(b.unpaid, 0))::DOUBLE / sum(a.unpaid)::DOUBLE AS loss_rate
     FROM invoice_month_ends AS a
     JOIN invoice_month_ends AS b ON b.ledger = a.ledger AND b.line_id = a.line_id AND b.n = a.n + 12
     WHERE a.unpaid > 0.01

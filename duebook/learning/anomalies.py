@@ -32,7 +32,9 @@ def score_moves(books: Books) -> DataFrame:
         moves = moves.join(broadcast_if_small(rarities), [*_PEERS, trait])
 
     # Twice the usual spread scores 1.7; the heavy tail keeps one aspect from drowning the others.
-    amount_score = 2.5 * F.log1p(F.pow(F.col("log_amount") - F.col("usual"), 2) / F.col("variance") / 4)
+    amount_score = 2.5 * F.log1p(
+        F.pow(F.col("log_amount") - F.col("usual"), 2) / F.col("variance") / 4
+    )
     scored = moves.withColumns(
         {
             "account_score": F.col("accounts_rarity"),
@@ -41,7 +43,10 @@ def score_moves(books: Books) -> DataFrame:
             "timing_score": F.expr("hour_rarity + weekday_rarity + lag_rarity"),
         }
     )
-    ranked = (F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in _SCORES)
+    ranked = (
+        F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name"))
+        for name in _SCORES
+    )
     return scored.select(
         *MOVE,
         "move_name",
@@ -88,7 +93,10 @@ def _described_moves(books: Books) -> DataFrame:
             "partner_id",
             "amount",
             F.log1p("amount").alias("log_amount"),
-            *(F.coalesce(trait.cast("bigint"), F.lit(-1)).alias(name) for name, trait in traits.items()),
+            *(
+                F.coalesce(trait.cast("bigint"), F.lit(-1)).alias(name)
+                for name, trait in traits.items()
+            ),
         )
     )
 
@@ -96,7 +104,9 @@ def _described_moves(books: Books) -> DataFrame:
 def _trait_rarities(moves: DataFrame) -> dict[str, DataFrame]:
     """For each trait, how much rarer each of its values is among peers than the commonest."""
     counts = pin(
-        moves.unpivot(_PEERS, list(_TRAITS), "trait", "value").groupBy(*_PEERS, "trait", "value").count()
+        moves.unpivot(_PEERS, list(_TRAITS), "trait", "value").groupBy(
+            *_PEERS, "trait", "value"
+        ).count()
     )
     commonest = counts.groupBy(*_PEERS, "trait").agg(F.max("count").alias("most"))
     rarities = pin_as_table(

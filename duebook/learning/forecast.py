@@ -84,7 +84,9 @@ def _weekly_movements(books: Books, as_of: date) -> DataFrame:
 
 def _from_open_invoices(moves: DataFrame, weeks: int) -> DataFrame:
     earlier_weeks = (
-        Window.partitionBy("ledger", "due").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("ledger", "due").orderBy("week").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
     )
     still_open = F.coalesce(F.product(1 - F.col("rate")).over(earlier_weeks), F.lit(1.0))
     return (

@@ -10,13 +10,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import TOLERANCE
-from duebook.operators.frames import join_skewed, pin, pin_as_table, stack
+from duebook.learning.training import feature_vector, in_fixed_order
+from duebook.operators.frames import join_skewed, pin_as_table, stack
 from duebook.plans.balances import balance_spans, collections, invoice_lines
 from duebook.sources.books import LINE, PARTNER, Books
 
@@ -30,15 +31,15 @@ _RECORD = ("issued", "log_billed", "settled", "delay", "judged", "late")
 # Ratios carry a small prior, so that a customer without a record looks like a typical one.
 _FEATURES = (
     "terms",
-    "CAST(terms != datediff(date_maturity, date) AND terms = 0 AS INT)",
-    "CAST(terms != datediff(date_maturity, date) AND terms > 0 AS INT)",
+    "date_maturity < date",
+    "date_maturity > date + terms",
     "(delay + 10) / (settled + 1)",
     "terms + (delay + 10) / (settled + 1)",
     "ln((late + 1) / (judged - late + 2))",
     "(issued - settled + 1) / (issued + 2)",
     "log1p(settled)",
     "log1p(debit) - (log_billed + log1p(debit)) / (issued + 1)",
-    "CAST(partner_id IS NULL AS INT)",
+    "partner_id IS NULL",
 )
 
 
@@ -66,15 +67,17 @@ def days_to_pay(books: Books, learn_until: date, as_of: date) -> DataFrame:
     """
     invoices = _described_invoices(books).withColumn("duration", F.datediff("settled_on", "date"))
     observed_share = F.datediff(F.lit(learn_until), "date") / LONGEST_DURATION
-    examples = invoices.filter(
+    known = invoices.filter(
         (F.col("settled_on") <= learn_until) & (F.col("duration") <= LONGEST_DURATION)
     ).select(
+        *LINE,
         "features",
         F.sqrt("duration").alias("label"),
         F.least(observed_share + 0.01, F.lit(1.0)).alias("weight"),
     )
+    examples = in_fixed_order(known, LINE)
     new = invoices.filter(F.col("date") > learn_until)
-    if examples.isEmpty():
+    if examples is None:
         new = new.withColumn("prediction", F.sqrt("terms"))
     else:
         forest = RandomForestRegressor(
@@ -82,19 +85,16 @@ def days_to_pay(books: Books, learn_until: date, as_of: date) -> DataFrame:
         )
         new = forest.setWeightCol("weight").fit(examples).transform(new)
     actual = F.when(F.col("settled_on") <= as_of, F.col("duration"))
-    return new.select(*LINE, actual.alias("actual_days"), F.pow("prediction", 2).alias("predicted_days"))
+    return new.select(
+        *LINE, actual.alias("actual_days"), F.pow("prediction", 2).alias("predicted_days")
+    )
 
 
 def _described_invoices(books: Books) -> DataFrame:
     """Every invoice line with its outcomes and its ``features``."""
     invoices = pin_as_table(_outcomes(books))
-    features = F.expr(f"array({', '.join(f'double({feature})' for feature in _FEATURES)})")
-    described = (
-        join_skewed(invoices, _customer_records(invoices), [*PARTNER, "date"], "left")
-        .fillna(0, list(_RECORD))
-        .select(*LINE, "date", "terms", "judged_on", "is_late", "settled_on", features.alias("features"))
-    )
-    return pin(described).withColumn("features", array_to_vector("features"))
+    described = join_skewed(invoices, _customer_records(invoices), [*PARTNER, "date"], "left")
+    return pin_as_table(described.fillna(0, list(_RECORD))).select("*", feature_vector(_FEATURES))
 
 
 def _outcomes(books: Books) -> DataFrame:
@@ -117,7 +117,9 @@ def _outcomes(books: Books) -> DataFrame:
         balance_spans(invoices, "debit", collections(books))
         .groupBy(*LINE, "partner_id", F.col("issued_on").alias("date"), "date_maturity", "debit")
         .agg(
-            F.bool_or(is_unpaid & (F.col("since") <= judged_on) & lasts_beyond(judged_on)).alias("is_late"),
+            F.bool_or(is_unpaid & (F.col("since") <= judged_on) & lasts_beyond(judged_on)).alias(
+                "is_late"
+            ),
             F.min(F.when(settles, F.greatest("since", "issued_on"))).alias("settled_on"),
         )
         .withColumn("judged_on", judged_on)
@@ -133,7 +135,9 @@ def _customer_records(invoices: DataFrame) -> DataFrame:
 
     def event(day: Column, **counts: Column) -> DataFrame:
         values = (value.cast("double").alias(name) for name, value in counts.items())
-        return invoices.select(*PARTNER, day.alias("date"), *values).dropna(subset=["partner_id", "date"])
+        return invoices.select(*PARTNER, day.alias("date"), *values).dropna(
+            subset=["partner_id", "date"]
+        )
 
     delay = _clamp(F.datediff("settled_on", "date") - F.col("terms"), -GRACE_DAYS, 3 * GRACE_DAYS)
     events = stack(
@@ -143,7 +147,9 @@ def _customer_records(invoices: DataFrame) -> DataFrame:
             event(F.greatest("date", "judged_on"), judged=F.lit(1), late=F.col("is_late")),
         ]
     )
-    earlier = Window.partitionBy(*PARTNER).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*PARTNER).orderBy("date").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     return (
         events.groupBy(*PARTNER, "date")
         .agg(*(F.sum(name).alias(name) for name in _RECORD))

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import month_number
 from duebook.functions.money import TOLERANCE
 from duebook.functions.text import quotable_number, quoted_numbers
+from duebook.learning.training import feature_vector, in_fixed_order
 from duebook.operators.frames import pin, pin_as_table, stack
 from duebook.operators.running import Over, nearest, running_min, with_running
 from duebook.plans.balances import balance_spans, collections, invoice_lines
@@ -30,23 +30,24 @@ from duebook.plans.rules import RECEIVABLE
 from duebook.sources.books import LINE, PARTNER, Books
 
 _RECEIPT = ["ledger", "receipt_line_id"]
+_PAIR = [*_RECEIPT, "line_id"]
 _CLUES = ("number", "serial", "billed", "rest", "due_month", "customer")
 _PAIR_FACTS = ("received_on", "credit", "quotes", "date", "date_maturity", "debit", "longest_open")
 
 _FEATURES = (
     *(f"by_{clue}" for clue in _CLUES),
     "longest_open",
-    "int(balance IS NOT NULL)",
+    "balance IS NOT NULL",
     "ln(credit / debit)",
     "coalesce(ln(credit / balance), -10)",
     # Instalments tend to be whole twentieths of the invoice.
-    "int(credit < debit AND abs(credit - round(20 * credit / debit) * debit / 20) < 0.015)",
+    "credit < debit AND abs(credit - round(20 * credit / debit) * debit / 20) < 0.015",
     "datediff(received_on, date)",
     "coalesce(datediff(received_on, date_maturity), 0)",
     "quotes",
 )
 # The order of preference while there is nothing to learn from.
-_UNTRAINED_SCORE = "(8 * by_number + 4 * by_serial + 2 * greatest(by_billed, by_rest) + longest_open) / 16d"
+_UNTRAINED_SCORE = "(8 * by_number + 4 * by_serial + 2 * (by_billed | by_rest) + longest_open) / 16"
 
 
 def propose_invoices(books: Books, learn_until: date) -> DataFrame:
@@ -58,7 +59,9 @@ def propose_invoices(books: Books, learn_until: date) -> DataFrame:
         posted_lines(books, RECEIVABLE, move_type="entry")
         .filter("credit > 0 AND date IS NOT NULL AND partner_id IS NOT NULL")
         .withColumnsRenamed({"line_id": "receipt_line_id", "date": "received_on"})
-        .select(*_RECEIPT, "partner_id", "received_on", "credit", quoted_numbers("ref").alias("numbers"))
+        .select(
+            *_RECEIPT, "partner_id", "received_on", "credit", quoted_numbers("ref").alias("numbers")
+        )
     )
     invoices = pin_as_table(
         invoice_lines(books)
@@ -67,22 +70,20 @@ def propose_invoices(books: Books, learn_until: date) -> DataFrame:
         .select(*LINE, "partner_id", "date", "date_maturity", "debit", "number")
     )
     paid = pin(_reconciled_pairs(books, receipts, invoices))
-    pairs = pin(_shortlist(books, receipts, invoices))
-    features = F.expr(f"array({', '.join(f'double({feature})' for feature in _FEATURES)})")
-    pairs = pairs.withColumn("features", array_to_vector(features))
-
-    examples = pin(
-        pairs.filter(F.col("received_on") <= learn_until)
-        .join(paid.withColumn("label", F.lit(1.0)), [*_RECEIPT, "line_id"], "left")
-        .select("features", F.coalesce("label", F.lit(0.0)).alias("label"))
+    pairs = pin_as_table(
+        _shortlist(books, receipts, invoices)
+        .join(paid.withColumn("label", F.lit(1.0)), _PAIR, "left")
+        .fillna({"label": 0.0})
     )
-    new = pairs.filter(F.col("received_on") > learn_until)
-    if examples.filter("label > 0").isEmpty():
+    examples = in_fixed_order(pairs.filter(F.col("received_on") <= learn_until), _PAIR)
+    new = pairs.filter(F.col("received_on") > learn_until).drop("label")
+    if examples is None:
         scored = new.withColumn("prediction", F.expr(_UNTRAINED_SCORE))
     else:
         # The mean of a 0-or-1 label in a leaf is the chance of a match.
         forest = RandomForestRegressor(numTrees=20, maxDepth=8, minInstancesPerNode=5, seed=1)
-        scored = forest.fit(examples).transform(new)
+        features = feature_vector(_FEATURES)
+        scored = forest.fit(examples.select("label", features)).transform(new.select("*", features))
 
     matched = paid.select(*_RECEIPT, F.lit(True).alias("has_match")).distinct()
     return (
@@ -106,7 +107,7 @@ def _reconciled_pairs(books: Books, receipts: DataFrame, invoices: DataFrame) ->
         links.join(receipts, _RECEIPT)
         .join(invoices, [*LINE, "partner_id"])
         .filter("date <= received_on")
-        .select(*_RECEIPT, "line_id")
+        .select(*_PAIR)
         .distinct()
     )
 
@@ -135,7 +136,7 @@ def _shortlist(books: Books, receipts: DataFrame, invoices: DataFrame) -> DataFr
         )
         .filter("invoice.since <= received_on")
         .select("*", "invoice.*")
-        .groupBy(*_RECEIPT, "line_id")
+        .groupBy(*_PAIR)
         .agg(
             *(F.max(name).alias(name) for name in _PAIR_FACTS),
             F.expr("max(if(until <= received_on, NULL, balance)) AS balance"),
@@ -187,7 +188,9 @@ def _placed_receipts(receipts: DataFrame) -> DataFrame:
     receipt = F.struct("receipt_line_id", "credit", F.size(numbers).alias("quotes"))
     return (
         receipts.withColumn("credit", F.col("credit").cast("double"))
-        .select(*PARTNER, F.inline(clues), F.col("received_on").alias("at"), receipt.alias("receipt"))
+        .select(
+            *PARTNER, F.inline(clues), F.col("received_on").alias("at"), receipt.alias("receipt")
+        )
         .filter("value IS NOT NULL")
     )
 

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.learning.training import in_fixed_order
 from duebook.operators.frames import pin
 from duebook.plans.balances import invoice_durations, unpaid_spans
 from duebook.sources.books import PARTNER, Books
@@ -35,7 +36,9 @@ def payer_segments(books: Books, as_of: date, segments: int, restarts: int = 2)
         .filter(F.col("invoices") >= MIN_INVOICES)
     )
     measures = [F.ln("invoices"), F.col("mean_days"), F.col("open_share")]
-    moments = customers.agg(*(F.struct(F.avg(each), F.stddev_pop(each)) for each in measures)).first()
+    moments = customers.agg(
+        *(F.struct(F.avg(each), F.stddev_pop(each)) for each in measures)
+    ).first()
     varying = [
         (measure - mean) / spread
         for measure, (mean, spread) in zip(measures, moments)
@@ -44,8 +47,9 @@ def payer_segments(books: Books, as_of: date, segments: int, restarts: int = 2)
     if not varying:
         return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", array_to_vector(F.array(*varying)))
+    examples = in_fixed_order(points, PARTNER)
     runs = [
-        KMeans(k=segments, seed=seed, maxIter=60, tol=5e-3, predictionCol="segment").fit(points)
+        KMeans(k=segments, seed=seed, maxIter=60, tol=5e-3, predictionCol="segment").fit(examples)
         for seed in range(restarts)
     ]
     return min(runs, key=lambda run: run.summary.trainingCost).transform(points).drop("features")

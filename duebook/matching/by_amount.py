@@ -38,7 +38,9 @@ def match_nearest_amount(books: Books, tolerance: Decimal) -> DataFrame:
     )
     mark, amount = F.col("mark"), F.col("open_amount")
     marks = F.when(F.col("is_receipt"), F.lit([_LOWEST, _OWN, _HIGHEST])).otherwise(F.lit([_DEBT]))
-    factor = F.when(mark == _LOWEST, 1 - tolerance).when(mark == _HIGHEST, 1 + tolerance).otherwise(1)
+    factor = F.when(mark == _LOWEST, 1 - tolerance).when(
+        mark == _HIGHEST, 1 + tolerance
+    ).otherwise(1)
     marked = _in_date_blocks(lines).withColumn("mark", F.explode(marks))
 
     def debt(rank: Column) -> Column:
@@ -55,7 +57,9 @@ def match_nearest_amount(books: Books, tolerance: Decimal) -> DataFrame:
 
     def offer(side: str) -> Column:
         difference = (F.col(f"{side}.open_amount") - amount).cast(MONEY).alias("difference")
-        ranked = F.struct(F.abs(difference).alias("gap"), f"{side}.date", f"{side}.line_id", difference)
+        ranked = F.struct(
+            F.abs(difference).alias("gap"), f"{side}.date", f"{side}.line_id", difference
+        )
         return F.when((mark == _OWN) & F.col(side).isNotNull(), ranked)
 
     in_range = F.when(mark == _HIGHEST, F.col("debts")).when(mark == _LOWEST, -F.col("debts"))
@@ -69,7 +73,12 @@ def match_nearest_amount(books: Books, tolerance: Decimal) -> DataFrame:
         .filter("candidates > 0")
         .withColumn("debt_line_id", F.col("best.line_id"))
         .select(
-            "ledger", "receipt_line_id", "partner_id", "debt_line_id", "best.difference", "candidates"
+            "ledger",
+            "receipt_line_id",
+            "partner_id",
+            "debt_line_id",
+            "best.difference",
+            "candidates",
         )
     )
 

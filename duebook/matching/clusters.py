@@ -13,7 +13,7 @@ from duebook.sources.books import Books
 
 
 def reconciliation_clusters(books: Books) -> DataFrame:
-    """One row per group of lines that any chain of reconciliations links, named by its lowest id."""
+    """One row per group of lines linked by chains of reconciliations, named by its lowest id."""
     links = books.reconciliations
     for end in ("debit", "credit"):
         links = with_end(links, end, books.lines, "amount_residual")

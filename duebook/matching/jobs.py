@@ -22,7 +22,9 @@ def reference_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_matching(spark: SparkSession, data_dir: str, tolerance: float = 0.02) -> DataFrame:
     """For each unapplied receipt, the customer's open debt that is nearest in amount."""
-    return by_amount.match_nearest_amount(Books.from_folder(spark, data_dir), Decimal(str(tolerance)))
+    return by_amount.match_nearest_amount(
+        Books.from_folder(spark, data_dir), Decimal(str(tolerance))
+    )
 
 
 def receipt_subset_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ _LONGEST_STRETCH = 48
 
 
 def split_lump_sums(books: Books, stretch: int = 32) -> DataFrame:
-    """One row per matched receipt and debt, with the debt's whole open ``amount`` and the ``method``.
+    """One row per matched receipt and debt, with the debt's open ``amount`` and the ``method``.
 
     A receipt's amounts add up to its open amount, and no debt appears twice.
     """

@@ -7,4 +7,5 @@ SELECT DISTINCT ledger, r.line_id AS receipt_line_id, d.line_id AS debt_line_id,
        coalesce(r.partner_id = d.partner_id, false) AS same_partner
 FROM tokens AS r JOIN open_money AS d USING (ledger)
 WHERE NOT d.is_receipt AND regexp_matches(token, '[0-9]')
-  AND upper(token) = translate(d.move_name, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+  AND upper(token) = translate(d.move_name, 'abcdefghijklmnopqrstuvwxyz',
+      'ABCDEFGHIJKLMNOPQRSTUVWXYZ')

@@ -53,7 +53,9 @@ def join_skewed(
     Joining on the key packed into one column rules that out.
     """
     key = F.struct(*on).alias("_key")
-    lookup = per_key.dropna(subset=list(on)).select(key, *(c for c in per_key.columns if c not in on))
+    lookup = per_key.dropna(subset=list(on)).select(
+        key, *(c for c in per_key.columns if c not in on)
+    )
     probing = rows.dropna(subset=list(on)) if how in ("inner", "left_semi") else rows
     return probing.select("*", key).join(lookup, "_key", how).drop("_key")
 

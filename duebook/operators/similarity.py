@@ -73,18 +73,18 @@ def _signatures(ordered: DataFrame, scope: Sequence[str], threshold: Decimal) ->
     shortest set that it could match.
     """
 
-    def classes_for(size: str) -> str:
-        return f"shiftleft(1, greatest(length(bin({size})) - 5, 0))"
+    def classes_for(size: str) -> Column:
+        """1 below 32 tokens, and twice as many each time that the size doubles."""
+        return F.expr(f"shiftleft(1, greatest(length(bin({size})) - 5, 0))")
 
+    classes = F.array_distinct(F.array(classes_for("size"), classes_for("overlap")))
+    bits = F.expr("aggregate(codes, 0L, (bits, code) -> bits | shiftleft(1L, int(code >>> 58)))")
     return (
         ordered.withColumn("size", F.size("tokens"))
         .withColumn("overlap", F.ceil(F.col("size") * threshold).cast("int"))
         .withColumn("codes", F.transform("tokens", lambda token: F.xxhash64(token)))
-        .selectExpr(
-            "*",
-            "aggregate(codes, 0L, (bits, code) -> bits | shiftleft(1L, int(code >>> 58))) AS bits",
-            f"explode(array_distinct(array({classes_for('size')}, {classes_for('overlap')}))) classes",
-        )
+        .withColumn("bits", bits)
+        .withColumn("classes", F.explode(classes))
         .withColumn("front", F.expr("slice(codes, 1, size - overlap + classes + 1)"))
         .selectExpr("*", "posexplode(front) AS (place, first)")
         .withColumn("second", F.expr("explode(if(size = 1, front, slice(front, place + 2, size)))"))

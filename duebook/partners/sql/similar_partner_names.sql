@@ -1,7 +1,9 @@
 WITH named AS (
     SELECT ledger, id,
-           trim(regexp_replace(upper(replace(name, 'ß', 'SS')), '[[:space:]]+', ' ', 'g'), ' ') AS name_key,
-           list_distinct([substr(name_key, start, 3) FOR start IN range(1, length(name_key) - 1)]) AS grams
+           trim(regexp_replace(upper(replace(name, 'ß', 'SS')), '[[:space:]]+', ' ', 'g'), ' ')
+               AS name_key,
+           list_distinct([substr(name_key, start, 3) FOR start IN range(1, length(name_key) - 1)])
+               AS grams
     FROM partners WHERE is_company
 ), spread AS (
     SELECT ledger, id, len(grams) AS size, unnest(grams) AS gram FROM named

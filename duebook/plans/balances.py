@@ -33,7 +33,9 @@ def collections(books: Books) -> DataFrame:
 def offsets(books: Books, until: date) -> DataFrame:
     """Each reconciliation as a ``change`` to both its lines, on the ``day`` of the later one."""
     dated = books.lines.filter(F.col("date") <= until)
-    links = with_end(with_end(books.reconciliations, "debit", dated, "date"), "credit", dated, "date")
+    links = with_end(
+        with_end(books.reconciliations, "debit", dated, "date"), "credit", dated, "date"
+    )
     return links.selectExpr(
         "ledger",
         "greatest(debit_date, credit_date) AS day",

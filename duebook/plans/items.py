@@ -98,7 +98,9 @@ def open_items(books: Books, rules: Sequence[Rules]) -> DataFrame:
 
 def aging_items(books: Books, rules: Sequence[Rules], filters: Filters = NO_FILTERS) -> DataFrame:
     """All items that pass the filters on lines, before any test on their partner's record."""
-    items = _items(books, rules, filters, lambda rows: in_currency(rows, books, filters.currency_id))
+    items = _items(
+        books, rules, filters, lambda rows: in_currency(rows, books, filters.currency_id)
+    )
     return items.drop("currency_id")
 
 

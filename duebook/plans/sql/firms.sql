@@ -2,7 +2,8 @@
 WITH RECURSIVE keyed AS (
     SELECT {'ledger': ledger, 'id': id} AS record,
            upper(regexp_replace(vat, '[^A-Za-z0-9]', '', 'g')) AS tax_key,
-           trim(regexp_replace(upper(replace(name, 'ß', 'SS')), '[[:space:]]+', ' ', 'g'), ' ') AS name_key
+           trim(regexp_replace(upper(replace(name, 'ß', 'SS')), '[[:space:]]+', ' ', 'g'), ' ')
+               AS name_key
     FROM partners WHERE is_company
 ), linked AS (
     SELECT a.record, b.record AS other FROM keyed AS a JOIN keyed AS b USING (tax_key)

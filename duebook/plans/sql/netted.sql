@@ -16,10 +16,12 @@ WITH currencies AS (
            sum(amount) AS applied
     FROM links JOIN calls USING (ledger)
     WHERE CASE report_side
-              WHEN 'receivable' THEN dr.side = report_side AND if(filtered, dr.credit = 0, dr.debit <> 0)
+              WHEN 'receivable' THEN dr.side = report_side
+                  AND if(filtered, dr.credit = 0, dr.debit <> 0)
               ELSE if(filtered, cr.side, dr.side) = report_side END
       AND (in_currency = 0 OR coalesce(
-           in_currency = if(report_side = 'receivable', credit_currency_id, debit_currency_id), is_home))
+           in_currency = if(report_side = 'receivable', credit_currency_id, debit_currency_id),
+           is_home))
     GROUP BY ALL
 )
 SELECT * EXCLUDE (applied),

@@ -1,4 +1,4 @@
-"""Loading and publishing jobs. Each reads the tables in ``data_dir`` and writes under ``out_dir``."""
+"""Loading and publishing jobs. Each reads from ``data_dir`` and writes under ``out_dir``."""
 
 from __future__ import annotations
 

@@ -18,8 +18,9 @@ from duebook.sources import files
 from duebook.sources.books import PARTNER, Books
 from duebook.sources.tables import StoredTable
 
-_SCHEMA = "report_date date, ledger string, side string, partner_id bigint, partner_name string, " + (
-    ", ".join(f"{name} {TOTAL.simpleString()}" for name in AMOUNTS)
+_SCHEMA = ", ".join(
+    ["report_date date", "ledger string", "side string", "partner_id bigint", "partner_name string"]
+    + [f"{name} {TOTAL.simpleString()}" for name in AMOUNTS]
 )
 
 
@@ -32,11 +33,15 @@ def publish_snapshots(books: Books, path: str, report_dates: Iterable[date], wid
     items = aging_items(books, BASIC).groupBy(*PARTNER, "side", "date")
     balances = pin(items.agg(total("balance").alias("balance")))
     for day in report_dates:
-        snapshot = summarize(balances, books, width, day).select(F.lit(day).alias("report_date"), "*")
+        snapshot = summarize(balances, books, width, day).select(
+            F.lit(day).alias("report_date"), "*"
+        )
         StoredTable(books.spark, f"{path}/{day.isoformat()}", _SCHEMA).replace(snapshot)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """The latest complete snapshot of every date."""
     days = (StoredTable(spark, f"{path}/{day}", _SCHEMA) for day in files.child_names(spark, path))
-    return spark.read.schema(_SCHEMA).parquet(*(day.current_folder() for day in days if day.exists()))
+    return spark.read.schema(_SCHEMA).parquet(
+        *(day.current_folder() for day in days if day.exists())
+    )

@@ -55,7 +55,9 @@ def with_rate(rows: DataFrame, rates: DataFrame, day: Column, name: str) -> Data
     Of several rates for one day, the highest counts. Each rate is listed under the months in
     which it holds, so a row is compared with one month's rates and the rows need no sorting.
     """
-    quotes = rates.filter("rate > 0").groupBy("currency_id", "rate_date").agg(F.max("rate").alias(name))
+    quotes = rates.filter("rate > 0").groupBy("currency_id", "rate_date").agg(
+        F.max("rate").alias(name)
+    )
     currency = Window.partitionBy("currency_id")
     next_date = F.lead("rate_date").over(currency.orderBy("rate_date"))
     months = F.sequence(month_number("rate_date"), month_number("valid_to"))

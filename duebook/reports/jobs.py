@@ -1,4 +1,4 @@
-"""Reporting jobs. Each reads the tables in ``data_dir`` and covers every ledger unless told otherwise."""
+"""Reporting jobs. Each reads the tables in ``data_dir`` and by default covers every ledger."""
 
 from __future__ import annotations
 
@@ -127,7 +127,9 @@ def sql_table_functions(
     return spark.sql(totals, args={"ledgers": ",".join(ledgers), "width": width, "as_of": as_of})
 
 
-def report_request_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_request_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Answer a table of filtered summary calls; invalid ones go to ``rejected_requests``."""
     books = Books.from_folder(spark, data_dir)
     calls = books.table("report_requests")

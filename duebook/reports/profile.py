@@ -32,7 +32,9 @@ def age_quantiles(
         .groupBy("ledger", "side")
         .agg(
             F.count("*").alias("line_count"),
-            F.percentile_approx(age_in_days("date", as_of), fractions, _RANK_ACCURACY).alias("days"),
+            F.percentile_approx(
+                age_in_days("date", as_of), fractions, _RANK_ACCURACY
+            ).alias("days"),
             F.percentile_approx("balance", fractions, _RANK_ACCURACY).alias("amount"),
         )
         .withColumn("percentile", F.lit(list(percentiles)))

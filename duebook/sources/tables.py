@@ -110,7 +110,9 @@ class StoredTable:
         earlier = self._writes()
         if version is None:
             version = earlier[-1].version + 1 if earlier else 0
-        attempt = max((write.attempt + 1 for write in earlier if write.version == version), default=0)
+        attempt = max(
+            (write.attempt + 1 for write in earlier if write.version == version), default=0
+        )
         (
             rows.write.format(self._format)
             .options(**self._write_options)
@@ -146,6 +148,12 @@ class KeyedTable(StoredTable):
         """The stored rows whose keys occur in ``wanted``. Only these rows are merged."""
         return self._merged(before, lambda rows: self._join_on_keys(rows, wanted, "left_semi"))
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither new readers nor a replay of the newest version need."""
+        live = self._live_writes()
+        needed = (self._live_writes(before=live[-1].version) or live) if live else []
+        return [write.path for write in self._writes() if needed and write < needed[0]]
+
     def upsert(
         self, rows: DataFrame, delete_where: Column | None = None, version: int | None = None
     ) -> None:
@@ -167,7 +175,9 @@ class KeyedTable(StoredTable):
             return base
         schema = f"{self.schema}, {_REMOVED} boolean"
         changes = narrow(
-            stack(self._load(at.path, schema).withColumn(_VERSION, F.lit(at.version)) for at in deltas)
+            stack(
+                self._load(at.path, schema).withColumn(_VERSION, F.lit(at.version)) for at in deltas
+            )
         )
         if len(deltas) > 1:
             newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("newest")
@@ -204,7 +214,7 @@ class TotalsTable(KeyedTable):
         self._empty_when = empty_when
 
     def plus(self, increments: DataFrame, version: int) -> DataFrame:
-        """The rows of ``increments``, one per key, with the sums stored before ``version`` added."""
+        """``increments``, one row per key, plus the sums stored before ``version``."""
         stored = self.lookup(increments, version).select(
             *self.keys, F.struct(*self._sums).alias("_stored")
         )

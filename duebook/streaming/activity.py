@@ -34,7 +34,7 @@ def daily_postings(books: Books, folder: str, every: str | None = None) -> LiveR
 
 
 def credit_alerts(books: Books, folder: str, every: str | None = None, days: int = 7) -> LiveResult:
-    """An alert for each run of ``days`` UTC days in which a customer is invoiced above its limit."""
+    """An alert for any ``days`` UTC days in which a customer is invoiced above its limit."""
     limits = books.partners.filter("credit_limit > 0").select(*PARTNER, "credit_limit")
     windows = (
         invoice_lines(books)

@@ -34,12 +34,8 @@ def receivable_summary(
     """
     rules = [RECEIVABLE_BASIC]
     summary = StoredSummary(books, f"{folder}/table", width, as_of)
-    payments = KeyedTable(
-        books.spark,
-        f"{folder}/payments",
-        f"ledger string, line_id bigint, partner_id bigint, date date, balance {TOTAL.simpleString()}",
-        LINE,
-    )
+    columns = "ledger string, line_id bigint, partner_id bigint, date date, balance decimal(30,4)"
+    payments = KeyedTable(books.spark, f"{folder}/payments", columns, LINE)
 
     def per_line(*facts: DataFrame) -> DataFrame:
         known = [F.max(name).alias(name) for name in ("partner_id", "date")]

@@ -1,4 +1,4 @@
-"""Streaming jobs. Each works through what has arrived in ``data_dir`` and returns its stored result.
+"""Streaming jobs. Each consumes what has arrived in ``data_dir`` and returns its stored result.
 
 Run again with the same ``out_dir``, a job resumes where it stopped and reads only new files.
 """
@@ -32,7 +32,10 @@ def stream_receivable_summary(
 
 
 def stream_open_balances(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Each partner's open residual, kept current from the change feed."""
     books = streaming_books(spark, data_dir, "line_changes", files_per_batch=files_per_batch)
@@ -40,7 +43,10 @@ def stream_open_balances(
 
 
 def stream_payment_netting(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Vendor payments that are not fully applied, as lines and reconciliations arrive."""
     books = streaming_books(spark, data_dir, *_LINES_AND_LINKS, files_per_batch=files_per_batch)
@@ -49,7 +55,10 @@ def stream_payment_netting(
 
 
 def stream_unmatched_receipts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Customer receipts that were not fully applied within three days of being entered."""
     books = streaming_books(spark, data_dir, *_LINES_AND_LINKS, files_per_batch=files_per_batch)
@@ -58,7 +67,10 @@ def stream_unmatched_receipts(
 
 
 def stream_daily_postings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Daily totals of what is entered on receivable and payable accounts."""
     books = streaming_books(spark, data_dir, "move_lines", files_per_batch=files_per_batch)
@@ -66,7 +78,10 @@ def stream_daily_postings(
 
 
 def stream_credit_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Alerts for customers invoiced more than their whole credit limit within seven days."""
     books = streaming_books(spark, data_dir, "move_lines", files_per_batch=files_per_batch)
@@ -74,7 +89,10 @@ def stream_credit_alerts(
 
 
 def stream_change_activity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Ledger edits per hour with repeated deliveries removed, to spot mass edits and deletes."""
     books = streaming_books(spark, data_dir, "line_changes", files_per_batch=files_per_batch)

@@ -22,7 +22,9 @@ def unapplied_vendor_payments(books: Books, folder: str, every: str | None = Non
     Both streams feed one sum per line, so no join has to buffer either. ``gross`` stays null
     until the line itself has arrived.
     """
-    lines = posted_lines(books, PAYABLE).select(*LINE, "partner_id", or_zero("debit").alias("gross"))
+    lines = posted_lines(books, PAYABLE).select(
+        *LINE, "partner_id", or_zero("debit").alias("gross")
+    )
     applications = books.reconciliations.filter("debit_line_id IS NOT NULL").selectExpr(
         "ledger", "debit_line_id AS line_id", "amount", "true AS is_application"
     )

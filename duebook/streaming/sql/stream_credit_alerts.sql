@@ -1,4 +1,5 @@
-SELECT ledger, partner_id, window_start, count(*) AS line_count, sum(debit) AS invoiced, credit_limit
+SELECT ledger, partner_id, window_start, count(*) AS line_count, sum(debit) AS invoiced,
+       credit_limit
 FROM (SELECT *, make_timestamp(epoch_us(created_at))::DATE - unnest(range(7))::INT AS window_start
       FROM booked
       WHERE side = 'receivable' AND posted AND move_type = 'out_invoice' AND debit > 0

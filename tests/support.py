@@ -42,7 +42,10 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
     filled = ({"ledger": "north", **row} for row in rows)
     return pa.Table.from_pylist(
-        [{column: typed(row.get(column), kind) for column, kind in columns.items()} for row in filled],
+        [
+            {column: typed(row.get(column), kind) for column, kind in columns.items()}
+            for row in filled
+        ],
         pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns.items()]),
     )
 
@@ -61,7 +64,9 @@ def run_sql(data_dir: str | Path, sql: str, **extra: pa.Table) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(name)
+            connection.read_parquet(
+                f"{path}/*.parquet" if path.is_dir() else str(path)
+            ).to_view(name)
         for name, table in extra.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()

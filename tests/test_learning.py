@@ -26,7 +26,7 @@ _CANDIDATES = """
            coalesce(list(i.line_id) FILTER (k.debit_move_id IS NOT NULL), []) AS paid
     FROM booked AS r
     JOIN (SELECT * EXCLUDE (payments) FROM invoices) AS i USING (ledger, partner_id)
-    LEFT JOIN (SELECT DISTINCT ledger AS book, debit_move_id, credit_move_id FROM reconciliations) AS k
+    LEFT JOIN (SELECT * RENAME (ledger AS book) FROM reconciliations) AS k
         ON book = r.ledger AND credit_move_id = r.line_id AND debit_move_id = i.line_id
     WHERE r.side = 'receivable' AND r.posted AND r.move_type = 'entry' AND r.credit > 0
       AND r.date > DATE '2023-12-31' AND i.date <= r.date
@@ -97,7 +97,6 @@ def test_late_payers_are_ranked_above_prompt_ones(spark, samples, size, least_ar
     rows = checked_risks(spark, samples / size)
     risk, late = (np.array([row[name] for row in rows]) for name in ("risk", "late"))
     area = (np.sign(risk[late][:, None] - risk[~late][None, :]).mean() + 1) / 2
-    print(f"area under the ROC curve {area:.3f}, mean risk {risk.mean():.3f}, late {late.mean():.3f}")
     assert area >= least_area
     assert abs(risk.mean() - late.mean()) <= 0.1
 
@@ -105,35 +104,38 @@ def test_late_payers_are_ranked_above_prompt_ones(spark, samples, size, least_ar
 @pytest.mark.parametrize("size, most_error", [("sf0.01", 0.8), ("sf0.1", 0.7)])
 def test_days_to_pay_beat_the_median(spark, samples, size, most_error):
     rows = checked_durations(spark, samples / size)
-    actual, predicted = (np.array([row[name] for row in rows]) for name in ("actual_days", "predicted_days"))
+    actual, predicted = (
+        np.array([row[name] for row in rows]) for name in ("actual_days", "predicted_days")
+    )
     relative_error = np.abs(actual - predicted).mean() / np.abs(actual - np.median(actual)).mean()
-    print(f"relative error {relative_error:.3f}")
     assert relative_error <= most_error
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_most_proposed_invoices_are_the_paid_ones(spark, samples, size):
     right = checked_proposals(spark, samples / size)
-    print(f"right {np.mean(right):.3f} of {len(right)}")
     assert np.mean(right) >= 0.85
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_segments_are_tight(spark, samples, size):
     rows = checked_segments(spark, samples / size)
-    points = np.array([[math.log(row["invoices"]), row["mean_days"], row["open_share"]] for row in rows])
+    points = np.array(
+        [[math.log(row["invoices"]), row["mean_days"], row["open_share"]] for row in rows]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segment = np.array([row["segment"] for row in rows])
     assert set(segment) == set(range(5))
     means = np.array([points[segment == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - means[None]) ** 2).sum(axis=2)
     unexplained = distances[np.arange(len(rows)), segment].sum() / (points**2).sum()
-    print(f"unexplained {unexplained:.3f}, nearest own mean {np.mean(distances.argmin(axis=1) == segment):.3f}")
     assert np.mean(distances.argmin(axis=1) == segment) >= 0.95
     assert unexplained <= 0.45
 
 
-@pytest.mark.parametrize("check", [checked_risks, checked_durations, checked_proposals, checked_segments])
+@pytest.mark.parametrize(
+    "check", [checked_risks, checked_durations, checked_proposals, checked_segments]
+)
 def test_outcomes_and_coverage_on_unruly_ledgers(spread_spark, unruly_dir, check):
     assert check(spread_spark, unruly_dir)
 
@@ -156,10 +158,17 @@ def without_future(samples, tmp_path_factory):
         (learning.late_payment_risk, "line_id", "risk", {}),
         (learning.days_to_pay_prediction, "line_id", "predicted_days", {}),
         (learning.learned_receipt_matching, "receipt_line_id", "confidence", {}),
-        (learning.weekly_receipts_forecast, "week", "expected_receipts", {"as_of": date(2024, 3, 15)}),
+        (
+            learning.weekly_receipts_forecast,
+            "week",
+            "expected_receipts",
+            {"as_of": date(2024, 3, 15)},
+        ),
     ],
 )
-def test_predictions_do_not_depend_on_the_future(spark, samples, without_future, job, key, prediction, arguments):
+def test_predictions_do_not_depend_on_the_future(
+    spark, samples, without_future, job, key, prediction, arguments
+):
     early = column(run(job, spark, without_future, key, **arguments), prediction)
     full = column(run(job, spark, samples / "sf0.001", key, **arguments), prediction)
     assert early and early == pytest.approx({row: full[row] for row in early})
@@ -234,9 +243,16 @@ def test_planted_anomalies_stand_out_for_the_right_reason(spark, samples, tmp_pa
             amount = {"credit" if place else "debit": plant["amount"]}
             line = {"id": 10 * number + place, "move_id": number, "account_id": account}
             tables["move_lines"].append({**plant, **line, **amount, "date": entered.date()})
-    scores = run(learning.journal_anomaly_scores, spark, write_tables(tmp_path, **tables), "move_id")
+    scores = run(
+        learning.journal_anomaly_scores, spark, write_tables(tmp_path, **tables), "move_id"
+    )
     usual = scores["north", -1]["score"]
-    for number, reason in {-101: "account", -102: "amount", -103: "partner", -104: "timing"}.items():
+    for number, reason in {
+        -101: "account",
+        -102: "amount",
+        -103: "partner",
+        -104: "timing",
+    }.items():
         assert scores["north", number]["main_reason"] == reason
         assert scores["north", number]["score"] > usual + 3
 

@@ -23,7 +23,11 @@ def fewest_that_add_up(amounts, target):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 25), max_size=10), st.integers(1, 80), st.sampled_from([np.int64, object]))
+@given(
+    st.lists(st.integers(1, 25), max_size=10),
+    st.integers(1, 80),
+    st.sampled_from([np.int64, object]),
+)
 def test_smallest_subset_agrees_with_brute_force(amounts, target, kind):
     found = smallest_subset(np.array(amounts, dtype=kind), target)
     assert len(found) == fewest_that_add_up(amounts, target)
@@ -42,7 +46,10 @@ def test_no_receipt_is_left_that_the_free_debts_could_cover(amounts):
 
 def check_matches(spark, data_dir):
     lines = query(data_dir, "SELECT ledger, line_id, partner_id, amount_residual FROM open_money")
-    left = {(line["ledger"], line["partner_id"], line["line_id"]): line["amount_residual"] for line in lines}
+    left = {
+        (line["ledger"], line["partner_id"], line["line_id"]): line["amount_residual"]
+        for line in lines
+    }
     paid = Counter()
     matches = receipt_subset_matching(spark, str(data_dir)).collect()
     for match in matches:
@@ -73,10 +80,22 @@ def test_on_unruly_ledgers(spread_spark, unruly_dir):
 def test_sets_are_found_all_along_a_long_timeline(spark, tmp_path):
     def line(number, day, residual, ref=None):
         same = {"move_id": number, "account_id": 1, "partner_id": 1, "ref": ref}
-        return {**same, "id": number, "date": date(2024, 1, 1) + timedelta(day), "amount_residual": residual}
+        return {
+            **same,
+            "id": number,
+            "date": date(2024, 1, 1) + timedelta(day),
+            "amount_residual": residual,
+        }
 
     # The debts are powers of two, so exactly one set adds up to each receipt.
-    planted = {100: (0, 20, 39), 101: (1,), 102: (8, 9, 10), 103: (17, 19), 104: (24, 25), 105: (36, 37)}
+    planted = {
+        100: (0, 20, 39),
+        101: (1,),
+        102: (8, 9, 10),
+        103: (17, 19),
+        104: (24, 25),
+        105: (36, 37),
+    }
     texts = {100: "for inv/0, INV/20 and INV/39"}
     lines = [line(number, number, 2**number) for number in range(40)]
     for number, debts in planted.items():

@@ -30,7 +30,11 @@ def skewed_rows():
     draw = random.Random(5)
     groups = ["hot"] * 12 + [None] * 5 + ["a", "b", "z"]
     return [
-        (draw.choice(groups), place, None if 60 < place < 290 else draw.choice([None, *range(-5, 9)]))
+        (
+            draw.choice(groups),
+            place,
+            None if 60 < place < 290 else draw.choice([None, *range(-5, 9)]),
+        )
         for place in range(400)
     ]
 
@@ -131,7 +135,9 @@ def test_only_small_lookups_are_broadcast(spark):
 
 def test_missing_steps_are_filled_in(spark):
     rows = frame(spark, "key step value", [("a", 1, 5), ("a", 9, 6), ("b", 2, 7)])
-    filled = frames.with_every_step(rows.withColumn("step", F.expr("int(step)")), ["key"], "step", range(1, 3))
+    filled = frames.with_every_step(
+        rows.withColumn("step", F.expr("int(step)")), ["key"], "step", range(1, 3)
+    )
     assert set(rows_of(filled)) == {("a", 1, 5), ("a", 2, None), ("b", 1, None), ("b", 2, 7)}
 
 
@@ -145,9 +151,13 @@ def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(spark, capsy
         "adaptive.advisoryPartitionSizeInBytes": "1k",
     }.items():
         session.conf.set(f"spark.sql.{name}", value)
-    rows = session.range(0, 50_000, 1, 8).selectExpr("id", "nullif(if(id % 50 = 0, id, 1), 0) AS key")
+    rows = session.range(0, 50_000, 1, 8).selectExpr(
+        "id", "nullif(if(id % 50 = 0, id, 1), 0) AS key"
+    )
     sizes = rows.groupBy("key").count()
     totals = frames.join_skewed(rows, sizes, ["key"], how).groupBy("key").sum("id")
-    assert set(totals.collect()) == set(rows.join(sizes, "key", how).groupBy("key").sum("id").collect())
+    assert set(totals.collect()) == set(
+        rows.join(sizes, "key", how).groupBy("key").sum("id").collect()
+    )
     totals.explain()
     assert "skew=true" in capsys.readouterr().out

@@ -40,7 +40,9 @@ def scans(plan: str, table: str = r"\w+") -> list[str]:
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_stay_in_the_jvm_and_broadcast_only_fixed_size_tables(large, unruly_dir, plan_of, name):
+def test_reports_stay_in_the_jvm_and_broadcast_only_fixed_size_tables(
+    large, unruly_dir, plan_of, name
+):
     plan = plan_of(catalog.jobs()[name](large.spark, unruly_dir))
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
     broadcast = re.findall(r"BroadcastExchange(?s:.*?)/(\w+)\.parquet", plan)
@@ -66,12 +68,18 @@ def test_ledger_and_partner_lists_reach_the_scans(large, plan_of):
 
 
 def test_the_call_list_is_cut_before_a_ledger_is_gathered(large, unruly_dir, plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(credit.top_overdue_partners(large.spark, unruly_dir)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", plan_of(credit.top_overdue_partners(large.spark, unruly_dir))
+    )
 
 
-def test_bucketed_books_give_the_same_report_without_shuffling_lines_or_moves(large, plan_of, tmp_path):
+def test_bucketed_books_give_the_same_report_without_shuffling_lines_or_moves(
+    large, plan_of, tmp_path
+):
     stored = store_bucketed(large, str(tmp_path), buckets=8)
-    plain, bucketed = (duebook.receivable_detail(books, "*", 30, CLOSE) for books in (large, stored))
+    plain, bucketed = (
+        duebook.receivable_detail(books, "*", 30, CLOSE) for books in (large, stored)
+    )
     shuffled_scan = r"Exchange hashpartitioning.*\n(?:.*(?:Project|Filter) .*\n)*.*FileScan.*/(\w+)"
     assert len(re.findall(shuffled_scan, plan_of(plain))) == 4
     assert re.findall(shuffled_scan, plan_of(bucketed)) == ["partners"]

@@ -64,11 +64,16 @@ def test_active_partner_counts_are_close(spark, data_dir):
 
 
 def test_heavy_partners_are_found_and_light_ones_are_not(spark, data_dir):
-    exact = "SELECT ledger, partner_id, count(*) AS n FROM move_lines WHERE partner_id NOTNULL GROUP BY ALL"
+    exact = """
+        SELECT ledger, partner_id, count(*) AS n
+        FROM move_lines WHERE partner_id IS NOT NULL GROUP BY ALL
+    """
     counts = {(row["ledger"], row["partner_id"]): row["n"] for row in query(data_dir, exact)}
     lines = sum(counts.values())
     reported = {row[:2]: row for row in jobs.approx_heavy_partners(spark, data_dir).collect()}
-    assert reported.keys() >= {partner for partner, count in counts.items() if count >= 0.005 * lines}
+    assert reported.keys() >= {
+        partner for partner, count in counts.items() if count >= 0.005 * lines
+    }
     for partner, row in reported.items():
         assert row.total_lines == lines
         assert row.estimated_lines == counts[partner] >= 0.0025 * lines

@@ -30,7 +30,9 @@ def newest(folder: Path) -> Path:
     return max(folder.glob("v*-full"))
 
 
-def test_every_line_is_accepted_or_quarantined_and_a_rerun_replaces_both(spark, example, unruly_dir, tmp_path):
+def test_every_line_is_accepted_or_quarantined_and_a_rerun_replaces_both(
+    spark, example, unruly_dir, tmp_path
+):
     quarantine_lines(example, str(tmp_path))
     books = Books.from_folder(spark, unruly_dir)
     accepted, quarantined = quarantine_lines(books, str(tmp_path))
@@ -52,7 +54,9 @@ def test_republishing_a_date_replaces_that_snapshot_only(spark, example_dir, unr
 def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
     awkward = ['"', ",", "\n", "\r", "\\", " ", "#", "\t", "\x00", "﻿", "é"]
     texts = [None, "\\N", "null", "x" * 100_000]
-    texts += ["".join(chars) for length in range(4) for chars in itertools.product(awkward, repeat=length)]
+    texts += [
+        "".join(chars) for length in range(4) for chars in itertools.product(awkward, repeat=length)
+    ]
     original = pa.table({"number": range(len(texts)), "text": texts})
     table = export_csv(spark.createDataFrame(original), str(tmp_path))
     assert_same_rows(table.read(), original)
@@ -63,7 +67,9 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
     assert plain == {number: text or "" for number, text in enumerate(texts)}
 
 
-def test_a_new_export_replaces_the_old_with_a_folder_per_ledger_and_side(spark, example_dir, unruly_dir, tmp_path):
+def test_a_new_export_replaces_the_old_with_a_folder_per_ledger_and_side(
+    spark, example_dir, unruly_dir, tmp_path
+):
     publishing.aging_export_csv(spark, unruly_dir, str(tmp_path))
     assert publishing.aging_export_csv(spark, example_dir, str(tmp_path)).count() == 23
     export = newest(tmp_path / "aging_export")
@@ -74,9 +80,16 @@ def test_a_new_export_replaces_the_old_with_a_folder_per_ledger_and_side(spark,
 def test_letters_list_each_overdue_invoice(spark, example_dir, unruly_dir, tmp_path):
     for data_dir in (unruly_dir, example_dir):
         credit.dunning_letters(spark, data_dir, str(tmp_path))
-    letters = spark.read.parquet(str(newest(tmp_path / "dunning_letters"))).orderBy("partner_id").collect()
-    assert [(letter.partner_name, letter.level) for letter in letters] == [("Acme", 3), ("birch", 2)]
-    assert [invoice.number for invoice in letters[0].invoices] == [f"M{n}" for n in range(10, 2, -1)]
+    letters = spark.read.parquet(str(newest(tmp_path / "dunning_letters"))).orderBy(
+        "partner_id"
+    ).collect()
+    assert [(letter.partner_name, letter.level) for letter in letters] == [
+        ("Acme", 3),
+        ("birch", 2),
+    ]
+    assert [invoice.number for invoice in letters[0].invoices] == [
+        f"M{n}" for n in range(10, 2, -1)
+    ]
     assert letters[1].invoices == [(date(2024, 5, 16), 11, "M11", 400)]
 
 
@@ -84,7 +97,9 @@ def test_the_payment_run_stores_one_transfer_per_vendor(spark, example_dir, unru
     for data_dir in (unruly_dir, example_dir):
         credit.vendor_payment_run(spark, data_dir, str(tmp_path))
     totals = spark.read.parquet(str(newest(tmp_path / "payment_totals")))
-    assert rows_of(totals.select("ledger", "partner_id", "set_off", "to_pay")) == [("north", 4, 85, 75)]
+    assert rows_of(totals.select("ledger", "partner_id", "set_off", "to_pay")) == [
+        ("north", 4, 85, 75)
+    ]
 
 
 def test_changes_merge_to_the_same_lines_in_any_batches(spark, unruly_dir, tmp_path):
@@ -95,7 +110,9 @@ def test_changes_merge_to_the_same_lines_in_any_batches(spark, unruly_dir, tmp_p
         store = LineStore(spark, str(tmp_path))
         store.start_from(lines)
         store.merge(spark.createDataFrame(arrow_table("line_changes", batch)))
-    assert_same_rows(store.lines(), run_sql(unruly_dir, catalog.check_sql(changes.line_changes_merge)))
+    assert_same_rows(
+        store.lines(), run_sql(unruly_dir, catalog.check_sql(changes.line_changes_merge))
+    )
 
 
 def test_stepwise_and_repeated_refreshes_equal_a_recomputation(spark, unruly_dir, tmp_path):

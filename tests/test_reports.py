@@ -82,7 +82,13 @@ def test_details_by_stored_name_then_newest_first(example, name, refs):
         ("receivable", {"currency_id": 2}, {2: 300}),
         (
             "receivable",
-            {"partner_ids": 0, "tag_ids": [0], "account_ids": (0,), "depot_ids": [0, 2], "currency_id": 0},
+            {
+                "partner_ids": 0,
+                "tag_ids": [0],
+                "account_ids": (0,),
+                "depot_ids": [0, 2],
+                "currency_id": 0,
+            },
             {1: 1023, 2: 360, 3: 59.01, 7: 0},
         ),
         ("payable", {"tag_ids": [100]}, {}),
@@ -94,7 +100,9 @@ def test_details_by_stored_name_then_newest_first(example, name, refs):
 )
 def test_filters(example, side, filters, balances):
     rows = report(f"{side}_summary_filtered", example, **filters).collect()
-    assert {row.partner_id: row.balance for row in rows} == dict(zip(balances, money(*balances.values())))
+    assert {row.partner_id: row.balance for row in rows} == dict(
+        zip(balances, money(*balances.values()))
+    )
 
 
 def test_width_zero_leaves_only_today_between_not_due_and_oldest(example):
@@ -139,7 +147,9 @@ def test_a_summary_totals_its_detail(unruly, variant):
 def test_date_and_width_move_buckets_but_cut_nothing_off(unruly):
     early = report("receivable_detail", unruly, width=7, as_of=date(2000, 1, 1))
     unchanged = ["partner_id", "date", "ref", "balance"]
-    assert rows_of(early.select(unchanged)) == rows_of(report("receivable_detail", unruly).select(unchanged))
+    assert rows_of(early.select(unchanged)) == rows_of(
+        report("receivable_detail", unruly).select(unchanged)
+    )
     for row in early.collect():
         assert sum(row[name] for name in BUCKETS) == (0 if row.date is None else row.balance)
 
@@ -152,5 +162,8 @@ def test_a_ledger_list_gives_the_single_reports_in_list_order(unruly, name):
 
 @pytest.mark.parametrize("job", [jobs.multi_ledger_report, jobs.detail_print_order])
 def test_numbered_reports_arrive_in_position_order(spread_spark, unruly_dir, job):
-    places = [(row.asDict().get("ledger"), row.position) for row in job(spread_spark, unruly_dir).collect()]
+    places = [
+        (row.asDict().get("ledger"), row.position)
+        for row in job(spread_spark, unruly_dir).collect()
+    ]
     assert places == sorted(set(places))

@@ -39,14 +39,18 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 
 def test_a_missing_column_is_named_unless_no_report_reads_it(spark, example, tmp_path):
-    example.table("partners").drop("is_company", "vat").write.parquet(f"{tmp_path}/partners.parquet")
+    example.table("partners").drop("is_company", "vat").write.parquet(
+        f"{tmp_path}/partners.parquet"
+    )
     with pytest.raises(SchemaError, match="partners lacks the columns is_company$"):
         Books.from_folder(spark, str(tmp_path)).table("partners")
 
 
 def test_narrow_types_are_widened_but_inexact_money_is_refused(spark, example):
     lines = example.table("move_lines")
-    narrow = lines.withColumns({"id": F.expr("int(id)"), "debit": F.col("debit").cast("decimal(9,2)")})
+    narrow = lines.withColumns(
+        {"id": F.expr("int(id)"), "debit": F.col("debit").cast("decimal(9,2)")}
+    )
     assert Books.from_frames(spark, move_lines=narrow).table("move_lines").dtypes == lines.dtypes
     inexact = lines.withColumn("debit", F.expr("double(debit)"))
     with pytest.raises(SchemaError, match="move_lines.debit is floating point"):
@@ -56,7 +60,9 @@ def test_narrow_types_are_widened_but_inexact_money_is_refused(spark, example):
 @pytest.mark.parametrize("file_format, options", [("orc", {}), ("csv", {"header": "true"})])
 def test_other_file_formats_partitioned_by_ledger(spark, example, tmp_path, file_format, options):
     lines = example.table("move_lines")
-    lines.write.save(f"{tmp_path}/move_lines.{file_format}", file_format, partitionBy="ledger", **options)
+    lines.write.save(
+        f"{tmp_path}/move_lines.{file_format}", file_format, partitionBy="ledger", **options
+    )
     books = Books.from_folder(spark, str(tmp_path), file_format, **options)
     assert_same_rows(books.table("move_lines"), lines)
 
@@ -80,6 +86,8 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_the_named_shared_folder_is_used_for_checkpoints():
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
     assert [shared_folder(session)] == chosen == ["hdfs:///shared"]

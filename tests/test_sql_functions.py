@@ -29,26 +29,36 @@ def installed(spark, unruly_dir):
         ("receivable_summary", {"partner_ids": [0, 1, 4]}),
         ("payable_detail", {"partner_ids": [0]}),
         ("payable_summary", {"partner_ids": []}),
-        ("receivable_detail_filtered", {"tag_ids": [1, 101], "depot_ids": [0, 2], "currency_id": 3}),
-        ("receivable_summary_filtered", {"account_ids": [1, 8], "depot_ids": [1, 6], "currency_id": 0}),
+        (
+            "receivable_detail_filtered",
+            {"tag_ids": [1, 101], "depot_ids": [0, 2], "currency_id": 3},
+        ),
+        (
+            "receivable_summary_filtered",
+            {"account_ids": [1, 8], "depot_ids": [1, 6], "currency_id": 0},
+        ),
         ("payable_detail_filtered", {"partner_ids": [1, 2], "depot_ids": []}),
         ("payable_summary_filtered", {"tag_ids": [0], "account_ids": [0], "currency_id": 1}),
     ],
 )
 def test_function_equals_report(installed, name, filters):
     named = "".join(
-        f", {key} => {value}".replace("[", "array(").replace("]", ")") for key, value in filters.items()
+        f", {key} => {value}".replace("[", "array(").replace("]", ")")
+        for key, value in filters.items()
     )
     from_sql = installed.spark.sql(
         f"SELECT * FROM {name}(array('coast', ' north', 'coast'), 45, DATE '2024-05-31'{named})"
     )
-    expected = getattr(duebook, name)(installed, "coast,north,coast", 45, date(2024, 5, 31), **filters)
+    expected = getattr(duebook, name)(
+        installed, "coast,north,coast", 45, date(2024, 5, 31), **filters
+    )
     assert from_sql.dtypes == expected.dtypes
     assert_same_rows(from_sql, expected)
 
 
 @pytest.mark.parametrize(
-    "arguments", ["NULL, 30, current_date()", "array('*'), -1, current_date()", "array('*'), 30, NULL"]
+    "arguments",
+    ["NULL, 30, current_date()", "array('*'), -1, current_date()", "array('*'), 30, NULL"],
 )
 def test_function_rejects_missing_arguments(installed, arguments):
     with pytest.raises((PySparkException, Py4JJavaError), match="a report needs"):
@@ -64,7 +74,12 @@ def test_installing_again_replaces_the_functions(spark, unruly_dir, example_dir)
 
 
 def test_invalid_requests_are_set_aside_with_a_reason(spark, tmp_path):
-    valid = {"side": "payable", "ledgers": ["north"], "width": 2**31 - 1, "report_date": "2024-06-30"}
+    valid = {
+        "side": "payable",
+        "ledgers": ["north"],
+        "width": 2**31 - 1,
+        "report_date": "2024-06-30",
+    }
     faults = [
         ({"side": None}, "unknown_side"),
         ({"side": "Payable"}, "unknown_side"),
@@ -74,7 +89,9 @@ def test_invalid_requests_are_set_aside_with_a_reason(spark, tmp_path):
         ({"ledgers": None}, "no_ledgers"),
         ({"ledgers": []}, "no_ledgers"),
     ]
-    requests = [{**valid, **fault, "request_id": number} for number, (fault, _) in enumerate(faults)]
+    requests = [
+        {**valid, **fault, "request_id": number} for number, (fault, _) in enumerate(faults)
+    ]
     data_dir = write_tables(
         tmp_path / "in", **tables(), report_requests=[*requests, {**valid, "request_id": 99}]
     )

@@ -37,7 +37,9 @@ class Inbox:
 
     def deliver(self, name: str, rows: list[dict]) -> None:
         self._files += 1
-        pq.write_table(arrow_table(name, rows), self._folder / f"{name}.parquet/{self._files}.parquet")
+        pq.write_table(
+            arrow_table(name, rows), self._folder / f"{name}.parquet/{self._files}.parquet"
+        )
 
 
 @pytest.mark.parametrize("job", STREAMED, ids=lambda job: job.__name__)
@@ -60,7 +62,9 @@ def test_a_stop_between_storing_a_batch_and_committing_it_loses_and_repeats_noth
             raise RuntimeError("stopped by the test")
 
     deliver_and_run(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="stopped by the test"
+    ):
         patch.setattr(KeyedTable, "upsert", stop_after_result_is_stored)
         deliver_and_run(1)
     assert_same_rows(deliver_and_run(2), run_sql(unruly_dir, catalog.check_sql(job)))
@@ -81,7 +85,9 @@ def test_a_running_query_lists_a_payment_until_it_is_fully_applied(spread_spark,
     streamed = ["move_lines", "reconciliations"]
     inbox = Inbox(tmp_path / "in", tables, streamed)
     books = streaming_books(spread_spark, inbox.path, *streamed)
-    live = payments.unapplied_vendor_payments(books, str(tmp_path / "out"), every="200 milliseconds")
+    live = payments.unapplied_vendor_payments(
+        books, str(tmp_path / "out"), every="200 milliseconds"
+    )
     steps = [
         ("reconciliations", {"debit_move_id": 21, "amount": 300}, []),
         ("move_lines", tables["move_lines"][20], [(21, -80)]),

@@ -16,7 +16,9 @@ SCHEMA = "key bigint, value bigint"
 
 def pairs(spark, values: dict):
     listed = ", ".join(f"({key}, {value})" for key, value in values.items()).replace("None", "NULL")
-    return spark.sql(f"SELECT bigint(key) key, bigint(value) value FROM VALUES {listed} AS t(key, value)")
+    return spark.sql(
+        f"SELECT bigint(key) key, bigint(value) value FROM VALUES {listed} AS t(key, value)"
+    )
 
 
 def test_a_failed_write_leaves_the_previous_content(spark, tmp_path):
@@ -25,7 +27,9 @@ def test_a_failed_write_leaves_the_previous_content(spark, tmp_path):
         table.read()
     table.replace(pairs(spark, {1: 1}))
     first = table.current_folder()
-    breaks_late = spark.range(0, 100, 1, 4).selectExpr("id key", "if(id < 99, id, raise_error('stop')) value")
+    breaks_late = spark.range(0, 100, 1, 4).selectExpr(
+        "id key", "if(id < 99, id, raise_error('stop')) value"
+    )
     with pytest.raises(Exception, match="stop"):
         table.replace(breaks_late)
     assert rows_of(table.read()) == [(1, 1)]
@@ -37,7 +41,9 @@ def test_a_failed_write_leaves_the_previous_content(spark, tmp_path):
 def test_files_without_the_success_marker_are_ignored(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(pairs(spark, {1: 1}))
-    unmarked = pairs(spark, {1: 9}).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = pairs(spark, {1: 9}).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
     unmarked.parquet(f"{tmp_path}/v00000001-00-full")
     table.upsert(pairs(spark, {2: 2}))
     assert dict(rows_of(table.read())) == {1: 1, 2: 2}
@@ -50,7 +56,9 @@ def test_upserts_and_deletes_follow_a_dictionary_through_compactions(spark, tmp_
     for _ in range(8):
         batch = {key: draw.randint(-3, 6) for key in draw.sample([None, *range(6)], 4)}
         table.upsert(pairs(spark, batch), delete_where=F.col("value") < 0)
-        history.append({key: value for key, value in {**history[-1], **batch}.items() if value >= 0})
+        history.append(
+            {key: value for key, value in {**history[-1], **batch}.items() if value >= 0}
+        )
         assert sorted(rows_of(table.read()), key=str) == sorted(history[-1].items(), key=str)
     assert dict(rows_of(table.read(before=3))) == history[3]
     assert len(list(tmp_path.glob("*-full"))) == 3
@@ -58,7 +66,11 @@ def test_upserts_and_deletes_follow_a_dictionary_through_compactions(spark, tmp_
 
 def test_a_replayed_version_is_not_added_twice(spark, tmp_path):
     totals = TotalsTable(
-        spark, str(tmp_path), keys={"key": "bigint"}, sums={"value": "bigint"}, empty_when="value = 0"
+        spark,
+        str(tmp_path),
+        keys={"key": "bigint"},
+        sums={"value": "bigint"},
+        empty_when="value = 0",
     )
     for version, batch in enumerate([{1: 5, None: 2, 3: 1}, {1: -5, None: 1, 2: 7}]):
         totals.add(pairs(spark, batch), version)

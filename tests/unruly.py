@@ -20,9 +20,37 @@ _AGES += [244, 300, 365, 366, 400, 500, 600, 700, 730, 731, 800]
 _AMOUNTS = ["0.01", "0.0101", "0.005", "0.02", "49", "50", "50", "51", "98", "100", "100", "100"]
 _AMOUNTS += ["102", "102.0001", "97.9999", "150", "33.3333", "5000", "123456789012.3456"]
 _NAMES = ["Acme Tools", "ACME  tools ", "Acme Toolz", "birch", "Cedar", "Straße AG", "STRASSE\tag"]
-_NAMES += ["", " ", "ab", 'Quote "Q", Ltd', "Two\nLines", "Émile 😀 Frères", "Émile 😀 Frère", "～", None]
-_TEXTS = ["INV/2024/001", "inv/2024/002,INV/2024/002;x", "xINV/2024/003", "INV/2024/004é", "/", None]
-_TEXTS += ["b-17", "B 17", "B17", "B17", "--", "", "  padded  ", 'a "b" \\ c\\', "x\r\ny\rz\n", '""']
+_NAMES += [
+    "",
+    " ",
+    "ab",
+    'Quote "Q", Ltd',
+    "Two\nLines",
+    "Émile 😀 Frères",
+    "Émile 😀 Frère",
+    "～",
+    None,
+]
+_TEXTS = [
+    "INV/2024/001",
+    "inv/2024/002,INV/2024/002;x",
+    "xINV/2024/003",
+    "INV/2024/004é",
+    "/",
+    None,
+]
+_TEXTS += [
+    "b-17",
+    "B 17",
+    "B17",
+    "B17",
+    "--",
+    "",
+    "  padded  ",
+    'a "b" \\ c\\',
+    "x\r\ny\rz\n",
+    '""',
+]
 _TEXTS += ["\\N", "null", "#note", "long " * 900 + "INV/2024/005"]
 _MOVE_TYPES = ["out_invoice"] * 4 + ["in_invoice"] * 3 + ["entry"] * 3 + ["out_refund", None]
 _ACCOUNT_TYPES = ["receivable", "receivable", "payable", "payable", "other", "Receivable", None]
@@ -82,7 +110,9 @@ class _Maker(random.Random):
             "partner_id": self.maybe(self.one_of(size // 30 + 10)),
             "currency_id": self.currency(),
             "date": self.day(),
-            "date_maturity": self.choice([self.day()] * 20 + [date(1970, 1, 1), date(2099, 12, 31)]),
+            "date_maturity": self.choice(
+                [self.day()] * 20 + [date(1970, 1, 1), date(2099, 12, 31)]
+            ),
             "ref": self.choice(_TEXTS),
             "debit": self.amount() if sides[0] else 0,
             "credit": self.amount() if sides[1] else 0,
@@ -93,10 +123,21 @@ class _Maker(random.Random):
     def copied_bill(self, size: int) -> dict:
         day = _CLOSE - timedelta(self.choice([0, 1, 30, 31, 60, 61, 62, 200]))
         same = {"account_id": 3, "partner_id": self.choice([1, 1, 2]), "debit": 0, "credit": 100}
-        return {**self.line(size), **same, "ref": self.choice(["b-17", "B 17", "B17é"]), "date": day}
+        return {
+            **self.line(size),
+            **same,
+            "ref": self.choice(["b-17", "B 17", "B17é"]),
+            "date": day,
+        }
 
     def move(self, number: int) -> dict:
-        names = [f"INV/2024/{self.randint(0, 90):03}"] * 12 + ["/", "/7", "A\nB/3", "A\nB/5", "X/4\n"]
+        names = [f"INV/2024/{self.randint(0, 90):03}"] * 12 + [
+            "/",
+            "/7",
+            "A\nB/3",
+            "A\nB/5",
+            "X/4\n",
+        ]
         names += ["X/" + "9" * 18, "X/" + "9" * 19, "X/2", "inv/2024/002", "ınv/2024/001", None]
         states = ["posted"] * 12 + ["draft", "Posted", None]
         return {
@@ -147,7 +188,9 @@ class _Maker(random.Random):
         busy = [line for line in lines if (line["partner_id"], line["account_id"]) == (1, 1)]
         links = [self.reconciliation(size) for _ in range(size)]
         for link in links[: len(busy)]:
-            link.update(debit_move_id=self.choice(busy)["id"], credit_move_id=self.choice(busy)["id"])
+            link.update(
+                debit_move_id=self.choice(busy)["id"], credit_move_id=self.choice(busy)["id"]
+            )
         return {
             "move_lines": lines,
             "moves": [self.move(number) for number in range(1, size // 3 + 1)],
@@ -161,7 +204,10 @@ class _Maker(random.Random):
                 {"partner_id": self.maybe(self.one_of(partners)), "category_id": self.choice(tags)}
                 for _ in range(2 * partners)
             ],
-            "companies": [{"id": 1, "currency_id": 1 if size > 1000 else 2}, {"id": 2, "currency_id": 3}],
+            "companies": [
+                {"id": 1, "currency_id": 1 if size > 1000 else 2},
+                {"id": 2, "currency_id": 3},
+            ],
             "depots": [{"id": number} for number in (1, 2, 3)],
             "line_changes": [self.change(size) for _ in range(size // 4)],
         }
@@ -178,7 +224,9 @@ class _Maker(random.Random):
 
     def requests(self) -> list[dict]:
         def ids(*some: int) -> list | None:
-            return self.choice([None, [0]] * 5 + [[], [0, 0], [*some], [*some, None, *some], [0, *some]])
+            return self.choice(
+                [None, [0]] * 5 + [[], [0, 0], [*some], [*some, None, *some], [0, *some]]
+            )
 
         lists = [["north"], ["coast", "north", "coast"], [None, " kiosk ", "closed", "north"]]
         return [

@@ -47,7 +47,9 @@ def tables() -> dict[str, list[dict]]:
     """The eight tables, as rows."""
     rows = []
     for text in _LINES.strip("\n").splitlines():
-        cells = (None if cell == "-" else int(cell) if cell.isdigit() else cell for cell in text.split())
+        cells = (
+            None if cell == "-" else int(cell) if cell.isdigit() else cell for cell in text.split()
+        )
         rows.append(dict(zip(_COLUMNS, cells)))
     link = ("debit_move_id", "credit_move_id", "amount", "debit_currency_id", "credit_currency_id")
     links = [(11, 12, 350, 1, 1), (11, 12, 250, 1, 2), (32, 12, 10, 1, None)]
