@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.buckets import age_in_days
 from duebook.functions.money import TOLERANCE, total
+from duebook.operators.frames import join_skewed, pin
 from duebook.plans.items import of_companies
 from duebook.plans.lines import posted_lines
 from duebook.plans.rules import CUSTOMER_INVOICE, RECEIVABLE
@@ -22,8 +23,8 @@ SECOND_REMINDER_DAYS = 60
 def letters(books: Books, as_of: date) -> DataFrame:
     """One letter per company whose overdue invoices exceed the credit that it holds.
 
-    ``invoices`` lists the overdue lines by due date. A letter is one record by definition, so its
-    length is that of the customer's overdue list; settled and current lines never enter it.
+    ``invoices`` lists the overdue lines by due date. A letter is one record by definition, so that
+    list has to be gathered in one place; this is done last, and only for those who get a letter.
     """
     residual = F.col("amount_residual")
     is_overdue = (
@@ -31,21 +32,24 @@ def letters(books: Books, as_of: date) -> DataFrame:
         & (residual > TOLERANCE)
         & (F.col("date_maturity") < as_of)
     )
-    invoice = F.struct(
-        F.col("date_maturity").alias("due_date"),
-        "line_id",
-        F.col("move_name").alias("number"),
-        residual.alias("open_amount"),
-    )
-    accounts = (
+    lines = pin(
         posted_lines(books, RECEIVABLE)
         .filter(is_overdue | (residual < 0))
-        .groupBy(*PARTNER)
+        .selectExpr(
+            *PARTNER,
+            "date_maturity AS due_date",
+            "line_id",
+            "move_name AS number",
+            "amount_residual AS open_amount",
+        )
+    )
+    amount = F.col("open_amount")
+    owing = (
+        lines.groupBy(*PARTNER)
         .agg(
-            total(F.when(is_overdue, residual)).alias("overdue"),
-            total(F.when(residual < 0, -residual)).alias("credit_held"),
-            F.max(F.when(is_overdue, age_in_days("date_maturity", as_of))).alias("oldest_days"),
-            F.sort_array(F.collect_list(F.when(is_overdue, invoice))).alias("invoices"),
+            F.max(F.when(amount > 0, age_in_days("due_date", as_of))).alias("oldest_days"),
+            total(F.when(amount > 0, amount)).alias("overdue"),
+            total(F.when(amount < 0, -amount)).alias("credit_held"),
         )
         .filter("overdue > credit_held")
     )
@@ -54,12 +58,12 @@ def letters(books: Books, as_of: date) -> DataFrame:
         .when(F.col("oldest_days") <= SECOND_REMINDER_DAYS, 2)
         .otherwise(3)
     )
-    return of_companies(accounts, books).select(
-        *PARTNER,
-        F.col("name").alias("partner_name"),
-        level.alias("level"),
-        "oldest_days",
-        "overdue",
-        "credit_held",
-        "invoices",
+    addressees = of_companies(owing, books).withColumns(
+        {"partner_name": F.col("name"), "level": level}
+    )
+    invoice = F.struct("due_date", "line_id", "number", "open_amount")
+    return (
+        join_skewed(lines.filter(amount > 0), addressees, PARTNER)
+        .groupBy(*PARTNER, "partner_name", "level", "oldest_days", "overdue", "credit_held")
+        .agg(F.sort_array(F.collect_list(invoice)).alias("invoices"))
     )

@@ -1,8 +1,8 @@
 """One job per step of the reports, in the order in which a line passes through them.
 
 When an invoice is missing from a report or a balance looks wrong, these show at which step it
-dropped out or changed. They call the very functions that the reports are composed of, under the
-basic rules unless a step exists only in the filtered reports.
+dropped out or changed. They call the building blocks of the reports, under the basic rules unless
+they show a filter or say otherwise.
 """
 
 from __future__ import annotations
@@ -76,39 +76,37 @@ def payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gross amount of each payment line."""
-    return items.gross_payments(Books.from_folder(spark, data_dir), BASIC)
+    payments = items.payment_lines(Books.from_folder(spark, data_dir), BASIC)
+    return payments.select(*_SIDED_LINE, "currency_id", "gross")
 
 
 def join_reconciliation_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reconciliation that one of its lines qualifies to reduce a payment."""
-    return items.applied_amounts(Books.from_folder(spark, data_dir), BASIC)
+    """Each reconciliation whose other line lets it reduce a payment in the filtered reports."""
+    return items.applied_amounts(Books.from_folder(spark, data_dir), FILTERED)
 
 
 def applied_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total that has been applied from each payment line."""
-    applied = items.applied_amounts(Books.from_folder(spark, data_dir), BASIC)
+    """The total that the filtered reports count as applied from each line."""
+    applied = join_reconciliation_line(spark, data_dir)
     return applied.groupBy(*_SIDED_LINE).agg(total("applied").alias("applied"))
 
 
 def union_payment_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gross and the applied amounts together, as they go into netting."""
-    return items.payment_legs(Books.from_folder(spark, data_dir), BASIC)
-
-
-def net_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left after netting, also for ids under which no line exists."""
-    return items.net_payments(items.payment_legs(Books.from_folder(spark, data_dir), BASIC))
+    """Every gross and applied amount that the filtered reports net."""
+    return items.payment_legs(Books.from_folder(spark, data_dir), FILTERED)
 
 
 def join_payment_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The netted payments with their line's partner, date and text, posted or not."""
-    books = Books.from_folder(spark, data_dir)
-    net = items.with_payment_line(
-        items.net_payments(items.payment_legs(books, BASIC)), books, BASIC
-    )
+    net = _netted_payments(spark, data_dir)
     return net.select(*_SIDED_LINE, "partner_id", "date", "ref", "balance")
 
 
+def net_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts of each line that netting leaves more than rounding dust on, posted or not."""
+    return _netted_payments(spark, data_dir).select(*_SIDED_LINE, "gross", "applied", "balance")
+
+
 def unapplied_payment_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment items, which age from their posting date."""
     return union_aging_items(spark, data_dir).filter(F.col("kind") == "payment")
@@ -248,5 +246,10 @@ def sort_summary(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE) -
     )
 
 
+def _netted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    candidates = items.item_candidates(Books.from_folder(spark, data_dir), BASIC)
+    return candidates.filter(F.col("kind") == "payment")
+
+
 def _items_under(spark: SparkSession, data_dir: str, chosen: Filters) -> DataFrame:
     return items.aging_items(Books.from_folder(spark, data_dir), FILTERED, chosen).select(*_ITEM)

@@ -1,5 +1,2 @@
-SELECT *, applied - gross AS balance
-FROM (SELECT ledger, line_id, side, coalesce(sum(gross), 0) AS gross,
-             coalesce(sum(applied), 0) AS applied
-      FROM payment_legs GROUP BY ALL)
-WHERE abs(balance) > 0.01
+SELECT ledger, line_id, report_side AS side, gross, applied, applied - gross AS balance
+FROM netted WHERE NOT filtered AND in_currency = 0 AND abs(balance) > 0.01

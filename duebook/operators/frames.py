@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from duebook.session import shared_folder
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_ROWS = 100_000
+# Spark assumes exabytes where it knows nothing.
+_NO_SIZE_REPORTED = 2**55
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -52,12 +55,12 @@ def join_skewed(
     partitioning with the step before or after it, as it does next to an aggregate by the same key.
     Joining on the key packed into one column rules that out.
     """
-    key = F.struct(*on).alias("_key")
-    lookup = per_key.dropna(subset=list(on)).select(
-        key, *(c for c in per_key.columns if c not in on)
-    )
-    probing = rows.dropna(subset=list(on)) if how in ("inner", "left_semi") else rows
-    return probing.select("*", key).join(lookup, "_key", how).drop("_key")
+    key = f"struct({', '.join(on)}) AS _key"
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in on)
+    values = (f"`{name}`" for name in per_key.columns if name not in on)
+    lookup = per_key.filter(has_key).selectExpr(key, *values)
+    probing = rows.filter(has_key) if how in ("inner", "left_semi") else rows
+    return probing.selectExpr("*", key).join(lookup, "_key", how).drop("_key")
 
 
 def with_every_step(rows: DataFrame, keys: Sequence[str], step: str, steps: range) -> DataFrame:
@@ -74,6 +77,13 @@ def with_every_step(rows: DataFrame, keys: Sequence[str], step: str, steps: rang
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the size of the lookup's files allows it; otherwise it is shuffled."""
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= MAX_BROADCAST_BYTES else lookup
+    """Ask for a broadcast if the size of the lookup's files allows it; otherwise it is shuffled.
+
+    A source that reports no size, such as a JDBC table, has its rows counted instead.
+    """
+    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= _NO_SIZE_REPORTED:
+        is_small = lookup.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    else:
+        is_small = size <= MAX_BROADCAST_BYTES
+    return F.broadcast(lookup) if is_small else lookup

@@ -88,22 +88,25 @@ def with_running(
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )
+    slices = max(sliced.rdd.getNumPartitions(), 1)
     piece = [_SLICE, *group_by]
-    within_slice = sliced.withColumns(
+    # Hashing would hand several slices to some tasks and none to others.
+    result = sliced.repartitionById(slices, _SLICE).withColumns(
         {
-            f"_own_{name}": spec.accumulate(spec.value).over(_frame(piece, _PLACE, spec.over))
+            name: spec.accumulate(spec.value).over(_frame(piece, _PLACE, spec.over))
             for name, spec in aggregates.items()
         }
     )
-    # Only the first and the last group of a slice can cross a border: two rows per slice at most.
-    carried = F.broadcast(_carried_across_borders(sliced, group_by, aggregates))
-    return within_slice.join(carried, _same_keys(piece), "left").select(
-        *rows.columns,
-        *(
-            spec.merge(F.col(f"_own_{name}"), F.col(f"_rest_{name}")).alias(name)
-            for name, spec in aggregates.items()
-        ),
-    )
+    if slices > 1:
+        # Only a slice's first and last group can cross a border: two rows per slice at most.
+        carried = F.broadcast(_carried_across_borders(sliced, group_by, aggregates))
+        result = result.join(carried, _same_keys(piece), "left").withColumns(
+            {
+                name: spec.merge(F.col(name), F.col(f"_rest_{name}"))
+                for name, spec in aggregates.items()
+            }
+        )
+    return result.select(*rows.columns, *aggregates)
 
 
 def _carried_across_borders(

@@ -105,35 +105,26 @@ def home_currencies(books: Books) -> DataFrame:
 
 
 def with_currencies(rows: DataFrame, books: Books) -> DataFrame:
-    """Add ``currency_ids``, the currencies that a row matches.
+    """Add ``currency_ids``, the currency filters that a row passes.
 
-    That is its own ``currency_id`` or, if it names none, every home currency of its ledger.
+    These are 0, for no filter, and the row's own ``currency_id`` or, if it names none, every home
+    currency of its ledger.
     """
-    matched = F.expr(
-        "if(currency_id IS NULL, coalesce(home_currency_ids, array()), array(currency_id))"
-    )
+    own = "if(currency_id IS NULL, coalesce(home_currency_ids, array()), array(currency_id))"
     return (
         rows.join(broadcast_if_small(home_currencies(books)), "ledger", "left")
-        .withColumn("currency_ids", matched)
+        .withColumn("currency_ids", F.expr(f"array_union({own}, array({EVERY}L))"))
         .drop("home_currency_ids")
     )
 
 
 def in_currency(rows: DataFrame, books: Books, currency_id: int | None) -> DataFrame:
-    """Rows that match a currency, labelled with it as ``currency_id``. Nothing is converted."""
+    """Rows that match a currency. Nothing is converted."""
     if currency_id is None:
-        return rows.withColumn("currency_id", F.lit(EVERY).cast("bigint"))
+        return rows
+    # The first test is implied by the second, but can be pushed down to the scan.
     possible = rows.filter(F.col("currency_id").isNull() | (F.col("currency_id") == currency_id))
-    return (
-        with_currencies(possible, books)
-        .filter(F.array_contains("currency_ids", currency_id))
-        .withColumn("currency_id", F.lit(currency_id).cast("bigint"))
-        .drop("currency_ids")
+    matching = with_currencies(possible, books).filter(
+        F.array_contains("currency_ids", currency_id)
     )
-
-
-def in_each_currency(rows: DataFrame, books: Books) -> DataFrame:
-    """Each row once per ``currency_id`` that it matches, and once under 0 for "no filter"."""
-    labels = F.array_union("currency_ids", F.array(F.lit(EVERY).cast("bigint")))
-    labelled = with_currencies(rows, books).withColumn("currency_id", F.explode(labels))
-    return labelled.drop("currency_ids")
+    return matching.drop("currency_ids")

@@ -2,19 +2,22 @@
 
 An item has ``ledger``, ``side``, ``kind`` (``open`` or ``payment``), ``line_id``, ``partner_id``,
 ``account_id``, ``warehouse_id``, its line's ``posting_date``, the ``date`` that it ages from, a
-``ref`` to show, and a ``balance`` that is positive when outstanding.
+``ref`` to show, and a ``balance`` that is positive when outstanding. A payment item also has the
+``gross`` and ``applied`` amounts whose difference that balance is.
 
-``rules`` holds at most one set of rules per side. Both sides share their scans and joins.
+Reconciliations are summed per payment line, the lines are joined to those sums once, and each line
+then yields all its items in one step. ``rules`` holds at most one set of rules per side; both sides
+share that join and the one with the moves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.money import MONEY, TOTAL, is_material, total
+from duebook.functions.money import MONEY, is_material
 from duebook.operators.frames import join_skewed, stack
 from duebook.plans.filters import (
     NO_FILTERS,
@@ -23,32 +26,99 @@ from duebook.plans.filters import (
     for_depots,
     for_partners,
     in_currency,
-    in_each_currency,
     reported_partners,
+    with_currencies,
 )
-from duebook.plans.lines import posted_moves, sided_lines, with_end
+from duebook.plans.lines import posted_moves, sided_lines, with_end, with_side
 from duebook.plans.rules import Rules, by_side
 from duebook.sources.books import LINE, MOVE, PARTNER, Books
 
-_LINE_KEYS = [*LINE, "side", "move_id", "account_id", "partner_id", "currency_id"]
+_LINE_IDS = [*LINE, "move_id", "account_id", "partner_id"]
+_OWN_AMOUNTS = ("gross", "still_open")
+
+
+def aging_items(books: Books, rules: Sequence[Rules], filters: Filters = NO_FILTERS) -> DataFrame:
+    """All items that pass the filters on lines, before any test on their partner's record."""
+    items = _screened_by_move(item_candidates(books, rules, filters), books, rules)
+    return for_depots(items, books, filters.depot_ids)
+
+
+def aging_items_by_currency(books: Books, rules: Sequence[Rules]) -> DataFrame:
+    """The items under every currency filter at once; ``currency_id`` 0 has the unfiltered ones.
+
+    A payment and its reconciliations each match by their own currency, so the items of one
+    currency are not a subset of the unfiltered items and have to be netted separately.
+    """
+    applications = with_currencies(applied_amounts(books, rules), books)
+    per_currency = _applied_per_line(
+        applications.withColumn("currency_id", F.explode("currency_ids")), rules, "currency_id"
+    )
+    sums = F.struct(*(f"applied_{rule.side}" for rule in rules))
+    applied = per_currency.groupBy(*LINE).agg(
+        F.map_from_entries(F.collect_list(F.struct("currency_id", sums))).alias("applied")
+    )
+    involved = F.expr("coalesce(array_union(currency_ids, map_keys(applied)), currency_ids)")
+    netted = (
+        with_currencies(_with_own_amounts(books, rules).join(applied, LINE, "left"), books)
+        .filter("gross IS NOT NULL OR still_open IS NOT NULL OR applied IS NOT NULL")
+        .withColumn("currency_id", F.explode(involved))
+        .withColumn("applied", F.try_element_at("applied", F.col("currency_id")))
+        .select("*", "applied.*")
+    )
+    candidates = _itemised(_own_amounts_in(netted, F.col("currency_id")), rules, "currency_id")
+    return _screened_by_move(candidates, books, rules)
+
+
+def open_items(books: Books, rules: Sequence[Rules]) -> DataFrame:
+    """The open items alone, of all partners. They need no reconciliations."""
+    candidates = (
+        sided_lines(books, *(rule.side for rule in rules))
+        # Implied by every open test, and simple enough for the scan to skip settled row groups.
+        .filter("amount_residual != 0")
+        .withColumn("balance", _still_open(rules))
+        .filter("balance IS NOT NULL")
+        .selectExpr(
+            *_LINE_IDS,
+            "side",
+            "'open' AS kind",
+            "date AS posting_date",
+            "date_maturity AS date",
+            "ref",
+            "balance",
+        )
+    )
+    return _screened_by_move(candidates, books, rules)
+
+
+def of_companies(rows: DataFrame, books: Books, filters: Filters = NO_FILTERS) -> DataFrame:
+    """Keep the rows of the partners that reports show, adding the partner's ``name``."""
+    return join_skewed(rows, reported_partners(books, filters), PARTNER)
+
+
+def item_candidates(
+    books: Books, rules: Sequence[Rules], filters: Filters = NO_FILTERS
+) -> DataFrame:
+    """The items before any test on their move."""
+    lines = for_partners(_with_own_amounts(books, rules), filters.partner_ids)
+    lines = for_accounts(lines, books, filters.account_ids)
+    if filters.currency_id is not None:
+        lines = _own_amounts_in(with_currencies(lines, books), F.lit(filters.currency_id))
+    applications = in_currency(applied_amounts(books, rules), books, filters.currency_id)
+    return _itemised(lines.join(_applied_per_line(applications, rules), LINE, "left"), rules)
 
 
 def payment_lines(books: Books, rules: Sequence[Rules]) -> DataFrame:
     """The lines with an amount (``gross``) in their side's payment column, in any kind of move."""
-    paid = by_side({rule.side: rule.paid_in for rule in rules})
     lines = sided_lines(books, *(rule.side for rule in rules))
-    return lines.withColumn("gross", paid).filter("gross != 0")
-
-
-def gross_payments(books: Books, rules: Sequence[Rules]) -> DataFrame:
-    """The ``gross`` amount of every payment line."""
-    return payment_lines(books, rules).select(*LINE, "side", "currency_id", "gross")
+    return lines.withColumn("gross", _gross(rules)).filter("gross IS NOT NULL")
 
 
 def qualified_reconciliations(books: Books, rule: Rules) -> DataFrame:
-    """The reconciliations that reduce a payment under one set of rules."""
-    qualifying = sided_lines(books, rule.side).filter(rule.qualifying_test)
-    return with_end(books.reconciliations, rule.qualifying_end, qualifying)
+    """The reconciliations whose line opposite the payment lets them count."""
+    if rule.counterpart_test is None:
+        return books.reconciliations
+    counterparts = sided_lines(books, rule.side).filter(rule.counterpart_test)
+    return with_end(books.reconciliations, rule.billed_in, counterparts)
 
 
 def applied_amounts(books: Books, rules: Sequence[Rules]) -> DataFrame:
@@ -66,92 +136,64 @@ def applied_amounts(books: Books, rules: Sequence[Rules]) -> DataFrame:
 
 
 def payment_legs(books: Books, rules: Sequence[Rules]) -> DataFrame:
-    """Gross and applied amounts together. A line may have either without the other."""
-    return stack([gross_payments(books, rules), applied_amounts(books, rules)])
-
-
-def net_payments(legs: DataFrame, *also_by: str) -> DataFrame:
-    """Lines whose legs do not cancel. ``balance`` is negative for money not yet applied."""
-    return (
-        legs.groupBy(*LINE, "side", *also_by)
-        .agg(total("gross").alias("gross"), total("applied").alias("applied"))
-        .withColumn("balance", F.expr("applied - gross").cast(TOTAL))
-        .filter(is_material("balance"))
-    )
+    """Gross and applied amounts as rows of their own, for netting them as they arrive."""
+    gross = payment_lines(books, rules).select(*LINE, "side", "currency_id", "gross")
+    return stack([gross, applied_amounts(books, rules)])
 
 
-def with_payment_line(net: DataFrame, books: Books, rules: Sequence[Rules]) -> DataFrame:
-    """Add the move, account, partner, date and text of each netted line.
+def _gross(rules: Sequence[Rules]) -> Column:
+    return by_side({rule.side: f"if({rule.paid_in} != 0, {rule.paid_in}, NULL)" for rule in rules})
 
-    Where the other end qualifies a reconciliation, the netted line can be on any account.
-    """
-    lines = books.lines
-    if all(rule.qualifying_end == rule.paid_in for rule in rules):
-        lines = sided_lines(books, *(rule.side for rule in rules))
-    return net.join(lines.select(*LINE, "move_id", "account_id", "partner_id", "date", "ref"), LINE)
-
-
-def open_items(books: Books, rules: Sequence[Rules]) -> DataFrame:
-    """The open items alone, of all partners. They need no reconciliations."""
-    return _screened_by_move(_open_candidates(books, rules), books, rules)
 
+def _still_open(rules: Sequence[Rules]) -> Column:
+    return by_side({rule.side: f"if({rule.open_test}, {rule.open_amount}, NULL)" for rule in rules})
 
-def aging_items(books: Books, rules: Sequence[Rules], filters: Filters = NO_FILTERS) -> DataFrame:
-    """All items that pass the filters on lines, before any test on their partner's record."""
-    items = _items(
-        books, rules, filters, lambda rows: in_currency(rows, books, filters.currency_id)
-    )
-    return items.drop("currency_id")
 
+def _with_own_amounts(books: Books, rules: Sequence[Rules]) -> DataFrame:
+    """Every line that can give an item, with its ``gross`` payment and what is ``still_open``.
 
-def aging_items_by_currency(books: Books, rules: Sequence[Rules]) -> DataFrame:
-    """The items under every currency filter at once; ``currency_id`` 0 has the unfiltered ones.
-
-    A payment and its reconciliations each match by their own currency, so the items of one
-    currency are not a subset of the unfiltered items and have to be netted separately.
+    Where the counterpart qualifies a reconciliation, that is every line, on whatever account.
     """
-    return _items(books, rules, NO_FILTERS, lambda rows: in_each_currency(rows, books))
+    how = "left" if any(rule.counterpart_test for rule in rules) else "inner"
+    lines = with_side(books.lines, books, [rule.side for rule in rules], how)
+    return lines.withColumns({"gross": _gross(rules), "still_open": _still_open(rules)})
 
 
-def of_companies(rows: DataFrame, books: Books, filters: Filters = NO_FILTERS) -> DataFrame:
-    """Keep the rows of the partners that reports show, adding the partner's ``name``."""
-    return join_skewed(rows, reported_partners(books, filters), PARTNER)
+def _own_amounts_in(lines: DataFrame, currency_id: Column) -> DataFrame:
+    """A line of another currency loses its own amounts, but not what was applied from it."""
+    matches = F.array_contains("currency_ids", currency_id)
+    return lines.withColumns({name: F.when(matches, F.col(name)) for name in _OWN_AMOUNTS})
 
 
-def _items(
-    books: Books,
-    rules: Sequence[Rules],
-    filters: Filters,
-    label_currency: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    net = net_payments(label_currency(payment_legs(books, rules)), "currency_id")
-    payments = with_payment_line(net, books, rules).select(
-        *_LINE_KEYS,
-        F.lit("payment").alias("kind"),
-        F.col("date").alias("posting_date"),
-        "date",
-        "ref",
-        F.col("balance").cast(MONEY),
-    )
-    candidates = payments.unionByName(label_currency(_open_candidates(books, rules)))
-    listed = for_accounts(for_partners(candidates, filters.partner_ids), books, filters.account_ids)
-    return for_depots(_screened_by_move(listed, books, rules), books, filters.depot_ids)
+def _applied_per_line(applications: DataFrame, rules: Sequence[Rules], *also_by: str) -> DataFrame:
+    sums = (f"sum(applied) FILTER (WHERE side = '{r.side}') AS applied_{r.side}" for r in rules)
+    return applications.groupBy(*LINE, *also_by).agg(*map(F.expr, sums))
 
 
-def _open_candidates(books: Books, rules: Sequence[Rules]) -> DataFrame:
+def _itemised(netted: DataFrame, rules: Sequence[Rules], *carried: str) -> DataFrame:
+    """Turn each line into its open item and its payment item on each side, where it has them."""
+    items = ["side, 'open', date_maturity, NULL, NULL"]
+    for rule in rules:
+        on_side = f"side = '{rule.side}'"
+        counts = "true" if rule.counterpart_test else on_side
+        gross = f"coalesce(if({on_side}, gross, NULL), 0)"
+        applied = f"coalesce(if({counts}, applied_{rule.side}, NULL), 0)"
+        items.append(f"'{rule.side}', 'payment', date, {gross}, {applied}")
+    is_open = F.col("kind") == "open"
+    net = F.col("applied") - F.col("gross")
     return (
-        sided_lines(books, *(rule.side for rule in rules))
-        # Implied by every open test, and simple enough for the scan to skip settled row groups.
-        .filter("amount_residual != 0")
-        .filter(by_side({rule.side: rule.open_test for rule in rules}))
-        .select(
-            *_LINE_KEYS,
-            F.lit("open").alias("kind"),
-            F.col("date").alias("posting_date"),
-            F.col("date_maturity").alias("date"),
-            F.lit(None).cast("string").alias("ref"),
-            by_side({rule.side: rule.open_amount for rule in rules}).alias("balance"),
+        netted.dropna("all", subset=[*_OWN_AMOUNTS, *(f"applied_{rule.side}" for rule in rules)])
+        .selectExpr(
+            *_LINE_IDS,
+            *carried,
+            "date AS posting_date",
+            "ref",
+            "still_open",
+            f"stack({len(items)}, {', '.join(items)}) AS (side, kind, date, gross, applied)",
         )
+        .filter(F.when(is_open, F.col("still_open").isNotNull()).otherwise(is_material(net)))
+        .withColumn("balance", F.when(is_open, F.col("still_open")).otherwise(net.cast(MONEY)))
+        .drop("still_open")
     )
 
 
@@ -168,16 +210,9 @@ def _screened_by_move(candidates: DataFrame, books: Books, rules: Sequence[Rules
     if all(rule.unposted_payments and rule.open_move_type for rule in rules):
         moves = moves.filter(F.col("move_type").isin(*(rule.open_move_type for rule in rules)))
     how = "left" if any(rule.unposted_payments for rule in rules) else "inner"
+    kept = [name for name in candidates.columns if name != "ref"]
     return (
         candidates.join(moves, MOVE, how)
         .filter(by_side({rule.side: admitted(rule) for rule in rules}))
-        .select(
-            *_LINE_KEYS,
-            "kind",
-            "warehouse_id",
-            "posting_date",
-            "date",
-            F.expr("if(kind = 'open', move_name, ref)").alias("ref"),
-            "balance",
-        )
+        .selectExpr(*kept, "warehouse_id", "if(kind = 'open', move_name, ref) AS ref")
     )

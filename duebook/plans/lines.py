@@ -16,10 +16,8 @@ def with_side(
     lines: DataFrame, books: Books, sides: Sequence[str] = SIDES, how: str = "inner"
 ) -> DataFrame:
     """Add the ``side`` of each line's account. An inner join keeps only lines on these sides."""
-    control_accounts = books.accounts.filter(F.col("internal_type").isin(*sides)).select(
-        *ACCOUNT, F.col("internal_type").alias("side")
-    )
-    return lines.join(broadcast_if_small(control_accounts), ACCOUNT, how)
+    accounts = books.accounts.selectExpr(*ACCOUNT, "internal_type AS side")
+    return lines.join(broadcast_if_small(accounts.filter(F.col("side").isin(*sides))), ACCOUNT, how)
 
 
 def sided_lines(books: Books, *sides: str) -> DataFrame:
@@ -29,7 +27,7 @@ def sided_lines(books: Books, *sides: str) -> DataFrame:
 
 def posted_moves(books: Books, move_type: str | None = None) -> DataFrame:
     """The posted moves, of any type or of one."""
-    moves = books.moves.filter(F.col("state") == "posted")
+    moves = books.moves.filter("state = 'posted'")
     return moves if move_type is None else moves.filter(F.col("move_type") == move_type)
 
 

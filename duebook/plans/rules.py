@@ -28,32 +28,37 @@ class Rules:
 
     Attributes:
         side: the type of the accounts that are reported.
-        paid_in: ``credit`` or ``debit``: the column that holds a payment, and so the end of a
-            reconciliation at which the payment sits.
-        qualifying_end: a reconciliation reduces a payment only if its line at this end is on the
-            reported side and passes ``qualifying_test``.
+        counterpart_test: a reconciliation is netted against a line, on any account, if the line at
+            its other end is on the reported side and passes this test. If None, the other end does
+            not matter, but only lines on the reported side are netted.
         unposted_payments: whether payments count even if their move is not posted.
         open_test: which posted lines are open items, of the amount ``open_amount``.
         open_move_type: the only type of move that has open items, or None for any.
     """
 
     side: str
-    paid_in: str
-    qualifying_end: str
+    counterpart_test: str | None
     open_test: str
     open_amount: str
-    qualifying_test: str = "true"
     unposted_payments: bool = False
     open_move_type: str | None = None
 
+    @property
+    def billed_in(self) -> str:
+        """The column that holds an invoice or bill, and so its end of a reconciliation."""
+        return "debit" if self.side == RECEIVABLE else "credit"
+
+    @property
+    def paid_in(self) -> str:
+        """The column that holds a payment, and so its end of a reconciliation."""
+        return "credit" if self.side == RECEIVABLE else "debit"
+
 
 _OPEN_BILL = f"credit != 0 AND abs(amount_residual) > {TOLERANCE}"
 
 RECEIVABLE_BASIC = Rules(
     side=RECEIVABLE,
-    paid_in="credit",
-    qualifying_end="debit",
-    qualifying_test="debit != 0",
+    counterpart_test="debit != 0",
     unposted_payments=True,
     open_test="amount_residual != 0",
     open_amount="amount_residual",
@@ -61,23 +66,19 @@ RECEIVABLE_BASIC = Rules(
 )
 RECEIVABLE_FILTERED = Rules(
     side=RECEIVABLE,
-    paid_in="credit",
-    qualifying_end="debit",
-    qualifying_test="credit = 0",
+    counterpart_test="credit = 0",
     open_test="amount_residual > 0",
     open_amount="amount_residual",
 )
 PAYABLE_BASIC = Rules(
     side=PAYABLE,
-    paid_in="debit",
-    qualifying_end="debit",
+    counterpart_test=None,
     open_test=_OPEN_BILL,
     open_amount="abs(amount_residual)",
 )
 PAYABLE_FILTERED = Rules(
     side=PAYABLE,
-    paid_in="debit",
-    qualifying_end="credit",
+    counterpart_test="true",
     open_test=_OPEN_BILL,
     open_amount="abs(amount_residual)",
 )
@@ -87,12 +88,7 @@ FILTERED = (RECEIVABLE_FILTERED, PAYABLE_FILTERED)
 
 
 def by_side(expressions: Mapping[str, str]) -> Column:
-    """The SQL expression that belongs to a row's ``side``.
-
-    With a single side there is nothing to choose, so a test can be pushed down to the scan.
-    """
-    if len(expressions) == 1:
-        return F.expr(*expressions.values())
+    """The SQL expression that belongs to a row's ``side``; null on any other side."""
     cases = " ".join(f"WHEN '{side}' THEN {sql}" for side, sql in expressions.items())
     return F.expr(f"CASE side {cases} END")
 

@@ -8,25 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.buckets import age_in_days
-from duebook.functions.money import MONEY
 from duebook.plans import items
-from duebook.plans.lines import posted_moves, with_depot
+from duebook.plans.lines import with_depot
 from duebook.plans.rules import BASIC, FILTERED
-from duebook.sources.books import LINE, MOVE, Books
+from duebook.sources.books import LINE, Books
 
 
 def unapplied_payments(books: Books) -> DataFrame:
     """The payment items of the basic reports, with the ``gross`` and ``applied`` behind each."""
-    net = items.net_payments(items.payment_legs(books, BASIC))
-    exempt = F.col("side").isin(*(rule.side for rule in BASIC if rule.unposted_payments))
-    return (
-        items.with_payment_line(net, books, BASIC)
-        .join(posted_moves(books), MOVE, "left")
-        .filter(exempt | F.col("state").isNotNull())
-        .withColumn("gross", F.col("gross").cast(MONEY))
-        .select(
-            "ledger", "side", "line_id", "partner_id", "date", "ref", "gross", "applied", "balance"
-        )
+    payments = items.aging_items(books, BASIC).filter("kind = 'payment'")
+    return payments.select(
+        "ledger", "side", "line_id", "partner_id", "date", "ref", "gross", "applied", "balance"
     )
 
 

@@ -57,7 +57,10 @@ class StoredTable:
 
     def current_folder(self) -> str:
         """The folder of the newest full write, for tools that read the files directly."""
-        return self._required_writes()[0].path
+        live = self._live_writes()
+        if not live:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return live[0].path
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -98,12 +101,6 @@ class StoredTable:
                     break
         return live
 
-    def _required_writes(self) -> list[_Write]:
-        live = self._live_writes()
-        if not live:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return live
-
     def _write(
         self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()
     ) -> int:
@@ -218,12 +215,12 @@ class TotalsTable(KeyedTable):
         stored = self.lookup(increments, version).select(
             *self.keys, F.struct(*self._sums).alias("_stored")
         )
-        return self._join_on_keys(increments, stored, "left", "_stored").withColumns(
-            {
-                name: F.expr(f"CAST({name} + coalesce(_stored.{name}, 0) AS {kind})")
-                for name, kind in self._sums.items()
-            }
-        ).select(*self.columns)
+        added = {
+            name: F.expr(f"CAST({name} + coalesce(_stored.{name}, 0) AS {kind})")
+            for name, kind in self._sums.items()
+        }
+        both = self._join_on_keys(increments, stored, "left", "_stored")
+        return both.withColumns(added).select(*self.columns)
 
     def add(self, increments: DataFrame, version: int) -> None:
         """Add ``increments``, one row per key, to the stored sums."""

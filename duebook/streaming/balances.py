@@ -47,7 +47,7 @@ def receivable_summary(
             *LINE, (or_zero("applied") - or_zero("gross")).alias("balance")
         )
         credited = books.reconciliations.selectExpr("ledger", "credit_line_id AS line_id")
-        can_have_legs = stack([credited, items.gross_payments(arrived, rules).select(*LINE)])
+        can_have_legs = stack([credited, items.payment_lines(arrived, rules).select(*LINE)])
         owners = arrived.lines.join(can_have_legs.distinct(), LINE, "left_semi")
         news = pin_as_table(per_line(legs, owners.select(*LINE, "partner_id", "date")))
         old = pin(payments.lookup(news, before=batch))

@@ -128,9 +128,13 @@ def test_similar_sets_loses_no_pair_at_any_length(spread_spark, threshold):
 
 
 def test_only_small_lookups_are_broadcast(spark):
-    small, large = spark.range(10), spark.range(frames.MAX_BROADCAST_BYTES)
-    assert frames.broadcast_if_small(small) is not small
-    assert frames.broadcast_if_small(large) is large
+    def of_unknown_size(rows):
+        return spark.sparkContext.range(rows, numSlices=1).toDF("bigint")
+
+    for small in (spark.range(10), of_unknown_size(10)):
+        assert frames.broadcast_if_small(small) is not small
+    for large in (spark.range(10**9), of_unknown_size(frames.MAX_BROADCAST_ROWS + 1)):
+        assert frames.broadcast_if_small(large) is large
 
 
 def test_missing_steps_are_filled_in(spark):

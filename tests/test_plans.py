@@ -36,7 +36,7 @@ def plan_of(capsys):
 
 
 def scans(plan: str, table: str = r"\w+") -> list[str]:
-    return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
+    return re.findall(rf"FileScan .*/{table}(?:\.parquet)?\].*", plan)
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -49,6 +49,14 @@ def test_reports_stay_in_the_jvm_and_broadcast_only_fixed_size_tables(
     assert broadcast and set(broadcast) <= {"accounts", "companies", "depots"}
 
 
+@pytest.mark.parametrize(
+    "name, times", [("payable_summary", 1), ("receivable_summary_filtered", 2)]
+)
+def test_lines_are_read_again_only_to_qualify_counterparts(large, unruly_dir, plan_of, name, times):
+    plan = plan_of(catalog.jobs()[name](large.spark, unruly_dir))
+    assert [len(scans(plan, table)) for table in ("move_lines", "moves")] == [times, 1]
+
+
 def test_filters_that_are_off_read_no_tables(large, plan_of):
     plan = plan_of(duebook.receivable_detail_filtered(large, "north", 30, CLOSE))
     assert not scans(plan, "(partner_tags|companies|depots)")
@@ -80,7 +88,8 @@ def test_bucketed_books_give_the_same_report_without_shuffling_lines_or_moves(
     plain, bucketed = (
         duebook.receivable_detail(books, "*", 30, CLOSE) for books in (large, stored)
     )
-    shuffled_scan = r"Exchange hashpartitioning.*\n(?:.*(?:Project|Filter) .*\n)*.*FileScan.*/(\w+)"
-    assert len(re.findall(shuffled_scan, plan_of(plain))) == 4
-    assert re.findall(shuffled_scan, plan_of(bucketed)) == ["partners"]
+    before, after = plan_of(plain), plan_of(bucketed)
+    large_scans = scans(after, "(?:move_lines|moves|reconciliations)")
+    assert ["Bucketed: true" in scan for scan in large_scans] == [True] * 4
+    assert before.count("Exchange hash") - after.count("Exchange hash") == 4
     assert rows_of(bucketed) == rows_of(plain)
