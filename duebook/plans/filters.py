@@ -97,23 +97,22 @@ def reported_partners(books: Books, filters: Filters = NO_FILTERS) -> DataFrame:
     return with_any_tag(for_partners(companies, filters.partner_ids), books, filters.tag_ids)
 
 
-def home_currencies(books: Books) -> DataFrame:
-    """Per ledger, the currencies of its companies as the array ``home_currency_ids``."""
-    return books.companies.groupBy("ledger").agg(
-        F.sort_array(F.collect_set("currency_id")).alias("home_currency_ids")
-    )
-
-
 def with_currencies(rows: DataFrame, books: Books) -> DataFrame:
     """Add ``currency_ids``, the currency filters that a row passes.
 
     These are 0, for no filter, and the row's own ``currency_id`` or, if it names none, every home
-    currency of its ledger.
+    currency: that of any company in its ledger.
     """
-    own = "if(currency_id IS NULL, coalesce(home_currency_ids, array()), array(currency_id))"
+    every = f"array({EVERY}L)"
+    at_home = books.companies.groupBy("ledger").agg(
+        F.expr(f"array_union(collect_set(currency_id), {every}) AS home_currency_ids")
+    )
+    passed = f"""CASE WHEN currency_id IS NULL THEN coalesce(home_currency_ids, {every})
+                      WHEN currency_id = {EVERY} THEN {every}
+                      ELSE array(currency_id, {EVERY}L) END"""
     return (
-        rows.join(broadcast_if_small(home_currencies(books)), "ledger", "left")
-        .withColumn("currency_ids", F.expr(f"array_union({own}, array({EVERY}L))"))
+        rows.join(broadcast_if_small(at_home), "ledger", "left")
+        .withColumn("currency_ids", F.expr(passed))
         .drop("home_currency_ids")
     )
 

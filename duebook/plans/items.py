@@ -44,50 +44,33 @@ def aging_items(books: Books, rules: Sequence[Rules], filters: Filters = NO_FILT
 
 
 def aging_items_by_currency(books: Books, rules: Sequence[Rules]) -> DataFrame:
-    """The items under every currency filter at once; ``currency_id`` 0 has the unfiltered ones.
+    """The filtered reports' items under every currency filter at once; ``currency_id`` 0 is none.
 
-    A payment and its reconciliations each match by their own currency, so the items of one
-    currency are not a subset of the unfiltered items and have to be netted separately.
+    A payment and its reconciliations each match by their own currency, so a line can have a
+    different item under each filter. Its legs are therefore netted before they meet the line.
     """
-    applications = with_currencies(applied_amounts(books, rules), books)
-    per_currency = _applied_per_line(
-        applications.withColumn("currency_id", F.explode("currency_ids")), rules, "currency_id"
+    if not all(rule.counterpart_test for rule in rules):
+        raise ValueError("only rules that test the counterpart can be netted per currency")
+
+    def in_each_currency(rows: DataFrame) -> DataFrame:
+        labelled = with_currencies(rows, books).withColumn("currency_id", F.explode("currency_ids"))
+        return labelled.drop("currency_ids")
+
+    payments = (
+        in_each_currency(payment_legs(books, rules))
+        .groupBy(*LINE, "side", "currency_id")
+        .agg(F.expr("sum(coalesce(applied, -gross))").alias("balance"))
+        .filter(is_material("balance"))
+        .join(books.lines.selectExpr(*_LINE_IDS, "date AS posting_date", "date", "ref"), LINE)
+        .withColumns({"kind": F.lit("payment"), "balance": F.col("balance").cast(MONEY)})
     )
-    sums = F.struct(*(f"applied_{rule.side}" for rule in rules))
-    applied = per_currency.groupBy(*LINE).agg(
-        F.map_from_entries(F.collect_list(F.struct("currency_id", sums))).alias("applied")
-    )
-    involved = F.expr("coalesce(array_union(currency_ids, map_keys(applied)), currency_ids)")
-    netted = (
-        with_currencies(_with_own_amounts(books, rules).join(applied, LINE, "left"), books)
-        .filter("gross IS NOT NULL OR still_open IS NOT NULL OR applied IS NOT NULL")
-        .withColumn("currency_id", F.explode(involved))
-        .withColumn("applied", F.try_element_at("applied", F.col("currency_id")))
-        .select("*", "applied.*")
-    )
-    candidates = _itemised(_own_amounts_in(netted, F.col("currency_id")), rules, "currency_id")
+    candidates = payments.unionByName(in_each_currency(_open_candidates(books, rules)))
     return _screened_by_move(candidates, books, rules)
 
 
 def open_items(books: Books, rules: Sequence[Rules]) -> DataFrame:
     """The open items alone, of all partners. They need no reconciliations."""
-    candidates = (
-        sided_lines(books, *(rule.side for rule in rules))
-        # Implied by every open test, and simple enough for the scan to skip settled row groups.
-        .filter("amount_residual != 0")
-        .withColumn("balance", _still_open(rules))
-        .filter("balance IS NOT NULL")
-        .selectExpr(
-            *_LINE_IDS,
-            "side",
-            "'open' AS kind",
-            "date AS posting_date",
-            "date_maturity AS date",
-            "ref",
-            "balance",
-        )
-    )
-    return _screened_by_move(candidates, books, rules)
+    return _screened_by_move(_open_candidates(books, rules), books, rules)
 
 
 def of_companies(rows: DataFrame, books: Books, filters: Filters = NO_FILTERS) -> DataFrame:
@@ -102,7 +85,10 @@ def item_candidates(
     lines = for_partners(_with_own_amounts(books, rules), filters.partner_ids)
     lines = for_accounts(lines, books, filters.account_ids)
     if filters.currency_id is not None:
-        lines = _own_amounts_in(with_currencies(lines, books), F.lit(filters.currency_id))
+        # A line of another currency loses its own amounts, but not what was applied from it.
+        matches = F.array_contains("currency_ids", filters.currency_id)
+        own_amounts = {name: F.when(matches, F.col(name)) for name in _OWN_AMOUNTS}
+        lines = with_currencies(lines, books).withColumns(own_amounts)
     applications = in_currency(applied_amounts(books, rules), books, filters.currency_id)
     return _itemised(lines.join(_applied_per_line(applications, rules), LINE, "left"), rules)
 
@@ -136,7 +122,7 @@ def applied_amounts(books: Books, rules: Sequence[Rules]) -> DataFrame:
 
 
 def payment_legs(books: Books, rules: Sequence[Rules]) -> DataFrame:
-    """Gross and applied amounts as rows of their own, for netting them as they arrive."""
+    """Gross and applied amounts as rows of their own. A line may have either without the other."""
     gross = payment_lines(books, rules).select(*LINE, "side", "currency_id", "gross")
     return stack([gross, applied_amounts(books, rules)])
 
@@ -159,18 +145,24 @@ def _with_own_amounts(books: Books, rules: Sequence[Rules]) -> DataFrame:
     return lines.withColumns({"gross": _gross(rules), "still_open": _still_open(rules)})
 
 
-def _own_amounts_in(lines: DataFrame, currency_id: Column) -> DataFrame:
-    """A line of another currency loses its own amounts, but not what was applied from it."""
-    matches = F.array_contains("currency_ids", currency_id)
-    return lines.withColumns({name: F.when(matches, F.col(name)) for name in _OWN_AMOUNTS})
+def _open_candidates(books: Books, rules: Sequence[Rules]) -> DataFrame:
+    shown = ["'open' AS kind", "date AS posting_date", "date_maturity AS date", "ref", "balance"]
+    return (
+        sided_lines(books, *(rule.side for rule in rules))
+        # Implied by every open test, and simple enough for the scan to skip settled row groups.
+        .filter("amount_residual != 0")
+        .withColumn("balance", _still_open(rules))
+        .filter("balance IS NOT NULL")
+        .selectExpr(*_LINE_IDS, "side", "currency_id", *shown)
+    )
 
 
-def _applied_per_line(applications: DataFrame, rules: Sequence[Rules], *also_by: str) -> DataFrame:
+def _applied_per_line(applications: DataFrame, rules: Sequence[Rules]) -> DataFrame:
     sums = (f"sum(applied) FILTER (WHERE side = '{r.side}') AS applied_{r.side}" for r in rules)
-    return applications.groupBy(*LINE, *also_by).agg(*map(F.expr, sums))
+    return applications.groupBy(*LINE).agg(*map(F.expr, sums))
 
 
-def _itemised(netted: DataFrame, rules: Sequence[Rules], *carried: str) -> DataFrame:
+def _itemised(netted: DataFrame, rules: Sequence[Rules]) -> DataFrame:
     """Turn each line into its open item and its payment item on each side, where it has them."""
     items = ["side, 'open', date_maturity, NULL, NULL"]
     for rule in rules:
@@ -185,7 +177,6 @@ def _itemised(netted: DataFrame, rules: Sequence[Rules], *carried: str) -> DataF
         netted.dropna("all", subset=[*_OWN_AMOUNTS, *(f"applied_{rule.side}" for rule in rules)])
         .selectExpr(
             *_LINE_IDS,
-            *carried,
             "date AS posting_date",
             "ref",
             "still_open",
