@@ -31,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         inspect.signature(job).bind(None, options.data_dir, **settings)
     except TypeError as error:
         parser.error(f"{options.job}: {error}")
-    result = job(build_session(), options.data_dir, **settings)
+    result = job(build_session(settings=dict(options.conf)), options.data_dir, **settings)
     if options.parquet:
         publish(result, options.parquet)
     elif options.csv:
@@ -54,6 +54,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar="name=value",
         help="arguments of the job, such as as_of=2024-03-31 width=15 partner_ids=[1,2]",
     )
+    run.add_argument(
+        "--conf", action="append", default=[], type=_pair, help="a Spark setting, as name=value"
+    )
     target = run.add_mutually_exclusive_group()
     target.add_argument("--parquet", metavar="FOLDER", help="store the result as Parquet")
     target.add_argument("--csv", metavar="FOLDER", help="store the result as CSV")
@@ -61,10 +64,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _setting(text: str) -> tuple[str, object]:
+def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected name=value, got {text!r}")
+    return name, value
+
+
+def _setting(text: str) -> tuple[str, object]:
+    name, value = _pair(text)
     try:
         return name, _with_dates(json.loads(value))
     except json.JSONDecodeError:

@@ -12,6 +12,10 @@ meaningless sum. So the search goes by strength of evidence, each step on what i
     customer with up to ``stretch`` open lines, every combination is tried. A longer timeline is
     searched from end to end in overlapping stretches, which finds every set that lies, together
     with its receipt, within half a stretch.
+
+No receipt is left out of the result. One without a match is ``impossible`` if no set of the debts
+that are left adds up to it, ``undecided`` if its timeline was too long to rule that out, and
+``no_customer`` if it names no partner.
 """
 
 from __future__ import annotations
@@ -33,28 +37,27 @@ from duebook.sources.books import LINE, PARTNER, Books
 # The solver travels with the task, so executors need numpy but not this package.
 cloudpickle.register_pickle_by_value(subset_sums)
 
-_MATCH = ["ledger", "receipt_line_id", "debt_line_id", "partner_id", "amount"]
+_RECEIPT = ["ledger", "receipt_line_id"]
+_MATCH = [*_RECEIPT, "debt_line_id", "amount"]
 _LONGEST_STRETCH = 48
 
 
 def split_lump_sums(books: Books, stretch: int = 32) -> DataFrame:
-    """One row per matched receipt and debt, with the debt's open ``amount`` and the ``method``.
+    """One row per receipt and debt that it pays, or a row without a debt, with the ``outcome``.
 
-    A receipt's amounts add up to its open amount, and no debt appears twice.
+    The debts' open ``amount`` adds up to ``receipt_open``, and no debt appears twice.
     """
     if not 4 <= stretch <= _LONGEST_STRETCH:
         raise ValueError(f"a stretch must hold 4 to {_LONGEST_STRETCH} lines, got {stretch}")
-    lines = pin_as_table(
-        receipts_and_debts(books)
-        .filter("partner_id IS NOT NULL")
-        .select(*LINE, "partner_id", "date", "is_receipt", "open_amount", "ref", "move_name")
-    )
+    needed = [*LINE, "partner_id", "date", "is_receipt", "open_amount", "ref", "move_name"]
+    all_lines = pin_as_table(receipts_and_debts(books).select(*needed))
+    lines = all_lines.filter("partner_id IS NOT NULL")
     quoted = pin(_quoted(lines))
-    lines = _unmatched(lines.drop("ref", "move_name"), quoted)
-    equal = pin(_equal(lines))
+    unquoted = _unmatched(lines.drop("ref", "move_name"), quoted)
+    equal = pin(_equal(unquoted))
     timeline = pin(
         with_running(
-            _unmatched(lines, equal),
+            _unmatched(unquoted, equal),
             PARTNER,
             ["date", "is_receipt", "line_id"],
             place=row_number(),
@@ -65,7 +68,20 @@ def split_lump_sums(books: Books, stretch: int = 32) -> DataFrame:
     long_timelines = _unmatched(timeline.filter(F.col("length") > stretch), within)
     across = _combined(long_timelines, stretch, shift=stretch // 2)
     found = {"quoted": quoted, "equal": equal, "combined": within.unionByName(across)}
-    return stack(rows.withColumn("method", F.lit(method)) for method, rows in found.items())
+    matches = stack(rows.withColumn("outcome", F.lit(outcome)) for outcome, rows in found.items())
+    unmatched = (
+        F.when(F.col("partner_id").isNull(), "no_customer")
+        .when(F.col("length") > stretch, "undecided")
+        .otherwise("impossible")
+    )
+    return (
+        all_lines.filter("is_receipt")
+        .join(timeline.select(*LINE, "length"), LINE, "left")
+        .withColumnsRenamed({"line_id": "receipt_line_id", "open_amount": "receipt_open"})
+        .join(matches, _RECEIPT, "left")
+        .withColumn("outcome", F.coalesce("outcome", unmatched))
+        .select(*_RECEIPT, "partner_id", "receipt_open", "debt_line_id", "amount", "outcome")
+    )
 
 
 def _unmatched(lines: DataFrame, matches: DataFrame) -> DataFrame:
@@ -76,7 +92,6 @@ def _unmatched(lines: DataFrame, matches: DataFrame) -> DataFrame:
 def _quoted(lines: DataFrame) -> DataFrame:
     """Where several receipts could each settle a document, it goes to the one entered first."""
     document = [*PARTNER, "number"]
-    receipt = ["ledger", "receipt_line_id"]
     debts = lines.filter("NOT is_receipt").select(
         *PARTNER,
         quotable_number(F.col("move_name")).alias("number"),
@@ -93,7 +108,7 @@ def _quoted(lines: DataFrame) -> DataFrame:
     )
     first_claims = claims.groupBy(*document).agg(F.min("receipt_line_id").alias("receipt_line_id"))
     lost_claims = claims.join(first_claims, [*document, "receipt_line_id"], "left_anti")
-    return claims.join(lost_claims, receipt, "left_anti").join(debts, document).select(*_MATCH)
+    return claims.join(lost_claims, _RECEIPT, "left_anti").join(debts, document).select(*_MATCH)
 
 
 def _equal(lines: DataFrame) -> DataFrame:
@@ -136,7 +151,6 @@ def _combined(timeline: DataFrame, stretch: int, shift: int) -> DataFrame:
             "ledger",
             "entries[payer].line_id AS receipt_line_id",
             "entries[debt].line_id AS debt_line_id",
-            "partner_id",
             "entries[debt].amount AS amount",
         )
     )

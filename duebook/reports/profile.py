@@ -72,12 +72,9 @@ def active_partners(books: Books) -> DataFrame:
 def heavy_partners(books: Books, min_share: float = 0.004) -> DataFrame:
     """The partners that hold at least ``min_share`` of all lines that name a partner.
 
-    Counts combine before the shuffle, so exact ones cost no more than a sketch would.
+    The counts are exact: they combine before the shuffle, which the total then reads again.
     """
-    lines = books.lines.filter(F.col("partner_id").isNotNull())
-    return (
-        lines.groupBy(*PARTNER)
-        .agg(F.count("*").alias("estimated_lines"))
-        .withColumn("total_lines", lines.select(F.count("*")).scalar())
-        .filter(F.col("estimated_lines") >= F.col("total_lines") * min_share)
-    )
+    named = books.lines.filter("partner_id IS NOT NULL")
+    counts = named.groupBy(*PARTNER).agg(F.count("*").alias("estimated_lines"))
+    shares = counts.withColumn("total_lines", counts.agg(F.sum("estimated_lines")).scalar())
+    return shares.filter(F.col("estimated_lines") >= F.col("total_lines") * min_share)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.buckets import age_in_days
+from duebook.functions.money import TOTAL
 from duebook.plans import items
 from duebook.plans.lines import with_depot
 from duebook.plans.rules import BASIC, FILTERED
@@ -17,8 +18,9 @@ from duebook.sources.books import LINE, Books
 def unapplied_payments(books: Books) -> DataFrame:
     """The payment items of the basic reports, with the ``gross`` and ``applied`` behind each."""
     payments = items.aging_items(books, BASIC).filter("kind = 'payment'")
+    balance = (F.col("applied") - F.col("gross")).cast(TOTAL).alias("balance")
     return payments.select(
-        "ledger", "side", "line_id", "partner_id", "date", "ref", "gross", "applied", "balance"
+        "ledger", "side", "line_id", "partner_id", "date", "ref", "gross", "applied", balance
     )
 
 

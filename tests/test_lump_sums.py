@@ -51,7 +51,12 @@ def check_matches(spark, data_dir):
         for line in lines
     }
     paid = Counter()
-    matches = receipt_subset_matching(spark, str(data_dir)).collect()
+    rows = receipt_subset_matching(spark, str(data_dir)).collect()
+    receipts = {
+        (row.ledger, row.partner_id, row.receipt_line_id): -row.receipt_open for row in rows
+    }
+    assert receipts == {line: amount for line, amount in left.items() if amount < 0}
+    matches = [row for row in rows if row.debt_line_id is not None]
     for match in matches:
         assert left.pop((match.ledger, match.partner_id, match.debt_line_id)) == match.amount > 0
         paid[match.ledger, match.partner_id, match.receipt_line_id] += match.amount
@@ -66,11 +71,12 @@ def check_matches(spark, data_dir):
     for amounts in leftovers.values():
         debts = [amount for amount in amounts if amount > 0]
         assert not any(fewest_that_add_up(debts, -amount) for amount in amounts if amount < 0)
-    return {match.method for match in matches}
+    return {row.outcome for row in rows}
 
 
 def test_on_sample_ledgers(spark, samples):
-    assert check_matches(spark, samples / "sf0.01") == {"quoted", "equal", "combined"}
+    outcomes = check_matches(spark, samples / "sf0.01")
+    assert outcomes == {"quoted", "equal", "combined", "impossible", "undecided", "no_customer"}
 
 
 def test_on_unruly_ledgers(spread_spark, unruly_dir):
