@@ -32,9 +32,10 @@ def score_moves(books: Books) -> DataFrame:
         moves = moves.join(broadcast_if_small(rarities), [*_PEERS, trait])
 
     # Twice the usual spread scores 1.7; the heavy tail keeps one aspect from drowning the others.
-    amount_score = 2.5 * F.log1p(
-        F.pow(F.col("log_amount") - F.col("usual"), 2) / F.col("variance") / 4
-    )
+    # Too small an amount puts less at stake and counts half.
+    excess = F.col("log_amount") - F.col("usual")
+    weight = F.when(excess > 0, 2.5).otherwise(1.25)
+    amount_score = weight * F.log1p(excess**2 / F.col("variance") / 4)
     scored = moves.withColumns(
         {
             "account_score": F.col("accounts_rarity"),
@@ -103,11 +104,8 @@ def _described_moves(books: Books) -> DataFrame:
 
 def _trait_rarities(moves: DataFrame) -> dict[str, DataFrame]:
     """For each trait, how much rarer each of its values is among peers than the commonest."""
-    counts = pin(
-        moves.unpivot(_PEERS, list(_TRAITS), "trait", "value").groupBy(
-            *_PEERS, "trait", "value"
-        ).count()
-    )
+    values = moves.unpivot(_PEERS, list(_TRAITS), "trait", "value")
+    counts = pin(values.groupBy(*_PEERS, "trait", "value").count())
     commonest = counts.groupBy(*_PEERS, "trait").agg(F.max("count").alias("most"))
     rarities = pin_as_table(
         counts.join(commonest, [*_PEERS, "trait"]).withColumn("rarity", F.expr("ln(most / count)"))

@@ -4,7 +4,8 @@ Subset sum has no efficient general solution, and among hundreds of debts almost
 meaningless sum. So the search goes by strength of evidence, each step on what is still unmatched:
 
 ``quoted``
-    The debts that the payment text names add up to the receipt, however many and however old.
+    The open documents that the payment text names add up to the receipt, however many and however
+    old they are; or some of them do, if they are fewer than ``stretch``.
 ``equal``
     One debt of the customer, of any age, has the receipt's amount.
 ``combined``
@@ -23,7 +24,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import MONEY
@@ -52,7 +53,7 @@ def split_lump_sums(books: Books, stretch: int = 32) -> DataFrame:
     needed = [*LINE, "partner_id", "date", "is_receipt", "open_amount", "ref", "move_name"]
     all_lines = pin_as_table(receipts_and_debts(books).select(*needed))
     lines = all_lines.filter("partner_id IS NOT NULL")
-    quoted = pin(_quoted(lines))
+    quoted = pin(_quoted(lines, stretch))
     unquoted = _unmatched(lines.drop("ref", "move_name"), quoted)
     equal = pin(_equal(unquoted))
     timeline = pin(
@@ -89,7 +90,7 @@ def _unmatched(lines: DataFrame, matches: DataFrame) -> DataFrame:
     return lines.join(used, LINE, "left_anti")
 
 
-def _quoted(lines: DataFrame) -> DataFrame:
+def _quoted(lines: DataFrame, stretch: int) -> DataFrame:
     """Where several receipts could each settle a document, it goes to the one entered first."""
     document = [*PARTNER, "number"]
     debts = lines.filter("NOT is_receipt").select(
@@ -99,12 +100,21 @@ def _quoted(lines: DataFrame) -> DataFrame:
         F.col("open_amount").alias("amount"),
     )
     quotes = lines.filter("is_receipt").withColumn("number", F.explode(quoted_numbers("ref")))
-    claims = pin(
+    named = (
         join_skewed(quotes, debts.groupBy(*document).agg(F.sum("amount").alias("amount")), document)
         .groupBy(*PARTNER, F.col("line_id").alias("receipt_line_id"), "open_amount")
-        .agg(F.sum("amount").alias("quoted"), F.collect_list("number").alias("numbers"))
-        .filter("quoted = open_amount")
-        .select(*PARTNER, "receipt_line_id", F.explode("numbers").alias("number"))
+        .agg(
+            F.sum("amount").alias("quoted"),
+            F.sort_array(F.collect_list(F.struct("number", "amount"))).alias("documents"),
+        )
+        .filter(f"quoted = open_amount OR quoted > open_amount AND size(documents) < {stretch}")
+    )
+    choice = F.expr("if(quoted = open_amount, array(), documents.amount) || array(-open_amount)")
+    claims = pin(
+        named.withColumn("payers", _payers(choice))
+        .select("*", F.posexplode("documents.number").alias("place", "number"))
+        .filter("quoted = open_amount OR get(payers, place) >= 0")
+        .select(*PARTNER, "receipt_line_id", "number")
     )
     first_claims = claims.groupBy(*document).agg(F.min("receipt_line_id").alias("receipt_line_id"))
     lost_claims = claims.join(first_claims, [*document, "receipt_line_id"], "left_anti")
@@ -127,16 +137,6 @@ def _equal(lines: DataFrame) -> DataFrame:
 
 
 def _combined(timeline: DataFrame, stretch: int, shift: int) -> DataFrame:
-    solve, unit = subset_sums.assign_debts, 10**MONEY.scale
-
-    @F.pandas_udf("array<int>")
-    def payers(stretches: pd.Series) -> pd.Series:
-        def in_units(amounts: np.ndarray) -> np.ndarray:
-            whole = [int(amount * unit) for amount in amounts]
-            return np.array(whole, dtype=np.int64 if max(map(abs, whole)) < 2**62 else object)
-
-        return stretches.map(lambda amounts: solve(in_units(amounts)))
-
     entry = F.expr("struct(place, line_id, if(is_receipt, -open_amount, open_amount) AS amount)")
     return (
         timeline.groupBy(*PARTNER, F.floor((F.col("place") - 1 + shift) / stretch))
@@ -145,7 +145,7 @@ def _combined(timeline: DataFrame, stretch: int, shift: int) -> DataFrame:
             F.count_if("is_receipt").alias("receipts"),
         )
         .filter("receipts > 0 AND size(entries) - receipts > 1")
-        .select("*", F.posexplode(payers("entries.amount")).alias("debt", "payer"))
+        .select("*", F.posexplode(_payers(F.col("entries.amount"))).alias("debt", "payer"))
         .filter("payer >= 0")
         .selectExpr(
             "ledger",
@@ -154,3 +154,18 @@ def _combined(timeline: DataFrame, stretch: int, shift: int) -> DataFrame:
             "entries[debt].amount AS amount",
         )
     )
+
+
+def _payers(amounts: Column) -> Column:
+    """:func:`subset_sums.assign_debts` on an array of money, in units of its last decimal."""
+    solve, unit = subset_sums.assign_debts, 10**MONEY.scale
+
+    def in_units(money: np.ndarray) -> np.ndarray:
+        whole = [int(amount * unit) for amount in money]
+        return np.array(whole, dtype=np.int64 if max(map(abs, whole)) < 2**62 else object)
+
+    @F.pandas_udf("array<int>")
+    def payers(arrays: pd.Series) -> pd.Series:
+        return arrays.map(lambda money: solve(in_units(money)))
+
+    return payers(amounts)

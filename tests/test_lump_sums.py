@@ -101,8 +101,9 @@ def test_sets_are_found_all_along_a_long_timeline(spark, tmp_path):
         103: (17, 19),
         104: (24, 25),
         105: (36, 37),
+        106: (2, 30),
     }
-    texts = {100: "for inv/0, INV/20 and INV/39"}
+    texts = {100: "for inv/0, INV/20 and INV/39", 106: "INV/2 INV/3 INV/15 INV/30"}
     lines = [line(number, number, 2**number) for number in range(40)]
     for number, debts in planted.items():
         day = 60 if number == 101 else debts[-1]
