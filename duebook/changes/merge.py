@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.operators.frames import pin_as_table
 from duebook.sources.schemas import LINE_VALUES, TABLES
 from duebook.sources.tables import KeyedTable
 
@@ -63,7 +64,8 @@ class LineStore:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes, all at once or not at all."""
-        self._table.upsert(not_yet_applied(latest_changes(changes), self._table.read()))
+        latest = pin_as_table(latest_changes(changes))
+        self._table.upsert(not_yet_applied(latest, self._table.lookup(latest)))
 
     def lines(self) -> DataFrame:
         """The lines as they stand, in the form of ``move_lines``."""

@@ -11,7 +11,7 @@ from duebook.changes.merge import STORED_LINE, latest_changes, with_changes
 from duebook.functions.buckets import AMOUNTS, aged, bucket_totals
 from duebook.functions.money import TOTAL
 from duebook.functions.text import display_name
-from duebook.operators.frames import join_skewed, pin, pin_as_table, stack
+from duebook.operators.frames import pin_as_table, stack
 from duebook.plans.items import aging_items, of_companies
 from duebook.plans.rules import RECEIVABLE_BASIC
 from duebook.reports.aging import SUMMARY_COLUMNS
@@ -70,6 +70,7 @@ class StoredSummary:
         A change can alter the items of its own line, and of any payment reconciled against that
         line. Those lines are cut out with all their reconciliations and itemised before and after.
         Lines that come along only as counterparts give the same items both times and cancel out.
+        For a small batch of changes, the large tables are only scanned, not shuffled.
         """
         unread = {"ref": F.expr("string(NULL)"), "created_at": F.expr("timestamp(NULL)")}
         lines = lines.withColumns(unread)
@@ -77,10 +78,11 @@ class StoredSummary:
         changed = latest.select(*STORED_LINE)
         links = self._books.table("reconciliations")
         exposed = _ends(_linked(links, "debit_move_id", changed), "credit_move_id")
-        links = pin(_linked(links, "credit_move_id", stack([changed, exposed])))
-        needed = stack([changed, _ends(links, "debit_move_id"), _ends(links, "credit_move_id")])
-        before = pin_as_table(lines.join(needed.distinct(), STORED_LINE, "left_semi"))
-        after = pin_as_table(with_changes(before, latest))
+        touched = pin_as_table(stack([changed, exposed]).distinct())
+        links = pin_as_table(_linked(links, "credit_move_id", touched))
+        needed = pin_as_table(stack([touched, _ends(links, "debit_move_id")]).distinct())
+        before = pin_as_table(lines.join(needed, STORED_LINE, "left_semi"))
+        after = with_changes(before, latest)
 
         def items(excerpt: DataFrame) -> DataFrame:
             books = self._books.replacing(move_lines=excerpt, reconciliations=links)
@@ -104,8 +106,7 @@ class StoredSummary:
 
 
 def _linked(links: DataFrame, end: str, lines: DataFrame) -> DataFrame:
-    at_end = lines.distinct().withColumnRenamed("id", end)
-    return join_skewed(links, at_end, ["ledger", end], "left_semi")
+    return links.join(lines.withColumnRenamed("id", end), ["ledger", end], "left_semi")
 
 
 def _ends(links: DataFrame, end: str) -> DataFrame:

@@ -43,9 +43,8 @@ def overdue_roll_forward(books: Books, as_of: date, months: int) -> DataFrame:
     between two month ends appears in neither.
     """
     period = closed_months(as_of, months + 1)
-    was_overdue = F.lag("month").over(
-        Window.partitionBy(*LINE).orderBy("month")
-    ) == F.col("month") - 1
+    by_month = Window.partitionBy(*LINE).orderBy("month")
+    was_overdue = F.lag("month").over(by_month) == F.col("month") - 1
     monthly = (
         at_month_ends(unpaid_spans(books).filter(F.col("balance") > TOLERANCE), period, width=0)
         .filter("days > 0")

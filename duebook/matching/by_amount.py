@@ -38,9 +38,7 @@ def match_nearest_amount(books: Books, tolerance: Decimal) -> DataFrame:
     )
     mark, amount = F.col("mark"), F.col("open_amount")
     marks = F.when(F.col("is_receipt"), F.lit([_LOWEST, _OWN, _HIGHEST])).otherwise(F.lit([_DEBT]))
-    factor = F.when(mark == _LOWEST, 1 - tolerance).when(
-        mark == _HIGHEST, 1 + tolerance
-    ).otherwise(1)
+    factor = 1 + F.when(mark == _LOWEST, -tolerance).when(mark == _HIGHEST, tolerance).otherwise(0)
     marked = _in_date_blocks(lines).withColumn("mark", F.explode(marks))
 
     def debt(rank: Column) -> Column:

@@ -34,10 +34,11 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`pin`, for the steps of a loop.
+    """Like :func:`pin`, where later joins should know the true size of the rows.
 
-    A checkpoint keeps the size estimate of the plan that it came from, and over many joins those
-    estimates multiply without bound. A written table is measured afresh.
+    A checkpoint keeps the size estimate of the plan that it came from, and in a loop those
+    estimates multiply without bound. A written table is measured afresh, so that if it is small,
+    Spark joins it to a large table without shuffling that one.
     """
     spark = rows.sparkSession
     shared_folder(spark)

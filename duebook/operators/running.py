@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.frames import pin
 
+_ONE_GROUP = "_group"
 _SLICE = "_slice"
 _PLACE = "_place"
 # Spark counts the rows of a partition in the lower 33 bits of a monotonically increasing id.
@@ -82,31 +83,36 @@ def with_running(
 
     Slice borders come from a sample, so the sorted rows are pinned before they are read twice.
     """
-    order = [*group_by, *order_by]
+    columns = rows.columns
+    if not group_by:
+        rows, group_by = rows.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP]
+    order, piece = [*group_by, *order_by], [_SLICE, *group_by]
     sliced = pin(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )
-    slices = max(sliced.rdd.getNumPartitions(), 1)
-    piece = [_SLICE, *group_by]
-    # Hashing would hand several slices to some tasks and none to others.
-    result = sliced.repartitionById(slices, _SLICE).withColumns(
-        {
-            name: spec.accumulate(spec.value).over(_frame(piece, _PLACE, spec.over))
-            for name, spec in aggregates.items()
-        }
+    within_slice = {
+        name: spec.accumulate(spec.value).over(_frame(piece, _PLACE, spec.over))
+        for name, spec in aggregates.items()
+    }
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
+        return sliced.withColumns(within_slice).select(*columns, *aggregates)
+
+    # Only a slice's first and last group can cross a border: two rows per slice at most.
+    carried = F.broadcast(_carried_across_borders(sliced, group_by, aggregates))
+    merged = (
+        spec.merge(F.col(name), F.col(f"_rest_{name}")).alias(name)
+        for name, spec in aggregates.items()
+    )
+    return (
+        # Hashing would hand several slices to some tasks and none to others.
+        sliced.repartitionById(slices, _SLICE)
+        .withColumns(within_slice)
+        .join(carried, _same_keys(piece), "left")
+        .select(*columns, *merged)
     )
-    if slices > 1:
-        # Only a slice's first and last group can cross a border: two rows per slice at most.
-        carried = F.broadcast(_carried_across_borders(sliced, group_by, aggregates))
-        result = result.join(carried, _same_keys(piece), "left").withColumns(
-            {
-                name: spec.merge(F.col(name), F.col(f"_rest_{name}"))
-                for name, spec in aggregates.items()
-            }
-        )
-    return result.select(*rows.columns, *aggregates)
 
 
 def _carried_across_borders(
@@ -122,14 +128,13 @@ def _carried_across_borders(
             return spec.merge(beyond(Over.BEFORE), beyond(Over.AFTER))
         return beyond(Over.AFTER if spec.over is Over.AFTER else Over.BEFORE)
 
-    if group_by:
-        # A group that crosses a border is the first of the slice beyond it: one row per slice.
-        openers = sliced.filter(f"{_PLACE} % {_PLACES_PER_SLICE} = 0").selectExpr(*_keys(group_by))
-        sliced = sliced.join(F.broadcast(openers), _same_keys(group_by), "left_semi")
+    # A group that crosses a border is the first of the slice beyond it: one row per slice.
+    openers = sliced.filter(f"{_PLACE} % {_PLACES_PER_SLICE} = 0").selectExpr(*_keys(group_by))
+    at_borders = sliced.join(F.broadcast(openers), _same_keys(group_by), "left_semi")
     piece = [_SLICE, *group_by]
     own = (spec.summarize(spec.value).alias(f"_own_{name}") for name, spec in aggregates.items())
     rest = {f"_rest_{name}": from_other_pieces(name, spec) for name, spec in aggregates.items()}
-    return sliced.groupBy(*piece).agg(*own).withColumns(rest).selectExpr(*_keys(piece), *rest)
+    return at_borders.groupBy(*piece).agg(*own).withColumns(rest).selectExpr(*_keys(piece), *rest)
 
 
 def _keys(columns: Sequence[str]) -> list[str]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.operators.frames import empty, pin, stack
+from duebook.operators.frames import empty, pin_as_table, stack
 from duebook.sources import files
 
 _WRITE_NAME = re.compile(r"v(\d+)-(\d+)-(full|delta)")
@@ -225,7 +225,7 @@ class TotalsTable(KeyedTable):
     def add(self, increments: DataFrame, version: int) -> None:
         """Add ``increments``, one row per key, to the stored sums."""
         if self._live_writes(version):
-            increments = pin(increments)
+            increments = pin_as_table(increments)
         self.upsert(self.plus(increments, version), F.expr(self._empty_when), version)
 
 

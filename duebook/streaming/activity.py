@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import utc_day, utc_hour_start
 from duebook.functions.money import total
-from duebook.operators.frames import pin
+from duebook.operators.frames import pin_as_table
 from duebook.plans.balances import invoice_lines
 from duebook.plans.lines import posted_lines
 from duebook.sources.books import PARTNER, Books
@@ -52,7 +52,8 @@ def credit_alerts(books: Books, folder: str, every: str | None = None, days: int
     alerts = KeyedTable(books.spark, f"{folder}/table", schema, [*PARTNER, "window_start"])
 
     def raise_alerts(sums: DataFrame, batch: int) -> None:
-        alerts.upsert(with_limits(pin(sums)).filter("invoiced > credit_limit"), version=batch)
+        above = with_limits(pin_as_table(sums)).filter("invoiced > credit_limit")
+        alerts.upsert(above, version=batch)
 
     writer = windows.writeStream.outputMode("update").foreachBatch(raise_alerts)
     return LiveResult(start(books.spark, writer, folder, every), alerts.read)

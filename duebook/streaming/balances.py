@@ -47,9 +47,8 @@ def receivable_summary(
             *LINE, (or_zero("applied") - or_zero("gross")).alias("balance")
         )
         credited = books.reconciliations.selectExpr("ledger", "credit_line_id AS line_id")
-        can_have_legs = stack([credited, items.payment_lines(arrived, rules).select(*LINE)])
-        owners = arrived.lines.join(can_have_legs.distinct(), LINE, "left_semi")
-        news = pin_as_table(per_line(legs, owners.select(*LINE, "partner_id", "date")))
+        owners = [items.payment_lines(arrived, rules), arrived.lines.join(credited, LINE)]
+        news = pin_as_table(per_line(legs, stack(owners).select(*LINE, "partner_id", "date")))
         old = pin(payments.lookup(news, before=batch))
         new = per_line(old, news)
         payments.upsert(new, version=batch)
@@ -99,11 +98,13 @@ def open_balances(books: Books, folder: str, every: str | None = None) -> LiveRe
 
     def update(changes: DataFrame, batch: int) -> None:
         version = batch + 1
-        effective = pin_as_table(not_yet_applied(latest_changes(changes), shares.read(version)))
-        still_open = open_shares(effective.filter("NOT deleted"))
-        new = pin(effective.select(*STORED_LINE, "change_id").join(still_open, STORED_LINE, "left"))
+        latest = pin_as_table(latest_changes(changes))
+        stored = pin(shares.lookup(latest, before=version))
+        still_open = open_shares(latest.filter("NOT deleted"))
+        effective = not_yet_applied(latest.select(*STORED_LINE, "change_id"), stored)
+        new = pin(effective.join(still_open, STORED_LINE, "left"))
         shares.upsert(new, version=version)
-        move_totals(new, shares.lookup(effective, before=version), version)
+        move_totals(new, stored.join(new, STORED_LINE, "left_semi"), version)
 
     if not totals.exists():
         unchanged = F.lit(None).cast("bigint")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import MONEY, TOLERANCE, TOTAL, is_material, or_zero, total
-from duebook.operators.frames import pin, stack
+from duebook.operators.frames import pin, pin_as_table, stack
 from duebook.plans.lines import posted_lines
 from duebook.plans.rules import PAYABLE, RECEIVABLE
 from duebook.sources.books import LINE, Books
@@ -81,7 +81,7 @@ def unmatched_receipts(
 
     def update(news: DataFrame, batch: int) -> None:
         increments = news.groupBy(*LINE, *labels).agg(total("amount").alias("applied_in_time"))
-        sums = pin(applied.plus(pin(increments), batch))
+        sums = pin(applied.plus(pin_as_table(increments), batch))
         applied.upsert(sums, version=batch)
         alerts.upsert(judged(sums), F.col("unapplied") <= TOLERANCE, version=batch)
 

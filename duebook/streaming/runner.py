@@ -42,7 +42,10 @@ def streaming_books(
         # As a pattern, the path may be a single file as well as a folder.
         pattern = f"{data_dir}/{{{name}.parquet}}"
         streams[name] = spark.readStream.schema(TABLES[name].ddl).options(**limit).parquet(pattern)
-    return books.replacing(**streams)
+    # Once Spark can see that accounts are unique, it knows that a batch joined to them stays small,
+    # and sends the batch to the large static tables instead of shuffling them every time.
+    accounts = books.table("accounts").dropDuplicates(["ledger", "id"])
+    return books.replacing(accounts=accounts, **streams)
 
 
 def start(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -80,6 +81,23 @@ def test_delivering_the_feed_again_adds_nothing_to_the_log(spread_spark, unruly_
     assert_same_rows(log, run_sql(unruly_dir, "SELECT DISTINCT * FROM line_changes"))
 
 
+def test_a_small_batch_does_not_shuffle_the_static_tables(spark, samples, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    tables = worked_example.tables()
+    inbox = Inbox(tmp_path / "in", tables, ["move_lines"])
+    inbox.deliver("moves", pq.read_table(samples / "sf0.1/moves.parquet").to_pylist())
+    inbox.deliver("move_lines", tables["move_lines"])
+    books = streaming_books(session, inbox.path, "move_lines")
+    live = activity.daily_postings(books, str(tmp_path / "out"))
+    live.final()
+    live.query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 2
+    # What is shuffled: the daily sums by side, and the accounts by id.
+    assert re.findall(r"Exchange hashpartitioning\(ledger#\d+, (\w+)", plan) == ["side", "id"]
+
+
 def test_a_running_query_lists_a_payment_until_it_is_fully_applied(spread_spark, tmp_path):
     tables = worked_example.tables()
     streamed = ["move_lines", "reconciliations"]
