@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import TOTAL, total
@@ -28,6 +28,23 @@ _FAULTS = {
 }
 
 
+def load_books(spark: SparkSession, folder: str) -> Books:
+    """Open an extract, checking all eight tables now, and make each ledger available by name.
+
+    In Python, one ledger is ``books.ledger("north")``. In SQL, each table has a function that takes
+    the name: ``SELECT * FROM ledger_moves('north')``.
+    """
+    books = Books.from_folder(spark, folder)
+    tables = {table.name: books.table(table.name) for table in LEDGER_TABLES}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(f"duebook_all_{name}")
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION ledger_{name}(ledger_name STRING) RETURNS TABLE "
+            f"RETURN SELECT * FROM duebook_all_{name} WHERE ledger = ledger_name"
+        )
+    return books
+
+
 def control_totals(books: Books) -> DataFrame:
     """Counts and sums per table and ledger, to compare with those of the source system."""
     return stack(_control_totals(books.table(table.name), table.name) for table in LEDGER_TABLES)

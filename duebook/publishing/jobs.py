@@ -20,7 +20,7 @@ CLOSING_RUNS = tuple(CLOSE_DATE - timedelta(days=back) for back in (2, 1, 0, 1))
 
 def ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all eight tables against their declared schemas, and give their control totals."""
-    return intake.control_totals(Books.from_folder(spark, data_dir))
+    return intake.control_totals(intake.load_books(spark, data_dir))
 
 
 def bucketed_store_aging(

@@ -18,7 +18,7 @@ from duebook.changes.summary import StoredSummary
 from duebook.credit import jobs as credit
 from duebook.publishing import jobs as publishing
 from duebook.publishing.export import export_csv
-from duebook.publishing.intake import quarantine_lines
+from duebook.publishing.intake import load_books, quarantine_lines
 from duebook.reports.aging import ALL_LEDGERS, receivable_summary
 from tests import unruly
 from tests.support import arrow_table, assert_same_rows, rows_of, run_sql
@@ -30,6 +30,13 @@ def newest(folder: Path) -> Path:
     return max(folder.glob("v*-full"))
 
 
+def test_a_loaded_ledger_is_available_by_name(spark, unruly_dir):
+    books = load_books(spark.newSession(), unruly_dir)
+    expected = run_sql(unruly_dir, "SELECT * FROM moves WHERE ledger = 'coast'")
+    assert_same_rows(books.ledger("coast").table("moves"), expected)
+    assert_same_rows(books.spark.sql("SELECT * FROM ledger_moves('coast')"), expected)
+
+
 def test_every_line_is_accepted_or_quarantined_and_a_rerun_replaces_both(
     spark, example, unruly_dir, tmp_path
 ):
@@ -52,6 +59,7 @@ def test_republishing_a_date_replaces_that_snapshot_only(spark, example_dir, unr
 
 
 def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
+    # Garbled text, made up for the test from every character that CSV treats specially.
     awkward = ['"', ",", "\n", "\r", "\\", " ", "#", "\t", "\x00", "﻿", "é"]
     texts = [None, "\\N", "null", "x" * 100_000]
     texts += [

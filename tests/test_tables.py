@@ -64,6 +64,15 @@ def test_upserts_and_deletes_follow_a_dictionary_through_compactions(spark, tmp_
     assert len(list(tmp_path.glob("*-full"))) == 3
 
 
+def test_what_a_replay_would_read_is_not_superseded(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_deltas=1)
+    superseded = []
+    for version in range(3):
+        table.upsert(pairs(spark, {version: version}), version=version)
+        superseded.append([Path(folder).name for folder in table.superseded_folders()])
+    assert superseded == [[], [], ["v00000000-00-full", "v00000001-00-delta"]]
+
+
 def test_a_replayed_version_is_not_added_twice(spark, tmp_path):
     totals = TotalsTable(
         spark,

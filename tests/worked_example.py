@@ -1,4 +1,4 @@
-"""A ledger small enough to work out by hand: one line for each edge of the report rules."""
+"""A made-up ledger, small enough to work out by hand, with a line for each edge of the rules."""
 
 from __future__ import annotations
 
