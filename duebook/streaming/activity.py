@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import utc_day, utc_hour_start
@@ -11,6 +11,7 @@ from duebook.operators.frames import pin_as_table
 from duebook.plans.balances import invoice_lines
 from duebook.plans.lines import posted_lines
 from duebook.sources.books import PARTNER, Books
+from duebook.sources.schemas import TABLES
 from duebook.sources.tables import KeyedTable, schema_of
 from duebook.streaming.runner import LiveResult, start, store_aggregate
 
@@ -70,8 +71,16 @@ def change_log(books: Books, folder: str, every: str | None = None) -> LiveResul
     )
 
 
-def hourly_edits(log: DataFrame) -> DataFrame:
-    """A :func:`change_log` counted per kind of change and UTC hour."""
-    return log.groupBy("ledger", "op", utc_hour_start("changed_at").alias("hour_start")).agg(
-        F.count("*").alias("changes"), total(F.abs("amount_residual")).alias("residual_touched")
+def hourly_edits(spark: SparkSession, folder: str, every: str | None = None) -> LiveResult:
+    """The :func:`change_log` in ``folder``, followed as a stream and counted per UTC hour."""
+    keys = ["ledger", "op", "hour_start"]
+    hours = (
+        spark.readStream.schema(TABLES["line_changes"].ddl)
+        .parquet(f"{folder}/log")
+        .withColumn("hour_start", utc_hour_start("changed_at"))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("changes"), total(F.abs("amount_residual")).alias("residual_touched")
+        )
     )
+    return store_aggregate(hours, keys, f"{folder}/hours", every)

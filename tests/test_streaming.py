@@ -76,9 +76,10 @@ def test_delivering_the_feed_again_adds_nothing_to_the_log(spread_spark, unruly_
     inbox = Inbox(tmp_path / "in", {}, ["line_changes"])
     for delivery in (feed[::2], feed, feed):
         inbox.deliver("line_changes", delivery)
-        books = streaming_books(spread_spark, inbox.path, "line_changes")
-        log = activity.change_log(books, str(tmp_path / "out")).final()
+        hours = jobs.stream_change_activity(spread_spark, inbox.path, str(tmp_path / "out"))
+    log = spread_spark.read.parquet(f"{tmp_path}/out/change_activity/log")
     assert_same_rows(log, run_sql(unruly_dir, "SELECT DISTINCT * FROM line_changes"))
+    assert_same_rows(hours, run_sql(unruly_dir, catalog.check_sql(jobs.stream_change_activity)))
 
 
 def test_a_small_batch_does_not_shuffle_the_static_tables(spark, samples, tmp_path, capsys):
