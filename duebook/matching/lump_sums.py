@@ -24,7 +24,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from duebook.functions.money import MONEY
@@ -100,9 +100,10 @@ def _quoted(lines: DataFrame, stretch: int) -> DataFrame:
         F.col("open_amount").alias("amount"),
     )
     quotes = lines.filter("is_receipt").withColumn("number", F.explode(quoted_numbers("ref")))
+    totals = debts.groupBy(*document).agg(F.sum("amount").alias("amount"))
+    quotes = join_skewed(quotes, totals, document).withColumnRenamed("line_id", "receipt_line_id")
     named = (
-        join_skewed(quotes, debts.groupBy(*document).agg(F.sum("amount").alias("amount")), document)
-        .groupBy(*PARTNER, F.col("line_id").alias("receipt_line_id"), "open_amount")
+        _grouped_for_search(quotes, *PARTNER, "receipt_line_id", "open_amount")
         .agg(
             F.sum("amount").alias("quoted"),
             F.sort_array(F.collect_list(F.struct("number", "amount"))).alias("documents"),
@@ -137,9 +138,10 @@ def _equal(lines: DataFrame) -> DataFrame:
 
 
 def _combined(timeline: DataFrame, stretch: int, shift: int) -> DataFrame:
+    number = F.floor((F.col("place") - 1 + shift) / stretch)
     entry = F.expr("struct(place, line_id, if(is_receipt, -open_amount, open_amount) AS amount)")
     return (
-        timeline.groupBy(*PARTNER, F.floor((F.col("place") - 1 + shift) / stretch))
+        _grouped_for_search(timeline.withColumn("stretch", number), *PARTNER, "stretch")
         .agg(
             F.sort_array(F.collect_list(entry)).alias("entries"),
             F.count_if("is_receipt").alias("receipts"),
@@ -156,6 +158,12 @@ def _combined(timeline: DataFrame, stretch: int, shift: int) -> DataFrame:
     )
 
 
+def _grouped_for_search(rows: DataFrame, *keys: str) -> GroupedData:
+    """The search takes much time for few bytes, so Spark must not merge its partitions by size."""
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
 def _payers(amounts: Column) -> Column:
     """:func:`subset_sums.assign_debts` on an array of money, in units of its last decimal."""
     solve, unit = subset_sums.assign_debts, 10**MONEY.scale
