@@ -11,11 +11,10 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.learning.training import feature_vector
 from duebook.llm.columns import unused_name, with_fields
 from duebook.llm.examples import training_set
 from duebook.llm.text_statistics import STATISTICS, text_statistics
@@ -24,6 +23,8 @@ from duebook.llm.trees import Split, Tree, grow_forest
 MAX_EXAMPLES = 20_000
 ACCEPT_FROM = 0.3
 
+_LASSO_STEPS = 3_000
+
 
 @dataclass(frozen=True, order=True)
 class Rule:
@@ -83,11 +84,34 @@ def fit_rule_ensemble(
         rules = sorted({rule for tree in trees for rule in _paths(tree, Rule())})
         if not rules:
             return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
-        lasso = LogisticRegression(
-            elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60, tol=1e-4
-        ).fit(sample.select(feature_vector([rule.sql() for rule in rules]), "label"))
-    weighted = zip(rules, lasso.coefficients.toArray().tolist(), strict=True)
-    return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weighted if weight})
+        # Examples that meet the same rules are one weighted row, so the lasso's table is small.
+        holds = F.expr(f"array({', '.join(rule.sql() for rule in rules)})").alias("holds")
+        table = sample.groupBy(holds).agg(F.avg("label"), F.count("*")).toArrow()
+
+    met, labels, counts = map(np.array, zip(*sorted(zip(*table.to_pydict().values()))))
+    # Of rules that no example tells apart, the one with the fewest conditions competes.
+    by_size = np.argsort([len(rule.conditions) for rule in rules], kind="stable")
+    distinct = by_size[np.unique(met[:, by_size], axis=1, return_index=True)[1]]
+    intercept, weights = _logistic_lasso(met[:, distinct], labels, counts / counts.sum(), penalty)
+    weighted = zip(distinct, weights.tolist(), strict=True)
+    return RuleEnsemble(intercept, {rules[n]: weight for n, weight in weighted if weight})
+
+
+def _logistic_lasso(
+    inputs: np.ndarray, labels: np.ndarray, shares: np.ndarray, penalty: float
+) -> tuple[float, np.ndarray]:
+    """Intercept and weights, by accelerated proximal gradient descent. ``shares`` add up to 1."""
+    means = shares @ inputs
+    design = np.column_stack([np.ones(len(inputs)), inputs - means])
+    step = 4 / np.linalg.eigvalsh((design.T * shares) @ design)[-1]
+    shrinkage = step * penalty * (np.arange(design.shape[1]) > 0)
+    weights = ahead = np.zeros(design.shape[1])
+    for n in range(_LASSO_STEPS):
+        errors = 0.5 + 0.5 * np.tanh(0.5 * (design @ ahead)) - labels
+        moved = ahead - step * (shares * errors) @ design
+        before, weights = weights, moved - np.clip(moved, -shrinkage, shrinkage)
+        ahead = weights + n / (n + 3) * (weights - before)
+    return float(weights[0] - means @ weights[1:]), weights[1:]
 
 
 def _paths(tree: Tree, above: Rule) -> Iterator[Rule]:
