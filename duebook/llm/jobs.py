@@ -43,19 +43,22 @@ def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return digest_chats(format_chats(read_table(spark, data_dir, "conversations")))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, without its ids."""
+    pieces = training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents and list each piece with a checksum in place of its ids.
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of a training sequence, each with a checksum of its ids.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_model(

@@ -36,10 +36,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         )
     )
     layouts = plan_packing(_histogram(rows, capacity))
-    ranked = with_running(rows, ["length"], ["lot", "serial"], rank=row_number())
-    rank = unused_name(pieces, "_rank")
-    place = _place(layouts, capacity, F.col("length"), F.col(rank))
-    return with_fields(ranked.select("piece.*", F.col("rank").alias(rank)), place).drop(rank)
+    # Only lengths are ranked. The pieces, which may hold all their ids, are shuffled once.
+    ranked = with_running(rows.drop("piece"), ["length"], ["lot", "serial"], rank=row_number())
+    place = _place(layouts, capacity, F.col("length"), F.col("rank"))
+    name = unused_name(pieces, "_place")
+    placed = rows.join(ranked.select("serial", place.alias(name)), "serial").select("piece.*", name)
+    return with_fields(placed, F.col(name)).drop(name)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

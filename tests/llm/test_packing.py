@@ -56,7 +56,7 @@ def test_odd_and_repeated_rows_each_get_their_own_places(spread_spark):
     texts = [*ODD_TEXTS, "a " * 4095, "a " * 4096, "it's <|endoftext|>x<|ENDOFTEXT|> ́ 12"]
     rows = [*enumerate(texts), (None, "no id"), *[(99, prose(9, 200))] * 300]
     docs = with_clashes(frame(spread_spark, "documents", rows), "piece", "ids", "length")
-    manifest = jobs.packing_manifest(docs).collect()
+    manifest = pack(jobs.training_pieces(docs), 4096).drop("ids").collect()
     assert Counter(piece[:5] for piece in manifest) == Counter(expected_pieces(rows))
     assert count_sequences(manifest) <= 1.05 * sum(row.length for row in manifest) / 4096 + 1
 
@@ -74,7 +74,7 @@ def test_sequences_decode_to_their_documents_with_a_tokenizer_that_keeps_spacing
 
 
 def test_no_documents_give_no_sequences_and_unfitting_lengths_are_refused(spark):
-    assert jobs.packing_manifest(documents(spark, [])).isEmpty()
+    assert pack(jobs.training_pieces(documents(spark, [])), 4096).isEmpty()
     with pytest.raises(ValueError, match="3 pieces"):
         pack(spark.sql("SELECT explode(array(0, 5, 9, NULL)) AS length"), 8)
 

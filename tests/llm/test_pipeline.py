@@ -59,6 +59,7 @@ def test_the_mix_repeats_rows_unchanged_and_every_repeat_is_packed(stages):
     assert len(set(mixed)) < len(mixed) == pytest.approx(len(stages["secret_scan"]), rel=0.15)
     first_pieces = Counter(row.doc_id for row in stages["best_fit_packing"] if row.piece == 0)
     assert first_pieces == Counter(row.doc_id for row in mixed)
+    assert all(len(row.ids) == 4 * row.length for row in stages["best_fit_packing"])
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
