@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm.jobs import packing_manifest, quality_model, read_table
+from duebook.llm.jobs import SEQUENCE_TOKENS, quality_model, read_table, training_pieces
 from duebook.llm.mixing import mix_sources
+from duebook.llm.packing import pack
 from duebook.llm.rule_ensemble import keep_good_quality
 from duebook.llm.secret_examples import starter_findings
 from duebook.llm.secret_scan import fit_secret_forest, redact_secrets
@@ -42,8 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a training sequence."""
-    return packing_manifest(docs)
+    """Give the token ids of every row, repeats included, their place in a training sequence."""
+    return pack(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
