@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.session import shared_folder
+from duebook.sources.files import scratch_path
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_BROADCAST_ROWS = 100_000
 # Spark assumes exabytes where it knows nothing.
 _NO_SIZE_REPORTED = 2**55
 
+Hold = Callable[[DataFrame], DataFrame]
+
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows. The limit lets the optimizer see that, and drop joins with it."""
@@ -38,15 +41,46 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint keeps the size estimate of the plan that it came from, and in a loop those
     estimates multiply without bound. A written table is measured afresh, so that if it is small,
-    Spark joins it to a large table without shuffling that one.
+    Spark joins it to a large table without shuffling that one. It lasts as long as the program.
     """
     spark = rows.sparkSession
     shared_folder(spark)
-    path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    path = scratch_path(spark, spark.sparkContext.getCheckpointDir(), "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def holding() -> Iterator[Hold]:
+    """A function that computes rows and caches them until the block ends, leaving no files.
+
+    Spark knows the true size of held rows, and computes again those that a lost executor had. So
+    they suit steps whose result is the same every time and is stored before the block ends.
+    """
+    with ExitStack() as held:
+
+        def hold(rows: DataFrame) -> DataFrame:
+            held.callback(rows.persist().unpersist)
+            rows.write.format("noop").mode("append").save()
+            return rows
+
+        yield hold
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects, which for a plain table is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def needs_no_shuffle(rows: DataFrame) -> bool:
+    """Whether a join finds the rows in place: they are bucketed, or so few that Spark sends them."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    if estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold():
+        return True
+    layout = rows._jdf.queryExecution().sparkPlan().outputPartitioning()
+    return layout.toString().startswith("hashpartitioning")
+
+
 def join_skewed(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -82,7 +116,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     A source that reports no size, such as a JDBC table, has its rows counted instead.
     """
-    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = estimated_bytes(lookup)
     if size >= _NO_SIZE_REPORTED:
         is_small = lookup.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
     else:

@@ -1,7 +1,9 @@
-"""Read-only questions about paths, asked through Hadoop so that any cluster file system works."""
+"""Paths, handled through Hadoop so that any cluster file system works."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,3 +38,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under an existing path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def scratch_path(spark: SparkSession, parent: str, prefix: str) -> str:
+    """A path in a new folder under ``parent``. That folder alone is removed as the program ends."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{folder}/rows"

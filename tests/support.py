@@ -31,6 +31,11 @@ _ARROW_TYPES = {
 }
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows as dicts. ``columns`` are separated by spaces; a row may leave out the last ones."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """An input table from dicts. Dates and money may be text; the ledger defaults to ``north``."""
     columns = TABLES[name].columns
@@ -86,6 +91,24 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     ]
 
 
+def output_rows(collected: DataFrame, operator: str) -> list[int]:
+    """How many rows each operator of a kind gave in the plan of a frame that has been collected."""
+    plan = collected._jdf.queryExecution().executedPlan()
+    waiting, counts = [plan], []
+    while waiting:
+        node = waiting.pop()
+        name = node.nodeName()
+        if name.startswith(operator):
+            metric = "shuffleRecordsWritten" if name == "Exchange" else "numOutputRows"
+            counts.append(node.metrics().apply(metric).value())
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+    return counts
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns and equal rows in any order. Only floating-point values may differ slightly."""
     assert actual.schema.names == expected.schema.names
