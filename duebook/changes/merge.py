@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.frames import pin_as_table
+from duebook.operators.frames import holding
 from duebook.sources.schemas import LINE_VALUES, TABLES
 from duebook.sources.tables import KeyedTable
 
@@ -55,7 +55,7 @@ class LineStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{_LINES.ddl}, change_id bigint, deleted boolean"
-        self._table = KeyedTable(spark, path, schema, STORED_LINE)
+        self._table = KeyedTable(spark, path, schema, STORED_LINE, cluster_by=STORED_LINE)
 
     def start_from(self, lines: DataFrame) -> None:
         """Copy an extract in, unless the store already holds one."""
@@ -64,8 +64,9 @@ class LineStore:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes, all at once or not at all."""
-        latest = pin_as_table(latest_changes(changes))
-        self._table.upsert(not_yet_applied(latest, self._table.lookup(latest)))
+        with holding() as hold:
+            latest = hold(latest_changes(changes))
+            self._table.upsert(not_yet_applied(latest, self._table.lookup(latest)))
 
     def lines(self) -> DataFrame:
         """The lines as they stand, in the form of ``move_lines``."""

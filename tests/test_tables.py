@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.sources.tables import KeyedTable, StoredTable, TotalsTable
-from tests.support import rows_of
+from tests.support import output_rows, rows_of
 
 SCHEMA = "key bigint, value bigint"
 
@@ -85,3 +85,16 @@ def test_a_replayed_version_is_not_added_twice(spark, tmp_path):
         totals.add(pairs(spark, batch), version)
         totals.add(pairs(spark, batch), version)
     assert dict(rows_of(totals.read())) == {None: 3, 2: 7, 3: 1}
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spread_spark, tmp_path):
+    table = KeyedTable(spread_spark, str(tmp_path), SCHEMA, ["key"], max_deltas=2, cluster_by=["key"])
+    table.replace(spread_spark.range(400_000).selectExpr("id * 7 % 400000 key", "xxhash64(id) value"))
+    for batch in ({1: 1, 2: 2}, {2: -1, 399_999: 3}, {3: 4}):
+        table.upsert(pairs(spread_spark, batch), delete_where=F.col("value") == -1)
+    assert len(list(tmp_path.glob("*-full"))) == 1
+    assert table.read().count() == 399_999
+
+    found = table.lookup(pairs(spread_spark, dict.fromkeys([1, 2, 3, 399_999], 0)))
+    assert dict(found.collect()) == {1: 1, 3: 4, 399_999: 3}
+    assert 0 < max(output_rows(found, "Scan parquet")) <= 50_000
