@@ -6,58 +6,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import utc_day, utc_hour_start
-from duebook.functions.money import total
-from duebook.operators.frames import pin_as_table
+from duebook.functions.money import MONEY, TOTAL, total
+from duebook.operators.frames import Hold
 from duebook.plans.balances import invoice_lines
 from duebook.plans.lines import posted_lines
 from duebook.sources.books import PARTNER, Books
 from duebook.sources.schemas import TABLES
-from duebook.sources.tables import KeyedTable, schema_of
-from duebook.streaming.runner import LiveResult, start, store_aggregate
+from duebook.sources.tables import KeyedTable, TotalsTable
+from duebook.streaming.runner import LiveResult, for_each_batch, start, store_aggregate
+
+_SUM = TOTAL.simpleString()
 
 
 def daily_postings(books: Books, folder: str, every: str | None = None) -> LiveResult:
     """Totals of the streamed lines per side and UTC day of entry."""
-    keys = ["ledger", "side", "entry_day"]
-    days = (
-        posted_lines(books)
-        .filter("created_at IS NOT NULL")
-        .withColumn("entry_day", utc_day("created_at"))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("line_count"),
-            total("debit").alias("debit"),
-            total("credit").alias("credit"),
-            F.count_if(F.col("date") < F.col("entry_day")).alias("backdated_lines"),
-        )
+    days = TotalsTable(
+        books.spark,
+        f"{folder}/table",
+        keys={"ledger": "string", "side": "string", "entry_day": "date"},
+        sums={"line_count": "bigint", "debit": _SUM, "credit": _SUM, "backdated_lines": "bigint"},
     )
-    return store_aggregate(days, keys, folder, every)
+
+    def update(arrived: Books, batch: int, _: Hold) -> None:
+        entered = (
+            posted_lines(arrived)
+            .filter("created_at IS NOT NULL")
+            .withColumn("entry_day", utc_day("created_at"))
+            .groupBy(*days.keys)
+            .agg(
+                F.count("*").alias("line_count"),
+                total("debit").alias("debit"),
+                total("credit").alias("credit"),
+                F.count_if(F.col("date") < F.col("entry_day")).alias("backdated_lines"),
+            )
+        )
+        days.add(entered, batch)
+
+    return LiveResult(for_each_batch(books, ["move_lines"], update, folder, every), days.read)
 
 
 def credit_alerts(books: Books, folder: str, every: str | None = None, days: int = 7) -> LiveResult:
     """An alert for any ``days`` UTC days in which a customer is invoiced above its limit."""
     limits = books.partners.filter("credit_limit > 0").select(*PARTNER, "credit_limit")
-    windows = (
-        invoice_lines(books)
-        .filter("created_at IS NOT NULL AND partner_id IS NOT NULL")
-        .groupBy(*PARTNER, F.window("created_at", f"{days} days", "1 day"))
-        .agg(F.count("*").alias("line_count"), total("debit").alias("invoiced"))
-        .select(*PARTNER, utc_day("window.start").alias("window_start"), "line_count", "invoiced")
+    windows = TotalsTable(
+        books.spark,
+        f"{folder}/windows",
+        keys={"ledger": "string", "partner_id": "bigint", "first_day": "bigint"},
+        sums={"line_count": "bigint", "invoiced": _SUM},
+        cluster_by=["first_day"],
     )
-
-    # Limits are joined to the sums, not to the lines, so a busy customer is one row per window.
-    def with_limits(sums: DataFrame) -> DataFrame:
-        return sums.join(limits, PARTNER)
-
-    schema = schema_of(with_limits(windows))
+    schema = f"""ledger string, partner_id bigint, window_start date, line_count bigint,
+        invoiced {_SUM}, credit_limit {MONEY.simpleString()}"""
     alerts = KeyedTable(books.spark, f"{folder}/table", schema, [*PARTNER, "window_start"])
 
-    def raise_alerts(sums: DataFrame, batch: int) -> None:
-        above = with_limits(pin_as_table(sums)).filter("invoiced > credit_limit")
-        alerts.upsert(above, version=batch)
+    def update(arrived: Books, batch: int, hold: Hold) -> None:
+        day = F.unix_date(utc_day("created_at")).cast("bigint")
+        invoiced = (
+            invoice_lines(arrived)
+            .filter("created_at IS NOT NULL AND partner_id IS NOT NULL")
+            .withColumn("first_day", F.explode(F.sequence(day - (days - 1), day)))
+            .groupBy(*windows.keys)
+            .agg(F.count("*").alias("line_count"), total("debit").alias("invoiced"))
+        )
+        sums = hold(windows.plus(hold(invoiced), batch))
+        windows.upsert(sums, version=batch)
+        # Limits are joined to the sums, not to the lines, so a busy customer is one row per window.
+        above = sums.join(limits, PARTNER).filter("invoiced > credit_limit")
+        window_start = F.date_from_unix_date(F.col("first_day").cast("int"))
+        alerts.upsert(above.withColumn("window_start", window_start), version=batch)
 
-    writer = windows.writeStream.outputMode("update").foreachBatch(raise_alerts)
-    return LiveResult(start(books.spark, writer, folder, every), alerts.read)
+    return LiveResult(for_each_batch(books, ["move_lines"], update, folder, every), alerts.read)
 
 
 def change_log(books: Books, folder: str, every: str | None = None) -> LiveResult:

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from duebook.changes.merge import STORED_LINE, latest_changes, not_yet_applied
 from duebook.changes.summary import StoredSummary
 from duebook.functions.money import MONEY, TOTAL, is_material, or_zero, total
-from duebook.operators.frames import pin, pin_as_table, stack
+from duebook.operators.frames import Hold, stack
 from duebook.plans import items
 from duebook.plans.lines import posted_lines
 from duebook.plans.rules import RECEIVABLE_BASIC, owed
 from duebook.sources.books import LINE, Books
 from duebook.sources.tables import KeyedTable, TotalsTable
-from duebook.streaming.runner import LiveResult, start
+from duebook.streaming.runner import LiveResult, for_each_batch
 
 
 def receivable_summary(
@@ -35,28 +35,28 @@ def receivable_summary(
     rules = [RECEIVABLE_BASIC]
     summary = StoredSummary(books, f"{folder}/table", width, as_of)
     columns = "ledger string, line_id bigint, partner_id bigint, date date, balance decimal(30,4)"
-    payments = KeyedTable(books.spark, f"{folder}/payments", columns, LINE)
+    payments = KeyedTable(books.spark, f"{folder}/payments", columns, LINE, cluster_by=LINE)
 
     def per_line(*facts: DataFrame) -> DataFrame:
         known = [F.max(name).alias(name) for name in ("partner_id", "date")]
         return stack(facts).groupBy(*LINE).agg(*known, total("balance").alias("balance"))
 
-    def update(lines: DataFrame, batch: int) -> None:
-        arrived = books.replacing(move_lines=lines)
+    def update(arrived: Books, batch: int, hold: Hold) -> None:
         legs = items.payment_legs(arrived, rules).select(
             *LINE, (or_zero("applied") - or_zero("gross")).alias("balance")
         )
         credited = books.reconciliations.selectExpr("ledger", "credit_line_id AS line_id")
+        # Spark can send only the right side of a semi join to the left, so the batch stands there.
+        credited = credited.join(arrived.lines, LINE, "left_semi").distinct()
         owners = [items.payment_lines(arrived, rules), arrived.lines.join(credited, LINE)]
-        news = pin_as_table(per_line(legs, stack(owners).select(*LINE, "partner_id", "date")))
-        old = pin(payments.lookup(news, before=batch))
+        news = hold(per_line(legs, stack(owners).select(*LINE, "partner_id", "date")))
+        old = hold(payments.lookup(news, before=batch))
         new = per_line(old, news)
         payments.upsert(new, version=batch)
         added = stack([items.open_items(arrived, rules), new.filter(is_material("balance"))])
         summary.exchange_items(added, old.filter(is_material("balance")), batch)
 
-    writer = books.table("move_lines").writeStream.foreachBatch(update)
-    return LiveResult(start(books.spark, writer, folder, every), summary.read)
+    return LiveResult(for_each_batch(books, ["move_lines"], update, folder, every), summary.read)
 
 
 def open_balances(books: Books, folder: str, every: str | None = None) -> LiveResult:
@@ -76,6 +76,7 @@ def open_balances(books: Books, folder: str, every: str | None = None) -> LiveRe
         "ledger string, id bigint, change_id bigint, side string, partner_id bigint, "
         f"residual {MONEY.simpleString()}",
         STORED_LINE,
+        cluster_by=STORED_LINE,
     )
 
     def open_shares(lines: DataFrame) -> DataFrame:
@@ -96,13 +97,13 @@ def open_balances(books: Books, folder: str, every: str | None = None) -> LiveRe
         sums = [F.sum("open_lines").alias("open_lines"), total("residual").alias("residual")]
         totals.add(signed.filter("side IS NOT NULL").groupBy(*partner).agg(*sums), version)
 
-    def update(changes: DataFrame, batch: int) -> None:
+    def update(arrived: Books, batch: int, hold: Hold) -> None:
         version = batch + 1
-        latest = pin_as_table(latest_changes(changes))
-        stored = pin(shares.lookup(latest, before=version))
+        latest = hold(latest_changes(arrived.table("line_changes")))
+        stored = hold(shares.lookup(latest, before=version))
         still_open = open_shares(latest.filter("NOT deleted"))
         effective = not_yet_applied(latest.select(*STORED_LINE, "change_id"), stored)
-        new = pin(effective.join(still_open, STORED_LINE, "left"))
+        new = hold(effective.join(still_open, STORED_LINE, "left"))
         shares.upsert(new, version=version)
         move_totals(new, stored.join(new, STORED_LINE, "left_semi"), version)
 
@@ -112,5 +113,4 @@ def open_balances(books: Books, folder: str, every: str | None = None) -> LiveRe
         shares.upsert(opening, version=0)
         move_totals(shares.read(), shares.read(before=0), version=0)
 
-    writer = books.table("line_changes").writeStream.foreachBatch(update)
-    return LiveResult(start(books.spark, writer, folder, every), totals.read)
+    return LiveResult(for_each_batch(books, ["line_changes"], update, folder, every), totals.read)

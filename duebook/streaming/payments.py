@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import MONEY, TOLERANCE, TOTAL, is_material, or_zero, total
-from duebook.operators.frames import pin, pin_as_table, stack
-from duebook.plans.lines import posted_lines
+from duebook.operators.frames import Hold, holding, join_skewed, stack
+from duebook.plans.lines import posted_lines, posted_moves, sided_lines
 from duebook.plans.rules import PAYABLE, RECEIVABLE
-from duebook.sources.books import LINE, Books
+from duebook.sources.books import LINE, MOVE, Books
 from duebook.sources.tables import KeyedTable, TotalsTable, schema_of
-from duebook.streaming.runner import LiveResult, start, store_aggregate
+from duebook.streaming.runner import LiveResult, for_each_batch, start
 
 
 def unapplied_vendor_payments(books: Books, folder: str, every: str | None = None) -> LiveResult:
     """The posted payable lines whose debit and reconciliations do not cancel.
 
-    Both streams feed one sum per line, so no join has to buffer either. ``gross`` stays null
+    Both streams feed one sum per line, so no join has to buffer either. ``move_id`` stays null
     until the line itself has arrived.
     """
-    lines = posted_lines(books, PAYABLE).select(
-        *LINE, "partner_id", or_zero("debit").alias("gross")
+    lines = sided_lines(books, PAYABLE).select(
+        *LINE, "move_id", "partner_id", or_zero("debit").alias("gross")
     )
     applications = books.reconciliations.filter("debit_line_id IS NOT NULL").selectExpr(
         "ledger", "debit_line_id AS line_id", "amount", "true AS is_application"
@@ -32,15 +32,23 @@ def unapplied_vendor_payments(books: Books, folder: str, every: str | None = Non
         stack([lines, applications])
         .groupBy(*LINE)
         .agg(
-            F.max("partner_id").alias("partner_id"),
-            F.max("gross").alias("gross"),
+            *(F.max(name).alias(name) for name in ("move_id", "partner_id", "gross")),
             total("amount").alias("applied"),
             F.count("is_application").alias("applications"),
         )
         .withColumn("balance", (F.col("applied") - F.col("gross")).cast(TOTAL))
     )
-    done_or_unseen = F.col("gross").isNull() | ~is_material("balance")
-    return store_aggregate(netted, LINE, folder, every, delete_where=done_or_unseen)
+    listed = KeyedTable(books.spark, f"{folder}/table", schema_of(netted.drop("move_id")), LINE)
+
+    def update(changed: DataFrame, batch: int) -> None:
+        with holding() as hold:
+            # A join runs in the session of its left side. That of a stateful query lacks adaptive
+            # execution, and would leave all lines of a large move to one task.
+            posted = posted_moves(books).join(hold(changed), MOVE)
+            listed.upsert(posted, ~is_material("balance"), version=batch)
+
+    writer = netted.writeStream.outputMode("update").foreachBatch(update)
+    return LiveResult(start(books.spark, writer, folder, every), listed.read)
 
 
 def unmatched_receipts(
@@ -50,40 +58,49 @@ def unmatched_receipts(
 
     An alert is stored as soon as its receipt arrives and withdrawn when timely reconciliations
     cover it. While the streams run, act only on alerts whose ``deadline`` has passed.
+
+    A join of the two streams would keep all reconciliations of a receipt in one task. So they are
+    stored by the time at which they were made, beside a row without one for the receipt itself.
     """
     labels = {"partner_id": "bigint", "created_at": "timestamp", "credit": MONEY.simpleString()}
+    facts = TotalsTable(
+        books.spark,
+        f"{folder}/facts",
+        keys={"ledger": "string", "line_id": "bigint", "matched_at": "timestamp"},
+        labels=labels,
+        sums={"amount": TOTAL.simpleString()},
+        cluster_by=LINE,
+    )
     # Counted in microseconds, since an interval of days would follow the session's clock changes.
     deadline = F.timestamp_micros(F.unix_micros("created_at") + grace // timedelta(microseconds=1))
-    receipts = (
-        posted_lines(books, RECEIVABLE)
-        .filter("credit > 0 AND created_at IS NOT NULL")
-        .select(*LINE, *labels)
-    )
-    applications = books.reconciliations.selectExpr(
-        "ledger", "credit_line_id AS line_id", "created_at AS matched_at", "amount"
-    )
-    timely = receipts.join(applications, LINE).filter(
-        F.col("matched_at").between(F.col("created_at"), deadline)
-    )
 
-    def judged(sums: DataFrame) -> DataFrame:
+    def judged(known: DataFrame) -> DataFrame:
+        receipts = known.filter("matched_at IS NULL").select(*LINE, *labels)
+        in_time = F.when(F.col("matched_at").between(F.col("created_at"), deadline), F.col("amount"))
         unapplied = (F.col("credit") - F.col("applied_in_time")).cast(TOTAL)
-        return sums.withColumns({"unapplied": unapplied, "deadline": deadline}).drop("credit")
+        return (
+            join_skewed(known.drop(*labels), receipts, LINE)
+            .groupBy(*LINE, *labels)
+            .agg(total(in_time).alias("applied_in_time"))
+            .withColumns({"unapplied": unapplied, "deadline": deadline})
+            .drop("credit")
+        )
 
-    applied = TotalsTable(
-        books.spark,
-        f"{folder}/receipts",
-        keys={"ledger": "string", "line_id": "bigint"},
-        labels=labels,
-        sums={"applied_in_time": TOTAL.simpleString()},
-    )
-    alerts = KeyedTable(books.spark, f"{folder}/table", schema_of(judged(applied.read())), LINE)
+    alerts = KeyedTable(books.spark, f"{folder}/table", schema_of(judged(facts.read())), LINE)
 
-    def update(news: DataFrame, batch: int) -> None:
-        increments = news.groupBy(*LINE, *labels).agg(total("amount").alias("applied_in_time"))
-        sums = pin(applied.plus(pin_as_table(increments), batch))
-        applied.upsert(sums, version=batch)
-        alerts.upsert(judged(sums), F.col("unapplied") <= TOLERANCE, version=batch)
+    def update(arrived: Books, batch: int, hold: Hold) -> None:
+        receipts = posted_lines(arrived, RECEIVABLE).filter("credit > 0 AND created_at IS NOT NULL")
+        applications = arrived.reconciliations.selectExpr(
+            "ledger", "credit_line_id AS line_id", "created_at AS matched_at", "amount"
+        ).dropna(subset=["line_id", "matched_at"])
+        news = hold(
+            stack([receipts.select(*LINE, *labels), applications])
+            .groupBy(*facts.keys, *labels)
+            .agg(total("amount").alias("amount"))
+        )
+        facts.upsert(facts.plus(news, batch), version=batch)
+        touched = hold(facts.lookup(news.select(*LINE), before=batch + 1))
+        alerts.upsert(judged(touched), F.col("unapplied") <= TOLERANCE, version=batch)
 
-    writer = stack([receipts, timely]).writeStream.foreachBatch(update)
-    return LiveResult(start(books.spark, writer, folder, every), alerts.read)
+    query = for_each_batch(books, ["move_lines", "reconciliations"], update, folder, every)
+    return LiveResult(query, alerts.read)

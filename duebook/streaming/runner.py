@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from duebook.operators.frames import Hold, holding, stack
 from duebook.sources.books import Books
 from duebook.sources.schemas import TABLES
 from duebook.sources.tables import KeyedTable, schema_of
@@ -68,17 +70,42 @@ def start(
         spark.conf.unset(_STATE_STORE_SETTING)
 
 
-def store_aggregate(
-    aggregate: DataFrame,
-    keys: Sequence[str],
+def for_each_batch(
+    books: Books,
+    streamed: Sequence[str],
+    update: Callable[[Books, int, Hold], None],
     folder: str,
     every: str | None,
-    delete_where: Column | None = None,
+) -> StreamingQuery:
+    """Start a query that calls ``update`` with books whose ``streamed`` tables hold one batch.
+
+    ``update`` also gets the batch's number, and a way to hold rows until it returns. The batch is
+    read once, without its free text. Since the query itself has no state, its joins run under
+    adaptive execution, which splits a move or line that holds much of a batch over many tasks.
+    """
+    tables = {name: books.table(name) for name in streamed}
+    arrivals = stack(rows.withColumn("_table", F.lit(name)) for name, rows in tables.items())
+
+    def run(rows: DataFrame, batch: int) -> None:
+        with holding() as hold:
+            rows = hold(rows)
+            arrived = {
+                name: rows.filter(F.col("_table") == name).select(*table.columns)
+                for name, table in tables.items()
+            }
+            update(books.replacing(**arrived), batch, hold)
+
+    writer = arrivals.withColumn("ref", F.expr("string(NULL)")).writeStream.foreachBatch(run)
+    return start(books.spark, writer, folder, every)
+
+
+def store_aggregate(
+    aggregate: DataFrame, keys: Sequence[str], folder: str, every: str | None
 ) -> LiveResult:
     """Mirror a streaming aggregate in a stored table, writing only what each batch changes."""
     spark = aggregate.sparkSession
     table = KeyedTable(spark, f"{folder}/table", schema_of(aggregate), keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch: table.upsert(changed, delete_where, version=batch)
+        lambda changed, batch: table.upsert(changed, version=batch)
     )
     return LiveResult(start(spark, writer, folder, every), table.read)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,12 +11,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook import catalog
-from duebook.sources.tables import KeyedTable
-from duebook.streaming import activity, jobs, payments
+from duebook.period import CLOSE_DATE
+from duebook.session import shared_folder
+from duebook.sources.tables import KeyedTable, TotalsTable
+from duebook.streaming import balances, jobs, payments
 from duebook.streaming.runner import streaming_books
 from tests import unruly, worked_example
 from tests.support import arrow_table, assert_same_rows, rows_of, run_sql
 
+ENTERED = datetime(2024, 6, 1, tzinfo=UTC)
 STREAMED = {
     jobs.stream_receivable_summary: ["move_lines"],
     jobs.stream_open_balances: ["line_changes"],
@@ -23,6 +27,7 @@ STREAMED = {
     jobs.stream_unmatched_receipts: ["move_lines", "reconciliations"],
     jobs.stream_daily_postings: ["move_lines"],
     jobs.stream_credit_alerts: ["move_lines"],
+    jobs.stream_change_activity: ["line_changes"],
 }
 
 
@@ -82,23 +87,73 @@ def test_delivering_the_feed_again_adds_nothing_to_the_log(spread_spark, unruly_
     assert_same_rows(hours, run_sql(unruly_dir, catalog.check_sql(jobs.stream_change_activity)))
 
 
-def test_a_small_batch_does_not_shuffle_the_static_tables(spark, samples, tmp_path, capsys):
+def plan_of_first_batch(job, session, inbox, monkeypatch, capsys, stored_by=(TotalsTable, "add")):
+    """The final plan of the rows that a job stores for its first batch."""
+
+    def explain(table, rows, *arguments, **named):
+        rows.collect()
+        rows.explain()
+
+    monkeypatch.setattr(*stored_by, explain)
+    job(session, inbox.path)
+    return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
+def test_a_small_batch_does_not_shuffle_the_static_tables(
+    spark, samples, tmp_path, monkeypatch, capsys
+):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
     tables = worked_example.tables()
     inbox = Inbox(tmp_path / "in", tables, ["move_lines"])
     inbox.deliver("moves", pq.read_table(samples / "sf0.1/moves.parquet").to_pylist())
-    inbox.deliver("move_lines", tables["move_lines"])
-    books = streaming_books(session, inbox.path, "move_lines")
-    live = activity.daily_postings(books, str(tmp_path / "out"))
-    live.final()
-    live.query.explain()
-    plan = capsys.readouterr().out
+    inbox.deliver("move_lines", [{**line, "created_at": ENTERED} for line in tables["move_lines"]])
+    plan = plan_of_first_batch(jobs.stream_daily_postings, session, inbox, monkeypatch, capsys)
     assert plan.count("BroadcastHashJoin") == 2
     # What is shuffled: the daily sums by side, and the accounts by id.
     assert re.findall(r"Exchange hashpartitioning\(ledger#\d+, (\w+)", plan) == ["side", "id"]
 
 
+@pytest.mark.parametrize(
+    "job, stored_by",
+    [
+        (jobs.stream_daily_postings, (TotalsTable, "add")),
+        (jobs.stream_payment_netting, (KeyedTable, "upsert")),
+    ],
+)
+def test_a_move_with_a_third_of_the_lines_is_spread_over_tasks(
+    spark, tmp_path, monkeypatch, capsys, job, stored_by
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    tables = worked_example.tables()
+    tables["moves"] = [{"id": number, "state": "posted"} for number in range(9000)]
+    inbox = Inbox(tmp_path / "in", tables, ["move_lines"])
+    line = {"account_id": 20, "created_at": ENTERED}
+    lines = [{**line, "id": n, "debit": n, "move_id": n if n % 3 else 0} for n in range(9000)]
+    for part in range(4):
+        inbox.deliver("move_lines", lines[part::4])
+    assert "skew=true" in plan_of_first_batch(job, session, inbox, monkeypatch, capsys, stored_by)
+
+
+def test_batches_are_read_once_and_leave_nothing_behind(spark, tmp_path):
+    tables = worked_example.tables()
+    inbox = Inbox(tmp_path / "in", tables, ["move_lines"])
+    for part in range(3):
+        inbox.deliver("move_lines", tables["move_lines"][part::3])
+    scratch, context = Path(shared_folder(spark).removeprefix("file:")), spark.sparkContext
+    before = set(scratch.rglob("*")), len(context._jsc.getPersistentRDDs())
+    books = streaming_books(spark, inbox.path, "move_lines", files_per_batch=1)
+    live = balances.receivable_summary(books, str(tmp_path / "out"), 30, CLOSE_DATE)
+    live.final()
+    assert sorted(batch.numInputRows for batch in live.query.recentProgress) == [10, 11, 11]
+    assert set(scratch.rglob("*")) <= before[0]
+    assert len(context._jsc.getPersistentRDDs()) <= before[1]
+
+
 def test_a_running_query_lists_a_payment_until_it_is_fully_applied(spread_spark, tmp_path):
     tables = worked_example.tables()
     streamed = ["move_lines", "reconciliations"]
