@@ -1,179 +1,147 @@
 """Splitting lump-sum receipts into the open debts that add up to them exactly.
 
-Subset sum has no efficient general solution, and among hundreds of debts almost any amount is some
-meaningless sum. So the search goes by strength of evidence, each step on what is still unmatched:
+Among hundreds of debts, almost any amount is some meaningless sum. So only sets that a customer has
+a reason to pay together count. The rules are the same for five debts as for five million, and each
+works on what those before it have left:
 
 ``quoted``
-    The open documents that the payment text names add up to the receipt, however many and however
-    old they are; or some of them do, if they are fewer than ``stretch``.
+    All open documents that the payment text names, or all of them but one.
 ``equal``
-    One debt of the customer, of any age, has the receipt's amount.
-``combined``
-    Some combination of debts near the receipt in the customer's timeline adds up to it. For a
-    customer with up to ``stretch`` open lines, every combination is tried. A longer timeline is
-    searched from end to end in overlapping stretches, which finds every set that lies, together
-    with its receipt, within half a stretch.
-
-No receipt is left out of the result. One without a match is ``impossible`` if no set of the debts
-that are left adds up to it, ``undecided`` if its timeline was too long to rule that out, and
-``no_customer`` if it names no partner.
+    One debt, of any age.
+``due_month``
+    All debts that fall due in one month.
+``run``
+    An unbroken run of debts in posting order, which begins with the oldest or ends with the last
+    one before the receipt. A run that overlaps one which ends no later is ambiguous and left alone.
+
+Every receipt is in the result: as ``no_match`` if no rule explains it, and as ``no_customer`` if it
+names no partner.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.money import MONEY
+from duebook.functions.dates import month_number
+from duebook.functions.money import or_zero
 from duebook.functions.text import quotable_number, quoted_numbers
-from duebook.matching import subset_sums
 from duebook.matching.open_amounts import receipts_and_debts
-from duebook.operators.frames import join_skewed, pin, pin_as_table, stack
-from duebook.operators.running import Over, row_number, running_sum, with_running
+from duebook.operators.frames import join_skewed, pin_as_table, stack
+from duebook.operators.running import Over, nearest, row_number, running_sum, with_running
 from duebook.sources.books import LINE, PARTNER, Books
 
-# The solver travels with the task, so executors need numpy but not this package.
-cloudpickle.register_pickle_by_value(subset_sums)
-
 _RECEIPT = ["ledger", "receipt_line_id"]
-_MATCH = [*_RECEIPT, "debt_line_id", "amount"]
-_LONGEST_STRETCH = 48
+_MATCH = [*_RECEIPT, "line_id AS debt_line_id", "open_amount AS amount"]
 
 
-def split_lump_sums(books: Books, stretch: int = 32) -> DataFrame:
+def split_lump_sums(books: Books) -> DataFrame:
     """One row per receipt and debt that it pays, or a row without a debt, with the ``outcome``.
 
     The debts' open ``amount`` adds up to ``receipt_open``, and no debt appears twice.
     """
-    if not 4 <= stretch <= _LONGEST_STRETCH:
-        raise ValueError(f"a stretch must hold 4 to {_LONGEST_STRETCH} lines, got {stretch}")
-    needed = [*LINE, "partner_id", "date", "is_receipt", "open_amount", "ref", "move_name"]
-    all_lines = pin_as_table(receipts_and_debts(books).select(*needed))
-    lines = all_lines.filter("partner_id IS NOT NULL")
-    quoted = pin(_quoted(lines, stretch))
-    unquoted = _unmatched(lines.drop("ref", "move_name"), quoted)
-    equal = pin(_equal(unquoted))
-    timeline = pin(
-        with_running(
-            _unmatched(unquoted, equal),
-            PARTNER,
-            ["date", "is_receipt", "line_id"],
-            place=row_number(),
-            length=running_sum(F.lit(1), Over.ALL),
-        )
-    )
-    within = pin(_combined(timeline, stretch, shift=0))
-    long_timelines = _unmatched(timeline.filter(F.col("length") > stretch), within)
-    across = _combined(long_timelines, stretch, shift=stretch // 2)
-    found = {"quoted": quoted, "equal": equal, "combined": within.unionByName(across)}
-    matches = stack(rows.withColumn("outcome", F.lit(outcome)) for outcome, rows in found.items())
-    unmatched = (
-        F.when(F.col("partner_id").isNull(), "no_customer")
-        .when(F.col("length") > stretch, "undecided")
-        .otherwise("impossible")
-    )
+    facts = ["partner_id", "date", "date_maturity", "is_receipt", "open_amount", "ref", "move_name"]
+    all_lines = pin_as_table(receipts_and_debts(books).select(*LINE, *facts))
+    rules = {
+        "quoted": _quoted,
+        "equal": lambda lines: _whole_bundles(lines, F.col("line_id")),
+        "due_month": lambda lines: _whole_bundles(lines, month_number("date_maturity")),
+        "run": _runs,
+    }
+    left, matches = all_lines.filter("partner_id IS NOT NULL"), []
+    for outcome, rule in rules.items():
+        found = pin_as_table(rule(left).selectExpr(*_MATCH))
+        matches.append(found.withColumn("outcome", F.lit(outcome)))
+        used = found.selectExpr("ledger", "explode(array(receipt_line_id, debt_line_id)) AS line_id")
+        left = left.join(used.distinct(), LINE, "left_anti")
+    unmatched = F.when(F.col("partner_id").isNull(), "no_customer").otherwise("no_match")
     return (
         all_lines.filter("is_receipt")
-        .join(timeline.select(*LINE, "length"), LINE, "left")
         .withColumnsRenamed({"line_id": "receipt_line_id", "open_amount": "receipt_open"})
-        .join(matches, _RECEIPT, "left")
+        .join(stack(matches), _RECEIPT, "left")
         .withColumn("outcome", F.coalesce("outcome", unmatched))
         .select(*_RECEIPT, "partner_id", "receipt_open", "debt_line_id", "amount", "outcome")
     )
 
 
-def _unmatched(lines: DataFrame, matches: DataFrame) -> DataFrame:
-    used = matches.selectExpr("ledger", "explode(array(receipt_line_id, debt_line_id)) AS line_id")
-    return lines.join(used, LINE, "left_anti")
-
-
-def _quoted(lines: DataFrame, stretch: int) -> DataFrame:
+def _quoted(lines: DataFrame) -> DataFrame:
     """Where several receipts could each settle a document, it goes to the one entered first."""
     document = [*PARTNER, "number"]
-    debts = lines.filter("NOT is_receipt").select(
-        *PARTNER,
-        quotable_number(F.col("move_name")).alias("number"),
-        F.col("line_id").alias("debt_line_id"),
-        F.col("open_amount").alias("amount"),
-    )
+    debts = lines.filter("NOT is_receipt").withColumn("number", quotable_number(F.col("move_name")))
     quotes = lines.filter("is_receipt").withColumn("number", F.explode(quoted_numbers("ref")))
-    totals = debts.groupBy(*document).agg(F.sum("amount").alias("amount"))
-    quotes = join_skewed(quotes, totals, document).withColumnRenamed("line_id", "receipt_line_id")
-    named = (
-        _grouped_for_search(quotes, *PARTNER, "receipt_line_id", "open_amount")
+    totals = debts.groupBy(*document).agg(F.sum("open_amount").alias("amount"))
+    left_out = "array_max(filter(documents, named -> named.amount = quoted - open_amount).number)"
+    claims = pin_as_table(
+        join_skewed(quotes, totals, document)
+        .groupBy(*PARTNER, F.col("line_id").alias("receipt_line_id"), "open_amount")
         .agg(
             F.sum("amount").alias("quoted"),
-            F.sort_array(F.collect_list(F.struct("number", "amount"))).alias("documents"),
+            F.collect_list(F.struct("number", "amount")).alias("documents"),
         )
-        .filter(f"quoted = open_amount OR quoted > open_amount AND size(documents) < {stretch}")
-    )
-    choice = F.expr("if(quoted = open_amount, array(), documents.amount) || array(-open_amount)")
-    claims = pin(
-        named.withColumn("payers", _payers(choice))
-        .select("*", F.posexplode("documents.number").alias("place", "number"))
-        .filter("quoted = open_amount OR get(payers, place) >= 0")
+        .withColumn("left_out", F.expr(left_out))
+        .withColumn("number", F.explode("documents.number"))
+        .filter("quoted = open_amount OR number != left_out")
         .select(*PARTNER, "receipt_line_id", "number")
     )
     first_claims = claims.groupBy(*document).agg(F.min("receipt_line_id").alias("receipt_line_id"))
     lost_claims = claims.join(first_claims, [*document, "receipt_line_id"], "left_anti")
-    return claims.join(lost_claims, _RECEIPT, "left_anti").join(debts, document).select(*_MATCH)
+    return claims.join(lost_claims, _RECEIPT, "left_anti").join(debts, document)
 
 
-def _equal(lines: DataFrame) -> DataFrame:
-    """A customer's nth receipt of an amount takes its nth debt of that amount."""
-    same_amount = [*PARTNER, "open_amount"]
-    return (
-        with_running(lines, [*same_amount, "is_receipt"], ["date", "line_id"], turn=row_number())
-        .groupBy(*PARTNER, F.col("open_amount").alias("amount"), "turn")
+def _whole_bundles(lines: DataFrame, bundle: Column) -> DataFrame:
+    """A customer's nth receipt of an amount takes its nth ``bundle`` of debts of that amount."""
+    key = F.when(F.col("is_receipt"), F.col("line_id")).otherwise(bundle)
+    bundled = lines.withColumn("bundle", key).filter("bundle IS NOT NULL")
+    totals = bundled.groupBy(*PARTNER, "is_receipt", "bundle").agg(
+        F.sum("open_amount").alias("total"), F.min("date").alias("date")
+    )
+    pairs = (
+        with_running(totals, [*PARTNER, "total", "is_receipt"], ["date", "bundle"], turn=row_number())
+        .groupBy(*PARTNER, "total", "turn")
         .agg(
-            F.expr("max(if(is_receipt, line_id, NULL))").alias("receipt_line_id"),
-            F.expr("max(if(is_receipt, NULL, line_id))").alias("debt_line_id"),
+            F.expr("max(if(is_receipt, bundle, NULL))").alias("receipt_line_id"),
+            F.expr("max(if(is_receipt, NULL, bundle))").alias("bundle"),
         )
-        .dropna(subset=["receipt_line_id", "debt_line_id"])
-        .select(*_MATCH)
+        .filter("receipt_line_id IS NOT NULL")
     )
+    return join_skewed(bundled.filter("NOT is_receipt"), pairs, [*PARTNER, "bundle"])
 
 
-def _combined(timeline: DataFrame, stretch: int, shift: int) -> DataFrame:
-    number = F.floor((F.col("place") - 1 + shift) / stretch)
-    entry = F.expr("struct(place, line_id, if(is_receipt, -open_amount, open_amount) AS amount)")
-    return (
-        _grouped_for_search(timeline.withColumn("stretch", number), *PARTNER, "stretch")
-        .agg(
-            F.sort_array(F.collect_list(entry)).alias("entries"),
-            F.count_if("is_receipt").alias("receipts"),
-        )
-        .filter("receipts > 0 AND size(entries) - receipts > 1")
-        .select("*", F.posexplode(_payers(F.col("entries.amount"))).alias("debt", "payer"))
-        .filter("payer >= 0")
+def _runs(lines: DataFrame) -> DataFrame:
+    """With a customer's debts laid end to end, a run reaches from one border to another."""
+    owed = running_sum(F.when(~F.col("is_receipt"), F.col("open_amount")).otherwise(0))
+    timeline = with_running(
+        lines.select(*LINE, "partner_id", "date", "is_receipt", "open_amount"),
+        PARTNER,
+        ["date", "is_receipt", "line_id"],
+        upto=owed,
+    )
+    timeline = pin_as_table(timeline)
+    debts = timeline.filter("NOT is_receipt").select(*LINE, "partner_id", "open_amount", "upto")
+    # One end of each kind of run is a border by definition; the other has to be one too.
+    claims = (
+        timeline.filter("is_receipt")
         .selectExpr(
-            "ledger",
-            "entries[payer].line_id AS receipt_line_id",
-            "entries[debt].line_id AS debt_line_id",
-            "entries[debt].amount AS amount",
+            *PARTNER,
+            "line_id AS receipt_line_id",
+            "open_amount AS paid",
+            """inline(array(struct(open_amount AS upto, open_amount AS border),
+                            struct(upto AS upto, upto - open_amount AS border)))""",
         )
+        .join(debts.selectExpr(*PARTNER, "upto AS border"), [*PARTNER, "border"], "left_semi")
+        .groupBy(*PARTNER, "receipt_line_id", "paid")
+        .agg(F.min("upto").alias("upto"))
     )
-
-
-def _grouped_for_search(rows: DataFrame, *keys: str) -> GroupedData:
-    """The search takes much time for few bytes, so Spark must not merge its partitions by size."""
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks, *keys).groupBy(*keys)
-
-
-def _payers(amounts: Column) -> Column:
-    """:func:`subset_sums.assign_debts` on an array of money, in units of its last decimal."""
-    solve, unit = subset_sums.assign_debts, 10**MONEY.scale
-
-    def in_units(money: np.ndarray) -> np.ndarray:
-        whole = [int(amount * unit) for amount in money]
-        return np.array(whole, dtype=np.int64 if max(map(abs, whole)) < 2**62 else object)
-
-    @F.pandas_udf("array<int>")
-    def payers(arrays: pd.Series) -> pd.Series:
-        return arrays.map(lambda money: solve(in_units(money)))
-
-    return payers(amounts)
+    is_claim = F.col("paid").isNotNull()
+    claim = F.struct("receipt_line_id", (F.col("upto") - F.col("paid")).alias("start"))
+    swept = with_running(
+        stack([debts, claims]),
+        PARTNER,
+        ["upto", "receipt_line_id"],
+        claim=nearest(F.when(is_claim, claim), Over.AFTER),
+        claimed_upto=nearest(F.when(is_claim, F.col("upto")), Over.BEFORE),
+    )
+    start = F.col("claim.start")
+    return swept.filter(
+        ~is_claim & (F.col("upto") > start) & (or_zero("claimed_upto") <= start)
+    ).withColumn("receipt_line_id", F.col("claim.receipt_line_id"))

@@ -1,47 +1,12 @@
-"""Lump-sum matching: every match is exact, and nothing findable is left over."""
+"""Lump-sum matching: every match is exact, and the rules find the same sets at any size."""
 
 from __future__ import annotations
 
-import itertools
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
-import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
-from duebook import Books
 from duebook.matching.jobs import receipt_subset_matching
-from duebook.matching.lump_sums import split_lump_sums
-from duebook.matching.subset_sums import assign_debts, smallest_subset
-from tests.support import query, write_tables
-
-
-def fewest_that_add_up(amounts, target):
-    sizes = range(1, len(amounts) + 1)
-    return next((n for n in sizes if target in map(sum, itertools.combinations(amounts, n))), 0)
-
-
-@settings(deadline=None, database=None)
-@given(
-    st.lists(st.integers(1, 25), max_size=10),
-    st.integers(1, 80),
-    st.sampled_from([np.int64, object]),
-)
-def test_smallest_subset_agrees_with_brute_force(amounts, target, kind):
-    found = smallest_subset(np.array(amounts, dtype=kind), target)
-    assert len(found) == fewest_that_add_up(amounts, target)
-    assert not found or sum(amounts[index] for index in found) == target
-
-
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(-40, 20).filter(bool), max_size=12))
-def test_no_receipt_is_left_that_the_free_debts_could_cover(amounts):
-    payer = assign_debts(np.array(amounts, dtype=np.int64))
-    free = [amount for amount, by in zip(amounts, payer) if amount > 0 and by < 0]
-    for receipt, amount in enumerate(amounts):
-        taken = [debt for debt, by in zip(amounts, payer) if by == receipt]
-        assert sum(taken) == -amount if taken else not fewest_that_add_up(free, -amount)
+from tests.support import query, records, write_tables
 
 
 def check_matches(spark, data_dir):
@@ -63,58 +28,58 @@ def check_matches(spark, data_dir):
     for receipt, amount in paid.items():
         assert left.pop(receipt) == -amount
 
-    open_lines = Counter((line["ledger"], line["partner_id"]) for line in lines)
-    leftovers = defaultdict(list)
-    for (ledger, partner, _), amount in left.items():
-        if partner is not None and open_lines[ledger, partner] <= 16:
-            leftovers[ledger, partner].append(amount)
-    for amounts in leftovers.values():
-        debts = [amount for amount in amounts if amount > 0]
-        assert not any(fewest_that_add_up(debts, -amount) for amount in amounts if amount < 0)
-    return {row.outcome for row in rows}
+    leftovers = {(*line[:2], amount) for line, amount in left.items() if line[1] is not None}
+    assert not any((ledger, partner, -amount) in leftovers for ledger, partner, amount in leftovers)
+    return rows
 
 
 def test_on_sample_ledgers(spark, samples):
-    outcomes = check_matches(spark, samples / "sf0.01")
-    assert outcomes == {"quoted", "equal", "combined", "impossible", "undecided", "no_customer"}
+    outcomes = {row.outcome for row in check_matches(spark, samples / "sf0.01")}
+    assert outcomes == {"quoted", "equal", "due_month", "run", "no_match", "no_customer"}
 
 
 def test_on_unruly_ledgers(spread_spark, unruly_dir):
-    assert check_matches(spread_spark, unruly_dir) >= {"equal", "combined"}
+    assert "equal" in {row.outcome for row in check_matches(spread_spark, unruly_dir)}
 
 
-def test_sets_are_found_all_along_a_long_timeline(spark, tmp_path):
-    def line(number, day, residual, ref=None):
-        same = {"move_id": number, "account_id": 1, "partner_id": 1, "ref": ref}
-        return {
-            **same,
-            "id": number,
-            "date": date(2024, 1, 1) + timedelta(day),
-            "amount_residual": residual,
-        }
-
-    # The debts are powers of two, so exactly one set adds up to each receipt.
+def test_the_same_sets_are_found_however_many_other_debts_a_customer_has(spread_spark, tmp_path):
+    # The debts are powers of two, so exactly one set adds up to each receipt. Other debts lie
+    # between them, and are larger than all of them together.
     planted = {
-        100: (0, 20, 39),
-        101: (1,),
-        102: (8, 9, 10),
-        103: (17, 19),
-        104: (24, 25),
-        105: (36, 37),
-        106: (2, 30),
+        100: ("quoted", {2, 9}, "for inv/2 and INV/9"),
+        101: ("quoted", {3, 10}, "INV/3 INV/4 INV/10"),
+        102: ("equal", {4}, None),
+        103: ("due_month", {5, 8}, None),
+        104: ("run", {0, 1}, None),
+        105: ("run", {11, 12, 13}, None),
+        106: ("no_match", {6, 7}, None),
     }
-    texts = {100: "for inv/0, INV/20 and INV/39", 106: "INV/2 INV/3 INV/15 INV/30"}
-    lines = [line(number, number, 2**number) for number in range(40)]
-    for number, debts in planted.items():
-        day = 60 if number == 101 else debts[-1]
-        lines.append(line(number, day, -sum(2**debt for debt in debts), texts.get(number)))
+    first = date(2024, 1, 1)
+    lines = []
+    for others in (5, 33, 5000):
+        due = {5: "2024-09-01", 8: "2024-09-30"}
+        rows = [(n, first + timedelta(2 * n), due.get(n), 2**n, None) for n in range(14)]
+        rows += [(1000 + n, first + timedelta(13), None, 2**14 + n, None) for n in range(others)]
+        rows += [
+            (n, first + timedelta(40), None, -sum(2**debt for debt in debts), text)
+            for n, (_, debts, text) in planted.items()
+        ]
+        lines += records(
+            "ledger account_id partner_id move_id id date date_maturity amount_residual ref",
+            *((f"with {others}", 1, 1, row[0], *row) for row in rows),
+        )
+    ledgers = {line["ledger"] for line in lines}
     data_dir = write_tables(
         tmp_path,
-        accounts=[{"id": 1, "internal_type": "receivable"}],
-        moves=[{"id": row["id"], "name": f"INV/{row['id']}", "state": "posted"} for row in lines],
+        accounts=[{"ledger": ledger, "id": 1, "internal_type": "receivable"} for ledger in ledgers],
+        moves=[{**line, "name": f"INV/{line['id']}", "state": "posted"} for line in lines],
         move_lines=lines,
     )
-    matches = split_lump_sums(Books.from_folder(spark, data_dir), stretch=8).collect()
-    assert sorted((match.receipt_line_id, match.debt_line_id) for match in matches) == [
-        (receipt, debt) for receipt, debts in planted.items() for debt in debts
-    ]
+    found = defaultdict(set)
+    for row in check_matches(spread_spark, data_dir):
+        found[row.ledger, row.receipt_line_id, row.outcome].add(row.debt_line_id)
+    assert found == {
+        (ledger, receipt, outcome): {None} if outcome == "no_match" else debts
+        for ledger in ledgers
+        for receipt, (outcome, debts, _) in planted.items()
+    }
