@@ -18,23 +18,23 @@ from duebook.plans.lines import with_end, with_side
 from duebook.plans.rules import RECEIVABLE
 from duebook.sources.books import MOVE, Books
 
-# Weeks past due beyond these bounds, and so implausible due dates, count as the bound.
-_AGES = range(-26, 53)
-# How many weeks of history give the pace at which new invoices turn into cash.
-_PACE_WEEKS = 26
+# Ages share a settlement rate in bands: single weeks near the due date, and widening in proportion
+# beyond about this many weeks, where history is thin.
+_FINE_AGES = 16
 
 
-def weekly_receipts(books: Books, as_of: date, weeks: int) -> DataFrame:
+def weekly_receipts(books: Books, as_of: date, weeks: int, half_life: float = 13) -> DataFrame:
     """The cash expected per ledger in each of the ``weeks`` weeks after ``as_of``.
 
     ``from_open_invoices`` runs today's unpaid amounts through the ledger's own history of how much
     of what was so many weeks past due got settled within a week. ``from_new_invoices`` is what
-    invoices not yet issued will bring at the recent pace. Both leave out the part that is usually
-    settled by credit note instead of in cash.
+    invoices not yet issued will bring at the pace of all history, in which a week counts half as
+    much as the one ``half_life`` weeks after it. Both leave out the part that is usually settled by
+    credit note instead of in cash.
     """
     moves = pin(_weekly_movements(books, as_of))
     expected = (
-        stack([_from_open_invoices(moves, weeks), _from_new_invoices(moves, weeks)])
+        stack([_from_open_invoices(moves, weeks), _from_new_invoices(moves, weeks, half_life)])
         .groupBy("ledger", "week")
         .agg(F.sum("open").alias("open"), F.sum("new").alias("new"))
     )
@@ -64,7 +64,7 @@ def _weekly_movements(books: Books, as_of: date) -> DataFrame:
         return F.ceil(F.datediff(day, F.lit(as_of)) / 7).cast("int")
 
     issued = week_of("date")
-    due = F.least(F.greatest(week_of("date_maturity"), issued), issued - _AGES[0])
+    due = F.greatest(week_of("date_maturity"), issued)
     # What has been paid enters when a span begins and leaves when it ends; the net is the payment.
     return (
         unpaid_spans(books)
@@ -115,13 +115,15 @@ def _settlement_rates(moves: DataFrame) -> DataFrame:
     return weekly.groupBy("ledger", _age(F.col("each_week")).alias("age")).agg(rate.alias("rate"))
 
 
-def _from_new_invoices(moves: DataFrame, weeks: int) -> DataFrame:
-    """Week ``k`` gets the weekly average of what was settled under ``k`` weeks after issue."""
-    history = F.least(1 - F.min("issued").over(Window.partitionBy("ledger")), F.lit(_PACE_WEEKS))
-    lag = F.col("week") - F.col("issued")
+def _from_new_invoices(moves: DataFrame, weeks: int, half_life: float) -> DataFrame:
+    """Week ``k`` gets the weighted weekly mean of what was settled under ``k`` weeks after issue."""
+    fading, lag = 0.5 ** (1 / half_life), F.col("week") - F.col("issued")
+    # The weeks in which a settlement with this lag could have been seen, and their total weight.
+    history = 1 - F.min("issued").over(Window.partitionBy("ledger")) - lag
+    weight = F.pow(fading, -F.col("week")) * (1 - fading) / (1 - F.pow(fading, history))
     return (
-        moves.withColumn("new", F.col("settled") / history)
-        .filter((F.col("week") > -_PACE_WEEKS) & (lag < weeks))
+        moves.withColumn("new", F.col("settled") * weight)
+        .filter(lag < weeks)
         .select("ledger", F.explode(F.sequence(lag + 1, F.lit(weeks))).alias("week"), "new")
     )
 
@@ -136,4 +138,4 @@ def _cash_shares(books: Books, as_of: date) -> DataFrame:
 
 
 def _age(week: Column) -> Column:
-    return F.least(week - F.col("due"), F.lit(_AGES[-1]))
+    return F.round(_FINE_AGES * F.asinh((week - F.col("due")) / _FINE_AGES)).cast("int")

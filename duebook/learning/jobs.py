@@ -41,10 +41,14 @@ def learned_receipt_matching(
 
 
 def weekly_receipts_forecast(
-    spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE, weeks: int = 13
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = CLOSE_DATE,
+    weeks: int = 13,
+    half_life: float = 13,
 ) -> DataFrame:
     """The cash that each ledger will collect from customers in each of the coming weeks."""
-    return forecast.weekly_receipts(Books.from_folder(spark, data_dir), as_of, weeks)
+    return forecast.weekly_receipts(Books.from_folder(spark, data_dir), as_of, weeks, half_life)
 
 
 def journal_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,18 +23,19 @@ from duebook.sources.books import LINE, PARTNER, Books
 
 # An invoice is late if it is still unpaid this many days after its due date.
 GRACE_DAYS = 30
-# Durations are learned up to this many days; what takes longer is a collection case, not a delay.
-LONGEST_DURATION = 120
 
-_RECORD = ("issued", "log_billed", "settled", "delay", "judged", "late")
+_RECORD = ("issued", "log_billed", "settled", "root_days", "root_delay", "slowness", "judged", "late")
 
-# Ratios carry a small prior, so that a customer without a record looks like a typical one.
+# Ratios carry a small prior, so that a customer without a record looks like a typical one. Days are
+# averaged as roots and shares, so that one implausible due date does not swamp a record.
 _FEATURES = (
-    "terms",
+    "terms / (terms + 30)",
     "date_maturity < date",
-    "date_maturity > date + terms",
-    "(delay + 10) / (settled + 1)",
-    "terms + (delay + 10) / (settled + 1)",
+    "terms > 365",
+    "(root_delay + 2) / (settled + 1)",
+    "log1p(terms + pow((root_delay + 2) / (settled + 1), 2))",
+    "(root_days + 6) / (settled + 1)",
+    "slowness / (settled + 1)",
     "ln((late + 1) / (judged - late + 2))",
     "(issued - settled + 1) / (issued + 2)",
     "log1p(settled)",
@@ -62,18 +63,16 @@ def late_payment_risk(books: Books, learn_until: date, as_of: date) -> DataFrame
 def days_to_pay(books: Books, learn_until: date, as_of: date) -> DataFrame:
     """The days that each new invoice line will take to settle, and those it took by ``as_of``.
 
-    The forest learns the square root of the duration, whose mean is close to the median that
-    minimises the absolute error. Recent invoices are weighted down: only their quick payers show.
+    The forest learns from every settled invoice, however long it took. Its label is the square root
+    of the duration, whose mean is close to the median that minimises the absolute error. Invoices
+    are weighted down while their age is short of the usual duration: only their quick payers show.
     """
     invoices = _described_invoices(books).withColumn("duration", F.datediff("settled_on", "date"))
-    observed_share = F.datediff(F.lit(learn_until), "date") / LONGEST_DURATION
-    known = invoices.filter(
-        (F.col("settled_on") <= learn_until) & (F.col("duration") <= LONGEST_DURATION)
-    ).select(
-        *LINE,
-        "features",
-        F.sqrt("duration").alias("label"),
-        F.least(observed_share + 0.01, F.lit(1.0)).alias("weight"),
+    settled = invoices.filter(F.col("settled_on") <= learn_until)
+    (usual,) = settled.agg(F.avg("duration")).first()
+    age = (F.datediff(F.lit(learn_until), "date") + 1) / ((usual or 0) + 1)
+    known = settled.select(
+        *LINE, "features", F.sqrt("duration").alias("label"), F.tanh(age / 2).alias("weight")
     )
     examples = in_fixed_order(known, LINE)
     new = invoices.filter(F.col("date") > learn_until)
@@ -123,7 +122,7 @@ def _outcomes(books: Books) -> DataFrame:
             F.min(F.when(settles, F.greatest("since", "issued_on"))).alias("settled_on"),
         )
         .withColumn("judged_on", judged_on)
-        .withColumn("terms", _clamp(F.datediff("date_maturity", "date"), 0, LONGEST_DURATION))
+        .withColumn("terms", F.greatest(F.datediff("date_maturity", "date"), F.lit(0)))
     )
 
 
@@ -139,11 +138,16 @@ def _customer_records(invoices: DataFrame) -> DataFrame:
             subset=["partner_id", "date"]
         )
 
-    delay = _clamp(F.datediff("settled_on", "date") - F.col("terms"), -GRACE_DAYS, 3 * GRACE_DAYS)
+    days, terms = F.datediff("settled_on", "date"), F.col("terms")
+    pace = {
+        "root_days": F.sqrt(days),
+        "root_delay": F.sqrt(F.greatest(days - terms, F.lit(0))),
+        "slowness": (days - terms) / (days + terms + GRACE_DAYS),
+    }
     events = stack(
         [
             event(F.col("date"), issued=F.lit(1), log_billed=F.log1p("debit")),
-            event(F.col("settled_on"), settled=F.lit(1), delay=delay),
+            event(F.col("settled_on"), settled=F.lit(1), **pace),
             event(F.greatest("date", "judged_on"), judged=F.lit(1), late=F.col("is_late")),
         ]
     )
@@ -157,7 +161,3 @@ def _customer_records(invoices: DataFrame) -> DataFrame:
         .withColumns({name: F.sum(name).over(earlier) for name in _RECORD})
         .filter("invoiced_today")
     )
-
-
-def _clamp(value: Column, lowest: int, highest: int) -> Column:
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

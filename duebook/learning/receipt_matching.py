@@ -1,10 +1,10 @@
 """Learning which invoice a receipt pays.
 
-Scoring a receipt against all its customer's invoices would be quadratic for a large customer. So
-both are given *clues* (a document number, a serial number, an amount, a month), and one sweep per
-clue finds the best invoices that share it: the longest open, and the most recently issued. Every
-invoice takes part in every sweep, and one clue is shared by all, so no receipt that has a
-candidate goes without a proposal. A random forest then chooses among the invoices found.
+Scoring a receipt against all its customer's invoices would be quadratic for a large customer, and
+most of those pairs have nothing in common. So both are given *clues*. Every invoice that a receipt
+names, and every open one that shares a serial number or an amount with it, is scored by a random
+forest. Of the invoices that share only a due month or the customer, nothing but their age sets one
+apart, so the longest open and the newest stand for them; thus every receipt gets a proposal.
 
 A receipt sees the books as they stood the day before it: reconciliations of its own or later days
 are used only to tell, afterwards, whether a proposal was right.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_number
@@ -31,8 +31,12 @@ from duebook.sources.books import LINE, PARTNER, Books
 
 _RECEIPT = ["ledger", "receipt_line_id"]
 _PAIR = [*_RECEIPT, "line_id"]
-_CLUES = ("number", "serial", "billed", "rest", "due_month", "customer")
+_TELLING_CLUES = ("number", "serial", "billed", "rest")
+_CLUES = (*_TELLING_CLUES, "due_month", "customer")
+_CLUE = [*PARTNER, "clue", "value"]
 _PAIR_FACTS = ("received_on", "credit", "quotes", "date", "date_maturity", "debit", "longest_open")
+# All that the model can see of an invoice line on some day.
+_LOOKS = ("since", "date_maturity", "date", "debit", "balance")
 
 _FEATURES = (
     *(f"by_{clue}" for clue in _CLUES),
@@ -71,7 +75,7 @@ def propose_invoices(books: Books, learn_until: date) -> DataFrame:
     )
     paid = pin(_reconciled_pairs(books, receipts, invoices))
     pairs = pin_as_table(
-        _shortlist(books, receipts, invoices)
+        _candidates(books, receipts, invoices)
         .join(paid.withColumn("label", F.lit(1.0)), _PAIR, "left")
         .fillna({"label": 0.0})
     )
@@ -112,15 +116,60 @@ def _reconciled_pairs(books: Books, receipts: DataFrame, invoices: DataFrame) ->
     )
 
 
-def _shortlist(books: Books, receipts: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Each receipt with the invoices that its clues lead to, and which clues led there.
+def _candidates(books: Books, receipts: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each receipt with the invoices that its clues lead to, and which clues led there."""
+    offered, asking = pin_as_table(_placed_invoices(books, invoices)), _placed_receipts(receipts)
+    is_telling = F.col("clue") < len(_TELLING_CLUES)
+    found = [
+        _all_sharing(offered.filter(is_telling), asking.filter(is_telling)),
+        _oldest_and_newest(offered.filter(~is_telling), asking.filter(~is_telling)),
+    ]
+    return (
+        stack(found)
+        .select("*", "receipt.*")
+        .groupBy(*_PAIR)
+        .agg(
+            *(F.max(name).alias(name) for name in (*_PAIR_FACTS, "balance")),
+            *(F.expr(f"max(int(clue = {code})) AS by_{clue}") for code, clue in enumerate(_CLUES)),
+        )
+    )
+
+
+def _all_sharing(offered: DataFrame, asking: DataFrame) -> DataFrame:
+    """Each receipt with every invoice that has its clue on its day.
+
+    Invoices that look alike would score alike, so the lowest open id among them stands for all.
+    However often a customer is billed one amount, the calendar thus bounds a receipt's candidates.
+    """
+    ends = F.expr("if(issued OR invoice.until IS NULL, DATE '9999-12-31', invoice.until)")
+    alike = (
+        offered.groupBy(*_CLUE, *(f"invoice.{name}" for name in _LOOKS), ends.alias("until"))
+        .agg(F.min("invoice.line_id").alias("line_id"))
+        .groupBy(*_CLUE, *_LOOKS)
+        .agg(F.max("until").alias("until"), F.expr("collect_list(struct(until, line_id)) AS lines"))
+    )
+    first_open = F.expr("array_min(filter(lines, line -> line.until > received_on).line_id)")
+    by_age = Window.partitionBy(*_RECEIPT, "clue", "value").orderBy(*_LOOKS[:2], "line_id")
+    return (
+        asking.selectExpr(*_CLUE, "at AS received_on", "receipt", "receipt.receipt_line_id")
+        .join(alike, _CLUE)
+        .filter("since <= received_on AND received_on < until")
+        .withColumn("line_id", first_open)
+        .drop("lines")
+        .withColumn("longest_open", (F.row_number().over(by_age) == 1).cast("int"))
+        .drop("receipt_line_id")
+    )
+
+
+def _oldest_and_newest(offered: DataFrame, asking: DataFrame) -> DataFrame:
+    """Each receipt with the longest open and the last issued of the invoices that have its clue.
 
     In date order, the invoices issued by a receipt's day come before it, and the open spans that
     have not ended by then after it. The earliest of those to begin has been open longest.
     """
     swept = with_running(
-        stack([_placed_invoices(books, invoices), _placed_receipts(receipts)]),
-        [*PARTNER, "clue", "value"],
+        stack([offered, asking]),
+        _CLUE,
         [F.asc_nulls_last("at"), F.asc_nulls_last("invoice.line_id")],
         newest=nearest(F.when(F.col("issued"), F.col("invoice")), Over.BEFORE),
         oldest=running_min(F.when(~F.col("issued"), F.col("invoice")), Over.AFTER),
@@ -129,19 +178,14 @@ def _shortlist(books: Books, receipts: DataFrame, invoices: DataFrame) -> DataFr
         swept.filter("receipt IS NOT NULL")
         .selectExpr(
             "ledger",
-            "receipt.*",
+            "receipt",
             "at AS received_on",
             "clue",
             "stack(2, 0, newest, 1, oldest) AS (longest_open, invoice)",
         )
         .filter("invoice.since <= received_on")
         .select("*", "invoice.*")
-        .groupBy(*_PAIR)
-        .agg(
-            *(F.max(name).alias(name) for name in _PAIR_FACTS),
-            F.expr("max(if(until <= received_on, NULL, balance)) AS balance"),
-            *(F.expr(f"max(int(clue = {code})) AS by_{clue}") for code, clue in enumerate(_CLUES)),
-        )
+        .withColumn("balance", F.expr("if(until <= received_on, NULL, balance)"))
     )
 
 

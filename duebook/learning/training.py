@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EXAMPLES_PER_TASK = 100_000
+_MIN_TASKS = 4
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -24,5 +25,6 @@ def in_fixed_order(examples: DataFrame, key: Sequence[str]) -> DataFrame | None:
     A seeded model draws its random numbers row by row within each partition, so the seed alone
     does not make it repeatable.
     """
-    tasks = math.ceil(examples.count() / _EXAMPLES_PER_TASK)
-    return examples.repartition(tasks, *key).sortWithinPartitions(*key) if tasks else None
+    count = examples.count()
+    tasks = max(math.ceil(count / _EXAMPLES_PER_TASK), _MIN_TASKS)
+    return examples.repartition(tasks, *key).sortWithinPartitions(*key) if count else None
