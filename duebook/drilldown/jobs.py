@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.buckets import aged, bucket_columns
-from duebook.functions.money import is_material, total
+from duebook.functions.money import TOTAL, is_material, total
 from duebook.functions.text import display_name
 from duebook.period import BUCKET_WIDTH, CLOSE_DATE
 from duebook.plans import filters, items, lines, rules
@@ -96,15 +96,23 @@ def union_payment_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.payment_legs(Books.from_folder(spark, data_dir), FILTERED)
 
 
-def join_payment_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The netted payments with their line's partner, date and text, posted or not."""
-    net = _netted_payments(spark, data_dir)
-    return net.select(*_SIDED_LINE, "partner_id", "date", "ref", "balance")
+def net_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the filtered reports' netting leaves, also for ids under which no line exists."""
+    books = Books.from_folder(spark, data_dir)
+    return (
+        items.payment_legs(books, FILTERED)
+        .groupBy(*_SIDED_LINE)
+        .agg(total("gross").alias("gross"), total("applied").alias("applied"))
+        .withColumn("balance", (F.col("applied") - F.col("gross")).cast(TOTAL))
+        .filter(is_material("balance"))
+    )
 
 
-def net_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts of each line that netting leaves more than rounding dust on, posted or not."""
-    return _netted_payments(spark, data_dir).select(*_SIDED_LINE, "gross", "applied", "balance")
+def join_payment_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The netted payments with their line's partner, date and text, posted or not."""
+    candidates = items.item_candidates(Books.from_folder(spark, data_dir), BASIC)
+    payments = candidates.filter(F.col("kind") == "payment")
+    return payments.select(*_SIDED_LINE, "partner_id", "date", "ref", "balance")
 
 
 def unapplied_payment_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +145,8 @@ def union_aging_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signed_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's reported balance beside the residual that the ledger stores for its line."""
-    books = Books.from_folder(spark, data_dir)
-    both = items.aging_items(books, BASIC).join(books.lines.select(*LINE, "amount_residual"), LINE)
-    return both.select(*_SIDED_LINE, "kind", "amount_residual", "balance")
+    all_items = items.aging_items(Books.from_folder(spark, data_dir), BASIC)
+    return all_items.select(*_SIDED_LINE, "kind", "amount_residual", "balance")
 
 
 def home_currency(
@@ -246,10 +253,5 @@ def sort_summary(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE) -
     )
 
 
-def _netted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    candidates = items.item_candidates(Books.from_folder(spark, data_dir), BASIC)
-    return candidates.filter(F.col("kind") == "payment")
-
-
 def _items_under(spark: SparkSession, data_dir: str, chosen: Filters) -> DataFrame:
     return items.aging_items(Books.from_folder(spark, data_dir), FILTERED, chosen).select(*_ITEM)

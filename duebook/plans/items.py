@@ -7,7 +7,7 @@ An item has ``ledger``, ``side``, ``kind`` (``open`` or ``payment``), ``line_id`
 
 Reconciliations are summed per payment line, the lines are joined to those sums once, and each line
 then yields all its items in one step. ``rules`` holds at most one set of rules per side; both sides
-share that join and the one with the moves.
+share that join and the one with the moves. Lines that can give no item are dropped at the scan.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.money import MONEY, is_material
-from duebook.operators.frames import join_skewed, stack
+from duebook.functions.money import MONEY, TOLERANCE, is_material
+from duebook.operators.bitmaps import may_be_among
+from duebook.operators.frames import estimated_bytes, join_skewed, needs_no_shuffle, stack
 from duebook.plans.filters import (
     NO_FILTERS,
     Filters,
@@ -35,6 +36,9 @@ from duebook.sources.books import LINE, MOVE, PARTNER, Books
 
 _LINE_IDS = [*LINE, "move_id", "account_id", "partner_id"]
 _OWN_AMOUNTS = ("gross", "still_open")
+# A stored reconciliation takes some 20 bytes, so this gives a bitmap one bit for each. That is
+# ample while few of them name a line that is no payment.
+_RECONCILIATION_BYTES_PER_BITMAP_BYTE = 160
 
 
 def aging_items(books: Books, rules: Sequence[Rules], filters: Filters = NO_FILTERS) -> DataFrame:
@@ -82,15 +86,19 @@ def item_candidates(
     books: Books, rules: Sequence[Rules], filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The items before any test on their move."""
+    applications = in_currency(applied_amounts(books, rules), books, filters.currency_id)
+    applied = _applied_per_line(applications, rules)
     lines = for_partners(_with_own_amounts(books, rules), filters.partner_ids)
+    has_all_lines = _nets_any_line(rules) and filters.partner_ids is filters.account_ids is None
+    if has_all_lines and not needs_no_shuffle(books.lines):
+        lines = _without_idle_lines(lines, books, rules, applied)
     lines = for_accounts(lines, books, filters.account_ids)
     if filters.currency_id is not None:
         # A line of another currency loses its own amounts, but not what was applied from it.
         matches = F.array_contains("currency_ids", filters.currency_id)
         own_amounts = {name: F.when(matches, F.col(name)) for name in _OWN_AMOUNTS}
         lines = with_currencies(lines, books).withColumns(own_amounts)
-    applications = in_currency(applied_amounts(books, rules), books, filters.currency_id)
-    return _itemised(lines.join(_applied_per_line(applications, rules), LINE, "left"), rules)
+    return _itemised(lines.join(applied, LINE, "left"), rules)
 
 
 def payment_lines(books: Books, rules: Sequence[Rules]) -> DataFrame:
@@ -135,16 +143,33 @@ def _still_open(rules: Sequence[Rules]) -> Column:
     return by_side({rule.side: f"if({rule.open_test}, {rule.open_amount}, NULL)" for rule in rules})
 
 
-def _with_own_amounts(books: Books, rules: Sequence[Rules]) -> DataFrame:
-    """Every line that can give an item, with its ``gross`` payment and what is ``still_open``.
+def _nets_any_line(rules: Sequence[Rules]) -> bool:
+    """Where the counterpart qualifies a reconciliation, the payment may be on any account."""
+    return any(rule.counterpart_test for rule in rules)
 
-    Where the counterpart qualifies a reconciliation, that is every line, on whatever account.
-    """
-    how = "left" if any(rule.counterpart_test for rule in rules) else "inner"
+
+def _with_own_amounts(books: Books, rules: Sequence[Rules]) -> DataFrame:
+    """Every line that the rules can net, with its ``gross`` payment and what is ``still_open``."""
+    how = "left" if _nets_any_line(rules) else "inner"
     lines = with_side(books.lines, books, [rule.side for rule in rules], how)
     return lines.withColumns({"gross": _gross(rules), "still_open": _still_open(rules)})
 
 
+def _without_idle_lines(
+    lines: DataFrame, books: Books, rules: Sequence[Rules], applied: DataFrame
+) -> DataFrame:
+    """Leave revenue, tax, bank and settled lines behind before the shuffle.
+
+    A line without an amount of its own gives an item only if something is ``applied`` from it. Such
+    strays are rare, and a bitmap of their ids lets them pass.
+    """
+    is_material_sum = " OR ".join(f"abs(applied_{rule.side}) > {TOLERANCE}" for rule in rules)
+    strays = applied.filter(is_material_sum).join(payment_lines(books, rules), LINE, "left_anti")
+    n_bytes = estimated_bytes(books.reconciliations) // _RECONCILIATION_BYTES_PER_BITMAP_BYTE
+    has_own = F.coalesce(*_OWN_AMOUNTS).isNotNull()
+    return lines.filter(has_own | may_be_among(strays.select(*LINE), n_bytes))
+
+
 def _open_candidates(books: Books, rules: Sequence[Rules]) -> DataFrame:
     shown = ["'open' AS kind", "date AS posting_date", "date_maturity AS date", "ref", "balance"]
     return (
@@ -179,6 +204,7 @@ def _itemised(netted: DataFrame, rules: Sequence[Rules]) -> DataFrame:
             *_LINE_IDS,
             "date AS posting_date",
             "ref",
+            "amount_residual",
             "still_open",
             f"stack({len(items)}, {', '.join(items)}) AS (side, kind, date, gross, applied)",
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.buckets import age_in_days
 from duebook.functions.dates import month_number, month_start
+from duebook.operators.frames import broadcast_if_small, join_skewed, pin_as_table
 from duebook.plans.items import open_items
 from duebook.plans.lines import posted_lines
 from duebook.plans.rules import FILTERED
@@ -24,18 +25,29 @@ _SKETCH_BITS = 14
 def age_quantiles(
     books: Books, as_of: date, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Approximate percentiles of the age and, separately, the amount of dated open items."""
-    fractions = [percentile / 100 for percentile in percentiles]
+    """Approximate percentiles of the age and, separately, the amount of dated open items.
+
+    The sketch works on doubles, so each estimate is traced back to an exact amount that gave it.
+    """
+    fractions, group = [percentile / 100 for percentile in percentiles], ["ledger", "side"]
+    dated = open_items(books, FILTERED).filter("date IS NOT NULL")
+    items = pin_as_table(dated.select(*group, "date", "balance"))
+    rough = F.col("balance").cast("double")
+    estimates = items.groupBy(*group).agg(
+        F.percentile_approx(rough, fractions, _RANK_ACCURACY).alias("estimates")
+    )
+    exact = (
+        F.min(F.when(rough == F.col("estimates")[place], F.col("balance")))
+        for place in range(len(percentiles))
+    )
+    age = age_in_days("date", as_of)
     sketched = (
-        open_items(books, FILTERED)
-        .filter(F.col("date").isNotNull())
-        .groupBy("ledger", "side")
+        join_skewed(items, broadcast_if_small(pin_as_table(estimates)), group)
+        .groupBy(*group)
         .agg(
             F.count("*").alias("line_count"),
-            F.percentile_approx(
-                age_in_days("date", as_of), fractions, _RANK_ACCURACY
-            ).alias("days"),
-            F.percentile_approx("balance", fractions, _RANK_ACCURACY).alias("amount"),
+            F.percentile_approx(age, fractions, _RANK_ACCURACY).alias("days"),
+            F.array(*exact).alias("amount"),
         )
         .withColumn("percentile", F.lit(list(percentiles)))
     )

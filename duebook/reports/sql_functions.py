@@ -10,7 +10,8 @@ The arguments are those of :mod:`duebook.reports.aging`, with arrays for lists a
 for every ledger. As with any table, the rows come in no order unless the query asks for one.
 
 Items and partners come from views of the same DataFrames that the Python reports use; the
-functions only apply a call's arguments to them. Spark inlines a call, so constant arguments fold.
+functions only apply a call's arguments to them. Spark inlines a call, so constant arguments fold,
+and the lowest and highest ledger and partner of a call reach the scans.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ from pyspark.sql import DataFrame
 from duebook.functions.buckets import AMOUNTS, BUCKETS
 from duebook.functions.text import display_name
 from duebook.plans.filters import EVERY, reported_partners
-from duebook.plans.items import aging_items
-from duebook.plans.rules import BASIC, FILTERED
+from duebook.plans.items import aging_items, aging_items_by_currency
+from duebook.plans.rules import BASIC, FILTERED, Rules
 from duebook.reports.aging import ALL_LEDGERS, DETAIL_COLUMNS, SUMMARY_COLUMNS
 from duebook.reports.requests import (
     ITEM_IS_REQUESTED,
     PARTNER_IS_REQUESTED,
     TAG_IS_REQUESTED,
     filterable_items,
+    is_among,
     with_partner_tags,
 )
 from duebook.sources.books import Books
@@ -36,7 +38,7 @@ _BASIC = {
     "suffix": "",
     "filters": "partner_ids ARRAY<BIGINT> DEFAULT NULL",
     "item_test": PARTNER_IS_REQUESTED,
-    "partner_test": "true",
+    "partner_test": PARTNER_IS_REQUESTED,
 }
 _FILTERED = {
     "suffix": "_filtered",
@@ -44,14 +46,17 @@ _FILTERED = {
         account_ids ARRAY<BIGINT> DEFAULT NULL, depot_ids ARRAY<BIGINT> DEFAULT NULL,
         currency_id BIGINT DEFAULT NULL""",
     "item_test": f"{ITEM_IS_REQUESTED} AND in_currency = coalesce(currency_id, {EVERY})",
-    "partner_test": TAG_IS_REQUESTED,
+    "partner_test": f"{PARTNER_IS_REQUESTED} AND {TAG_IS_REQUESTED}",
 }
 
-# The entries of a call's ledger list that name a row's ledger.
-_ENTRIES = f"""filter(
+# A call's ledger list, trimmed. A lambda would be plainer, but would keep it from being folded.
+_LISTED = r"""split(trim(array_join(
     CASE WHEN size(ledgers) > 0 AND width >= 0 AND as_of IS NOT NULL THEN ledgers
          ELSE raise_error('a report needs ledgers, a width from 0 and a date') END,
-    listed -> trim(listed) IN (ledger, '{ALL_LEDGERS}'))"""
+    '\n')), ' *\n *')"""
+# The entries of that list that name a row's ledger.
+_ENTRIES = f"filter({_LISTED}, listed -> listed IN (ledger, '{ALL_LEDGERS}'))"
+_LEDGER_IS_LISTED = f"(array_contains({_LISTED}, '{ALL_LEDGERS}') OR {is_among('ledger', _LISTED)})"
 
 # The last join is on a packed key for the reason given at duebook.operators.frames.join_skewed.
 _FUNCTION = """
@@ -62,7 +67,7 @@ _FUNCTION = """
     WITH requested AS (
         SELECT *, datediff(as_of, date) AS days
         FROM duebook_{side}_items{suffix}
-        WHERE size({entries}) > 0 AND {item_test}
+        WHERE {ledger_test} AND {item_test}
     ), aged AS (
         SELECT *, CASE WHEN days < 0 THEN 0
                        WHEN days <= width THEN 1
@@ -74,7 +79,7 @@ _FUNCTION = """
     ), partners AS (
         SELECT struct(ledger, partner_id) AS partner, partner_name, {entries} AS entries
         FROM duebook_partners{suffix}
-        WHERE {partner_test}
+        WHERE {ledger_test} AND {partner_test}
     )
     SELECT ledger, {columns}
     FROM ({figures}) JOIN partners ON partner = struct(ledger, partner_id)
@@ -88,15 +93,23 @@ def install_sql_functions(books: Books) -> None:
     partners.createOrReplaceTempView("duebook_partners")
     with_partner_tags(partners, books).createOrReplaceTempView("duebook_partners_filtered")
     for rule in BASIC:
-        _install(rule.side, _BASIC, aging_items(books, [rule]))
+        _install(rule.side, _BASIC, _basic_items(books, rule))
     for rule in FILTERED:
         _install(rule.side, _FILTERED, filterable_items(books, [rule]))
 
 
+def _basic_items(books: Books, rule: Rules) -> DataFrame:
+    """Only where legs are netted first does a call's ledger reach the scan of the counterparts."""
+    if not rule.counterpart_test:
+        return aging_items(books, [rule])
+    return aging_items_by_currency(books, [rule]).filter(f"currency_id = {EVERY}")
+
+
 def _install(side: str, family: dict[str, str], items: DataFrame) -> None:
     items.createOrReplaceTempView(f"duebook_{side}_items{family['suffix']}")
+    ledgers = {"entries": _ENTRIES, "ledger_test": _LEDGER_IS_LISTED}
     for shape in _shapes():
-        items.sparkSession.sql(_FUNCTION.format(side=side, entries=_ENTRIES, **family, **shape))
+        items.sparkSession.sql(_FUNCTION.format(side=side, **ledgers, **family, **shape))
 
 
 def _shapes() -> list[dict[str, str]]:

@@ -10,8 +10,10 @@ import pytest
 import duebook
 from duebook import Books, catalog
 from duebook.credit import jobs as credit
+from duebook.drilldown import jobs as drilldown
 from duebook.publishing.warehouse import store_bucketed
-from tests.support import rows_of
+from tests import worked_example
+from tests.support import assert_same_rows, output_rows, records, rows_of, run_sql, write_tables
 
 CLOSE = date(2024, 6, 30)
 REPORTS = [name for name in duebook.__all__ if name.startswith(("receivable", "payable"))]
@@ -44,7 +46,9 @@ def test_reports_stay_in_the_jvm_and_broadcast_only_fixed_size_tables(
     large, unruly_dir, plan_of, name
 ):
     plan = plan_of(catalog.jobs()[name](large.spark, unruly_dir))
-    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+    assert not re.search("Python|Cartesian|NestedLoop", plan)
+    # One task gathers the pages of a bitmap of fixed size, and nothing else.
+    assert not re.search(r"SinglePartition.*\n(?!.*collect_list\(struct\(page)", plan)
     broadcast = re.findall(r"BroadcastExchange(?s:.*?)/(\w+)\.parquet", plan)
     assert broadcast and set(broadcast) <= {"accounts", "companies", "depots"}
 
@@ -52,8 +56,10 @@ def test_reports_stay_in_the_jvm_and_broadcast_only_fixed_size_tables(
 @pytest.mark.parametrize(
     "name, times", [("payable_summary", 1), ("receivable_summary_filtered", 2)]
 )
-def test_lines_are_read_again_only_to_qualify_counterparts(large, unruly_dir, plan_of, name, times):
-    plan = plan_of(catalog.jobs()[name](large.spark, unruly_dir))
+def test_small_books_are_read_again_only_for_counterparts(spark, unruly_dir, plan_of, name, times):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = plan_of(catalog.jobs()[name](session, unruly_dir))
     assert [len(scans(plan, table)) for table in ("move_lines", "moves")] == [times, 1]
 
 
@@ -75,6 +81,41 @@ def test_ledger_and_partner_lists_reach_the_scans(large, plan_of):
     assert with_partner and all("In(partner_id, [1,2])" in scan for scan in with_partner)
 
 
+def test_the_ledger_and_partners_of_a_sql_call_reach_the_scans(large, plan_of):
+    duebook.install_sql_functions(large)
+    for name in REPORTS:
+        call = f"{name}(array(' kiosk '), 30, DATE '2024-06-30', array(9, 7))"
+        plan = plan_of(large.spark.sql(f"SELECT * FROM {call}"))
+        for scan in scans(plan, "(?:move_lines|moves|reconciliations|partners)"):
+            assert "GreaterThanOrEqual(ledger,kiosk), LessThanOrEqual(ledger,kiosk)" in scan
+        with_partner = [scan for scan in scans(plan, "move_lines") if "partner_id:" in scan]
+        bounds = "GreaterThanOrEqual(partner_id,7), LessThanOrEqual(partner_id,9)"
+        assert with_partner and all(bounds in scan for scan in with_partner)
+
+
+def test_only_lines_that_can_give_an_item_are_shuffled(large, samples):
+    books = Books.from_folder(large.spark, str(samples / "sf0.01"))
+    report = duebook.receivable_summary(books, "*", 30, CLOSE)
+    assert report.collect()
+    assert max(output_rows(report, "Exchange")) < 0.2 * books.lines.count()
+
+
+@pytest.mark.parametrize("name", ["receivable_detail", "payable_detail_filtered", "aging_tieout"])
+def test_leaving_lines_behind_changes_no_report(large, unruly_dir, name):
+    job = catalog.jobs()[name]
+    assert_same_rows(job(large.spark, unruly_dir), run_sql(unruly_dir, catalog.check_sql(job)))
+
+
+def test_an_amount_applied_from_another_account_or_from_no_line_is_netted(large, tmp_path):
+    tables = worked_example.tables()
+    tables["reconciliations"] += records("debit_move_id credit_move_id amount", (1, 22, 3), (1, 99, 5))
+    data_dir = write_tables(tmp_path, **tables)
+    detail = duebook.receivable_detail(Books.from_folder(large.spark, data_dir), "*", 30, CLOSE)
+    assert rows_of(detail.filter("partner_id = 4").select("ref", "balance")) == [("L22", 3)]
+    netted = drilldown.net_payments(large.spark, data_dir).filter("line_id = 99")
+    assert rows_of(netted) == [("north", 99, "receivable", 0, 5, 5)]
+
+
 def test_the_call_list_is_cut_before_a_ledger_is_gathered(large, unruly_dir, plan_of):
     assert re.search(
         "WindowGroupLimit.*Partial", plan_of(credit.top_overdue_partners(large.spark, unruly_dir))
@@ -88,8 +129,9 @@ def test_bucketed_books_give_the_same_report_without_shuffling_lines_or_moves(
     plain, bucketed = (
         duebook.receivable_detail(books, "*", 30, CLOSE) for books in (large, stored)
     )
-    before, after = plan_of(plain), plan_of(bucketed)
+    after = plan_of(bucketed)
     large_scans = scans(after, "(?:move_lines|moves|reconciliations)")
     assert ["Bucketed: true" in scan for scan in large_scans] == [True] * 4
-    assert before.count("Exchange hash") - after.count("Exchange hash") == 4
+    # What is shuffled: the applied sums, the items for their moves and partners, and the partners.
+    assert after.count("Exchange hash") == 4
     assert rows_of(bucketed) == rows_of(plain)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import bisect
+from decimal import Decimal
 
 import pytest
 
 from duebook.reports import jobs
-from tests.support import query
+from tests.support import query, write_tables
 
 
 @pytest.fixture(params=["sample", "unruly"])
@@ -40,6 +41,18 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, data_dir):
             assert first - slack <= len(values) * row.percentile / 100 <= last + slack
 
 
+def test_a_percentile_keeps_every_digit_of_its_amount(spark, tmp_path):
+    amount = Decimal("12345678901234.5678")
+    line = {"id": 1, "move_id": 1, "account_id": 1, "date_maturity": "2024-06-01"}
+    data_dir = write_tables(
+        tmp_path,
+        accounts=[{"id": 1, "internal_type": "receivable"}],
+        moves=[{"id": 1, "state": "posted"}],
+        move_lines=[{**line, "amount_residual": amount}],
+    )
+    assert [row.amount for row in jobs.approx_age_quantiles(spark, data_dir).collect()] == [amount] * 5
+
+
 def test_active_partner_counts_are_close(spark, data_dir):
     exact = """
         WITH dated AS (
