@@ -5,32 +5,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.frames import join_skewed, pin
 
+_SIGNATURE_TOKENS = 3
+
 
 def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Decimal) -> DataFrame:
     """Pairs (``key`` below ``other_key``) whose ``tokens`` have at least the given ``similarity``.
 
     ``key`` is unique within the scope, and ``tokens`` is a non-empty array without repeats.
 
-    With tokens ordered rarest first, two similar sets must share a pair of tokens near the front
-    of both (Wang et al., "Local similarity search for unstructured text", 2016). Only sets with
-    such a pair meet, and most of those part again on their sizes and a 64-bit summary before any
+    With tokens ordered rarest first, two similar sets must share three tokens near the front of
+    both (Wang et al., "Local similarity search for unstructured text", 2016). Only sets with such a
+    triple and of about one size meet, and most of those part again on a 64-bit summary before any
     tokens are compared. No qualifying pair is lost.
     """
     if not Decimal("0.5") < threshold <= 1:
         raise ValueError(f"the threshold must be above 0.5 and at most 1, got {threshold}")
     ordered = pin(_rarest_first(sets, scope).withColumn("id", F.monotonically_increasing_id()))
-    signed = _signatures(ordered, scope, threshold)
+    size = F.size("tokens")
+    smaller = _signatures(ordered, scope, threshold, size)
+    larger = _signatures(ordered, scope, threshold, F.ceil(size * threshold).cast("int"))
     # Both the gap in size and the differing bits count tokens that only one of the sets has.
     unshared = F.expr("greatest(abs(size - other_size), bit_count(bits ^ other_bits))")
     top, bottom = threshold.as_integer_ratio()
     candidates = (
-        signed.join(_as_other(signed, "id", "size", "bits"), "signature")
-        .filter("id < other_id")
+        smaller.join(_as_other(larger, "id", "size", "bits"), "signature")
+        .filter("size < other_size OR size = other_size AND id < other_id")
         .filter(unshared * (bottom + top) <= F.expr("size + other_size") * (bottom - top))
         .select("id", "other_id")
         .distinct()
@@ -64,31 +68,43 @@ def _rarest_first(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def _signatures(ordered: DataFrame, scope: Sequence[str], threshold: Decimal) -> DataFrame:
-    """One row per set and pair of its leading tokens; a lone token pairs with itself.
+def _signatures(
+    ordered: DataFrame, scope: Sequence[str], threshold: Decimal, smallest: Column
+) -> DataFrame:
+    """One row per set and triple of its leading tokens; tiny sets sign with fewer.
 
-    To keep the pairs of a long set few, tokens are hashed into more ``classes`` the longer it is
-    and pair up within their class only. The front is then made long enough to hold one more
-    shared token than there are classes. A set signs for its own length and for that of the
-    shortest set that it could match.
+    A pair meets in the size ``band`` of its smaller set, so a set signs for each band from that of
+    ``smallest`` up to its own. To keep the triples of a long set few, tokens are hashed into more
+    ``classes`` the higher the band is, and combine within their class only. The front is made long
+    enough that some class must hold a whole shared triple.
     """
+    top, bottom = threshold.as_integer_ratio()
 
-    def classes_for(size: str) -> Column:
-        """1 below 32 tokens, and twice as many each time that the size doubles."""
-        return F.expr(f"shiftleft(1, greatest(length(bin({size})) - 5, 0))")
+    def least_shared(sizes: str) -> str:
+        return f"int((({sizes}) * {top}L + {top + bottom - 1}) DIV {top + bottom})"
 
-    classes = F.array_distinct(F.array(classes_for("size"), classes_for("overlap")))
+    # A band is a size cut down to its two highest bits: 1, 2, 3, 4, 6, 8, 12, 16, 24 and so on.
+    band = "n -> n - n % shiftleft(1, greatest(length(bin(n)) - 2, 0))"
     bits = F.expr("aggregate(codes, 0L, (bits, code) -> bits | shiftleft(1L, int(code >>> 58)))")
-    return (
-        ordered.withColumn("size", F.size("tokens"))
-        .withColumn("overlap", F.ceil(F.col("size") * threshold).cast("int"))
+    spare = f"size - {least_shared('size + greatest(band, smallest)')}"
+    signed = (
+        ordered.withColumns({"size": F.size("tokens"), "smallest": smallest})
         .withColumn("codes", F.transform("tokens", lambda token: F.xxhash64(token)))
         .withColumn("bits", bits)
-        .withColumn("classes", F.explode(classes))
-        .withColumn("front", F.expr("slice(codes, 1, size - overlap + classes + 1)"))
-        .selectExpr("*", "posexplode(front) AS (place, first)")
-        .withColumn("second", F.expr("explode(if(size = 1, front, slice(front, place + 2, size)))"))
-        .filter("pmod(first, classes) = pmod(second, classes)")
-        .withColumn("signature", F.xxhash64(*scope, "classes", "first", "second"))
-        .selectExpr("signature", "id", "bigint(size) AS size", "bits")
+        .withColumn("band", F.expr(f"explode(array_distinct(transform(sequence(smallest, size), {band})))"))
+        .withColumn("width", F.expr(f"least({least_shared('2 * band')}, {_SIGNATURE_TOKENS})"))
+        .withColumn("classes", F.expr("shiftleft(1, greatest(length(bin(band)) - 5, 0))"))
+        .withColumn("front", F.expr(f"slice(codes, 1, {spare} + classes * (width - 1) + 1)"))
+        .withColumn("class", F.expr("explode(sequence(0, classes - 1))"))
+        .withColumn("rest", F.expr("filter(front, code -> pmod(code, classes) = class)"))
+        .withColumn("signature", F.xxhash64(*scope, "band"))
     )
+    for step in range(_SIGNATURE_TOKENS):
+        signed = signed.selectExpr(
+            "*", f"posexplode(if(width > {step}, rest, array(0L))) AS (place, code)"
+        ).selectExpr(
+            *("id", "size", "bits", "width"),
+            "xxhash64(signature, code) AS signature",
+            "slice(rest, place + 2, size) AS rest",
+        )
+    return signed.selectExpr("signature", "id", "bigint(size) AS size", "bits")
