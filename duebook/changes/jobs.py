@@ -35,9 +35,7 @@ def incremental_summary_refresh(
     books = Books.from_folder(spark, data_dir)
     path = f"{output_folder(spark, out_dir)}/refreshed_summary/{as_of}-width-{width}"
     summary = StoredSummary(books, path, width, as_of)
-    summary.start()
-    summary.refresh(books.table("move_lines"), books.table("line_changes"), version=1)
-    return summary.movements(version=1)
+    return summary.movements(summary.bring_up_to_date(books.table("line_changes")))
 
 
 def residual_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,12 +11,16 @@ from duebook.changes.merge import STORED_LINE, latest_changes, with_changes
 from duebook.functions.buckets import AMOUNTS, aged, bucket_totals
 from duebook.functions.money import TOTAL
 from duebook.functions.text import display_name
-from duebook.operators.frames import pin_as_table, stack
+from duebook.operators.frames import holding, stack
 from duebook.plans.items import aging_items, of_companies
 from duebook.plans.rules import RECEIVABLE_BASIC
 from duebook.reports.aging import SUMMARY_COLUMNS
 from duebook.sources.books import PARTNER, Books
-from duebook.sources.tables import TotalsTable
+from duebook.sources.tables import KeyedTable, TotalsTable
+
+# Besides the lines, the summary depends on these tables. It does not read these columns of a line.
+_OTHER_TABLES = ("moves", "accounts", "reconciliations", "partners")
+_UNREAD = {"ref": "string", "created_at": "timestamp"}
 
 
 class StoredSummary:
@@ -36,33 +40,46 @@ class StoredSummary:
             sums={"items": "bigint", **dict.fromkeys(AMOUNTS, TOTAL.simpleString())},
             empty_when="items = 0",
         )
+        # For each refresh, digests of the books before and after its changes.
+        self._refreshes = KeyedTable(
+            books.spark, f"{path}/refreshes", "version int, before string, after string", ["version"]
+        )
 
     def read(self, before: int | None = None) -> DataFrame:
         """The summary as it stands, or stood before a version."""
         return self._table.read(before).select("ledger", *SUMMARY_COLUMNS)
 
-    def start(self) -> None:
-        """Compute version 0 from the books, unless a summary is already stored."""
-        if not self._table.exists():
-            self.exchange_items(aging_items(self._books, [RECEIVABLE_BASIC]), None, version=0)
+    def bring_up_to_date(self, changes: DataFrame) -> int:
+        """Apply ``changes`` to the books' summary, and return the version that this gives.
 
-    def exchange_items(self, added: DataFrame, removed: DataFrame | None, version: int) -> None:
-        """Count some items in and others out. Only partners whose figures move are written."""
-        signed = [added.selectExpr(*PARTNER, "date", "balance", "1 AS items")]
-        if removed is not None:
-            signed.append(
-                removed.selectExpr(*PARTNER, "date", "-balance AS balance", "-1 AS items")
-            )
-        movements = (
-            aged(stack(signed), self._as_of, self._width)
-            .groupBy(*PARTNER)
-            .agg(F.sum("items").alias("items"), *bucket_totals())
-            .filter(" OR ".join(f"{name} != 0" for name in ("items", *AMOUNTS)))
-        )
-        named = of_companies(movements, self._books).withColumn(
-            "partner_name", display_name("name")
+        If the stored summary is that of these very books, it is corrected; if it is not, it is
+        first computed anew. A refresh that has been done before changes nothing and returns the
+        version that it made then, so running an old day again does not turn the table back.
+        """
+        lines = self._books.table("move_lines")
+        before, after = self._digests(lines, changes)
+        version, done = self._table.version(), self._refreshes.read()
+        is_same = (F.col("before") == before) & (F.col("after") == after)
+        repeated, standing = done.agg(
+            F.max(F.when(is_same, F.col("version"))),
+            F.max(F.when(F.col("version") == F.lit(version), F.col("after"))),
+        ).first()
+        # Nothing is on record as standing after a refresh that was stopped midway.
+        if standing and repeated is not None and (repeated == version or standing != before):
+            return repeated
+        if standing != before:
+            everything = self._per_partner(aging_items(self._books, [RECEIVABLE_BASIC]))
+            version = self._table.replace(everything.select(*self._table.columns))
+        self.refresh(lines, changes, version + 1)
+        record = {"version": version + 1, "before": before, "after": after}
+        self._refreshes.upsert(
+            self._books.spark.sql("SELECT :version version, :before before, :after after", record)
         )
-        self._table.add(named, version)
+        return version + 1
+
+    def exchange_items(self, added: DataFrame, removed: DataFrame, version: int) -> None:
+        """Count some items in and others out. Only partners whose figures move are written."""
+        self._table.add(self._per_partner(added, removed), version)
 
     def refresh(self, lines: DataFrame, changes: DataFrame, version: int) -> None:
         """Apply changes to the ``lines`` on which the summary stood before ``version``.
@@ -72,23 +89,21 @@ class StoredSummary:
         Lines that come along only as counterparts give the same items both times and cancel out.
         For a small batch of changes, the large tables are only scanned, not shuffled.
         """
-        unread = {"ref": F.expr("string(NULL)"), "created_at": F.expr("timestamp(NULL)")}
-        lines = lines.withColumns(unread)
-        latest = pin_as_table(latest_changes(changes.withColumns(unread)))
-        changed = latest.select(*STORED_LINE)
-        links = self._books.table("reconciliations")
-        exposed = _ends(_linked(links, "debit_move_id", changed), "credit_move_id")
-        touched = pin_as_table(stack([changed, exposed]).distinct())
-        links = pin_as_table(_linked(links, "credit_move_id", touched))
-        needed = pin_as_table(stack([touched, _ends(links, "debit_move_id")]).distinct())
-        before = pin_as_table(lines.join(needed, STORED_LINE, "left_semi"))
-        after = with_changes(before, latest)
-
-        def items(excerpt: DataFrame) -> DataFrame:
-            books = self._books.replacing(move_lines=excerpt, reconciliations=links)
-            return aging_items(books, [RECEIVABLE_BASIC])
-
-        self.exchange_items(items(after), items(before), version)
+        with holding() as hold:
+            latest = hold(latest_changes(_as_read(changes)))
+            changed = latest.select(*STORED_LINE)
+            links = self._books.table("reconciliations")
+            exposed = _ends(_linked(links, "debit_move_id", changed), "credit_move_id")
+            touched = hold(stack([changed, exposed]).distinct())
+            links = hold(_linked(links, "credit_move_id", touched))
+            needed = stack([touched, _ends(links, "debit_move_id")]).distinct()
+            before = hold(_as_read(lines).join(needed, STORED_LINE, "left_semi"))
+
+            def items(excerpt: DataFrame) -> DataFrame:
+                books = self._books.replacing(move_lines=excerpt, reconciliations=links)
+                return aging_items(books, [RECEIVABLE_BASIC])
+
+            self.exchange_items(items(with_changes(before, latest)), items(before), version)
 
     def movements(self, version: int) -> DataFrame:
         """Every partner before or after a version, with its ``status``, figures and old balance."""
@@ -104,6 +119,41 @@ class StoredSummary:
             *PARTNER, status.alias("status"), "new.*", F.col("old.balance").alias("old_balance")
         )
 
+    def _per_partner(self, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+        signed = [added.selectExpr(*PARTNER, "date", "balance", "1 AS items")]
+        if removed is not None:
+            signed.append(
+                removed.selectExpr(*PARTNER, "date", "-balance AS balance", "-1 AS items")
+            )
+        movements = (
+            aged(stack(signed), self._as_of, self._width)
+            .groupBy(*PARTNER)
+            .agg(F.sum("items").alias("items"), *bucket_totals())
+            .filter(" OR ".join(f"{name} != 0" for name in ("items", *AMOUNTS)))
+        )
+        return of_companies(movements, self._books).withColumn("partner_name", display_name("name"))
+
+    def _digests(self, lines: DataFrame, changes: DataFrame) -> tuple[str, str]:
+        """Sums of the hashes of all rows that the summary reads, before and after the changes."""
+
+        def hashed(rows: DataFrame, *states: str) -> DataFrame:
+            # The hash skips nulls, so where they stand is hashed too.
+            columns = sorted(rows.columns)
+            value = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)")
+            return rows.select(*map(value.alias, states))
+
+        parts = [
+            hashed(lines.drop(*_UNREAD), "before"),
+            hashed(with_changes(lines.drop(*_UNREAD), latest_changes(_as_read(changes))), "after"),
+            *(hashed(self._books.table(name), "before", "after") for name in _OTHER_TABLES),
+        ]
+        before, after = stack(parts).agg(F.sum("before"), F.sum("after")).first()
+        return str(before), str(after)
+
+
+def _as_read(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in _UNREAD.items()})
+
 
 def _linked(links: DataFrame, end: str, lines: DataFrame) -> DataFrame:
     return links.join(lines.withColumnRenamed("id", end), ["ledger", end], "left_semi")

@@ -4,25 +4,40 @@ from __future__ import annotations
 
 import uuid
 
+from duebook.operators.frames import estimated_bytes
 from duebook.sources.books import Books
 from duebook.sources.schemas import LEDGER_TABLES
 
 # The id by which the reports join each large table.
 _JOIN_IDS = {"move_lines": "id", "moves": "id", "reconciliations": "debit_move_id"}
+_BUCKET_BYTES = 256 * 1024 * 1024
+_MAX_BUCKETS = 100_000
 
 
-def store_bucketed(books: Books, folder: str, buckets: int, database: str | None = None) -> Books:
-    """Copy the eight tables into a new database of the session's catalog, and open that.
+def store_bucketed(
+    books: Books, folder: str, buckets: int | None = None, database: str | None = None
+) -> Books:
+    """Copy the eight tables into a database of the session's catalog, and open that.
 
     A netted payment can be any line of the ledger, so every report joins all lines by id, and
     shuffling them is its largest cost. Stored in buckets by that id, the lines and the moves are
-    joined where they lie, and only the items move. Choose ``buckets`` so that one bucket of lines
-    is a few hundred megabytes.
+    joined where they lie, and only the items move. Unless ``buckets`` says how many there are,
+    a bucket of lines is a few hundred megabytes.
+
+    By default the database is named after ``folder``. A rerun writes to a new subfolder and points
+    the tables there, so it deletes no files. It refuses to replace tables whose files Spark manages.
     """
     spark = books.spark
-    database = database or f"duebook_{uuid.uuid4().hex}"
+    if buckets is None:
+        by_size = min(estimated_bytes(books.lines) // _BUCKET_BYTES, _MAX_BUCKETS)
+        buckets = max(by_size, spark.sparkContext.defaultParallelism)
+    database = database or f"duebook_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
     place = {"name": database, "location": f"{folder}/{database}"}
-    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :location", args=place)
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", args=place)
+    managed = {old.name for old in spark.catalog.listTables(database) if old.tableType == "MANAGED"}
+    if taken := sorted(managed & {table.name for table in LEDGER_TABLES}):
+        raise ValueError(f"{database} has tables of its own named {', '.join(taken)}")
+    copy = f"{place['location']}/copy-{uuid.uuid4().hex}"
     for table in LEDGER_TABLES:
         rows = books.table(table.name)
         writer = rows.write
@@ -30,5 +45,7 @@ def store_bucketed(books: Books, folder: str, buckets: int, database: str | None
             key = ["ledger", _JOIN_IDS[table.name]]
             # Rebalancing keeps the files of a bucket few, yet splits a bucket that is too large.
             writer = rows.hint("rebalance", buckets, *key).write.bucketBy(buckets, key).sortBy(key)
-        writer.format("parquet").saveAsTable(f"{database}.{table.name}")
+        writer.saveAsTable(
+            f"{database}.{table.name}", "parquet", "overwrite", path=f"{copy}/{table.name}"
+        )
     return Books.from_database(spark, database)

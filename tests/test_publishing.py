@@ -9,19 +9,20 @@ from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from duebook import Books, catalog
 from duebook.changes import jobs as changes
-from duebook.changes.merge import LineStore, latest_changes, with_changes
+from duebook.changes.merge import LineStore
 from duebook.changes.summary import StoredSummary
 from duebook.credit import jobs as credit
 from duebook.publishing import jobs as publishing
 from duebook.publishing.export import export_csv
 from duebook.publishing.intake import load_books, quarantine_lines
 from duebook.reports.aging import ALL_LEDGERS, receivable_summary
-from tests import unruly
-from tests.support import arrow_table, assert_same_rows, rows_of, run_sql
+from tests import unruly, worked_example
+from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write_tables
 
 CLOSE = date(2024, 6, 30)
 
@@ -123,15 +124,60 @@ def test_changes_merge_to_the_same_lines_in_any_batches(spark, unruly_dir, tmp_p
     )
 
 
-def test_stepwise_and_repeated_refreshes_equal_a_recomputation(spark, unruly_dir, tmp_path):
-    books = Books.from_folder(spark, unruly_dir)
-    feed, lines = books.table("line_changes"), books.table("move_lines")
-    early, late = feed.filter("change_id < 200"), feed.filter("change_id >= 200")
-    summary = StoredSummary(books, str(tmp_path), 30, CLOSE)
-    summary.start()
-    summary.refresh(lines, early, version=1)
-    for _ in range(2):
-        summary.start()
-        summary.refresh(with_changes(lines, latest_changes(early)), late, version=2)
-    changed = books.replacing(move_lines=with_changes(lines, latest_changes(feed)))
-    assert_same_rows(summary.read(), receivable_summary(changed, ALL_LEDGERS, 30, CLOSE))
+def test_daily_refreshes_into_one_folder_each_equal_a_recomputation(spark, tmp_path):
+    tables = worked_example.tables()
+    lines = {line["id"]: line for line in tables["move_lines"]}
+    feeds = [
+        {11: {**lines[11], "amount_residual": 60}},
+        {11: {**lines[11], "amount_residual": 10, "debit": 0}, 30: None, 31: None},
+        {12: {**lines[12], "partner_id": 4}},
+    ]
+    extracts = []
+    for day, feed in enumerate([*feeds, {}]):
+        tables["move_lines"] = list(lines.values())
+        tables["line_changes"] = [
+            {**(line or {}), "change_id": n, "line_id": n, "op": "update" if line else "delete"}
+            for n, line in feed.items()
+        ]
+        extracts.append(write_tables(tmp_path / f"day{day}", **tables))
+        lines = {n: line for n, line in {**lines, **feed}.items() if line}
+    books = [Books.from_folder(spark, extract) for extract in extracts]
+    recomputed = [receivable_summary(day, ALL_LEDGERS, 30, CLOSE).toArrow() for day in books]
+    path = tmp_path / f"refreshed_summary/{CLOSE}-width-30"
+
+    def balances(rows, column):
+        listed = rows_of(rows.select(["partner_id", column]))
+        return {partner: balance for partner, balance in listed if balance is not None}
+
+    def refresh(day):
+        moved = changes.incremental_summary_refresh(spark, extracts[day], str(tmp_path)).toArrow()
+        assert balances(moved, "old_balance") == balances(recomputed[day], "balance")
+        assert balances(moved, "balance") == balances(recomputed[day + 1], "balance")
+        return [folder.name.split("-")[-1] for folder in sorted(path.glob("v*"))]
+
+    writes = [refresh(day) for day in (0, 1, 1, 2, 0)]
+    assert writes == [["full", *["delta"] * days] for days in (1, 2, 2, 3, 3)]
+    assert_same_rows(StoredSummary(books[0], str(path), 30, CLOSE).read(), recomputed[3])
+
+
+def test_a_summary_is_computed_anew_for_an_extract_that_it_does_not_belong_to(
+    spark, example_dir, unruly_dir, tmp_path
+):
+    job = changes.incremental_summary_refresh
+    for data_dir in (example_dir, unruly_dir):
+        moved = job(spark, data_dir, str(tmp_path))
+    assert_same_rows(moved, run_sql(unruly_dir, catalog.check_sql(job)))
+
+
+def test_storing_bucketed_books_again_replaces_their_tables_but_no_others(
+    spark, example_dir, unruly_dir, tmp_path
+):
+    job = publishing.bucketed_store_aging
+    for data_dir, buckets in ((unruly_dir, 3), (example_dir, 2)):
+        summaries = job(spark, data_dir, str(tmp_path), "stored_twice", buckets)
+    assert_same_rows(summaries, run_sql(example_dir, catalog.check_sql(job)))
+    spark.sql(f"CREATE DATABASE in_use LOCATION '{tmp_path}/in_use'")
+    spark.range(3).write.saveAsTable("in_use.moves")
+    with pytest.raises(ValueError, match="tables of its own"):
+        job(spark, example_dir, str(tmp_path), "in_use")
+    assert spark.table("in_use.moves").count() == 3
