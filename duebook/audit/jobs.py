@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.audit import integrity, sampling, suspects, tieout
+from duebook.audit import integrity, re_aging, sampling, suspects, tieout
+from duebook.period import BUCKET_WIDTH
 from duebook.sources.books import Books
 
 
@@ -56,3 +57,8 @@ def unusual_invoice_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def confirmation_sample(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """A monetary-unit sample of open receivables to confirm with customers."""
     return sampling.monetary_unit_sample(Books.from_folder(spark, data_dir), points)
+
+
+def re_aging_audit(spark: SparkSession, data_dir: str, width: int = BUCKET_WIDTH) -> DataFrame:
+    """Edits that put off or removed the due date of an overdue receivable."""
+    return re_aging.re_agings(Books.from_folder(spark, data_dir), width)

@@ -22,6 +22,7 @@ AREAS = (
     "matching",
     "audit",
     "partners",
+    "closing",
     "publishing",
     "changes",
     "streaming",

@@ -7,9 +7,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.period import BUCKET_WIDTH, CLOSE_DATE
+from duebook.period import BUCKET_WIDTH, CLOSE_DATE, LAST_YEAR_END
 from duebook.plans.rules import BASIC
-from duebook.publishing import export, intake, snapshots, warehouse
+from duebook.publishing import archive, export, intake, snapshots, warehouse
 from duebook.reports.aging import summary_rows
 from duebook.session import output_folder
 from duebook.sources.books import Books
@@ -28,11 +28,11 @@ def bucketed_store_aging(
     data_dir: str,
     out_dir: str | None = None,
     database: str | None = None,
+    buckets: int | None = None,
     width: int = BUCKET_WIDTH,
     as_of: date = CLOSE_DATE,
 ) -> DataFrame:
     """Store the books bucketed by their join keys, and give both summaries from that copy."""
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     books = Books.from_folder(spark, data_dir)
     stored = warehouse.store_bucketed(books, output_folder(spark, out_dir), buckets, database)
     return summary_rows(stored, BASIC, width, as_of)
@@ -68,3 +68,12 @@ def aging_export_csv(
     """Export both detail reports as CSV to ``aging_export``, and return what reads back."""
     path = f"{output_folder(spark, out_dir)}/aging_export"
     return export.export_details(Books.from_folder(spark, data_dir), path, width, as_of).read()
+
+
+def settled_moves_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, until: date = LAST_YEAR_END
+) -> DataFrame:
+    """Store the books under ``parted`` as live and archived rows, and tell where each move is."""
+    path = f"{output_folder(spark, out_dir)}/parted"
+    copies = archive.archive_settled(Books.from_folder(spark, data_dir), path, until)
+    return archive.inventory(copies)

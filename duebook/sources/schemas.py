@@ -121,6 +121,18 @@ _FEEDS = (
             **LINE_VALUES,
         },
     ),
+    Table(
+        "intercompany_lines",
+        {
+            **_KEY,
+            "other_ledger": "string",
+            "side": "string",
+            "document": "string",
+            "date": "date",
+            "currency_id": _ID,
+            "amount": _MONEY,
+        },
+    ),
     Table("currency_rates", {"currency_id": _ID, "rate_date": "date", "rate": "decimal(12,6)"}),
     Table(
         "report_requests",

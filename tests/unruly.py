@@ -53,7 +53,7 @@ _TEXTS += [
 ]
 _TEXTS += ["\\N", "null", "#note", "long " * 900 + "INV/2024/005"]
 _MOVE_TYPES = ["out_invoice"] * 4 + ["in_invoice"] * 3 + ["entry"] * 3 + ["out_refund", None]
-_ACCOUNT_TYPES = ["receivable", "receivable", "payable", "payable", "other", "Receivable", None]
+_ACCOUNT_TYPES = ["receivable", "receivable", "payable", "payable", "liquidity", "Receivable", None]
 
 
 def write(folder: Path, seed: int = 11) -> str:
@@ -77,7 +77,8 @@ def tables(seed: int = 11) -> dict[str, list[dict]]:
         made[name] += maker.choices(made[name], k=len(made[name]) // 8)
     for rows in made.values():
         maker.shuffle(rows)
-    return {**made, "currency_rates": maker.rates(), "report_requests": maker.requests()}
+    made.update(currency_rates=maker.rates(), report_requests=maker.requests())
+    return {**made, "intercompany_lines": maker.intercompany_lines()}
 
 
 class _Maker(random.Random):
@@ -222,6 +223,21 @@ class _Maker(random.Random):
             for _ in range(60)
         ]
 
+    def intercompany_lines(self) -> list[dict]:
+        return [
+            {
+                "id": number,
+                "ledger": self.choice(["north", "coast"]),
+                "other_ledger": self.maybe(self.choice(["north", "coast", "coast", "closed"])),
+                "side": self.maybe(self.choice(["receivable", "payable"] * 8 + ["Payable"])),
+                "document": self.maybe(self.choice(["ic/", "IC é", ""]) + "1" * self.one_of(40)),
+                "date": self.day(),
+                "currency_id": self.choice([None, 0, *[1, 2] * 4]),
+                "amount": self.choice([100, 100, "100.01", self.amount(negative=0.5)]),
+            }
+            for number in range(900)
+        ]
+
     def requests(self) -> list[dict]:
         def ids(*some: int) -> list | None:
             return self.choice(
