@@ -30,11 +30,10 @@ def re_agings(books: Books, width: int) -> DataFrame:
         .join(changes.select(*LINE).distinct(), LINE, "left_semi")
         .select(*LINE, *_STATE)
     )
-    edits = changes.select(*LINE, *_STATE, "change_id", "partner_id", utc_day("changed_at").alias("day"))
+    day = utc_day("changed_at").alias("day")
+    versions = stack([originals, changes.select(*LINE, *_STATE, "change_id", "partner_id", day)])
     put_off = (
-        with_running(
-            stack([originals, edits]), LINE, ["change_id"], old=nearest(F.struct(*_STATE), Over.BEFORE)
-        )
+        with_running(versions, LINE, ["change_id"], old=nearest(F.struct(*_STATE), Over.BEFORE))
         .filter(f"old.amount_residual > {TOLERANCE} AND amount_residual > {TOLERANCE}")
         .selectExpr(
             *("change_id", *LINE, "partner_id", "day", "old.move_id", "old.account_id"),

@@ -41,9 +41,8 @@ class StoredSummary:
             empty_when="items = 0",
         )
         # For each refresh, digests of the books before and after its changes.
-        self._refreshes = KeyedTable(
-            books.spark, f"{path}/refreshes", "version int, before string, after string", ["version"]
-        )
+        digests = "version int, before string, after string"
+        self._refreshes = KeyedTable(books.spark, f"{path}/refreshes", digests, ["version"])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The summary as it stands, or stood before a version."""

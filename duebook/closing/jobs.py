@@ -18,7 +18,8 @@ def intercompany_matching(
 ) -> DataFrame:
     """Match the group's ledgers against each other; write the entries and the unusable lines."""
     books = Books.from_folder(spark, data_dir)
-    lines, folder = books.table("intercompany_lines"), f"{output_folder(spark, out_dir)}/intercompany"
+    folder = f"{output_folder(spark, out_dir)}/intercompany"
+    lines = books.table("intercompany_lines")
     matched = intercompany.match_trades(lines, books.table("currency_rates"), as_of)
     trades = publish(matched, f"{folder}/trades")
     publish(intercompany.elimination_entries(trades), f"{folder}/entries")
@@ -30,7 +31,8 @@ def fx_revaluation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = CLOSE_DATE
 ) -> DataFrame:
     """Revalue open foreign-currency lines; write the entries and the lines that lack a rate."""
-    books, folder = Books.from_folder(spark, data_dir), f"{output_folder(spark, out_dir)}/revaluation"
+    books = Books.from_folder(spark, data_dir)
+    folder = f"{output_folder(spark, out_dir)}/revaluation"
     revalued = revaluation.revalue(books, books.table("currency_rates"), as_of)
     lines = publish(revalued, f"{folder}/lines")
     publish(revaluation.revaluation_entries(lines), f"{folder}/entries")

@@ -116,7 +116,7 @@ def _settlement_rates(moves: DataFrame) -> DataFrame:
 
 
 def _from_new_invoices(moves: DataFrame, weeks: int, half_life: float) -> DataFrame:
-    """Week ``k`` gets the weighted weekly mean of what was settled under ``k`` weeks after issue."""
+    """Week ``k`` gets the weighted mean of what was settled under ``k`` weeks after issue."""
     fading, lag = 0.5 ** (1 / half_life), F.col("week") - F.col("issued")
     # The weeks in which a settlement with this lag could have been seen, and their total weight.
     history = 1 - F.min("issued").over(Window.partitionBy("ledger")) - lag

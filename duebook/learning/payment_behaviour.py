@@ -24,7 +24,8 @@ from duebook.sources.books import LINE, PARTNER, Books
 # An invoice is late if it is still unpaid this many days after its due date.
 GRACE_DAYS = 30
 
-_RECORD = ("issued", "log_billed", "settled", "root_days", "root_delay", "slowness", "judged", "late")
+_PACE = ("root_days", "root_delay", "slowness")
+_RECORD = ("issued", "log_billed", "settled", *_PACE, "judged", "late")
 
 # Ratios carry a small prior, so that a customer without a record looks like a typical one. Days are
 # averaged as roots and shares, so that one implausible due date does not swamp a record.

@@ -52,7 +52,7 @@ def split_lump_sums(books: Books) -> DataFrame:
     for outcome, rule in rules.items():
         found = pin_as_table(rule(left).selectExpr(*_MATCH))
         matches.append(found.withColumn("outcome", F.lit(outcome)))
-        used = found.selectExpr("ledger", "explode(array(receipt_line_id, debt_line_id)) AS line_id")
+        used = found.selectExpr("ledger", "stack(2, receipt_line_id, debt_line_id) AS line_id")
         left = left.join(used.distinct(), LINE, "left_anti")
     unmatched = F.when(F.col("partner_id").isNull(), "no_customer").otherwise("no_match")
     return (
@@ -95,9 +95,10 @@ def _whole_bundles(lines: DataFrame, bundle: Column) -> DataFrame:
     totals = bundled.groupBy(*PARTNER, "is_receipt", "bundle").agg(
         F.sum("open_amount").alias("total"), F.min("date").alias("date")
     )
+    same_amount = [*PARTNER, "total"]
     pairs = (
-        with_running(totals, [*PARTNER, "total", "is_receipt"], ["date", "bundle"], turn=row_number())
-        .groupBy(*PARTNER, "total", "turn")
+        with_running(totals, [*same_amount, "is_receipt"], ["date", "bundle"], turn=row_number())
+        .groupBy(*same_amount, "turn")
         .agg(
             F.expr("max(if(is_receipt, bundle, NULL))").alias("receipt_line_id"),
             F.expr("max(if(is_receipt, NULL, bundle))").alias("bundle"),

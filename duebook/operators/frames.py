@@ -73,7 +73,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def needs_no_shuffle(rows: DataFrame) -> bool:
-    """Whether a join finds the rows in place: they are bucketed, or so few that Spark sends them."""
+    """Whether a join finds the rows in place: they are bucketed, or few enough to broadcast."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     if estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold():
         return True

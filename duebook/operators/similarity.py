@@ -85,13 +85,14 @@ def _signatures(
 
     # A band is a size cut down to its two highest bits: 1, 2, 3, 4, 6, 8, 12, 16, 24 and so on.
     band = "n -> n - n % shiftleft(1, greatest(length(bin(n)) - 2, 0))"
+    bands = F.expr(f"array_distinct(transform(sequence(smallest, size), {band}))")
     bits = F.expr("aggregate(codes, 0L, (bits, code) -> bits | shiftleft(1L, int(code >>> 58)))")
     spare = f"size - {least_shared('size + greatest(band, smallest)')}"
     signed = (
         ordered.withColumns({"size": F.size("tokens"), "smallest": smallest})
         .withColumn("codes", F.transform("tokens", lambda token: F.xxhash64(token)))
         .withColumn("bits", bits)
-        .withColumn("band", F.expr(f"explode(array_distinct(transform(sequence(smallest, size), {band})))"))
+        .withColumn("band", F.explode(bands))
         .withColumn("width", F.expr(f"least({least_shared('2 * band')}, {_SIGNATURE_TOKENS})"))
         .withColumn("classes", F.expr("shiftleft(1, greatest(length(bin(band)) - 5, 0))"))
         .withColumn("front", F.expr(f"slice(codes, 1, {spare} + classes * (width - 1) + 1)"))

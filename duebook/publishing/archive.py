@@ -36,9 +36,9 @@ def archive_settled(books: Books, path: str, until: date) -> dict[str, DataFrame
     items = pin_as_table(_report_items(books))
     known = books.lines.join(books.moves, MOVE, "left_semi")
     owners = pin_as_table(known.select(*LINE, "move_id", "date", "amount_residual"))
-    links = books.reconciliations
+    links, ends = books.reconciliations, owners.withColumnRenamed("move_id", "owner")
     for end in ("debit", "credit"):
-        links = with_end(links, end, owners.withColumnRenamed("move_id", "owner"), "owner", how="left")
+        links = with_end(links, end, ends, "owner", how="left")
     links = pin_as_table(links)
     archived = pin_as_table(_archivable(owners, links, items, until))
 
@@ -65,7 +65,7 @@ def archive_settled(books: Books, path: str, until: date) -> dict[str, DataFrame
 
 
 def open_store(books: Books, path: str, store: str = LIVE) -> Books:
-    """``books`` with the live or the archived rows that the last complete run stored at ``path``."""
+    """``books`` with the live or archived rows that the last complete run stored at ``path``."""
     return _part(books, _copies(books, _manifest(books, path).read().first().asDict()), store)
 
 
@@ -85,7 +85,7 @@ def inventory(copies: Mapping[str, DataFrame]) -> DataFrame:
 def _archivable(lines: DataFrame, links: DataFrame, items: DataFrame, until: date) -> DataFrame:
     """The moves whose lines are all closed, as are those of every move linked to them.
 
-    Chains are followed among closed moves only: any link that leads elsewhere holds its whole chain.
+    Chains are followed among closed moves only: a link that leads elsewhere holds its whole chain.
     """
     is_settled = ((F.col("date") <= until) & (F.col("amount_residual") == 0)).eqNullSafe(True)
     verdicts = [
@@ -103,8 +103,9 @@ def _archivable(lines: DataFrame, links: DataFrame, items: DataFrame, until: dat
     linked = connected_components(edges.dropna(), ["ledger"]).withColumnRenamed("node", "move_id")
     chain = F.coalesce("component", "move_id").alias("chain")
     chains = pin_as_table(closed.join(linked, MOVE, "left").select(*MOVE, chain))
-    exposed = edges.filter("a IS NULL OR b IS NULL").selectExpr("ledger", "coalesce(a, b) AS move_id")
-    held = chains.join(exposed.distinct(), MOVE).select("ledger", "chain").distinct()
+    leading_out = edges.filter("a IS NULL OR b IS NULL")
+    exposed = leading_out.selectExpr("ledger", "coalesce(a, b) AS move_id").distinct()
+    held = chains.join(exposed, MOVE).select("ledger", "chain").distinct()
     return join_skewed(chains, held, ["ledger", "chain"], "left_anti")
 
 

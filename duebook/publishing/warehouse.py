@@ -25,7 +25,7 @@ def store_bucketed(
     a bucket of lines is a few hundred megabytes.
 
     By default the database is named after ``folder``. A rerun writes to a new subfolder and points
-    the tables there, so it deletes no files. It refuses to replace tables whose files Spark manages.
+    the tables there, so it deletes no files. It will not replace tables whose files Spark manages.
     """
     spark = books.spark
     if buckets is None:

@@ -143,8 +143,8 @@ class KeyedTable(StoredTable):
     """A Parquet table whose rows are upserted and deleted by key. Key columns may hold nulls.
 
     An upsert writes only the rows that it changes, and reading lays these over the last full copy.
-    After ``max_deltas`` upserts they are merged into one, and into a new full copy only if they have
-    grown to a good part of its size.
+    After ``max_deltas`` upserts they are merged into one, and into a new full copy only if they
+    have grown to a good part of its size.
 
     ``cluster_by`` names key columns without nulls, the last a whole number such as an id. Full
     copies are then sorted by them, and a lookup skips all but the stretches that it touches.

@@ -76,12 +76,12 @@ def unmatched_receipts(
 
     def judged(known: DataFrame) -> DataFrame:
         receipts = known.filter("matched_at IS NULL").select(*LINE, *labels)
-        in_time = F.when(F.col("matched_at").between(F.col("created_at"), deadline), F.col("amount"))
+        is_timely = F.col("matched_at").between(F.col("created_at"), deadline)
         unapplied = (F.col("credit") - F.col("applied_in_time")).cast(TOTAL)
         return (
             join_skewed(known.drop(*labels), receipts, LINE)
             .groupBy(*LINE, *labels)
-            .agg(total(in_time).alias("applied_in_time"))
+            .agg(total(F.when(is_timely, F.col("amount"))).alias("applied_in_time"))
             .withColumns({"unapplied": unapplied, "deadline": deadline})
             .drop("credit")
         )

@@ -104,7 +104,9 @@ def test_cash_realises_revenue_and_tax_in_proportion_and_a_credit_note_does_not(
     data_dir = write_tables(
         tmp_path,
         accounts=ACCOUNTS,
-        moves=records("id state move_type", (1, "posted", "out_invoice"), (2, "posted"), (3, "posted")),
+        moves=records(
+            "id state move_type", (1, "posted", "out_invoice"), (2, "posted"), (3, "posted")
+        ),
         move_lines=records(
             "id move_id account_id debit credit date",
             *((1, 1, 1, 120, 0), (2, 1, 4, 0, 60), (3, 1, 4, 0, 40), (4, 1, None, 0, 20)),

@@ -18,14 +18,15 @@ JUNE, CLOSE = date(2024, 6, 1), date(2024, 6, 30)
 # rest; its residual is stale by 1. It also sends one bill of 30 twice, and holds an advance of 10.
 # Partner 2 is billed nine times 10 and once 500 on the last day, all under one number.
 _LINES = records(
-    "id move_id account_id partner_id date date_maturity debit credit amount_residual ref created_at",
+    """id move_id account_id partner_id date date_maturity debit credit amount_residual ref
+    created_at""",
     (1, 1, 1, 1, "2023-05-01", "2023-05-31", 100, 0, 41, None, datetime(2023, 6, 9, tzinfo=UTC)),
     (2, 2, 1, 1, "2023-06-10", None, 0, 60, 0),
     (3, 3, 2, 1, "2024-06-01", "2024-07-01", 0, 30, -30, "b-7"),
     (4, 4, 2, 1, "2024-06-20", "2024-07-20", 0, 30, -30, "B7"),
     (5, 5, 2, 1, "2024-06-25", None, 10, 0, 10),
     (6, 6, 1, 1, "2024-06-25", None, 0, 4, -4),
-    *((10 + n, 7, 1, 2, CLOSE, "2024-07-30", amount, 0, amount) for n, amount in enumerate([10] * 9)),
+    *((10 + n, 7, 1, 2, CLOSE, "2024-07-30", 10, 0, 10) for n in range(9)),
     (19, 8, 1, 2, CLOSE, "2024-07-30", 500, 0, 500),
     *((20 + n, n, 3, None, None, None, debit, 0, 0) for n, debit in ((2, 60), (3, 30), (4, 30))),
     *((20 + n, n, 3, None, None, None, 0, credit, 0) for n, credit in ((1, 100), (5, 10), (7, 90))),
@@ -56,9 +57,17 @@ WORKED_OUT = {
         "intv1 intv3 balance",
         [(0, 40, 40), (40, 0, 40), (100, 0, 100)],
     ),
-    "bucket_roll_rates": ("from_bucket = 1", "to_bucket amount rate", [(1, 100, 0.5), (3, 40, 0.5)]),
+    "bucket_roll_rates": (
+        "from_bucket = 1",
+        "to_bucket amount rate",
+        [(1, 100, 0.5), (3, 40, 0.5)],
+    ),
     "overdue_roll_forward": ("newly_overdue > 0", "month_end closing", [(date(2023, 6, 30), 40)]),
-    "doubtful_debt_allowance": ("true", "bucket exposure loss_rate", [(0, 590, None), (5, 40, None)]),
+    "doubtful_debt_allowance": (
+        "true",
+        "bucket exposure loss_rate",
+        [(0, 590, None), (5, 40, None)],
+    ),
     "late_interest": ("true", "line_id overdue_days amount_days", [(1, 396, 9 * 100 + 387 * 40)]),
     "partner_statement": (
         "partner_id = 1",
@@ -186,9 +195,9 @@ def test_the_hits_of_a_ledger_add_up_to_the_points(on_sample):
 
 def test_oldest_first_applies_the_smaller_of_receipts_and_debts(on_sample, samples):
     lines = query(samples / "sf0.001", "SELECT * FROM open_money WHERE partner_id IS NOT NULL")
-    account = "ledger partner_id account_id"
+    account, residual = "ledger partner_id account_id", "amount_residual"
     debts, receipts = (
-        sums([row for row in lines if sign * row["amount_residual"] > 0], account, "amount_residual")
+        sums([row for row in lines if sign * row[residual] > 0], account, residual)
         for sign in (1, -1)
     )
     smaller = Counter()

@@ -260,8 +260,10 @@ def test_a_customer_who_always_pays_after_200_days_is_expected_to(spark, tmp_pat
         lines.append({**line, "id": number + 1, "move_id": 2, "date": paid, "credit": 10})
         links.append({"debit_move_id": number, "credit_move_id": number + 1, "amount": 10})
     data_dir = write_tables(tmp_path, **_PLAIN_BOOKS, move_lines=lines, reconciliations=links)
-    predicted = column(run(learning.days_to_pay_prediction, spark, data_dir, "line_id"), "predicted_days")
-    assert predicted == pytest.approx({key: 200 if key[1] % 4 else 20 for key in predicted}, rel=0.1)
+    scored = run(learning.days_to_pay_prediction, spark, data_dir, "line_id")
+    habits = {key: 200 if key[1] % 4 else 20 for key in scored}
+    assert 200 in habits.values()
+    assert column(scored, "predicted_days") == pytest.approx(habits, rel=0.1)
 
 
 def test_the_middle_of_three_equal_invoices_can_be_proposed(spark, tmp_path):

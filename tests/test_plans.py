@@ -108,7 +108,8 @@ def test_leaving_lines_behind_changes_no_report(large, unruly_dir, name):
 
 def test_an_amount_applied_from_another_account_or_from_no_line_is_netted(large, tmp_path):
     tables = worked_example.tables()
-    tables["reconciliations"] += records("debit_move_id credit_move_id amount", (1, 22, 3), (1, 99, 5))
+    strays = records("debit_move_id credit_move_id amount", (1, 22, 3), (1, 99, 5))
+    tables["reconciliations"] += strays
     data_dir = write_tables(tmp_path, **tables)
     detail = duebook.receivable_detail(Books.from_folder(large.spark, data_dir), "*", 30, CLOSE)
     assert rows_of(detail.filter("partner_id = 4").select("ref", "balance")) == [("L22", 3)]

@@ -50,7 +50,8 @@ def test_a_percentile_keeps_every_digit_of_its_amount(spark, tmp_path):
         moves=[{"id": 1, "state": "posted"}],
         move_lines=[{**line, "amount_residual": amount}],
     )
-    assert [row.amount for row in jobs.approx_age_quantiles(spark, data_dir).collect()] == [amount] * 5
+    estimates = jobs.approx_age_quantiles(spark, data_dir).collect()
+    assert [row.amount for row in estimates] == [amount] * 5
 
 
 def test_active_partner_counts_are_close(spark, data_dir):

@@ -88,8 +88,10 @@ def test_a_replayed_version_is_not_added_twice(spark, tmp_path):
 
 
 def test_small_batches_neither_read_nor_rewrite_a_large_table(spread_spark, tmp_path):
-    table = KeyedTable(spread_spark, str(tmp_path), SCHEMA, ["key"], max_deltas=2, cluster_by=["key"])
-    table.replace(spread_spark.range(400_000).selectExpr("id * 7 % 400000 key", "xxhash64(id) value"))
+    key = ["key"]
+    table = KeyedTable(spread_spark, str(tmp_path), SCHEMA, key, max_deltas=2, cluster_by=key)
+    unsorted = spread_spark.range(400_000).selectExpr("id * 7 % 400000 key", "xxhash64(id) value")
+    table.replace(unsorted)
     for batch in ({1: 1, 2: 2}, {2: -1, 399_999: 3}, {3: 4}):
         table.upsert(pairs(spread_spark, batch), delete_where=F.col("value") == -1)
     assert len(list(tmp_path.glob("*-full"))) == 1
