@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Sequence
-from itertools import batched, islice
+from itertools import batched, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,9 @@ from duebook.llm.texts import Words, per_text
 ID_BYTES = 4
 
 _REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_CALL = 128
+# Printable ASCII and the Latin alphabets. None of these characters combines with its neighbour.
+_LATIN = range(0x21, 0x250)
 _SPACING_PROBE = " It's  two,\twords\r\n3 4 .\n\n"
 
 
@@ -76,6 +79,18 @@ class _Encoder:
         whole, *by_word = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._ignores_spacing = whole == b"".join(by_word)
 
+        # How many bytes of text each id stands for, and the characters for which that holds.
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        tokens = self._tokenizer.get_vocab()
+        self._sizes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self._sizes[list(tokens.values())] = [len(token.removesuffix(suffix)) for token in tokens]
+        characters = list(map(chr, _LATIN))
+        self._size_keeping = {
+            character
+            for character, ids in zip(characters, self._encode_each(characters), strict=True)
+            if self._sizes[np.frombuffer(ids, "<u4")].sum() == len(character.encode())
+        }
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._ignores_spacing:
             return self._encode_each(texts.to_pylist())
@@ -83,13 +98,32 @@ class _Encoder:
             # Common words tend to be met first.
             self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
         words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in vocabulary if word not in self._known]
-        self._known.update(zip(new, self._encode_each(new), strict=True))
-        ids = pa.array([self._known[word] for word in vocabulary], pa.binary()).take(words.ids)
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
+        is_new = np.equal(encoded, None)
+        learned = self._encode_words(vocabulary[is_new].tolist())
+        encoded[is_new] = np.fromiter(map(learned.get, vocabulary[is_new]), object)
+        self._known.update(learned)
+
+        ids = pa.array(encoded, pa.binary()).take(words.ids)
         offsets = np.cumulative_sum(words.counts, dtype=np.int32, include_initial=True)
         return pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"").to_pylist()
 
+    def _encode_words(self, words: Sequence[str]) -> dict[str, bytes]:
+        """A call costs as much as a word does, so words go in together and are parted by size."""
+        encoded = {}
+        for some in batched(filter(self._size_keeping.issuperset, words), _WORDS_PER_CALL):
+            (ids,) = self._encode_each([" ".join(some)])
+            id_ends = np.cumsum(self._sizes[np.frombuffer(ids, "<u4")])
+            word_ends = np.cumsum([len(word.encode()) for word in some])
+            last_ids = np.searchsorted(id_ends, word_ends)
+            if last_ids[-1] == len(id_ends) - 1 and np.array_equal(id_ends[last_ids], word_ends):
+                cuts = pairwise([0, *(ID_BYTES * (last_ids + 1)).tolist()])
+                encoded.update(zip(some, [ids[start:end] for start, end in cuts], strict=True))
+        others = [word for word in words if word not in encoded]
+        encoded.update(zip(others, self._encode_each(others), strict=True))
+        return encoded
+
     def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
         return [
             struct.pack(f"<{len(encoding)}I", *encoding.ids)
