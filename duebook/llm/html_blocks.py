@@ -120,7 +120,8 @@ class _Reader:
             if text := " ".join("".join(self._texts).split()):
                 element = self._stack[-1]
                 is_menu = element.zone < ARTICLE and 3 * self._link_chars > 2 * len(text)
-                self.blocks.append(Block(text, element.path, FURNITURE if is_menu else element.zone))
+                zone = FURNITURE if is_menu else element.zone
+                self.blocks.append(Block(text, element.path, zone))
             self._texts, self._link_chars = [], 0
 
 

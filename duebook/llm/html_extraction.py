@@ -33,6 +33,7 @@ SHARD_BYTES = 32 * 1024 * 1024
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCK = pa.struct({"text": pa.string(), "path": pa.int64(), "zone": pa.int8()})
+_REPORT = "host string, host_pages long, n_shards int, window long, n_pages long"
 # A shard reports a substring once it is an eighth as common there as a template must be. Shards
 # are random, so one that is common enough in the host is overlooked with a chance below 1e-5.
 _REPORTING_MARGIN = 8
@@ -44,8 +45,8 @@ class TemplateRules:
 
     A substring counts if it has ``min_tokens`` tokens and is on ``min_share`` of the host's pages,
     and on two at least. A block is repeated if such substrings cover ``min_cover`` of its tokens.
-    Articles may quote each other, so within one a block must be on ``site_wide_share`` of the pages,
-    and on ``site_wide_pages`` if the markup declares that article.
+    Articles may quote each other, so within one a block must be on ``site_wide_share`` of the
+    pages, and on ``site_wide_pages`` if the markup declares that article.
     """
 
     min_tokens: int = 6
@@ -80,7 +81,7 @@ def extract_main_text(
 
     repeats = (
         shards.groupBy("host", "shard")
-        .applyInArrow(report, "host string, host_pages long, n_shards int, window long, n_pages long")
+        .applyInArrow(report, _REPORT)
         .groupBy("host", "host_pages", "n_shards", "window")
         .agg(F.sum("n_pages").alias("n_pages"))
         .filter(f"n_pages >= greatest(host_pages * {rules.min_share}, 2)")
@@ -118,7 +119,7 @@ def _parsed_shards(pages: DataFrame, shard_pages: int) -> DataFrame:
 
 
 def _token_stream(shard: pa.Table, rules: TemplateRules) -> tuple[TokenStream, np.ndarray]:
-    """The shard as one stream, in which a block is its path and its words; and where each starts."""
+    """The shard as one stream, in which a block is its path and words; and where each starts."""
     per_page = shard["blocks"].combine_chunks()
     blocks = per_page.flatten()
     words = Words.of(blocks.field("text"))
@@ -139,7 +140,7 @@ def _main_texts(shard: pa.Table, repeats: pa.Table, rules: TemplateRules) -> lis
         levels[n] = np.sort(coverage[starts[n] : starts[n] + sizes[n]])[-needed[n]]
 
     per_page = shard["blocks"].combine_chunks()
-    fields = (field.to_numpy(zero_copy_only=False).tolist() for field in per_page.flatten().flatten())
+    fields = (per_page.flatten().field(name).to_pylist() for name in Block._fields)
     blocks = list(zip(map(Block, *fields), levels.tolist(), strict=True))
     borders = np.cumulative_sum(per_page.value_lengths().to_numpy(), include_initial=True)
     site_wide = rules.site_wide_share * shard["host_pages"][0].as_py()
@@ -152,7 +153,7 @@ def _main_texts(shard: pa.Table, repeats: pa.Table, rules: TemplateRules) -> lis
 def _own_texts(
     blocks: Sequence[tuple[Block, int]], site_wide: float, rules: TemplateRules
 ) -> list[str]:
-    """The texts to keep of one page's blocks, each given with the number of pages that repeat it."""
+    """The texts to keep of one page's blocks, each with the number of pages that repeat it."""
     zone = max([UNDECLARED, *(block.zone for block, _ in blocks)])
     blocks = [(block, level) for block, level in blocks if block.zone == zone]
     chars_by_level: Counter[int] = Counter()

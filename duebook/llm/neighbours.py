@@ -84,7 +84,8 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    return rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector")).filter(
+    named = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
+    return named.filter(
         """id IS NOT NULL AND exists(vector, x -> x != 0)
            AND forall(vector, x -> abs(double(x)) < double('inf'))"""
     )

@@ -129,7 +129,7 @@ def _families(
         (words.hashes(), words.counts, _WORD_SIZES),
         (points.astype(np.uint64), lengths, _CHARACTER_SIZES),
     )
-    for units, counts, sizes in kinds:
+    for kind, (units, counts, sizes) in enumerate(kinds):
         owners, ends = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts)
         hashes = units * HASH_MULTIPLIER
         for size in range(1, max(sizes) + 1):
@@ -141,7 +141,7 @@ def _families(
             buckets = (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
             if size == 2:
                 # A doubled unit is one feature, whichever is doubled: most are too rare to learn.
-                buckets[:-1][units[:-1] == units[1:]] = max(sizes)
+                buckets[:-1][units[:-1] == units[1:]] = kind
             for back in range(1, size):
                 buckets[ends[counts >= back] - back] = _NO_BUCKET
             yield buckets, owners, np.maximum(counts - size + 1, 1)

@@ -27,10 +27,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     their places in the order of a hash of the row, which mixes sources; repeated rows each get a
     place. No rows give no sequences. A null or unfitting length raises ``ValueError``.
     """
+    hashable = (f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind)
     rows = pin_as_table(
         pieces.select(
             F.col("length").cast("long").alias("length"),
-            F.xxhash64("*").alias("lot"),
+            F.xxhash64(*hashable).alias("lot"),
             F.monotonically_increasing_id().alias("serial"),
             F.struct("*").alias("piece"),
         )

@@ -99,7 +99,7 @@ _AS_CREDENTIAL = (
     ' "client_secret": "|", ',
     " secret_key = '|'\n",
 )
-_AS_LOGIN = (" Authorization: Bearer |\n", " postgres://admin:|@db.internal/")
+_AS_LOGIN = (" Authorization: Bearer |\n", " postgres://admin:|@db.test/")
 _AS_HARMLESS = (" commit | ", " sha256: |\n", ' "checksum": "|", ', " request_id=| ", ";base64,|")
 _AS_SETTING = (" name=| ", " Note: | ", ' value = "|"\n')
 
@@ -114,7 +114,7 @@ _KINDS = (
     (False, _WORDS, (" the secret: | ", " the key: | ")),
 )
 _PATHS = ("", "", "web", ".env", "config/app.yml", "src/main.py", "tests/login.py", "yarn.lock")
-_NEIGHBOURS = (*["and so on"] * 5, "the key is kept", "a password for", "for example", "its hash and")
+_NEIGHBOURS = (*["and so on"] * 5, "the key is kept", "a password for", "for example", "a hash of")
 
 
 def starter_findings(spark: SparkSession, per_shape: int = 10) -> DataFrame:

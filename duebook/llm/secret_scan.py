@@ -194,7 +194,7 @@ def _scan(forest: SecretForest, text: str, path: str | None) -> Column:
 
 
 def _with_candidates(text: str, path: str | None, result: str) -> str:
-    """SQL for ``result``, which may use ``candidates``, their ``values`` and the ``gaps`` around."""
+    """SQL for ``result``, which may use ``candidates``, their ``values`` and the ``gaps``."""
     pattern = sql_string(_CANDIDATE)
     return _let(
         doc=f"struct(`{text}` AS text, ifnull({f'`{path}`' if path else 'NULL'}, '') AS path)",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from duebook.llm.anchors import near_links
 from duebook.llm.columns import unused_name
 from duebook.llm.texts import per_text
-from duebook.operators.frames import broadcast_if_small, join_skewed, pin_as_table
+from duebook.operators.frames import join_skewed, pin_as_table
 from duebook.operators.graphs import connected_components
 
 SHINGLE_WORDS = 4
@@ -76,7 +76,7 @@ def near_duplicate_groups(
     distinct = prints.select("fingerprint").distinct().repartition(tasks)
     links = pin_as_table(near_links(distinct, max_distance).distinct())
     linked = pin_as_table(connected_components(links).withColumnRenamed("node", "fingerprint"))
-    members = join_skewed(prints, broadcast_if_small(linked), ["fingerprint"], "left").withColumn(
+    members = join_skewed(prints, linked, ["fingerprint"], "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     lowest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 
 import pyarrow.parquet as pq
@@ -83,8 +84,8 @@ def _nested(inner):
 )
 def test_an_automaton_accepts_what_the_equivalent_pattern_does(template, letters):
     automaton, pattern = WordAutomaton(f"a {template[0]}"), re.compile(f"a{template[1]}")
-    places = range(len(letters) + 1)
-    longest = {at: end - at for at in places for end in places if pattern.fullmatch(letters[at:end])}
+    spans = itertools.combinations(range(len(letters) + 1), 2)
+    longest = {start: end - start for start, end in spans if pattern.fullmatch(letters[start:end])}
     words = [letter.encode() for letter in letters]
     assert dict(automaton.find(words)) == longest
     assert automaton.may_accept(set(words)) or not longest

@@ -77,7 +77,8 @@ def test_texts_are_shuffled_once_and_stay_in_the_jvm(spark, samples):
 
 def test_odd_rows_take_part_and_other_columns_stay(spark):
     rows = [*enumerate(text and text[:50] for text in ODD_TEXTS), (None, "no id"), (3, "one")]
-    docs = with_clashes(frame(spark, "documents", rows), "_draw", "_rate", "_source", "copy", "size")
+    clashes = ("_draw", "_rate", "_source", "copy", "size")
+    docs = with_clashes(frame(spark, "documents", rows), *clashes)
     mixed = mix_sources(docs, epochs=30)
     assert set(mixed.drop("copy", "repeat_rate", "shuffle_key").collect()) == set(
         docs.drop("copy").collect()
