@@ -71,7 +71,7 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """Put a backslash after each backslash and after the first character of each control."""
-        heads = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.controls)
+        heads = (f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in self.controls)
         return F.regexp_replace(text, "|".join([r"\\", *heads]), r"$0\\")
 
     def read_turn(self, written: str) -> tuple[str, str]:
@@ -122,7 +122,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
 
     Each row gives ``conv_id``, its ``position`` from 0, ``role``, ``segments`` of ``text`` and
     ``loss``, whether the machine finds it ``in_order``, and whether the conversation ``may_end``
-    after it. Turns out of order are flagged and still formatted.
+    after it. Turns out of order are flagged and still formatted. The result is partitioned by
+    ``stretch``, a run of turns which for a conversation that ``is_short`` is all of it.
 
     Rows go by turn, null last, then by role and text; repeated rows stay. A null text or role is
     empty, and rows without a ``conv_id`` form one conversation.
@@ -150,6 +151,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
         written.alias("segments"),
         template.machine.allows(F.col("state"), role).alias("in_order"),
         role.isin(*template.machine.accepting).alias("may_end"),
+        "stretch",
+        "is_short",
     )
 
 
@@ -159,32 +162,36 @@ def _in_sequence(turns: DataFrame) -> DataFrame:
     A long conversation is spread over tasks in stretches of turn numbers. One summary row per
     stretch, made without reading the texts, carries the count and the state into the next.
     """
+    number = f"ifnull(floor(turn / {_TURNS_PER_STRETCH}), {2**63 - 1})"
     rows = turns.selectExpr(
-        "struct(conv_id) AS conversation",
-        f"ifnull(floor(turn / {_TURNS_PER_STRETCH}), {2**63 - 1}) AS stretch",
+        f"struct(conv_id, {number} AS number) AS stretch",
         "turn",
         "ifnull(role, '') AS role",
         "ifnull(text, '') AS text",
     )
-    key = ["conversation", "stretch"]
-    by_stretch = Window.partitionBy("conversation").orderBy("stretch")
+    conversation = Window.partitionBy("conv_id")
+    by_stretch = conversation.orderBy("number")
     carried = (
-        rows.groupBy(*key)
+        rows.groupBy("stretch")
         .agg(F.count("*").alias("n"), F.max(F.struct("turn", "role"))["role"].alias("last_role"))
+        .select("*", "stretch.*")
         .select(
-            *key,
+            "stretch",
             (F.sum("n").over(by_stretch) - F.col("n")).alias("n_before"),
             F.lag("last_role").over(by_stretch).alias("first_state"),
+            (F.sum("n").over(conversation) > F.least("n", F.lit(_TURNS_PER_STRETCH))).alias("long"),
         )
-        .filter("n_before > 0")
+        .filter("long")
     )
-    by_turn = Window.partitionBy(*key).orderBy("turn", "role", "text")
-    return rows.join(carried, key, "left").select(
-        "conversation.conv_id",
+    by_turn = Window.partitionBy("stretch").orderBy("turn", "role", "text")
+    return rows.join(carried, "stretch", "left").select(
+        "stretch.conv_id",
         (F.zeroifnull("n_before") + F.row_number().over(by_turn) - 1).alias("position"),
         F.coalesce(F.lag("role").over(by_turn), "first_state").alias("state"),
         "role",
         "text",
+        "stretch",
+        F.isnull("long").alias("is_short"),
     )
 
 
@@ -206,12 +213,13 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMP
         for rows in batched(digests, 10_000):
             yield pa.RecordBatch.from_pylist(list(rows), _DIGESTS)
 
-    return (
-        formatted.select("conv_id", "position", "segments", "in_order", "may_end")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "position")
-        .mapInArrow(digest, from_arrow_schema(_DIGESTS))
-    )
+    # Short conversations are gathered where they already lie; only the others move again.
+    columns = ("conv_id", "position", "segments", "in_order", "may_end")
+    gathered = F.sort_array(F.collect_list(F.struct(*columns))).alias("turns")
+    short = formatted.filter("is_short").groupBy("stretch").agg(gathered).select(F.inline("turns"))
+    long = formatted.filter("NOT is_short").select(*columns).repartition("conv_id")
+    in_sequence = short.union(long.sortWithinPartitions("conv_id", "position"))
+    return in_sequence.mapInArrow(digest, from_arrow_schema(_DIGESTS))
 
 
 def _digest(turns: Iterable[dict], template: ChatTemplate) -> dict:

@@ -8,6 +8,7 @@ from dataclasses import replace
 from duebook.llm import jobs
 from duebook.llm.chat import INSTRUCTION_TEMPLATE, TurnFormat, digest_chats, format_chats
 from tests.llm.support import ODD_TEXTS, assert_agrees_with_sql, frame, with_clashes, write_corpus
+from tests.support import output_rows
 
 
 def formatted(spark, rows, template=INSTRUCTION_TEMPLATE):
@@ -20,11 +21,20 @@ def test_sample_conversations_read_back_exactly(spark, samples):
     assert_agrees_with_sql(jobs.chat_digests(spark, str(data_dir)), "chat_digests", data_dir)
 
 
+def test_turns_of_short_conversations_are_shuffled_once(spark, samples):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    digests = jobs.chat_digests(session, str(samples / "sf0.01"))
+    n_turns = sum(row.n_turns for row in digests.collect())
+    assert output_rows(digests, "Exchange").count(n_turns) == 1
+
+
 def test_odd_turns_read_back_exactly(spread_spark, tmp_path):
     roles = itertools.cycle(["user", "assistant", None, "tool[SAYS]", "assistant", "system"])
     rows = [(1, turn, next(roles), text) for turn, text in enumerate(ODD_TEXTS)]
     rows += [(2, None, "user", "last"), (2, 0, "user", "b"), (2, 0, "user", "a"), (2, -3, "x", "")]
     rows += [(None, 1, "assistant", "twice")] * 2
+    rows += [(3, turn, next(roles), str(turn)) for turn in range(700)]
     data_dir = write_corpus(tmp_path, conversations=rows)
     assert_agrees_with_sql(jobs.chat_digests(spread_spark, data_dir), "chat_digests", data_dir)
 
@@ -54,7 +64,7 @@ def test_no_text_can_forge_a_marker(spark):
 def test_the_machine_accepts_exactly_the_alternating_conversations(spark):
     names = {"s": "system", "u": "user", "a": "assistant", "x": None}
     orders = ["".join(order) for n in range(1, 5) for order in itertools.product(names, repeat=n)]
-    rows = [(n, turn, names[c], "") for n, order in enumerate(orders) for turn, c in enumerate(order)]
+    rows = [(n, at, names[c], "") for n, order in enumerate(orders) for at, c in enumerate(order)]
     digests = digest_chats(format_chats(frame(spark, "conversations", rows))).collect()
     in_order = {orders[row.conv_id] for row in digests if row.in_order}
     assert in_order == {"s", "su", "sua", "suau", "u", "ua", "uau", "uaua"}
