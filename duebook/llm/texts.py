@@ -19,16 +19,21 @@ SLICE_BYTES = 2 * 1024 * 1024
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
+def per_text(
+    function: Callable[[pa.Array], pa.Array],
+    returns: str,
+    text: Column,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """Apply ``function``, which maps an array of texts to as many values, to a column.
 
-    It sees a null text as empty, and about ``SLICE_BYTES`` at a time. No text is ever cut.
+    It sees a null text as empty, and about ``slice_bytes`` at a time. No text is ever cut.
     """
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([function(texts[part]) for part in slices(sizes, SLICE_BYTES)])
+        return pa.concat_arrays([function(texts[part]) for part in slices(sizes, slice_bytes)])
 
     return over_texts(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 

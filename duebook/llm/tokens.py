@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Sequence
-from itertools import batched, islice, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,8 @@ from duebook.llm.texts import Words, per_text
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 96 * 1024 * 1024
+_SLICE_BYTES = 16 * 1024 * 1024
 _WORDS_PER_CALL = 128
 # Printable ASCII and the Latin alphabets. None of these characters combines with its neighbour.
 _LATIN = range(0x21, 0x250)
@@ -54,7 +55,7 @@ def token_pieces(
         pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]
         return pa.array(pieces, pa.list_(pa.binary()))
 
-    pieces = per_text(cut, "array<binary>", F.col(text))
+    pieces = per_text(cut, "array<binary>", F.col(text), _SLICE_BYTES)
     return docs.select(
         F.col(doc_id).alias("doc_id"), F.posexplode(pieces).alias("piece", "ids")
     ).selectExpr(
@@ -75,7 +76,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         whole, *by_word = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._ignores_spacing = whole == b"".join(by_word)
 
@@ -85,44 +86,50 @@ class _Encoder:
         self._sizes = np.zeros(max(tokens.values()) + 1, np.int64)
         self._sizes[list(tokens.values())] = [len(token.removesuffix(suffix)) for token in tokens]
         characters = list(map(chr, _LATIN))
-        self._size_keeping = {
+        self._size_keeping = "".join(
             character
             for character, ids in zip(characters, self._encode_each(characters), strict=True)
             if self._sizes[np.frombuffer(ids, "<u4")].sum() == len(character.encode())
-        }
+        )
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._ignores_spacing:
             return self._encode_each(texts.to_pylist())
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Common words tend to be met first.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
         words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
-        is_new = np.equal(encoded, None)
-        learned = self._encode_words(vocabulary[is_new].tolist())
-        encoded[is_new] = np.fromiter(map(learned.get, vocabulary[is_new]), object)
-        self._known.update(learned)
-
-        ids = pa.array(encoded, pa.binary()).take(words.ids)
-        offsets = np.cumulative_sum(words.counts, dtype=np.int32, include_initial=True)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"").to_pylist()
-
-    def _encode_words(self, words: Sequence[str]) -> dict[str, bytes]:
+        return _joined(self._look_up(words.vocabulary).take(words.ids), words.counts, b"")
+
+    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. New ones are encoded and remembered."""
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            # Common words tend to be met first.
+            kept = slice(len(self._words) // 2)
+            self._words, self._ids = self._words[kept], self._ids[kept]
+        places = pc.index_in(self._words, vocabulary)
+        slots = np.full(len(vocabulary), -1)
+        slots[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = vocabulary.filter(slots < 0).cast(pa.string())
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(slots)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """A call costs as much as a word does, so words go in together and are parted by size."""
-        encoded = {}
-        for some in batched(filter(self._size_keeping.issuperset, words), _WORDS_PER_CALL):
-            (ids,) = self._encode_each([" ".join(some)])
-            id_ends = np.cumsum(self._sizes[np.frombuffer(ids, "<u4")])
-            word_ends = np.cumsum([len(word.encode()) for word in some])
-            last_ids = np.searchsorted(id_ends, word_ends)
-            if last_ids[-1] == len(id_ends) - 1 and np.array_equal(id_ends[last_ids], word_ends):
-                cuts = pairwise([0, *(ID_BYTES * (last_ids + 1)).tolist()])
-                encoded.update(zip(some, [ids[start:end] for start, end in cuts], strict=True))
-        others = [word for word in words if word not in encoded]
-        encoded.update(zip(others, self._encode_each(others), strict=True))
-        return encoded
+        is_odd = pc.binary_length(pc.utf8_ltrim(words, self._size_keeping)).to_numpy() > 0
+        plain = words.filter(~is_odd)
+        calls = _joined(plain, np.bincount(np.arange(len(plain)) // _WORDS_PER_CALL), " ")
+        ids = b"".join(self._encode_each(calls))
+        id_ends = np.cumulative_sum(self._sizes[np.frombuffer(ids, "<u4")], include_initial=True)
+        word_ends = np.cumulative_sum(pc.binary_length(plain).to_numpy(), include_initial=True)
+        cuts = np.searchsorted(id_ends, word_ends)
+        if cuts[-1] != len(id_ends) - 1 or not np.array_equal(id_ends[cuts], word_ends):
+            return pa.array(self._encode_each(words.to_pylist()), pa.binary())
+
+        buffers = [None, pa.py_buffer((cuts * ID_BYTES).astype(np.int32)), pa.py_buffer(ids)]
+        of_plain = pa.Array.from_buffers(pa.binary(), len(plain), buffers)
+        of_odd = pa.array(self._encode_each(words.filter(is_odd).to_pylist()), pa.binary())
+        places = np.where(is_odd, len(plain) + np.cumsum(is_odd), np.cumsum(~is_odd)) - 1
+        return pa.concat_arrays([of_plain, of_odd]).take(places)
 
     def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
         return [
@@ -130,3 +137,9 @@ class _Encoder:
             for some in batched(texts, 1024)
             for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
         ]
+
+
+def _joined(parts: pa.Array, counts: np.ndarray, separator: str | bytes) -> list:
+    """Consecutive groups of the given numbers of parts, each joined into one value."""
+    offsets = np.cumulative_sum(counts, dtype=np.int32, include_initial=True)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), separator).to_pylist()

@@ -6,15 +6,18 @@ import math
 import os
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from duebook.llm import jobs
+from duebook.llm import jobs, tokens
 from duebook.llm.packing import assemble_sequences, pack
 from duebook.llm.packing_plan import fit_patterns, pack_best_fit, plan_packing
 from duebook.llm.tokens import token_pieces
@@ -61,6 +64,22 @@ def test_odd_and_repeated_rows_each_get_their_own_places(spread_spark):
     assert count_sequences(manifest) <= 1.05 * sum(row.length for row in manifest) / 4096 + 1
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    definition = Path(tokenizer_path()).read_text(encoding="utf-8")
+    return tokens._Encoder(definition), Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text() | st.text(st.characters(max_codepoint=0x330)) | st.text("aB' s.1\n")))
+def test_remembered_words_give_the_ids_of_the_whole_text(encoders, texts):
+    ours, theirs = encoders
+    with mock.patch.object(tokens, "_REMEMBERED_BYTES", 2000):
+        encoded = ours.encode(pa.array(texts, pa.string()))
+    expected = [theirs.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
+
+
 def test_sequences_decode_to_their_documents_with_a_tokenizer_that_keeps_spacing(spark):
     texts = [f"{prose(n, 3 + n % 9)}\n\n  End {n}" for n in range(60)]
     path = tokenizer_path("byte_bpe_50k.json")
