@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # What a block is declared to be, from least to most likely the page's own text.
@@ -47,11 +48,15 @@ _ARTICLE_NAMES = set(
 
 
 class Block(NamedTuple):
-    """Text with single spaces, a hash of the elements around it, and how they declare it."""
+    """Text with single spaces, a hash of the elements around it, and how they declare it.
+
+    ``kinship`` counts the elements that hold both the block and the page's headline, if it has one.
+    """
 
     text: str
     path: int
     zone: int
+    kinship: int
 
 
 class _Element(NamedTuple):
@@ -78,17 +83,28 @@ def read_blocks(html: str) -> list[Block]:
             reader.begin(tag.lower(), attributes)
     reader.add_text(html[at:])
     reader.end_block()
-    return reader.blocks
+    return reader.blocks()
 
 
 class _Reader:
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
+        self._blocks: list[tuple[str, int, int]] = []
+        self._headline: int | None = None
+        # How many elements stay open on the way to each block, and to the one that is to come.
+        self._joints = [0]
         self._stack = [_Element("", "", 0, UNDECLARED, UNDECLARED, False, False)]
         self._open: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_chars = 0
 
+    def blocks(self) -> list[Block]:
+        if self._headline is None:
+            return [Block(*block, 0) for block in self._blocks]
+        before = list(accumulate(self._joints[self._headline : 0 : -1], min))[::-1]
+        after = list(accumulate(self._joints[self._headline + 1 : -1], min))
+        kinships = [*before, max(before + after, default=0), *after]
+        return [Block(*block, n) for block, n in zip(self._blocks, kinships, strict=True)]
+
     def add_text(self, text: str) -> None:
         if not self._stack[-1].is_silent:
             self._texts.append(unescape(text))
@@ -114,6 +130,7 @@ class _Reader:
             if self._stack[-1].tag in _BLOCK_TAGS and tag not in _BLOCK_TAGS:
                 self.end_block()
             self._open[self._stack.pop().tag] -= 1
+        self._joints[-1] = min(self._joints[-1], len(self._stack))
 
     def end_block(self) -> None:
         if self._texts:
@@ -121,7 +138,10 @@ class _Reader:
                 element = self._stack[-1]
                 is_menu = element.zone < ARTICLE and 3 * self._link_chars > 2 * len(text)
                 zone = FURNITURE if is_menu else element.zone
-                self.blocks.append(Block(text, element.path, zone))
+                if self._headline is None and element.block_tag == "h1" and zone != FURNITURE:
+                    self._headline = len(self._blocks)
+                self._blocks.append((text, element.path, zone))
+                self._joints.append(len(self._stack))
             self._texts, self._link_chars = [], 0
 
 

@@ -2,7 +2,8 @@
 
 The token streams of a host's pages are joined, and their suffix array shows the long substrings
 that distinct pages share. Blocks that these cover are the site's template and go; unique runs stay.
-Adverts and reader comments are unique too, so markup that declares them is heeded as well.
+Adverts and reader comments are unique too, so the markup is heeded as well: what it declares them
+to be, and which element holds the article.
 
 A large host is dealt into shards of bounded size, each with a suffix array of its own. Their counts
 are added up before any block is judged, so that the result does not depend on the dealing.
@@ -15,12 +16,14 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StringType
 
 from duebook.llm.html_blocks import UNDECLARED, Block, read_blocks
@@ -32,12 +35,17 @@ SHARD_PAGES = 2_000
 SHARD_BYTES = 32 * 1024 * 1024
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
-_BLOCK = pa.struct({"text": pa.string(), "path": pa.int64(), "zone": pa.int8()})
+_BLOCKS = pa.list_(
+    pa.struct({"text": pa.string(), "path": pa.int64(), "zone": pa.int8(), "kinship": pa.int32()})
+)
 _REPORT = "host string, host_pages long, n_shards int, window long, n_pages long"
 # A shard reports a substring once it is an eighth as common there as a template must be. Shards
 # are random, so one that is common enough in the host is overlooked with a chance below 1e-5.
 _REPORTING_MARGIN = 8
 
+# A block with its *level*: the number of pages that repeat it, or 0 if they are too few to count.
+_Counted = tuple[Block, int]
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -106,9 +114,9 @@ def _parsed_shards(pages: DataFrame, shard_pages: int) -> DataFrame:
     )
 
     def parse(htmls: pa.Array) -> pa.Array:
-        return pa.array([read_blocks(html) for html in htmls.to_pylist()], pa.list_(_BLOCK))
+        return pa.array([read_blocks(html) for html in htmls.to_pylist()], _BLOCKS)
 
-    blocks = per_text(parse, "array<struct<text: string, path: long, zone: byte>>", F.col("html"))
+    blocks = per_text(parse, from_arrow_type(_BLOCKS).simpleString(), F.col("html"))
     return (
         join_skewed(hosted, broadcast_if_small(pin_as_table(hosts)), ["host"])
         .withColumn("shard", F.pmod(F.xxhash64("page_id", "url", "html"), "n_shards").cast("int"))
@@ -145,36 +153,48 @@ def _main_texts(shard: pa.Table, repeats: pa.Table, rules: TemplateRules) -> lis
     borders = np.cumulative_sum(per_page.value_lengths().to_numpy(), include_initial=True)
     site_wide = rules.site_wide_share * shard["host_pages"][0].as_py()
     return [
-        "\n".join(_own_texts(blocks[first:end], site_wide, rules))
+        "\n".join(block.text for block in _article(blocks[first:end], site_wide, rules))
         for first, end in pairwise(borders)
     ]
 
 
-def _own_texts(
-    blocks: Sequence[tuple[Block, int]], site_wide: float, rules: TemplateRules
-) -> list[str]:
-    """The texts to keep of one page's blocks, each with the number of pages that repeat it."""
+def _article(blocks: Sequence[_Counted], site_wide: float, rules: TemplateRules) -> list[Block]:
+    """What to keep of one page. Only blocks of its most strongly declared zone are in question."""
     zone = max([UNDECLARED, *(block.zone for block, _ in blocks)])
     blocks = [(block, level) for block, level in blocks if block.zone == zone]
+    if zone == UNDECLARED:
+        return _unique_runs(blocks, site_wide)
+    own = [block for block, level in blocks if level < max(site_wide, rules.site_wide_pages)]
+    everything = [block for block, _ in blocks]
+    # If most of a declared article is on nearly every page, the pages are copies of it.
+    return own if 2 * _chars(own) >= _chars(everything) else everything
+
+
+def _unique_runs(blocks: Sequence[_Counted], site_wide: float) -> list[Block]:
+    """The article of a page that declares none."""
     chars_by_level: Counter[int] = Counter()
     for block, level in blocks:
         chars_by_level[level] += len(block.text)
-
-    if zone > UNDECLARED:
-        site_wide = max(site_wide, rules.site_wide_pages)
     own_levels = [level for level in sorted(chars_by_level) if level < site_wide]
-    if zone > UNDECLARED:
-        # If most of a declared article is on nearly every page, the pages are copies of it.
-        is_copy = 2 * sum(map(chars_by_level.get, own_levels)) < chars_by_level.total()
-        return [block.text for block, level in blocks if level < site_wide or is_copy]
-    if not own_levels:
-        return [block.text for block, level in blocks if level == min(chars_by_level)]
-
-    # The bulk of the page tells how many copies it has, and in which elements its article lies.
-    copies = max(own_levels, key=chars_by_level.get)
-    body = max((block for block, level in blocks if level <= copies), key=lambda b: len(b.text))
+    # The bulk of the page tells how many copies it has. Text on no more pages than that is its own.
+    copies = max(own_levels, key=chars_by_level.get, default=min(chars_by_level, default=0))
+    unique = [block for block, level in blocks if level <= copies]
+    if not unique:
+        return []
+
+    # The article lies in the smallest element with the headline and most of the unique text, and in
+    # whatever is marked up like its longest paragraph, even if another page quotes that.
+    unique.sort(key=attrgetter("kinship"), reverse=True)
+    reached = np.cumsum([len(block.text) for block in unique])
+    kinship = unique[np.searchsorted(reached, reached[-1] / 2, side="right")].kinship
+    body = max(unique, key=lambda block: (block.kinship >= kinship, len(block.text)))
     return [
-        block.text
+        block
         for block, level in blocks
-        if level <= copies or (block.path == body.path and level < site_wide)
+        if (level <= copies and block.kinship >= kinship)
+        or (block.path == body.path and (level <= copies or level < site_wide))
     ]
+
+
+def _chars(blocks: Sequence[Block]) -> int:
+    return sum(len(block.text) for block in blocks)

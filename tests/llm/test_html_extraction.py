@@ -56,6 +56,16 @@ def test_repetition_alone_removes_a_template_however_the_host_is_split(spread_sp
     assert extracted(spread_spark, pages, shard_pages=shard_pages) == expected
 
 
+def test_unique_text_away_from_the_headline_goes_without_any_hint(spark):
+    def page(n):
+        return f"""<div>{prose(999, 300)}</div><div>{prose(200 + n, 8)}</div>
+            <div><div><h1>Title {n}</h1></div><div><p>{prose(n)}<ul><li>Item {n}</ul></div></div>
+            <div><div><b>Reader {n}</b> {prose(300 + n, 20)}</div></div>"""
+
+    texts = extracted(spark, [("a.test", page(n)) for n in range(3)])
+    assert texts == [f"Title {n}\n{prose(n)}\nItem {n}" for n in range(3)]
+
+
 def test_a_declared_article_loses_site_wide_text_but_not_for_being_copied(spark):
     plea = "<p>Please support this site with a small monthly gift</p>"
     pages = [("a.test", f"<article><p>{prose(n)}</p>{plea}</article>") for n in range(6)]
