@@ -21,6 +21,10 @@ from duebook.sources.books import MOVE, Books
 # Ages share a settlement rate in bands: single weeks near the due date, and widening in proportion
 # beyond about this many weeks, where history is thin.
 _FINE_AGES = 16
+# A due date more weeks than this after the invoice was put off or mistyped, and predicts nothing.
+# Such invoices age from their issue, and have settlement rates of their own.
+_LONGEST_TERMS = 26
+_KIND = ["ledger", "is_put_off"]
 
 
 def weekly_receipts(books: Books, as_of: date, weeks: int, half_life: float = 13) -> DataFrame:
@@ -64,7 +68,9 @@ def _weekly_movements(books: Books, as_of: date) -> DataFrame:
         return F.ceil(F.datediff(day, F.lit(as_of)) / 7).cast("int")
 
     issued = week_of("date")
-    due = F.greatest(week_of("date_maturity"), issued)
+    stated = F.greatest(week_of("date_maturity"), issued)
+    is_put_off = stated - issued > _LONGEST_TERMS
+    due = F.when(is_put_off, issued).otherwise(stated)
     # What has been paid enters when a span begins and leaves when it ends; the net is the payment.
     return (
         unpaid_spans(books)
@@ -77,34 +83,35 @@ def _weekly_movements(books: Books, as_of: date) -> DataFrame:
                AS (day, billed, settled)""",
         )
         .filter(F.col("day") <= as_of)
-        .groupBy("ledger", issued.alias("issued"), due.alias("due"), week_of("day").alias("week"))
+        .withColumn("is_put_off", is_put_off)
+        .groupBy(*_KIND, issued.alias("issued"), due.alias("due"), week_of("day").alias("week"))
         .agg(*(total(name).cast("double").alias(name) for name in ("billed", "settled")))
     )
 
 
 def _from_open_invoices(moves: DataFrame, weeks: int) -> DataFrame:
     earlier_weeks = (
-        Window.partitionBy("ledger", "due").orderBy("week").rowsBetween(
+        Window.partitionBy(*_KIND, "due").orderBy("week").rowsBetween(
             Window.unboundedPreceding, -1
         )
     )
     still_open = F.coalesce(F.product(1 - F.col("rate")).over(earlier_weeks), F.lit(1.0))
     return (
-        moves.groupBy("ledger", "due")
+        moves.groupBy(*_KIND, "due")
         .agg(F.expr("sum(billed - settled)").alias("unpaid"))
         .withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
         .withColumn("age", _age(F.col("week")))
-        .join(_settlement_rates(moves), ["ledger", "age"], "left")
+        .join(_settlement_rates(moves), [*_KIND, "age"], "left")
         .withColumn("rate", or_zero("rate"))
         .select("ledger", "week", (F.col("unpaid") * still_open * F.col("rate")).alias("open"))
     )
 
 
 def _settlement_rates(moves: DataFrame) -> DataFrame:
-    """Per ledger and ``age``: the share of what was open in a week that was settled in it."""
-    by_week = Window.partitionBy("ledger", "due").orderBy("week")
+    """Per kind and ``age``: the share of what was open in a week that was settled in it."""
+    by_week = Window.partitionBy(*_KIND, "due").orderBy("week")
     weekly = (
-        moves.groupBy("ledger", "due", "week")
+        moves.groupBy(*_KIND, "due", "week")
         .agg(F.sum("billed").alias("billed"), F.sum("settled").alias("settled"))
         .withColumn("left", F.expr("sum(billed - settled)").over(by_week))
         .withColumn("quiet_until", F.lead("week", default=1).over(by_week) - 1)
@@ -112,7 +119,7 @@ def _settlement_rates(moves: DataFrame) -> DataFrame:
         .withColumn("settled", F.expr("if(each_week = week, settled, 0)"))
     )
     rate = F.expr("least(greatest(try_divide(sum(settled), sum(left + settled)), 0), 1)")
-    return weekly.groupBy("ledger", _age(F.col("each_week")).alias("age")).agg(rate.alias("rate"))
+    return weekly.groupBy(*_KIND, _age(F.col("each_week")).alias("age")).agg(rate.alias("rate"))
 
 
 def _from_new_invoices(moves: DataFrame, weeks: int, half_life: float) -> DataFrame:

@@ -64,7 +64,7 @@ def late_payment_risk(books: Books, learn_until: date, as_of: date) -> DataFrame
 def days_to_pay(books: Books, learn_until: date, as_of: date) -> DataFrame:
     """The days that each new invoice line will take to settle, and those it took by ``as_of``.
 
-    The forest learns from every settled invoice, however long it took. Its label is the square root
+    The forest learns from every settled invoice, however long it took. Its label is the logarithm
     of the duration, whose mean is close to the median that minimises the absolute error. Invoices
     are weighted down while their age is short of the usual duration: only their quick payers show.
     """
@@ -73,12 +73,12 @@ def days_to_pay(books: Books, learn_until: date, as_of: date) -> DataFrame:
     (usual,) = settled.agg(F.avg("duration")).first()
     age = (F.datediff(F.lit(learn_until), "date") + 1) / ((usual or 0) + 1)
     known = settled.select(
-        *LINE, "features", F.sqrt("duration").alias("label"), F.tanh(age / 2).alias("weight")
+        *LINE, "features", F.log1p("duration").alias("label"), F.tanh(age / 2).alias("weight")
     )
     examples = in_fixed_order(known, LINE)
     new = invoices.filter(F.col("date") > learn_until)
     if examples is None:
-        new = new.withColumn("prediction", F.sqrt("terms"))
+        new = new.withColumn("prediction", F.log1p("terms"))
     else:
         forest = RandomForestRegressor(
             numTrees=20, maxDepth=6, minInstancesPerNode=10, featureSubsetStrategy="0.6", seed=1
@@ -86,7 +86,7 @@ def days_to_pay(books: Books, learn_until: date, as_of: date) -> DataFrame:
         new = forest.setWeightCol("weight").fit(examples).transform(new)
     actual = F.when(F.col("settled_on") <= as_of, F.col("duration"))
     return new.select(
-        *LINE, actual.alias("actual_days"), F.pow("prediction", 2).alias("predicted_days")
+        *LINE, actual.alias("actual_days"), F.expm1("prediction").alias("predicted_days")
     )
 
 
