@@ -32,8 +32,11 @@ def per_text(
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([function(texts[part]) for part in slices(sizes, slice_bytes)])
+        results = []
+        for part in slices(pc.binary_length(texts).to_numpy(), slice_bytes):
+            results.append(function(texts[part]))
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return over_texts(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 

@@ -19,8 +19,8 @@ from duebook.llm.texts import Words, per_text
 
 ID_BYTES = 4
 
-_REMEMBERED_BYTES = 96 * 1024 * 1024
-_SLICE_BYTES = 16 * 1024 * 1024
+_REMEMBERED_BYTES = 64 * 1024 * 1024
+_SLICE_BYTES = 4 * 1024 * 1024
 _WORDS_PER_CALL = 128
 # Printable ASCII and the Latin alphabets. None of these characters combines with its neighbour.
 _LATIN = range(0x21, 0x250)
@@ -134,7 +134,7 @@ class _Encoder:
     def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
         return [
             struct.pack(f"<{len(encoding)}I", *encoding.ids)
-            for some in batched(texts, 1024)
+            for some in batched(texts, 64)
             for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
         ]
 
