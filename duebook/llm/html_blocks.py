@@ -23,6 +23,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+# No code point has this many digits, and Python refuses to read numbers of thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # HTML elements: those without content, those that begin a block, and those that hold no article.
 _EMPTY_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -103,11 +105,16 @@ class _Reader:
         before = list(accumulate(self._joints[self._headline : 0 : -1], min))[::-1]
         after = list(accumulate(self._joints[self._headline + 1 : -1], min))
         kinships = [*before, max(before + after, default=0), *after]
-        return [Block(*block, n) for block, n in zip(self._blocks, kinships, strict=True)]
+        blocks = [Block(*block, n) for block, n in zip(self._blocks, kinships, strict=True)]
+        # A headline belongs to the text that follows it, even if it stands outside its element.
+        headline, *following = (b for b in blocks[self._headline :] if b.zone != FURNITURE)
+        if following and following[0].zone > headline.zone:
+            blocks[self._headline] = headline._replace(zone=following[0].zone)
+        return blocks
 
     def add_text(self, text: str) -> None:
         if not self._stack[-1].is_silent:
-            self._texts.append(unescape(text))
+            self._texts.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             if self._stack[-1].is_link:
                 self._link_chars += len(self._texts[-1].strip())
 

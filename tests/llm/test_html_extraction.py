@@ -102,6 +102,11 @@ def test_odd_pages_each_get_a_row(spread_spark):
     assert extracted(spread_spark, []) == []
 
 
+def test_a_headline_before_the_declared_text_and_an_endless_reference_stay(spark):
+    page = f'<p>Home</p><h1>Title</h1><nav>Share</nav><div class="post-body">&#{"9" * 5000};</div>'
+    assert extracted(spark, [("x.test", page)]) == ["Title\n\ufffd"]
+
+
 def test_a_list_of_links_is_a_menu():
     blocks = read_blocks("<div><a href=/>Home</a> | <a href=/b>Contact</a></div><p>See <a>me</a>")
     assert [(block.text, block.zone == FURNITURE) for block in blocks] == [
