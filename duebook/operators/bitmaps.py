@@ -22,11 +22,16 @@ def may_be_among(keys: DataFrame, n_bytes: int) -> Column:
     slot = F.pmod(F.xxhash64(*keys.columns), F.lit(n_pages * _PAGE_BITS))
     page, bit = F.floor(slot / _PAGE_BITS), slot % _PAGE_BITS
     blank_pages = keys.sparkSession.range(n_pages).toDF("page")
-    pages = (
+    # As whole numbers, the bitmap can be read without copying any of it.
+    words = f"""transform(sequence(1, {_PAGE_BYTES}, 8),
+        start -> bigint(conv(hex(substr(bits, start, 8)), 16, -10)))"""
+    bitmap = (
         stack([keys.select(page.alias("page"), bit.alias("bit")), blank_pages])
         .groupBy("page")
         .agg(F.bitmap_construct_agg("bit").alias("bits"))
-        .agg(F.sort_array(F.collect_list(F.struct("page", "bits")))["bits"])
+        .withColumn("words", F.expr(words))
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "words")))["words"]))
     )
-    byte = F.substring(F.get(pages.scalar(), page.cast("int")), (bit / 8).cast("int") + 1, 1)
-    return F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    word = F.get(bitmap.scalar(), F.shiftright(slot, 6).cast("int"))
+    # A word's first byte has become its highest.
+    return F.bit_get(word, (slot % 64).cast("int").bitwiseXOR(56)) == 1

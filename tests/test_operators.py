@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.operators import frames, running
+from duebook.operators.bitmaps import may_be_among
 from duebook.operators.graphs import connected_components, hierarchy_roots
 from duebook.operators.medians import lower_medians
 from duebook.operators.running import Over
@@ -137,6 +138,14 @@ def test_only_small_lookups_are_broadcast(spark):
         assert frames.broadcast_if_small(large) is large
 
 
+def test_a_bitmap_lets_all_its_keys_pass_and_few_others(spark):
+    keys, rows = spark.range(0, 100_000, 20), spark.range(100_000)
+    passed = rows.filter(may_be_among(keys, n_bytes=20_000))
+    listed, others = passed.selectExpr("count_if(id % 20 = 0)", "count_if(id % 20 > 0)").first()
+    assert listed == 5000 and others < 4000
+    assert rows.filter(may_be_among(keys.filter("id < 0"), n_bytes=0)).isEmpty()
+
+
 def test_missing_steps_are_filled_in(spark):
     rows = frame(spark, "key step value", [("a", 1, 5), ("a", 9, 6), ("b", 2, 7)])
     filled = frames.with_every_step(
