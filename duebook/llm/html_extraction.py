@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from operator import attrgetter
@@ -23,8 +23,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import StructType
 
 from duebook.llm.html_blocks import UNDECLARED, Block, read_blocks
 from duebook.llm.suffix_array import TokenStream
@@ -38,6 +38,9 @@ _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCKS = pa.list_(
     pa.struct({"text": pa.string(), "path": pa.int64(), "zone": pa.int8(), "kinship": pa.int32()})
 )
+_EXTRACT = pa.schema(
+    {"text": pa.string(), "template_chars": pa.int64(), "furniture_chars": pa.int64()}
+)
 _REPORT = "host string, host_pages long, n_shards int, window long, n_pages long"
 # A shard reports a substring once it is an eighth as common there as a template must be. Shards
 # are random, so one that is common enough in the host is overlooked with a chance below 1e-5.
@@ -72,8 +75,12 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line breaks. A page whose html is null or has no main text gets an empty text. Copies
     of a page keep their article, and pages without a URL count as one host.
+
+    Two more columns measure what was removed: ``template_chars`` in blocks that the host repeats,
+    and ``furniture_chars`` in unique ones.
     """
     shards = _parsed_shards(pages, shard_pages)
+    schema = StructType([*shards.select("page_id", "url").schema, *from_arrow_schema(_EXTRACT)])
 
     def report(shard: pa.Table) -> pa.Table:
         is_whole_host = shard["n_shards"][0].as_py() == 1
@@ -84,8 +91,9 @@ def extract_main_text(
         return host.append_column("window", [windows]).append_column("n_pages", [n_pages])
 
     def clean(shard: pa.Table, repeats: pa.Table) -> pa.Table:
-        texts = _main_texts(shard, repeats, rules) if shard.num_rows else []
-        return shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        rows = _extracts(shard, repeats, rules) if shard.num_rows else ()
+        extracts = pa.Table.from_pylist(list(rows), _EXTRACT)
+        return pa.table([shard["page_id"], shard["url"], *extracts.columns], schema.names)
 
     repeats = (
         shards.groupBy("host", "shard")
@@ -100,7 +108,7 @@ def extract_main_text(
     return (
         shards.groupBy("host", "shard")
         .cogroup(repeats.groupBy("to_host", "to_shard"))
-        .applyInArrow(clean, shards.select("page_id", "url").schema.add("text", StringType()))
+        .applyInArrow(clean, schema)
     )
 
 
@@ -137,7 +145,7 @@ def _token_stream(shard: pa.Table, rules: TemplateRules) -> tuple[TokenStream, n
     return TokenStream(tokens, pages, rules.min_tokens), words_before + np.arange(len(blocks))
 
 
-def _main_texts(shard: pa.Table, repeats: pa.Table, rules: TemplateRules) -> list[str]:
+def _extracts(shard: pa.Table, repeats: pa.Table, rules: TemplateRules) -> Iterator[dict]:
     stream, starts = _token_stream(shard, rules)
     coverage = stream.coverage(repeats["window"].to_numpy(), repeats["n_pages"].to_numpy())
     sizes = np.diff(starts, append=len(coverage))
@@ -152,10 +160,16 @@ def _main_texts(shard: pa.Table, repeats: pa.Table, rules: TemplateRules) -> lis
     blocks = list(zip(map(Block, *fields), levels.tolist(), strict=True))
     borders = np.cumulative_sum(per_page.value_lengths().to_numpy(), include_initial=True)
     site_wide = rules.site_wide_share * shard["host_pages"][0].as_py()
-    return [
-        "\n".join(block.text for block in _article(blocks[first:end], site_wide, rules))
-        for first, end in pairwise(borders)
-    ]
+    for first, end in pairwise(borders):
+        page = blocks[first:end]
+        article = _article(page, site_wide, rules)
+        kept = set(map(id, article))
+        removed = [(block, level) for block, level in page if id(block) not in kept]
+        yield {
+            "text": "\n".join(block.text for block in article),
+            "template_chars": _chars([block for block, level in removed if level]),
+            "furniture_chars": _chars([block for block, level in removed if not level]),
+        }
 
 
 def _article(blocks: Sequence[_Counted], site_wide: float, rules: TemplateRules) -> list[Block]:

@@ -84,9 +84,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article of each page, and its length."""
+    """The article of each page, its length, and how much was removed around it."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "template_chars", "furniture_chars")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ def test_sample_pages_give_exactly_their_articles(spark, samples):
         text = "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         expected[page["page_id"]] = (page["url"], text, len(text))
     result = jobs.main_texts(spark, str(samples / "sf0.1"))
-    assert {row.page_id: row[1:] for row in result.collect()} == expected
+    rows = result.collect()
+    assert {row.page_id: row[1:4] for row in rows} == expected
+    assert sum(row.template_chars for row in rows) > sum(row.furniture_chars for row in rows) > 0
     assert "ReusedExchange" in physical_plan(result)
 
 
@@ -96,7 +98,7 @@ def test_odd_pages_each_get_a_row(spread_spark):
     rows += [(6, "d.test", "<div>" * 20_000 + "deep"), (7, "e.test", None)]
     pages = with_clashes(frame(spread_spark, "pages", rows), "host", "text", "shard", "blocks")
     texts = ["", "", "plain", "", long, "same", "same", "deep", ""]
-    assert sorted(map(tuple, extract_main_text(pages).collect()), key=str) == sorted(
+    assert sorted((row[:3] for row in extract_main_text(pages).collect()), key=str) == sorted(
         ((*row[:2], text) for row, text in zip(rows, texts, strict=True)), key=str
     )
     assert extracted(spread_spark, []) == []
