@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 BLOCK_VALUES = 2**22
 
 _CODE_RANGE = 127
-_TILE_CELLS = 2**20
+_TILE_QUERIES = 128
+_TILE_CANDIDATES = 2048
+_VALUES_AT_ONCE = 2**20
 # Covers, relative to a vector's norm, the floating-point rounding of an estimated distance.
 _ROUNDING = 1e-7
+_FOUND = np.dtype([("query", np.int64), ("score", np.float64), ("id", np.int64)])
 _PAIRS = pa.schema({"query_id": pa.int64(), "score": pa.float64(), "vec_id": pa.int64()})
 _RANKED = pa.schema(
     {"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()}
@@ -108,7 +111,10 @@ def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> D
 
 @dataclass(frozen=True)
 class _Block:
-    """Vectors with their codes. A code times its scale is within ``errors`` of the vector."""
+    """Vectors with their codes. A code times its scale is within ``errors`` of the vector.
+
+    They are sorted by scale, so that the errors within a tile are alike.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -120,46 +126,61 @@ class _Block:
     @classmethod
     def of(cls, rows: pa.Table) -> _Block:
         values = rows["vector"].combine_chunks().flatten().to_numpy()
-        vectors = values.astype(np.float64).reshape(rows.num_rows, -1)
+        unsorted = values.reshape(rows.num_rows, -1)
+        order = np.argsort(np.abs(unsorted).max(axis=1))
+        vectors = unsorted[order].astype(np.float64)
         scales = np.abs(vectors).max(axis=1) / _CODE_RANGE
         codes = np.rint(vectors / scales[:, None]).astype(np.int8)
         rounded = codes * scales[:, None]
         norms = np.linalg.norm(rounded, axis=1)
         errors = np.linalg.norm(vectors - rounded, axis=1) + _ROUNDING * norms
-        return cls(rows["id"].to_numpy(), vectors, codes, scales, norms**2, errors)
+        return cls(rows["id"].to_numpy()[order], vectors, codes, scales, norms**2, errors)
 
 
 def _nearest_in_block(queries: _Block, candidates: _Block, k: int) -> Iterator[pa.RecordBatch]:
     """Each query's ``k`` nearest candidates of the block, a tile of queries at a time."""
-    n_candidates, dimension = candidates.codes.shape
+    for rows in _tiles(len(queries.ids), _TILE_QUERIES):
+        ids, vectors = queries.ids[rows], queries.vectors[rows]
+        # No query's kth distance is above its ceiling.
+        ceilings, best = np.full(len(ids), np.inf), np.empty(0, _FOUND)
+        for columns in _tiles(len(candidates.ids), _TILE_CANDIDATES):
+            squares = _estimated_squares(queries, rows, candidates, columns)
+            # By the triangle inequality, a distance is off by the two vectors' errors at most.
+            errors = queries.errors[rows] + candidates.errors[columns].max()
+            is_own = ids[:, None] == candidates.ids[columns]
+            if columns.start == 0 and squares.shape[1] >= k:
+                kth = np.partition(np.where(is_own, np.inf, squares), k - 1, axis=1)[:, k - 1]
+                ceilings = np.sqrt(np.maximum(kth, 0)) + errors
+            asking, offered = np.nonzero(~(is_own | (squares > (ceilings + errors)[:, None] ** 2)))
+
+            scores = _distances(vectors, asking, candidates.vectors[columns], offered)
+            found = np.rec.fromarrays([asking, scores, candidates.ids[columns][offered]], _FOUND)
+            best = np.concatenate([best, found])
+            best = best[np.lexsort((best["id"], best["score"], best["query"]))]
+            ranks = np.arange(len(best)) - np.searchsorted(best["query"], best["query"]) + 1
+            ceilings[best["query"][ranks == k]] = best["score"][ranks == k]
+            best = best[ranks <= k]
+        yield pa.record_batch([ids[best["query"]], best["score"], best["id"]], schema=_PAIRS)
+
+
+def _estimated_squares(a: _Block, rows: slice, b: _Block, columns: slice) -> np.ndarray:
+    """The squared distances between the scaled codes of one tile."""
     # BLAS has no integer product, so the codes are summed in a float that holds them exactly.
-    exact = np.float32 if dimension * _CODE_RANGE**2 < 2**24 else np.float64
-    columns = candidates.codes.T.astype(exact)
-    kth, height = min(k, n_candidates) - 1, max(_TILE_CELLS // n_candidates, 1)
-    for top in range(0, len(queries.ids), height):
-        tile = slice(top, top + height)
-        products = (queries.codes[tile].astype(exact) @ columns) * candidates.scales
-        squares = queries.squared_norms[tile, None] + candidates.squared_norms
-        estimates = np.sqrt(np.maximum(squares - 2 * queries.scales[tile, None] * products, 0))
-        is_own = queries.ids[tile, None] == candidates.ids
-        estimates[is_own] = np.inf
-        # By the triangle inequality, an estimate is off by the two vectors' errors at most.
-        errors = queries.errors[tile, None] + candidates.errors
-        ceiling = np.partition(estimates + errors, kth, axis=1)[:, [kth]]
-        asking, offered = np.nonzero(~(is_own | (estimates - errors > ceiling)))
-        asking += top
-
-        scores = _distances(queries.vectors, asking, candidates.vectors, offered)
-        order = np.lexsort((candidates.ids[offered], scores, asking))
-        best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < k]
-        found = [queries.ids[asking[best]], scores[best], candidates.ids[offered[best]]]
-        yield pa.record_batch(found, schema=_PAIRS)
+    exact = np.float32 if a.codes.shape[1] * _CODE_RANGE**2 < 2**24 else np.float64
+    squares = (a.codes[rows].astype(exact) @ b.codes[columns].astype(exact).T) * b.scales[columns]
+    squares *= -2 * a.scales[rows, None]
+    squares += b.squared_norms[columns]
+    squares += a.squared_norms[rows, None]
+    return squares
 
 
 def _distances(a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray) -> np.ndarray:
     """Distances between the chosen rows, summed left to right so that equal pairs always tie."""
-    distances, step = np.empty(len(of_a)), max(_TILE_CELLS // a.shape[1], 1)
-    for start in range(0, len(of_a), step):
-        some = slice(start, start + step)
+    distances = np.empty(len(of_a))
+    for some in _tiles(len(of_a), max(_VALUES_AT_ONCE // a.shape[1], 1)):
         distances[some] = np.sqrt(np.cumsum((a[of_a[some]] - b[of_b[some]]) ** 2, axis=1)[:, -1])
     return distances
+
+
+def _tiles(count: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, count, size))

@@ -34,6 +34,14 @@ def test_many_blocks_lose_nothing_among_ties_and_differences_finer_than_the_code
     assert_agrees_with_sql(found, "nearest_embeddings", data_dir)
 
 
+def test_ceilings_carried_from_tile_to_tile_lose_nothing(spark, tmp_path):
+    draw = np.random.default_rng(1)
+    vectors = draw.integers(-6, 7, (60_000, 4)) * draw.choice([1, 1.001, 50], (60_000, 1))
+    ids = [n * 100 if n < 150 else n * 100 + 1 for n in range(len(vectors))]
+    data_dir = write_corpus(tmp_path, embeddings=zip(ids, vectors.tolist()))
+    assert_agrees_with_sql(jobs.nearest_embeddings(spark, data_dir), "nearest_embeddings", data_dir)
+
+
 def test_repeated_rows_are_one_query_but_several_candidates(spark):
     rows = frame(spark, "embeddings", [(0, [3.0, 0.0])] * 2 + [(1, [0.0, 4.0])] * 2)
     found = nearest_neighbours(rows.filter("vec_id = 0"), rows).collect()
