@@ -100,7 +100,8 @@ def drop_near_duplicates(
         F.col(doc_id).alias("id"),
         F.xxhash64(text).alias("digest"),
     )
-    keyed = docs.withColumn(key, identity)
+    # Stored fields are all nullable. With any other type, the join would shuffle the texts again.
+    keyed = docs.withColumn(key, identity.cast(docs.select(identity).dtypes[0][1]))
     groups = near_duplicate_groups(keyed, shingle_words, max_distance, key, text)
     keepers = groups.select(F.col("component_id").alias(key)).distinct()
     return keyed.dropDuplicates([key]).join(keepers, key).drop(key)

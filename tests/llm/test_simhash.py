@@ -13,7 +13,15 @@ import xxhash
 from duebook.llm import jobs
 from duebook.llm.anchors import near_links
 from duebook.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import ODD_TEXTS, documents, frame, prose, with_clashes, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    frame,
+    physical_plan,
+    prose,
+    with_clashes,
+    write_corpus,
+)
 
 
 def plain_fingerprint(text):
@@ -83,6 +91,13 @@ def test_exactly_one_row_of_each_group_stays(spread_spark):
     )
 
 
+def test_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(drop_near_duplicates(documents(session, map(prose, range(9)))))
+    assert plan.split("partial_first(text")[0].count("Exchange") == 1
+
+
 def test_no_documents_give_no_groups_and_wide_distances_are_refused(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="distance"):
