@@ -81,9 +81,14 @@ def days_to_pay(books: Books, learn_until: date, as_of: date) -> DataFrame:
         new = new.withColumn("prediction", F.log1p("terms"))
     else:
         forest = RandomForestRegressor(
-            numTrees=20, maxDepth=6, minInstancesPerNode=10, featureSubsetStrategy="0.6", seed=1
+            numTrees=21, maxDepth=6, minInstancesPerNode=10, featureSubsetStrategy="0.6", seed=1
         )
-        new = forest.setWeightCol("weight").fit(examples).transform(new)
+        trees = forest.setWeightCol("weight").fit(examples).trees
+        votes = [f"vote_{number}" for number in range(len(trees))]
+        for tree, vote in zip(trees, votes, strict=True):
+            new = tree.setPredictionCol(vote).transform(new)
+        # The median vote ignores the few trees that took a customer for another kind of payer.
+        new = new.withColumn("prediction", F.sort_array(F.array(*votes))[len(votes) // 2])
     actual = F.when(F.col("settled_on") <= as_of, F.col("duration"))
     return new.select(
         *LINE, actual.alias("actual_days"), F.expm1("prediction").alias("predicted_days")
