@@ -5,8 +5,9 @@ that distinct pages share. Blocks that these cover are the site's template and g
 Adverts and reader comments are unique too, so the markup is heeded as well: what it declares them
 to be, and which element holds the article.
 
-A large host is dealt into shards of bounded size, each with a suffix array of its own. Their counts
-are added up before any block is judged, so that the result does not depend on the dealing.
+A large host is dealt into shards of bounded size, each with a suffix array of its own. What these
+nominate is counted in all shards before any block is judged (Cao and Wang, "Efficient top-k query
+calculation in distributed networks", 2004), so the counts are exactly those of an undivided host.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
@@ -41,10 +43,7 @@ _BLOCKS = pa.list_(
 _EXTRACT = pa.schema(
     {"text": pa.string(), "template_chars": pa.int64(), "furniture_chars": pa.int64()}
 )
-_REPORT = "host string, host_pages long, n_shards int, window long, n_pages long"
-# A shard reports a substring once it is an eighth as common there as a template must be. Shards
-# are random, so one that is common enough in the host is overlooked with a chance below 1e-5.
-_REPORTING_MARGIN = 8
+_COUNTS = "host string, host_pages long, n_shards int, window long, n_pages long"
 
 # A block with its *level*: the number of pages that repeat it, or 0 if they are too few to count.
 _Counted = tuple[Block, int]
@@ -82,38 +81,61 @@ def extract_main_text(
     shards = _parsed_shards(pages, shard_pages)
     schema = StructType([*shards.select("page_id", "url").schema, *from_arrow_schema(_EXTRACT)])
 
-    def report(shard: pa.Table) -> pa.Table:
-        is_whole_host = shard["n_shards"][0].as_py() == 1
-        expected = math.floor(rules.min_share * shard.num_rows)
-        least = max(expected, 2) if is_whole_host else max(expected // _REPORTING_MARGIN, 1)
-        windows, n_pages = _token_stream(shard, rules)[0].shared_windows(least)
-        host = shard.select(["host", "host_pages", "n_shards"]).take(np.zeros(len(windows), int))
-        return host.append_column("window", [windows]).append_column("n_pages", [n_pages])
-
     def clean(shard: pa.Table, repeats: pa.Table) -> pa.Table:
         rows = _extracts(shard, repeats, rules) if shard.num_rows else ()
         extracts = pa.Table.from_pylist(list(rows), _EXTRACT)
         return pa.table([shard["page_id"], shard["url"], *extracts.columns], schema.names)
 
-    repeats = (
-        shards.groupBy("host", "shard")
-        .applyInArrow(report, _REPORT)
-        .groupBy("host", "host_pages", "n_shards", "window")
-        .agg(F.sum("n_pages").alias("n_pages"))
-        .filter(f"n_pages >= greatest(host_pages * {rules.min_share}, 2)")
-        .selectExpr(
-            "host AS to_host", "explode(sequence(0, n_shards - 1)) AS to_shard", "window", "n_pages"
-        )
-    )
-    return (
-        shards.groupBy("host", "shard")
-        .cogroup(repeats.groupBy("to_host", "to_shard"))
-        .applyInArrow(clean, schema)
+    return _beside_shards(shards, _repeats(shards, rules)).applyInArrow(clean, schema)
+
+
+def _repeats(shards: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``window`` that is on enough pages of its ``host``, with their exact number."""
+
+    def nominate(shard: pa.Table) -> pa.Table:
+        share = rules.min_share * shard.num_rows
+        least = max(math.floor(share), 2) if _is_whole_host(shard) else math.floor(share / 2)
+        return _of_host(shard, *_token_stream(shard, rules)[0].shared_windows(least))
+
+    def recount(shard: pa.Table, nominated: pa.Table) -> pa.Table:
+        windows, n_pages = nominated["window"].to_numpy(), nominated["n_pages"].to_numpy()
+        if not shard.num_rows:
+            return _of_host(shard, windows[:0], n_pages[:0])
+        if not _is_whole_host(shard):
+            n_pages = _token_stream(shard, rules)[0].count_pages(windows)
+        return _of_host(shard, windows, n_pages)
+
+    def host_totals(counts: DataFrame) -> DataFrame:
+        per_window = counts.groupBy("host", "host_pages", "n_shards", "window")
+        return per_window.agg(F.sum("n_pages").alias("n_pages"))
+
+    enough = F.expr(f"greatest(host_pages * {rules.min_share}, 2)")
+    # What the shards keep quiet about adds up to less than half of what is enough.
+    reported = host_totals(shards.groupBy("host", "shard").applyInArrow(nominate, _COUNTS))
+    nominated = reported.filter(2 * F.col("n_pages") > enough)
+    counted = host_totals(_beside_shards(shards, nominated).applyInArrow(recount, _COUNTS))
+    return counted.filter(F.col("n_pages") >= enough)
+
+
+def _beside_shards(shards: DataFrame, counts: DataFrame) -> PandasCogroupedOps:
+    """Each shard together with all counted windows of its host."""
+    copies = counts.selectExpr(
+        "host AS to_host", "explode(sequence(0, n_shards - 1)) AS to_shard", "window", "n_pages"
     )
+    return shards.groupBy("host", "shard").cogroup(copies.groupBy("to_host", "to_shard"))
+
+
+def _is_whole_host(shard: pa.Table) -> bool:
+    return shard["n_shards"][0].as_py() == 1
+
+
+def _of_host(shard: pa.Table, windows: np.ndarray, n_pages: np.ndarray) -> pa.Table:
+    host = shard.select(["host", "host_pages", "n_shards"]).take(np.zeros(len(windows), int))
+    return host.append_column("window", [windows]).append_column("n_pages", [n_pages])
 
 
 def _parsed_shards(pages: DataFrame, shard_pages: int) -> DataFrame:
-    """The pages' ``blocks``, dealt by ``host`` and ``shard``. Both passes read this one shuffle."""
+    """The pages' ``blocks``, dealt by ``host`` and ``shard``. All passes read this one shuffle."""
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
     load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / SHARD_BYTES)

@@ -51,19 +51,30 @@ class TokenStream:
         is_shared = n_pages >= min_pages
         return self._hashes(starts[opens_interval][is_shared]), n_pages[is_shared]
 
+    def count_pages(self, windows: np.ndarray) -> np.ndarray:
+        """On how many distinct pages each of the given windows is."""
+        starts, which = self._occurrences(windows)
+        on_page = np.unique(self.pages[starts].astype(np.int64) * len(windows) + which)
+        return np.bincount(on_page % len(windows), minlength=len(windows))
+
     def coverage(self, windows: np.ndarray, n_pages: np.ndarray) -> np.ndarray:
         """Per token, the highest ``n_pages`` of the given windows that cover it, or 0."""
-        levels = np.zeros(len(self.tokens), np.int64)
-        if len(windows):
-            order, starts = np.argsort(windows), np.flatnonzero(self._is_window())
-            hashes = self._hashes(starts)
-            nearest = order.take(np.searchsorted(windows[order], hashes), mode="clip")
-            is_listed = windows[nearest] == hashes
-            starts, counts = starts[is_listed], n_pages[nearest[is_listed]]
-            for shift in range(self.width):
-                levels[starts + shift] = np.maximum(levels[starts + shift], counts)
+        starts, which = self._occurrences(windows)
+        levels, counts = np.zeros(len(self.tokens), np.int64), n_pages[which]
+        for shift in range(self.width):
+            levels[starts + shift] = np.maximum(levels[starts + shift], counts)
         return levels
 
+    def _occurrences(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in the stream any of the given windows starts, and which of them does."""
+        if not len(windows):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        order, starts = np.argsort(windows), np.flatnonzero(self._is_window())
+        hashes = self._hashes(starts)
+        nearest = order.take(np.searchsorted(windows[order], hashes), mode="clip")
+        is_listed = windows[nearest] == hashes
+        return starts[is_listed], nearest[is_listed]
+
     def _is_window(self) -> np.ndarray:
         last_pages = np.append(self.pages, [-1] * self.width)[self.width - 1 : -1]
         return self.pages == last_pages

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from duebook.llm import jobs
 from duebook.llm.html_blocks import FURNITURE, read_blocks
-from duebook.llm.html_extraction import extract_main_text
+from duebook.llm.html_extraction import TemplateRules, extract_main_text
 from duebook.llm.suffix_array import TokenStream
 from tests.llm.support import frame, physical_plan, prose, with_clashes
 
@@ -58,6 +58,22 @@ def test_repetition_alone_removes_a_template_however_the_host_is_split(spread_sp
     assert extracted(spread_spark, pages, shard_pages=shard_pages) == expected
 
 
+@pytest.mark.parametrize("shard_pages", [1000, 40, 3])
+def test_a_split_host_counts_pages_exactly_at_the_threshold(spread_spark, shard_pages):
+    def page(n):
+        # Each pair of notes has its own pages: one is on exactly a tenth, the other on one fewer.
+        turns = [(k, (n + 7 * k) % 200) for k in range(30)]
+        notes = [prose(500 + k, 8) for k, turn in turns if turn < 20]
+        rare = [prose(600 + k, 8) for k, turn in turns if 20 <= turn < 39]
+        asides = "".join(f"<aside>{note}</aside><nav>{n}</nav>" for note in notes + rare)
+        return f"<article>Story {n}</article>{asides}", sum(map(len, notes))
+
+    htmls, expected = zip(*map(page, range(200)), strict=True)
+    pages = frame(spread_spark, "pages", [(n, "a.test", one) for n, one in enumerate(htmls)])
+    result = extract_main_text(pages, TemplateRules(min_share=0.1), shard_pages)
+    assert tuple(row.template_chars for row in result.orderBy("page_id").collect()) == expected
+
+
 def test_unique_text_away_from_the_headline_goes_without_any_hint(spark):
     def page(n):
         return f"""<div>{prose(999, 300)}</div><div>{prose(200 + n, 8)}</div>
@@ -140,5 +156,7 @@ def test_the_suffix_array_finds_the_repeats_that_brute_force_does(pages, width):
     tokens = np.array([token for page in pages for token in page], np.uint64)
     owners = np.array([n for n, page in enumerate(pages) for _ in page], np.int64)
     stream = TokenStream(tokens, owners, width)
-    coverage = stream.coverage(*stream.shared_windows(min_pages=2))
+    windows, n_pages = stream.shared_windows(min_pages=2)
+    assert stream.count_pages(windows).tolist() == n_pages.tolist()
+    coverage = stream.coverage(windows, n_pages)
     assert coverage.tolist() == [level(page, at) for page in pages for at in range(len(page))]
