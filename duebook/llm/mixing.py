@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from duebook.llm.columns import unused_name
 from duebook.operators.frames import broadcast_if_small, pin_as_table
 
+# Documents that are repeated more often than this are dealt over all tasks before they are copied.
+_MAX_RATE_IN_PLACE = 64
+_COPIES_PER_RUN = 1_024
+# From this count on, Stirling's series gives the logarithm of its factorial to eleven places.
+_STIRLING_FROM = 1_000
+
 
 def mix_sources(
     docs: DataFrame,
@@ -36,24 +42,34 @@ def mix_sources(
     Adds the source's ``repeat_rate``, ``copy`` from 0, and ``shuffle_key``, by which the result is
     sorted across all partitions. Null is a source like any other, and a null or empty text counts
     as one character. Rows equal in id and text draw the same count. No rows give no rows.
+    However small a source is for its share, its copies are made by many tasks, in short runs.
     """
     key, rate = unused_name(docs, "_source"), unused_name(docs, "_rate")
     rates = repetition_rates(docs, weights, temperature, epochs, source, text).select(
         F.struct("source").alias(key), F.col("repeat_rate").alias(rate)
     )
-    draw, copies = unused_name(docs, "_draw"), unused_name(docs, "_copies")
-    replicated = (
+    draw, copies, first = (unused_name(docs, name) for name in ("_draw", "_copies", "_first"))
+    firsts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_PER_RUN))
+    runs = (
         docs.withColumn(key, F.struct(F.col(source).alias("source")))
         .withColumn(draw, F.xxhash64(F.lit(seed), doc_id, text))
         .join(broadcast_if_small(rates), key)
         .withColumn(copies, poisson_quantile(_uniform(F.col(draw)), F.col(rate)))
-        .withColumn("repeat_rate", F.col(rate))
-        .withColumn("copy", F.explode(F.slice(F.sequence(F.lit(0), copies), 1, F.col(copies))))
+        .withColumn(first, F.explode(F.when(F.col(copies) > 0, firsts)))
+    )
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_lifted = F.col(rate) > _MAX_RATE_IN_PLACE
+    if not rates.filter(is_lifted).isEmpty():
+        runs = runs.filter(~is_lifted).union(runs.filter(is_lifted).repartition(tasks, draw, first))
+
+    last = F.least(F.col(first) + _COPIES_PER_RUN, copies) - 1
+    replicated = (
+        runs.withColumn("repeat_rate", F.col(rate))
+        .withColumn("copy", F.explode(F.sequence(first, last)))
         .withColumn("shuffle_key", _uniform(F.xxhash64(draw, "copy")))
-        .drop(key, rate, draw, copies)
+        .drop(key, rate, draw, copies, first)
     )
     # The keys are uniform, so equal ranges sort them all without a pass to sample borders.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     task = (F.col("shuffle_key") * tasks).cast("int")
     return replicated.repartitionById(tasks, task).sortWithinPartitions("shuffle_key")
 
@@ -88,6 +104,7 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     """The lowest count whose cumulative Poisson probability exceeds ``probability``.
 
     Masses are carried as logarithms, because that of count 0 underflows for means above 745.
+    Work and memory grow with the square root of the mean.
     """
 
     def state(log_mass: Column, below: Column, count: Column) -> Column:
@@ -98,12 +115,20 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
         reached = F.when(below <= probability, count).otherwise(last["count"])
         return state(last["log_mass"] + F.log(mean / count), below, reached)
 
-    # Less than 2^-53 of the distribution lies beyond this count.
-    counts = F.sequence(F.lit(1), (mean + 10 * F.sqrt(mean) + 12).cast("int"))
-    found = F.aggregate(counts, state(-mean, F.lit(0.0), F.lit(0)), advance)["count"]
+    # Less than 2^-53 of the distribution lies further than this from the mean.
+    reach = 10 * F.sqrt(mean) + 12
+    lowest = F.when(mean - reach >= _STIRLING_FROM, F.floor(mean - reach)).otherwise(0)
+    log_mass = F.when(lowest > 0, _stirling_log_mass(lowest, mean)).otherwise(-mean)
+    counts = F.sequence(lowest + 1, F.floor(mean + reach))
+    found = F.aggregate(counts, state(log_mass, F.lit(0.0), lowest), advance)["count"]
     return F.when(mean > 0, found).otherwise(0)
 
 
+def _stirling_log_mass(count: Column, mean: Column) -> Column:
+    gap = mean - count
+    return count * F.log1p(gap / count) - gap - F.log(2 * math.pi * count) / 2 - 1 / (12 * count)
+
+
 def _listed_weight(weights: Mapping[str | None, float]) -> Column:
     named = {name: float(weight) for name, weight in weights.items() if name is not None}
     table = F.map_from_arrays(

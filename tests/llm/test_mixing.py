@@ -6,6 +6,7 @@ import itertools
 import math
 import re
 from collections import Counter
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -69,6 +70,25 @@ def test_the_quantile_inverts_the_distribution_for_small_and_large_means(spark):
     assert [count for (count,) in found] == list(itertools.starmap(quantile, cases))
 
 
+def test_the_quantile_of_a_mean_beyond_the_integers_is_nearly_normal(spark):
+    mean, deviations = 4e9, [-3.0, 0.0, 2.0]
+    rows = spark.createDataFrame([(NormalDist().cdf(z),) for z in deviations], "probability double")
+    found = rows.select(poisson_quantile(F.col("probability"), F.lit(mean))).collect()
+    expected = [mean + z * math.sqrt(mean) for z in deviations]
+    assert [count for (count,) in found] == pytest.approx(expected, abs=3)
+
+
+def test_many_tasks_copy_a_tiny_source_with_a_large_share(spread_spark):
+    rows = [(0, "x", None, "tiny"), *((n, "y" * 200, None, "web") for n in range(1, 201))]
+    mixed = mix_sources(frame(spread_spark, "documents", rows), {"tiny": 1, "web": 1})
+    assert "Exchange hashpartitioning(_draw" in physical_plan(mixed)
+    rows = mixed.collect()
+    copies = sorted(row.copy for row in rows if row.source == "tiny")
+    assert copies == list(range(len(copies))) and len(copies) == pytest.approx(20_000, rel=0.03)
+    assert len(rows) - len(copies) == pytest.approx(100, rel=0.3)
+    assert [row.shuffle_key for row in rows] == sorted(row.shuffle_key for row in rows)
+
+
 def test_texts_are_shuffled_once_and_stay_in_the_jvm(spark, samples):
     plan = physical_plan(jobs.source_mix(spark, str(samples / "sf0.001")))
     assert not re.search("Python|Arrow|Pandas", plan)
