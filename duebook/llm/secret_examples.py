@@ -19,6 +19,7 @@ _ALPHABETS = {
     "digit": string.digits,
     "hex": "0123456789abcdef",
     "caps": string.ascii_uppercase,
+    "letters": string.ascii_letters,
     "base32": string.ascii_uppercase + "234567",
     "base36": string.ascii_lowercase + string.digits,
     "base62": string.ascii_letters + string.digits,
@@ -33,7 +34,16 @@ _FIRST_MARKER = 0xE000
 _UUID = "{hex:8}-{hex:4}-{hex:4}-{hex:4}-{hex:12}"
 _HASHES = ("{hex:16}", "{hex:32}", "{hex:40}", "{hex:64}", _UUID)
 _KEYS = ("{base62:20}", "{base62:32}", "{base64:40}", "{base64:86}==", "{base36:24}")
-_PASSWORDS = ("{typed:8}", "{typed:14}", "{hex:10}", "{hex:20}", "{word:6}{digit:3}", "{digit:12}")
+_PASSWORDS = (
+    "{typed:8}",
+    "{typed:14}",
+    "{letters:10}",
+    "{letters:14}",
+    "{hex:10}",
+    "{hex:20}",
+    "{word:6}{digit:3}",
+    "{digit:12}",
+)
 _ISSUED = (
     "AKIA{base32:16}",
     "ASIA{caps:16}",
@@ -86,6 +96,7 @@ _SETTINGS = (
     "#{hex:6}",
     "{word:6}.{digit:2}@{word:5}.com",
     "{word:6}{digit:2}",
+    "{digit:6}",
     "{digit:8}",
 )
 
@@ -102,6 +113,7 @@ _AS_CREDENTIAL = (
 _AS_LOGIN = (" Authorization: Bearer |\n", " postgres://admin:|@db.test/")
 _AS_HARMLESS = (" commit | ", " sha256: |\n", ' "checksum": "|", ', " request_id=| ", ";base64,|")
 _AS_SETTING = (" name=| ", " Note: | ", ' value = "|"\n')
+_AS_PROPERTY = (" token_lifetime=| ", " PASSWORD_POLICY=|\n", ' "secretName": "|", ')
 
 # Whether they are secrets, the masks of the values, and the places where they stand.
 _KINDS = (
@@ -110,7 +122,7 @@ _KINDS = (
     (False, _HASHES + _NAMES_AND_NUMBERS, _IN_PROSE + _AS_HARMLESS + _AS_SETTING),
     (False, _KEYS, _AS_HARMLESS),
     (False, _PLACEHOLDERS, _AS_CREDENTIAL + _AS_LOGIN),
-    (False, _WORDS + _SETTINGS, _AS_SETTING * 2),
+    (False, _WORDS + _SETTINGS, _AS_SETTING * 2 + _AS_PROPERTY),
     (False, _WORDS, (" the secret: | ", " the key: | ")),
 )
 _PATHS = ("", "", "web", ".env", "config/app.yml", "src/main.py", "tests/login.py", "yarn.lock")

@@ -22,15 +22,29 @@ REDACTION = "[SECRET]"
 
 _CONTEXT_CHARS = 48
 _STRIDE = 256
+
+# Words that name a credential, that name a harmless random value, and that announce an example.
+_CREDENTIAL_WORDS = "passw(or)?d|passphrase|pwd|secret|token|credential|auth\\b|bearer|key\\b"
+_HARMLESS_WORDS = (
+    "sha-?\\d|md5|hash|checksum|digest|commit|revision|uuid|[ _]id\\b|etag|integrity|base64|version"
+)
+_EXAMPLE_WORDS = "example\\b(?!\\.)|sample|dummy|placeholder|fake|e\\.g\\."
+# Words that end the name of a setting about a credential, as in "token_lifetime".
+_PROPERTY_WORDS = "timeout|ttl|lifetime|expiry|length|size|limit|name|header|type|path|file|policy"
+
 _TOKEN = r"[\w+/-]"
+_KEY_ARMOUR = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_ASSIGNMENT = r"""[=:]>?[ \t]{0,12}["']?"""
+# A URL, or a credential's name with its value, is no candidate as a whole: the secret lies inside.
+_HOLDS_CANDIDATE = rf"[\w.+-]++(?:(?::\w++)?://|(?<=(?i:{_CREDENTIAL_WORDS}))[=:])"
 # In order of precedence: a private key, the password in a URL, a value that is assigned to
 # something, and a long token that is no ordinary word.
 _CANDIDATE = "|".join(
     (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:(?s:.{0,16384}?)-----END [A-Z ]{0,20}PRIVATE KEY-----|[\w+/=\r\n]*+)",
+        rf"-----BEGIN {_KEY_ARMOUR}(?:(?s:.{{0,16384}}?)-----END {_KEY_ARMOUR}|[\w+/=\r\n]*+)",
         r"""(?<=:)[^\s"':/@]{6,}+(?=@[\w-]++[.:/])""",
-        r"""(?<=[=:] {0,2}["']?)[^\s"'=:,;/][^\s"',;&]{5,}(?<![.)\]])""",
+        rf"(?<!\w)(?<={_ASSIGNMENT})(?!{_HOLDS_CANDIDATE})"
+        r"""[^\s"'=:>,;/][^\s"',;&]{5,}(?<![.)\]])""",
         rf"(?<!{_TOKEN})(?={_TOKEN}[a-z_+/-]*+[0-9A-Z]){_TOKEN}{{16,}}+"
         rf"(?:\.{_TOKEN}{{8,}}+){{0,4}}={{0,2}}",
     )
@@ -58,12 +72,6 @@ _DICTIONARY = """
     secret server service session set setting string test text the this todo token true type
     undefined user util value version word xxx your
 """.split()
-# Words that name a credential, that name a harmless random value, and that announce an example.
-_CREDENTIAL_WORDS = "passw(or)?d|passphrase|pwd|secret|token|credential|auth\\b|bearer|key\\b"
-_HARMLESS_WORDS = (
-    "sha-?\\d|md5|hash|checksum|digest|commit|revision|uuid|[ _]id\\b|etag|integrity|base64|version"
-)
-_EXAMPLE_WORDS = "example\\b(?!\\.)|sample|dummy|placeholder|fake|e\\.g\\."
 
 
 def _matches(field: str, pattern: str) -> str:
@@ -99,10 +107,11 @@ _FEATURES = {
     "in_test_path": _matches("path", "(?i)test|fixture|mock|example|sample|docs?/"),
     "in_config_path": _matches("path", r"(?i)\.env|config|settings|credential|\.(ya?ml|ini|pem)$"),
     "in_lock_path": _matches("path", r"(?i)lock|\.sum$|manifest"),
-    "is_assigned": _matches("before", r"""[=:] *["']?\z"""),
+    "is_assigned": _matches("before", rf"{_ASSIGNMENT}\z"),
     "in_url_login": f"{_matches('before', r'://[^\s/:]+:\z')} AND {_matches('after', '^@')}",
-    "named_credential": _matches("before", rf"""(?i)({_CREDENTIAL_WORDS})\w*["' =:]+\z"""),
+    "named_credential": _matches("before", rf"""(?i)({_CREDENTIAL_WORDS})\w*["' \t=:>]+\z"""),
     "named_harmless": _matches("before", rf"(?i)({_HARMLESS_WORDS})\w*\W+\z"),
+    "named_property": _matches("before", rf"(?i)({_PROPERTY_WORDS})\W*{_ASSIGNMENT}\z"),
     "near_credential": _matches("before", f"(?i){_CREDENTIAL_WORDS}"),
     "near_example": " OR ".join(
         _matches(side, f"(?i){_EXAMPLE_WORDS}") for side in ("before", "after")
@@ -196,14 +205,17 @@ def _scan(forest: SecretForest, text: str, path: str | None) -> Column:
 def _with_candidates(text: str, path: str | None, result: str) -> str:
     """SQL for ``result``, which may use ``candidates``, their ``values`` and the ``gaps``."""
     pattern = sql_string(_CANDIDATE)
+    # The context reaches across a neighbouring candidate, since a long name is one itself.
+    before = "concat_ws('', get(gaps, n - 1), get(values, n - 1), gaps[n])"
+    after = "concat_ws('', gaps[n + 1], get(values, n + 1), get(gaps, n + 2))"
     return _let(
         doc=f"struct(`{text}` AS text, ifnull({f'`{path}`' if path else 'NULL'}, '') AS path)",
         values=f"""if(rlike(doc.text, {sql_string(_SIGN_OF_CANDIDATE)}),
             regexp_extract_all(doc.text, {pattern}, 0), array())""",
         gaps=f"if(size(values) > 0, split(doc.text, {pattern}), array(doc.text))",
         candidates=f"""transform(values, (value, n) -> struct(value AS value,
-            right(gaps[n], {_CONTEXT_CHARS}) AS before,
-            left(gaps[n + 1], {_CONTEXT_CHARS}) AS after, doc.path AS path))""",
+            right({before}, {_CONTEXT_CHARS}) AS before,
+            left({after}, {_CONTEXT_CHARS}) AS after, doc.path AS path))""",
         result=result,
     )
 

@@ -68,6 +68,34 @@ def test_the_forest_tells_unseen_secrets_from_look_alikes(spark, forest):
     assert sum(row.n_secrets for row in rows[len(cases) :]) <= 0.02 * len(harmless)
 
 
+def test_secrets_are_found_behind_long_names_and_inside_other_values(spark, forest):
+    places = [
+        "DATABASE_PASSWORD={} ",
+        "export PAYMENT_WEBHOOK_SECRET={}\n",
+        '{{"oauthClientSecret":"{}"}}',
+        "Note: password={} ",
+        "DATABASE_URL=postgres://app:{}@db.test/main",
+        "link: https://api.test/v1?access_token={}&page=2",
+        "'password' => '{}',",
+        "password:\t{}\n",
+        "password =      {}\n",
+    ]
+    cases = [(place, made_up(n, 24, HEX)) for n in range(5) for place in places]
+    armour = "PGP PRIVATE KEY BLOCK-----"
+    cases.append(("{}", f"-----BEGIN {armour}\n\n{made_up(0, 200)}\n-----END {armour}"))
+    harmless = [
+        f"SOURCE_COMMIT_CHECKSUM={made_up(0, 40, HEX)}",
+        "DATABASE_PASSWORD=${DB_PASSWORD}",
+        "set DATABASE_PASSWORD and AWS_SECRET_ACCESS_KEY first",
+        "token_url: https://login.test/oauth2/token",
+        "PASSWORD_RESET_TIMEOUT=259200",
+        "PASSWORD_HASH_ALGORITHM=bcrypt",
+    ]
+    docs = documents(spark, [place.format(value) for place, value in cases] + harmless)
+    redacted = [row.text for row in redact_secrets(docs, forest).orderBy("doc_id").collect()]
+    assert redacted == [place.format(REDACTION) for place, _ in cases] + harmless
+
+
 def test_the_sample_loses_its_credentials_and_nothing_else(spark, samples, forest):
     planted = r'AKIA[A-Z0-9]{16}|(?<=password=)[0-9a-f]+|(?<=token = ")[0-9a-f]+'
     docs = jobs.read_table(spark, str(samples / "sf0.01"), "documents")
