@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Sequence
 from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
@@ -47,6 +48,8 @@ _QUALIFIERS = set("has with without no tag category".split())
 _ARTICLE_NAMES = set(
     "article articlebody article-body article-content entry-content post-body post-content".split()
 )
+# A form, or an element named like furniture, with a headline and this much text may be the layout.
+_LAYOUT_CHARS = 250
 
 
 class Block(NamedTuple):
@@ -73,7 +76,14 @@ class _Element(NamedTuple):
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, without scripts, styles, comments and hidden elements."""
-    reader, at = _Reader(), 0
+    reader = _read(html, layout=())
+    if layout := reader.layout():
+        reader = _read(html, layout)
+    return reader.blocks()
+
+
+def _read(html: str, layout: Sequence[int]) -> _Reader:
+    reader, at = _Reader(layout), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > at:
             reader.add_text(html[at : markup.start()])
@@ -85,13 +95,15 @@ def read_blocks(html: str) -> list[Block]:
             reader.begin(tag.lower(), attributes)
     reader.add_text(html[at:])
     reader.end_block()
-    return reader.blocks()
+    return reader
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, layout: Sequence[int]) -> None:
+        self._layout = dict(enumerate(layout))
         self._blocks: list[tuple[str, int, int]] = []
         self._headline: int | None = None
+        self._headlines_in_furniture: list[int] = []
         # How many elements stay open on the way to each block, and to the one that is to come.
         self._joints = [0]
         self._stack = [_Element("", "", 0, UNDECLARED, UNDECLARED, False, False)]
@@ -102,9 +114,7 @@ class _Reader:
     def blocks(self) -> list[Block]:
         if self._headline is None:
             return [Block(*block, 0) for block in self._blocks]
-        before = list(accumulate(self._joints[self._headline : 0 : -1], min))[::-1]
-        after = list(accumulate(self._joints[self._headline + 1 : -1], min))
-        kinships = [*before, max(before + after, default=0), *after]
+        kinships = self._kinships(self._headline)
         blocks = [Block(*block, n) for block, n in zip(self._blocks, kinships, strict=True)]
         # A headline belongs to the text that follows it, even if it stands outside its element.
         headline, *following = (b for b in blocks[self._headline :] if b.zone != FURNITURE)
@@ -112,6 +122,31 @@ class _Reader:
             blocks[self._headline] = headline._replace(zone=following[0].zone)
         return blocks
 
+    def layout(self) -> list[int]:
+        """Per block, how many of its outermost elements only lay out the page, if that is in doubt.
+
+        It is where the markup declares no main text and puts every headline in furniture, as when
+        one form wraps the page. What holds a headline and most of the text is then no furniture.
+        """
+        if self._headline is not None or not self._headlines_in_furniture:
+            return []
+        texts, _, zones = zip(*self._blocks, strict=True)
+        sizes = list(map(len, texts))
+        longest, half = sizes.index(max(sizes)), sum(sizes) / 2
+        earlier = [at for at in self._headlines_in_furniture if at < longest]
+        if not earlier or max(zones) >= MAIN or sum(sizes) < _LAYOUT_CHARS:
+            return []
+        kinships, held = self._kinships(earlier[-1]), 0
+        for depth, size in sorted(zip(kinships, sizes, strict=True), reverse=True):
+            if (held := held + size) > half:
+                return [min(kinship, depth) for kinship in kinships]
+        return []
+
+    def _kinships(self, headline: int) -> list[int]:
+        before = list(accumulate(self._joints[headline:0:-1], min))[::-1]
+        after = list(accumulate(self._joints[headline + 1 : -1], min))
+        return [*before, max(before + after, default=0), *after]
+
     def add_text(self, text: str) -> None:
         if not self._stack[-1].is_silent:
             self._texts.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
@@ -126,7 +161,8 @@ class _Reader:
         elif tag == "br":
             self.add_text(" ")
         if tag not in _EMPTY_TAGS and (tag == "a" or not attributes.endswith("/")):
-            self._stack.append(_child(self._stack[-1], tag, attributes))
+            is_layout = len(self._stack) < self._layout.get(len(self._blocks), 0)
+            self._stack.append(_child(self._stack[-1], tag, attributes, is_layout))
             self._open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -145,14 +181,16 @@ class _Reader:
                 element = self._stack[-1]
                 is_menu = element.zone < ARTICLE and 3 * self._link_chars > 2 * len(text)
                 zone = FURNITURE if is_menu else element.zone
-                if self._headline is None and element.block_tag == "h1" and zone != FURNITURE:
+                if element.block_tag == "h1" and zone == FURNITURE:
+                    self._headlines_in_furniture.append(len(self._blocks))
+                elif element.block_tag == "h1" and self._headline is None:
                     self._headline = len(self._blocks)
                 self._blocks.append((text, element.path, zone))
                 self._joints.append(len(self._stack))
             self._texts, self._link_chars = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+def _child(parent: _Element, tag: str, attributes: str, is_layout: bool) -> _Element:
     names, is_hidden = _hints(attributes) if attributes else ((), False)
     furniture = {tag} & _FURNITURE_TAGS
     for name in names if tag not in ("html", "body") else ():
@@ -162,6 +200,8 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     if tag not in _BLOCK_TAGS:
         return _Element(tag, *parent[1:5], is_link, is_silent or bool(furniture))
 
+    if is_layout and (tag == "form" or tag not in _FURNITURE_TAGS):
+        furniture = set()
     zone, heading_zone = parent.zone, parent.heading_zone
     if tag == "main" or ("main" in names and not furniture and zone != FURNITURE):
         zone = heading_zone = max(zone, MAIN)

@@ -107,6 +107,19 @@ def test_declared_furniture_goes_even_from_a_lone_page(spark):
     ]
 
 
+def test_what_wraps_the_whole_page_is_no_furniture_whatever_it_is_called(spark):
+    story = f"<h1>Title</h1><p>{prose(1)}</p><form>Search</form>"
+    header, sidebar = "<header><h1>Site</h1></header>", f'<div class="sidebar">{prose(2, 20)}</div>'
+    htmls = [
+        f"<form>{header}<div>{story}</div>{sidebar}</form>",
+        f'{header}<div class="content-sidebar-wrap"><article>{story}</article>{sidebar}</div>',
+        "<form><h1>Sign in</h1><p>Have you forgotten your password?</p></form>",
+        f"<aside>{story}</aside>",
+    ]
+    pages = [(f"site{n}.test", one) for n, one in enumerate(htmls)]
+    assert extracted(spark, pages) == [f"Title\n{prose(1)}"] * 2 + ["", ""]
+
+
 def test_odd_pages_each_get_a_row(spread_spark):
     long = prose(1, 100_000)
     rows = [(1, None, None), (2, "", ""), (3, "::", "plain"), (None, "a.test", "<nav>x</nav>")]
