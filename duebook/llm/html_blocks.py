@@ -24,6 +24,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # No code point has this many digits, and Python refuses to read numbers of thousands.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -36,20 +37,23 @@ _BLOCK_TAGS = _HEADINGS | set(
     table tbody td tfoot th thead tr ul""".split()
 )
 _ENDED_BY_SIBLING = set("dd dt li td th tr".split())
-_FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg".split())
+_FURNITURE_TAGS = set(
+    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
+)
 # Words by which classes, ids and roles name page furniture, unless they only say that it exists.
 _FURNITURE_NAMES = set(
     """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus
     footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
+    promo related replies respond share sharing sidebar social sponsor sponsored subscribe
+    widget""".split()
 )
 _QUALIFIERS = set("has with without no tag category".split())
 _ARTICLE_NAMES = set(
     "article articlebody article-body article-content entry-content post-body post-content".split()
 )
-# A form, or an element named like furniture, with a headline and this much text may be the layout.
-_LAYOUT_CHARS = 250
+# A headline needs this much text with it to count for more than what the markup declares.
+_MIN_STORY_CHARS = 250
 
 
 class Block(NamedTuple):
@@ -104,6 +108,8 @@ class _Reader:
         self._blocks: list[tuple[str, int, int]] = []
         self._headline: int | None = None
         self._headlines_in_furniture: list[int] = []
+        # The kinship of all that shares an article element with the headline, if it is in one.
+        self._article_kinship: int | None = None
         # How many elements stay open on the way to each block, and to the one that is to come.
         self._joints = [0]
         self._stack = [_Element("", "", 0, UNDECLARED, UNDECLARED, False, False)]
@@ -120,7 +126,8 @@ class _Reader:
         headline, *following = (b for b in blocks[self._headline :] if b.zone != FURNITURE)
         if following and following[0].zone > headline.zone:
             blocks[self._headline] = headline._replace(zone=following[0].zone)
-        return blocks
+            return blocks
+        return _without_teasers(blocks, self._article_kinship or headline.kinship)
 
     def layout(self) -> list[int]:
         """Per block, how many of its outermost elements only lay out the page, if that is in doubt.
@@ -134,7 +141,7 @@ class _Reader:
         sizes = list(map(len, texts))
         longest, half = sizes.index(max(sizes)), sum(sizes) / 2
         earlier = [at for at in self._headlines_in_furniture if at < longest]
-        if not earlier or max(zones) >= MAIN or sum(sizes) < _LAYOUT_CHARS:
+        if not earlier or ARTICLE in zones or sum(sizes) < _MIN_STORY_CHARS:
             return []
         kinships, held = self._kinships(earlier[-1]), 0
         for depth, size in sorted(zip(kinships, sizes, strict=True), reverse=True):
@@ -185,17 +192,31 @@ class _Reader:
                     self._headlines_in_furniture.append(len(self._blocks))
                 elif element.block_tag == "h1" and self._headline is None:
                     self._headline = len(self._blocks)
+                    depths = (n for n, held in enumerate(self._stack, 1) if held.tag == "article")
+                    self._article_kinship = next(depths, None)
                 self._blocks.append((text, element.path, zone))
                 self._joints.append(len(self._stack))
             self._texts, self._link_chars = [], 0
 
 
+def _without_teasers(blocks: list[Block], kinship: int) -> list[Block]:
+    """Articles away from the headline are furniture if the text beside it outweighs them all."""
+
+    def is_teaser(block: Block) -> bool:
+        return block.zone == ARTICLE and block.kinship < kinship
+
+    own = sum(len(b.text) for b in blocks if b.zone != FURNITURE and b.kinship >= kinship)
+    if own < max(sum(len(b.text) for b in filter(is_teaser, blocks)), _MIN_STORY_CHARS):
+        return blocks
+    return [block._replace(zone=FURNITURE) if is_teaser(block) else block for block in blocks]
+
+
 def _child(parent: _Element, tag: str, attributes: str, is_layout: bool) -> _Element:
-    names, is_hidden = _hints(attributes) if attributes else ((), False)
-    furniture = {tag} & _FURNITURE_TAGS
-    for name in names if tag not in ("html", "body") else ():
-        if _QUALIFIERS.isdisjoint(words := re.findall("[a-z]+", name)):
-            furniture |= _FURNITURE_NAMES.intersection(words)
+    names, furniture, is_hidden = _hints(tag, attributes) if attributes else ((), set(), False)
+    # Names on the body describe the whole page, and those in a listing colour its code.
+    if tag in ("html", "body") or parent.block_tag == "pre":
+        furniture = set()
+    furniture |= {tag} & _FURNITURE_TAGS
     is_link, is_silent = parent.is_link or tag == "a", parent.is_silent or is_hidden
     if tag not in _BLOCK_TAGS:
         return _Element(tag, *parent[1:5], is_link, is_silent or bool(furniture))
@@ -217,9 +238,16 @@ def _child(parent: _Element, tag: str, attributes: str, is_layout: bool) -> _Ele
     return _Element(tag, tag, path, zone, heading_zone, is_link, is_silent)
 
 
-def _hints(attributes: str) -> tuple[list[str], bool]:
-    """The names that an element's attributes give it, and whether they hide it."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+def _hints(tag: str, attributes: str) -> tuple[list[str], set[str], bool]:
+    """An element's names, the words for furniture in them, and whether it is hidden."""
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if tag in _HEADINGS:
+        # The id of a heading repeats its text, as in "related-work".
+        values.pop("id", None)
     names = " ".join([values[key] for key in ("class", "id", "role", "itemprop") if key in values])
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return names.split(), is_hidden
+    furniture = set()
+    for name in names.split():
+        if _QUALIFIERS.isdisjoint(words := list(map(str.lower, _NAME_WORD.findall(name)))):
+            furniture |= _FURNITURE_NAMES.intersection(words)
+    style = values.get("style", "").lower().replace(" ", "")
+    return names.lower().split(), furniture, "hidden" in values or "display:none" in style

@@ -120,6 +120,20 @@ def test_what_wraps_the_whole_page_is_no_furniture_whatever_it_is_called(spark):
     assert extracted(spark, pages) == [f"Title\n{prose(1)}"] * 2 + ["", ""]
 
 
+def test_teasers_go_and_names_are_read_in_their_context(spark):
+    story, teaser = f"<h1>Title</h1><p>{prose(1)}</p>", "<article><h3>Next</h3>Read on</article>"
+    htmls = [
+        f"<article>{story}</article>{teaser}",
+        f"<div>{story}</div>{teaser}",
+        f'<main><div class="sidebar-wrap"><article>{story}</article></div><p>Top</p></main>',
+        f'<article>{story}<div id="commentList">Nice</div><video>No player</video></article>',
+        f"""<article>{story}<h2 id="related-work">Related work</h2>
+            <pre><span class="comment"># one</span> x</pre></article>""",
+    ]
+    pages, text = [(f"site{n}.test", one) for n, one in enumerate(htmls)], f"Title\n{prose(1)}"
+    assert extracted(spark, pages) == [text] * 4 + [f"{text}\nRelated work\n# one x"]
+
+
 def test_odd_pages_each_get_a_row(spread_spark):
     long = prose(1, 100_000)
     rows = [(1, None, None), (2, "", ""), (3, "::", "plain"), (None, "a.test", "<nav>x</nav>")]
