@@ -7,7 +7,8 @@ BASE_PHRASES = {
     "reserved": "All rights reserved",
 }
 
-_UNDER = "(licensed|released|distributed|available|published) under [the terms of] [the|a|an]"
+_UNDER = """(licensed|released|distributed|available|published|modify it)
+    under [the terms of] [the|a|an]"""
 _TAG = "SPDX-License-Identifier:"
 _LICENSE = "(License|Licence)"
 _BY_THE_FOUNDATION = "[as published by the Free Software Foundation] [either]"
@@ -25,7 +26,8 @@ _BSD_CONDITIONS = """
 def _gnu(variant: str, short: str, version: str) -> str:
     name = f"(GNU {variant} General Public {_LICENSE} [{short}] | [GNU] {short})"
     versioned = f"{name} {_BY_THE_FOUNDATION} ([version] {version}|v{version})"
-    return f"{_UNDER} ({versioned} | [GNU] {short}v{version}) [0] | {_TAG} {short}-{version} [0]"
+    return f"""{_UNDER} ({versioned} | [GNU] {short}v{version}) [0] | {_TAG} {short}-{version} [0]
+        | GNU {variant} General Public License Version {version}, <date:3> Copyright"""
 
 
 def _creative_commons(short: str, spelled_out: str) -> str:
@@ -40,7 +42,7 @@ LICENSE_TEMPLATES = {
         to deal in the <name:2> without restriction, including [without limitation] the rights to
         use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the""",
     "apache-2.0": f"""{_UNDER} Apache ([Software] {_LICENSE} ([Version] 2.0|v2 [0])
-        | 2.0 [{_LICENSE}]) | {_TAG} Apache-2.0""",
+        | 2.0 [{_LICENSE}]) | {_TAG} Apache-2.0 | Apache License Version 2.0, January 2004""",
     "bsd-2-clause": f"""({_UNDER}|{_TAG}) BSD 2-Clause
         | {_BSD_CONDITIONS} THIS SOFTWARE IS PROVIDED""",
     "bsd-3-clause": f"""({_UNDER}|{_TAG}) BSD 3-Clause
@@ -52,7 +54,7 @@ LICENSE_TEMPLATES = {
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies""",
     "mpl-2.0": f"""({_UNDER}|subject to the terms of the) Mozilla Public {_LICENSE} [v|version] 2.0
-        | {_TAG} MPL-2.0""",
+        | {_TAG} MPL-2.0 | Mozilla Public License Version 2.0 1. Definitions""",
     "gpl-2.0": _gnu("", "GPL", "2"),
     "gpl-3.0": _gnu("", "GPL", "3"),
     "lgpl-2.1": _gnu("Lesser", "LGPL", "2.1"),

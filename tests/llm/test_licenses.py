@@ -37,6 +37,11 @@ NOTICES = {
     "Licensed under the Apache License, Version 1.1.": [],
     "licensed under the GNU General Public License, version 3": ["gpl", "gpl-3.0"],
     "Released under the GNU Lesser General Public License v2.1": ["gpl", "lgpl-2.1"],
+    """you can redistribute it and/or modify it under the terms of the GNU General Public License as
+        published by the Free Software Foundation, either version 3""": ["gpl", "gpl-3.0"],
+    "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright (C) 1989": ["gpl", "gpl-2.0"],
+    "Apache License\nVersion 2.0, January 2004": ["apache-2.0"],
+    "Mozilla Public License Version 2.0\n====\n\n1. Definitions": ["mpl-2.0"],
     "Distributed under GPLv2": ["gpl-2.0"],
     "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
     "Creative Commons Attribution-ShareAlike 3.0": ["cc-by-sa"],
