@@ -5,16 +5,15 @@ that distinct pages share. Blocks that these cover are the site's template and g
 Adverts and reader comments are unique too, so the markup is heeded as well: what it declares them
 to be, and which element holds the article.
 
-A large host is dealt into shards of bounded size, each with a suffix array of its own. What these
-nominate is counted in all shards before any block is judged (Cao and Wang, "Efficient top-k query
-calculation in distributed networks", 2004), so the counts are exactly those of an undivided host.
+A large host is dealt into shards of bounded size, each with a suffix array of its own. The counts
+of all their windows are summed and sent back to the shards that hold them before any block is
+judged, so they are exactly those of an undivided host, however rare a repeat is.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from operator import attrgetter
@@ -24,7 +23,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
@@ -43,7 +41,9 @@ _BLOCKS = pa.list_(
 _EXTRACT = pa.schema(
     {"text": pa.string(), "template_chars": pa.int64(), "furniture_chars": pa.int64()}
 )
-_COUNTS = "host string, host_pages long, n_shards int, window long, n_pages long"
+_COUNTS = "to_host string, to_shard int, sender int, windows array<long>, n_pages array<long>"
+# Beside a copied article, unique text under this share of its length is taken for an advert.
+_ADVERT_SHARE = 0.25
 
 # A block with its *level*: the number of pages that repeat it, or 0 if they are too few to count.
 _Counted = tuple[Block, int]
@@ -53,14 +53,15 @@ _Counted = tuple[Block, int]
 class TemplateRules:
     """When repeated text is a site's template.
 
-    A substring counts if it has ``min_tokens`` tokens and is on ``min_share`` of the host's pages,
-    and on two at least. A block is repeated if such substrings cover ``min_cover`` of its tokens.
-    Articles may quote each other, so within one a block must be on ``site_wide_share`` of the
-    pages, and on ``site_wide_pages`` if the markup declares that article.
+    A substring counts if it has ``min_tokens`` tokens and is on two of the host's pages, however
+    many it has; ``min_share`` may ask for a share of them as well. A block is repeated if such
+    substrings cover ``min_cover`` of its tokens. Articles may quote each other, so within one a
+    block must be on ``site_wide_share`` of the pages that are built alike, and on
+    ``site_wide_pages`` if the markup declares that article or they are only a section of the host.
     """
 
     min_tokens: int = 6
-    min_share: float = 0.02
+    min_share: float = 0.0
     min_cover: float = 0.7
     site_wide_share: float = 0.8
     site_wide_pages: int = 4
@@ -86,52 +87,69 @@ def extract_main_text(
         extracts = pa.Table.from_pylist(list(rows), _EXTRACT)
         return pa.table([shard["page_id"], shard["url"], *extracts.columns], schema.names)
 
-    return _beside_shards(shards, _repeats(shards, rules)).applyInArrow(clean, schema)
+    repeats = _repeats(shards, rules).groupBy("to_host", "to_shard")
+    return shards.groupBy("host", "shard").cogroup(repeats).applyInArrow(clean, schema)
 
 
 def _repeats(shards: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each ``window`` that is on enough pages of its ``host``, with their exact number."""
+    """For each shard of a split host, its repeated ``windows`` and their ``n_pages`` in the host.
 
-    def nominate(shard: pa.Table) -> pa.Table:
-        share = rules.min_share * shard.num_rows
-        least = max(math.floor(share), 2) if _is_whole_host(shard) else math.floor(share / 2)
-        return _of_host(shard, *_token_stream(shard, rules)[0].shared_windows(least))
+    A host's windows are dealt by hash into as many parts as it has shards, so summing a part takes
+    about as much memory as counting a shard.
+    """
 
-    def recount(shard: pa.Table, nominated: pa.Table) -> pa.Table:
-        windows, n_pages = nominated["window"].to_numpy(), nominated["n_pages"].to_numpy()
-        if not shard.num_rows:
-            return _of_host(shard, windows[:0], n_pages[:0])
+    def report(shard: pa.Table) -> pa.Table:
+        windows = n_pages = np.empty(0, np.int64)
         if not _is_whole_host(shard):
-            n_pages = _token_stream(shard, rules)[0].count_pages(windows)
-        return _of_host(shard, windows, n_pages)
+            windows, n_pages = _counts(shard, _token_stream(shard, rules)[0], min_pages=1)
+        parts = windows % shard["n_shards"][0].as_py()
+        return _addressed(shard["host"][0], shard["shard"][0], parts, windows, n_pages)
 
-    def host_totals(counts: DataFrame) -> DataFrame:
-        per_window = counts.groupBy("host", "host_pages", "n_shards", "window")
-        return per_window.agg(F.sum("n_pages").alias("n_pages"))
+    def total(part: pa.Table) -> pa.Table:
+        windows, n_pages = _unpacked(part)
+        senders = np.repeat(part["sender"].to_numpy(), pc.list_value_length(part["windows"]))
+        which = np.unique_inverse(windows).inverse_indices
+        totals = np.bincount(which, n_pages).astype(np.int64)[which]
+        repeated = (values[totals > 1] for values in (senders, windows, totals))
+        return _addressed(part["to_host"][0], part["to_shard"][0], *repeated)
 
-    enough = F.expr(f"greatest(host_pages * {rules.min_share}, 2)")
-    # What the shards keep quiet about adds up to less than half of what is enough.
-    reported = host_totals(shards.groupBy("host", "shard").applyInArrow(nominate, _COUNTS))
-    nominated = reported.filter(2 * F.col("n_pages") > enough)
-    counted = host_totals(_beside_shards(shards, nominated).applyInArrow(recount, _COUNTS))
-    return counted.filter(F.col("n_pages") >= enough)
+    reported = shards.groupBy("host", "shard").applyInArrow(report, _COUNTS)
+    return reported.groupBy("to_host", "to_shard").applyInArrow(total, _COUNTS)
 
 
-def _beside_shards(shards: DataFrame, counts: DataFrame) -> PandasCogroupedOps:
-    """Each shard together with all counted windows of its host."""
-    copies = counts.selectExpr(
-        "host AS to_host", "explode(sequence(0, n_shards - 1)) AS to_shard", "window", "n_pages"
+def _counts(shard: pa.Table, stream: TokenStream, min_pages: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shard's windows and their numbers of pages. A path by itself counts as a window too."""
+    per_page = shard["blocks"].combine_chunks()
+    paths = per_page.flatten().field("path").to_numpy().view(np.uint64)
+    layout = TokenStream(paths, pc.list_parent_indices(per_page).to_numpy(), 1)
+    found = zip(stream.shared_windows(min_pages), layout.shared_windows(min_pages), strict=True)
+    return tuple(map(np.concatenate, found))
+
+
+def _addressed(
+    host: pa.Scalar, sender: pa.Scalar, to: np.ndarray, windows: np.ndarray, n_pages: np.ndarray
+) -> pa.Table:
+    """Counts packed into one row per receiver, which shuffles far less than a row per window."""
+    order = np.argsort(to, kind="stable")
+    receivers, firsts = np.unique(to[order], return_index=True)
+    borders = pa.array(np.append(firsts, len(order)), pa.int32())
+    return pa.table(
+        {
+            "to_host": pa.repeat(host, len(receivers)),
+            "to_shard": pa.array(receivers, pa.int32()),
+            "sender": pa.repeat(sender, len(receivers)),
+            "windows": pa.ListArray.from_arrays(borders, windows[order]),
+            "n_pages": pa.ListArray.from_arrays(borders, n_pages[order]),
+        }
     )
-    return shards.groupBy("host", "shard").cogroup(copies.groupBy("to_host", "to_shard"))
 
 
-def _is_whole_host(shard: pa.Table) -> bool:
-    return shard["n_shards"][0].as_py() == 1
+def _unpacked(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(pc.list_flatten(counts[name]).to_numpy() for name in ("windows", "n_pages"))
 
 
-def _of_host(shard: pa.Table, windows: np.ndarray, n_pages: np.ndarray) -> pa.Table:
-    host = shard.select(["host", "host_pages", "n_shards"]).take(np.zeros(len(windows), int))
-    return host.append_column("window", [windows]).append_column("n_pages", [n_pages])
+def _is_whole_host(shard: pa.Table) -> bool:
+    return shard["n_shards"][0].as_py() == 1
 
 
 def _parsed_shards(pages: DataFrame, shard_pages: int) -> DataFrame:
@@ -169,7 +187,10 @@ def _token_stream(shard: pa.Table, rules: TemplateRules) -> tuple[TokenStream, n
 
 def _extracts(shard: pa.Table, repeats: pa.Table, rules: TemplateRules) -> Iterator[dict]:
     stream, starts = _token_stream(shard, rules)
-    coverage = stream.coverage(repeats["window"].to_numpy(), repeats["n_pages"].to_numpy())
+    host_pages = shard["host_pages"][0].as_py()
+    windows, n_pages = _counts(shard, stream, 2) if _is_whole_host(shard) else _unpacked(repeats)
+    is_enough = n_pages >= round(rules.min_share * host_pages, 6)
+    coverage = stream.coverage(windows[is_enough], n_pages[is_enough])
     sizes = np.diff(starts, append=len(coverage))
     # A block is on as many pages as ``min_cover`` of its tokens are.
     levels = np.zeros(len(starts), np.int64)
@@ -181,10 +202,11 @@ def _extracts(shard: pa.Table, repeats: pa.Table, rules: TemplateRules) -> Itera
     fields = (per_page.flatten().field(name).to_pylist() for name in Block._fields)
     blocks = list(zip(map(Block, *fields), levels.tolist(), strict=True))
     borders = np.cumulative_sum(per_page.value_lengths().to_numpy(), include_initial=True)
-    site_wide = rules.site_wide_share * shard["host_pages"][0].as_py()
+    is_path = np.isin(windows, np.unique(per_page.flatten().field("path").to_numpy()))
+    path_pages = dict(zip(windows[is_path].tolist(), n_pages[is_path].tolist(), strict=True))
     for first, end in pairwise(borders):
         page = blocks[first:end]
-        article = _article(page, site_wide, rules)
+        article = _article(page, _site_wide(page, path_pages, host_pages, rules), rules)
         kept = set(map(id, article))
         removed = [(block, level) for block, level in page if id(block) not in kept]
         yield {
@@ -194,24 +216,48 @@ def _extracts(shard: pa.Table, repeats: pa.Table, rules: TemplateRules) -> Itera
         }
 
 
+def _site_wide(
+    blocks: Sequence[_Counted], path_pages: Mapping[int, int], host_pages: int, rules: TemplateRules
+) -> float:
+    """The level from which a block is on nearly all pages that are built like this one.
+
+    These are at least the pages that share any of its text, and those with text in the place of its
+    longest paragraph that is rarer than that. Without such a paragraph near the headline the page
+    is a copy, and the whole host is the measure.
+    """
+    widest = max((level for _, level in blocks), default=0)
+    by_length = sorted(_main_zone(blocks)[1], key=lambda counted: -len(counted[0].text))
+    body = next((block for block, level in by_length if level < widest), None)
+    host_wide = rules.site_wide_share * host_pages
+    if body is None or not _is_paragraph(body, rules) or body.kinship < by_length[0][0].kinship:
+        return host_wide
+    section_wide = rules.site_wide_share * max(widest, path_pages.get(body.path, 1))
+    return min(host_wide, max(section_wide, rules.site_wide_pages))
+
+
+def _main_zone(blocks: Sequence[_Counted]) -> tuple[int, list[_Counted]]:
+    zone = max([UNDECLARED, *(block.zone for block, _ in blocks)])
+    return zone, [(block, level) for block, level in blocks if block.zone == zone]
+
+
 def _article(blocks: Sequence[_Counted], site_wide: float, rules: TemplateRules) -> list[Block]:
     """What to keep of one page. Only blocks of its most strongly declared zone are in question."""
-    zone = max([UNDECLARED, *(block.zone for block, _ in blocks)])
-    blocks = [(block, level) for block, level in blocks if block.zone == zone]
+    zone, blocks = _main_zone(blocks)
     if zone == UNDECLARED:
-        return _unique_runs(blocks, site_wide)
+        return _unique_runs(blocks, site_wide, rules)
     own = [block for block, level in blocks if level < max(site_wide, rules.site_wide_pages)]
     everything = [block for block, _ in blocks]
     # If most of a declared article is on nearly every page, the pages are copies of it.
     return own if 2 * _chars(own) >= _chars(everything) else everything
 
 
-def _unique_runs(blocks: Sequence[_Counted], site_wide: float) -> list[Block]:
+def _unique_runs(blocks: Sequence[_Counted], site_wide: float, rules: TemplateRules) -> list[Block]:
     """The article of a page that declares none."""
     chars_by_level: Counter[int] = Counter()
     for block, level in blocks:
         chars_by_level[level] += len(block.text)
     own_levels = [level for level in sorted(chars_by_level) if level < site_wide]
+    own_levels = [level for level in own_levels if not _frames_an_article(blocks, level, rules)]
     # The bulk of the page tells how many copies it has. Text on no more pages than that is its own.
     copies = max(own_levels, key=chars_by_level.get, default=min(chars_by_level, default=0))
     unique = [block for block, level in blocks if level <= copies]
@@ -232,5 +278,34 @@ def _unique_runs(blocks: Sequence[_Counted], site_wide: float) -> list[Block]:
     ]
 
 
+def _frames_an_article(blocks: Sequence[_Counted], level: int, rules: TemplateRules) -> bool:
+    """Whether the text of one level is a section's template rather than a copied article.
+
+    A template encloses rarer paragraphs, or follows them if they are too long for an advert. They
+    are marked up unlike it and no farther from the headline, which edits and comments are not.
+    """
+    if level < rules.site_wide_pages:
+        return False
+    places = [at for at, (_, other) in enumerate(blocks) if other == level]
+    repeated = [blocks[at][0] for at in places]
+    bulk = max(repeated, key=lambda block: len(block.text))
+    rarer = {
+        at: block
+        for at, (block, other) in enumerate(blocks[: places[-1]])
+        if other < level and block.path != bulk.path and block.kinship >= bulk.kinship
+    }
+    if not any(_is_paragraph(block, rules) for block in rarer.values()):
+        return False
+    encloses = any(at > places[0] and _is_paragraph(block, rules) for at, block in rarer.items())
+    # An advert between the paragraphs of a copy is enclosed too, but by its headline or its like.
+    first = repeated[0]
+    is_apart = first.path != bulk.path and first.kinship <= bulk.kinship
+    return (encloses and is_apart) or _chars([*rarer.values()]) >= _ADVERT_SHARE * _chars(repeated)
+
+
+def _is_paragraph(block: Block, rules: TemplateRules) -> bool:
+    return block.text.count(" ") + 1 >= rules.min_tokens
+
+
 def _chars(blocks: Sequence[Block]) -> int:
     return sum(len(block.text) for block in blocks)

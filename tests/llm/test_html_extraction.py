@@ -74,6 +74,30 @@ def test_a_split_host_counts_pages_exactly_at_the_threshold(spread_spark, shard_
     assert tuple(row.template_chars for row in result.orderBy("page_id").collect()) == expected
 
 
+@pytest.mark.parametrize("shard_pages", [5000, 300])
+def test_small_sections_of_a_large_host_lose_their_templates(spread_spark, shard_pages):
+    banner, plea = f"<div>{prose(998, 20)}</div>", f"<p>{prose(997, 10)}</p>"
+    cases = [(f"{banner}<div><p>{prose(n, 30)}</div>", [prose(n, 30)]) for n in range(2000, 4000)]
+    articles = [[prose(n, 30), "Short.", prose(100 + n, 20)] for n in range(40)]
+    articles[1] = articles[2] = articles[0]
+    articles[4].append(articles[3][0])
+    cases += [(banner * (n % 2) + undeclared_page(n, own), own) for n, own in enumerate(articles)]
+    cases += [(f"<main><p>{prose(n, 30)}</p>{plea}</main>", [prose(n, 30)]) for n in range(50, 56)]
+    # Copies keep their article, although each has a comment of its own.
+    copy = f"<div><h1>Title</h1><p>{prose(996, 90)}</p></div>"
+    cases += [(f"{copy}<q>{prose(n, 30)}</q>", ["Title", prose(996, 90)]) for n in range(60, 70)]
+    pages = [("a.test", page) for page, _ in cases]
+    texts = extracted(spread_spark, pages, shard_pages=shard_pages)
+    assert texts == ["\n".join(own) for _, own in cases]
+
+
+def test_two_pages_make_a_repeat_even_in_different_shards(spread_spark):
+    notes = [prose(500 + n // 2, 8) for n in range(300)]
+    rows = [(n, "a.test", f"<p>{n}</p><aside>{note}</aside>") for n, note in enumerate(notes)]
+    result = extract_main_text(frame(spread_spark, "pages", rows), shard_pages=20)
+    assert [row.template_chars for row in result.orderBy("page_id").collect()] == [*map(len, notes)]
+
+
 def test_unique_text_away_from_the_headline_goes_without_any_hint(spark):
     def page(n):
         return f"""<div>{prose(999, 300)}</div><div>{prose(200 + n, 8)}</div>
