@@ -1,10 +1,10 @@
 """Learning which invoice a receipt pays.
 
-Scoring a receipt against all its customer's invoices would be quadratic for a large customer, and
-most of those pairs have nothing in common. So both are given *clues*. Every invoice that a receipt
-names, and every open one that shares a serial number or an amount with it, is scored by a random
-forest. Of the invoices that share only a due month or the customer, nothing but their age sets one
-apart, so the longest open and the newest stand for them; thus every receipt gets a proposal.
+Receipts and invoices are given *clues*: number, serial, amount, due month and customer. A random
+forest scores every invoice that a receipt names and every open one of its customer, by the clues
+that they share, their amounts and their dates. A part payment without a number may fit any open
+invoice, so none is left out, and the work for a customer grows with receipts times open invoices.
+The customer's newest invoice is scored even if it is settled; thus every receipt gets a proposal.
 
 A receipt sees the books as they stood the day before it: reconciliations of its own or later days
 are used only to tell, afterwards, whether a proposal was right.
@@ -23,7 +23,7 @@ from duebook.functions.money import TOLERANCE
 from duebook.functions.text import quotable_number, quoted_numbers
 from duebook.learning.training import feature_vector, in_fixed_order
 from duebook.operators.frames import pin, pin_as_table, stack
-from duebook.operators.running import Over, nearest, running_min, with_running
+from duebook.operators.running import Over, nearest, with_running
 from duebook.plans.balances import balance_spans, collections, invoice_lines
 from duebook.plans.lines import posted_lines
 from duebook.plans.rules import RECEIVABLE
@@ -31,8 +31,7 @@ from duebook.sources.books import LINE, PARTNER, Books
 
 _RECEIPT = ["ledger", "receipt_line_id"]
 _PAIR = [*_RECEIPT, "line_id"]
-_TELLING_CLUES = ("number", "serial", "billed", "rest")
-_CLUES = (*_TELLING_CLUES, "due_month", "customer")
+_CLUES = ("number", "serial", "billed", "rest", "due_month", "customer")
 _CLUE = [*PARTNER, "clue", "value"]
 _PAIR_FACTS = ("received_on", "credit", "quotes", "date", "date_maturity", "debit", "longest_open")
 # All that the model can see of an invoice line on some day.
@@ -119,10 +118,11 @@ def _reconciled_pairs(books: Books, receipts: DataFrame, invoices: DataFrame) ->
 def _candidates(books: Books, receipts: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each receipt with the invoices that its clues lead to, and which clues led there."""
     offered, asking = pin_as_table(_placed_invoices(books, invoices)), _placed_receipts(receipts)
-    is_telling = F.col("clue") < len(_TELLING_CLUES)
+    by_customer = F.col("clue") == _CLUES.index("customer")
+    ever_billed = by_customer & F.col("issued")
     found = [
-        _all_sharing(offered.filter(is_telling), asking.filter(is_telling)),
-        _oldest_and_newest(offered.filter(~is_telling), asking.filter(~is_telling)),
+        _all_sharing(offered.filter(~ever_billed), asking),
+        _newest(offered.filter(ever_billed), asking.filter(by_customer)),
     ]
     return (
         stack(found)
@@ -161,18 +161,13 @@ def _all_sharing(offered: DataFrame, asking: DataFrame) -> DataFrame:
     )
 
 
-def _oldest_and_newest(offered: DataFrame, asking: DataFrame) -> DataFrame:
-    """Each receipt with the longest open and the last issued of the invoices that have its clue.
-
-    In date order, the invoices issued by a receipt's day come before it, and the open spans that
-    have not ended by then after it. The earliest of those to begin has been open longest.
-    """
+def _newest(offered: DataFrame, asking: DataFrame) -> DataFrame:
+    """Each receipt with the last invoice that has its clue and was issued by its day."""
     swept = with_running(
         stack([offered, asking]),
         _CLUE,
         [F.asc_nulls_last("at"), F.asc_nulls_last("invoice.line_id")],
-        newest=nearest(F.when(F.col("issued"), F.col("invoice")), Over.BEFORE),
-        oldest=running_min(F.when(~F.col("issued"), F.col("invoice")), Over.AFTER),
+        newest=nearest(F.col("invoice"), Over.BEFORE),
     )
     return (
         swept.filter("receipt IS NOT NULL")
@@ -181,7 +176,8 @@ def _oldest_and_newest(offered: DataFrame, asking: DataFrame) -> DataFrame:
             "receipt",
             "at AS received_on",
             "clue",
-            "stack(2, 0, newest, 1, oldest) AS (longest_open, invoice)",
+            "0 AS longest_open",
+            "newest AS invoice",
         )
         .filter("invoice.since <= received_on")
         .select("*", "invoice.*")

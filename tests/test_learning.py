@@ -281,6 +281,25 @@ def test_the_middle_of_three_equal_invoices_can_be_proposed(spark, tmp_path):
     assert len(right) > 5 and all(right)
 
 
+@pytest.mark.parametrize("share, days_due", [(0.25, 20), (0.25, 200), (0.98, None)])
+def test_a_part_payment_without_a_number_finds_any_open_invoice(spark, tmp_path, share, days_due):
+    # An invoice every three days. A share of it is paid after 20 days, and the rest after 80.
+    line, lines, links = {"account_id": 1, "partner_id": 1}, [], []
+    for number in range(0, 540, 3):
+        issued, debit = date(2023, 1, 1) + timedelta(number), round(1000 * 1.07 ** (number % 53))
+        due = days_due and issued + timedelta(days_due)
+        invoice = {"id": number, "move_id": 1, "date": issued, "date_maturity": due, "debit": debit}
+        lines.append(line | invoice)
+        part = round(share * debit, 2)
+        for step, amount in enumerate([part, round(debit - part, 2)], 1):
+            receipt, paid = number + step, issued + timedelta(20 * step**2)
+            lines.append({**line, "id": receipt, "move_id": 2, "date": paid, "credit": amount})
+            links.append({"debit_move_id": number, "credit_move_id": receipt, "amount": amount})
+    data_dir = write_tables(tmp_path, **_PLAIN_BOOKS, move_lines=lines, reconciliations=links)
+    right = checked_proposals(spark, data_dir)
+    assert len(right) > 100 and all(right)
+
+
 def test_planted_anomalies_stand_out_for_the_right_reason(spark, samples, tmp_path):
     tables = read_tables(samples / "sf0.01")
     entered = datetime(2024, 3, 5, 10, tzinfo=UTC)
