@@ -1,65 +1,101 @@
 """Templates of wording, compiled into automata over words.
 
 In the markup, ``[...]`` is optional, ``(...|...)`` offers wordings, and ``<holder:8>`` may be
-replaced by one to eight words of any kind. Regions nest. All other words are mandatory and must
-match exactly, though case, spacing and ASCII punctuation never count.
+replaced by one to eight words of any kind. ``<holder:8+>`` also takes any larger number of words of
+one paragraph, up to the first place where the rest of the template matches. Regions nest. All other
+words are mandatory and must match exactly, though case, spacing and ASCII punctuation never count.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from collections.abc import Container, Iterable, Iterator, Sequence
 
 _FOLDING = bytes(
     ord(chr(byte).lower()) if chr(byte).isalnum() else ord(" ") for byte in range(128)
 ) + bytes(range(128, 256))
-_MARKUP = re.compile(r"<[^<>:]*:(?P<most>\d+)>|[][()|]|[^][()|<]+|<")
+_MARKUP = re.compile(r"<[^<>:]*:(?P<most>\d+)(?P<more>\+)?>|[][()|]|[^][()|<]+|<")
 _CLOSING = {"[": "]", "(": ")"}
 _ANY_WORD = b"*"
 _NO_WORD = b""
 
+# For each set of states, where the runs that are now in it started.
+_Runs = dict[frozenset[int], list[int]]
+
 
 def words_of(text: bytes) -> list[bytes]:
     """The runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case."""
     return text.translate(_FOLDING).split()
 
 
+def paragraph_starts(text: bytes) -> set[int]:
+    """The places of the words that follow a line without any, such as an empty comment line."""
+    starts, n_words = set(), 0
+    for words in map(words_of, text.splitlines()):
+        if not words:
+            starts.add(n_words)
+        n_words += len(words)
+    return starts
+
+
 class WordAutomaton:
-    """Accepts the sequences of words that a template allows. It has no loops, so runs are short."""
+    """Accepts the sequences of words that a template allows."""
 
     def __init__(self, markup: str) -> None:
         self._edges: dict[tuple[int, bytes], set[int]] = defaultdict(set)
         self._n_states = 1
+        self._loops: set[int] = set()
         self._final, self._mandatory = self._compile(_MARKUP.finditer(markup), 0, None)
         self._initial = self._closure([0])
         self._openers = {word for state, word in self._edges if state in self._initial}
         if self._final in self._initial or _ANY_WORD in self._openers:
             raise ValueError(f"a template must begin with fixed wording: {markup!r}")
         self.vocabulary = set().union(*self._mandatory)
+        self.heeds_paragraphs = bool(self._loops)
 
     def may_accept(self, present: set[bytes]) -> bool:
         """Whether a text with these words of the vocabulary has all that some wording needs."""
         return any(map(present.issuperset, self._mandatory))
 
-    def find(self, words: Sequence[bytes]) -> Iterator[tuple[int, int]]:
-        """Start and length of the longest match at each place where one starts."""
-        for start in [at for at, word in enumerate(words) if word in self._openers]:
-            states, longest = self._initial, 0
-            for at in count(start):
-                if self._final in states:
-                    longest = at - start
-                if not states or at == len(words):
-                    break
-                states = self._closure(
-                    target
-                    for state in states
-                    for label in (words[at], _ANY_WORD)
-                    for target in self._edges.get((state, label), ())
-                )
-            if longest:
-                yield start, longest
+    def find(
+        self, words: Sequence[bytes], paragraphs: Container[int] = ()
+    ) -> Iterator[tuple[int, int]]:
+        """Start and length of the longest match at each place where one starts.
+
+        ``paragraphs`` has the places where these start. Runs that reach the same states go on as
+        one, so the time is linear even if a long paragraph opens a template again and again.
+        """
+        ends: dict[int, int] = {}
+        at = 0
+        for first in [at for at, word in enumerate(words) if word in self._openers]:
+            at, runs = max(at, first), {}
+            while at < len(words) and (runs or at == first):
+                if words[at] in self._openers:
+                    runs[self._initial] = [at]
+                runs = self._advance(runs, words[at], at in paragraphs)
+                at += 1
+                for states, starts in runs.items():
+                    if self._final in states:
+                        ends.update(dict.fromkeys(starts, at))
+        return ((start, end - start) for start, end in sorted(ends.items()))
+
+    def _advance(self, runs: _Runs, word: bytes, opens_paragraph: bool) -> _Runs:
+        advanced: _Runs = {}
+        for states, starts in runs.items():
+            reached = self._closure(
+                target
+                for state in (states - self._loops if opens_paragraph else states)
+                for label in (word, _ANY_WORD)
+                for target in self._edges.get((state, label), ())
+            )
+            if self._final in reached:
+                reached -= self._loops
+            if reached in advanced:
+                advanced[reached] += starts
+            elif reached:
+                advanced[reached] = starts
+        return advanced
 
     def _compile(
         self, parts: Iterator[re.Match], entry: int, closing: str | None
@@ -81,6 +117,8 @@ class WordAutomaton:
                 chain = ends[-1:]
                 for _ in range(int(part["most"])):
                     chain.append(self._follow(chain[-1:], _ANY_WORD))
+                if part["more"]:
+                    chain.append(self._loop(chain[0]))
                 ends[-1] = self._follow(chain[1:], _NO_WORD)
             else:
                 for word in words_of(part[0].encode()):
@@ -101,10 +139,18 @@ class WordAutomaton:
         self._n_states += 1
         return self._n_states - 1
 
-    def _closure(self, states: Iterable[int]) -> set[int]:
+    def _loop(self, entry: int) -> int:
+        """A new state that one or more words of the current paragraph lead to from ``entry``."""
+        before = self._follow([entry], _NO_WORD)
+        within = self._follow([before], _ANY_WORD)
+        self._edges[within, _ANY_WORD].add(within)
+        self._loops |= {before, within}
+        return within
+
+    def _closure(self, states: Iterable[int]) -> frozenset[int]:
         reached, waiting = set(), list(states)
         while waiting:
             if (state := waiting.pop()) not in reached:
                 reached.add(state)
                 waiting.extend(self._edges.get((state, _NO_WORD), ()))
-        return reached
+        return frozenset(reached)

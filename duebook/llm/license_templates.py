@@ -38,15 +38,15 @@ def _creative_commons(short: str, spelled_out: str) -> str:
 LICENSE_TEMPLATES = {
     **BASE_PHRASES,
     "mit": f"""{_UNDER} MIT {_LICENSE} | {_TAG} MIT
-        | Permission is hereby granted, free of charge, to any person obtaining a copy of <work:12>
-        to deal in the <name:2> without restriction, including [without limitation] the rights to
+        | Permission is hereby granted, free of charge, to any person obtaining a copy of <work:12+>
+        to deal in the <name:2+> without restriction, including [without limitation] the rights to
         use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the""",
     "apache-2.0": f"""{_UNDER} Apache ([Software] {_LICENSE} ([Version] 2.0|v2 [0])
         | 2.0 [{_LICENSE}]) | {_TAG} Apache-2.0 | Apache License Version 2.0, January 2004""",
     "bsd-2-clause": f"""({_UNDER}|{_TAG}) BSD 2-Clause
         | {_BSD_CONDITIONS} THIS SOFTWARE IS PROVIDED""",
     "bsd-3-clause": f"""({_UNDER}|{_TAG}) BSD 3-Clause
-        | {_BSD_CONDITIONS} [<number:1>] Neither the name of <holder:12> nor the names of [its]
+        | {_BSD_CONDITIONS} [<number:1>] Neither the name of <holder:12+> nor the names of [its]
         contributors may be used to endorse or promote products derived from this software without
         specific prior written permission""",
     "isc": f"""{_UNDER} ISC {_LICENSE} | {_TAG} ISC
@@ -67,6 +67,6 @@ LICENSE_TEMPLATES = {
     "cc-by-nc-sa": _creative_commons("NC-SA", "NonCommercial (ShareAlike|Share Alike)"),
     "cc-by-nc-nd": _creative_commons("NC-ND", "NonCommercial (NoDerivatives|NoDerivs)"),
     "cc0": f"CC0 1.0 [Universal] | {_UNDER} (CC0|Creative Commons Zero)",
-    "unlicense": "This is free and unencumbered <work:3> released into the public domain",
-    "copyright-notice": "(Copyright|©) <years and holder:12> All rights reserved",
+    "unlicense": "This is free and unencumbered <work:3+> released into the public domain",
+    "copyright-notice": "(Copyright|©) <years and holder:12+> All rights reserved",
 }

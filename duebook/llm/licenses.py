@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.automata import WordAutomaton, words_of
+from duebook.llm.automata import WordAutomaton, paragraph_starts, words_of
 from duebook.llm.columns import with_fields
 from duebook.llm.license_templates import LICENSE_TEMPLATES
 from duebook.llm.texts import per_text, record
@@ -32,13 +32,16 @@ def scan_licenses(
 
     def scan(texts: pa.Array) -> pa.StructArray:
         counts, matches = [], []
-        for words in map(words_of, texts.cast(pa.large_binary()).to_pylist()):
+        for content in texts.cast(pa.large_binary()).to_pylist():
+            words = words_of(content)
             present = vocabulary.intersection(words)
             found = (
                 (*span, label)
                 for label, automaton in automata.items()
                 if automaton.may_accept(present)
-                for span in automaton.find(words)
+                for span in automaton.find(
+                    words, paragraph_starts(content) if automaton.heeds_paragraphs else ()
+                )
             )
             counts.append(len(words))
             matches.append(sorted(found))

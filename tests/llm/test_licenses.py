@@ -58,6 +58,29 @@ def test_mandatory_wording_must_match_and_the_rest_may_vary(spark):
     assert all(0 <= row.score <= 1 and (row.score > 0) == bool(row.labels) for row in rows)
 
 
+def test_a_replaceable_region_runs_as_far_as_its_paragraph(spark):
+    years = ", ".join(map(str, range(1982, 2020)))
+    holders = ",\n * ".join(f"Nobody {n} Ltd" for n in range(500))
+    notice = ["copyright-notice", "reserved"]
+    cases = {
+        f"Copyright (c) {years} The Regents of Nowhere. All rights reserved.": notice,
+        f" * Copyright 2020 {holders}.\n *\n * All rights reserved.": notice,
+        "Copyright 2020\n\nNobody Ltd. All rights reserved.": notice,
+        f"Copyright is a law.\r\n\r\n{years}. All rights reserved.": ["reserved"],
+        f"# Copyright\n#\n# {years}. All rights reserved.": ["reserved"],
+        GRANT.replace("documentation", f"documentation of {years}"): ["mit"],
+        GRANT.replace("Software", "Big Open Data Set"): ["mit"],
+    }
+    rows = scan_licenses(documents(spark, cases)).collect()
+    assert {row.text: row.labels for row in rows} == cases
+
+
+def test_long_regions_end_at_the_next_mandatory_wording_however_many_are_open():
+    words = [b"a"] * 20_000 + b"x b x x x b".split()
+    found = dict(WordAutomaton("a <x:2+> b").find(words))
+    assert found == {start: 20_002 - start for start in range(20_000)}
+
+
 def test_base_phrases_equal_those_of_the_sql(spark, samples, tmp_path):
     texts = pq.read_table(samples / "sf0.01/documents.parquet")["text"].to_pylist() + ODD_TEXTS
     texts += ["CC_BY cc cc-by\nALL\trights, reserved", "cc byé ccby cc by", "all rights"]
