@@ -34,6 +34,11 @@ _PROPERTY_WORDS = "timeout|ttl|lifetime|expiry|length|size|limit|name|header|typ
 
 _TOKEN = r"[\w+/-]"
 _KEY_ARMOUR = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# Up to the next armour line, however far. Never backtracking or passing one keeps the scan linear.
+_KEY_BODY = "(?:[^-]++|-(?!----(?:BEGIN|END) ))*+"
+# A key that lacks its last line: headers and base64, whose lines may be indented or escaped.
+_KEY_HEADER = r"(?:Version|Comment|Hash|Charset|Proc-Type|DEK-Info): [^\r\n\\]*+"
+_UNENDED_KEY_BODY = rf"(?:[\w+/=]++|\\/|(?:[\r\n]|\\++[rn])[ \t]*+(?:{_KEY_HEADER})?)*+"
 _ASSIGNMENT = r"""[=:]>?[ \t]{0,12}["']?"""
 # A URL, or a credential's name with its value, is no candidate as a whole: the secret lies inside.
 _HOLDS_CANDIDATE = rf"[\w.+-]++(?:(?::\w++)?://|(?<=(?i:{_CREDENTIAL_WORDS}))[=:])"
@@ -41,7 +46,7 @@ _HOLDS_CANDIDATE = rf"[\w.+-]++(?:(?::\w++)?://|(?<=(?i:{_CREDENTIAL_WORDS}))[=:
 # something, and a long token that is no ordinary word.
 _CANDIDATE = "|".join(
     (
-        rf"-----BEGIN {_KEY_ARMOUR}(?:(?s:.{{0,16384}}?)-----END {_KEY_ARMOUR}|[\w+/=\r\n]*+)",
+        rf"-----BEGIN {_KEY_ARMOUR}(?:{_KEY_BODY}-----END {_KEY_ARMOUR}|{_UNENDED_KEY_BODY})",
         r"""(?<=:)[^\s"':/@]{6,}+(?=@[\w-]++[.:/])""",
         rf"(?<!\w)(?<={_ASSIGNMENT})(?!{_HOLDS_CANDIDATE})"
         r"""[^\s"'=:>,;/][^\s"',;&]{5,}(?<![.)\]])""",

@@ -96,6 +96,22 @@ def test_secrets_are_found_behind_long_names_and_inside_other_values(spark, fore
     assert redacted == [place.format(REDACTION) for place, _ in cases] + harmless
 
 
+@pytest.mark.parametrize("n_lines", [470, 16_000])
+def test_a_private_key_of_any_length_is_one_finding(spark, forest, n_lines):
+    # Made-up keys of 30 KB and 1 MB: random characters between real armour lines.
+    armour = "PGP PRIVATE KEY BLOCK-----"
+    body = [made_up(n, 64, f"{MIXED}+/") for n in range(n_lines)]
+    lines = [f"-----BEGIN {armour}", "Version: GnuPG v2.0-beta", "", *body, f"-----END {armour}"]
+    cases = {}
+    for line_break in ("\n", "\r\n", "\n    ", "\\n"):
+        key, unended = line_break.join(lines), line_break.join(lines[:-1])
+        cases[f'"{key}" and "{key}"'] = f'"{REDACTION}" and "{REDACTION}"'
+        cases[f'"{unended}" or "{key}"'] = f'"{REDACTION}" or "{REDACTION}"'
+    rows = scan_secrets(documents(spark, list(cases)), forest).orderBy("doc_id").collect()
+    assert [[found.kind for found in row.findings] for row in rows] == [["private_key"] * 2] * 8
+    assert [row.redacted[:100] for row in rows] == list(cases.values())
+
+
 def test_the_sample_loses_its_credentials_and_nothing_else(spark, samples, forest):
     planted = r'AKIA[A-Z0-9]{16}|(?<=password=)[0-9a-f]+|(?<=token = ")[0-9a-f]+'
     docs = jobs.read_table(spark, str(samples / "sf0.01"), "documents")
