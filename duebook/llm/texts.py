@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -41,6 +42,17 @@ def per_text(
     return over_texts(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
+def words_sha256(text: Column) -> Column:
+    """The SHA-256, in hexadecimal, of a text's words joined by single spaces."""
+
+    def digests(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+        spaced = pc.binary_join(words, " ").cast(pa.binary()).to_pylist()
+        return pa.array([hashlib.sha256(line).hexdigest() for line in spaced], pa.string())
+
+    return per_text(digests, "string", text)
+
+
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive runs of items, each of which exceeds ``budget`` by its last item at most."""
     run = (np.cumsum(sizes, dtype=np.int64) - sizes) // budget
