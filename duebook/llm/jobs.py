@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm import ngram_quality, rule_ensemble
 from duebook.llm.chat import digest_chats, format_chats
+from duebook.llm.collocations import mine_collocations
 from duebook.llm.examples import is_held_out, labelled_texts
 from duebook.llm.html_extraction import extract_main_text
 from duebook.llm.license_templates import BASE_PHRASES
@@ -18,9 +19,12 @@ from duebook.llm.licenses import scan_licenses
 from duebook.llm.mixing import mix_sources
 from duebook.llm.neighbours import nearest_neighbours
 from duebook.llm.packing import pack
+from duebook.llm.repair import repair_conversations, summarize_repairs
 from duebook.llm.secret_examples import starter_findings
 from duebook.llm.secret_scan import fit_secret_forest, scan_secrets
 from duebook.llm.simhash import near_duplicate_groups
+from duebook.llm.substrings import remove_repeats
+from duebook.llm.texts import words_sha256
 from duebook.llm.tokens import token_pieces
 
 SEQUENCE_TOKENS = 4096
@@ -144,6 +148,23 @@ def source_mix(
     return mix_sources(read_table(spark, data_dir, "documents"), weights)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeated passages, and a digest of the others."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
+    digest = words_sha256(F.col("kept_text")).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's two thousand firmest phrases."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each conversation, and the cheapest edits that mend it."""
+    return summarize_repairs(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
 def _quality_examples(spark: SparkSession, data_dir: str, max_examples: int) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return labelled_texts(docs, labels, "quality", max_examples)
