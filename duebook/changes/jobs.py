@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.changes.merge import LineStore
-from duebook.changes.summary import StoredSummary
+from duebook.changes.summary import SUMMARY_TABLES, StoredSummary
 from duebook.changes.versions import residual_periods
 from duebook.period import BUCKET_WIDTH, CLOSE_DATE
 from duebook.session import output_folder
 from duebook.sources.books import Books
+from duebook.sources.files import listing_digest
 from duebook.sources.tables import publish
 
 
@@ -30,12 +31,19 @@ def incremental_summary_refresh(
     out_dir: str | None = None,
     width: int = BUCKET_WIDTH,
     as_of: date = CLOSE_DATE,
+    continues: bool = False,
 ) -> DataFrame:
-    """Update the extract's stored summary from the feed, and tell which partners moved."""
+    """Update the extract's stored summary from the feed, and tell which partners moved.
+
+    An extract is recognised by its files. New files are read once to see whether they are the last
+    extract after its feed, unless ``continues`` says that they are.
+    """
     books = Books.from_folder(spark, data_dir)
     path = f"{output_folder(spark, out_dir)}/refreshed_summary/{as_of}-width-{width}"
     summary = StoredSummary(books, path, width, as_of)
-    return summary.movements(summary.bring_up_to_date(books.table("line_changes")))
+    extract_id = listing_digest(spark, [f"{data_dir}/{name}.parquet" for name in SUMMARY_TABLES])
+    version = summary.bring_up_to_date(books.table("line_changes"), extract_id, continues)
+    return summary.movements(version)
 
 
 def residual_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

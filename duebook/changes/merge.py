@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.frames import holding
 from duebook.sources.schemas import LINE_VALUES, TABLES
-from duebook.sources.tables import KeyedTable
+from duebook.sources.tables import KeyedTable, StoredTable
 
 STORED_LINE = ["ledger", "id"]
 
@@ -34,40 +33,30 @@ def with_changes(lines: DataFrame, latest: DataFrame) -> DataFrame:
     return kept.unionByName(latest.filter("NOT deleted").select(*lines.columns))
 
 
-def not_yet_applied(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """Those :func:`latest_changes` that are newer than the ``change_id`` stored for their line."""
-    applied = stored.filter("change_id IS NOT NULL").select(
-        *STORED_LINE, F.col("change_id").alias("applied_id")
-    )
-    return (
-        latest.join(applied, STORED_LINE, "left")
-        .filter("applied_id IS NULL OR applied_id < change_id")
-        .drop("applied_id")
-    )
-
-
 class LineStore:
     """A stored copy of the journal lines into which changes are merged.
 
-    A merge writes only the lines that it changes. Each remembers its last change, and a deleted
-    line stays as a marker, so that an older change which arrives late cannot bring it back.
+    A merge writes only the lines that it changes, beside the extract, and reads nothing. The one
+    with the highest ``change_id`` counts, even if it is deleted, so an older change that arrives
+    late has no effect.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{_LINES.ddl}, change_id bigint, deleted boolean"
-        self._table = KeyedTable(spark, path, schema, STORED_LINE, cluster_by=STORED_LINE)
+        self._extract = StoredTable(spark, f"{path}/extract", _LINES.ddl)
+        changed = f"{_LINES.ddl}, change_id bigint, deleted boolean"
+        self._changed = KeyedTable(
+            spark, f"{path}/changed", changed, STORED_LINE, newest_by="change_id"
+        )
 
     def start_from(self, lines: DataFrame) -> None:
         """Copy an extract in, unless the store already holds one."""
-        if not self._table.exists():
-            self._table.replace(lines.selectExpr("*", "bigint(NULL) change_id", "false deleted"))
+        if not self._extract.exists():
+            self._extract.replace(lines)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes, all at once or not at all."""
-        with holding() as hold:
-            latest = hold(latest_changes(changes))
-            self._table.upsert(not_yet_applied(latest, self._table.lookup(latest)))
+        self._changed.upsert(latest_changes(changes))
 
     def lines(self) -> DataFrame:
         """The lines as they stand, in the form of ``move_lines``."""
-        return self._table.read().filter("NOT deleted").select(*_LINES.columns)
+        return with_changes(self._extract.read(), self._changed.read()).select(*_LINES.columns)

@@ -1,4 +1,9 @@
-"""A stored receivable summary that is corrected, not recomputed, when lines change."""
+"""A stored receivable summary that is corrected, not recomputed, when lines change.
+
+A correction is right only for the books that the summary stands for. These are known by a digest,
+the sum of their rows' hashes. An extract is hashed once, when its id is first seen; a feed moves
+the digest by the hashes of just the lines that it changes.
+"""
 
 from __future__ import annotations
 
@@ -8,101 +13,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.changes.merge import STORED_LINE, latest_changes, with_changes
-from duebook.functions.buckets import AMOUNTS, aged, bucket_totals
+from duebook.functions.buckets import AMOUNTS, aged, amount_totals, bucket_totals
 from duebook.functions.money import TOTAL
 from duebook.functions.text import display_name
-from duebook.operators.frames import holding, stack
+from duebook.operators.frames import Hold, holding, stack
 from duebook.plans.items import aging_items, of_companies
 from duebook.plans.rules import RECEIVABLE_BASIC
 from duebook.reports.aging import SUMMARY_COLUMNS
 from duebook.sources.books import PARTNER, Books
-from duebook.sources.tables import KeyedTable, TotalsTable
+from duebook.sources.tables import KeyedTable
+
+SUMMARY_TABLES = ("move_lines", "moves", "accounts", "reconciliations", "partners")
 
-# Besides the lines, the summary depends on these tables. It does not read these columns of a line.
-_OTHER_TABLES = ("moves", "accounts", "reconciliations", "partners")
+# The summary does not read these columns of a line.
 _UNREAD = {"ref": "string", "created_at": "timestamp"}
+_SCHEMA = ", ".join(
+    ["ledger string", "partner_id bigint", "partner_name string", "items bigint"]
+    + [f"{name} {TOTAL.simpleString()}" for name in AMOUNTS]
+)
 
 
-class StoredSummary:
-    """The receivable summary for one width and report date, kept in a table.
+def partner_sums(items: DataFrame, width: int, as_of: date) -> DataFrame:
+    """Per partner, the buckets of rows that each stand for some ``items``, or take them back."""
+    counted = F.sum("items").alias("items")
+    return aged(items, as_of, width).groupBy(*PARTNER).agg(counted, *bucket_totals())
+
 
-    Every update has a ``version``. Repeating one takes the place of its earlier attempt instead of
-    counting twice.
-    """
+def with_company_names(sums: DataFrame, books: Books) -> DataFrame:
+    """The rows of the partners that the summary shows, with ``partner_name``."""
+    return of_companies(sums, books).withColumn("partner_name", display_name("name")).drop("name")
+
+
+class StoredSummary:
+    """The receivable summary for one width and report date, kept in a table."""
 
     def __init__(self, books: Books, path: str, width: int, as_of: date):
         self._books, self._width, self._as_of = books, width, as_of
-        self._table = TotalsTable(
-            books.spark,
-            path,
-            keys={"ledger": "string", "partner_id": "bigint"},
-            labels={"partner_name": "string"},
-            sums={"items": "bigint", **dict.fromkeys(AMOUNTS, TOTAL.simpleString())},
-            empty_when="items = 0",
+        self._table = KeyedTable(books.spark, path, _SCHEMA, PARTNER, shown_if="items > 0")
+        self._extracts = KeyedTable(
+            books.spark, f"{path}/extracts", "extract_id string, digest string", ["extract_id"]
         )
-        # For each refresh, digests of the books before and after its changes.
-        digests = "version int, before string, after string"
+        digests = "version int, before string, feed string, after string"
         self._refreshes = KeyedTable(books.spark, f"{path}/refreshes", digests, ["version"])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The summary as it stands, or stood before a version."""
         return self._table.read(before).select("ledger", *SUMMARY_COLUMNS)
 
-    def bring_up_to_date(self, changes: DataFrame) -> int:
+    def bring_up_to_date(self, changes: DataFrame, extract_id: str, continues: bool = False) -> int:
         """Apply ``changes`` to the books' summary, and return the version that this gives.
 
-        If the stored summary is that of these very books, it is corrected; if it is not, it is
-        first computed anew. A refresh that has been done before changes nothing and returns the
-        version that it made then, so running an old day again does not turn the table back.
-        """
-        lines = self._books.table("move_lines")
-        before, after = self._digests(lines, changes)
-        version, done = self._table.version(), self._refreshes.read()
-        is_same = (F.col("before") == before) & (F.col("after") == after)
-        repeated, standing = done.agg(
-            F.max(F.when(is_same, F.col("version"))),
-            F.max(F.when(F.col("version") == F.lit(version), F.col("after"))),
-        ).first()
-        # Nothing is on record as standing after a refresh that was stopped midway.
-        if standing and repeated is not None and (repeated == version or standing != before):
-            return repeated
-        if standing != before:
-            everything = self._per_partner(aging_items(self._books, [RECEIVABLE_BASIC]))
-            version = self._table.replace(everything.select(*self._table.columns))
-        self.refresh(lines, changes, version + 1)
-        record = {"version": version + 1, "before": before, "after": after}
-        self._refreshes.upsert(
-            self._books.spark.sql("SELECT :version version, :before before, :after after", record)
-        )
-        return version + 1
-
-    def exchange_items(self, added: DataFrame, removed: DataFrame, version: int) -> None:
-        """Count some items in and others out. Only partners whose figures move are written."""
-        self._table.add(self._per_partner(added, removed), version)
+        ``extract_id`` must differ whenever the books do. With ``continues``, the caller vouches
+        that books with a new id are the last ones after their changes, and they are not hashed.
 
-    def refresh(self, lines: DataFrame, changes: DataFrame, version: int) -> None:
-        """Apply changes to the ``lines`` on which the summary stood before ``version``.
-
-        A change can alter the items of its own line, and of any payment reconciled against that
-        line. Those lines are cut out with all their reconciliations and itemised before and after.
-        Lines that come along only as counterparts give the same items both times and cancel out.
-        For a small batch of changes, the large tables are only scanned, not shuffled.
+        If the stored summary is that of these very books, or was before its last refresh, it is
+        corrected; if not, it is first computed anew. A refresh that has been done before changes
+        nothing and returns the version that it made then, so running an old day again does not
+        turn the table back.
         """
+        done = self._refreshes.read()
+        # There is no such record after a refresh that was stopped midway.
+        last = done.filter(F.col("version") == F.lit(self._table.version())).first()
+        before = self._extract_digest(extract_id, last.after if last and continues else None)
         with holding() as hold:
             latest = hold(latest_changes(_as_read(changes)))
-            changed = latest.select(*STORED_LINE)
-            links = self._books.table("reconciliations")
-            exposed = _ends(_linked(links, "debit_move_id", changed), "credit_move_id")
-            touched = hold(stack([changed, exposed]).distinct())
-            links = hold(_linked(links, "credit_move_id", touched))
-            needed = stack([touched, _ends(links, "debit_move_id")]).distinct()
-            before = hold(_as_read(lines).join(needed, STORED_LINE, "left_semi"))
-
-            def items(excerpt: DataFrame) -> DataFrame:
-                books = self._books.replacing(move_lines=excerpt, reconciliations=links)
-                return aging_items(books, [RECEIVABLE_BASIC])
-
-            self.exchange_items(items(with_changes(before, latest)), items(before), version)
+            feed = str(_digest(latest))
+            same = done.filter((F.col("before") == before) & (F.col("feed") == feed))
+            (repeated,) = same.agg(F.max("version")).first()
+            is_at_hand = last and before in (last.before, last.after)
+            if last and repeated is not None and (repeated == last.version or not is_at_hand):
+                return repeated
+            if not is_at_hand:
+                everything = self._sums(_items(self._books, 1))
+                self._table.replace(everything.select(*self._table.columns))
+            elif before != last.after:
+                self._table.replace(self._table.read(before=last.version))
+            after = str(int(before) + self._refresh(latest, hold))
+        version = self._table.version()
+        self._record(self._refreshes, version, before, feed, after)
+        return version
 
     def movements(self, version: int) -> DataFrame:
         """Every partner before or after a version, with its ``status``, figures and old balance."""
@@ -118,36 +107,66 @@ class StoredSummary:
             *PARTNER, status.alias("status"), "new.*", F.col("old.balance").alias("old_balance")
         )
 
-    def _per_partner(self, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        signed = [added.selectExpr(*PARTNER, "date", "balance", "1 AS items")]
-        if removed is not None:
-            signed.append(
-                removed.selectExpr(*PARTNER, "date", "-balance AS balance", "-1 AS items")
-            )
-        movements = (
-            aged(stack(signed), self._as_of, self._width)
-            .groupBy(*PARTNER)
-            .agg(F.sum("items").alias("items"), *bucket_totals())
-            .filter(" OR ".join(f"{name} != 0" for name in ("items", *AMOUNTS)))
+    def _refresh(self, latest: DataFrame, hold: Hold) -> int:
+        """Correct the partners that the changes move, and return how they move the books' digest.
+
+        A change can alter the items of its own line, and of any payment reconciled against that
+        line. Those lines are cut out with all their reconciliations and itemised before and after.
+        Lines that come along only as counterparts give the same items both times and cancel out.
+        For a small batch of changes, the large tables are only scanned, not shuffled.
+        """
+        changed = latest.select(*STORED_LINE)
+        links = self._books.table("reconciliations")
+        exposed = _ends(_linked(links, "debit_move_id", changed), "credit_move_id")
+        touched = hold(stack([changed, exposed]).distinct())
+        links = hold(_linked(links, "credit_move_id", touched))
+        needed = stack([touched, _ends(links, "debit_move_id")]).distinct()
+        old = hold(_as_read(self._books.table("move_lines")).join(needed, STORED_LINE, "left_semi"))
+        new = with_changes(old, latest)
+        exchanged = stack(
+            _items(self._books.replacing(move_lines=excerpt, reconciliations=links), sign)
+            for excerpt, sign in ((new, 1), (old, -1))
+        )
+        has_moved = " OR ".join(f"{name} != 0" for name in ("items", *AMOUNTS))
+        moved = hold(self._sums(exchanged).filter(has_moved))
+        self._table.upsert(
+            stack([moved, self._table.read().join(moved, PARTNER, "left_semi")])
+            .groupBy(*PARTNER, "partner_name")
+            .agg(F.sum("items").alias("items"), *amount_totals())
         )
-        return of_companies(movements, self._books).withColumn("partner_name", display_name("name"))
-
-    def _digests(self, lines: DataFrame, changes: DataFrame) -> tuple[str, str]:
-        """Sums of the hashes of all rows that the summary reads, before and after the changes."""
-
-        def hashed(rows: DataFrame, *states: str) -> DataFrame:
-            # The hash skips nulls, so where they stand is hashed too.
-            columns = sorted(rows.columns)
-            value = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)")
-            return rows.select(*map(value.alias, states))
-
-        parts = [
-            hashed(lines.drop(*_UNREAD), "before"),
-            hashed(with_changes(lines.drop(*_UNREAD), latest_changes(_as_read(changes))), "after"),
-            *(hashed(self._books.table(name), "before", "after") for name in _OTHER_TABLES),
-        ]
-        before, after = stack(parts).agg(F.sum("before"), F.sum("after")).first()
-        return str(before), str(after)
+        return _digest(new) - _digest(old)
+
+    def _sums(self, items: DataFrame) -> DataFrame:
+        return with_company_names(partner_sums(items, self._width, self._as_of), self._books)
+
+    def _extract_digest(self, extract_id: str, vouched_for: str | None) -> str:
+        if known := self._extracts.read().filter(F.col("extract_id") == extract_id).first():
+            return known.digest
+        lines, *others = map(self._books.table, SUMMARY_TABLES)
+        digest = vouched_for or str(_digest(_as_read(lines), *others))
+        self._record(self._extracts, extract_id, digest)
+        return digest
+
+    def _record(self, table: KeyedTable, *values: object) -> None:
+        row = self._books.spark.range(1, numPartitions=1).select(*map(F.lit, values))
+        table.upsert(row.toDF(*table.columns))
+
+
+def _items(books: Books, sign: int) -> DataFrame:
+    balance = F.col("balance") if sign > 0 else -F.col("balance")
+    return aging_items(books, [RECEIVABLE_BASIC]).select(
+        *PARTNER, "date", balance.alias("balance"), F.lit(sign).alias("items")
+    )
+
+
+def _digest(*tables: DataFrame) -> int:
+    def hashed(rows: DataFrame) -> DataFrame:
+        # The hash skips nulls, so where they stand is hashed too.
+        columns = sorted(rows.columns)
+        value = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)")
+        return rows.select(value.alias("hash"))
+
+    return int(stack(map(hashed, tables)).agg(F.sum("hash")).first()[0] or 0)
 
 
 def _as_read(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -40,10 +41,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes of all files at or under an existing path."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and the folders above it, unless it is there."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    file_system.createNewFile(location)
+
+
+def listing_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of the files under the paths. None is opened."""
+    listed = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    hashes = "CAST(xxhash64(path, length, modificationTime) AS DECIMAL(38, 0))"
+    return str(listed.selectExpr(f"sum({hashes})").first()[0])
 
 
 def scratch_path(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -8,55 +8,32 @@ writer at a time.
 
 from __future__ import annotations
 
-import operator
 import re
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.operators.frames import empty, holding, stack
+from duebook.operators.frames import empty, stack
 from duebook.sources import files
 
-_WRITE_NAME = re.compile(r"v(\d+)-(\d+)-(full|delta|merged)")
-_REMOVED = "_removed"
-_VERSION = "_version"
-# A table is copied anew once its deltas have this share of its size.
-_REWRITE_FROM = 0.25
-# A lookup tells the scan so many ranges at most, each of ids that differ in so many low bits only.
-_MAX_RANGES = 64
-_RANGE_BITS = (16, 24, 63)
+_WRITE_NAME = re.compile(r"v(\d+)-(full|delta)")
 
 
 class _Write(NamedTuple):
     version: int
-    attempt: int
     kind: str
     path: str
 
 
-class StoredTable:
-    """A table with a declared schema that is replaced as a whole."""
+class Versions:
+    """The numbered subfolders of one output."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        file_format: str = "parquet",
-        write_options: Mapping[str, str] | None = None,
-        read_options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
-        self._format = file_format
-        self._write_options = write_options or {}
-        self._read_options = read_options or {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -69,234 +46,118 @@ class StoredTable:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return live[0].path
 
-    def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self._load(self.current_folder(), self.schema)
-
     def version(self) -> int | None:
         """The number of the newest completed write, if there is one."""
         return max((write.version for write in self._live_writes()), default=None)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Make ``rows`` the table's whole content, and return the new version."""
-        return self._write(self._laid_out(rows), "full", None, partition_by)
+    def new_folder(self, kind: str = "full") -> str:
+        """Where the next write goes."""
+        version = max((write.version + 1 for write in self._writes()), default=0)
+        return f"{self.path}/v{version:08d}-{kind}"
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to clear."""
         live = self._live_writes()
         return [write.path for write in self._writes() if live and write < live[0]]
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _load(self, path: str, schema: str) -> DataFrame:
-        rows = self.spark.read.load(path, self._format, schema, **self._read_options)
-        # Partition columns come back last; put them where the schema declares them.
-        return rows.select(*StructType.fromDDL(schema).names)
-
     def _writes(self) -> list[_Write]:
-        matches = map(_WRITE_NAME.fullmatch, files.child_names(self.spark, self.path))
-        return sorted(
-            _Write(int(match[1]), int(match[2]), match[3], f"{self.path}/{match[0]}")
-            for match in matches
-            if match
-        )
+        names = filter(None, map(_WRITE_NAME.fullmatch, files.child_names(self.spark, self.path)))
+        return sorted(_Write(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names)
 
     def _live_writes(self, before: int | None = None) -> list[_Write]:
-        """The newest full write and the deltas after it; of each version, its last attempt.
-
-        A merged delta stands for all between the full write and itself.
-        """
+        """The newest complete full write, and the complete ones after it."""
         live: list[_Write] = []
         for write in reversed(self._writes()):
-            if before is not None and write.version >= before:
-                continue
-            if live and live[0].kind == "merged" and write.kind != "full":
-                continue
-            if files.exists(self.spark, f"{write.path}/_SUCCESS"):
+            is_early = before is None or write.version < before
+            if is_early and files.exists(self.spark, f"{write.path}/_SUCCESS"):
                 live.insert(0, write)
-                before = write.version
                 if write.kind == "full":
                     break
         return live
 
-    def _write(
-        self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()
-    ) -> int:
-        earlier = self._writes()
-        if version is None:
-            version = earlier[-1].version + 1 if earlier else 0
-        attempt = max(
-            (write.attempt + 1 for write in earlier if write.version == version), default=0
-        )
-        (
-            rows.write.format(self._format)
-            .options(**self._write_options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*partition_by)
-            .save(f"{self.path}/v{version:08d}-{attempt:02d}-{kind}")
-        )
-        return version
-
 
-class KeyedTable(StoredTable):
-    """A Parquet table whose rows are upserted and deleted by key. Key columns may hold nulls.
-
-    An upsert writes only the rows that it changes, and reading lays these over the last full copy.
-    After ``max_deltas`` upserts they are merged into one, and into a new full copy only if they
-    have grown to a good part of its size.
-
-    ``cluster_by`` names key columns without nulls, the last a whole number such as an id. Full
-    copies are then sorted by them, and a lookup skips all but the stretches that it touches.
-
-    A streaming job passes its batch number as ``version`` and reads ``before`` that version, so a
-    replayed batch starts from the same rows as its first attempt and takes that attempt's place.
-    """
+class StoredTable(Versions):
+    """A table with a declared schema that is replaced as a whole."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
-        keys: Sequence[str],
-        max_deltas: int = 16,
-        cluster_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        write_options: Mapping[str, str] | None = None,
+        read_options: Mapping[str, str] | None = None,
     ):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self._max_deltas = max_deltas
-        self._cluster_by = cluster_by
+        super().__init__(spark, path)
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
+        self._format = file_format
+        self._write_options = write_options or {}
+        self._read_options = read_options or {}
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or stood before a version. It is empty until first written."""
-        return self._merged(self._live_writes(before), lambda rows: rows)
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        return self._load(self.current_folder())
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows that agree with a row of ``wanted`` in the key columns that it has.
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` the table's whole content."""
+        self._save(rows, self.new_folder(), partition_by)
 
-        ``wanted`` is read several times, so it should be held.
-        """
-        live = self._live_writes(before)
-        nearby = self._ranges_of(wanted) if live and self._cluster_by else F.lit(True)
-        return self._merged(
-            live, lambda rows: self._join_on_keys(rows.filter(nearby), wanted, "left_semi")
-        )
+    def _load(self, folder: str) -> DataFrame:
+        rows = self.spark.read.load(folder, self._format, self.schema, **self._read_options)
+        # Partition columns come back last; put them where the schema declares them.
+        return rows.select(*self.columns)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither new readers nor a replay of the newest version need."""
-        live = self._live_writes()
-        needed = (self._live_writes(before=live[-1].version) or live) if live else []
-        older = (write for write in self._writes() if needed and write < needed[-1])
-        return [write.path for write in older if write not in needed]
-
-    def upsert(
-        self, rows: DataFrame, delete_where: Column | None = None, version: int | None = None
-    ) -> None:
-        """Set each row under its key, or delete the key where the condition holds."""
-        removed = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        if not self._live_writes(version):
-            first_rows = rows.filter(~removed).select(*self.columns)
-            self._write(self._laid_out(first_rows), "full", version)
-            return
-        version = self._write(rows.select(*self.columns, removed.alias(_REMOVED)), "delta", version)
-        base, *deltas = self._live_writes()
-        if len(deltas) < self._max_deltas:
-            return
-        grown = sum(files.size(self.spark, delta.path) for delta in deltas)
-        if grown >= _REWRITE_FROM * files.size(self.spark, base.path):
-            self._write(self._laid_out(self.read()), "full", version)
-        else:
-            self._write(self._laid_out(self._changes(deltas, lambda rows: rows)), "merged", version)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*self._cluster_by, *self.keys) if self._cluster_by else rows
-
-    def _ranges_of(self, wanted: DataFrame) -> Column:
-        """A test that all wanted keys pass, and that Parquet can hold against its statistics."""
-        *scope, number = self._cluster_by
-        for bits in _RANGE_BITS:
-            cells = wanted.groupBy(*scope, F.shiftright(number, bits))
-            ranges = cells.agg(F.min(number), F.max(number)).head(_MAX_RANGES + 1)
-            if len(ranges) <= _MAX_RANGES:
-                tests = (
-                    reduce(
-                        operator.and_,
-                        (F.col(name) == found[name] for name in scope),
-                        F.col(number).between(*found[-2:]),
-                    )
-                    for found in ranges
-                )
-                return reduce(operator.or_, tests, F.lit(False))
-        return F.lit(True)
-
-    def _merged(self, live: list[_Write], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        if not live:
-            return empty(self.spark, self.schema)
-        base, deltas = narrow(self._load(live[0].path, self.schema)), live[1:]
-        if not deltas:
-            return base
-        changes = self._changes(deltas, narrow)
-        untouched = self._join_on_keys(base, changes, "left_anti")
-        return untouched.unionByName(changes.filter(~F.col(_REMOVED)).select(*self.columns))
-
-    def _changes(self, deltas: list[_Write], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The newest change to each key, deletes included."""
-        schema = f"{self.schema}, {_REMOVED} boolean"
-        changes = narrow(
-            stack(
-                self._load(at.path, schema).withColumn(_VERSION, F.lit(at.version)) for at in deltas
-            )
+    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        (
+            rows.write.format(self._format)
+            .options(**self._write_options)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .partitionBy(*partition_by)
+            .save(folder)
         )
-        if len(deltas) > 1:
-            newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("newest")
-            changes = changes.groupBy(*self.keys).agg(newest).select("newest.*")
-        return changes.drop(_VERSION)
 
-    def _join_on_keys(self, rows: DataFrame, others: DataFrame, how: str, *keep: str) -> DataFrame:
-        keys = [key for key in self.keys if key in others.columns]
-        renamed = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys), *keep)
-        same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
-        return rows.join(renamed, same, how)
 
+class KeyedTable(StoredTable):
+    """Parquet batches, of which the newest row of each key counts if it meets ``shown_if``.
 
-class TotalsTable(KeyedTable):
-    """A keyed table of running sums. Columns are given as names with their types.
-
-    ``labels`` describe a key and take their latest value that is not null. A row is deleted once
-    the SQL condition ``empty_when`` holds for it.
+    Rows are as new as their batch, or as their column ``newest_by`` says. Writing a batch again
+    changes nothing. Once there are ``max_batches``, a snapshot replaces them before the next.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        keys: Mapping[str, str],
-        sums: Mapping[str, str],
-        labels: Mapping[str, str] | None = None,
-        empty_when: str = "false",
-        cluster_by: Sequence[str] = (),
+        schema: str,
+        keys: Sequence[str],
+        shown_if: str = "true",
+        newest_by: str = "_version",
+        max_batches: int = 32,
     ):
-        self._sums, self._labels, self._empty_when = sums, labels or {}, empty_when
-        columns = {**keys, **self._labels, **sums}
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        super().__init__(spark, path, schema, list(keys), cluster_by=cluster_by)
-
-    def plus(self, increments: DataFrame, version: int) -> DataFrame:
-        """Held ``increments``, one row per key, plus the sums stored before ``version``."""
-        stored = self.lookup(increments, version).select(
-            *self.keys, F.struct(*self._labels, *self._sums).alias("_stored")
-        )
-        updated = {name: F.coalesce(name, f"_stored.{name}") for name in self._labels} | {
-            name: F.expr(f"CAST({name} + coalesce(_stored.{name}, 0) AS {kind})")
-            for name, kind in self._sums.items()
-        }
-        both = self._join_on_keys(increments, stored, "left", "_stored")
-        return both.withColumns(updated).select(*self.columns)
+        super().__init__(spark, path, schema)
+        self._keys, self._shown_if, self._newest_by = keys, shown_if, newest_by
+        self._max_batches = max_batches
 
-    def add(self, increments: DataFrame, version: int) -> None:
-        """Add ``increments``, one row per key, to the stored sums."""
-        with holding() as hold:
-            self.upsert(self.plus(hold(increments), version), F.expr(self._empty_when), version)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or stood before a version. It is empty until first written."""
+        batches = [
+            self._load(write.path).withColumn("_version", F.lit(write.version))
+            for write in self._live_writes(before)
+        ]
+        rows = stack(batches) if batches else empty(self.spark, self.schema)
+        if len(batches) > 1:
+            values = F.struct(*(name for name in self.columns if name not in self._keys))
+            newest = F.max_by(values, self._newest_by).alias("newest")
+            rows = rows.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
+        return rows.filter(self._shown_if).select(*self.columns)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Set each of ``rows``, which have distinct keys."""
+        n_batches = len(self._live_writes())
+        if n_batches >= self._max_batches:
+            self.replace(self.read())
+        self._save(rows.select(*self.columns), self.new_folder("delta" if n_batches else "full"))
 
 
 def schema_of(rows: DataFrame) -> str:
@@ -309,3 +170,12 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     table = StoredTable(rows.sparkSession, path, schema_of(rows))
     table.replace(rows, partition_by)
     return table.read()
+
+
+def publish_together(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> str:
+    """Replace several tables at ``path`` in one step. Returns the folder of ``<name>.parquet``."""
+    folder = Versions(spark, path).new_folder()
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    files.touch(spark, f"{folder}/_SUCCESS")
+    return folder

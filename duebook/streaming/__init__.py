@@ -2,5 +2,5 @@
 
 A ledger may not lose a posting for being late, so no query here has a watermark: the results are
 the same for any order of arrival and any batch boundaries. State therefore grows with the books,
-and is kept on disk, in RocksDB or in stored tables.
+and Spark keeps it on disk, in RocksDB. Stored tables only receive the results.
 """

@@ -2,103 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import utc_day, utc_hour_start
-from duebook.functions.money import MONEY, TOTAL, total
-from duebook.operators.frames import Hold
+from duebook.functions.money import total
 from duebook.plans.balances import invoice_lines
 from duebook.plans.lines import posted_lines
 from duebook.sources.books import PARTNER, Books
-from duebook.sources.schemas import TABLES
-from duebook.sources.tables import KeyedTable, TotalsTable
-from duebook.streaming.runner import LiveResult, for_each_batch, start, store_aggregate
-
-_SUM = TOTAL.simpleString()
+from duebook.streaming.runner import LiveResult, relay_batches, relay_rows, store_aggregate
 
 
 def daily_postings(books: Books, folder: str, every: str | None = None) -> LiveResult:
     """Totals of the streamed lines per side and UTC day of entry."""
-    days = TotalsTable(
-        books.spark,
-        f"{folder}/table",
-        keys={"ledger": "string", "side": "string", "entry_day": "date"},
-        sums={"line_count": "bigint", "debit": _SUM, "credit": _SUM, "backdated_lines": "bigint"},
-    )
+    day = ["ledger", "side", "entry_day"]
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*day).agg(
+            F.sum("line_count").alias("line_count"),
+            total("debit").alias("debit"),
+            total("credit").alias("credit"),
+            F.sum("backdated_lines").alias("backdated_lines"),
+        )
 
-    def update(arrived: Books, batch: int, _: Hold) -> None:
-        entered = (
+    def entered(arrived: Books) -> DataFrame:
+        return per_day(
             posted_lines(arrived)
             .filter("created_at IS NOT NULL")
             .withColumn("entry_day", utc_day("created_at"))
-            .groupBy(*days.keys)
-            .agg(
-                F.count("*").alias("line_count"),
-                total("debit").alias("debit"),
-                total("credit").alias("credit"),
-                F.count_if(F.col("date") < F.col("entry_day")).alias("backdated_lines"),
-            )
+            .selectExpr("*", "1 AS line_count", "if(date < entry_day, 1, 0) AS backdated_lines")
         )
-        days.add(entered, batch)
 
-    return LiveResult(for_each_batch(books, ["move_lines"], update, folder, every), days.read)
+    feeder, facts = relay_batches(books, "move_lines", entered, folder, every)
+    days = per_day(facts.dropDuplicates([*day, "batch"]))
+    return store_aggregate(feeder, days, day, folder, every)
 
 
 def credit_alerts(books: Books, folder: str, every: str | None = None, days: int = 7) -> LiveResult:
     """An alert for any ``days`` UTC days in which a customer is invoiced above its limit."""
     limits = books.partners.filter("credit_limit > 0").select(*PARTNER, "credit_limit")
-    windows = TotalsTable(
-        books.spark,
-        f"{folder}/windows",
-        keys={"ledger": "string", "partner_id": "bigint", "first_day": "bigint"},
-        sums={"line_count": "bigint", "invoiced": _SUM},
-        cluster_by=["first_day"],
-    )
-    schema = f"""ledger string, partner_id bigint, window_start date, line_count bigint,
-        invoiced {_SUM}, credit_limit {MONEY.simpleString()}"""
-    alerts = KeyedTable(books.spark, f"{folder}/table", schema, [*PARTNER, "window_start"])
+    window = [*PARTNER, "window_start"]
 
-    def update(arrived: Books, batch: int, hold: Hold) -> None:
-        day = F.unix_date(utc_day("created_at")).cast("bigint")
-        invoiced = (
+    def invoiced(arrived: Books) -> DataFrame:
+        # Limits are joined to the sums, not to the lines, so a busy customer is one row per day.
+        return (
             invoice_lines(arrived)
-            .filter("created_at IS NOT NULL AND partner_id IS NOT NULL")
-            .withColumn("first_day", F.explode(F.sequence(day - (days - 1), day)))
-            .groupBy(*windows.keys)
+            .filter("created_at IS NOT NULL")
+            .groupBy(*PARTNER, utc_day("created_at").alias("day"))
             .agg(F.count("*").alias("line_count"), total("debit").alias("invoiced"))
+            .join(limits, PARTNER)
         )
-        sums = hold(windows.plus(hold(invoiced), batch))
-        windows.upsert(sums, version=batch)
-        # Limits are joined to the sums, not to the lines, so a busy customer is one row per window.
-        above = sums.join(limits, PARTNER).filter("invoiced > credit_limit")
-        window_start = F.date_from_unix_date(F.col("first_day").cast("int"))
-        alerts.upsert(above.withColumn("window_start", window_start), version=batch)
 
-    return LiveResult(for_each_batch(books, ["move_lines"], update, folder, every), alerts.read)
-
-
-def change_log(books: Books, folder: str, every: str | None = None) -> LiveResult:
-    """A stored log that holds each streamed change once, however often it is delivered."""
-    changes = books.table("line_changes").dropDuplicates(["change_id"])
-    path = f"{folder}/log"
-    writer = changes.writeStream.format("parquet").option("path", path)
-    return LiveResult(
-        start(books.spark, writer, folder, every),
-        lambda: books.spark.read.schema(changes.schema).parquet(path),
+    feeder, facts = relay_batches(books, "move_lines", invoiced, folder, every)
+    windows = (
+        facts.dropDuplicates([*PARTNER, "day", "batch"])
+        .withColumn("days_before", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumn("window_start", F.date_sub("day", "days_before"))
+        .groupBy(*window)
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            total("invoiced").alias("invoiced"),
+            F.max_by("credit_limit", "batch").alias("credit_limit"),
+        )
     )
+    return store_aggregate(feeder, windows.filter("invoiced > credit_limit"), window, folder, every)
 
 
-def hourly_edits(spark: SparkSession, folder: str, every: str | None = None) -> LiveResult:
-    """The :func:`change_log` in ``folder``, followed as a stream and counted per UTC hour."""
-    keys = ["ledger", "op", "hour_start"]
+def hourly_edits(books: Books, folder: str, every: str | None = None) -> LiveResult:
+    """The streamed changes per UTC hour. A stored log holds each once, however often it came."""
+    distinct = books.table("line_changes").dropDuplicates(["change_id"])
+    feeder, log = relay_rows(distinct, folder, every)
+    hour = ["ledger", "op", "hour_start"]
     hours = (
-        spark.readStream.schema(TABLES["line_changes"].ddl)
-        .parquet(f"{folder}/log")
-        .withColumn("hour_start", utc_hour_start("changed_at"))
-        .groupBy(*keys)
+        log.withColumn("hour_start", utc_hour_start("changed_at"))
+        .groupBy(*hour)
         .agg(
             F.count("*").alias("changes"), total(F.abs("amount_residual")).alias("residual_touched")
         )
     )
-    return store_aggregate(hours, keys, f"{folder}/hours", every)
+    return store_aggregate(feeder, hours, hour, folder, every)

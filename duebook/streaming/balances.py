@@ -1,27 +1,32 @@
 """Per-partner balances in which a line's share can be revised or withdrawn later.
 
-A streaming aggregate cannot take back what it has added. So these queries keep two tables, what
-each line last contributed and the totals, and every batch moves the totals by the difference for
-the lines that it touches. Both are versioned by batch, which makes a replay harmless.
+A streaming sum cannot take back what it has added. So a step before it remembers what each line
+last contributed, and passes on that share negated together with the new one.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.changes.merge import STORED_LINE, latest_changes, not_yet_applied
-from duebook.changes.summary import StoredSummary
+from duebook.changes.merge import latest_changes
+from duebook.changes.summary import partner_sums, with_company_names
 from duebook.functions.money import MONEY, TOTAL, is_material, or_zero, total
-from duebook.operators.frames import Hold, stack
+from duebook.operators.frames import stack
 from duebook.plans import items
 from duebook.plans.lines import posted_lines
 from duebook.plans.rules import RECEIVABLE_BASIC, owed
-from duebook.sources.books import LINE, Books
-from duebook.sources.tables import KeyedTable, TotalsTable
-from duebook.streaming.runner import LiveResult, for_each_batch
+from duebook.reports.aging import SUMMARY_COLUMNS
+from duebook.sources.books import LINE, PARTNER, Books
+from duebook.sources.tables import StoredTable, schema_of
+from duebook.streaming.revisions import revisions
+from duebook.streaming.runner import LiveResult, relay_batches, store_aggregate
+
+# A change's number, made positive and written with this many digits, sorts as text.
+_RANK_DIGITS = 20
 
 
 def receivable_summary(
@@ -33,84 +38,96 @@ def receivable_summary(
     reconciled with turns up, and has no partner, so counts nowhere, until its own line has.
     """
     rules = [RECEIVABLE_BASIC]
-    summary = StoredSummary(books, f"{folder}/table", width, as_of)
-    columns = "ledger string, line_id bigint, partner_id bigint, date date, balance decimal(30,4)"
-    payments = KeyedTable(books.spark, f"{folder}/payments", columns, LINE, cluster_by=LINE)
-
-    def per_line(*facts: DataFrame) -> DataFrame:
-        known = [F.max(name).alias(name) for name in ("partner_id", "date")]
-        return stack(facts).groupBy(*LINE).agg(*known, total("balance").alias("balance"))
+    owner = F.to_json(F.struct("partner_id", F.unix_date("date").alias("day"))).alias("label")
 
-    def update(arrived: Books, batch: int, hold: Hold) -> None:
+    def news(arrived: Books) -> DataFrame:
         legs = items.payment_legs(arrived, rules).select(
-            *LINE, (or_zero("applied") - or_zero("gross")).alias("balance")
+            *LINE, F.lit("").alias("label"), (or_zero("applied") - or_zero("gross")).alias("amount")
         )
         credited = books.reconciliations.selectExpr("ledger", "credit_line_id AS line_id")
         # Spark can send only the right side of a semi join to the left, so the batch stands there.
         credited = credited.join(arrived.lines, LINE, "left_semi").distinct()
         owners = [items.payment_lines(arrived, rules), arrived.lines.join(credited, LINE)]
-        news = hold(per_line(legs, stack(owners).select(*LINE, "partner_id", "date")))
-        old = hold(payments.lookup(news, before=batch))
-        new = per_line(old, news)
-        payments.upsert(new, version=batch)
-        added = stack([items.open_items(arrived, rules), new.filter(is_material("balance"))])
-        summary.exchange_items(added, old.filter(is_material("balance")), batch)
-
-    return LiveResult(for_each_batch(books, ["move_lines"], update, folder, every), summary.read)
+        payments = (
+            stack([legs.filter("line_id IS NOT NULL"), stack(owners).select(*LINE, owner)])
+            .groupBy(*LINE)
+            .agg(F.max("label").alias("label"), total("amount").alias("amount"))
+        )
+        still_open = (
+            items.open_items(arrived, rules)
+            .groupBy("ledger", owner)
+            .agg(total("balance").alias("amount"), F.count("*").alias("items"))
+        )
+        return stack([payments, still_open])
+
+    feeder, facts = relay_batches(books, "move_lines", news, folder, every)
+    final = facts.filter("line_id IS NULL").dropDuplicates(["ledger", "label", "batch"])
+    revised = (
+        revisions(facts.filter("line_id IS NOT NULL").dropDuplicates([*LINE, "batch"]))
+        .filter(is_material("amount"))
+        .withColumns({"amount": _signed("amount"), "items": F.col("sign")})
+    )
+    counted = (
+        stack([final, revised])
+        .withColumn("owner", F.from_json("label", "partner_id bigint, day int"))
+        .selectExpr("*", "owner.partner_id", "date_from_unix_date(owner.day) AS date")
+        .withColumnRenamed("amount", "balance")
+    )
+    live = store_aggregate(
+        feeder,
+        partner_sums(counted, width, as_of),
+        PARTNER,
+        folder,
+        every,
+        shown_if="items > 0",
+        finish=lambda changed: with_company_names(changed, books),
+    )
+    return replace(live, read=lambda: live.read().select("ledger", *SUMMARY_COLUMNS))
 
 
 def open_balances(books: Books, folder: str, every: str | None = None) -> LiveResult:
-    """Each partner's open lines and residual, from the stored lines and the streamed changes."""
-    partner = {"ledger": "string", "side": "string", "partner_id": "bigint"}
-    totals = TotalsTable(
-        books.spark,
-        f"{folder}/table",
-        keys=partner,
-        sums={"open_lines": "bigint", "residual": TOTAL.simpleString()},
-        empty_when="open_lines = 0",
-    )
-    # A changed line that is not open keeps a row without a side, to remember its last change.
-    shares = KeyedTable(
-        books.spark,
-        f"{folder}/lines",
-        "ledger string, id bigint, change_id bigint, side string, partner_id bigint, "
-        f"residual {MONEY.simpleString()}",
-        STORED_LINE,
-        cluster_by=STORED_LINE,
-    )
+    """Each partner's open lines and residual, from the stored lines and the streamed changes.
+
+    A line's label is the rank of its last change, followed by its share if it is open.
+    """
+    group = ["ledger", "side", "partner_id"]
 
-    def open_shares(lines: DataFrame) -> DataFrame:
+    def shares(lines: DataFrame) -> DataFrame:
+        share = F.struct("side", "partner_id", owed(F.col("amount_residual")).alias("residual"))
         return (
             posted_lines(books.replacing(move_lines=lines))
             .filter(is_material("amount_residual"))
-            .withColumns({"id": F.col("line_id"), "residual": owed(F.col("amount_residual"))})
-            .select("id", *partner, "residual")
+            .select(*LINE, F.to_json(share).alias("share"))
         )
 
-    def move_totals(added: DataFrame, removed: DataFrame, version: int) -> None:
-        signed = stack(
-            [
-                added.selectExpr(*partner, "1 AS open_lines", "residual"),
-                removed.selectExpr(*partner, "-1 AS open_lines", "-residual AS residual"),
-            ]
+    def labelled(rows: DataFrame, rank: str) -> DataFrame:
+        label = f"lpad(string({rank}), {_RANK_DIGITS}, '0') || ifnull(share, '{{}}') AS label"
+        return rows.selectExpr(*LINE, label, f"CAST(0 AS {TOTAL.simpleString()}) AS amount")
+
+    def news(arrived: Books) -> DataFrame:
+        latest = latest_changes(arrived.table("line_changes"))
+        changed = latest.withColumnRenamed("id", "line_id")
+        return labelled(
+            changed.join(shares(latest.filter("NOT deleted")), LINE, "left"),
+            f"change_id + {2**63 + 1}BD",
         )
-        sums = [F.sum("open_lines").alias("open_lines"), total("residual").alias("residual")]
-        totals.add(signed.filter("side IS NOT NULL").groupBy(*partner).agg(*sums), version)
-
-    def update(arrived: Books, batch: int, hold: Hold) -> None:
-        version = batch + 1
-        latest = hold(latest_changes(arrived.table("line_changes")))
-        stored = hold(shares.lookup(latest, before=version))
-        still_open = open_shares(latest.filter("NOT deleted"))
-        effective = not_yet_applied(latest.select(*STORED_LINE, "change_id"), stored)
-        new = hold(effective.join(still_open, STORED_LINE, "left"))
-        shares.upsert(new, version=version)
-        move_totals(new, stored.join(new, STORED_LINE, "left_semi"), version)
-
-    if not totals.exists():
-        unchanged = F.lit(None).cast("bigint")
-        opening = open_shares(books.table("move_lines")).withColumn("change_id", unchanged)
-        shares.upsert(opening, version=0)
-        move_totals(shares.read(), shares.read(before=0), version=0)
-
-    return LiveResult(for_each_batch(books, ["line_changes"], update, folder, every), totals.read)
+
+    feeder, changes = relay_batches(books, "line_changes", news, folder, every)
+    opening = StoredTable(books.spark, f"{folder}/opening", schema_of(changes))
+    if not opening.exists():
+        opening.replace(labelled(shares(books.table("move_lines")), "0"))
+    unchanged = books.spark.readStream.schema(opening.schema).parquet(opening.current_folder())
+    fields = f"side string, partner_id bigint, residual {MONEY.simpleString()}"
+    totals = (
+        revisions(stack([unchanged, changes]).drop("batch"))
+        .withColumn("share", F.from_json(F.substr("label", F.lit(_RANK_DIGITS + 1)), fields))
+        .select("ledger", "share.*", "sign")
+        .filter("side IS NOT NULL")
+        .groupBy(*group)
+        .agg(F.sum("sign").alias("open_lines"), total(_signed("residual")).alias("residual"))
+    )
+    return store_aggregate(feeder, totals, group, folder, every, shown_if="open_lines > 0")
+
+
+def _signed(amount: str) -> Column:
+    return F.expr(f"if(sign > 0, {amount}, -{amount})")

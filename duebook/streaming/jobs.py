@@ -97,5 +97,4 @@ def stream_change_activity(
     """Ledger edits per hour with repeated deliveries removed, to spot mass edits and deletes."""
     books = streaming_books(spark, data_dir, "line_changes", files_per_batch=files_per_batch)
     folder = f"{output_folder(spark, out_dir)}/change_activity"
-    activity.change_log(books, folder).query.awaitTermination()
-    return activity.hourly_edits(spark, folder).final()
+    return activity.hourly_edits(books, folder).final()

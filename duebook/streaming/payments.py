@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.money import MONEY, TOLERANCE, TOTAL, is_material, or_zero, total
-from duebook.operators.frames import Hold, holding, join_skewed, stack
-from duebook.plans.lines import posted_lines, posted_moves, sided_lines
+from duebook.functions.money import TOLERANCE, TOTAL, or_zero, total
+from duebook.operators.frames import stack
+from duebook.plans.lines import posted_moves, sided_lines
 from duebook.plans.rules import PAYABLE, RECEIVABLE
 from duebook.sources.books import LINE, MOVE, Books
-from duebook.sources.tables import KeyedTable, TotalsTable, schema_of
-from duebook.streaming.runner import LiveResult, for_each_batch, start
+from duebook.streaming.runner import LiveResult, relay_rows, store_aggregate
 
 
 def unapplied_vendor_payments(books: Books, folder: str, every: str | None = None) -> LiveResult:
@@ -38,69 +38,65 @@ def unapplied_vendor_payments(books: Books, folder: str, every: str | None = Non
         )
         .withColumn("balance", (F.col("applied") - F.col("gross")).cast(TOTAL))
     )
-    listed = KeyedTable(books.spark, f"{folder}/table", schema_of(netted.drop("move_id")), LINE)
-
-    def update(changed: DataFrame, batch: int) -> None:
-        with holding() as hold:
-            # A join runs in the session of its left side. That of a stateful query lacks adaptive
-            # execution, and would leave all lines of a large move to one task.
-            posted = posted_moves(books).join(hold(changed), MOVE)
-            listed.upsert(posted, ~is_material("balance"), version=batch)
-
-    writer = netted.writeStream.outputMode("update").foreachBatch(update)
-    return LiveResult(start(books.spark, writer, folder, every), listed.read)
+    return store_aggregate(
+        None, netted, LINE, folder, every, f"abs(balance) > {TOLERANCE}", _if_posted(books)
+    )
 
 
 def unmatched_receipts(
-    books: Books, folder: str, every: str | None = None, grace: timedelta = timedelta(hours=72)
+    books: Books,
+    folder: str,
+    every: str | None = None,
+    grace: timedelta = timedelta(hours=72),
+    salts: int = 8,
 ) -> LiveResult:
     """An alert for each receipt that was not fully applied within ``grace`` of being entered.
 
     An alert is stored as soon as its receipt arrives and withdrawn when timely reconciliations
     cover it. While the streams run, act only on alerts whose ``deadline`` has passed.
 
-    A join of the two streams would keep all reconciliations of a receipt in one task. So they are
-    stored by the time at which they were made, beside a row without one for the receipt itself.
+    One query joins the two streams, and a second sums what it finds. The join holds each receipt
+    ``salts`` times, so that its reconciliations are shared among as many tasks. Neither that
+    number nor ``grace`` may change for a folder.
     """
-    labels = {"partner_id": "bigint", "created_at": "timestamp", "credit": MONEY.simpleString()}
-    facts = TotalsTable(
-        books.spark,
-        f"{folder}/facts",
-        keys={"ledger": "string", "line_id": "bigint", "matched_at": "timestamp"},
-        labels=labels,
-        sums={"amount": TOTAL.simpleString()},
-        cluster_by=LINE,
-    )
     # Counted in microseconds, since an interval of days would follow the session's clock changes.
     deadline = F.timestamp_micros(F.unix_micros("created_at") + grace // timedelta(microseconds=1))
+    labels = ("move_id", "partner_id", "created_at", "credit")
+    receipts = (
+        sided_lines(books, RECEIVABLE)
+        .filter("credit > 0 AND created_at IS NOT NULL")
+        .select(*LINE, *labels)
+    )
+    applications = books.reconciliations.selectExpr(
+        "ledger",
+        "credit_line_id AS line_id",
+        f"pmod(hash(debit_line_id, created_at, amount), {salts}) AS salt",
+        "created_at AS matched_at",
+        "amount",
+    ).dropna()
+    timely = (
+        receipts.selectExpr(*LINE, "created_at", f"explode(sequence(0, {salts - 1})) AS salt")
+        .join(applications, [*LINE, "salt"])
+        .filter(F.col("matched_at").between(F.col("created_at"), deadline))
+        .select(*LINE, "amount")
+    )
+    feeder, facts = relay_rows(stack([receipts, timely]), folder, every)
+    unapplied = (F.col("credit") - F.col("applied_in_time")).cast(TOTAL)
+    judged = (
+        facts.groupBy(*LINE)
+        .agg(*(F.max(name).alias(name) for name in labels), total("amount").alias("applied_in_time"))
+        .withColumns({"unapplied": unapplied, "deadline": deadline})
+        .drop("credit")
+    )
+    return store_aggregate(
+        feeder, judged, LINE, folder, every, f"unapplied > {TOLERANCE}", _if_posted(books)
+    )
 
-    def judged(known: DataFrame) -> DataFrame:
-        receipts = known.filter("matched_at IS NULL").select(*LINE, *labels)
-        is_timely = F.col("matched_at").between(F.col("created_at"), deadline)
-        unapplied = (F.col("credit") - F.col("applied_in_time")).cast(TOTAL)
-        return (
-            join_skewed(known.drop(*labels), receipts, LINE)
-            .groupBy(*LINE, *labels)
-            .agg(total(F.when(is_timely, F.col("amount"))).alias("applied_in_time"))
-            .withColumns({"unapplied": unapplied, "deadline": deadline})
-            .drop("credit")
-        )
-
-    alerts = KeyedTable(books.spark, f"{folder}/table", schema_of(judged(facts.read())), LINE)
 
-    def update(arrived: Books, batch: int, hold: Hold) -> None:
-        receipts = posted_lines(arrived, RECEIVABLE).filter("credit > 0 AND created_at IS NOT NULL")
-        applications = arrived.reconciliations.selectExpr(
-            "ledger", "credit_line_id AS line_id", "created_at AS matched_at", "amount"
-        ).dropna(subset=["line_id", "matched_at"])
-        news = hold(
-            stack([receipts.select(*LINE, *labels), applications])
-            .groupBy(*facts.keys, *labels)
-            .agg(total("amount").alias("amount"))
-        )
-        facts.upsert(facts.plus(news, batch), version=batch)
-        touched = hold(facts.lookup(news.select(*LINE), before=batch + 1))
-        alerts.upsert(judged(touched), F.col("unapplied") <= TOLERANCE, version=batch)
+def _if_posted(books: Books) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the changed lines of posted moves.
 
-    query = for_each_batch(books, ["move_lines", "reconciliations"], update, folder, every)
-    return LiveResult(query, alerts.read)
+    A join runs in the session of its left side. That of a stateful query lacks adaptive execution,
+    and would leave all lines of a large move to one task.
+    """
+    return lambda changed: posted_moves(books).select(*MOVE).join(changed, MOVE).drop("move_id")

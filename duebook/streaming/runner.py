@@ -1,7 +1,14 @@
-"""Reading tables as streams, and starting the queries that consume them."""
+"""Reading tables as streams, and starting the queries that consume them.
+
+Spark turns adaptive execution off in a query with state, so a join there would leave all lines of a
+large move to one task. Most results are therefore kept by two queries. The first has no state: it
+joins and sums each batch, and appends the *facts* that this gives to a folder. The second reads that
+folder as a stream and keeps the totals in Spark's state store.
+"""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,27 +16,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from duebook.operators.frames import Hold, holding, stack
+from duebook.operators.frames import empty, holding
+from duebook.sources import files
 from duebook.sources.books import Books
 from duebook.sources.schemas import TABLES
 from duebook.sources.tables import KeyedTable, schema_of
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Spark refuses chains of stateful steps in which a watermark could drop rows. There is none here.
+_LATE_ROW_CHECK_SETTING = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class LiveResult:
-    """A running query, and a way to read what it has stored so far."""
+    """Running queries, each feeding the next, and a way to read what the last has stored."""
 
-    query: StreamingQuery
+    queries: tuple[StreamingQuery, ...]
     read: Callable[[], DataFrame]
 
+    @property
+    def query(self) -> StreamingQuery:
+        """The query that reads the books."""
+        return self.queries[0]
+
     def final(self) -> DataFrame:
-        """Wait for the query to end, and read its result."""
-        self.query.awaitTermination()
+        """Wait for the queries to end, and read their result. If one fails, all are stopped."""
+        try:
+            waiting = self.queries
+            while waiting:
+                waiting = [query for query in waiting if not query.awaitTermination(1)]
+        finally:
+            self.stop()
         return self.read()
 
+    def stop(self) -> None:
+        """Stop all queries. Started again on the same folder, they resume."""
+        for query in self.queries:
+            query.stop()
+
 
 def streaming_books(
     spark: SparkSession, data_dir: str, *streamed: str, files_per_batch: int | None = None
@@ -60,52 +86,90 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
+    defaults = {_STATE_STORE_SETTING: _ROCKSDB, _LATE_ROW_CHECK_SETTING: "false"}
     # A query copies the session's settings as it starts.
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
-def for_each_batch(
+    with _STARTING:
+        unset = [setting for setting in defaults if not spark.conf.get(setting, None)]
+        try:
+            for setting in unset:
+                spark.conf.set(setting, defaults[setting])
+            return writer.start()
+        finally:
+            for setting in unset:
+                spark.conf.unset(setting)
+
+
+def relay_batches(
     books: Books,
-    streamed: Sequence[str],
-    update: Callable[[Books, int, Hold], None],
+    streamed: str,
+    facts_of: Callable[[Books], DataFrame],
     folder: str,
     every: str | None,
-) -> StreamingQuery:
-    """Start a query that calls ``update`` with books whose ``streamed`` tables hold one batch.
+) -> tuple[StreamingQuery, DataFrame]:
+    """Start a query that turns each batch of a table into facts, and give these as a stream.
 
-    ``update`` also gets the batch's number, and a way to hold rows until it returns. The batch is
-    read once, without its free text. Since the query itself has no state, its joins run under
-    adaptive execution, which splits a move or line that holds much of a batch over many tasks.
+    ``facts_of`` gets books whose ``streamed`` table holds one batch, read once and without its free
+    text. The facts carry the number of their ``batch``, by which to tell those of a replay.
     """
-    tables = {name: books.table(name) for name in streamed}
-    arrivals = stack(rows.withColumn("_table", F.lit(name)) for name, rows in tables.items())
+    arrivals, path = books.table(streamed), f"{folder}/facts"
+
+    def numbered_facts(rows: DataFrame, batch: int) -> DataFrame:
+        facts = facts_of(books.replacing(**{streamed: rows}))
+        return facts.withColumn("batch", F.lit(batch).cast("bigint"))
 
     def run(rows: DataFrame, batch: int) -> None:
         with holding() as hold:
-            rows = hold(rows)
-            arrived = {
-                name: rows.filter(F.col("_table") == name).select(*table.columns)
-                for name, table in tables.items()
-            }
-            update(books.replacing(**arrived), batch, hold)
+            append_facts(path, numbered_facts(hold(rows), batch))
 
+    schema = numbered_facts(empty(books.spark, schema_of(arrivals)), 0).schema
+    files.touch(books.spark, f"{path}/_STARTED")
     writer = arrivals.withColumn("ref", F.expr("string(NULL)")).writeStream.foreachBatch(run)
-    return start(books.spark, writer, folder, every)
+    query = _feeding(start(books.spark, writer, folder, every), every)
+    return query, books.spark.readStream.schema(schema).parquet(path)
+
+
+def append_facts(path: str, facts: DataFrame) -> None:
+    """Add files to the folder that a second query follows."""
+    facts.write.mode("append").parquet(path)
+
+
+def relay_rows(rows: DataFrame, folder: str, every: str | None) -> tuple[StreamingQuery, DataFrame]:
+    """Start a query that stores each streamed row once in ``log``, and give that as a stream."""
+    spark, path = rows.sparkSession, f"{folder}/log"
+    writer = rows.writeStream.format("parquet").option("path", path)
+    query = _feeding(start(spark, writer, folder, every), every)
+    return query, spark.readStream.schema(rows.schema).parquet(path)
 
 
 def store_aggregate(
-    aggregate: DataFrame, keys: Sequence[str], folder: str, every: str | None
+    feeder: StreamingQuery | None,
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    folder: str,
+    every: str | None,
+    shown_if: str = "true",
+    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> LiveResult:
-    """Mirror a streaming aggregate in a stored table, writing only what each batch changes."""
+    """Mirror a streaming aggregate in a stored table, writing only what each batch changes.
+
+    ``finish`` may join the changed rows to static tables. A row leaves the table when it no longer
+    meets ``shown_if``. A replayed batch writes the same rows again, which changes nothing.
+    """
     spark = aggregate.sparkSession
-    table = KeyedTable(spark, f"{folder}/table", schema_of(aggregate), keys)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch: table.upsert(changed, version=batch)
-    )
-    return LiveResult(start(spark, writer, folder, every), table.read)
+    schema = schema_of(finish(empty(spark, schema_of(aggregate))))
+    table = KeyedTable(spark, f"{folder}/table", schema, keys, shown_if)
+
+    def update(changed: DataFrame, _: int) -> None:
+        with holding() as hold:
+            table.upsert(finish(hold(changed)))
+
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(update)
+    query = start(spark, writer, f"{folder}/totals", every)
+    return LiveResult((feeder, query) if feeder else (query,), table.read)
+
+
+def _feeding(query: StreamingQuery, every: str | None) -> StreamingQuery:
+    """A follower that stops once it has caught up must not start before its feeder has ended."""
+    if not every:
+        query.awaitTermination()
+    return query

@@ -9,11 +9,13 @@ from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from duebook import Books, catalog
 from duebook.changes import jobs as changes
+from duebook.changes import summary
 from duebook.changes.merge import LineStore
 from duebook.changes.summary import StoredSummary
 from duebook.credit import jobs as credit
@@ -52,7 +54,7 @@ def test_republishing_a_date_replaces_that_snapshot_only(spark, example_dir, unr
     first, second = date(2024, 6, 29), date(2024, 6, 30)
     before = publishing.aging_snapshot_publish(spark, unruly_dir, str(tmp_path), [first, second])
     # A run that was stopped before it could finish a third date.
-    (tmp_path / "aging_snapshots/2024-07-01/v00000000-00-full").mkdir(parents=True)
+    (tmp_path / "aging_snapshots/2024-07-01/v00000000-full").mkdir(parents=True)
     after = publishing.aging_snapshot_publish(spark, example_dir, str(tmp_path), [second])
     on_second = F.col("report_date") == second
     assert_same_rows(after.filter(~on_second), before.filter(~on_second))
@@ -160,6 +162,34 @@ def test_daily_refreshes_into_one_folder_each_equal_a_recomputation(spark, tmp_p
     assert_same_rows(StoredSummary(books[0], str(path), 30, CLOSE).read(), recomputed[3])
 
 
+def test_a_small_feed_hashes_no_whole_table_and_recomputes_nothing(spark, tmp_path, monkeypatch):
+    job, tables = changes.incremental_summary_refresh, unruly.tables()
+    feed, out_dir = tables["line_changes"], str(tmp_path / "out")
+    first = write_tables(tmp_path / "first", **{**tables, "line_changes": feed[:5]})
+    job(spark, first, out_dir)
+    sizes, digest, items = [], summary._digest, summary._items
+
+    def watched_digest(*frames):
+        sizes.extend(rows.count() for rows in frames)
+        return digest(*frames)
+
+    def watched_items(books, sign):
+        sizes.append(books.lines.count())
+        return items(books, sign)
+
+    monkeypatch.setattr(summary, "_digest", watched_digest)
+    monkeypatch.setattr(summary, "_items", watched_items)
+    # The feed of the same extract has grown. Then comes the next extract, with a feed of its own.
+    pq.write_table(arrow_table("line_changes", feed[:10]), f"{first}/line_changes.parquet")
+    assert_same_rows(job(spark, first, out_dir), run_sql(first, catalog.check_sql(job)))
+    lines = run_sql(first, catalog.check_sql(changes.line_changes_merge)).to_pylist()
+    tables = {**tables, "move_lines": lines, "line_changes": feed[10:20]}
+    second = write_tables(tmp_path / "second", **tables)
+    moved = job(spark, second, out_dir, continues=True)
+    assert_same_rows(moved, run_sql(second, catalog.check_sql(job)))
+    assert max(sizes) < len(lines) / 4
+
+
 def test_a_summary_is_computed_anew_for_an_extract_that_it_does_not_belong_to(
     spark, example_dir, unruly_dir, tmp_path
 ):

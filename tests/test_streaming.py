@@ -13,13 +13,14 @@ from pyspark.errors import StreamingQueryException
 from duebook import catalog
 from duebook.period import CLOSE_DATE
 from duebook.session import shared_folder
-from duebook.sources.tables import KeyedTable, TotalsTable
-from duebook.streaming import balances, jobs, payments
+from duebook.sources.tables import KeyedTable
+from duebook.streaming import balances, jobs, payments, runner
 from duebook.streaming.runner import streaming_books
 from tests import unruly, worked_example
 from tests.support import arrow_table, assert_same_rows, rows_of, run_sql
 
 ENTERED = datetime(2024, 6, 1, tzinfo=UTC)
+FACTS = (runner, "append_facts")
 STREAMED = {
     jobs.stream_receivable_summary: ["move_lines"],
     jobs.stream_open_balances: ["line_changes"],
@@ -76,6 +77,54 @@ def test_a_stop_between_storing_a_batch_and_committing_it_loses_and_repeats_noth
     assert_same_rows(deliver_and_run(2), run_sql(unruly_dir, catalog.check_sql(job)))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.stream_receivable_summary,
+        jobs.stream_open_balances,
+        jobs.stream_daily_postings,
+        jobs.stream_credit_alerts,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_facts_that_a_replayed_batch_appends_again_count_once(
+    spread_spark, unruly_dir, tmp_path, monkeypatch, job
+):
+    append = runner.append_facts
+
+    def stop_after_facts_are_stored(path, facts):
+        append(path, facts)
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(*FACTS, stop_after_facts_are_stored)
+        job(spread_spark, unruly_dir, str(tmp_path))
+    resumed = job(spread_spark, unruly_dir, str(tmp_path))
+    assert_same_rows(resumed, run_sql(unruly_dir, catalog.check_sql(job)))
+
+
+def test_running_queries_move_a_balance_and_ignore_an_older_change(spread_spark, tmp_path):
+    tables = worked_example.tables()
+    line = {**tables["move_lines"][10], "line_id": 11, "op": "update"}
+    inbox = Inbox(tmp_path / "in", {**tables, "move_lines": [line]}, ["line_changes"])
+    books = streaming_books(spread_spark, inbox.path, "line_changes")
+    live = balances.open_balances(books, str(tmp_path / "out"), every="200 milliseconds")
+    steps = [
+        ([], [(2, 400)]),
+        ([{**line, "change_id": 5, "partner_id": 2**62 + 1}], [(2**62 + 1, 400)]),
+        ([{**line, "change_id": -9, "amount_residual": 1}], [(2**62 + 1, 400)]),
+        ([{**line, "change_id": 16, "op": "delete"}], []),
+    ]
+    try:
+        for changes, listed in steps:
+            inbox.deliver("line_changes", changes)
+            for query in live.queries:
+                query.processAllAvailable()
+            assert rows_of(live.read().select("partner_id", "residual")) == listed
+    finally:
+        live.stop()
+
+
 def test_delivering_the_feed_again_adds_nothing_to_the_log(spread_spark, unruly_dir, tmp_path):
     feed = unruly.tables()["line_changes"]
     inbox = Inbox(tmp_path / "in", {}, ["line_changes"])
@@ -87,7 +136,7 @@ def test_delivering_the_feed_again_adds_nothing_to_the_log(spread_spark, unruly_
     assert_same_rows(hours, run_sql(unruly_dir, catalog.check_sql(jobs.stream_change_activity)))
 
 
-def plan_of_first_batch(job, session, inbox, monkeypatch, capsys, stored_by=(TotalsTable, "add")):
+def plan_of_first_batch(job, session, inbox, monkeypatch, capsys, stored_by=FACTS):
     """The final plan of the rows that a job stores for its first batch."""
 
     def explain(table, rows, *arguments, **named):
@@ -117,7 +166,7 @@ def test_a_small_batch_does_not_shuffle_the_static_tables(
 @pytest.mark.parametrize(
     "job, stored_by",
     [
-        (jobs.stream_daily_postings, (TotalsTable, "add")),
+        (jobs.stream_daily_postings, FACTS),
         (jobs.stream_payment_netting, (KeyedTable, "upsert")),
     ],
 )

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from duebook.sources.tables import KeyedTable, StoredTable, TotalsTable
+from duebook.sources.tables import KeyedTable, StoredTable, Versions, publish_together
 from tests.support import output_rows, rows_of
 
 SCHEMA = "key bigint, value bigint"
@@ -44,59 +44,51 @@ def test_files_without_the_success_marker_are_ignored(spark, tmp_path):
     unmarked = pairs(spark, {1: 9}).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
     )
-    unmarked.parquet(f"{tmp_path}/v00000001-00-full")
+    unmarked.parquet(f"{tmp_path}/v00000001-full")
     table.upsert(pairs(spark, {2: 2}))
     assert dict(rows_of(table.read())) == {1: 1, 2: 2}
 
 
-def test_upserts_and_deletes_follow_a_dictionary_through_compactions(spark, tmp_path):
+def test_upserts_and_deletes_follow_a_dictionary_through_snapshots(spark, tmp_path):
     draw = random.Random(2)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_deltas=3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], "value >= 0", max_batches=3)
     history = [{}]
-    for _ in range(8):
+    for _ in range(7):
         batch = {key: draw.randint(-3, 6) for key in draw.sample([None, *range(6)], 4)}
-        table.upsert(pairs(spark, batch), delete_where=F.col("value") < 0)
+        table.upsert(pairs(spark, batch))
         history.append(
             {key: value for key, value in {**history[-1], **batch}.items() if value >= 0}
         )
         assert sorted(rows_of(table.read()), key=str) == sorted(history[-1].items(), key=str)
     assert dict(rows_of(table.read(before=3))) == history[3]
     assert len(list(tmp_path.glob("*-full"))) == 3
+    assert table.superseded_folders() == sorted(map(str, tmp_path.iterdir()))[:-3]
 
 
-def test_what_a_replay_would_read_is_not_superseded(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_deltas=1)
-    superseded = []
-    for version in range(3):
-        table.upsert(pairs(spark, {version: version}), version=version)
-        superseded.append([Path(folder).name for folder in table.superseded_folders()])
-    assert superseded == [[], [], ["v00000000-00-full", "v00000001-00-delta"]]
-
-
-def test_a_replayed_version_is_not_added_twice(spark, tmp_path):
-    totals = TotalsTable(
-        spark,
-        str(tmp_path),
-        keys={"key": "bigint"},
-        sums={"value": "bigint"},
-        empty_when="value = 0",
-    )
-    for version, batch in enumerate([{1: 5, None: 2, 3: 1}, {1: -5, None: 1, 2: 7}]):
-        totals.add(pairs(spark, batch), version)
-        totals.add(pairs(spark, batch), version)
-    assert dict(rows_of(totals.read())) == {None: 3, 2: 7, 3: 1}
+def test_a_replayed_batch_changes_nothing_and_a_column_may_say_what_is_newest(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], newest_by="value")
+    for batch in [{1: 5, None: 2, 3: 1}, {1: -5, None: 3, 2: 7}] * 2:
+        table.upsert(pairs(spark, batch))
+    assert dict(rows_of(table.read())) == {1: 5, None: 3, 2: 7, 3: 1}
 
 
 def test_small_batches_neither_read_nor_rewrite_a_large_table(spread_spark, tmp_path):
-    key = ["key"]
-    table = KeyedTable(spread_spark, str(tmp_path), SCHEMA, key, max_deltas=2, cluster_by=key)
-    unsorted = spread_spark.range(400_000).selectExpr("id * 7 % 400000 key", "xxhash64(id) value")
-    table.replace(unsorted)
+    table = KeyedTable(spread_spark, str(tmp_path), SCHEMA, ["key"], "value != -1")
+    table.replace(spread_spark.range(0, 400_000, 1, 20).selectExpr("id key", "xxhash64(id) value"))
     for batch in ({1: 1, 2: 2}, {2: -1, 399_999: 3}, {3: 4}):
-        table.upsert(pairs(spread_spark, batch), delete_where=F.col("value") == -1)
+        table.upsert(pairs(spread_spark, batch))
     assert len(list(tmp_path.glob("*-full"))) == 1
     assert table.read().count() == 399_999
 
-    found = table.lookup(pairs(spread_spark, dict.fromkeys([1, 2, 3, 399_999], 0)))
+    found = table.read().filter(F.col("key").isin(1, 2, 3, 399_999))
     assert dict(found.collect()) == {1: 1, 3: 4, 399_999: 3}
     assert 0 < max(output_rows(found, "Scan parquet")) <= 50_000
+
+
+def test_tables_that_are_published_together_appear_together(spark, tmp_path):
+    first = publish_together(spark, {"a": spark.range(1), "b": spark.range(2)}, str(tmp_path))
+    broken = spark.range(3).selectExpr("if(id < 2, id, raise_error('stop')) id")
+    with pytest.raises(Exception, match="stop"):
+        publish_together(spark, {"a": spark.range(9), "b": broken}, str(tmp_path))
+    assert Versions(spark, str(tmp_path)).current_folder() == first
+    assert spark.read.parquet(f"{first}/a.parquet").count() == 1
