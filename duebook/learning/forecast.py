@@ -21,13 +21,12 @@ from duebook.sources.books import MOVE, Books
 # Ages share a settlement rate in bands: single weeks near the due date, and widening in proportion
 # beyond about this many weeks, where history is thin.
 _FINE_AGES = 16
-# A due date more weeks than this after the invoice was put off or mistyped, and predicts nothing.
-# Such invoices age from their issue, and have settlement rates of their own.
-_LONGEST_TERMS = 26
 _KIND = ["ledger", "is_put_off"]
 
 
-def weekly_receipts(books: Books, as_of: date, weeks: int, half_life: float = 13) -> DataFrame:
+def weekly_receipts(
+    books: Books, as_of: date, weeks: int, half_life: float = 13, longest_terms: int = 26
+) -> DataFrame:
     """The cash expected per ledger in each of the ``weeks`` weeks after ``as_of``.
 
     ``from_open_invoices`` runs today's unpaid amounts through the ledger's own history of how much
@@ -35,8 +34,11 @@ def weekly_receipts(books: Books, as_of: date, weeks: int, half_life: float = 13
     invoices not yet issued will bring at the pace of all history, in which a week counts half as
     much as the one ``half_life`` weeks after it. Both leave out the part that is usually settled by
     credit note instead of in cash.
+
+    A due date more than ``longest_terms`` weeks after its invoice is taken to be put off or
+    mistyped. Such invoices still count, but age from their issue and have rates of their own.
     """
-    moves = pin(_weekly_movements(books, as_of))
+    moves = pin(_weekly_movements(books, as_of, longest_terms))
     expected = (
         stack([_from_open_invoices(moves, weeks), _from_new_invoices(moves, weeks, half_life)])
         .groupBy("ledger", "week")
@@ -61,7 +63,7 @@ def weekly_receipts(books: Books, as_of: date, weeks: int, half_life: float = 13
     )
 
 
-def _weekly_movements(books: Books, as_of: date) -> DataFrame:
+def _weekly_movements(books: Books, as_of: date, longest_terms: int) -> DataFrame:
     """Amounts ``billed`` and ``settled`` per ledger, week of issue, week due and ``week``."""
 
     def week_of(day: Column | str) -> Column:
@@ -69,7 +71,7 @@ def _weekly_movements(books: Books, as_of: date) -> DataFrame:
 
     issued = week_of("date")
     stated = F.greatest(week_of("date_maturity"), issued)
-    is_put_off = stated - issued > _LONGEST_TERMS
+    is_put_off = stated - issued > longest_terms
     due = F.when(is_put_off, issued).otherwise(stated)
     # What has been paid enters when a span begins and leaves when it ends; the net is the payment.
     return (
