@@ -34,10 +34,14 @@ def payer_segments(
 
 
 def learned_receipt_matching(
-    spark: SparkSession, data_dir: str, learn_until: date = LAST_YEAR_END
+    spark: SparkSession,
+    data_dir: str,
+    learn_until: date = LAST_YEAR_END,
+    max_examples: int = receipt_matching.MAX_EXAMPLES,
 ) -> DataFrame:
     """The invoice that each new receipt most likely pays, from its text, amount and timing."""
-    return receipt_matching.propose_invoices(Books.from_folder(spark, data_dir), learn_until)
+    books = Books.from_folder(spark, data_dir)
+    return receipt_matching.propose_invoices(books, learn_until, max_examples)
 
 
 def weekly_receipts_forecast(
@@ -46,9 +50,11 @@ def weekly_receipts_forecast(
     as_of: date = CLOSE_DATE,
     weeks: int = 13,
     half_life: float = 13,
+    longest_terms: int = 26,
 ) -> DataFrame:
     """The cash that each ledger will collect from customers in each of the coming weeks."""
-    return forecast.weekly_receipts(Books.from_folder(spark, data_dir), as_of, weeks, half_life)
+    books = Books.from_folder(spark, data_dir)
+    return forecast.weekly_receipts(books, as_of, weeks, half_life, longest_terms)
 
 
 def journal_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

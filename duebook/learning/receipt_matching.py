@@ -1,246 +1,130 @@
 """Learning which invoice a receipt pays.
 
-Receipts and invoices are given *clues*: number, serial, amount, due month and customer. A random
-forest scores every invoice that a receipt names and every open one of its customer, by the clues
-that they share, their amounts and their dates. A part payment without a number may fit any open
-invoice, so none is left out, and the work for a customer grows with receipts times open invoices.
-The customer's newest invoice is scored even if it is settled; thus every receipt gets a proposal.
-
-A receipt sees the books as they stood the day before it: reconciliations of its own or later days
-are used only to tell, afterwards, whether a proposal was right.
+A random forest scores pairs, and each receipt gets the best of all invoices that its customer had
+by then. Few pairs need scoring for that. Those that agree in a number or an amount are found by
+equi-joins and scored first. The trees tell how high any other pair can score, with an open invoice
+and with a settled one, and only receipts that have nothing better yet go on to meet these.
+
+A large customer's pairs are shared among tasks in tiles, and each task keeps only a receipt's best.
+So what is shuffled and stored grows with the lines, never with the pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import month_number
-from duebook.functions.money import TOLERANCE
-from duebook.functions.text import quotable_number, quoted_numbers
+from duebook.learning import receipt_pairs as pairs
+from duebook.learning.forests import ceiling, read_trees
+from duebook.learning.receipt_pairs import CLUE, COVERS_RECEIPT, FEATURES, PAIR, RECEIPT, STRONG
 from duebook.learning.training import feature_vector, in_fixed_order
-from duebook.operators.frames import pin, pin_as_table, stack
-from duebook.operators.running import Over, nearest, with_running
-from duebook.plans.balances import balance_spans, collections, invoice_lines
-from duebook.plans.lines import posted_lines
-from duebook.plans.rules import RECEIVABLE
-from duebook.sources.books import LINE, PARTNER, Books
-
-_RECEIPT = ["ledger", "receipt_line_id"]
-_PAIR = [*_RECEIPT, "line_id"]
-_CLUES = ("number", "serial", "billed", "rest", "due_month", "customer")
-_CLUE = [*PARTNER, "clue", "value"]
-_PAIR_FACTS = ("received_on", "credit", "quotes", "date", "date_maturity", "debit", "longest_open")
-# All that the model can see of an invoice line on some day.
-_LOOKS = ("since", "date_maturity", "date", "debit", "balance")
-
-_FEATURES = (
-    *(f"by_{clue}" for clue in _CLUES),
-    "longest_open",
-    "balance IS NOT NULL",
-    "ln(credit / debit)",
-    "coalesce(ln(credit / balance), -10)",
-    # Instalments tend to be whole twentieths of the invoice.
-    "credit < debit AND abs(credit - round(20 * credit / debit) * debit / 20) < 0.015",
-    "datediff(received_on, date)",
-    "coalesce(datediff(received_on, date_maturity), 0)",
-    "quotes",
-)
-# The order of preference while there is nothing to learn from.
-_UNTRAINED_SCORE = "(8 * by_number + 4 * by_serial + 2 * (by_billed | by_rest) + longest_open) / 16"
-
-
-def propose_invoices(books: Books, learn_until: date) -> DataFrame:
-    """For each receipt after ``learn_until``, the invoice line that it most likely pays.
+from duebook.operators.frames import pin_as_table, stack
+from duebook.operators.tiles import TILE_ROWS, join_in_tiles, join_some
+from duebook.sources.books import Books
 
-    ``has_match`` tells whether the books reconcile the receipt with any invoice it could pay.
-    """
-    receipts = pin_as_table(
-        posted_lines(books, RECEIVABLE, move_type="entry")
-        .filter("credit > 0 AND date IS NOT NULL AND partner_id IS NOT NULL")
-        .withColumnsRenamed({"line_id": "receipt_line_id", "date": "received_on"})
-        .select(
-            *_RECEIPT, "partner_id", "received_on", "credit", quoted_numbers("ref").alias("numbers")
-        )
-    )
-    invoices = pin_as_table(
-        invoice_lines(books)
-        .filter("date IS NOT NULL AND partner_id IS NOT NULL")
-        .withColumn("number", quotable_number(F.col("move_name")))
-        .select(*LINE, "partner_id", "date", "date_maturity", "debit", "number")
-    )
-    paid = pin(_reconciled_pairs(books, receipts, invoices))
-    pairs = pin_as_table(
-        _candidates(books, receipts, invoices)
-        .join(paid.withColumn("label", F.lit(1.0)), _PAIR, "left")
-        .fillna({"label": 0.0})
-    )
-    examples = in_fixed_order(pairs.filter(F.col("received_on") <= learn_until), _PAIR)
-    new = pairs.filter(F.col("received_on") > learn_until).drop("label")
-    if examples is None:
-        scored = new.withColumn("prediction", F.expr(_UNTRAINED_SCORE))
-    else:
-        # The mean of a 0-or-1 label in a leaf is the chance of a match.
-        forest = RandomForestRegressor(numTrees=20, maxDepth=8, minInstancesPerNode=5, seed=1)
-        features = feature_vector(_FEATURES)
-        scored = forest.fit(examples.select("label", features)).transform(new.select("*", features))
-
-    matched = paid.select(*_RECEIPT, F.lit(True).alias("has_match")).distinct()
-    return (
-        scored.groupBy(*_RECEIPT)
-        .agg(F.expr("min(struct(-prediction AS rank, line_id, prediction))").alias("best"))
-        .join(matched, _RECEIPT, "left")
-        .selectExpr(
-            *_RECEIPT,
-            "coalesce(has_match, false) AS has_match",
-            "best.line_id AS proposed_line_id",
-            "least(best.prediction, 1d) AS confidence",
-        )
-    )
+MAX_EXAMPLES = 200_000
 
+_EXAMPLES_PER_RECEIPT = 10
+_SPANS_PER_CLUE = 16
+# Scores are compared as whole numbers.
+_FULL_SCORE = 10**9
+# The order of preference while there is nothing to learn from, in sixteenths.
+_UNTRAINED_WEIGHTS = {"by_number": 8, "by_serial": 4, "by_billed": 2, "by_rest": 2, "is_open": 1}
 
-def _reconciled_pairs(books: Books, receipts: DataFrame, invoices: DataFrame) -> DataFrame:
-    links = books.reconciliations.selectExpr(
-        "ledger", "credit_line_id AS receipt_line_id", "debit_line_id AS line_id"
-    )
-    return (
-        links.join(receipts, _RECEIPT)
-        .join(invoices, [*LINE, "partner_id"])
-        .filter("date <= received_on")
-        .select(*_PAIR)
-        .distinct()
-    )
 
+@dataclass(frozen=True)
+class Matcher:
+    """``predict`` adds a pair's ``prediction``. Without a strong feature, it has a ceiling."""
 
-def _candidates(books: Books, receipts: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Each receipt with the invoices that its clues lead to, and which clues led there."""
-    offered, asking = pin_as_table(_placed_invoices(books, invoices)), _placed_receipts(receipts)
-    by_customer = F.col("clue") == _CLUES.index("customer")
-    ever_billed = by_customer & F.col("issued")
-    found = [
-        _all_sharing(offered.filter(~ever_billed), asking),
-        _newest(offered.filter(ever_billed), asking.filter(by_customer)),
-    ]
-    return (
-        stack(found)
-        .select("*", "receipt.*")
-        .groupBy(*_PAIR)
-        .agg(
-            *(F.max(name).alias(name) for name in (*_PAIR_FACTS, "balance")),
-            *(F.expr(f"max(int(clue = {code})) AS by_{clue}") for code, clue in enumerate(_CLUES)),
-        )
-    )
+    predict: Callable[[DataFrame], DataFrame]
+    open_ceiling: float
+    settled_ceiling: float
 
 
-def _all_sharing(offered: DataFrame, asking: DataFrame) -> DataFrame:
-    """Each receipt with every invoice that has its clue on its day.
+def propose_invoices(books: Books, learn_until: date, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """For each receipt after ``learn_until``, the invoice line that it most likely pays.
 
-    Invoices that look alike would score alike, so the lowest open id among them stands for all.
-    However often a customer is billed one amount, the calendar thus bounds a receipt's candidates.
+    ``has_match`` tells whether the books reconcile the receipt with any invoice it could pay. The
+    forest learns from ``max_examples`` pairs at most, of receipts up to ``learn_until``.
     """
-    ends = F.expr("if(issued OR invoice.until IS NULL, DATE '9999-12-31', invoice.until)")
-    alike = (
-        offered.groupBy(*_CLUE, *(f"invoice.{name}" for name in _LOOKS), ends.alias("until"))
-        .agg(F.min("invoice.line_id").alias("line_id"))
-        .groupBy(*_CLUE, *_LOOKS)
-        .agg(F.max("until").alias("until"), F.expr("collect_list(struct(until, line_id)) AS lines"))
-    )
-    first_open = F.expr("array_min(filter(lines, line -> line.until > received_on).line_id)")
-    by_age = Window.partitionBy(*_RECEIPT, "clue", "value").orderBy(*_LOOKS[:2], "line_id")
+    receipts, spans = pin_as_table(pairs.receipts(books)), pin_as_table(pairs.invoice_spans(books))
+    is_new = F.col("received_on") > learn_until
+    matcher = fit_matcher(books, receipts.filter(~is_new), spans, max_examples)
+    paid = pairs.reconciled_pairs(books, receipts.filter(is_new), spans)
     return (
-        asking.selectExpr(*_CLUE, "at AS received_on", "receipt", "receipt.receipt_line_id")
-        .join(alike, _CLUE)
-        .filter("since <= received_on AND received_on < until")
-        .withColumn("line_id", first_open)
-        .drop("lines")
-        .withColumn("longest_open", (F.row_number().over(by_age) == 1).cast("int"))
-        .drop("receipt_line_id")
-    )
-
-
-def _newest(offered: DataFrame, asking: DataFrame) -> DataFrame:
-    """Each receipt with the last invoice that has its clue and was issued by its day."""
-    swept = with_running(
-        stack([offered, asking]),
-        _CLUE,
-        [F.asc_nulls_last("at"), F.asc_nulls_last("invoice.line_id")],
-        newest=nearest(F.col("invoice"), Over.BEFORE),
-    )
-    return (
-        swept.filter("receipt IS NOT NULL")
+        best_invoices(receipts.filter(is_new), spans, matcher)
+        .join(paid.selectExpr(*RECEIPT, "true AS has_match").distinct(), RECEIPT, "left")
         .selectExpr(
-            "ledger",
-            "receipt",
-            "at AS received_on",
-            "clue",
-            "0 AS longest_open",
-            "newest AS invoice",
+            *RECEIPT,
+            "coalesce(has_match, false) AS has_match",
+            "line_id AS proposed_line_id",
+            f"least(score / {_FULL_SCORE}, 1d) AS confidence",
         )
-        .filter("invoice.since <= received_on")
-        .select("*", "invoice.*")
-        .withColumn("balance", F.expr("if(until <= received_on, NULL, balance)"))
     )
 
 
-def _placed_invoices(books: Books, invoices: DataFrame) -> DataFrame:
-    """Per clue, each invoice ``at`` the day it is issued, and each open span where it ends."""
-    # A payment is known from the day after it.
-    known = collections(books).withColumn("day", F.col("day") + 1)
-    is_open = F.col("balance") > TOLERANCE
-    identity = [_clue("number", F.col("number")), _clue("customer", F.col("partner_id"))]
-    while_open = [
-        _clue("serial", _serial(F.col("number"))),
-        _clue("billed", F.col("debit")),
-        _clue("rest", F.nullif("balance", "debit")),
-        _clue("due_month", month_number("date_maturity")),
-    ]
-    clues = F.when(F.col("issued"), F.array(*identity)).otherwise(F.array(*identity, *while_open))
-    invoice = F.struct("since", "date_maturity", "line_id", "date", "debit", "balance", "until")
-    return (
-        balance_spans(invoices, "debit", known)
-        .withColumn("issued", F.explode(F.lit([True, False])))
-        .filter(F.when(F.col("issued"), F.col("since") == F.col("date")).otherwise(is_open))
-        .withColumn("balance", F.when(is_open, F.col("balance").cast("double")))
-        .withColumn("debit", F.col("debit").cast("double"))
-        .withColumn("at", F.expr("if(issued, date, until)"))
-        .select(*PARTNER, F.inline(clues), "at", "issued", invoice.alias("invoice"))
-        .filter("value IS NOT NULL")
+def fit_matcher(books: Books, receipts: DataFrame, spans: DataFrame, max_examples: int) -> Matcher:
+    """Learn from a sample of receipts: the invoices that they paid, and a few more per clue."""
+    n_receipts = max(max_examples // _EXAMPLES_PER_RECEIPT, 1)
+    chosen = pin_as_table(receipts.orderBy(F.xxhash64(*RECEIPT)).limit(n_receipts))
+    others = join_some(pairs.filed_receipts(chosen), pairs.filed_spans(spans), CLUE, _SPANS_PER_CLUE)
+    labelled = stack(
+        found.select(*PAIR, F.lit(label).alias("label"), feature_vector(list(FEATURES.values())))
+        for found, label in (
+            (pairs.reconciled_pairs(books, chosen, spans), 1.0),
+            (others.filter(COVERS_RECEIPT), 0.0),
+        )
     )
-
-
-def _placed_receipts(receipts: DataFrame) -> DataFrame:
-    numbers = F.coalesce("numbers", F.array())
-    month = month_number("received_on")
-    clues = F.concat(
-        F.transform(numbers, lambda number: _clue("number", number)),
-        F.transform(numbers, lambda number: _clue("serial", _serial(number))),
-        F.array(
-            _clue("billed", F.col("credit")),
-            _clue("rest", F.col("credit")),
-            _clue("due_month", month),
-            _clue("due_month", month - 1),
-            _clue("customer", F.col("partner_id")),
-        ),
+    sample = (
+        labelled.groupBy(*PAIR)
+        .agg(F.max("label").alias("label"), F.first("features").alias("features"))
+        .orderBy(F.xxhash64(*PAIR))
+        .limit(max_examples)
     )
-    receipt = F.struct("receipt_line_id", "credit", F.size(numbers).alias("quotes"))
-    return (
-        receipts.withColumn("credit", F.col("credit").cast("double"))
-        .select(
-            *PARTNER, F.inline(clues), F.col("received_on").alias("at"), receipt.alias("receipt")
-        )
-        .filter("value IS NOT NULL")
+    examples = in_fixed_order(pin_as_table(sample), PAIR)
+    if examples is None:
+        rule = " + ".join(f"{n} / 16 * int({FEATURES[of]})" for of, n in _UNTRAINED_WEIGHTS.items())
+        return Matcher(lambda found: found.withColumn("prediction", F.expr(rule)), 1 / 16, 0)
+
+    # The mean of a 0-or-1 label in a leaf is the chance of a match.
+    forest = RandomForestRegressor(numTrees=20, maxDepth=8, minInstancesPerNode=5, seed=1)
+    model = forest.fit(examples)
+    trees, weak = read_trees(model, list(FEATURES)), dict.fromkeys(STRONG, (0, 0))
+    return Matcher(
+        lambda found: model.transform(found.select("*", feature_vector(list(FEATURES.values())))),
+        open_ceiling=ceiling(trees, {**weak, "is_open": (1, 1)}),
+        settled_ceiling=ceiling(trees, {**weak, "is_open": (0, 0), "share_of_rest": (-10, -10)}),
     )
 
 
-def _clue(kind: str, value: Column) -> Column:
-    """Values are hashed to one type. A collision would only add an unlikely invoice to a list."""
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.struct(F.lit(_CLUES.index(kind)).alias("clue"), hashed.alias("value"))
-
-
-def _serial(number: Column) -> Column:
-    """The digits that end a document number, without leading zeros: all that some payers quote."""
-    return F.nullif(F.regexp_extract(number, "(?<![0-9])0*([0-9]++)$", 1), F.lit(""))
+def best_invoices(
+    receipts: DataFrame, spans: DataFrame, matcher: Matcher, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Per receipt, the ``line_id`` with the highest ``score``; of several, the lowest."""
+    offered = pairs.filed_spans(spans)
+
+    def scored(asking: DataFrame, *clues: int) -> DataFrame:
+        sides = (pairs.filed_receipts(asking), offered)
+        filed = (rows.filter(F.col("clue").isin(*clues)) for rows in sides)
+        found = join_in_tiles(*filed, CLUE, tile_rows).filter(COVERS_RECEIPT)
+        score = f"floor(prediction * {_FULL_SCORE}) AS score"
+        return matcher.predict(found).selectExpr(*PAIR, score)
+
+    best = _best(scored(receipts, pairs.SERIAL, pairs.BILLED, pairs.REST))
+    ceilings = {pairs.OPEN: matcher.open_ceiling, pairs.SETTLED: matcher.settled_ceiling}
+    for clue, highest in ceilings.items():
+        finished = best.filter(F.col("score") > highest * _FULL_SCORE + 1)
+        best = _best(stack([best, scored(receipts.join(finished, RECEIPT, "left_anti"), clue)]))
+    return best
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    """Score and id are ranked as one number, which lets Spark hash the pairs instead of sorting."""
+    rank = F.expr(f"CAST(score AS DECIMAL(12, 0)) * {2**64}BD - line_id")
+    best = F.max_by("line_id", rank).alias("line_id"), F.max("score").alias("score")
+    return pin_as_table(scored.groupBy(*RECEIPT).agg(*best))
