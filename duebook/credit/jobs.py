@@ -7,11 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.credit import cash, dunning, exposure, write_offs
+from duebook.credit import borrowing, cash, dunning, exposure, write_offs
 from duebook.period import CLOSE_DATE
 from duebook.session import output_folder
 from duebook.sources.books import Books
-from duebook.sources.tables import publish
+from duebook.sources.tables import publish, publish_together
 
 
 def partner_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +68,22 @@ def vendor_payment_run(
     stored = publish(proposal, f"{folder}/payment_proposal", partition_by=["ledger"])
     publish(cash.vendor_totals(stored), f"{folder}/payment_totals", partition_by=["ledger"])
     return stored
+
+
+def borrowing_base(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = CLOSE_DATE,
+    max_days: int = 90,
+    cross_aging_percent: int = 50,
+    concentration_percent: int = 10,
+) -> DataFrame:
+    """Write each ledger's certificate to ``borrowing_base``, and give its rows per customer."""
+    books = Books.from_folder(spark, data_dir)
+    terms = borrowing.LoanTerms(max_days, cross_aging_percent, concentration_percent)
+    customers = borrowing.eligible_receivables(books, as_of, terms)
+    totals = borrowing.certificates(customers, books, as_of)
+    tables = {"customers": customers, "certificates": totals}
+    folder = publish_together(spark, tables, f"{output_folder(spark, out_dir)}/borrowing_base")
+    return spark.read.parquet(f"{folder}/customers.parquet")

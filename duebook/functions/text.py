@@ -21,13 +21,17 @@ def code_key(code: Column | str) -> Column:
     return F.upper(F.regexp_replace(code, "[^A-Za-z0-9]+", ""))
 
 
-def quoted_numbers(text: Column | str) -> Column:
-    """The distinct document numbers in a text, in upper case.
+def written_numbers(text: Column | str) -> Column:
+    """The document numbers in a text, as they are written.
 
     A document number is a run of ASCII letters, digits and slashes with at least one digit.
     """
-    words = F.split(F.upper(F.regexp_replace(text, "[^A-Za-z0-9/]+", " ")), " ")
-    return F.array_distinct(F.filter(words, lambda word: word.rlike("[0-9]")))
+    return F.filter(F.split(text, "[^A-Za-z0-9/]+"), lambda word: word.rlike("[0-9]"))
+
+
+def quoted_numbers(text: Column | str) -> Column:
+    """The distinct :func:`written_numbers`, in upper case."""
+    return F.array_distinct(F.transform(written_numbers(text), F.upper))
 
 
 def quotable_number(move_name: Column) -> Column:

@@ -7,9 +7,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.partners import duplicates, groups
+from duebook.partners import duplicates, groups, merging
 from duebook.period import BUCKET_WIDTH, CLOSE_DATE
+from duebook.session import output_folder
 from duebook.sources.books import Books
+from duebook.sources.tables import publish_together
 
 
 def partner_group_aging(
@@ -33,3 +35,11 @@ def firm_exposure(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE)
 def similar_partner_names(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Company records with nearly the same name."""
     return duplicates.similar_names(Books.from_folder(spark, data_dir), Decimal(str(threshold)))
+
+
+def partner_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write books with one record per firm and ledger to ``merged_partners``, and list these."""
+    tables = merging.merged_tables(Books.from_folder(spark, data_dir))
+    folder = publish_together(spark, tables, f"{output_folder(spark, out_dir)}/merged_partners")
+    merges = spark.read.parquet(f"{folder}/{merging.MERGES}.parquet")
+    return merging.survivors(Books.from_folder(spark, folder), merges)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -9,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.period import BUCKET_WIDTH, CLOSE_DATE, LAST_YEAR_END
 from duebook.plans.rules import BASIC
-from duebook.publishing import archive, export, intake, snapshots, warehouse
+from duebook.publishing import archive, export, intake, masking, snapshots, warehouse
 from duebook.reports.aging import summary_rows
 from duebook.session import output_folder
 from duebook.sources.books import Books
+from duebook.sources.tables import publish_together
 
 # The last three days of the period, and then a second run for the middle one.
 CLOSING_RUNS = tuple(CLOSE_DATE - timedelta(days=back) for back in (2, 1, 0, 1))
@@ -77,3 +79,17 @@ def settled_moves_archive(
     path = f"{output_folder(spark, out_dir)}/parted"
     copies = archive.archive_settled(Books.from_folder(spark, data_dir), path, until)
     return archive.inventory(copies)
+
+
+def masked_books_copy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, secret: str | None = None
+) -> DataFrame:
+    """Write books without names, tax numbers or free text to ``masked_books``, and list its lines.
+
+    Copies made with one ``secret`` have the same aliases. Without one, a random secret is used once
+    and forgotten.
+    """
+    key = secrets.token_hex() if secret is None else secret
+    tables = masking.masked_tables(Books.from_folder(spark, data_dir), key)
+    folder = publish_together(spark, tables, f"{output_folder(spark, out_dir)}/masked_books")
+    return masking.lines_with_aliases(Books.from_folder(spark, folder))
