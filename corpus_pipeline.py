@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Every
+stage takes texts of any length whole, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -20,30 +21,50 @@ from duebook.operators.frames import pin_as_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rule ensemble rejects. It learns from the labelled documents of the folder."""
+    """Drop what the rule ensemble rejects. It learns from the labelled documents of the folder.
+
+    A null text scores like an empty one, and repeated rows stay or go together. No other column is
+    read, so nulls and clashing names there pass through.
+    """
     return keep_good_quality(docs, quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of SimHash near duplicates."""
+    """Keep the document with the lowest id of each group of SimHash near duplicates.
+
+    Null and empty texts form one group. Of repeated rows one stays, and a null id wins only in a
+    group without another. Other columns pass through.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts, and count their characters anew. No document goes."""
+    """Replace credentials in the texts, and count their characters anew. No document goes.
+
+    A null text stays null, as does its ``n_chars``; an empty one stays empty. A null source is an
+    empty path. Repeated rows and all other columns pass through.
+    """
     forest = fit_secret_forest(starter_findings(spark))
     redacted = redact_secrets(docs, forest, path="source")
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which small sources weigh more. Repeats keep their id."""
+    """Draw one shuffled epoch in which small sources weigh more. Repeats keep their id.
+
+    Null is a source like any other, a null or empty text weighs one character, and repeated rows
+    draw the same count. A column such as ``copy`` keeps its own values.
+    """
     wrapped = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
     return mix_sources(wrapped).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids of every row, repeats included, their place in a training sequence."""
+    """Give the token ids of every row, repeats included, their place in a training sequence.
+
+    A null or empty text is one piece with just the end token, and a long one is many pieces. Of
+    the input's columns only ``doc_id`` remains, null or not.
+    """
     return pack(training_pieces(docs), SEQUENCE_TOKENS)
 
 
