@@ -1,253 +1,266 @@
-"""A page as its blocks of visible text, with what the markup says about each.
+"""A page's blocks of text, each in the zone that the structure of the whole page puts it in.
 
-The reader is forgiving, as pages are rarely well formed, and takes linear time on any input.
+Tags, roles and plain names make furniture, unless the element turns out to wrap the story. A word
+inside a longer name ("share-price", "content sidebar-left") removes nothing: it only casts a doubt,
+which is settled later by what the host repeats. No rule depends on how long a story is.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
-from collections import Counter
-from collections.abc import Sequence
-from html import unescape
+from bisect import bisect_left
+from collections.abc import Set
 from itertools import accumulate
 from typing import NamedTuple
 
+from duebook.llm.html_tree import (
+    AMBIGUOUS,
+    CLEAR,
+    DECLARED,
+    HEADINGS,
+    MENTIONED,
+    Element,
+    Page,
+    read_page,
+)
+
 # What a block is declared to be, from least to most likely the page's own text.
 FURNITURE, UNDECLARED, MAIN, ARTICLE = range(4)
 
-_MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)
-      | (script|style|title|textarea|noscript|template|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
-      | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
-      | [!?][^>]*+>?)""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# No code point has this many digits, and Python refuses to read numbers of thousands.
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-
-# HTML elements: those without content, those that begin a block, and those that hold no article.
-_EMPTY_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_BLOCK_TAGS = _HEADINGS | set(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form header hgroup hr html li main menu nav ol p pre section summary
-    table tbody td tfoot th thead tr ul""".split()
-)
-_ENDED_BY_SIBLING = set("dd dt li td th tr".split())
-_FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
-)
-# Words by which classes, ids and roles name page furniture, unless they only say that it exists.
-_FURNITURE_NAMES = set(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus
-    footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies respond share sharing sidebar social sponsor sponsored subscribe
-    widget""".split()
-)
-_QUALIFIERS = set("has with without no tag category".split())
-_ARTICLE_NAMES = set(
-    "article articlebody article-body article-content entry-content post-body post-content".split()
-)
-# A headline needs this much text with it to count for more than what the markup declares.
-_MIN_STORY_CHARS = 250
+# Fewer words cannot be told to be unique or repeated. Without a full stop, they are a label.
+MIN_RUN_WORDS = 6
+
+_FULL_STOPS = (".", "。", "।")
+_LIST_TAGS = ("li", "ol", "section", "ul")
 
 
 class Block(NamedTuple):
     """Text with single spaces, a hash of the elements around it, and how they declare it.
 
     ``kinship`` counts the elements that hold both the block and the page's headline, if it has one.
+    Blocks under one name that may mean furniture share a ``doubt``; for the others it is 0.
     """
 
     text: str
     path: int
     zone: int
     kinship: int
+    doubt: int
 
 
-class _Element(NamedTuple):
-    tag: str
-    block_tag: str
-    path: int
+class _Place(NamedTuple):
+    """What an element and those around it say of its text: the zone, were it no furniture."""
+
     zone: int
-    heading_zone: int
-    is_link: bool
-    is_silent: bool
+    claim: int
+    doubt: int
+
+
+def is_prose(text: str) -> bool:
+    """Whether a block reads as running text rather than as a label, a name or a date."""
+    return text.count(" ") + 1 >= MIN_RUN_WORDS or text.endswith(_FULL_STOPS)
 
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, without scripts, styles, comments and hidden elements."""
-    reader = _read(html, layout=())
-    if layout := reader.layout():
-        reader = _read(html, layout)
-    return reader.blocks()
-
-
-def _read(html: str, layout: Sequence[int]) -> _Reader:
-    reader, at = _Reader(layout), 0
-    for markup in _MARKUP.finditer(html):
-        if markup.start() > at:
-            reader.add_text(html[at : markup.start()])
-        at = markup.end()
-        _, is_end, tag, attributes = markup.groups()
-        if is_end:
-            reader.end(tag.lower())
-        elif tag:
-            reader.begin(tag.lower(), attributes)
-    reader.add_text(html[at:])
-    reader.end_block()
-    return reader
-
-
-class _Reader:
-    def __init__(self, layout: Sequence[int]) -> None:
-        self._layout = dict(enumerate(layout))
-        self._blocks: list[tuple[str, int, int]] = []
-        self._headline: int | None = None
-        self._headlines_in_furniture: list[int] = []
-        # The kinship of all that shares an article element with the headline, if it is in one.
-        self._article_kinship: int | None = None
-        # How many elements stay open on the way to each block, and to the one that is to come.
-        self._joints = [0]
-        self._stack = [_Element("", "", 0, UNDECLARED, UNDECLARED, False, False)]
-        self._open: Counter[str] = Counter()
-        self._texts: list[str] = []
-        self._link_chars = 0
-
-    def blocks(self) -> list[Block]:
-        if self._headline is None:
-            return [Block(*block, 0) for block in self._blocks]
-        kinships = self._kinships(self._headline)
-        blocks = [Block(*block, n) for block, n in zip(self._blocks, kinships, strict=True)]
-        # A headline belongs to the text that follows it, even if it stands outside its element.
-        headline, *following = (b for b in blocks[self._headline :] if b.zone != FURNITURE)
-        if following and following[0].zone > headline.zone:
-            blocks[self._headline] = headline._replace(zone=following[0].zone)
-            return blocks
-        return _without_teasers(blocks, self._article_kinship or headline.kinship)
-
-    def layout(self) -> list[int]:
-        """Per block, how many of its outermost elements only lay out the page, if that is in doubt.
-
-        It is where the markup declares no main text and puts every headline in furniture, as when
-        one form wraps the page. What holds a headline and most of the text is then no furniture.
-        """
-        if self._headline is not None or not self._headlines_in_furniture:
-            return []
-        texts, _, zones = zip(*self._blocks, strict=True)
-        sizes = list(map(len, texts))
-        longest, half = sizes.index(max(sizes)), sum(sizes) / 2
-        earlier = [at for at in self._headlines_in_furniture if at < longest]
-        if not earlier or ARTICLE in zones or sum(sizes) < _MIN_STORY_CHARS:
-            return []
-        kinships, held = self._kinships(earlier[-1]), 0
-        for depth, size in sorted(zip(kinships, sizes, strict=True), reverse=True):
-            if (held := held + size) > half:
-                return [min(kinship, depth) for kinship in kinships]
-        return []
-
-    def _kinships(self, headline: int) -> list[int]:
-        before = list(accumulate(self._joints[headline:0:-1], min))[::-1]
-        after = list(accumulate(self._joints[headline + 1 : -1], min))
-        return [*before, max(before + after, default=0), *after]
-
-    def add_text(self, text: str) -> None:
-        if not self._stack[-1].is_silent:
-            self._texts.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
-            if self._stack[-1].is_link:
-                self._link_chars += len(self._texts[-1].strip())
-
-    def begin(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCK_TAGS:
-            self.end("p")
-            if tag in _ENDED_BY_SIBLING and self._stack[-1].block_tag == tag:
-                self.end(tag)
-        elif tag == "br":
-            self.add_text(" ")
-        if tag not in _EMPTY_TAGS and (tag == "a" or not attributes.endswith("/")):
-            is_layout = len(self._stack) < self._layout.get(len(self._blocks), 0)
-            self._stack.append(_child(self._stack[-1], tag, attributes, is_layout))
-            self._open[tag] += 1
-
-    def end(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
-            self.end_block()
-        n_open = self._open[tag]
-        while n_open and self._open[tag] == n_open:
-            if self._stack[-1].tag in _BLOCK_TAGS and tag not in _BLOCK_TAGS:
-                self.end_block()
-            self._open[self._stack.pop().tag] -= 1
-        self._joints[-1] = min(self._joints[-1], len(self._stack))
-
-    def end_block(self) -> None:
-        if self._texts:
-            if text := " ".join("".join(self._texts).split()):
-                element = self._stack[-1]
-                is_menu = element.zone < ARTICLE and 3 * self._link_chars > 2 * len(text)
-                zone = FURNITURE if is_menu else element.zone
-                if element.block_tag == "h1" and zone == FURNITURE:
-                    self._headlines_in_furniture.append(len(self._blocks))
-                elif element.block_tag == "h1" and self._headline is None:
-                    self._headline = len(self._blocks)
-                    depths = (n for n, held in enumerate(self._stack, 1) if held.tag == "article")
-                    self._article_kinship = next(depths, None)
-                self._blocks.append((text, element.path, zone))
-                self._joints.append(len(self._stack))
-            self._texts, self._link_chars = [], 0
-
-
-def _without_teasers(blocks: list[Block], kinship: int) -> list[Block]:
-    """Articles away from the headline are furniture if the text beside it outweighs them all."""
-
-    def is_teaser(block: Block) -> bool:
-        return block.zone == ARTICLE and block.kinship < kinship
-
-    own = sum(len(b.text) for b in blocks if b.zone != FURNITURE and b.kinship >= kinship)
-    if own < max(sum(len(b.text) for b in filter(is_teaser, blocks)), _MIN_STORY_CHARS):
+    page = read_page(html)
+    places = _places(page)
+    headline = _headline(page, places)
+    kinships = _kinships(page, headline)
+    if layout := _layout(page, places, headline):
+        places = _places(page, layout)
+    main, others = _articles(page, places, headline, kinships)
+    others |= _threads(page, places)
+    if others or (main and any(element.claim for element in main.lineage())):
+        places = _places(page, layout | set(main.lineage() if main else ()), others)
+    blocks = [
+        Block(text.text, text.element.path, FURNITURE if claim > MENTIONED else zone, kin, doubt)
+        for text, (zone, claim, doubt), kin in zip(page.texts, places, kinships, strict=True)
+    ]
+    return blocks if headline is None else _with_opening(blocks, headline, page)
+
+
+def _places(
+    page: Page, layout: Set[Element] = frozenset(), others: Set[Element] = frozenset()
+) -> list[_Place]:
+    """The place of each text, if ``layout`` claims nothing and ``others`` are not the article."""
+    inside = [_Place(UNDECLARED, CLEAR, 0)]
+    for element in page.elements[1:]:
+        zone, claim, doubt = inside[element.parent.number]
+        own = CLEAR if element in layout else element.claim
+        if element.tag == "main":
+            own = claim = doubt = CLEAR
+        elif element.is_header and zone >= MAIN:
+            # The header of an article may hold its lead as well as a byline.
+            own, doubt = min(own, MENTIONED), doubt or -element.number
+        if element in others:
+            own = own if element.is_article and element.tag != "article" else DECLARED
+        elif element.is_article or element.is_main:
+            zone = ARTICLE if element.is_article else max(zone, MAIN)
+        inside.append(_Place(zone, max(claim, own), doubt or (element.number if own else 0)))
+
+    places = []
+    for n, text in enumerate(page.texts, len(inside)):
+        zone, claim, doubt = inside[text.element.number]
+        if doubt < 0 and claim <= MENTIONED and text.element.tag in HEADINGS:
+            claim = doubt = CLEAR
+        elif (text.is_link and (zone < ARTICLE or doubt)) or (doubt < 0 and not is_prose(text.text)):
+            claim = DECLARED
+        elif text.is_mentioned:
+            claim, doubt = max(claim, MENTIONED), doubt or n
+        places.append(_Place(zone, claim, abs(doubt)))
+    return places
+
+
+def _headline(page: Page, places: list[_Place]) -> int | None:
+    """The first free top heading; or else the last before the longest text that may be a story."""
+    possible = [n for n, place in enumerate(places) if place.claim < DECLARED]
+    headings = [n for n in possible if page.texts[n].element.tag == "h1"]
+    if not headings:
+        return None
+    longest = max(possible, key=lambda n: len(page.texts[n].text))
+    free = (n for n in headings if places[n].claim == CLEAR)
+    return next(free, max((n for n in headings if n < longest), default=headings[0]))
+
+
+def _kinships(page: Page, headline: int | None) -> list[int]:
+    if headline is None:
+        return [0] * len(page.texts)
+    before = list(accumulate(page.joints[headline:0:-1], min))[::-1]
+    after = list(accumulate(page.joints[headline + 1 : -1], min))
+    return [*before, max(before + after, default=0), *after]
+
+
+def _body(page: Page, places: list[_Place], claim: int) -> list[int]:
+    """The texts that are no headings and have this claim at most."""
+    pairs = enumerate(zip(page.texts, places, strict=True))
+    return [n for n, (text, at) in pairs if at.claim <= claim and text.element.tag not in HEADINGS]
+
+
+def _layout(page: Page, places: list[_Place], headline: int | None) -> set[Element]:
+    """The elements that are called furniture but wrap the story, as when one form holds a page.
+
+    They hold the headline and its first paragraph, and more text than is free. Or their claim is
+    ambiguous, and they hold the page's only prose or its only article. But a lone paragraph
+    beside fields to fill in explains these, if it has no headline or they ask for a password.
+    """
+    prose = [n for n in _body(page, places, DECLARED - 1) if is_prose(page.texts[n].text)]
+    free_chars = sum(len(page.texts[n].text) for n in prose if places[n].claim == CLEAR)
+    chars_before = list(accumulate((len(text.text) for text in page.texts), initial=0))
+    wrappers = set()
+    if headline is not None and (opening := next((n for n in prose if n > headline), None)):
+        around = [e for e in page.texts[headline].element.lineage() if opening < e.end]
+        if "password" in around[0].fields and len(prose) == 1:
+            return set()
+        for element in around:
+            outweighs = chars_before[element.end] - chars_before[element.first] > free_chars
+            if outweighs or (element.tag == "form" and not element.fields):
+                wrappers.add(element)
+        # A declared article without a heading of its own has its header just outside.
+        if opening == headline + 1 and places[opening] == (ARTICLE, CLEAR, 0):
+            wrappers.update(e for e in page.texts[headline].element.lineage() if e.is_header)
+
+    declared = [n for n in _body(page, places, AMBIGUOUS) if places[n].zone == ARTICLE]
+    story = declared or [n for n in prose if places[n].claim <= AMBIGUOUS]
+    if story and not any(e.claim for e in wrappers) and all(places[n].claim for n in story):
+        likeliest = max(story, key=lambda n: (-places[n].claim, len(page.texts[n].text)))
+        paragraph = page.texts[likeliest].element
+        if declared or len(story) > 1 or not (paragraph.parent or paragraph).fields:
+            wrappers.update(paragraph.lineage())
+    return {element for element in wrappers if CLEAR < element.claim < DECLARED}
+
+
+def _articles(
+    page: Page, places: list[_Place], headline: int | None, kinships: list[int]
+) -> tuple[Element | None, set[Element]]:
+    """The element that declares the page's own article, if any, and the teasers and comments."""
+    body = _body(page, places, MENTIONED)
+    nearest: list[Element | None] = [None]
+    for element in page.elements[1:]:
+        around = nearest[element.parent.number]
+        is_own = element.tag == "article" or (element.is_article and not around)
+        nearest.append(element if is_own else around)
+    held: dict[Element | None, list[int]] = {}
+    for n in body:
+        held.setdefault(nearest[page.texts[n].element.number], []).append(n)
+    outside = held.pop(None, [])
+    titled = None if headline is None else nearest[page.texts[headline].element.number]
+    if not held:
+        return titled, set()
+    if titled and titled not in held and any(titled.first <= e.first < titled.end for e in held):
+        # An article without text of its own consists of those within it.
+        return titled, {e for e in held if not titled.first <= e.first < titled.end}
+
+    def chars(texts: list[int]) -> int:
+        return sum(len(page.texts[n].text) for n in texts)
+
+    def is_teaser(element: Element) -> bool:
+        opening = page.texts[element.first]
+        is_minor = opening.element.tag in HEADINGS - {"h1", "h2"}
+        return (opening.is_link or is_minor) and len(held[element]) <= 1 + opening.is_link
+
+    def unlikeliness(element: Element) -> tuple:
+        is_early = headline is not None and element.first < headline
+        return is_early, is_teaser(element), places[held[element][-1]].claim, element.number
+
+    main = titled if titled in held else min(held, key=unlikeliness)
+    if titled and is_teaser(main):
+        main = titled
+    lead = [n for n in outside if headline is not None and n > headline and not places[n].claim]
+    if main is not titled and lead and (lead[0] < main.first or main.first < headline):
+        beside = [n for n in lead if kinships[n] >= kinships[lead[0]]]
+        siblings = sum(e.tag == "article" and e.parent is main.parent for e in held)
+        # A list with one entry is known by a heading of its own, or by standing apart.
+        is_headed = lead[0] < main.parent.first < main.first
+        is_apart = len(held[main]) == 1 and kinships[main.first] < kinships[lead[0]]
+        is_entry = siblings > (0 if main.parent.tag in _LIST_TAGS and (is_headed or is_apart) else 1)
+        is_story = any(is_prose(page.texts[n].text) for n in beside)
+        before = [n for n in beside if n < main.first or main.first < headline]
+        if (is_story and (is_teaser(main) or is_entry)) or chars(before) > chars(held[main]):
+            return None, _with_frames({e for e in page.elements if e.is_article}, outside)
+    kept = set(main.lineage())
+    others = {e for e in page.elements if e.tag == "article" and e not in kept}
+    return main, _with_frames(others, held.get(main, [])) - kept
+
+
+def _threads(page: Page, places: list[_Place]) -> set[Element]:
+    """A section after the story that has a reply field, or only entries that open with a name."""
+    body = _body(page, places, MENTIONED)
+    last = page.texts[body[-1]].element if body else page.elements[0]
+    section = next((element for element in last.lineage() if element.tag == "section"), None)
+    first = bisect_left(body, section.first) if section else 0
+    story = (page.texts[n].text for n in body[:first] if places[n].zone >= places[body[-1]].zone)
+    if not any(map(is_prose, story)):
+        return set()
+    entries: dict[Element, list[str]] = {}
+    for text in (page.texts[n] for n in body[first:]):
+        entry = text.element.parent if text.element.tag == "p" else text.element
+        entries.setdefault(entry, []).append(text.text)
+    is_signed = all(
+        entry.tag in ("div", "li") and said and not is_prose(name) and name[-1] not in "?:"
+        for entry, (name, *said) in entries.items()
+    )
+    invites_replies = "textarea" in section.fields and section not in entries
+    return {section} if is_signed or invites_replies else set()
+
+
+def _with_frames(others: set[Element], story: list[int]) -> set[Element]:
+    """Add the sections that hold such articles and none of the story, for their headings' sake."""
+    frames = {e.parent for e in others if e.tag == "article" and e.parent.tag == "section"}
+    return others | {e for e in frames if bisect_left(story, e.first) == bisect_left(story, e.end)}
+
+
+def _with_opening(blocks: list[Block], headline: int, page: Page) -> list[Block]:
+    """A headline and a lead belong to the text that follows, even from outside its element."""
+    zone = blocks[headline].zone
+    story = next((n for n in range(headline, len(blocks)) if blocks[n].zone > zone), None)
+    if zone == FURNITURE or story is None or page.texts[story].element.tag == "h1":
+        return blocks
+    between = [n for n in range(headline + 1, story) if blocks[n].zone != FURNITURE]
+    # With a heading of its own, the text has been preceded by the site's name and motto.
+    if between and page.texts[story].element.tag in HEADINGS:
         return blocks
-    return [block._replace(zone=FURNITURE) if is_teaser(block) else block for block in blocks]
-
-
-def _child(parent: _Element, tag: str, attributes: str, is_layout: bool) -> _Element:
-    names, furniture, is_hidden = _hints(tag, attributes) if attributes else ((), set(), False)
-    # Names on the body describe the whole page, and those in a listing colour its code.
-    if tag in ("html", "body") or parent.block_tag == "pre":
-        furniture = set()
-    furniture |= {tag} & _FURNITURE_TAGS
-    is_link, is_silent = parent.is_link or tag == "a", parent.is_silent or is_hidden
-    if tag not in _BLOCK_TAGS:
-        return _Element(tag, *parent[1:5], is_link, is_silent or bool(furniture))
-
-    if is_layout and (tag == "form" or tag not in _FURNITURE_TAGS):
-        furniture = set()
-    zone, heading_zone = parent.zone, parent.heading_zone
-    if tag == "main" or ("main" in names and not furniture and zone != FURNITURE):
-        zone = heading_zone = max(zone, MAIN)
-    elif furniture == {"header"} and heading_zone >= MAIN:
-        # The header of an article is furniture, but for the headline in it.
-        zone = FURNITURE
-    elif furniture:
-        zone = heading_zone = FURNITURE
-    elif zone != FURNITURE and (tag == "article" or not _ARTICLE_NAMES.isdisjoint(names)):
-        zone = heading_zone = ARTICLE
-    path = zlib.crc32(tag.encode(), parent.path)
-    zone = heading_zone if tag in _HEADINGS else zone
-    return _Element(tag, tag, path, zone, heading_zone, is_link, is_silent)
-
-
-def _hints(tag: str, attributes: str) -> tuple[list[str], set[str], bool]:
-    """An element's names, the words for furniture in them, and whether it is hidden."""
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    if tag in _HEADINGS:
-        # The id of a heading repeats its text, as in "related-work".
-        values.pop("id", None)
-    names = " ".join([values[key] for key in ("class", "id", "role", "itemprop") if key in values])
-    furniture = set()
-    for name in names.split():
-        if _QUALIFIERS.isdisjoint(words := list(map(str.lower, _NAME_WORD.findall(name)))):
-            furniture |= _FURNITURE_NAMES.intersection(words)
-    style = values.get("style", "").lower().replace(" ", "")
-    return names.lower().split(), furniture, "hidden" in values or "display:none" in style
+    blocks[headline] = blocks[headline]._replace(zone=blocks[story].zone)
+    for n in between:
+        if is_prose(blocks[n].text):
+            blocks[n] = blocks[n]._replace(zone=blocks[story].zone, doubt=len(page.elements) + n)
+    return blocks

@@ -2,12 +2,12 @@
 
 The token streams of a host's pages are joined, and their suffix array shows the long substrings
 that distinct pages share. Blocks that these cover are the site's template and go; unique runs stay.
-Adverts and reader comments are unique too, so the markup is heeded as well: what it declares them
-to be, and which element holds the article.
+Adverts and reader comments are unique too, so the markup is heeded where it plainly declares them
+or the article. Where a name only hints at furniture, repetition decides.
 
-A large host is dealt into shards of bounded size, each with a suffix array of its own. The counts
-of all their windows are summed and sent back to the shards that hold them before any block is
-judged, so they are exactly those of an undivided host, however rare a repeat is.
+A large host is dealt into shards of bounded size, each with a suffix array of its own. Their counts
+are summed before any block is judged, so they are exactly those of an undivided host, however rare
+a repeat is.
 """
 
 from __future__ import annotations
@@ -20,28 +20,34 @@ from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from duebook.llm.html_blocks import UNDECLARED, Block, read_blocks
+from duebook.llm.byte_words import ByteWords
+from duebook.llm.host_counts import RECEIVER, SHARD, host_totals, with_totals
+from duebook.llm.html_blocks import (
+    FURNITURE,
+    MIN_RUN_WORDS,
+    UNDECLARED,
+    Block,
+    is_prose,
+    read_blocks,
+)
 from duebook.llm.suffix_array import TokenStream
-from duebook.llm.texts import Words, per_text
+from duebook.llm.texts import per_text
 from duebook.operators.frames import broadcast_if_small, join_skewed, pin_as_table
 
 SHARD_PAGES = 2_000
 SHARD_BYTES = 32 * 1024 * 1024
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
-_BLOCKS = pa.list_(
-    pa.struct({"text": pa.string(), "path": pa.int64(), "zone": pa.int8(), "kinship": pa.int32()})
-)
 _EXTRACT = pa.schema(
     {"text": pa.string(), "template_chars": pa.int64(), "furniture_chars": pa.int64()}
 )
-_COUNTS = "to_host string, to_shard int, sender int, windows array<long>, n_pages array<long>"
 # Beside a copied article, unique text under this share of its length is taken for an advert.
 _ADVERT_SHARE = 0.25
 
@@ -60,7 +66,7 @@ class TemplateRules:
     ``site_wide_pages`` if the markup declares that article or they are only a section of the host.
     """
 
-    min_tokens: int = 6
+    min_tokens: int = MIN_RUN_WORDS
     min_share: float = 0.0
     min_cover: float = 0.7
     site_wide_share: float = 0.8
@@ -73,142 +79,120 @@ def extract_main_text(
     """``page_id``, ``url`` and ``text`` for each row of ``page_id``, ``url`` and ``html``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line breaks. A page whose html is null or has no main text gets an empty text. Copies
-    of a page keep their article, and pages without a URL count as one host.
+    joined by line breaks. Two more columns measure what was removed: ``template_chars`` in blocks
+    that the host repeats, and ``furniture_chars`` in unique ones. Other columns are dropped.
 
-    Two more columns measure what was removed: ``template_chars`` in blocks that the host repeats,
-    and ``furniture_chars`` in unique ones.
+    A page whose html is null or has no main text gets an empty text, and an empty table gives no
+    rows. Copies and repeated rows each keep their article, and pages without a URL count as one
+    host. No page is cut, so a task needs some tens of times the memory of the longest.
     """
     shards = _parsed_shards(pages, shard_pages)
     schema = StructType([*shards.select("page_id", "url").schema, *from_arrow_schema(_EXTRACT)])
 
-    def clean(shard: pa.Table, repeats: pa.Table) -> pa.Table:
-        rows = _extracts(shard, repeats, rules) if shard.num_rows else ()
-        extracts = pa.Table.from_pylist(list(rows), _EXTRACT)
+    def clean(shard: pa.Table, totals: pa.Table) -> pa.Table:
+        extracts = pa.Table.from_pylist(list(_extracts(shard, totals, rules)), _EXTRACT)
         return pa.table([shard["page_id"], shard["url"], *extracts.columns], schema.names)
 
-    repeats = _repeats(shards, rules).groupBy("to_host", "to_shard")
-    return shards.groupBy("host", "shard").cogroup(repeats).applyInArrow(clean, schema)
-
-
-def _repeats(shards: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each shard of a split host, its repeated ``windows`` and their ``n_pages`` in the host.
-
-    A host's windows are dealt by hash into as many parts as it has shards, so summing a part takes
-    about as much memory as counting a shard.
-    """
-
-    def report(shard: pa.Table) -> pa.Table:
-        windows = n_pages = np.empty(0, np.int64)
-        if not _is_whole_host(shard):
-            windows, n_pages = _counts(shard, _token_stream(shard, rules)[0], min_pages=1)
-        parts = windows % shard["n_shards"][0].as_py()
-        return _addressed(shard["host"][0], shard["shard"][0], parts, windows, n_pages)
-
-    def total(part: pa.Table) -> pa.Table:
-        windows, n_pages = _unpacked(part)
-        senders = np.repeat(part["sender"].to_numpy(), pc.list_value_length(part["windows"]))
-        which = np.unique_inverse(windows).inverse_indices
-        totals = np.bincount(which, n_pages).astype(np.int64)[which]
-        repeated = (values[totals > 1] for values in (senders, windows, totals))
-        return _addressed(part["to_host"][0], part["to_shard"][0], *repeated)
-
-    reported = shards.groupBy("host", "shard").applyInArrow(report, _COUNTS)
-    return reported.groupBy("to_host", "to_shard").applyInArrow(total, _COUNTS)
-
-
-def _counts(shard: pa.Table, stream: TokenStream, min_pages: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shard's windows and their numbers of pages. A path by itself counts as a window too."""
-    per_page = shard["blocks"].combine_chunks()
-    paths = per_page.flatten().field("path").to_numpy().view(np.uint64)
-    layout = TokenStream(paths, pc.list_parent_indices(per_page).to_numpy(), 1)
-    found = zip(stream.shared_windows(min_pages), layout.shared_windows(min_pages), strict=True)
-    return tuple(map(np.concatenate, found))
-
-
-def _addressed(
-    host: pa.Scalar, sender: pa.Scalar, to: np.ndarray, windows: np.ndarray, n_pages: np.ndarray
-) -> pa.Table:
-    """Counts packed into one row per receiver, which shuffles far less than a row per window."""
-    order = np.argsort(to, kind="stable")
-    receivers, firsts = np.unique(to[order], return_index=True)
-    borders = pa.array(np.append(firsts, len(order)), pa.int32())
-    return pa.table(
-        {
-            "to_host": pa.repeat(host, len(receivers)),
-            "to_shard": pa.array(receivers, pa.int32()),
-            "sender": pa.repeat(sender, len(receivers)),
-            "windows": pa.ListArray.from_arrays(borders, windows[order]),
-            "n_pages": pa.ListArray.from_arrays(borders, n_pages[order]),
-        }
+    totals = host_totals(
+        shards,
+        lambda shard: _Shard(shard, rules).windows(),
+        lambda shard: _Shard(shard, rules).counts(),
     )
-
-
-def _unpacked(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(pc.list_flatten(counts[name]).to_numpy() for name in ("windows", "n_pages"))
-
-
-def _is_whole_host(shard: pa.Table) -> bool:
-    return shard["n_shards"][0].as_py() == 1
+    return shards.groupBy(*SHARD).cogroup(totals.groupBy(*RECEIVER)).applyInArrow(clean, schema)
 
 
 def _parsed_shards(pages: DataFrame, shard_pages: int) -> DataFrame:
     """The pages' ``blocks``, dealt by ``host`` and ``shard``. All passes read this one shuffle."""
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / SHARD_BYTES)
+    n_bytes = F.zeroifnull(F.sum(F.octet_length("html")))
+    load = F.greatest(F.count("*") / shard_pages, n_bytes / SHARD_BYTES)
     hosts = hosted.groupBy("host").agg(
-        F.count("*").alias("host_pages"), F.ceil(load).cast("int").alias("n_shards")
+        F.count("*").alias("host_pages"),
+        n_bytes.alias("host_bytes"),
+        F.ceil(load).cast("int").alias("n_shards"),
     )
 
     def parse(htmls: pa.Array) -> pa.Array:
-        return pa.array([read_blocks(html) for html in htmls.to_pylist()], _BLOCKS)
+        return pa.array([_packed(read_blocks(html)) for html in htmls.to_pylist()], pa.binary())
 
-    blocks = per_text(parse, from_arrow_type(_BLOCKS).simpleString(), F.col("html"))
     return (
         join_skewed(hosted, broadcast_if_small(pin_as_table(hosts)), ["host"])
         .withColumn("shard", F.pmod(F.xxhash64("page_id", "url", "html"), "n_shards").cast("int"))
-        .withColumn("blocks", blocks)
+        .withColumn("blocks", per_text(parse, "binary", F.col("html")))
         .drop("html")
-        .repartition("host", "shard")
+        .repartition(*SHARD)
     )
 
 
-def _token_stream(shard: pa.Table, rules: TemplateRules) -> tuple[TokenStream, np.ndarray]:
-    """The shard as one stream, in which a block is its path and words; and where each starts."""
-    per_page = shard["blocks"].combine_chunks()
-    blocks = per_page.flatten()
-    words = Words.of(blocks.field("text"))
-    words_before = np.cumsum(words.counts) - words.counts
-    tokens = np.insert(words.hashes(), words_before, blocks.field("path").to_numpy())
-    pages = np.repeat(pc.list_parent_indices(per_page).to_numpy(), words.counts + 1)
-    return TokenStream(tokens, pages, rules.min_tokens), words_before + np.arange(len(blocks))
-
-
-def _extracts(shard: pa.Table, repeats: pa.Table, rules: TemplateRules) -> Iterator[dict]:
-    stream, starts = _token_stream(shard, rules)
-    host_pages = shard["host_pages"][0].as_py()
-    windows, n_pages = _counts(shard, stream, 2) if _is_whole_host(shard) else _unpacked(repeats)
+def _packed(blocks: Sequence[Block]) -> bytes:
+    """One compressed value: a line for each block's text, an empty line, and all their numbers."""
+    lines = "".join(f"\n{block.text}" for block in blocks).encode()
+    numbers = np.array([block[1:] for block in blocks], "<u4").tobytes()
+    return zstandard.compress(lines + b"\n\n" + numbers)
+
+
+class _Shard:
+    """The blocks of some pages as one token stream, in which a block is its path and its words."""
+
+    def __init__(self, rows: pa.Table, rules: TemplateRules):
+        pages = [zstandard.decompress(one).split(b"\n\n", 1) for one in rows["blocks"].to_pylist()]
+        lines, numbers = (b"".join(parts) for parts in zip(*pages, strict=True))
+        self._texts = lines.split(b"\n")[1:]
+        self._numbers = np.frombuffer(numbers, "<u4").reshape(-1, len(Block._fields) - 1)
+        self.n_blocks = [own.count(b"\n") for own, _ in pages]
+        self.paths = self._numbers[:, 0].astype(np.uint64)
+
+        words = ByteWords.of(pa.array(self._texts, pa.large_binary()))
+        owners = np.repeat(np.arange(len(pages), dtype=np.int32), self.n_blocks)
+        tokens = np.insert(words.hashes(), words.firsts[:-1], self.paths)
+        token_pages = np.repeat(owners, np.diff(words.firsts) + 1)
+        self.starts = words.firsts[:-1] + np.arange(len(owners))
+        self.stream = TokenStream(tokens, token_pages, rules.min_tokens)
+        # A path by itself counts as a window too, and so does a whole block in doubt, however short.
+        self.doubted = np.flatnonzero(self._numbers[:, -1])
+        wholes = np.array([xxhash.xxh3_64_intdigest(self._texts[n]) for n in self.doubted], "u8")
+        self.wholes = TokenStream(wholes, owners[self.doubted], 1)
+        self._streams = (self.stream, TokenStream(self.paths, owners, 1), self.wholes)
+
+    def blocks(self) -> list[Block]:
+        return list(map(Block, map(bytes.decode, self._texts), *self._numbers.T.tolist()))
+
+    def windows(self) -> np.ndarray:
+        return np.concatenate([stream.windows() for stream in self._streams])
+
+    def counts(self, min_pages: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct windows in ascending order, and their numbers of pages."""
+        found = zip(*(stream.shared_windows(min_pages) for stream in self._streams), strict=True)
+        windows, n_pages = map(np.concatenate, found)
+        order = np.argsort(windows)
+        return windows[order], n_pages[order]
+
+
+def _extracts(rows: pa.Table, totals: pa.Table, rules: TemplateRules) -> Iterator[dict]:
+    shard, host_pages = _Shard(rows, rules), rows["host_pages"][0].as_py()
+    windows, n_pages = shard.counts(min_pages=1 if totals.num_rows else 2)
+    n_pages = with_totals(n_pages, totals)
+    windows, n_pages = windows[n_pages > 1], n_pages[n_pages > 1]
     is_enough = n_pages >= round(rules.min_share * host_pages, 6)
-    coverage = stream.coverage(windows[is_enough], n_pages[is_enough])
+    repeats = windows[is_enough], n_pages[is_enough]
+    coverage, starts = shard.stream.coverage(*repeats), shard.starts
     sizes = np.diff(starts, append=len(coverage))
     # A block is on as many pages as ``min_cover`` of its tokens are.
     levels = np.zeros(len(starts), np.int64)
     needed = np.ceil(rules.min_cover * sizes).astype(np.int64)
     for n in np.flatnonzero(np.add.reduceat(np.sign(coverage), starts) >= needed):
         levels[n] = np.sort(coverage[starts[n] : starts[n] + sizes[n]])[-needed[n]]
+    levels[shard.doubted] = np.maximum(levels[shard.doubted], shard.wholes.coverage(*repeats))
 
-    per_page = shard["blocks"].combine_chunks()
-    fields = (per_page.flatten().field(name).to_pylist() for name in Block._fields)
-    blocks = list(zip(map(Block, *fields), levels.tolist(), strict=True))
-    borders = np.cumulative_sum(per_page.value_lengths().to_numpy(), include_initial=True)
-    is_path = np.isin(windows, np.unique(per_page.flatten().field("path").to_numpy()))
+    blocks = list(zip(shard.blocks(), levels.tolist(), strict=True))
+    is_path = np.isin(windows, np.unique(shard.paths))
     path_pages = dict(zip(windows[is_path].tolist(), n_pages[is_path].tolist(), strict=True))
-    for first, end in pairwise(borders):
-        page = blocks[first:end]
+    for first, end in pairwise(np.cumulative_sum(shard.n_blocks, include_initial=True)):
+        page = _without_doubts(blocks[first:end])
         article = _article(page, _site_wide(page, path_pages, host_pages, rules), rules)
         kept = set(map(id, article))
-        removed = [(block, level) for block, level in page if id(block) not in kept]
+        removed = [(block, level) for block, level in blocks[first:end] if id(block) not in kept]
         yield {
             "text": "\n".join(block.text for block in article),
             "template_chars": _chars([block for block, level in removed if level]),
@@ -216,6 +200,27 @@ def _extracts(shard: pa.Table, repeats: pa.Table, rules: TemplateRules) -> Itera
         }
 
 
+def _without_doubts(blocks: Sequence[_Counted]) -> list[_Counted]:
+    """An element in doubt stays if over a third of it is repeated no more than the story is.
+
+    Outside a declared article that must be prose: there, a hint is enough to give labels away.
+    """
+    if not any(block.doubt and block.zone != FURNITURE for block, _ in blocks):
+        return list(blocks)
+    zone, main = _main_zone(blocks)
+    telling = [(block, n) for block, n in main if zone > UNDECLARED or is_prose(block.text)]
+    sure = [(len(block.text), level) for block, level in telling if not block.doubt]
+    copies = max(sure)[1] if sure else min((level for _, level in telling), default=0)
+    surplus: Counter[int] = Counter()
+    for block, level in telling:
+        surplus[block.doubt] += len(block.text) if level <= copies else -len(block.text) // 2
+    cleared = {0, *(+surplus)}
+    return [
+        (block if block.doubt in cleared else block._replace(zone=FURNITURE), level)
+        for block, level in blocks
+    ]
+
+
 def _site_wide(
     blocks: Sequence[_Counted], path_pages: Mapping[int, int], host_pages: int, rules: TemplateRules
 ) -> float:

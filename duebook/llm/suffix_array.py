@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from duebook.llm.texts import HASH_MULTIPLIER, dense_ids
+from duebook.llm.byte_words import window_hashes
+from duebook.llm.texts import dense_ids
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,11 +52,9 @@ class TokenStream:
         is_shared = n_pages >= min_pages
         return self._hashes(starts[opens_interval][is_shared]), n_pages[is_shared]
 
-    def count_pages(self, windows: np.ndarray) -> np.ndarray:
-        """On how many distinct pages each of the given windows is."""
-        starts, which = self._occurrences(windows)
-        on_page = np.unique(self.pages[starts].astype(np.int64) * len(windows) + which)
-        return np.bincount(on_page % len(windows), minlength=len(windows))
+    def windows(self) -> np.ndarray:
+        """The hash of every window, as often as it occurs."""
+        return self._hashes(np.flatnonzero(self._is_window()))
 
     def coverage(self, windows: np.ndarray, n_pages: np.ndarray) -> np.ndarray:
         """Per token, the highest ``n_pages`` of the given windows that cover it, or 0."""
@@ -80,7 +79,4 @@ class TokenStream:
         return self.pages == last_pages
 
     def _hashes(self, starts: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(len(starts), np.uint64)
-        for shift in range(self.width):
-            hashes = hashes * HASH_MULTIPLIER + self.tokens[starts + shift]
-        return hashes.view(np.int64)
+        return window_hashes(self.tokens, self.width)[starts]

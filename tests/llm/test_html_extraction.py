@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 from collections import defaultdict
 
@@ -158,6 +159,102 @@ def test_teasers_go_and_names_are_read_in_their_context(spark):
     assert extracted(spark, pages) == [text] * 4 + [f"{text}\nRelated work\n# one x"]
 
 
+COMMENT = f"<article><p>{prose(7, 40)}</p></article>"
+TEASER = f"<article><h3>Next</h3><p>{prose(8, 30)}</p></article>"
+# Layouts around a story, and what they should give beside it.
+LAYOUTS = {
+    "<form><h1>T</h1><p>{}</p></form>": "T\n{}",
+    '<form><input type="hidden"><input name="q"><div><h1>T</h1><p>{}</p></div></form>': "T\n{}",
+    "<form><h1>T</h1><p>{}</p><label>Mail</label><input><input></form>": "T\n{}",
+    "<h1>T</h1><p>T leads.</p><section><article><p>{}</article></section>": "T\nT leads.\n{}",
+    '<article><p>{}<table class="share-prices"><tr><td>T<td>42</table></article>': "{}\nT\n42",
+    f"<article><h1>T</h1><p>{{}}<section><h2>Views</h2><div><b>Ann</b><p>{prose(7)}": "T\n{}",
+    f"<main><h1>T</h1><p>{{}}<section><div>{prose(7)}</div><form><textarea></textarea>": "T\n{}",
+    "<form><article><h2>T</h2><p>{}</p></article></form>": "T\n{}",
+    f"<form><h1>T</h1><p>{{}}</p></form>{TEASER}": "T\n{}",
+    f"<div><h1>T</h1><p>{{}}</p></div>{TEASER}": "T\n{}",
+    f"{TEASER}<div><h1>T</h1><p>{{}}</p></div>": "T\n{}",
+    f"{TEASER}<article><h2>T</h2><p>{{}}</p></article>{TEASER}": "T\n{}",
+    '<h1>T</h1><div class="content sidebar-left"><article><p>{}</p></article></div>': "T\n{}",
+    '<h1>T</h1><div class="content sidebar-left"><p>{}</p></div>': "T\n{}",
+    '<h1>T</h1><div class="sidebar-wrap"><article><p>{}</p></article></div>': "T\n{}",
+    '<div class="layout sidebar-right"><article><h2>T</h2><p>{}</p></article></div>': "T\n{}",
+    '<article><h1>T</h1>T up.<section id="social-impact"><h2>U</h2><p>{}': "T\nT up.\nU\n{}",
+    '<div><h1>T</h1>T up.<section id="social-impact"><h2>U</h2><p>{}': "T\nT up.\nU\n{}",
+    '<article><p>At <span class="share-price">42 EUR</span> {}</article>': "At 42 EUR {}",
+    "<article><header><h1>T</h1><p>{}</p></header><p>The rest.</p></article>": "T\n{}\nThe rest.",
+    "<div><h1>T</h1><p>By me</p></div><article><p>{}</p></article>": "T\n{}",
+    f"<article><h1>T</h1><p>{{}}</p>{COMMENT}</article>": "T\n{}",
+    f"<article><h2>T</h2><p>{{}}</p><section>{COMMENT * 2}</section></article>": "T\n{}",
+    f'<article><h1>T</h1><p>{{}}</p></article><section id="discussion">{COMMENT * 9}': "T\n{}",
+    f'<div><h1>T</h1><p>{{}}</p></div><section id="discussion">{COMMENT}</section>': "T\n{}",
+    f'<article><h1>T</h1><p>{{}}<section id="discussion"><h2>Views</h2>{COMMENT}': "T\n{}",
+    f'<article><h1>T</h1><p>{{}}</p><div class="comment-list">{prose(7)}</div>': "T\n{}",
+    f'<div><h1>T</h1><p>{{}}</p><div class="sidebar-left">{prose(7)}</div></div>': "T\n{}",
+}
+
+
+@pytest.mark.parametrize("n_words", [2, 20, 300])
+def test_a_story_of_any_length_is_found_in_every_layout(spark, n_words):
+    pages, expected = [], []
+    for layout, (markup, text) in enumerate(LAYOUTS.items()):
+        # Each layout once on a lone page, and on a host of thirty pages with stories of their own.
+        for n in range(31):
+            story = f"{prose(100 + n, n_words - 1)} no{n}."
+            page, own = (part.replace("T", f"Title{n}").format(story) for part in (markup, text))
+            pages.append((f"site{layout}-{min(n, 1)}.test", page))
+            expected.append(own)
+    found = zip(pages, extracted(spark, pages), expected, strict=True)
+    assert {url: text[:40] for (url, _), text, own in found if text != own} == {}
+
+
+def test_repetition_decides_what_a_name_only_hints_at(spark):
+    def page(n):
+        box = f'<div class="share-note">{prose(min(n, 8) + 50, 12)}</div>'
+        return f'<article><p>{prose(n)}</p>{box}<p class="share-count">7 times</p></article>'
+
+    texts = extracted(spark, [("a.test", page(n)) for n in range(10)])
+    assert texts == [f"{prose(n)}\n{prose(n + 50, 12)}" for n in range(8)] + [prose(8), prose(9)]
+
+
+def test_a_real_form_and_the_comments_on_a_picture_are_no_story(spark):
+    htmls = [
+        "<form><h1>Sign in</h1><p>Enter your name and password.</p><input><input type=password>",
+        "<nav>Home</nav><form><p>Subscribe to hear from us every week.</p><input></form>",
+        f'<h1>Sunset</h1><img src="x"><div class="comment-list"><p>{prose(1)}</p></div>',
+    ]
+    pages = [(f"{n}.test", one) for n, one in enumerate(htmls)]
+    assert extracted(spark, pages) == ["", "", "Sunset"]
+
+
+@pytest.mark.parametrize("shard_pages", [1000, 9])
+def test_whole_extraction_equals_counting_every_window_in_plain_python(spread_spark, shard_pages):
+    draw = random.Random(0)
+    phrases = [prose(n, draw.randint(4, 14)) for n in range(400)]
+    pages = [
+        [" ".join(draw.sample(phrases, draw.randint(1, 3))) + "." for _ in range(3)]
+        for _ in range(120)
+    ]
+    streams = [[word for box in boxes for word in ["<div>", *box.split()]] for boxes in pages]
+    holders = defaultdict(set)
+    for n, stream in enumerate(streams):
+        for at in range(len(stream) - 5):
+            holders[n % 2, *stream[at : at + 6]].add(n)
+    htmls, expected = [], []
+    for n, (boxes, stream) in enumerate(zip(pages, streams)):
+        starts = [at for at in range(len(stream)) if len(holders[n % 2, *stream[at : at + 6]]) > 1]
+        covered, kept, first = {at + k for at in starts for k in range(6)}, [f"Story{n}."], 0
+        for box in boxes:
+            own = range(first, first := first + len(box.split()) + 1)
+            is_copy = sum(box in other for other in pages[n % 2 :: 2]) > 1
+            kept += [box] * (not is_copy and len(covered.intersection(own)) < 0.7 * len(own))
+        markup = "".join(f'<div class="share-note">{box}</div>' for box in boxes)
+        htmls.append((f"{n % 2}.test", f"<article><p>Story{n}.</p>{markup}</article>"))
+        expected.append("\n".join(kept))
+    assert 150 < sum(text.count("\n") for text in expected) < 300
+    assert extracted(spread_spark, htmls, shard_pages=shard_pages) == expected
+
+
 def test_odd_pages_each_get_a_row(spread_spark):
     long = prose(1, 100_000)
     rows = [(1, None, None), (2, "", ""), (3, "::", "plain"), (None, "a.test", "<nav>x</nav>")]
@@ -208,6 +305,6 @@ def test_the_suffix_array_finds_the_repeats_that_brute_force_does(pages, width):
     owners = np.array([n for n, page in enumerate(pages) for _ in page], np.int64)
     stream = TokenStream(tokens, owners, width)
     windows, n_pages = stream.shared_windows(min_pages=2)
-    assert stream.count_pages(windows).tolist() == n_pages.tolist()
+    assert sorted(n_pages) == sorted(len(own) for own in holders.values() if len(own) > 1)
     coverage = stream.coverage(windows, n_pages)
     assert coverage.tolist() == [level(page, at) for page in pages for at in range(len(page))]
