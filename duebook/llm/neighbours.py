@@ -1,8 +1,13 @@
 """Nearest neighbours by Euclidean distance, as a block matrix product on 8-bit codes.
 
-Each block of queries meets each block of candidates in one task. There, products of int8 codes give
-every distance up to a proven error; only pairs that this cannot rule out are measured again on the
-original vectors. Heaps merge the blocks' best. No true neighbour is lost to the quantisation.
+The queries are broadcast in blocks of bounded size, one after the other, and the candidates stream
+past each block from where they lie. Products of int8 codes give every distance up to a proven
+error; only pairs that this cannot rule out are measured again on the original vectors. A task keeps
+each query's best until its end, and heaps merge those of all tasks. No true neighbour is lost.
+
+Were every task to report its best for every query, that would grow with the square of the input.
+So a sixteenth of the candidates is searched first, in the same way. A query's last neighbour there
+is a *ceiling*, and about sixteen times ``k`` of all candidates lie under it, however many they are.
 """
 
 from __future__ import annotations
@@ -16,11 +21,16 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.frames import empty, pin, pin_as_table, stack
+from duebook.operators.running import running_sum, with_running
+
 BLOCK_VALUES = 2**22
 
+_THINNING = 16
 _CODE_RANGE = 127
 _TILE_QUERIES = 128
 _TILE_CANDIDATES = 2048
@@ -32,6 +42,7 @@ _PAIRS = pa.schema({"query_id": pa.int64(), "score": pa.float64(), "vec_id": pa.
 _RANKED = pa.schema(
     {"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()}
 )
+_RANKED_COLUMNS = "query_id long, rank int, vec_id long, score double"
 
 
 def nearest_neighbours(
@@ -47,22 +58,70 @@ def nearest_neighbours(
     The score is the distance in double precision, and ties go to the lower id. A query meets all
     candidates of its dimension but those with its own id. Rows without an id, and vectors that are
     null, all zero or hold a null or non-finite value, take no part. Repeated candidates count each
-    time; of queries that share an id, the lowest vector is used. A block holds about
-    ``block_values`` numbers, which bounds the memory of a task.
+    time; of queries that share an id, the lowest vector is used. Other columns are dropped, and
+    without queries or candidates there are no rows.
+
+    A block of queries holds ``block_values`` numbers and one more vector at most, which bounds the
+    broadcast and the memory of a task. ``candidates`` is read once per block.
     """
     if k < 1:
         raise ValueError("at least one neighbour must be asked for")
     asking = _usable(queries, vec_id, vector).groupBy("id").agg(F.min("vector").alias("vector"))
-    offered = _usable(candidates, vec_id, vector)
-    n_rows = _blocks_needed(asking, block_values)
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    n_columns = max(_blocks_needed(offered, block_values), math.ceil(cores / n_rows))
+    counted = with_running(asking, [], ["id"], n_values=running_sum(F.size("vector")))
+    numbered = counted.selectExpr("id", "vector", f"(n_values - 1) DIV {block_values} AS block")
+    blocks = pin_as_table(numbered)
+    (last_block,) = blocks.agg(F.max("block")).first()
+    if last_block is None:
+        return empty(queries.sparkSession, _RANKED_COLUMNS)
+
+    *samples, offered = _ever_larger(_usable(candidates, vec_id, vector))
+    results = []
+    for number in range(last_block + 1):
+        block = blocks.filter(F.col("block") == number).drop("block").toArrow()
+        lasts = _RANKED.empty_table()
+        for sample in samples:
+            lasts = _search(block, lasts, sample, k).filter(F.col("rank") == k).toArrow()
+        results.append(_search(block, lasts, offered, k))
+    return stack(results)
+
+
+def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
+    named = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
+    return named.filter(
+        """id IS NOT NULL AND exists(vector, x -> x != 0)
+           AND forall(vector, x -> abs(double(x)) < double('inf'))"""
+    )
+
 
-    def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        if not query_block.num_rows or not candidate_block.num_rows:
-            return _PAIRS.empty_table()
-        tiles = _nearest_in_block(_Block.of(query_block), _Block.of(candidate_block), k)
-        return pa.Table.from_batches(tiles, _PAIRS)
+def _ever_larger(offered: DataFrame) -> list[DataFrame]:
+    """Stored samples, of which the first has few partitions, and at last all the candidates."""
+    n_tasks = offered.rdd.getNumPartitions()
+    cores = offered.sparkSession.sparkContext.defaultParallelism
+    if 2 * n_tasks < cores:
+        offered, n_tasks = pin(offered.repartition(cores)), cores
+    frames = [offered]
+    while n_tasks > _THINNING:
+        n_tasks = math.ceil(n_tasks / _THINNING)
+        is_drawn = F.pmod(F.xxhash64("id", F.lit(len(frames))), F.lit(_THINNING)) == 0
+        frames.insert(0, pin(frames[0].filter(is_drawn).repartition(n_tasks)))
+    return frames
+
+
+def _search(block: pa.Table, lasts: pa.Table, offered: DataFrame, k: int) -> DataFrame:
+    """Store the nearest candidates for a block of queries, given their ``lasts`` in a sample."""
+    lasts = lasts.take(pc.index_in(block["id"], lasts["query_id"].combine_chunks()))
+    block = block.append_column("ceiling", lasts["score"].fill_null(math.inf))
+    block = block.append_column("ceiling_id", lasts["vec_id"].fill_null(2**63 - 1))
+    shared = offered.sparkSession.sparkContext.broadcast(block)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        searches = {size: _Search(rows, k) for size, rows in _by_dimension(shared.value)}
+        for batch in batches:
+            for size, rows in _by_dimension(pa.Table.from_batches([batch])):
+                if size in searches:
+                    searches[size].meet(rows)
+        for search in searches.values():
+            yield search.found()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
@@ -74,48 +133,30 @@ def nearest_neighbours(
         for rows in batched(ranked, 10_000):
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=_RANKED)
 
-    cell = ("dimension", "row", "column")
-    return (
-        _dealt(asking, "row", n_rows, "column", n_columns)
-        .groupBy(*cell)
-        .cogroup(_dealt(offered, "column", n_columns, "row", n_rows).groupBy(*cell))
-        .applyInArrow(search, "query_id long, score double, vec_id long")
-        .repartition("query_id")
-        .sortWithinPartitions("query_id")
-        .mapInArrow(merge, "query_id long, rank int, vec_id long, score double")
-    )
-
-
-def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    named = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
-    return named.filter(
-        """id IS NOT NULL AND exists(vector, x -> x != 0)
-           AND forall(vector, x -> abs(double(x)) < double('inf'))"""
-    )
-
-
-def _blocks_needed(rows: DataFrame, block_values: int) -> int:
-    (values,) = rows.agg(F.sum(F.size("vector"))).first()
-    return max(math.ceil((values or 0) / block_values), 1)
+    try:
+        return pin_as_table(
+            offered.mapInArrow(scan, "query_id long, score double, vec_id long")
+            .repartition("query_id")
+            .sortWithinPartitions("query_id")
+            .mapInArrow(merge, _RANKED_COLUMNS)
+        )
+    finally:
+        shared.destroy()
 
 
-def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Put each row in one block of its own side, and copy it for every block of the other."""
-    return rows.selectExpr(
-        "*",
-        "size(vector) AS dimension",
-        f"int(pmod(xxhash64(id, vector), {n_own})) AS `{own}`",
-        f"explode(sequence(0, {n_other - 1})) AS `{other}`",
-    )
+def _by_dimension(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    sizes = pc.list_value_length(rows["vector"])
+    return ((size.as_py(), rows.filter(pc.equal(sizes, size))) for size in sizes.unique())
 
 
 @dataclass(frozen=True)
 class _Block:
     """Vectors with their codes. A code times its scale is within ``errors`` of the vector.
 
-    They are sorted by scale, so that the errors within a tile are alike.
+    They are sorted by scale, in the ``order`` of these rows, so that a tile's errors are alike.
     """
 
+    order: np.ndarray
     ids: np.ndarray
     vectors: np.ndarray
     codes: np.ndarray
@@ -134,33 +175,66 @@ class _Block:
         rounded = codes * scales[:, None]
         norms = np.linalg.norm(rounded, axis=1)
         errors = np.linalg.norm(vectors - rounded, axis=1) + _ROUNDING * norms
-        return cls(rows["id"].to_numpy()[order], vectors, codes, scales, norms**2, errors)
-
-
-def _nearest_in_block(queries: _Block, candidates: _Block, k: int) -> Iterator[pa.RecordBatch]:
-    """Each query's ``k`` nearest candidates of the block, a tile of queries at a time."""
-    for rows in _tiles(len(queries.ids), _TILE_QUERIES):
-        ids, vectors = queries.ids[rows], queries.vectors[rows]
-        # No query's kth distance is above its ceiling.
-        ceilings, best = np.full(len(ids), np.inf), np.empty(0, _FOUND)
-        for columns in _tiles(len(candidates.ids), _TILE_CANDIDATES):
-            squares = _estimated_squares(queries, rows, candidates, columns)
-            # By the triangle inequality, a distance is off by the two vectors' errors at most.
-            errors = queries.errors[rows] + candidates.errors[columns].max()
-            is_own = ids[:, None] == candidates.ids[columns]
-            if columns.start == 0 and squares.shape[1] >= k:
-                kth = np.partition(np.where(is_own, np.inf, squares), k - 1, axis=1)[:, k - 1]
-                ceilings = np.sqrt(np.maximum(kth, 0)) + errors
-            asking, offered = np.nonzero(~(is_own | (squares > (ceilings + errors)[:, None] ** 2)))
-
-            scores = _distances(vectors, asking, candidates.vectors[columns], offered)
-            found = np.rec.fromarrays([asking, scores, candidates.ids[columns][offered]], _FOUND)
-            best = np.concatenate([best, found])
-            best = best[np.lexsort((best["id"], best["score"], best["query"]))]
-            ranks = np.arange(len(best)) - np.searchsorted(best["query"], best["query"]) + 1
-            ceilings[best["query"][ranks == k]] = best["score"][ranks == k]
-            best = best[ranks <= k]
-        yield pa.record_batch([ids[best["query"]], best["score"], best["id"]], schema=_PAIRS)
+        return cls(order, rows["id"].to_numpy()[order], vectors, codes, scales, norms**2, errors)
+
+
+class _Search:
+    """Queries of one dimension, each with the nearest of the candidates that it has met so far."""
+
+    def __init__(self, rows: pa.Table, k: int):
+        self._queries, self._k = _Block.of(rows), k
+        # No query's last neighbour comes after this distance and, at that distance, after this id.
+        self._ceilings = rows["ceiling"].to_numpy()[self._queries.order]
+        self._ceiling_ids = rows["ceiling_id"].to_numpy()[self._queries.order]
+        self._tiles = list(_tiles(rows.num_rows, _TILE_QUERIES))
+        self._best = [np.empty(0, _FOUND)] * len(self._tiles)
+
+    def meet(self, rows: pa.Table) -> None:
+        """Take more candidates into account."""
+        at_once = max(_VALUES_AT_ONCE // self._queries.codes.shape[1], 1)
+        for some in _tiles(rows.num_rows, at_once):
+            candidates = _Block.of(rows[some])
+            for n, tile in enumerate(self._tiles):
+                for columns in _tiles(len(candidates.ids), _TILE_CANDIDATES):
+                    found = self._under_ceilings(tile, candidates, columns)
+                    if len(found):
+                        self._best[n] = self._first(np.concatenate([self._best[n], found]))
+
+    def found(self) -> pa.RecordBatch:
+        """The best pairs so far."""
+        best = np.concatenate(self._best)
+        columns = [self._queries.ids[best["query"]], best["score"], best["id"]]
+        return pa.record_batch(columns, schema=_PAIRS)
+
+    def _under_ceilings(self, rows: slice, candidates: _Block, columns: slice) -> np.ndarray:
+        queries, ids, k = self._queries, candidates.ids[columns], self._k
+        squares = _estimated_squares(queries, rows, candidates, columns)
+        # By the triangle inequality, a distance is off by the two vectors' errors at most.
+        errors = queries.errors[rows] + candidates.errors[columns].max()
+        is_out, reach = queries.ids[rows, None] == ids, self._ceilings[rows]
+        if len(ids) >= k and np.isinf(reach).any():
+            kth = np.partition(np.where(is_out, np.inf, squares), k - 1, axis=1)[:, k - 1]
+            reach = np.fmin(reach, np.sqrt(np.maximum(kth, 0)) + errors)
+        is_out |= squares > (reach + errors)[:, None] ** 2
+        # Nothing is nearer than a copy, so a query with enough of them needs only lower ids.
+        has_copies = self._ceilings[rows] == 0
+        is_out[has_copies] |= ids > self._ceiling_ids[rows][has_copies, None]
+
+        asking, offered = np.nonzero(~is_out)
+        asking += rows.start
+        scores = _distances(queries.vectors, asking, candidates.vectors[columns], offered)
+        ceilings, is_early = self._ceilings[asking], ids[offered] <= self._ceiling_ids[asking]
+        found = np.rec.fromarrays([asking, scores, ids[offered]], _FOUND)
+        return found[(scores < ceilings) | ((scores == ceilings) & is_early)]
+
+    def _first(self, found: np.ndarray) -> np.ndarray:
+        """Each query's ``k`` best pairs, of which the last becomes its ceiling."""
+        best = found[np.lexsort((found["id"], found["score"], found["query"]))]
+        ranks = np.arange(len(best)) - np.searchsorted(best["query"], best["query"]) + 1
+        lasts = best[ranks == self._k]
+        self._ceilings[lasts["query"]] = lasts["score"]
+        self._ceiling_ids[lasts["query"]] = lasts["id"]
+        return best[ranks <= self._k]
 
 
 def _estimated_squares(a: _Block, rows: slice, b: _Block, columns: slice) -> np.ndarray:

@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
-from duebook.llm import jobs
+from duebook.llm import jobs, neighbours
 from duebook.llm.neighbours import nearest_neighbours
+from duebook.operators.frames import pin
 from tests.llm.support import assert_agrees_with_sql, frame, with_clashes, write_corpus
+from tests.support import output_rows
 
 
 def test_recall_on_the_sample_is_complete(spark, samples):
@@ -42,6 +45,43 @@ def test_ceilings_carried_from_tile_to_tile_lose_nothing(spark, tmp_path):
     assert_agrees_with_sql(jobs.nearest_embeddings(spark, data_dir), "nearest_embeddings", data_dir)
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """For each search of a block of queries, how many rows it shuffles."""
+    counts, store = [], neighbours.pin_as_table
+
+    def watched(rows):
+        if "rank" in rows.columns:
+            rows.collect()
+            counts.append(sum(output_rows(rows, "Exchange")))
+        return store(rows)
+
+    monkeypatch.setattr(neighbours, "pin_as_table", watched)
+    return counts
+
+
+def test_candidates_are_not_copied_for_each_of_sixteen_blocks(spark, tmp_path, shuffled):
+    vectors = np.random.default_rng(2).normal(size=(3200, 4))
+    data_dir = write_corpus(tmp_path, embeddings=enumerate(vectors.tolist()))
+    everyone = pin(jobs.read_table(spark, data_dir, "embeddings").repartition(8))
+    found = nearest_neighbours(everyone.filter("vec_id % 100 = 0"), everyone, block_values=8)
+    assert_agrees_with_sql(found, "nearest_embeddings", data_dir)
+    assert len(shuffled) == 16 and sum(shuffled) < 2 * len(vectors)
+
+
+def test_ceilings_from_a_sample_keep_the_shuffle_from_growing_with_the_tasks(
+    spark, tmp_path, shuffled
+):
+    vectors = np.random.default_rng(3).normal(size=(12_000, 4))
+    vectors[::3] = vectors[0]
+    data_dir = write_corpus(tmp_path, embeddings=enumerate(vectors.tolist()))
+    everyone = pin(jobs.read_table(spark, data_dir, "embeddings").repartition(64))
+    found = nearest_neighbours(everyone.filter("vec_id % 100 = 0"), everyone)
+    assert_agrees_with_sql(found, "nearest_embeddings", data_dir)
+    # Left to themselves, the 64 tasks would report 640 pairs for each of the 120 queries.
+    assert len(shuffled) == 2 and sum(shuffled) < 260 * 120
+
+
 def test_repeated_rows_are_one_query_but_several_candidates(spark):
     rows = frame(spark, "embeddings", [(0, [3.0, 0.0])] * 2 + [(1, [0.0, 4.0])] * 2)
     found = nearest_neighbours(rows.filter("vec_id = 0"), rows).collect()
