@@ -2,7 +2,8 @@
 
 Tags, roles and plain names make furniture, unless the element turns out to wrap the story. A word
 inside a longer name ("share-price", "content sidebar-left") removes nothing: it only casts a doubt,
-which is settled later by what the host repeats. No rule depends on how long a story is.
+which is settled later by what the host repeats. A story needs no particular length; only where the
+structure cannot tell it from a teaser does the longer of the two win.
 """
 
 from __future__ import annotations

@@ -183,13 +183,14 @@ def _extracts(rows: pa.Table, totals: pa.Table, rules: TemplateRules) -> Iterato
     needed = np.ceil(rules.min_cover * sizes).astype(np.int64)
     for n in np.flatnonzero(np.add.reduceat(np.sign(coverage), starts) >= needed):
         levels[n] = np.sort(coverage[starts[n] : starts[n] + sizes[n]])[-needed[n]]
-    levels[shard.doubted] = np.maximum(levels[shard.doubted], shard.wholes.coverage(*repeats))
+    recurrences = levels.copy()
+    recurrences[shard.doubted] = np.maximum(levels[shard.doubted], shard.wholes.coverage(*repeats))
 
     blocks = list(zip(shard.blocks(), levels.tolist(), strict=True))
     is_path = np.isin(windows, np.unique(shard.paths))
     path_pages = dict(zip(windows[is_path].tolist(), n_pages[is_path].tolist(), strict=True))
     for first, end in pairwise(np.cumulative_sum(shard.n_blocks, include_initial=True)):
-        page = _without_doubts(blocks[first:end])
+        page = _without_doubts(blocks[first:end], recurrences[first:end])
         article = _article(page, _site_wide(page, path_pages, host_pages, rules), rules)
         kept = set(map(id, article))
         removed = [(block, level) for block, level in blocks[first:end] if id(block) not in kept]
@@ -200,14 +201,14 @@ def _extracts(rows: pa.Table, totals: pa.Table, rules: TemplateRules) -> Iterato
         }
 
 
-def _without_doubts(blocks: Sequence[_Counted]) -> list[_Counted]:
+def _without_doubts(blocks: Sequence[_Counted], recurrences: np.ndarray) -> list[_Counted]:
     """An element in doubt stays if over a third of it is repeated no more than the story is.
 
     Outside a declared article that must be prose: there, a hint is enough to give labels away.
     """
     if not any(block.doubt and block.zone != FURNITURE for block, _ in blocks):
         return list(blocks)
-    zone, main = _main_zone(blocks)
+    zone, main = _main_zone([(block, n) for (block, _), n in zip(blocks, recurrences.tolist())])
     telling = [(block, n) for block, n in main if zone > UNDECLARED or is_prose(block.text)]
     sure = [(len(block.text), level) for block, level in telling if not block.doubt]
     copies = max(sure)[1] if sure else min((level for _, level in telling), default=0)

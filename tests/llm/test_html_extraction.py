@@ -166,7 +166,6 @@ LAYOUTS = {
     "<form><h1>T</h1><p>{}</p></form>": "T\n{}",
     '<form><input type="hidden"><input name="q"><div><h1>T</h1><p>{}</p></div></form>': "T\n{}",
     "<form><h1>T</h1><p>{}</p><label>Mail</label><input><input></form>": "T\n{}",
-    "<h1>T</h1><p>T leads.</p><section><article><p>{}</article></section>": "T\nT leads.\n{}",
     '<article><p>{}<table class="share-prices"><tr><td>T<td>42</table></article>': "{}\nT\n42",
     f"<article><h1>T</h1><p>{{}}<section><h2>Views</h2><div><b>Ann</b><p>{prose(7)}": "T\n{}",
     f"<main><h1>T</h1><p>{{}}<section><div>{prose(7)}</div><form><textarea></textarea>": "T\n{}",
@@ -208,6 +207,17 @@ def test_a_story_of_any_length_is_found_in_every_layout(spark, n_words):
     assert {url: text[:40] for (url, _), text, own in found if text != own} == {}
 
 
+def test_a_headline_and_lead_before_the_article_stay_but_a_site_name_does_not(spark):
+    body = f"<p>{prose(1)}</p>"
+    htmls = [
+        f"<h1>Title</h1><p>It leads.</p><section><article>{body}</article></section>",
+        f'<div class="post-header"><h1>Title</h1></div><div class="post-body">It leads.{body}',
+        f"<h1>Site</h1><p>Its motto.</p><article><h2>Title</h2>It leads.{body}</article>",
+    ]
+    pages = [(f"{n}.test", one) for n, one in enumerate(htmls)]
+    assert extracted(spark, pages) == [f"Title\nIt leads.\n{prose(1)}"] * 3
+
+
 def test_repetition_decides_what_a_name_only_hints_at(spark):
     def page(n):
         box = f'<div class="share-note">{prose(min(n, 8) + 50, 12)}</div>'
