@@ -15,10 +15,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.learning.forests import Split, Tree
 from duebook.llm.columns import unused_name, with_fields
 from duebook.llm.examples import training_set
 from duebook.llm.text_statistics import STATISTICS, text_statistics
-from duebook.llm.trees import Split, Tree, grow_forest
+from duebook.llm.trees import grow_forest
 
 MAX_EXAMPLES = 20_000
 ACCEPT_FROM = 0.3
@@ -129,7 +130,9 @@ def score_quality(
     """Add ``score``, from 0 to 1, and ``predicted``: 1 if the score reaches ``accept_from``.
 
     The whole text, and nothing else, decides. A null text scores like an empty one, whose
-    statistics are all 0. Every row stays, also repeated ones.
+    statistics are all 0. Every row stays, also repeated ones, and an empty table stays empty.
+    Columns with the names of the added ones are replaced. No text is cut, so a task needs some
+    tens of times the memory of the longest.
     """
     scored = _with_score(docs, model, text, "score")
     return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))

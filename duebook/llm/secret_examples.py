@@ -25,6 +25,7 @@ _ALPHABETS = {
     "base62": string.ascii_letters + string.digits,
     "base64": string.ascii_letters + string.digits + "+/",
     "typed": string.ascii_letters + string.digits * 2 + "!#$%@?",
+    "wild": string.ascii_letters + string.digits * 2 + "!#$%@?&;,^~+*_./:-",
     "word": "aaeeeeiioouttnnrrsshhldcmbgwp",
     "shout": "AAEEEEIIOOUTTNNRRSSHHLDCMBGWP",
     "accented": "aeiouéèüöñtnrsl",
@@ -44,6 +45,28 @@ _PASSWORDS = (
     "{word:6}{digit:3}",
     "{digit:12}",
 )
+_CHOSEN_PASSWORDS = (
+    "{typed:3}",
+    "{typed:4}",
+    "{typed:5}",
+    "{typed:6}",
+    "{digit:4}",
+    "{word:3}{digit:1}",
+    "{wild:12}",
+    "{wild:18}",
+)
+_PLAIN_PASSWORDS = (
+    *("{word:3}", "{word:5}", "{word:9}", "{shout:1}{word:7}"),
+    *("{word:3}app{word:3}", "{word:5}test", "main{word:4}"),
+)
+_PASSPHRASES = (
+    "{word:7} {word:5} {word:7} {word:6}",
+    "{word:5} {word:6} {word:4}",
+    "{word:6} {word:8}",
+    "{shout:1}{word:6} {word:5} {word:7} {word:6}",
+    "{word:5} {typed:4} {word:6}{digit:2}",
+    "{word:4}-{word:7}-{word:5}-{word:6}",
+)
 _ISSUED = (
     "AKIA{base32:16}",
     "ASIA{caps:16}",
@@ -74,6 +97,19 @@ _PLACEHOLDERS = (
     "ghp_" + "x" * 36,
     "AKIA" + "X" * 16,
 )
+_NO_VALUES = (
+    *("true", "false", "null", "None", "no", "off", "str", "String"),
+    *("***", "...", "xxx", "?", "-", "%s", "{{ vault_value }}"),
+    *("$PASS", "${shout:6}", "${caps:2}_{shout:4}", "${shout:5}_{caps:3}", "$({word:3}"),
+)
+_MESSAGES = (
+    "Enter your password",
+    "Password is required",
+    "your password here",
+    "{shout:1}{word:4} the password",
+    "Your password {word:2} {word:3} {word:5}",
+)
+_SHORT_VALUES = ("{word:2}", "{word:4}", "{shout:1}{word:3}", "{digit:1}", "{digit:2}", "{digit:4}")
 _WORDS = ("{word:7}", "{word:12}", "{shout:1}{word:8}", "{accented:9}", "{shout:8}!!")
 _NAMES_AND_NUMBERS = (
     "{shout:16}",
@@ -109,23 +145,52 @@ _AS_CREDENTIAL = (
     " API_KEY=|\n",
     ' "client_secret": "|", ',
     " secret_key = '|'\n",
+    " <apiKey>|</apiKey>",
+    " --token | ",
 )
-_AS_LOGIN = (" Authorization: Bearer |\n", " postgres://admin:|@db.test/")
+_AS_ENCLOSED_PASSWORD = (' password = "|"\n', " 'passphrase': '|', ", " <password>|</password>")
+_AS_PASSWORD = (*_AS_ENCLOSED_PASSWORD, " DB_PASSWORD=| ", " pwd: |\n", " --password | ")
+_AS_NO_PASSWORD = (" Password: | ", " your password: | ", " password = |, ", " PASSWORD_MODE=|\n")
+_IN_URL = (" postgres://admin:|@db.test/", " redis://:|@cache ")
+_AS_LOGIN = (" Authorization: Bearer |\n", *_IN_URL)
+_AS_LOOKUP_KEY = (" the secret: | ", " the key: | ", ' key="|" ', " <key>|</key>", " next token: | ")
+_AS_ANYTHING = ("\nMAILER=|\n", '\n  billing: "|"\n')
 _AS_HARMLESS = (" commit | ", " sha256: |\n", ' "checksum": "|", ', " request_id=| ", ";base64,|")
 _AS_SETTING = (" name=| ", " Note: | ", ' value = "|"\n')
 _AS_PROPERTY = (" token_lifetime=| ", " PASSWORD_POLICY=|\n", ' "secretName": "|", ')
 
-# Whether they are secrets, the masks of the values, and the places where they stand.
+_CONFIG_PATHS = (".env", "config/app.yml", "deploy/credentials.ini")
+_LOCK_PATHS = ("yarn.lock", "go.sum", "pnpm-lock.yaml")
+_TEST_PATHS = ("tests/login.py", "docs/setup.md", "fixtures/users.json")
+_OTHER_PATHS = ("", "", "", "web", "books", "src/main.py")
+_ANYWHERE = _CONFIG_PATHS + _LOCK_PATHS + _TEST_PATHS + _OTHER_PATHS
+_STOCK_PASSWORDS = ("password{digit:3}", "test{digit:4}", "secret{digit:1}", "admin{digit:3}")
+
+# Whether they are secrets, the masks of the values, the places where they stand, and their files.
 _KINDS = (
-    (True, _ISSUED, _IN_PROSE * 2 + _AS_CREDENTIAL + _AS_SETTING + (" access_key_id = |\n",)),
-    (True, _HASHES + _KEYS + _PASSWORDS, _AS_CREDENTIAL + _AS_LOGIN),
-    (False, _HASHES + _NAMES_AND_NUMBERS, _IN_PROSE + _AS_HARMLESS + _AS_SETTING),
-    (False, _KEYS, _AS_HARMLESS),
-    (False, _PLACEHOLDERS, _AS_CREDENTIAL + _AS_LOGIN),
-    (False, _WORDS + _SETTINGS, _AS_SETTING * 2 + _AS_PROPERTY),
-    (False, _WORDS, (" the secret: | ", " the key: | ")),
+    (True, _ISSUED, _IN_PROSE * 2 + _AS_CREDENTIAL + _AS_SETTING + (" key_id = |\n",), _ANYWHERE),
+    (True, _HASHES + _KEYS + _PASSWORDS, _AS_CREDENTIAL + _AS_LOGIN, _ANYWHERE),
+    (True, _CHOSEN_PASSWORDS, _AS_PASSWORD + _IN_URL, _ANYWHERE),
+    (True, _CHOSEN_PASSWORDS[-2:], _AS_CREDENTIAL, _ANYWHERE),
+    (True, _PLAIN_PASSWORDS, _AS_PASSWORD * 2, _ANYWHERE),
+    (True, _PASSPHRASES, (*_AS_ENCLOSED_PASSWORD, ' secret = "|"\n') * 2, _ANYWHERE),
+    (False, _PLAIN_PASSWORDS, _AS_NO_PASSWORD, _ANYWHERE),
+    (False, _HASHES + _NAMES_AND_NUMBERS, _IN_PROSE + _AS_HARMLESS, _ANYWHERE),
+    (False, _NAMES_AND_NUMBERS, _AS_SETTING, _ANYWHERE),
+    (False, _KEYS, _AS_HARMLESS, _ANYWHERE),
+    (False, _PLACEHOLDERS, _AS_CREDENTIAL + _AS_LOGIN + _AS_ENCLOSED_PASSWORD, _ANYWHERE),
+    (False, _NO_VALUES, _AS_PASSWORD, _ANYWHERE),
+    (False, _MESSAGES, _AS_ENCLOSED_PASSWORD + _AS_LOOKUP_KEY[2:4], _ANYWHERE),
+    (False, _WORDS + _SETTINGS, _AS_SETTING * 2 + _AS_PROPERTY, _ANYWHERE),
+    (False, _WORDS + _SHORT_VALUES + _PASSPHRASES[:3], _AS_LOOKUP_KEY + _AS_PROPERTY, _ANYWHERE),
+    # Here the path decides: a nameless random value is a key among settings and a checksum
+    # elsewhere, and a password that anyone would think of opens nothing in a test.
+    (True, _HASHES[1:4] + _KEYS, _AS_ANYTHING * 2, _CONFIG_PATHS),
+    (False, _HASHES[1:4] + _KEYS, _AS_ANYTHING, _LOCK_PATHS),
+    (False, _HASHES, _AS_ANYTHING + _AS_SETTING, _TEST_PATHS + _OTHER_PATHS),
+    (True, _STOCK_PASSWORDS, _AS_PASSWORD, _CONFIG_PATHS + _OTHER_PATHS),
+    (False, _STOCK_PASSWORDS, _AS_PASSWORD, _TEST_PATHS),
 )
-_PATHS = ("", "", "web", ".env", "config/app.yml", "src/main.py", "tests/login.py", "yarn.lock")
 _NEIGHBOURS = (*["and so on"] * 5, "the key is kept", "a password for", "for example", "a hash of")
 
 
@@ -133,28 +198,28 @@ def starter_findings(spark: SparkSession, per_shape: int = 10) -> DataFrame:
     """``value``, ``before``, ``after``, ``path`` and ``is_secret``; the same rows in every run."""
     kinds = ", ".join(
         f"""struct({is_secret} AS is_secret, {_array(map(_expanded, masks))} AS masks,
-            {_array(places)} AS places)"""
-        for is_secret, masks, places in _KINDS
+            {_array(places)} AS places, {_array(paths)} AS paths)"""
+        for is_secret, masks, places, paths in _KINDS
     )
     markers = (chr(_FIRST_MARKER + n) for n in range(len(_ALPHABETS)))
     alphabets = f"map_from_arrays({_array(markers)}, {_array(_ALPHABETS.values())})"
     choices = f"transform(split(mask, ''), mark -> ifnull(try_element_at({alphabets}, mark), mark))"
     drawn = "(choice, n) -> substr(choice, pmod(hash(lot, n), length(choice)) + 1, 1)"
 
-    def one_of(options: tuple[str, ...], purpose: str) -> str:
-        return f"{_array(options)}[pmod(hash(lot, '{purpose}'), {len(options)})]"
+    def one_of(options: str, purpose: str) -> str:
+        return f"{options}[pmod(hash(lot, '{purpose}'), size({options}))]"
 
     return (
         spark.range(per_shape, numPartitions=2)
         .selectExpr("id", f"inline(array({kinds}))")
-        .selectExpr("id", "is_secret", "places", "explode(masks) AS mask")
-        .selectExpr("id", "is_secret", "mask", "posexplode(places) AS (turn, place)")
+        .selectExpr("id", "is_secret", "paths", "places", "explode(masks) AS mask")
+        .selectExpr("id", "is_secret", "paths", "mask", "posexplode(places) AS (turn, place)")
         .selectExpr("*", "xxhash64(id, mask, turn, is_secret) AS lot")
         .selectExpr(
             f"array_join(transform({choices}, {drawn}), '') AS value",
-            f"{one_of(_NEIGHBOURS, 'before')} || split_part(place, '|', 1) AS before",
-            f"split_part(place, '|', 2) || {one_of(_NEIGHBOURS, 'after')} AS after",
-            f"{one_of(_PATHS, 'path')} AS path",
+            f"{one_of(_array(_NEIGHBOURS), 'before')} || split_part(place, '|', 1) AS before",
+            f"split_part(place, '|', 2) || {one_of(_array(_NEIGHBOURS), 'after')} AS after",
+            f"{one_of('paths', 'path')} AS path",
             "is_secret",
         )
     )

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.learning.forests import Tree
 from duebook.llm.columns import sql_string, with_fields
 from duebook.llm.examples import training_set
-from duebook.llm.trees import Tree, grow_forest, vote_sql
+from duebook.llm.trees import grow_forest, vote_sql
 
 MAX_EXAMPLES = 20_000
 REDACTION = "[SECRET]"
@@ -24,7 +25,8 @@ _CONTEXT_CHARS = 48
 _STRIDE = 256
 
 # Words that name a credential, that name a harmless random value, and that announce an example.
-_CREDENTIAL_WORDS = "passw(or)?d|passphrase|pwd|secret|token|credential|auth\\b|bearer|key\\b"
+_PASSWORD_WORDS = "passw(or)?d|passphrase|pwd"
+_CREDENTIAL_WORDS = f"{_PASSWORD_WORDS}|secret|token|credential|auth\\b|bearer|key\\b"
 _HARMLESS_WORDS = (
     "sha-?\\d|md5|hash|checksum|digest|commit|revision|uuid|[ _]id\\b|etag|integrity|base64|version"
 )
@@ -39,23 +41,45 @@ _KEY_BODY = "(?:[^-]++|-(?!----(?:BEGIN|END) ))*+"
 # A key that lacks its last line: headers and base64, whose lines may be indented or escaped.
 _KEY_HEADER = r"(?:Version|Comment|Hash|Charset|Proc-Type|DEK-Info): [^\r\n\\]*+"
 _UNENDED_KEY_BODY = rf"(?:[\w+/=]++|\\/|(?:[\r\n]|\\++[rn])[ \t]*+(?:{_KEY_HEADER})?)*+"
-_ASSIGNMENT = r"""[=:]>?[ \t]{0,12}["']?"""
+_ASSIGNMENT = r"""[=:]>?[ \t]{0,12}["'`]?"""
 # A URL, or a credential's name with its value, is no candidate as a whole: the secret lies inside.
 _HOLDS_CANDIDATE = rf"[\w.+-]++(?:(?::\w++)?://|(?<=(?i:{_CREDENTIAL_WORDS}))[=:])"
-# In order of precedence: a private key, the password in a URL, a value that is assigned to
-# something, and a long token that is no ordinary word.
-_CANDIDATE = "|".join(
-    (
-        rf"-----BEGIN {_KEY_ARMOUR}(?:{_KEY_BODY}-----END {_KEY_ARMOUR}|{_UNENDED_KEY_BODY})",
-        r"""(?<=:)[^\s"':/@]{6,}+(?=@[\w-]++[.:/])""",
-        rf"(?<!\w)(?<={_ASSIGNMENT})(?!{_HOLDS_CANDIDATE})"
-        r"""[^\s"'=:>,;/][^\s"',;&]{5,}(?<![.)\]])""",
-        rf"(?<!{_TOKEN})(?={_TOKEN}[a-z_+/-]*+[0-9A-Z]){_TOKEN}{{16,}}+"
-        rf"(?:\.{_TOKEN}{{8,}}+){{0,4}}={{0,2}}",
-    )
+# What announces a credential: its name in an assignment, in a command-line flag or in a tag.
+_NAME = f"(?i:{_CREDENTIAL_WORDS})"
+_NAME_ASSIGNED = rf"""{_NAME}\w{{0,20}}\\?["']?\]?[ \t]{{0,12}}(?::=|[=:]>?)[ \t]{{0,12}}"""
+_NAME_AS_FLAG = rf"--[\w-]{{0,24}}{_NAME}[ \t]{{1,4}}"
+_NAME_AS_TAG = rf"<[\w:.-]{{0,24}}{_NAME}\w{{0,20}}(?: [^<>]{{0,32}})?>\s{{0,16}}"
+# Without quotes, a value ends at a space, the next parameter, or punctuation that closes a phrase.
+_END_OF_VALUE = r"""[&;,][\w.-]++(?: \w++)?=|["'`](?!\w)|[.,;)\]]{1,4}+(?![^\s"'])"""
+_BARE_VALUE = rf"""(?!{_HOLDS_CANDIDATE}|[bru\\]["'])[^\s"'`=>](?:(?!{_END_OF_VALUE})\S)*+"""
+_PRIVATE_KEY = f"-----BEGIN {_KEY_ARMOUR}(?:{_KEY_BODY}-----END {_KEY_ARMOUR}|{_UNENDED_KEY_BODY})"
+_URL_PASSWORDS = (
+    r"""(?<=:)(?<=://[^\s/:@]{0,64}:)(?!\d++[?#])[^\s"'/]+(?=@[\w\[])""",
+    r"""(?<=:)[^\s"':/@]{6,}+(?=@[\w-]++[.:/])""",
+)
+# A value of any length that a name announces. Each pattern begins with its cheapest test.
+_ANNOUNCED = (
+    *(
+        rf"(?<={quote})(?<=(?:{_NAME_ASSIGNED}|{_NAME_AS_FLAG})[bru]?{quote}(?:{quote * 2})?)"
+        rf"(?!{_HOLDS_CANDIDATE})(?:[^{quote}\\\r\n]++|\\.)++(?={quote})"
+        for quote in "\"'`"
+    ),
+    rf'(?<=\\")(?<={_NAME_ASSIGNED}\\")(?:[^"\\\r\n]++|\\[^"])++(?=\\")',
+    rf"(?<=>\s{{0,16}})(?<={_NAME_AS_TAG})[^<\s]++(?:[ \t]++[^<\s]++)*+(?=\s*+</)",
+    rf"(?<={_NAME_AS_FLAG})(?!-){_BARE_VALUE}",
+    rf"""(?<={_ASSIGNMENT})(?<={_NAME_ASSIGNED}["'`]?){_BARE_VALUE}""",
+)
+# Without a name, only its looks speak for a value: it is assigned to something and has six
+# characters or more, or is a token of sixteen or more that is no ordinary word.
+_UNANNOUNCED = (
+    rf"""(?<={_ASSIGNMENT})(?!{_HOLDS_CANDIDATE})[^\s"'`=:>,;/][^\s"'`,;&]{{5,}}(?<![.)\]])""",
+    rf"(?<!{_TOKEN})(?={_TOKEN}[a-z_+/-]*+[0-9A-Z]){_TOKEN}{{16,}}+"
+    rf"(?:\.{_TOKEN}{{8,}}+){{0,4}}={{0,2}}",
 )
+# In order of precedence.
+_CANDIDATE = rf"{_PRIVATE_KEY}|(?<!\w)(?:{'|'.join(_URL_PASSWORDS + _ANNOUNCED + _UNANNOUNCED)})"
 # Every candidate holds or follows one of these, which are much cheaper to look for.
-_SIGN_OF_CANDIDATE = rf"[=:]|PRIVATE KEY|{_TOKEN}{{16}}"
+_SIGN_OF_CANDIDATE = rf"[=:>]|--|{_TOKEN}{{16}}"
 
 # How the keys of well-known issuers begin.
 _ISSUERS = {
@@ -75,14 +99,22 @@ _DICTIONARY = """
     insert item key list load local login main manager name none null number object option pass
     password path placeholder private public read redacted replace request required response sample
     secret server service session set setting string test text the this todo token true type
-    undefined user util value version word xxx your
+    undefined user util value version word xxx yes your
 """.split()
+# Words that stand alone where a value is switched off or only declared.
+_KEYWORDS = "any bool bytes int nil no off on str".split()
 
 
 def _matches(field: str, pattern: str) -> str:
     return f"rlike(found.{field}, {sql_string(pattern)})"
 
 
+def _named(words: str, ending: str = r"\w*") -> str:
+    """Whether one of the words is in the name, flag or tag right before the value."""
+    between = r"""(["'`\\\]\s=:>]|[bru](?=["']))"""
+    return _matches("before", rf"(?i)({words}){ending}( [^<>]*>)?{between}*(?<!\w)\z")
+
+
 def _share(pattern: str) -> str:
     rest = f"regexp_replace(found.value, {sql_string(pattern)}, '')"
     return f"1 - length({rest}) / length(found.value)"
@@ -104,17 +136,25 @@ _FEATURES = {
     "hex_digits": _share("[0-9a-fA-F]+"),
     "vowels": _share("[aeiouAEIOU]+"),
     "separators": _share("[-_./]+"),
+    "spaces": _share(" +"),
+    "is_reference": _matches("value", r"^(\$[{(]|\$[A-Z_]+$|%\(|%s$|\{|<)|[(\[]$"),
     "brackets": _share(r"[<>(){}\[\]*]+"),
     "non_ascii": _share(r"[^\x00-\x7F]"),
     "doubled": _share(r"(.)(?=\1)"),
     "dictionary": _share("(?i)" + "|".join(sorted(_DICTIONARY, key=len, reverse=True))),
-    "has_issuer": _matches("value", f"^({'|'.join(_ISSUERS.values())})"),
+    "is_keyword": _matches("value", f"(?i)^({'|'.join(_KEYWORDS + _DICTIONARY)})$"),
+    "has_issuer": _matches("value", f"(^| )({'|'.join(_ISSUERS.values())})"),
     "in_test_path": _matches("path", "(?i)test|fixture|mock|example|sample|docs?/"),
     "in_config_path": _matches("path", r"(?i)\.env|config|settings|credential|\.(ya?ml|ini|pem)$"),
     "in_lock_path": _matches("path", r"(?i)lock|\.sum$|manifest"),
     "is_assigned": _matches("before", rf"{_ASSIGNMENT}\z"),
-    "in_url_login": f"{_matches('before', r'://[^\s/:]+:\z')} AND {_matches('after', '^@')}",
-    "named_credential": _matches("before", rf"""(?i)({_CREDENTIAL_WORDS})\w*["' \t=:>]+\z"""),
+    "in_url_login": f"{_matches('before', r'://[^\s/:]*:\z')} AND {_matches('after', '^@')}",
+    "named_credential": _named(_CREDENTIAL_WORDS),
+    "named_password": _named(_PASSWORD_WORDS, ending=r"\d*"),
+    "named_secret": _named("secret", ending=""),
+    "is_parameter": _matches("before", r"\w=\z|--[\w-]+ \z"),
+    "ends_line": _matches("after", r"^([\r\n]|\z)"),
+    "is_enclosed": _matches("after", r"""^(\\?["'`]|\s*</)"""),
     "named_harmless": _matches("before", rf"(?i)({_HARMLESS_WORDS})\w*\W+\z"),
     "named_property": _matches("before", rf"(?i)({_PROPERTY_WORDS})\W*{_ASSIGNMENT}\z"),
     "near_credential": _matches("before", f"(?i){_CREDENTIAL_WORDS}"),
@@ -137,7 +177,7 @@ def fit_secret_forest(
     findings: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     n_trees: int = 21,
-    depth: int = 10,
+    depth: int = 12,
     seed: int = 0,
 ) -> SecretForest:
     """Learn from at most ``max_examples`` rows of :func:`secret_candidates` with ``is_secret``.
@@ -168,8 +208,15 @@ def scan_secrets(
     """Add ``n_candidates``, ``n_secrets``, ``findings`` and the ``redacted`` text.
 
     A finding has the ``start``, in code points from 0, and ``length`` of a secret, its ``kind`` and
-    the share of ``votes`` for it. ``path`` names a column that tells where the text is from. A null
-    text has no candidates and stays null. Every row stays, also repeated ones.
+    the share of ``votes`` for it. ``path`` names a column that tells where the text is from.
+
+    Behind a credential's name, flag or tag, and in a URL's login, a value of any length is judged,
+    and one in quotes up to its closing quote. Elsewhere it takes six characters after ``=`` or
+    ``:``, or sixteen in running text, since nothing else tells a shorter one from a word.
+
+    A null text has no candidates and stays null. Every row stays, also repeated ones, and an empty
+    table stays empty. Columns with the names of the added ones are replaced. A text of any length
+    is scanned whole, in memory a few times its size.
     """
     return with_fields(docs, _scan(forest, text, path))
 

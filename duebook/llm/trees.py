@@ -2,54 +2,26 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 
+from duebook.learning.forests import Split, Tree, read_trees
 from duebook.learning.training import feature_vector
 
-_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<vote>\S+)")
-
-
-@dataclass(frozen=True)
-class Split:
-    """An inner node: rows go to ``low`` if their feature is at most the threshold."""
-
-    feature: str
-    threshold: float
-    low: Tree
-    high: Tree
-
-
-# A leaf is the label that it votes for.
-Tree = Split | int
-
 
 def grow_forest(
     examples: DataFrame, features: Sequence[str], n_trees: int, depth: int, seed: int
 ) -> tuple[Tree, ...]:
-    """Fit trees that predict the 0 or 1 in ``label`` from the named numeric columns."""
+    """Fit trees that vote for the 0 or 1 in ``label`` from the named numeric columns."""
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, maxBins=128, seed=seed)
-    model = forest.fit(examples.select(feature_vector(features), "label"))
-    nodes = _NODE.finditer(model.toDebugString)
-    return tuple(_read(nodes, features) for _ in range(n_trees))
-
-
-def _read(nodes: Iterator[re.Match], features: Sequence[str]) -> Tree:
-    """The next tree of a listing that has each node before its two branches."""
-    node = next(nodes)
-    if node["vote"]:
-        return round(float(node["vote"]))
-    feature, threshold = features[int(node["feature"])], float(node["threshold"])
-    return Split(feature, threshold, _read(nodes, features), _read(nodes, features))
+    return read_trees(forest.fit(examples.select(feature_vector(features), "label")), features)
 
 
 def vote_sql(tree: Tree, features: str) -> str:
     """SQL for a tree's vote, where ``features`` is a struct with one field per feature."""
     if not isinstance(tree, Split):
-        return str(tree)
+        return str(round(tree))
     low, high = vote_sql(tree.low, features), vote_sql(tree.high, features)
     return f"if({features}.{tree.feature} <= {tree.threshold!r}D, {low}, {high})"

@@ -13,6 +13,7 @@ from duebook.llm import jobs
 from duebook.llm.secret_examples import starter_findings
 from duebook.llm.secret_scan import (
     REDACTION,
+    SecretForest,
     fit_secret_forest,
     redact_secrets,
     scan_secrets,
@@ -96,6 +97,69 @@ def test_secrets_are_found_behind_long_names_and_inside_other_values(spark, fore
     assert redacted == [place.format(REDACTION) for place, _ in cases] + harmless
 
 
+def test_announced_values_of_any_length_and_spelling_are_redacted_whole(spark, forest):
+    cases = [
+        ('password="{}"', "Xk9fj2Lq&88zzTT"),
+        ('DB_PASSWORD="{}"', "Xk9;fj&2Lq,88zz"),
+        ("DB_PASSWORD={}\n", "Xk9;fj&2Lq,88zz"),
+        ("password={}", "a9$Zq"),
+        ("pwd: {}, then log in", "7Qx"),
+        ("<password>{}</password>", "Xk9fj2Lq88zz"),
+        ('<db:password plain="1">\n  {}\n</db:password>', "Xk9fj2Lq88zz"),
+        ("login --password {} --verbose", "Xk9fj2Lq88zz"),
+        ("login --db-password '{}'", "Xk9f j2Lq"),
+        ('password = "{}"', "correct horse battery staple"),
+        ('{{"password": "{}", "user": "me"}}', 'Xk9\\"fj2\'Lq88'),
+        ("settings['password'] = `{}`", "Xk9fj2Lq88zz"),
+        ("Server=db;Password={};User Id=me", "Xk9fj2Lq88zz"),
+        ('password="{}"', "swordfish"),
+        ('{{\\"password\\":\\"{}\\"}}', "Xk9fj2Lq88zz"),
+        ("password = b'{}'", "Xk9fj2Lq88zz"),
+        ('password = """{}"""', "Xk9fj2Lq88zz"),
+        ("redis://:{}@localhost", "s3cr3t99xy"),
+        ("ftp://me:{}@files.test/", "q@7:Z"),
+    ]
+    harmless = [
+        *("password=true", "password: null", "def login(password: str):", 'password = ""'),
+        *('password: "Enter your password"', '<entry key="colour">', "<key>name</key>"),
+        *("max_tokens=256", "password=$DB_PASS", "login --password --verbose", "the key: it works"),
+        "http://host.test:8080/?to=me@mail.test",
+    ]
+    docs = documents(spark, [place.format(value) for place, value in cases] + harmless)
+    redacted = [row.text for row in redact_secrets(docs, forest).orderBy("doc_id").collect()]
+    assert redacted == [place.format(REDACTION) for place, _ in cases] + harmless
+
+
+def test_the_path_decides_where_the_text_cannot(spark, forest):
+    nameless, stock = f"PAYMENTS={made_up(1, 40, HEX)}", 'password = "password123"'
+    cases = [(nameless, "app/.env", 1), (nameless, "Cargo.lock", 0), (nameless, "news", 0)]
+    cases += [(stock, "src/db.py", 1), (stock, "tests/test_db.py", 0)]
+    docs = frame(spark, "documents", [(n, case[0], None, case[1]) for n, case in enumerate(cases)])
+    rows = scan_secrets(docs, forest, path="source").orderBy("doc_id").collect()
+    assert [(row.text, row.source, row.n_secrets) for row in rows] == cases
+
+
+def test_quoted_passwords_end_where_reading_them_character_by_character_does(spark):
+    draw, texts, expected = random.Random(0), [], []
+    for _ in range(400):
+        quote = draw.choice("\"'`")
+        rest = "x" + "".join(draw.choices(" ab1&;,.=<)\"'`\\é", k=20)) + f" {quote}"
+        end = 0
+        while rest[end] != quote:
+            end += 2 if rest[end] == "\\" else 1
+        texts.append(f"{draw.choice(['pwd=', 'Password : ', '--token '])}{quote}{rest}")
+        expected.append(rest[:end])
+    rows = scan_secrets(documents(spark, texts), SecretForest((1,))).orderBy("doc_id").collect()
+    firsts = [(row.text, row.findings[0]) for row in rows]
+    assert [text[at.start : at.start + at.length] for text, at in firsts] == expected
+
+
+def test_endless_values_and_unclosed_quotes_take_linear_time(spark, forest):
+    texts = [f'password="{"ab " * 100_000}', "password=" + "a," * 100_000, "<pwd>" + "a " * 100_000]
+    texts += ["password='x\n" * 5_000, "://a:" * 20_000, "--" * 100_000]
+    assert scan_secrets(documents(spark, texts), forest).filter("n_candidates >= 0").count() == 6
+
+
 @pytest.mark.parametrize("n_lines", [470, 16_000])
 def test_a_private_key_of_any_length_is_one_finding(spark, forest, n_lines):
     # Made-up keys of 30 KB and 1 MB: random characters between real armour lines.
