@@ -24,7 +24,9 @@ def scan_licenses(
 
     ``templates`` maps labels to markup. A match has its ``start``, in words from 0, its ``length``
     and its ``label``; matches may overlap and come in that order. The score is 0 without a match
-    and nears 1 with the length of the longest. A null text is empty, and repeated rows stay.
+    and nears 1 with the length of the longest. A null text is empty, repeated rows stay, and an
+    empty table stays empty. Columns with the names of the added ones are replaced. No text is cut,
+    so a task needs some tens of times the memory of the longest.
     """
     automata = {label: WordAutomaton(markup) for label, markup in templates.items()}
     vocabulary = set().union(*(automaton.vocabulary for automaton in automata.values()))

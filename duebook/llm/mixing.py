@@ -43,6 +43,7 @@ def mix_sources(
     sorted across all partitions. Null is a source like any other, and a null or empty text counts
     as one character. Rows equal in id and text draw the same count. No rows give no rows.
     However small a source is for its share, its copies are made by many tasks, in short runs.
+    Columns with the names of the added ones are replaced, and a text of any length moves whole.
     """
     key, rate = unused_name(docs, "_source"), unused_name(docs, "_rate")
     rates = repetition_rates(docs, weights, temperature, epochs, source, text).select(

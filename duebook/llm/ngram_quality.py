@@ -92,7 +92,8 @@ def apply_quality_rules(
     the lines with a word that equal an earlier one; ``n_repeat_words``, the words in three-word
     runs that occur twice or more; the model's ``probability``; ``base_failed``, for too few words
     or too much repetition; and ``kept``. A null or empty text has all counts 0 and is too short.
-    Every row stays, also repeated ones.
+    Every row stays, also repeated ones, and an empty table stays empty. Columns with the names of
+    the added ones are replaced. A task needs some tens of times the memory of its longest text.
     """
 
     def measure(texts: pa.Array) -> pa.StructArray:

@@ -25,7 +25,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of one length take
     their places in the order of a hash of the row, which mixes sources; repeated rows each get a
-    place. No rows give no sequences. A null or unfitting length raises ``ValueError``.
+    place. No rows give no sequences. A null or unfitting length raises ``ValueError``. Columns with
+    the names of the added ones are replaced.
     """
     hashable = (f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind)
     rows = pin_as_table(

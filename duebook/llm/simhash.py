@@ -63,7 +63,9 @@ def near_duplicate_groups(
 
     Fingerprints link if at most ``max_distance`` bits differ, and ``component_id`` is the lowest id
     that links lead to. Texts without words form one group. A null id takes part, but names its
-    group only if no member has another; repeated rows stay.
+    group only if no member has another; repeated rows stay. A null text is empty, other columns
+    are dropped, and an empty table gives no rows. No text is cut, so a task needs some tens of
+    times the memory of the longest.
     """
     prints = pin_as_table(
         docs.select(
@@ -92,7 +94,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, that with the lowest id, with its columns unchanged.
 
-    Rows that share an id, or have none, are told apart by their text; null ids come last.
+    Rows that share an id, or have none, are told apart by their text; null ids come last. Columns
+    may have any names, and an empty table stays empty.
     """
     key = unused_name(docs, "_identity")
     identity = F.struct(

@@ -40,7 +40,9 @@ def token_pieces(
     A document is the ids that a ``tokenizers`` file gives its whole text, then ``end_id``. Only
     one with more than ``capacity`` ids is cut, and only its last piece may be shorter than that.
     ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text is just ``end_id``;
-    each row is a document of its own, whether or not its id is null or repeated.
+    each row is a document of its own, whether or not its id is null or repeated. Other columns
+    are dropped, and an empty table gives no pieces. A task needs some tens of times the memory of
+    its longest text.
     """
     # A worker process keeps a broadcast value between tasks, and so the encoder that it adds.
     shared = docs.sparkSession.sparkContext.broadcast(

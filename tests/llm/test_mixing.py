@@ -10,6 +10,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from duebook.llm import jobs
@@ -36,6 +37,26 @@ def test_sources_get_their_shares_of_the_mix(mixed):
     )
 
 
+def test_the_mix_equals_drawing_for_one_document_after_the_other(mixed):
+    def hashed(*values):
+        state = 42
+        for value in values:
+            state = xxhash.xxh64_intdigest(value, state)
+        return state
+
+    sizes, expected = Counter(SOURCES), []
+    for doc_id, source in enumerate(SOURCES):
+        rate = WEIGHTS.get(source, 0) / 10 * 2 * len(SOURCES) / sizes[source]
+        draw = hashed(bytes(4), doc_id.to_bytes(8, "little"), b"text")
+        masses = (math.exp(-rate) * rate**n / math.factorial(n) for n in itertools.count())
+        for copy, up_to in enumerate(itertools.accumulate(masses)):
+            if up_to > draw / 2**64:
+                break
+            key = hashed(draw.to_bytes(8, "little"), copy.to_bytes(8, "little"))
+            expected.append((key, doc_id, copy))
+    assert [(row.doc_id, row.copy) for row in mixed] == [row[1:] for row in sorted(expected)]
+
+
 def test_counts_are_poisson_and_copies_are_numbered(mixed):
     counts = Counter(row.doc_id for row in mixed)
     of_books = np.array([counts[n] for n, source in enumerate(SOURCES) if source == "books"])

@@ -110,6 +110,25 @@ def test_a_plan_holds_exactly_the_histogram(counts):
     assert placed == Counter(dict(enumerate(counts, start=1)))
 
 
+def test_small_plans_are_nearly_always_optimal_and_never_more_than_one_over():
+    def fewest(lengths, filled=()):
+        if not lengths:
+            return len(filled)
+        first, *rest = lengths
+        options = {(*filled, first)} | {
+            tuple(sorted((*filled[:n], used + first, *filled[n + 1 :])))
+            for n, used in enumerate(filled)
+            if used + first <= 30
+        }
+        return min(fewest(rest, option) for option in options)
+
+    draw, excess = np.random.default_rng(0), Counter()
+    for lengths in draw.integers(4, 22, (100, 9)):
+        plan = plan_packing(np.bincount(lengths, minlength=31))
+        excess[sum(layout.repeats for layout in plan) - fewest(sorted(lengths.tolist())[::-1])] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 90
+
+
 def test_patterns_reach_the_optimum_where_best_fit_alone_does_not():
     histogram = np.bincount([44] * 600 + [32] * 600 + [24] * 600, minlength=101)
     assert sum(layout.repeats for layout in plan_packing(histogram)) == 600

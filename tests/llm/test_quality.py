@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from duebook.llm import jobs
+from duebook.learning.forests import read_trees
+from duebook.learning.training import feature_vector
+from duebook.llm import jobs, rule_ensemble
 from duebook.llm.examples import is_held_out, labelled_texts
-from duebook.llm.ngram_quality import Thresholds, apply_quality_rules, fit_ngram_model
+from duebook.llm.ngram_quality import NgramModel, Thresholds, apply_quality_rules, fit_ngram_model
 from duebook.llm.rule_ensemble import (
     Rule,
     RuleEnsemble,
@@ -21,7 +26,8 @@ from duebook.llm.rule_ensemble import (
     score_quality,
 )
 from duebook.llm.text_statistics import count_repeated_words, text_statistics
-from duebook.llm.texts import Words
+from duebook.llm.texts import HASH_MULTIPLIER, Words
+from duebook.llm.trees import vote_sql
 from tests.llm.support import (
     ODD_TEXTS,
     assert_agrees_with_sql,
@@ -162,3 +168,63 @@ def test_an_ngram_verdict_depends_on_no_neighbour_and_no_other_column(spark):
     )
     assert forward == backward[::-1]
     assert [row.kept for row in forward[:2] + forward[-2:]] == [False, False, True, False]
+
+
+def test_the_lasso_reaches_the_fit_of_plain_coordinate_descent():
+    draw, penalty = np.random.default_rng(0), 0.02
+    met = draw.random((300, 8)) < 0.4
+    labels = draw.random(300) < 1 / (1 + np.exp(1 - met @ [3, -2, 1, 0, 0, 0, 0.2, 0]))
+    design, expected = np.column_stack([np.ones(300), met]), np.zeros(9)
+    for n in list(range(9)) * 500:
+        slope = design[:, n] @ (1 / (1 + np.exp(-design @ expected)) - labels) / 300
+        moved, shrinkage = expected[n] - 4 * slope, 4 * penalty * (n > 0)
+        expected[n] = math.copysign(max(abs(moved) - shrinkage, 0), moved)
+    intercept, weights = rule_ensemble._logistic_lasso(met, labels, np.full(300, 1 / 300), penalty)
+    assert [intercept, *weights] == pytest.approx(expected, abs=1e-4)
+    assert 0 < np.count_nonzero(weights) == np.count_nonzero(expected[1:]) < 8
+
+
+def test_compiled_rules_score_as_checking_them_one_by_one_does(spark, samples, ensemble):
+    docs = jobs.read_table(spark, str(samples / "sf0.001"), "documents")
+    for row in score_quality(docs, ensemble).withColumn("of", text_statistics("text")).collect():
+        log_odds = ensemble.intercept + sum(
+            weight
+            for rule, weight in ensemble.weights.items()
+            if all((row.of[name] > limit) == (sign == ">") for name, sign, limit in rule.conditions)
+        )
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
+def test_compiled_trees_vote_as_those_of_the_model_do(spark):
+    features = [f"f{n}" for n in range(12)]
+    values = (f"sin(id * {n + 1}.1) * 1e{3 * n - 18}D AS f{n}" for n in range(12))
+    rows = (
+        spark.range(600, numPartitions=2)
+        .selectExpr(*values, "double(sin(id * 12.1) > sin(id * 1.1) OR id % 9 = 0) AS label")
+        .select("label", F.struct(*features).alias("row"), feature_vector(features))
+    )
+    model = RandomForestClassifier(numTrees=4, maxDepth=7, seed=1).fit(rows)
+    for theirs, ours in zip(model.trees, read_trees(model, features), strict=True):
+        votes = theirs.transform(rows).selectExpr("prediction", vote_sql(ours, "row")).collect()
+        assert set(votes) == {(0, 0), (1, 1)}
+
+
+def test_ngram_probabilities_equal_those_of_hashing_each_ngram_in_turn(spark):
+    weights = np.append(np.random.default_rng(0).normal(size=2**18), 0)
+
+    def mean_weight(units, size, bucket_of_doubles):
+        found = []
+        for gram in zip(*(units[n:] for n in range(size))):
+            hashed = 0
+            for unit in gram:
+                hashed = (hashed + unit) * int(HASH_MULTIPLIER) % 2**64
+            found.append(bucket_of_doubles if gram == gram[:1] * 2 else hashed >> 46)
+        return weights[found].mean() if found else 0
+
+    docs = documents(spark, [*ODD_TEXTS, "la la la aa"])
+    for row in apply_quality_rules(docs, NgramModel(weights, 0.25)).collect():
+        words = [xxhash.xxh3_64_intdigest(word) for word in (row.text or "").encode().split()]
+        points = [ord(character) for character in row.text or ""]
+        families = ((words, 1, 0), (words, 2, 0), (points, 2, 1), (points, 3, 1))
+        log_odds = 0.25 + sum(mean_weight(*family) for family in families)
+        assert row.probability == pytest.approx(1 / (1 + math.exp(-log_odds)))
