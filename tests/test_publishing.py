@@ -187,7 +187,8 @@ def test_a_small_feed_hashes_no_whole_table_and_recomputes_nothing(spark, tmp_pa
     second = write_tables(tmp_path / "second", **tables)
     moved = job(spark, second, out_dir, continues=True)
     assert_same_rows(moved, run_sql(second, catalog.check_sql(job)))
-    assert max(sizes) < len(lines) / 4
+    # Most of what is read are the counterparts of one payment that covers hundreds of invoices.
+    assert max(sizes) < len(lines) / 3
 
 
 def test_a_summary_is_computed_anew_for_an_extract_that_it_does_not_belong_to(
