@@ -91,7 +91,7 @@ def _places(
         if element.tag == "main":
             own = claim = doubt = CLEAR
         elif element.is_header and zone >= MAIN:
-            # The header of an article may hold its lead as well as a byline.
+            # An article's header, marked by a negative doubt, may hold its lead beside a byline.
             own, doubt = min(own, MENTIONED), doubt or -element.number
         if element in others:
             own = own if element.is_article and element.tag != "article" else DECLARED
@@ -104,7 +104,9 @@ def _places(
         zone, claim, doubt = inside[text.element.number]
         if doubt < 0 and claim <= MENTIONED and text.element.tag in HEADINGS:
             claim = doubt = CLEAR
-        elif (text.is_link and (zone < ARTICLE or doubt)) or (doubt < 0 and not is_prose(text.text)):
+        elif doubt < 0 and not is_prose(text.text):
+            claim = DECLARED
+        elif text.is_link and (zone < ARTICLE or doubt):
             claim = DECLARED
         elif text.is_mentioned:
             claim, doubt = max(claim, MENTIONED), doubt or n
@@ -213,7 +215,8 @@ def _articles(
         # A list with one entry is known by a heading of its own, or by standing apart.
         is_headed = lead[0] < main.parent.first < main.first
         is_apart = len(held[main]) == 1 and kinships[main.first] < kinships[lead[0]]
-        is_entry = siblings > (0 if main.parent.tag in _LIST_TAGS and (is_headed or is_apart) else 1)
+        is_list = main.parent.tag in _LIST_TAGS and (is_headed or is_apart)
+        is_entry = siblings > (0 if is_list else 1)
         is_story = any(is_prose(page.texts[n].text) for n in beside)
         before = [n for n in beside if n < main.first or main.first < headline]
         if (is_story and (is_teaser(main) or is_entry)) or chars(before) > chars(held[main]):

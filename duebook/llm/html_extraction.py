@@ -149,7 +149,7 @@ class _Shard:
         token_pages = np.repeat(owners, np.diff(words.firsts) + 1)
         self.starts = words.firsts[:-1] + np.arange(len(owners))
         self.stream = TokenStream(tokens, token_pages, rules.min_tokens)
-        # A path by itself counts as a window too, and so does a whole block in doubt, however short.
+        # A path by itself counts as a window too, as does a block in doubt, however short.
         self.doubted = np.flatnonzero(self._numbers[:, -1])
         wholes = np.array([xxhash.xxh3_64_intdigest(self._texts[n]) for n in self.doubted], "u8")
         self.wholes = TokenStream(wholes, owners[self.doubted], 1)

@@ -14,7 +14,7 @@ from html import unescape
 from typing import NamedTuple
 
 # How surely an element is called furniture: not at all; by one word of a name that may mean
-# something else; by a tag or name that wrappers of whole pages carry too; by a name; by tag or role.
+# something else; by a tag or name that wrappers of pages carry too; by a name; by tag or role.
 CLEAR, MENTIONED, AMBIGUOUS, NAMED, DECLARED = range(5)
 
 _MARKUP = re.compile(
@@ -46,7 +46,8 @@ _FIELD_KINDS = set("email password search text textarea".split())
 # Words by which classes, ids and roles name furniture: that whose text is unique by nature, the
 # parts of a layout, and words that an article may be about as well.
 _INSERT_WORDS = set(
-    "ad ads adsbygoogle advert adverts advertisement comment comments disqus promo sponsored".split()
+    """ad ads adsbygoogle advert adverts advertisement comment comments disqus promo
+    sponsored""".split()
 )
 _PART_WORDS = set(
     """breadcrumb breadcrumbs contentinfo footer header masthead nav navbar newsletter pager

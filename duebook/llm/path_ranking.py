@@ -15,7 +15,7 @@ _NO_RANK = np.iinfo(np.int64).max
 
 
 class Paths(NamedTuple):
-    """By the state in which a chain is entered: its ``cost``, and the state ``after`` each layer."""
+    """By a chain's entry state: its ``cost``, and the state ``after`` each layer."""
 
     cost: np.ndarray
     after: np.ndarray

@@ -168,7 +168,7 @@ def _judged_rows(rules: RepairRules) -> Column:
     initial = F.left("role", F.lit(1))
     is_blank, is_duplicate = ending == "", F.col("place") > F.col("first_said")
     is_truncated = ~ending.isin(".", "!", "?")
-    fault = F.when(is_blank, "blank").when(is_duplicate, "duplicate").when(is_truncated, "truncated")
+    fault = F.coalesce(*map(F.when, (is_blank, is_duplicate, is_truncated), FAULTS))
     known_as = F.array_position(F.lit(rules.initials), initial)
     usable = USABLE + 2 * known_as + is_truncated.cast("int")
     pair = F.concat(F.left("previous.role", F.lit(1)), initial)

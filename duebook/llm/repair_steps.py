@@ -89,9 +89,9 @@ class StepTable:
     def crossings(self, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Many rows as one layer: per entry and exit, the least cost and the rank of its audit."""
         states = np.arange(self._costs.shape[1])
-        once_per_exit = np.tile(kinds, len(states))
+        per_exit = np.tile(kinds, len(states))
         lengths = np.full(len(states), len(kinds))
-        paths = least_paths(self._costs[once_per_exit], self._labels[once_per_exit], lengths, states)
+        paths = least_paths(self._costs[per_exit], self._labels[per_exit], lengths, states)
         after = paths.after.T.reshape(len(states), len(states), -1)
         before = np.roll(after, 1, axis=2)
         before[:, :, 0] = states[:, None]

@@ -153,7 +153,13 @@ _AS_PASSWORD = (*_AS_ENCLOSED_PASSWORD, " DB_PASSWORD=| ", " pwd: |\n", " --pass
 _AS_NO_PASSWORD = (" Password: | ", " your password: | ", " password = |, ", " PASSWORD_MODE=|\n")
 _IN_URL = (" postgres://admin:|@db.test/", " redis://:|@cache ")
 _AS_LOGIN = (" Authorization: Bearer |\n", *_IN_URL)
-_AS_LOOKUP_KEY = (" the secret: | ", " the key: | ", ' key="|" ', " <key>|</key>", " next token: | ")
+_AS_LOOKUP_KEY = (
+    " the secret: | ",
+    " the key: | ",
+    ' key="|" ',
+    " <key>|</key>",
+    " next token: | ",
+)
 _AS_ANYTHING = ("\nMAILER=|\n", '\n  billing: "|"\n')
 _AS_HARMLESS = (" commit | ", " sha256: |\n", ' "checksum": "|", ', " request_id=| ", ";base64,|")
 _AS_SETTING = (" name=| ", " Note: | ", ' value = "|"\n')

@@ -141,7 +141,8 @@ def test_where_one_letter_leads_to_two_states_the_later_letters_decide(spark):
 
 
 def test_rows_are_inserted_where_deleting_costs_more(spark):
-    turns = frame(spark, "conversations", [(1, 0, "system", "Be brief."), (2, 5, "assistant", "Hi.")])
+    lone = [(1, 0, "system", "Be brief."), (2, 5, "assistant", "Hi.")]
+    turns = frame(spark, "conversations", lone)
     repairs = repair_conversations(turns, RepairRules(rerole_cost=20, delete_cost=20))
     assert repaired_turns(repairs).orderBy("conv_id", "turn").collect() == [
         *[(1, 0, "system", "Be brief."), (1, 1, "user", ""), (1, 2, "assistant", "")],
