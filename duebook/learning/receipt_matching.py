@@ -46,7 +46,9 @@ class Matcher:
     settled_ceiling: float
 
 
-def propose_invoices(books: Books, learn_until: date, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+def propose_invoices(
+    books: Books, learn_until: date, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """For each receipt after ``learn_until``, the invoice line that it most likely pays.
 
     ``has_match`` tells whether the books reconcile the receipt with any invoice it could pay. The
@@ -54,7 +56,10 @@ def propose_invoices(books: Books, learn_until: date, max_examples: int = MAX_EX
     """
     receipts, spans = pin_as_table(pairs.receipts(books)), pin_as_table(pairs.invoice_spans(books))
     is_new = F.col("received_on") > learn_until
-    matcher = fit_matcher(books, receipts.filter(~is_new), spans, max_examples)
+    # Not even the choice of examples may depend on what happened later.
+    known_end = F.when(F.col("until") <= learn_until, F.col("until"))
+    known = spans.filter(F.col("since") <= learn_until).withColumn("until", known_end)
+    matcher = fit_matcher(books, receipts.filter(~is_new), known, max_examples)
     paid = pairs.reconciled_pairs(books, receipts.filter(is_new), spans)
     return (
         best_invoices(receipts.filter(is_new), spans, matcher)
@@ -72,7 +77,8 @@ def fit_matcher(books: Books, receipts: DataFrame, spans: DataFrame, max_example
     """Learn from a sample of receipts: the invoices that they paid, and a few more per clue."""
     n_receipts = max(max_examples // _EXAMPLES_PER_RECEIPT, 1)
     chosen = pin_as_table(receipts.orderBy(F.xxhash64(*RECEIPT)).limit(n_receipts))
-    others = join_some(pairs.filed_receipts(chosen), pairs.filed_spans(spans), CLUE, _SPANS_PER_CLUE)
+    filed = pairs.filed_receipts(chosen), pairs.filed_spans(spans)
+    others = join_some(*filed, CLUE, _SPANS_PER_CLUE)
     labelled = stack(
         found.select(*PAIR, F.lit(label).alias("label"), feature_vector(list(FEATURES.values())))
         for found, label in (
