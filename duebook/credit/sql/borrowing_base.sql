@@ -7,8 +7,7 @@ WITH summed AS (
            least(gross - aged - cross_aged,
                  sum(if(side = 'receivable' AND balance < 0, -balance, 0))
                  + greatest(sum(if(side = 'payable', balance, 0)), 0)) AS set_off
-    FROM report_rows
-    WHERE NOT filtered
+    FROM (SELECT ledger, partner_id, side, days, balance FROM report_rows WHERE NOT filtered)
     GROUP BY ledger, partner_id
     HAVING gross > 0
 ), limited AS (

@@ -84,7 +84,9 @@ def unmatched_receipts(
     unapplied = (F.col("credit") - F.col("applied_in_time")).cast(TOTAL)
     judged = (
         facts.groupBy(*LINE)
-        .agg(*(F.max(name).alias(name) for name in labels), total("amount").alias("applied_in_time"))
+        .agg(
+            *(F.max(name).alias(name) for name in labels), total("amount").alias("applied_in_time")
+        )
         .withColumns({"unapplied": unapplied, "deadline": deadline})
         .drop("credit")
     )

@@ -2,8 +2,8 @@
 
 Spark turns adaptive execution off in a query with state, so a join there would leave all lines of a
 large move to one task. Most results are therefore kept by two queries. The first has no state: it
-joins and sums each batch, and appends the *facts* that this gives to a folder. The second reads that
-folder as a stream and keeps the totals in Spark's state store.
+joins and sums each batch, and appends the *facts* that this gives to a folder. The second reads
+that folder as a stream and keeps the totals in Spark's state store.
 """
 
 from __future__ import annotations

@@ -83,7 +83,8 @@ def masked_in_python(data_dir, name, secret=SECRET):
     for row in rows:
         if name == "partners":
             for column in filter(row.get, ("name", "vat")):
-                row[column] = hmac.digest(secret.encode(), row[column].encode(), "sha256").hex()[:32]
+                digest = hmac.digest(secret.encode(), row[column].encode(), "sha256")
+                row[column] = digest.hex()[:32]
         if name == "move_lines":
             tokens = re.findall("[A-Za-z/]*+[0-9][A-Za-z0-9/]*", row["ref"] or "")
             known = (one for one in tokens if (row["ledger"], one.encode().upper()) in numbers)
@@ -97,9 +98,9 @@ def test_only_names_tax_numbers_and_texts_change(spark, unruly_dir, masked_dir,
     assert_same_rows(stored(spark, masked_dir, name), expected)
 
 
-def test_the_copy_ages_and_matches_alike_and_does_not_hold_the_secret(spark, unruly_dir, masked_dir):
+def test_the_copy_ages_and_matches_alike_and_lacks_the_secret(spark, unruly_dir, masked_dir):
     for job in (reference_matching, reports.receivable_detail, reports.payable_detail_filtered):
-        both = (job(spark, folder).drop("partner_name", "ref") for folder in (masked_dir, unruly_dir))
+        both = (job(spark, at).drop("partner_name", "ref") for at in (masked_dir, unruly_dir))
         assert_same_rows(*both)
     written = (path for path in Path(masked_dir).rglob("*") if path.is_file())
     assert not any(SECRET.encode() in path.read_bytes() for path in written)
@@ -158,13 +159,13 @@ def test_records_merge_through_another_ledger_but_never_across_one(spark, tmp_pa
     assert_same_rows(stored(spark, folder, "partner_tags"), arrow_table("partner_tags", tags))
 
 
-def test_merging_loses_nothing_and_merging_again_changes_nothing(spread_spark, unruly_dir, tmp_path):
+def test_a_merge_loses_nothing_and_a_second_changes_nothing(spread_spark, unruly_dir, tmp_path):
     spark = spread_spark
     survivors = partner_merge(spark, unruly_dir, str(tmp_path))
     once = current(spark, tmp_path, "merged_partners")
     members = survivors.groupBy("ledger").sum("members").toDF("ledger", "count")
     assert_same_rows(members, stored(spark, unruly_dir, "partners").groupBy("ledger").count())
-    lines = (stored(spark, folder, "move_lines").drop("partner_id") for folder in (once, unruly_dir))
+    lines = (stored(spark, at, "move_lines").drop("partner_id") for at in (once, unruly_dir))
     assert_same_rows(*lines)
 
     partner_merge(spark, once, str(tmp_path))
