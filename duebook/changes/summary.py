@@ -80,10 +80,9 @@ class StoredSummary:
             feed = str(_digest(latest))
             same = done.filter((F.col("before") == before) & (F.col("feed") == feed))
             (repeated,) = same.agg(F.max("version")).first()
-            is_at_hand = last and before in (last.before, last.after)
-            if last and repeated is not None and (repeated == last.version or not is_at_hand):
+            if last and repeated is not None and (repeated == last.version or before != last.after):
                 return repeated
-            if not is_at_hand:
+            if not last or before not in (last.before, last.after):
                 everything = self._sums(_items(self._books, 1))
                 self._table.replace(everything.select(*self._table.columns))
             elif before != last.after:
