@@ -101,6 +101,7 @@ WORKED_OUT = {
     ),
     "dunning_letters": ("true", "partner_id level overdue line_ids", [(1, 3, 41, (1,))]),
     "vendor_payment_run": ("true", "line_id set_off to_pay", [(3, 10, 20)]),
+    "borrowing_base": ("true", "partner_id aged eligible", [(1, 41, 0), (2, 0, 59)]),
     "aging_tieout": ("true", "ledger_balance item_balance", [(50, 50), (630, 627)]),
     "variant_differences": ("true", "partner_id basic_items difference", [(1, 2, 4)]),
     "residual_audit": ("true", "line_id stored expected", [(1, 41, 40)]),
@@ -118,7 +119,7 @@ WORKED_OUT = {
     "confirmation_sample": ("amount > 10", "line_id hits", [(1, 13), (19, 158)]),
 }
 _UNDER_LAWS = """aging_at_cutoff month_end_aging_trend bucket_roll_rates payment_survival_curve
-    doubtful_debt_allowance confirmation_sample fifo_cash_application""".split()
+    doubtful_debt_allowance confirmation_sample fifo_cash_application borrowing_base""".split()
 
 
 def run_all(run, names):
@@ -168,6 +169,12 @@ def test_the_december_trend_totals_the_aging_at_the_cutoff(on_sample):
         assert sums(december, "ledger side", amount) == at_cutoff
 
 
+def test_deductions_and_the_eligible_rest_add_up_to_the_gross_debt(on_sample):
+    assert on_sample["borrowing_base"]
+    for _, _, gross, *parts in on_sample["borrowing_base"]:
+        assert min(parts) >= 0 and sum(parts) == gross
+
+
 def test_the_rates_out_of_a_bucket_add_up_to_one(on_sample):
     totals = sums(on_sample["bucket_roll_rates"], "ledger from_bucket", "rate")
     assert totals == pytest.approx(dict.fromkeys(totals, 1))
