@@ -8,6 +8,7 @@ structure cannot tell it from a teaser does the longer of the two win.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Set
 from itertools import accumulate
@@ -19,6 +20,7 @@ from duebook.llm.html_tree import (
     DECLARED,
     HEADINGS,
     MENTIONED,
+    PAGE_TAGS,
     Element,
     Page,
     read_page,
@@ -32,6 +34,7 @@ MIN_RUN_WORDS = 6
 
 _FULL_STOPS = (".", "。", "।")
 _LIST_TAGS = ("li", "ol", "section", "ul")
+_THREAD_HEADING = re.compile(r"(\d+ )?(?:comments|replies|(?<=1 )comment)( \(\d+\))?:?", re.I)
 
 
 class Block(NamedTuple):
@@ -70,7 +73,7 @@ def read_blocks(html: str) -> list[Block]:
     if layout := _layout(page, places, headline):
         places = _places(page, layout)
     main, others = _articles(page, places, headline, kinships)
-    others |= _threads(page, places)
+    others |= _threads(page, places) | _headed_threads(page, places)
     if others or (main and any(element.claim for element in main.lineage())):
         places = _places(page, layout | set(main.lineage() if main else ()), others)
     blocks = [
@@ -90,7 +93,7 @@ def _places(
         own = CLEAR if element in layout else element.claim
         if element.tag == "main":
             own = claim = doubt = CLEAR
-        elif element.is_header and zone >= MAIN:
+        elif element.is_header and (zone >= MAIN or _heads_story(page, element)):
             # An article's header, marked by a negative doubt, may hold its lead beside a byline.
             own, doubt = min(own, MENTIONED), doubt or -element.number
         if element in others:
@@ -99,21 +102,35 @@ def _places(
             zone = ARTICLE if element.is_article else max(zone, MAIN)
         inside.append(_Place(zone, max(claim, own), doubt or (element.number if own else 0)))
 
-    places = []
+    places, has_begun = [], False
     for n, text in enumerate(page.texts, len(inside)):
         zone, claim, doubt = inside[text.element.number]
-        if doubt < 0 and claim <= MENTIONED and text.element.tag in HEADINGS:
+        if doubt < 0 and claim <= MENTIONED and text.element.tag in HEADINGS | {"th"}:
             claim = doubt = CLEAR
         elif doubt < 0 and not is_prose(text.text):
             claim = DECLARED
         elif text.is_link and (zone < ARTICLE or doubt):
-            claim = DECLARED
+            # The headline may link to its own page; later linked headings lead to other stories.
+            if has_begun or doubt or not _heads_story(page, text.element):
+                claim = DECLARED
         elif text.is_mentioned:
             claim, doubt = max(claim, MENTIONED), doubt or n
         places.append(_Place(zone, claim, abs(doubt)))
+        has_begun = has_begun or (not claim and text.element.tag in HEADINGS)
     return places
 
 
+def _heads_story(page: Page, element: Element) -> bool:
+    """Whether an element opens with a heading, and shares a box with the paragraph after it."""
+    box = element.parent
+    if not box or box.tag in PAGE_TAGS or not element.first < element.end < box.end:
+        return False
+    heading, paragraph = page.texts[element.first], page.texts[element.end]
+    is_beside = paragraph.element.parent is box or box.tag in ("main", "section")
+    is_paragraph = paragraph.element.tag == "p" and is_prose(paragraph.text)
+    return heading.element.tag in ("h1", "h2") and is_beside and is_paragraph
+
+
 def _headline(page: Page, places: list[_Place]) -> int | None:
     """The first free top heading; or else the last before the longest text that may be a story."""
     possible = [n for n, place in enumerate(places) if place.claim < DECLARED]
@@ -227,10 +244,14 @@ def _articles(
 
 
 def _threads(page: Page, places: list[_Place]) -> set[Element]:
-    """A section after the story that has a reply field, or only entries that open with a name."""
+    """A section after the story that has a reply field, or only entries that open with a name.
+
+    Any other element needs both.
+    """
     body = _body(page, places, MENTIONED)
     last = page.texts[body[-1]].element if body else page.elements[0]
-    section = next((element for element in last.lineage() if element.tag == "section"), None)
+    section = next((e for e in last.lineage() if e.tag == "section"), None)
+    section = section or next((e for e in last.lineage() if "textarea" in e.fields), None)
     first = bisect_left(body, section.first) if section else 0
     story = (page.texts[n].text for n in body[:first] if places[n].zone >= places[body[-1]].zone)
     if not any(map(is_prose, story)):
@@ -244,7 +265,23 @@ def _threads(page: Page, places: list[_Place]) -> set[Element]:
         for entry, (name, *said) in entries.items()
     )
     invites_replies = "textarea" in section.fields and section not in entries
-    return {section} if is_signed or invites_replies else set()
+    return {section} if is_signed or (invites_replies and section.tag == "section") else set()
+
+
+def _headed_threads(page: Page, places: list[_Place]) -> set[Element]:
+    """What follows the story under a heading such as "12 comments", to the end of its element.
+
+    Without a count it must be the page's last heading, as an article may be about comments.
+    """
+    texts, free = page.texts, [n for n, place in enumerate(places) if place.claim <= MENTIONED]
+    headings = [n for n in free if texts[n].element.tag in HEADINGS]
+    opening = next((n for n in free if is_prose(texts[n].text)), len(texts))
+    for n in headings[1:]:
+        named = _THREAD_HEADING.fullmatch(texts[n].text)
+        if named and n > opening and (any(named.groups()) or n == headings[-1]):
+            box = next((e for e in texts[n].element.lineage() if e.end > n + 1), texts[n].element)
+            return {e for e in page.elements if box in (e, e.parent) and e.first >= n}
+    return set()
 
 
 def _with_frames(others: set[Element], story: list[int]) -> set[Element]:

@@ -18,13 +18,16 @@ from typing import NamedTuple
 CLEAR, MENTIONED, AMBIGUOUS, NAMED, DECLARED = range(5)
 
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)
-      | (script|style|title|textarea|noscript|template|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
+    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
+      | (script|style|title|textarea|noscript|template|iframe)(?=[\s>])
+        (?![^<>]*+(?<=["'\s]/)>).*?(?:</\1\s*>|\Z)
       | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
       | [!?][^>]*+>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+# A slash at the end of an unquoted value, as in "href=/news/", closes nothing.
+_SELF_CLOSING = re.compile(r"""(?<![^"'\s])/\Z""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INPUT_TYPE = re.compile(r"""type\s*=\s*["']?(\w+)""", re.IGNORECASE)
 # No code point has this many digits, and Python refuses to read numbers of thousands.
@@ -38,7 +41,14 @@ _BLOCK_TAGS = HEADINGS | set(
     figcaption figure footer form header hgroup hr html li main menu nav ol p pre section summary
     table tbody td tfoot th thead tr ul""".split()
 )
-_ENDED_BY_SIBLING = set("dd dt li td th tr".split())
+PAGE_TAGS = {"", "html", "body"}
+# What a start tag ends if it is still open, from the inside out.
+_IMPLIED_ENDS = {
+    "li": ("li",),
+    **dict.fromkeys(("dd", "dt"), ("dd", "dt")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+}
 _FURNITURE_TAGS = set(
     "aside audio button canvas dialog footer header menu nav object select svg video".split()
 )
@@ -158,14 +168,15 @@ class _Reader:
     def begin(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end("p")
-            if tag in _ENDED_BY_SIBLING and self._stack[-1].block.tag == tag:
-                self.end(tag)
+            for unclosed in _IMPLIED_ENDS.get(tag, ()):
+                if self._stack[-1].block.tag == unclosed:
+                    self.end(unclosed)
         elif tag == "br":
             self.add_text(" ")
         elif tag == "input":
             kind = _INPUT_TYPE.search(attributes)
             self.add_field(kind[1].lower() if kind else "text")
-        if tag not in _EMPTY_TAGS and (tag == "a" or not attributes.endswith("/")):
+        if tag not in _EMPTY_TAGS and not _SELF_CLOSING.search(attributes[-2:]):
             self._stack.append(self._opened(tag, attributes))
             self._open[tag] += 1
 
@@ -188,11 +199,14 @@ class _Reader:
         around = self._stack[-1]
         names, claim, words, is_hidden = _hints(tag, attributes) if attributes else _NO_HINTS
         # Names on the body describe the whole page, and those in a listing colour its code.
-        if tag in ("html", "body") or around.block.tag == "pre":
+        if tag in PAGE_TAGS or around.block.tag == "pre":
             claim, words = CLEAR, set()
-        if tag in _FURNITURE_TAGS:
+        is_attribution = tag == "footer" and around.block.tag in ("blockquote", "figure")
+        if tag in _FURNITURE_TAGS and not is_attribution:
             claim, words = DECLARED, words | {tag}
-        is_link, is_silent = around.is_link or tag == "a", around.is_silent or is_hidden
+        is_link = around.is_link or (tag == "a" and _leads_away(attributes, around.block))
+        # A page that is hidden as a whole waits for a script to show it.
+        is_silent = around.is_silent or (is_hidden and tag not in PAGE_TAGS)
         if tag not in _BLOCK_TAGS:
             is_insert = claim == DECLARED or (claim > MENTIONED and not words <= _EVERYDAY_WORDS)
             is_mentioned = around.is_mentioned or claim > CLEAR or tag == "label"
@@ -234,9 +248,21 @@ class _Reader:
 _NO_HINTS = ((), CLEAR, frozenset(), False)
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _leads_away(attributes: str, block: Element) -> bool:
+    """Whether an anchor is a link, and neither the target of one nor a heading's link to itself."""
+    values = _values(attributes)
+    if "href" not in values:
+        return "name" not in values and "id" not in values
+    return not (block.tag in HEADINGS and values["href"].startswith("#"))
+
+
 def _hints(tag: str, attributes: str) -> tuple[list[str], int, set[str], bool]:
     """An element's names, their claim, the words for furniture in them, and if it is hidden."""
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    values = _values(attributes)
     if tag in HEADINGS:
         # The id of a heading repeats its text, as in "related-work".
         values.pop("id", None)
@@ -249,6 +275,10 @@ def _hints(tag: str, attributes: str) -> tuple[list[str], int, set[str], bool]:
                 found |= words & _FURNITURE_WORDS
                 claim = max(claim, DECLARED if key == "role" else _claim(words, place == 0))
     style = values.get("style", "").lower().replace(" ", "")
+    label = set(values.get("aria-label", "").lower().split())
+    is_veiled = values.get("aria-hidden") == "true" or "visibility:hidden" in style
+    if tag in _BLOCK_TAGS and (is_veiled or (label and label <= _FURNITURE_WORDS)):
+        claim = max(claim, AMBIGUOUS)
     return names, claim, found, "hidden" in values or "display:none" in style
 
 

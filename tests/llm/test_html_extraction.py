@@ -190,6 +190,24 @@ LAYOUTS = {
     f'<article><h1>T</h1><p>{{}}<section id="discussion"><h2>Views</h2>{COMMENT}': "T\n{}",
     f'<article><h1>T</h1><p>{{}}</p><div class="comment-list">{prose(7)}</div>': "T\n{}",
     f'<div><h1>T</h1><p>{{}}</p><div class="sidebar-left">{prose(7)}</div></div>': "T\n{}",
+    '<main><h1><a href="/x">T</a></h1><p>{}</p></main>': "T\n{}",
+    '<div><h2><a href="/x">T</a></h2><p>{}</p></div><h2><a href="/y">Next</a></h2>': "T\n{}",
+    '<main><h1>T</h1><h2><a href="#u">U</a></h2><p>{}</p></main>': "T\nU\n{}",
+    '<div><h1>T</h1><a name="top"><p>{}</p></div>': "T\n{}",
+    "<header><h1>Site</h1></header><div><header><h1>T</h1>By me</header><p>{}</div>": "T\n{}",
+    "<section><header><h1>T</h1></header><div><p>{}</p></div></section>": "T\n{}",
+    "<article><blockquote><p>{}<footer>T</footer></blockquote><footer>End</article>": "{}\nT",
+    '<article><p>{}<table><tr class="header"><th>T<tr><td>42</table></article>': "{}\nT\n42",
+    '<script src="a.js"/><iframe src="a" /><!--><article><h1>T</h1><p>{}</article>': "T\n{}",
+    '<body style="display: none"><h1>T</h1><p>{}</p></body>': "T\n{}",
+    '<div aria-hidden="true"><h1>T</h1><p>{}</p></div>': "T\n{}",
+    f'<article><h1>T</h1><div aria-hidden="true">{prose(7)}</div><p>{{}}</article>': "T\n{}",
+    '<article><h1>T</h1><div aria-label="Advertisement">Buy T.</div><p>{}</article>': "T\n{}",
+    "<article><h1>T</h1><div class=ad data-from=/x/>Buy T.</div><p>{}</article>": "T\n{}",
+    "<article><h1>T</h1><p>{}<section><h2>Comments</h2><p>I like T.</section></article>": "T\n{}",
+    "<div><h1>T</h1><p>{}<h3>2 replies</h3><h4>Ann</h4><p>I like T.<h4>Bo</h4><p>No.": "T\n{}",
+    "<main><h1>T</h1><p>{}<div><div><b>Ann</b><p>I like T.</div><textarea></textarea>": "T\n{}",
+    "<main><h1>T</h1>T up.<h2>Comments</h2><p>{}<h2>U</h2>": "T\nT up.\nComments\n{}\nU",
 }
 
 
