@@ -135,6 +135,16 @@ _SETTINGS = (
     "{digit:6}",
     "{digit:8}",
 )
+_MIXED_PASSWORDS = (
+    *("{base62:8}{digit:1}", "{base62:12}", "{typed:10}", "{wild:14}", "{base62:24}"),
+    *("{hex:20}", "{word:6}{digit:3}", "{shout:1}{word:5}{digit:2}!"),
+)
+_TERMS = (
+    *("{word:4}", "{word:8}", "{shout:1}{word:6}", "{shout:5}", "{word:5}-{word:6}"),
+    *("{word:4}_{word:5}", "{word:4}{shout:1}{word:4}", "{word:4}/{word:6}", "({word:6}"),
+    *("{caps:3}-{digit:3}", "{caps:2}{digit:1}", "{digit:1}", "{digit:3}", "{digit:4}:{digit:2}"),
+    *("{word:3}'{word:1}", "${shout:6}", "<your-password>", "YOUR_PASSWORD"),
+)
 
 # What stands right before a value, a bar, and what stands right after it.
 _IN_PROSE = (" | ", "\n|. ", " (|) ")
@@ -151,6 +161,13 @@ _AS_CREDENTIAL = (
 _AS_ENCLOSED_PASSWORD = (' password = "|"\n', " 'passphrase': '|', ", " <password>|</password>")
 _AS_PASSWORD = (*_AS_ENCLOSED_PASSWORD, " DB_PASSWORD=| ", " pwd: |\n", " --password | ")
 _AS_NO_PASSWORD = (" Password: | ", " your password: | ", " password = |, ", " PASSWORD_MODE=|\n")
+_AS_SET_PASSWORD = (" IDENTIFIED BY '|';\n", " WITH PASSWORD '|' ", ' user.setPassword("|");')
+_AFTER_HINT = (
+    *(" my password is | ", " the password was |. ", " login me password |\n", " requirepass |"),
+    *("\npassword:\n  |\n", '\n"token":\n  "|",'),
+    *(" define('DB_PASSWORD', '|');", ' addToken("|")'),
+    *(" mysql -u root -p| ", " sshpass -p | ", " login -u me -p '|'\n"),
+)
 _IN_URL = (" postgres://admin:|@db.test/", " redis://:|@cache ")
 _AS_LOGIN = (" Authorization: Bearer |\n", *_IN_URL)
 _AS_LOOKUP_KEY = (
@@ -180,6 +197,10 @@ _KINDS = (
     (True, _CHOSEN_PASSWORDS[-2:], _AS_CREDENTIAL, _ANYWHERE),
     (True, _PLAIN_PASSWORDS, _AS_PASSWORD * 2, _ANYWHERE),
     (True, _PASSPHRASES, (*_AS_ENCLOSED_PASSWORD, ' secret = "|"\n') * 2, _ANYWHERE),
+    (True, _MIXED_PASSWORDS, _AFTER_HINT + _AS_SET_PASSWORD, _ANYWHERE),
+    (True, _PLAIN_PASSWORDS + _PASSPHRASES[:2], _AS_SET_PASSWORD, _ANYWHERE),
+    (False, _TERMS, _AFTER_HINT, _ANYWHERE),
+    (False, _PLACEHOLDERS[:10], _AS_SET_PASSWORD, _ANYWHERE),
     (False, _PLAIN_PASSWORDS, _AS_NO_PASSWORD, _ANYWHERE),
     (False, _HASHES + _NAMES_AND_NUMBERS, _IN_PROSE + _AS_HARMLESS, _ANYWHERE),
     (False, _NAMES_AND_NUMBERS, _AS_SETTING, _ANYWHERE),

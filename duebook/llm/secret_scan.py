@@ -25,8 +25,8 @@ _CONTEXT_CHARS = 48
 _STRIDE = 256
 
 # Words that name a credential, that name a harmless random value, and that announce an example.
-_PASSWORD_WORDS = "passw(or)?d|passphrase|pwd"
-_CREDENTIAL_WORDS = f"{_PASSWORD_WORDS}|secret|token|credential|auth\\b|bearer|key\\b"
+_PASSWORD_WORDS = "passw(or)?d|passphrase|pwd|(_|require)pass\\b|identified by(?= ['\"])"
+_CREDENTIAL_WORDS = f"{_PASSWORD_WORDS}|secret|token|credential|auth\\b|bearer|key\\b|api_?key"
 _HARMLESS_WORDS = (
     "sha-?\\d|md5|hash|checksum|digest|commit|revision|uuid|[ _]id\\b|etag|integrity|base64|version"
 )
@@ -46,28 +46,47 @@ _ASSIGNMENT = r"""[=:]>?[ \t]{0,12}["'`]?"""
 _HOLDS_CANDIDATE = rf"[\w.+-]++(?:(?::\w++)?://|(?<=(?i:{_CREDENTIAL_WORDS}))[=:])"
 # What announces a credential: its name in an assignment, in a command-line flag or in a tag.
 _NAME = f"(?i:{_CREDENTIAL_WORDS})"
-_NAME_ASSIGNED = rf"""{_NAME}\w{{0,20}}\\?["']?\]?[ \t]{{0,12}}(?::=|[=:]>?)[ \t]{{0,12}}"""
+# Between the name and its sign may stand a declared type, or the second half of a name-value pair.
+_BRIDGE = r"""(?:: ?[\w&\[\]]{1,16}(?= =)|["']?,?\s{1,16}"?value)?"""
+_NAME_ASSIGNED = (
+    rf"""{_NAME}\w{{0,20}}{_BRIDGE}\\?["']?\]?[ \t]{{0,12}}(?::=|[=:]>?)[ \t]{{0,12}}"""
+)
 _NAME_AS_FLAG = rf"--[\w-]{{0,24}}{_NAME}[ \t]{{1,4}}"
 _NAME_AS_TAG = rf"<[\w:.-]{{0,24}}{_NAME}\w{{0,20}}(?: [^<>]{{0,32}})?>\s{{0,16}}"
+# What only hints at one, as ordinary words follow it more often: a password's name in a sentence or
+# statement, a name on the line above, the short flag of a login, and a name in a call.
+_NAME_IN_SENTENCE = rf"(?i:(?:{_PASSWORD_WORDS})(?: is| was)?:?)[ \t]{{1,4}}"
+_INDENT = r"\n[ \t]{1,16}"
+_NAME_ABOVE = rf"""{_NAME}["']? ?[=:](?: [|>]-?)? ?\r?{_INDENT}"""
+_LOGIN_FLAG = r"(?:mysql|mariadb|sshpass|login| -u)[^\r\n]{0,36} -p"
+_NAME_IN_CALL = rf"""{_NAME}(?:\(|["'], ?)"""
+_HINT = f"{_NAME_IN_SENTENCE}|{_NAME_ABOVE}|{_LOGIN_FLAG} ?|{_NAME_IN_CALL}"
 # Without quotes, a value ends at a space, the next parameter, or punctuation that closes a phrase.
 _END_OF_VALUE = r"""[&;,][\w.-]++(?: \w++)?=|["'`](?!\w)|[.,;)\]]{1,4}+(?![^\s"'])"""
 _BARE_VALUE = rf"""(?!{_HOLDS_CANDIDATE}|[bru\\]["'])[^\s"'`=>](?:(?!{_END_OF_VALUE})\S)*+"""
+_NO_WORD = r"""(?![\w-]++=["'])\S\p{Ll}*+[^\s.,;:!?]"""
+_JOINED_TO_FLAG = rf"(?<=-p)(?<={_LOGIN_FLAG}){_BARE_VALUE}"
 _PRIVATE_KEY = f"-----BEGIN {_KEY_ARMOUR}(?:{_KEY_BODY}-----END {_KEY_ARMOUR}|{_UNENDED_KEY_BODY})"
 _URL_PASSWORDS = (
     r"""(?<=:)(?<=://[^\s/:@]{0,64}:)(?!\d++[?#])[^\s"'/]+(?=@[\w\[])""",
     r"""(?<=:)[^\s"':/@]{6,}+(?=@[\w-]++[.:/])""",
 )
+_OPENING_QUOTES = {quote: f"[bru]?{quote}(?:{quote * 2})?" for quote in "\"'`"}
 # A value of any length that a name announces. Each pattern begins with its cheapest test.
 _ANNOUNCED = (
     *(
-        rf"(?<={quote})(?<=(?:{_NAME_ASSIGNED}|{_NAME_AS_FLAG})[bru]?{quote}(?:{quote * 2})?)"
+        rf"(?<={quote})(?:(?<=[=:>][ \t]{{0,12}}{opening})(?<={_NAME_ASSIGNED}{opening})"
+        rf"|(?<=[\s(,p]{opening})(?<=(?:{_NAME_AS_FLAG}|{_HINT}){opening}))"
         rf"(?!{_HOLDS_CANDIDATE})(?:[^{quote}\\\r\n]++|\\.)++(?={quote})"
-        for quote in "\"'`"
+        for quote, opening in _OPENING_QUOTES.items()
     ),
     rf'(?<=\\")(?<={_NAME_ASSIGNED}\\")(?:[^"\\\r\n]++|\\[^"])++(?=\\")',
     rf"(?<=>\s{{0,16}})(?<={_NAME_AS_TAG})[^<\s]++(?:[ \t]++[^<\s]++)*+(?=\s*+</)",
-    rf"(?<={_NAME_AS_FLAG})(?!-){_BARE_VALUE}",
+    rf"(?<=[ \t])(?<={_NAME_AS_FLAG})(?!-){_BARE_VALUE}",
     rf"""(?<={_ASSIGNMENT})(?<={_NAME_ASSIGNED}["'`]?){_BARE_VALUE}""",
+    rf"(?<={_INDENT})(?<={_NAME_ABOVE})(?![\w-]++:\s){_BARE_VALUE}",
+    rf"(?<=-p )(?<={_LOGIN_FLAG} )(?!-){_BARE_VALUE}",
+    rf"(?<=[ \t])(?={_NO_WORD})(?<={_NAME_IN_SENTENCE}){_BARE_VALUE}",
 )
 # Without a name, only its looks speak for a value: it is assigned to something and has six
 # characters or more, or is a token of sixteen or more that is no ordinary word.
@@ -77,9 +96,12 @@ _UNANNOUNCED = (
     rf"(?:\.{_TOKEN}{{8,}}+){{0,4}}={{0,2}}",
 )
 # In order of precedence.
-_CANDIDATE = rf"{_PRIVATE_KEY}|(?<!\w)(?:{'|'.join(_URL_PASSWORDS + _ANNOUNCED + _UNANNOUNCED)})"
+_CANDIDATE = (
+    rf"{_PRIVATE_KEY}|(?<!\w)(?:{'|'.join(_URL_PASSWORDS + _ANNOUNCED + _UNANNOUNCED)})"
+    f"|{_JOINED_TO_FLAG}"
+)
 # Every candidate holds or follows one of these, which are much cheaper to look for.
-_SIGN_OF_CANDIDATE = rf"[=:>]|--|{_TOKEN}{{16}}"
+_SIGN_OF_CANDIDATE = rf"""[=:>"'`]|-[-p]|(?i:pass|pwd|identified)|{_TOKEN}{{16}}"""
 
 # How the keys of well-known issuers begin.
 _ISSUERS = {
@@ -112,7 +134,7 @@ def _matches(field: str, pattern: str) -> str:
 def _named(words: str, ending: str = r"\w*") -> str:
     """Whether one of the words is in the name, flag or tag right before the value."""
     between = r"""(["'`\\\]\s=:>]|[bru](?=["']))"""
-    return _matches("before", rf"(?i)({words}){ending}( [^<>]*>)?{between}*(?<!\w)\z")
+    return _matches("before", rf"(?i)({words}){ending}{_BRIDGE}( [^<>]*>)?{between}*(?<!\w)\z")
 
 
 def _share(pattern: str) -> str:
@@ -152,6 +174,8 @@ _FEATURES = {
     "named_credential": _named(_CREDENTIAL_WORDS),
     "named_password": _named(_PASSWORD_WORDS, ending=r"\d*"),
     "named_secret": _named("secret", ending=""),
+    "is_hinted": _matches("before", rf"""(?:{_HINT})(?<!(?i:{_PASSWORD_WORDS}):[ \t])["'`]?\z"""),
+    "is_set": _matches("before", r"""(?i)(identified by |with password |set_?password\()["']\z"""),
     "is_parameter": _matches("before", r"\w=\z|--[\w-]+ \z"),
     "ends_line": _matches("after", r"^([\r\n]|\z)"),
     "is_enclosed": _matches("after", r"""^(\\?["'`]|\s*</)"""),
@@ -211,8 +235,10 @@ def scan_secrets(
     the share of ``votes`` for it. ``path`` names a column that tells where the text is from.
 
     Behind a credential's name, flag or tag, and in a URL's login, a value of any length is judged,
-    and one in quotes up to its closing quote. Elsewhere it takes six characters after ``=`` or
-    ``:``, or sixteen in running text, since nothing else tells a shorter one from a word.
+    and one in quotes up to its closing quote. So is a value that a name only hints at: in a call,
+    a statement or a sentence, from the line above, or as the ``-p`` of a login; but a plain word
+    stays there. Elsewhere it takes six characters after ``=`` or ``:``, or sixteen in running
+    text, since nothing else tells a shorter one from a word.
 
     A null text has no candidates and stays null. Every row stays, also repeated ones, and an empty
     table stays empty. Columns with the names of the added ones are replaced. A text of any length

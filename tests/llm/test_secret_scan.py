@@ -130,6 +130,33 @@ def test_announced_values_of_any_length_and_spelling_are_redacted_whole(spark, f
     assert redacted == [place.format(REDACTION) for place, _ in cases] + harmless
 
 
+def test_passwords_in_commands_statements_calls_and_sentences_are_redacted_whole(spark, forest):
+    places = [
+        *("mysql -u root -p{} shop", "sshpass -p {} ssh me@host", "docker login -u me -p {}"),
+        *("password:\n  {}\n", '"password":\n  "{}"', "password: |\n  {}\n"),
+        *("machine ftp.test login me password {}", "ENV DB_PASSWORD {}\n", "requirepass {}\n"),
+        *("CREATE USER me IDENTIFIED BY '{}';", "ALTER ROLE me WITH PASSWORD '{}';"),
+        *('setPassword("{}")', "define('DB_PASSWORD', '{}');", 'getenv("DB_PASSWORD", "{}")'),
+        *("my password is {} for now", 'password: str = "{}"', "api_key_prod={}"),
+        *('<add key="password" value="{}"/>', "- name: DB_PASSWORD\n  value: {}\n"),
+    ]
+    values = [f"{made_up(n, 5)}{'7&7'[n % 3]}{made_up(n + 9, 6)}4" for n in range(6)]
+    cases = [(place, value) for place in places for value in values]
+    cases += [("IDENTIFIED BY '{}';", "swordfish"), ('let pwd: string = "{}";', "a b Xk9fj2")]
+    harmless = [
+        *("mkdir -p build/output2", "ssh -p 2222 me@host", "docker run -u me -p 8080:80 web"),
+        *("mysql -u root -p shop", "sort -u names -print", "password:\n  type: string\n"),
+        *("the password is required", "my password isn't short", "a password manager helps"),
+        *("the password is SHA-256 hashed", "Password Reset Guide", "password 3 times"),
+        *('["password", "username"]', 'getToken("identifier")', 'get("password", "")'),
+        *("identified by DNA tests", "identified by McDonald (2019)", "the password is $DB_PASS"),
+    ]
+    docs = documents(spark, [place.format(value) for place, value in cases] + harmless)
+    redacted = [row.text for row in redact_secrets(docs, forest).orderBy("doc_id").collect()]
+    expected = [place.format(REDACTION) for place, _ in cases] + harmless
+    assert [text for text, own in zip(redacted, expected, strict=True) if text != own] == []
+
+
 def test_the_path_decides_where_the_text_cannot(spark, forest):
     nameless, stock = f"PAYMENTS={made_up(1, 40, HEX)}", 'password = "password123"'
     cases = [(nameless, "app/.env", 1), (nameless, "Cargo.lock", 0), (nameless, "news", 0)]
@@ -157,7 +184,8 @@ def test_quoted_passwords_end_where_reading_them_character_by_character_does(spa
 def test_endless_values_and_unclosed_quotes_take_linear_time(spark, forest):
     texts = [f'password="{"ab " * 100_000}', "password=" + "a," * 100_000, "<pwd>" + "a " * 100_000]
     texts += ["password='x\n" * 5_000, "://a:" * 20_000, "--" * 100_000]
-    assert scan_secrets(documents(spark, texts), forest).filter("n_candidates >= 0").count() == 6
+    texts += [" -u a -p" * 10_000, "é" * 200_000, "password is " * 10_000]
+    assert scan_secrets(documents(spark, texts), forest).filter("n_candidates >= 0").count() == 9
 
 
 @pytest.mark.parametrize("n_lines", [470, 16_000])
