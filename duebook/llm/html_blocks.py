@@ -73,7 +73,7 @@ def read_blocks(html: str) -> list[Block]:
     if layout := _layout(page, places, headline):
         places = _places(page, layout)
     main, others = _articles(page, places, headline, kinships)
-    others |= _threads(page, places) | _headed_threads(page, places)
+    others |= _threads(page, places, headline) | _headed_threads(page, places, headline)
     if others or (main and any(element.claim for element in main.lineage())):
         places = _places(page, layout | set(main.lineage() if main else ()), others)
     blocks = [
@@ -87,13 +87,13 @@ def _places(
     page: Page, layout: Set[Element] = frozenset(), others: Set[Element] = frozenset()
 ) -> list[_Place]:
     """The place of each text, if ``layout`` claims nothing and ``others`` are not the article."""
-    inside = [_Place(UNDECLARED, CLEAR, 0)]
+    inside, heads = [_Place(UNDECLARED, CLEAR, 0)], _story_heads(page)
     for element in page.elements[1:]:
         zone, claim, doubt = inside[element.parent.number]
         own = CLEAR if element in layout else element.claim
         if element.tag == "main":
             own = claim = doubt = CLEAR
-        elif element.is_header and (zone >= MAIN or _heads_story(page, element)):
+        elif element.is_header and (zone >= MAIN or element in heads):
             # An article's header, marked by a negative doubt, may hold its lead beside a byline.
             own, doubt = min(own, MENTIONED), doubt or -element.number
         if element in others:
@@ -111,7 +111,7 @@ def _places(
             claim = DECLARED
         elif text.is_link and (zone < ARTICLE or doubt):
             # The headline may link to its own page; later linked headings lead to other stories.
-            if has_begun or doubt or not _heads_story(page, text.element):
+            if has_begun or doubt or text.element not in heads:
                 claim = DECLARED
         elif text.is_mentioned:
             claim, doubt = max(claim, MENTIONED), doubt or n
@@ -120,10 +120,17 @@ def _places(
     return places
 
 
+def _story_heads(page: Page) -> set[Element]:
+    """Headers and headings of a story. Before an article or top heading, they name the site."""
+    last = max((e.first for e in page.elements if e.is_article or e.tag == "h1"), default=0)
+    heads = (e for e in page.elements if e.is_header or e.tag in HEADINGS)
+    return {e for e in heads if e.end > last and _heads_story(page, e)}
+
+
 def _heads_story(page: Page, element: Element) -> bool:
     """Whether an element opens with a heading, and shares a box with the paragraph after it."""
     box = element.parent
-    if not box or box.tag in PAGE_TAGS or not element.first < element.end < box.end:
+    if box.tag in PAGE_TAGS or not element.first < element.end < box.end:
         return False
     heading, paragraph = page.texts[element.first], page.texts[element.end]
     is_beside = paragraph.element.parent is box or box.tag in ("main", "section")
@@ -243,12 +250,17 @@ def _articles(
     return main, _with_frames(others, held.get(main, [])) - kept
 
 
-def _threads(page: Page, places: list[_Place]) -> set[Element]:
+def _story(page: Page, places: list[_Place], headline: int | None) -> list[int]:
+    """The texts after the headline that are neither headings nor furniture."""
+    return [n for n in _body(page, places, MENTIONED) if headline is None or n > headline]
+
+
+def _threads(page: Page, places: list[_Place], headline: int | None) -> set[Element]:
     """A section after the story that has a reply field, or only entries that open with a name.
 
-    Any other element needs both.
+    Any other element needs both, and a story with a headline.
     """
-    body = _body(page, places, MENTIONED)
+    body = _story(page, places, headline)
     last = page.texts[body[-1]].element if body else page.elements[0]
     section = next((e for e in last.lineage() if e.tag == "section"), None)
     section = section or next((e for e in last.lineage() if "textarea" in e.fields), None)
@@ -265,20 +277,26 @@ def _threads(page: Page, places: list[_Place]) -> set[Element]:
         for entry, (name, *said) in entries.items()
     )
     invites_replies = "textarea" in section.fields and section not in entries
-    return {section} if is_signed or (invites_replies and section.tag == "section") else set()
+    if section.tag == "section":
+        return {section} if is_signed or invites_replies else set()
+    return {section} if is_signed and invites_replies and headline is not None else set()
 
 
-def _headed_threads(page: Page, places: list[_Place]) -> set[Element]:
+def _headed_threads(page: Page, places: list[_Place], headline: int | None) -> set[Element]:
     """What follows the story under a heading such as "12 comments", to the end of its element.
 
-    Without a count it must be the page's last heading, as an article may be about comments.
+    Without a count it must be the page's last heading, as an article may be about comments. Text
+    that is marked up like the story's first paragraph is taken to go on with it.
     """
     texts, free = page.texts, [n for n, place in enumerate(places) if place.claim <= MENTIONED]
     headings = [n for n in free if texts[n].element.tag in HEADINGS]
-    opening = next((n for n in free if is_prose(texts[n].text)), len(texts))
+    prose = (n for n in _story(page, places, headline) if is_prose(texts[n].text))
+    opening = next((n for n in prose if headings and n > headings[0]), len(texts))
     for n in headings[1:]:
         named = _THREAD_HEADING.fullmatch(texts[n].text)
         if named and n > opening and (any(named.groups()) or n == headings[-1]):
+            if n + 1 < len(texts) and texts[n + 1].element.path == texts[opening].element.path:
+                continue
             box = next((e for e in texts[n].element.lineage() if e.end > n + 1), texts[n].element)
             return {e for e in page.elements if box in (e, e.parent) and e.first >= n}
     return set()

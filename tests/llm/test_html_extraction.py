@@ -208,6 +208,11 @@ LAYOUTS = {
     "<div><h1>T</h1><p>{}<h3>2 replies</h3><h4>Ann</h4><p>I like T.<h4>Bo</h4><p>No.": "T\n{}",
     "<main><h1>T</h1><p>{}<div><div><b>Ann</b><p>I like T.</div><textarea></textarea>": "T\n{}",
     "<main><h1>T</h1>T up.<h2>Comments</h2><p>{}<h2>U</h2>": "T\nT up.\nComments\n{}\nU",
+    '<div><h1><a href="/">Site</a></h1><p>All our news.</div><article><h2>T</h2><p>{}': "T\n{}",
+    "<div><header><h1>Site</h1></header><p>All our news.<article><h1>T</h1><p>{}": "T\n{}",
+    "<div>Buy.</div><main><h1>T</h1><div><p>By T<p>{}</div><textarea></textarea>": "T\nBy T\n{}",
+    "<div>Buy now.</div><article><h1>T</h1><h4>3 comments</h4><p>{}": "T\n3 comments\n{}",
+    "<article><h1>T</h1><p>T up.<h4>3 comments</h4><p>{}": "T\nT up.\n3 comments\n{}",
 }
 
 
