@@ -101,6 +101,7 @@ _NO_VALUES = (
     *("true", "false", "null", "None", "no", "off", "str", "String"),
     *("***", "...", "xxx", "?", "-", "%s", "{{ vault_value }}"),
     *("$PASS", "${shout:6}", "${caps:2}_{shout:4}", "${shout:5}_{caps:3}", "$({word:3}"),
+    *("{word:6}()", "{word:4}({word:5})", "{word:3}.{word:6}['{shout:7}']"),
 )
 _MESSAGES = (
     "Enter your password",
@@ -167,6 +168,7 @@ _AFTER_HINT = (
     *("\npassword:\n  |\n", '\n"token":\n  "|",'),
     *(" define('DB_PASSWORD', '|');", ' addToken("|")'),
     *(" mysql -u root -p| ", " sshpass -p | ", " login -u me -p '|'\n"),
+    *(' <entry key="password">|</entry>', " <name>db.password</name><value>|</value>"),
 )
 _IN_URL = (" postgres://admin:|@db.test/", " redis://:|@cache ")
 _AS_LOGIN = (" Authorization: Bearer |\n", *_IN_URL)

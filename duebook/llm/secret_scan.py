@@ -54,22 +54,37 @@ _NAME_ASSIGNED = (
 _NAME_AS_FLAG = rf"--[\w-]{{0,24}}{_NAME}[ \t]{{1,4}}"
 _NAME_AS_TAG = rf"<[\w:.-]{{0,24}}{_NAME}\w{{0,20}}(?: [^<>]{{0,32}})?>\s{{0,16}}"
 # What only hints at one, as ordinary words follow it more often: a password's name in a sentence or
-# statement, a name on the line above, the short flag of a login, and a name in a call.
-_NAME_IN_SENTENCE = rf"(?i:(?:{_PASSWORD_WORDS})(?: is| was)?:?)[ \t]{{1,4}}"
+# statement, a name on the line above, the short flag of a login, and a name in a call or property.
+_NAME_IN_SENTENCE = rf"(?i:(?:{_PASSWORD_WORDS})(?: is| was|\*\*)?:?(?:\*\*)?)[ \t]{{1,4}}"
 _INDENT = r"\n[ \t]{1,16}"
 _NAME_ABOVE = rf"""{_NAME}["']? ?[=:](?: [|>]-?)? ?\r?{_INDENT}"""
 _LOGIN_FLAG = r"(?:mysql|mariadb|sshpass|login| -u)[^\r\n]{0,36} -p"
 _NAME_IN_CALL = rf"""{_NAME}(?:\(|["'], ?)"""
-_HINT = f"{_NAME_IN_SENTENCE}|{_NAME_ABOVE}|{_LOGIN_FLAG} ?|{_NAME_IN_CALL}"
+_NAME_OF_PROPERTY = (
+    rf'(?:name|key)="[\w.-]{{0,24}}{_NAME}">|{_NAME}</(?:name|key)>\s{{0,16}}<(?:value|string)>'
+)
+_HINT = f"{_NAME_IN_SENTENCE}|{_NAME_ABOVE}|{_LOGIN_FLAG} ?|{_NAME_IN_CALL}|{_NAME_OF_PROPERTY}"
+_CDATA = r"<!\[CDATA\["
 # Without quotes, a value ends at a space, the next parameter, or punctuation that closes a phrase.
-_END_OF_VALUE = r"""[&;,][\w.-]++(?: \w++)?=|["'`](?!\w)|[.,;)\]]{1,4}+(?![^\s"'])"""
-_BARE_VALUE = rf"""(?!{_HOLDS_CANDIDATE}|[bru\\]["'])[^\s"'`=>](?:(?!{_END_OF_VALUE})\S)*+"""
+_NEXT_PARAMETER = r"[&;,][\w.-]++(?: \w++)?="
+_END_OF_VALUE = rf"""{_NEXT_PARAMETER}|["'`](?!\w)|[.,;)\]]{{1,4}}+(?![^\s"'])"""
+_VALUE_START = rf"""(?!{_HOLDS_CANDIDATE}|[bru\\]["'])[^\s"'`=>]"""
+_OWN_BRACKETS = r"""\([^\s"'`()]++\)|\[[^\s"'`\[\]]++\]"""
+_BARE_VALUE = rf"{_VALUE_START}(?:{_OWN_BRACKETS}|(?!{_END_OF_VALUE})\S)*+"
+# In a setting that begins its line, no quote or bracket is open, so none can close the value.
+_SETTING_VALUE = (
+    r"(?<=(?m:^)(?:export )?[\w.-]{1,64} ?[=:] ?)"
+    rf"{_VALUE_START}(?:(?!{_NEXT_PARAMETER}|[.,;]{{1,4}}+(?!\S))\S)*+"
+)
+# What is quoted right behind a password's name is that password, whatever it looks like.
+_QUOTED_WHOLE = rf"""(?:(?!{_HOLDS_CANDIDATE})|(?<=(?i:{_PASSWORD_WORDS})["']? ?[=:] ?["'`]))"""
 _NO_WORD = r"""(?![\w-]++=["'])\S\p{Ll}*+[^\s.,;:!?]"""
 _JOINED_TO_FLAG = rf"(?<=-p)(?<={_LOGIN_FLAG}){_BARE_VALUE}"
 _PRIVATE_KEY = f"-----BEGIN {_KEY_ARMOUR}(?:{_KEY_BODY}-----END {_KEY_ARMOUR}|{_UNENDED_KEY_BODY})"
 _URL_PASSWORDS = (
     r"""(?<=:)(?<=://[^\s/:@]{0,64}:)(?!\d++[?#])[^\s"'/]+(?=@[\w\[])""",
     r"""(?<=:)[^\s"':/@]{6,}+(?=@[\w-]++[.:/])""",
+    r"(?<=://)[\w-]{16,}+(?=[:@])",
 )
 _OPENING_QUOTES = {quote: f"[bru]?{quote}(?:{quote * 2})?" for quote in "\"'`"}
 # A value of any length that a name announces. Each pattern begins with its cheapest test.
@@ -77,13 +92,15 @@ _ANNOUNCED = (
     *(
         rf"(?<={quote})(?:(?<=[=:>][ \t]{{0,12}}{opening})(?<={_NAME_ASSIGNED}{opening})"
         rf"|(?<=[\s(,p]{opening})(?<=(?:{_NAME_AS_FLAG}|{_HINT}){opening}))"
-        rf"(?!{_HOLDS_CANDIDATE})(?:[^{quote}\\\r\n]++|\\.)++(?={quote})"
+        rf"{_QUOTED_WHOLE}(?!{quote})(?:[^{quote}\\\r\n]++|\\.|{quote * 2}\w)++(?={quote})"
         for quote, opening in _OPENING_QUOTES.items()
     ),
     rf'(?<=\\")(?<={_NAME_ASSIGNED}\\")(?:[^"\\\r\n]++|\\[^"])++(?=\\")',
     rf"(?<=>\s{{0,16}})(?<={_NAME_AS_TAG})[^<\s]++(?:[ \t]++[^<\s]++)*+(?=\s*+</)",
+    rf"(?<=A\[)(?<={_NAME_AS_TAG}{_CDATA})(?:(?!\]\]>|{_CDATA}).)++(?=\]\]>)",
+    rf"(?<=>)(?<={_NAME_OF_PROPERTY})[^\s<>]++(?=</)",
     rf"(?<=[ \t])(?<={_NAME_AS_FLAG})(?!-){_BARE_VALUE}",
-    rf"""(?<={_ASSIGNMENT})(?<={_NAME_ASSIGNED}["'`]?){_BARE_VALUE}""",
+    rf"""(?<={_ASSIGNMENT})(?<={_NAME_ASSIGNED}["'`]?)(?:{_SETTING_VALUE}|{_BARE_VALUE})""",
     rf"(?<={_INDENT})(?<={_NAME_ABOVE})(?![\w-]++:\s){_BARE_VALUE}",
     rf"(?<=-p )(?<={_LOGIN_FLAG} )(?!-){_BARE_VALUE}",
     rf"(?<=[ \t])(?={_NO_WORD})(?<={_NAME_IN_SENTENCE}){_BARE_VALUE}",
@@ -92,7 +109,7 @@ _ANNOUNCED = (
 # characters or more, or is a token of sixteen or more that is no ordinary word.
 _UNANNOUNCED = (
     rf"""(?<={_ASSIGNMENT})(?!{_HOLDS_CANDIDATE})[^\s"'`=:>,;/][^\s"'`,;&]{{5,}}(?<![.)\]])""",
-    rf"(?<!{_TOKEN})(?={_TOKEN}[a-z_+/-]*+[0-9A-Z]){_TOKEN}{{16,}}+"
+    rf"(?<!{_TOKEN})(?={_TOKEN}[a-z_+/-]*+[0-9A-Z])(?!(?<=:)//){_TOKEN}{{16,}}+"
     rf"(?:\.{_TOKEN}{{8,}}+){{0,4}}={{0,2}}",
 )
 # In order of precedence.
@@ -125,6 +142,8 @@ _DICTIONARY = """
 """.split()
 # Words that stand alone where a value is switched off or only declared.
 _KEYWORDS = "any bool bytes int nil no off on str".split()
+# Code that fetches a value: a call or subscript with a quoted argument, a plain name or none.
+_CALL = r"""[A-Za-z_.]+[(\[](["']|[A-Za-z_.]*[)\]]$)"""
 
 
 def _matches(field: str, pattern: str) -> str:
@@ -133,7 +152,7 @@ def _matches(field: str, pattern: str) -> str:
 
 def _named(words: str, ending: str = r"\w*") -> str:
     """Whether one of the words is in the name, flag or tag right before the value."""
-    between = r"""(["'`\\\]\s=:>]|[bru](?=["']))"""
+    between = rf"""(["'`\\\]\s=:>]|[bru](?=["'])|{_CDATA})"""
     return _matches("before", rf"(?i)({words}){ending}{_BRIDGE}( [^<>]*>)?{between}*(?<!\w)\z")
 
 
@@ -159,7 +178,7 @@ _FEATURES = {
     "vowels": _share("[aeiouAEIOU]+"),
     "separators": _share("[-_./]+"),
     "spaces": _share(" +"),
-    "is_reference": _matches("value", r"^(\$[{(]|\$[A-Z_]+$|%\(|%s$|\{|<)|[(\[]$"),
+    "is_reference": _matches("value", rf"^(\$[{{(]|\$[A-Z_]+$|%\(|%s$|\{{|<|{_CALL})|[(\[]$"),
     "brackets": _share(r"[<>(){}\[\]*]+"),
     "non_ascii": _share(r"[^\x00-\x7F]"),
     "doubled": _share(r"(.)(?=\1)"),
@@ -178,7 +197,7 @@ _FEATURES = {
     "is_set": _matches("before", r"""(?i)(identified by |with password |set_?password\()["']\z"""),
     "is_parameter": _matches("before", r"\w=\z|--[\w-]+ \z"),
     "ends_line": _matches("after", r"^([\r\n]|\z)"),
-    "is_enclosed": _matches("after", r"""^(\\?["'`]|\s*</)"""),
+    "is_enclosed": _matches("after", r"""^(\\?["'`]|\s*</|\]\]>)"""),
     "named_harmless": _matches("before", rf"(?i)({_HARMLESS_WORDS})\w*\W+\z"),
     "named_property": _matches("before", rf"(?i)({_PROPERTY_WORDS})\W*{_ASSIGNMENT}\z"),
     "near_credential": _matches("before", f"(?i){_CREDENTIAL_WORDS}"),

@@ -157,6 +157,32 @@ def test_passwords_in_commands_statements_calls_and_sentences_are_redacted_whole
     assert [text for text, own in zip(redacted, expected, strict=True) if text != own] == []
 
 
+def test_brackets_quotes_and_markup_leave_no_part_of_a_secret(spark, forest):
+    cases = [
+        *(("password={}\n", value) for value in ("Xk9(fj2Lq88)", "Xk9fj2Lq88)", "Xk9'#fj2Lq88")),
+        *(("connect(password={})", value) for value in ("Xk9fj2Lq88zz", "Xk9[fj2Lq8]")),
+        *(('password="{}"', value) for value in ("abc://Xk9fj2Lq", "key:Xk9fj2", "monkey=Xk9fj2")),
+        ("password='{}'", "Xk9''fj2Lq88"),
+        ("https://{}@git.test/a.git", "ghp_" + made_up(0, 36)),
+        ("<password><![CDATA[{}]]></password>", "Xk9<fj2&Lq88zz"),
+        ('<property name="password">{}</property>', "Xk9fj2Lq88zz"),
+        ("<name>db.password</name>\n  <value>{}</value>", "Xk9fj2Lq88zz"),
+        ("<key>Password</key>\n<string>{}</string>", "Xk9fj2Lq88zz"),
+        ("**Password:** {}\n", "Xk9fj2Lq88zz"),
+    ]
+    harmless = [
+        *("password = getpass()", "password = hash(plain)", "password = config['db']['login']"),
+        *('PASSWORD=os.environ["DB_PASS"]', 'token = request.headers.get("Authorization")'),
+        *("Reset your password: https://site.test/reset", 'token_url = "https://site.test/oauth2"'),
+        *('<string name="password">Password</string>', '<label for="password">Kennwort</label>'),
+        *("<name>db.password</name><value>${DB_PASS}</value>", "**Password:** required"),
+    ]
+    docs = documents(spark, [place.format(value) for place, value in cases] + harmless)
+    redacted = [row.text for row in redact_secrets(docs, forest).orderBy("doc_id").collect()]
+    expected = [place.format(REDACTION) for place, _ in cases] + harmless
+    assert [text for text, own in zip(redacted, expected, strict=True) if text != own] == []
+
+
 def test_the_path_decides_where_the_text_cannot(spark, forest):
     nameless, stock = f"PAYMENTS={made_up(1, 40, HEX)}", 'password = "password123"'
     cases = [(nameless, "app/.env", 1), (nameless, "Cargo.lock", 0), (nameless, "news", 0)]
@@ -172,8 +198,8 @@ def test_quoted_passwords_end_where_reading_them_character_by_character_does(spa
         quote = draw.choice("\"'`")
         rest = "x" + "".join(draw.choices(" ab1&;,.=<)\"'`\\é", k=20)) + f" {quote}"
         end = 0
-        while rest[end] != quote:
-            end += 2 if rest[end] == "\\" else 1
+        while rest[end] != quote or rest[end + 1 : end + 3] in [quote + c for c in "ab1"]:
+            end += 2 if rest[end] in ("\\", quote) else 1
         texts.append(f"{draw.choice(['pwd=', 'Password : ', '--token '])}{quote}{rest}")
         expected.append(rest[:end])
     rows = scan_secrets(documents(spark, texts), SecretForest((1,))).orderBy("doc_id").collect()
@@ -185,7 +211,9 @@ def test_endless_values_and_unclosed_quotes_take_linear_time(spark, forest):
     texts = [f'password="{"ab " * 100_000}', "password=" + "a," * 100_000, "<pwd>" + "a " * 100_000]
     texts += ["password='x\n" * 5_000, "://a:" * 20_000, "--" * 100_000]
     texts += [" -u a -p" * 10_000, "é" * 200_000, "password is " * 10_000]
-    assert scan_secrets(documents(spark, texts), forest).filter("n_candidates >= 0").count() == 9
+    texts += [" pwd=" + "a([" * 50_000, "<pwd><![CDATA[a" * 10_000]
+    texts += ["<pwd><![CDATA[" + "a " * 100_000 + "]]>"]
+    assert scan_secrets(documents(spark, texts), forest).filter("n_candidates >= 0").count() == 12
 
 
 @pytest.mark.parametrize("n_lines", [470, 16_000])
