@@ -20,6 +20,7 @@ from duebook.llm.html_tree import (
     DECLARED,
     HEADINGS,
     MENTIONED,
+    NAMED,
     PAGE_TAGS,
     Element,
     Page,
@@ -73,7 +74,8 @@ def read_blocks(html: str) -> list[Block]:
     if layout := _layout(page, places, headline):
         places = _places(page, layout)
     main, others = _articles(page, places, headline, kinships)
-    others |= _threads(page, places, headline) | _headed_threads(page, places, headline)
+    for threads in (_threads, _headed_threads, _named_threads):
+        others |= threads(page, places, headline)
     if others or (main and any(element.claim for element in main.lineage())):
         places = _places(page, layout | set(main.lineage() if main else ()), others)
     blocks = [
@@ -302,6 +304,37 @@ def _headed_threads(page: Page, places: list[_Place], headline: int | None) -> s
     return set()
 
 
+def _named_threads(page: Page, places: list[_Place], headline: int | None) -> set[Element]:
+    """Boxes after the story's last paragraph whose names speak of comments or a discussion.
+
+    One that is headed like an earlier part of the story is its last chapter. And as a later name
+    may only qualify the story's own box ("body comments-open"), it counts for a list of entries.
+    """
+    named = [e for e in page.elements if e.thread and e.first < e.end]
+    named = [e for e in named if e.tag in ("div", *_LIST_TAGS) and not (e.is_article or e.is_main)]
+    if not named:
+        return set()
+    # Outer elements come first, so each text is marked once.
+    in_named, reached, story = set(), 0, _story(page, places, headline)
+    for element in (e for e in named if story and e.first > story[0]):
+        in_named.update(range(max(element.first, reached), element.end))
+        reached = max(reached, element.end)
+    free = [n for n in story if n not in in_named and not places[n].claim]
+    zone = max((places[n].zone for n in story), default=UNDECLARED)
+    prose = [n for n in free if places[n].zone == zone and is_prose(page.texts[n].text)]
+    if not prose:
+        return set()
+    earlier = (text.element for text in page.texts[: prose[-1]])
+    chapter_heads = {e.path for e in earlier if e.tag in HEADINGS}
+
+    def is_thread(element: Element) -> bool:
+        first, last = (page.texts[n].element for n in (element.first, element.end - 1))
+        is_list = (last.parent if last.tag == "p" else last) is not element
+        return first.path not in chapter_heads and (element.thread == NAMED or is_list)
+
+    return {e for e in named if e.first > prose[-1] and is_thread(e)}
+
+
 def _with_frames(others: set[Element], story: list[int]) -> set[Element]:
     """Add the sections that hold such articles and none of the story, for their headings' sake."""
     frames = {e.parent for e in others if e.tag == "article" and e.parent.tag == "section"}

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ CLEAR, MENTIONED, AMBIGUOUS, NAMED, DECLARED = range(5)
 
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
-      | (script|style|title|textarea|noscript|template|iframe)(?=[\s>])
+      | (script|style|title|textarea|noscript|noframes|noembed|template|iframe)(?=[\s>])
         (?![^<>]*+(?<=["'\s]/)>).*?(?:</\1\s*>|\Z)
       | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
       | [!?][^>]*+>?)""",
@@ -38,8 +39,8 @@ _EMPTY_TAGS = set("area base br col embed hr img input link meta param source tr
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = HEADINGS | set(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form header hgroup hr html li main menu nav ol p pre section summary
-    table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form header hgroup hr html li main menu nav ol p pre search section
+    summary table tbody td tfoot th thead tr ul""".split()
 )
 PAGE_TAGS = {"", "html", "body"}
 # What a start tag ends if it is still open, from the inside out.
@@ -50,8 +51,11 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 _FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer header menu nav object select svg video".split()
+    """aside audio button canvas datalist dialog footer header menu nav object search select svg
+    video""".split()
 )
+# ARIA roles of controls, which mean nothing as a class or id.
+_CONTROL_ROLES = set("alertdialog menubar search tablist toolbar tooltip".split())
 _FIELD_KINDS = set("email password search text textarea".split())
 # Words by which classes, ids and roles name furniture: that whose text is unique by nature, the
 # parts of a layout, and words that an article may be about as well.
@@ -68,6 +72,8 @@ _EVERYDAY_WORDS = set(
     notice related replies respond share sharing social sponsor subscribe""".split()
 )
 _FURNITURE_WORDS = _INSERT_WORDS | _PART_WORDS | _EVERYDAY_WORDS
+# These remove nothing by themselves; they tell what a box is that follows the whole story.
+_THREAD_WORDS = set("comment comments discussion replies".split())
 # With one of these, a name only says that furniture exists.
 _QUALIFIERS = set("has with without no tag category".split())
 _ARTICLE_NAMES = set(
@@ -77,7 +83,10 @@ _ARTICLE_NAMES = set(
 
 @dataclass(eq=False)
 class Element:
-    """A block element. It holds the texts from ``first`` up to ``end``, and kinds of ``fields``."""
+    """A block element. It holds the texts from ``first`` up to ``end``, and kinds of ``fields``.
+
+    ``thread`` is how surely it is called a place for readers' words: by a later name or its first.
+    """
 
     tag: str
     parent: Element | None
@@ -86,6 +95,7 @@ class Element:
     first: int = 0
     end: int = 0
     claim: int = CLEAR
+    thread: int = CLEAR
     is_header: bool = False
     is_main: bool = False
     is_article: bool = False
@@ -123,6 +133,17 @@ class _Open(NamedTuple):
     is_link: bool
     is_mentioned: bool
     is_silent: bool
+    attributes: str = ""
+
+
+class _Hints(NamedTuple):
+    """An element's names, their claim, and the words for furniture in them."""
+
+    names: tuple[str, ...] = ()
+    claim: int = CLEAR
+    words: frozenset[str] = frozenset()
+    thread: int = CLEAR
+    is_hidden: bool = False
 
 
 def read_page(html: str) -> Page:
@@ -133,7 +154,7 @@ def read_page(html: str) -> Page:
             reader.add_text(html[at : markup.start()])
         at = markup.end()
         unread, is_end, tag, attributes = markup.groups()
-        if is_end:
+        if is_end and tag.lower() != "br":
             reader.end(tag.lower())
         elif tag:
             reader.begin(tag.lower(), attributes)
@@ -166,7 +187,7 @@ class _Reader:
             self._stack[-1].block.fields |= {kind}
 
     def begin(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCK_TAGS:
+        if _is_block(tag):
             self.end("p")
             for unclosed in _IMPLIED_ENDS.get(tag, ()):
                 if self._stack[-1].block.tag == unclosed:
@@ -181,7 +202,7 @@ class _Reader:
             self._open[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
+        if _is_block(tag):
             self._end_text()
         n_open = self._open[tag]
         while n_open and self._open[tag] == n_open:
@@ -197,9 +218,10 @@ class _Reader:
 
     def _opened(self, tag: str, attributes: str) -> _Open:
         around = self._stack[-1]
-        names, claim, words, is_hidden = _hints(tag, attributes) if attributes else _NO_HINTS
+        hints = _hints(tag, _values(attributes)) if attributes or "-" in tag else _NO_HINTS
+        names, claim, words, thread, is_hidden = hints
         # Names on the body describe the whole page, and those in a listing colour its code.
-        if tag in PAGE_TAGS or around.block.tag == "pre":
+        if tag in PAGE_TAGS or around.block.tag == "pre" or "code" in (tag, around.tag):
             claim, words = CLEAR, set()
         is_attribution = tag == "footer" and around.block.tag in ("blockquote", "figure")
         if tag in _FURNITURE_TAGS and not is_attribution:
@@ -207,8 +229,8 @@ class _Reader:
         is_link = around.is_link or (tag == "a" and _leads_away(attributes, around.block))
         # A page that is hidden as a whole waits for a script to show it.
         is_silent = around.is_silent or (is_hidden and tag not in PAGE_TAGS)
-        if tag not in _BLOCK_TAGS:
-            is_insert = claim == DECLARED or (claim > MENTIONED and not words <= _EVERYDAY_WORDS)
+        if not _is_block(tag):
+            is_insert = claim == DECLARED or (claim == NAMED and bool(words & _INSERT_WORDS))
             is_mentioned = around.is_mentioned or claim > CLEAR or tag == "label"
             return _Open(tag, around.block, is_link, is_mentioned, is_silent or is_insert)
 
@@ -219,22 +241,36 @@ class _Reader:
             path=zlib.crc32(tag.encode(), around.block.path),
             first=len(self._page.texts),
             claim=max(claim, AMBIGUOUS) if tag == "form" else claim,
+            thread=thread,
             is_header=words == {"header"},
             is_main=tag == "main" or ("main" in names and claim <= MENTIONED),
             is_article=tag == "article" or not _ARTICLE_NAMES.isdisjoint(names),
         )
         self._page.elements.append(element)
-        return _Open(tag, element, is_link, around.is_mentioned, is_silent)
+        return _Open(tag, element, is_link, around.is_mentioned, is_silent, attributes)
 
     def _close(self) -> None:
         tag, element = self._stack[-1][:2]
-        if tag in _BLOCK_TAGS:
+        if _is_block(tag):
             self._end_text()
             element.end = len(self._page.texts)
             if element.fields:
                 element.parent.fields |= element.fields
+            elif tag == "section" and MENTIONED < element.claim < DECLARED:
+                self._reread_as_chapter(element, _values(self._stack[-1].attributes))
         self._open[self._stack.pop().tag] -= 1
 
+    def _reread_as_chapter(self, section: Element, values: dict[str, str]) -> None:
+        """An id that repeats the heading over a paragraph is its anchor, and only casts a doubt."""
+        if section.end - section.first < 2:
+            return
+        heading, body = self._page.texts[section.first : section.first + 2]
+        subject = _words(values.pop("id", ""))
+        is_chapter = heading.element.tag in HEADINGS and body.element.tag == "p"
+        if is_chapter and not body.is_link and subject - _INSERT_WORDS:
+            if subject == _words(heading.text):
+                section.claim = max(_hints(section.tag, values).claim, MENTIONED)
+
     def _end_text(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
@@ -245,7 +281,19 @@ class _Reader:
             self._parts, self._link_chars, self._unmentioned_chars = [], 0, 0
 
 
-_NO_HINTS = ((), CLEAR, frozenset(), False)
+_NO_HINTS = _Hints()
+
+
+@lru_cache(maxsize=1024)
+def _is_block(tag: str) -> bool:
+    """A custom element runs on with its sentence, unless its tag names a part of the page."""
+    return tag in _BLOCK_TAGS or ("-" in tag and _claim(_words(tag), is_first=True) > MENTIONED)
+
+
+def _words(name: str) -> set[str]:
+    """The words of a name; none if it only says that something exists."""
+    words = set(map(str.lower, _NAME_WORD.findall(name)))
+    return set() if words & _QUALIFIERS else words
 
 
 def _values(attributes: str) -> dict[str, str]:
@@ -260,30 +308,37 @@ def _leads_away(attributes: str, block: Element) -> bool:
     return not (block.tag in HEADINGS and values["href"].startswith("#"))
 
 
-def _hints(tag: str, attributes: str) -> tuple[list[str], int, set[str], bool]:
-    """An element's names, their claim, the words for furniture in them, and if it is hidden."""
-    values = _values(attributes)
+def _hints(tag: str, values: dict[str, str]) -> _Hints:
+    """What the attributes say of an element. The tag of a custom one is a name as well."""
     if tag in HEADINGS:
         # The id of a heading repeats its text, as in "related-work".
         values.pop("id", None)
-    names, claim, found = [], CLEAR, set()
-    for key in ("class", "id", "role", "itemprop"):
+    values["tag"] = tag if "-" in tag else ""
+    names, found = [], set()
+    claim = DECLARED if values.get("role", "").lower() in _CONTROL_ROLES else CLEAR
+    thread = NAMED if values.get("itemtype", "").endswith("/Comment") else CLEAR
+    for key in ("tag", "class", "id", "role", "itemprop"):
         for place, name in enumerate(values.get(key, "").split()):
             names.append(name.lower())
-            words = set(map(str.lower, _NAME_WORD.findall(name)))
-            if words & _FURNITURE_WORDS and not words & _QUALIFIERS:
+            words = _words(name)
+            if words & _FURNITURE_WORDS:
                 found |= words & _FURNITURE_WORDS
                 claim = max(claim, DECLARED if key == "role" else _claim(words, place == 0))
+            if words & _THREAD_WORDS:
+                thread = max(thread, MENTIONED if place else NAMED)
     style = values.get("style", "").lower().replace(" ", "")
     label = set(values.get("aria-label", "").lower().split())
     is_veiled = values.get("aria-hidden") == "true" or "visibility:hidden" in style
     if tag in _BLOCK_TAGS and (is_veiled or (label and label <= _FURNITURE_WORDS)):
         claim = max(claim, AMBIGUOUS)
-    return names, claim, found, "hidden" in values or "display:none" in style
+    is_hidden = "hidden" in values or "display:none" in style
+    return _Hints(tuple(names), claim, frozenset(found), thread, is_hidden)
 
 
 def _claim(words: set[str], is_first: bool) -> int:
     """A short first name says what an element is ("ad-slot"); later ones only qualify it."""
+    if not words & _FURNITURE_WORDS:
+        return CLEAR
     if words <= _FURNITURE_WORDS:
         return NAMED
     if not is_first or len(words) > 2 or words & _EVERYDAY_WORDS:

@@ -213,6 +213,31 @@ LAYOUTS = {
     "<div>Buy.</div><main><h1>T</h1><div><p>By T<p>{}</div><textarea></textarea>": "T\nBy T\n{}",
     "<div>Buy now.</div><article><h1>T</h1><h4>3 comments</h4><p>{}": "T\n3 comments\n{}",
     "<article><h1>T</h1><p>T up.<h4>3 comments</h4><p>{}": "T\nT up.\n3 comments\n{}",
+    '<article><h1><span class="header-text">T</span></h1><p>{}': "T\n{}",
+    '<article><p>See <a class="popup" href="/x">T</a> {}': "See T {}",
+    '<article><p>See <code><span class="comment"># T</span></code> {}': "See # T {}",
+    '<span class="sidebar-wrap"><article><h1>T</h1><p>{}</article></span>': "T\n{}",
+    '<article><h1>T</h1>T up.<section id="cookies"><h2>Cookies</h2><p>{}': "T\nT up.\nCookies\n{}",
+    '<article><h1>T</h1>T up.<section id="ad-hoc"><h2>Ad hoc</h2><p>{}': "T\nT up.\nAd hoc\n{}",
+    '<article><h1>T</h1><p>{}<section id="sponsored"><h2>Sponsored</h2><p>Buy T.': "T\n{}",
+    '<article><h1>T</h1><p>{}<section id="related"><h2>Related</h2><p><a href="/x">T 2': "T\n{}",
+    '<article><h1>T</h1><p>{}<section id="discussion"><p>I like T.</section></article>': "T\n{}",
+    '<h1>T</h1><p>{}<section id="discussion"><h2>Discussion</h2><p>I like T.': "T\n{}",
+    '<main><section><h2>T</h2><p>T up.</section><section id="discussion"><h2>U</h2><p>{}': (
+        "T\nT up.\nU\n{}"
+    ),
+    '<main><h1>T</h1><p>T up.<div id="discussion"><p>{}</div><p>T out.': "T\nT up.\n{}\nT out.",
+    '<article><h1>T</h1><p>{}<div class="post-comments-area"><p>I like T.': "T\n{}",
+    '<article><h1>T</h1><p>{}<ol class="box comment-list"><li>I like T.<li>Not T.': "T\n{}",
+    '<article><h1>T</h1><p>T up.<div class="body comments-open"><p>{}': "T\nT up.\n{}",
+    '<h1>T</h1><div class="discussion"><p>{}</div>': "T\n{}",
+    '<article><h1>T</h1><p>{}<div itemtype="https://schema.org/Comment">I like T.': "T\n{}",
+    "<article><h1>T</h1><amp-ad>Buy T.</amp-ad><p>{}<comment-list><p>I like T.": "T\n{}",
+    "<app-header>Site T.</app-header><h1>T</h1><p>{}<app-footer>End T.</app-footer>": "T\n{}",
+    "<sidebar-layout><h1>T</h1><p>{}</sidebar-layout>": "T\n{}",
+    "<article><p>At <share-price>42 EUR</share-price></br>{}": "At 42 EUR {}",
+    '<main><h1>T</h1><div role="search">Find T.</div><search>Find T.</search><p>{}': "T\n{}",
+    "<main><h1>T</h1><p>{}<noframes>No T.</noframes><datalist><option>T 2</datalist>": "T\n{}",
 }
 
 
