@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -29,10 +29,13 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 # A slash at the end of an unquoted value, as in "href=/news/", closes nothing.
 _SELF_CLOSING = re.compile(r"""(?<![^"'\s])/\Z""")
+_ONLY_A_LINK = re.compile(r'\s+href="[^"#][^"]*"')
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INPUT_TYPE = re.compile(r"""type\s*=\s*["']?(\w+)""", re.IGNORECASE)
 # No code point has this many digits, and Python refuses to read numbers of thousands.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Sites use the same few start tags again and again. Longer ones are read anew, to bound the cache.
+_CACHED_CHARS = 256
 
 # HTML elements: those without content, those that begin a block, and those that hold no article.
 _EMPTY_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,6 +57,7 @@ _FURNITURE_TAGS = set(
     """aside audio button canvas datalist dialog footer header menu nav object search select svg
     video""".split()
 )
+_TELLING_TAGS = _FURNITURE_TAGS | {"a", "article", "form", "label", "main"}
 # ARIA roles of controls, which mean nothing as a class or id.
 _CONTROL_ROLES = set("alertdialog menubar search tablist toolbar tooltip".split())
 _FIELD_KINDS = set("email password search text textarea".split())
@@ -81,7 +85,7 @@ _ARTICLE_NAMES = set(
 )
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """A block element. It holds the texts from ``first`` up to ``end``, and kinds of ``fields``.
 
@@ -127,7 +131,8 @@ class Page:
     joints: list[int] = field(default_factory=lambda: [0])
 
 
-class _Open(NamedTuple):
+@dataclass(slots=True)
+class _Open:
     tag: str
     block: Element
     is_link: bool
@@ -139,20 +144,21 @@ class _Open(NamedTuple):
 class _Hints(NamedTuple):
     """An element's names, their claim, and the words for furniture in them."""
 
-    names: tuple[str, ...] = ()
-    claim: int = CLEAR
-    words: frozenset[str] = frozenset()
-    thread: int = CLEAR
-    is_hidden: bool = False
+    names: tuple[str, ...]
+    claim: int
+    words: frozenset[str]
+    thread: int
+    is_hidden: bool
 
 
 def read_page(html: str) -> Page:
     """Read a page without its scripts, styles, comments and hidden elements."""
     reader, at = _Reader(), 0
     for markup in _MARKUP.finditer(html):
-        if markup.start() > at:
-            reader.add_text(html[at : markup.start()])
-        at = markup.end()
+        start, end = markup.span()
+        if start > at:
+            reader.add_text(html[at:start])
+        at = end
         unread, is_end, tag, attributes = markup.groups()
         if is_end and tag.lower() != "br":
             reader.end(tag.lower())
@@ -168,7 +174,7 @@ class _Reader:
     def __init__(self) -> None:
         self._page = Page()
         self._stack = [_Open("", self._page.elements[0], False, False, False)]
-        self._open: Counter[str] = Counter()
+        self._open: dict[str, int] = defaultdict(int)
         self._parts: list[str] = []
         self._link_chars = self._unmentioned_chars = 0
 
@@ -188,7 +194,8 @@ class _Reader:
 
     def begin(self, tag: str, attributes: str) -> None:
         if _is_block(tag):
-            self.end("p")
+            if self._parts or self._open["p"]:
+                self.end("p")
             for unclosed in _IMPLIED_ENDS.get(tag, ()):
                 if self._stack[-1].block.tag == unclosed:
                     self.end(unclosed)
@@ -197,17 +204,18 @@ class _Reader:
         elif tag == "input":
             kind = _INPUT_TYPE.search(attributes)
             self.add_field(kind[1].lower() if kind else "text")
-        if tag not in _EMPTY_TAGS and not _SELF_CLOSING.search(attributes[-2:]):
+        if tag not in _EMPTY_TAGS and not (attributes and _SELF_CLOSING.search(attributes[-2:])):
             self._stack.append(self._opened(tag, attributes))
             self._open[tag] += 1
 
     def end(self, tag: str) -> None:
-        if _is_block(tag):
+        if self._parts and _is_block(tag):
             self._end_text()
         n_open = self._open[tag]
         while n_open and self._open[tag] == n_open:
             self._close()
-        self._page.joints[-1] = min(self._page.joints[-1], len(self._stack))
+        if len(self._stack) < self._page.joints[-1]:
+            self._page.joints[-1] = len(self._stack)
 
     def finish(self) -> Page:
         self._end_text()
@@ -218,7 +226,14 @@ class _Reader:
 
     def _opened(self, tag: str, attributes: str) -> _Open:
         around = self._stack[-1]
-        hints = _hints(tag, _values(attributes)) if attributes or "-" in tag else _NO_HINTS
+        if tag == "a" and _ONLY_A_LINK.fullmatch(attributes):
+            return _Open(tag, around.block, True, around.is_mentioned, around.is_silent)
+        if not attributes and tag not in _TELLING_TAGS and "-" not in tag:
+            block = self._new_element(tag) if tag in _BLOCK_TAGS else around.block
+            return _Open(tag, block, around.is_link, around.is_mentioned, around.is_silent)
+
+        is_short = len(tag) + len(attributes) <= _CACHED_CHARS
+        hints = _cached_hints(tag, attributes) if is_short else _hints(tag, _values(attributes))
         names, claim, words, thread, is_hidden = hints
         # Names on the body describe the whole page, and those in a listing colour its code.
         if tag in PAGE_TAGS or around.block.tag == "pre" or "code" in (tag, around.tag):
@@ -234,24 +249,23 @@ class _Reader:
             is_mentioned = around.is_mentioned or claim > CLEAR or tag == "label"
             return _Open(tag, around.block, is_link, is_mentioned, is_silent or is_insert)
 
-        element = Element(
-            tag,
-            around.block,
-            number=len(self._page.elements),
-            path=zlib.crc32(tag.encode(), around.block.path),
-            first=len(self._page.texts),
-            claim=max(claim, AMBIGUOUS) if tag == "form" else claim,
-            thread=thread,
-            is_header=words == {"header"},
-            is_main=tag == "main" or ("main" in names and claim <= MENTIONED),
-            is_article=tag == "article" or not _ARTICLE_NAMES.isdisjoint(names),
-        )
-        self._page.elements.append(element)
+        element = self._new_element(tag)
+        element.claim = max(claim, AMBIGUOUS) if tag == "form" else claim
+        element.thread = thread
+        element.is_header = words == {"header"}
+        element.is_main = tag == "main" or ("main" in names and claim <= MENTIONED)
+        element.is_article = tag == "article" or not _ARTICLE_NAMES.isdisjoint(names)
         return _Open(tag, element, is_link, around.is_mentioned, is_silent, attributes)
 
+    def _new_element(self, tag: str) -> Element:
+        parent, page = self._stack[-1].block, self._page
+        path = zlib.crc32(tag.encode(), parent.path)
+        page.elements.append(Element(tag, parent, len(page.elements), path, len(page.texts)))
+        return page.elements[-1]
+
     def _close(self) -> None:
-        tag, element = self._stack[-1][:2]
-        if _is_block(tag):
+        tag, element = self._stack[-1].tag, self._stack[-1].block
+        if tag == element.tag:
             self._end_text()
             element.end = len(self._page.texts)
             if element.fields:
@@ -273,7 +287,7 @@ class _Reader:
 
     def _end_text(self) -> None:
         if self._parts:
-            if text := " ".join("".join(self._parts).split()):
+            if text := _single_spaced("".join(self._parts)):
                 is_link = 3 * self._link_chars > 2 * len(text)
                 element = self._stack[-1].block
                 self._page.texts.append(Text(text, element, is_link, not self._unmentioned_chars))
@@ -281,7 +295,15 @@ class _Reader:
             self._parts, self._link_chars, self._unmentioned_chars = [], 0, 0
 
 
-_NO_HINTS = _Hints()
+def _single_spaced(text: str) -> str:
+    """No white space but the space is printable, so most texts need not be taken apart."""
+    text = text.strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
+@lru_cache(maxsize=4096)
+def _cached_hints(tag: str, attributes: str) -> _Hints:
+    return _hints(tag, _values(attributes))
 
 
 @lru_cache(maxsize=1024)

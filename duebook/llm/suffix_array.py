@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from duebook.llm.byte_words import window_hashes
 from duebook.llm.texts import dense_ids
@@ -19,16 +21,28 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     ranks, covered = dense_ids(tokens) + 1, 1
     while True:
         shift = min(covered, depth - covered)
-        keys = ranks * (len(tokens) + 1)
+        keys = ranks * (ranks.max(initial=0) + 1)
         keys[: max(len(keys) - shift, 0)] += ranks[shift:]
-        order = np.argsort(keys, kind="stable")
-        sorted_ranks = np.cumsum(np.diff(keys[order], prepend=-1) != 0)
+        order, keys = _stably_sorted(keys)
+        sorted_ranks = np.cumsum(np.diff(keys, prepend=-1) != 0)
         covered += shift
         if covered == depth:
             return order, sorted_ranks
         ranks[order] = sorted_ranks
 
 
+def _stably_sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys' places and values in order. Where both fit one number, a faster sort will do."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return order, keys[order]
+    placed = keys << bits
+    placed |= np.arange(len(keys))
+    placed.sort()
+    return placed & (2**bits - 1), placed >> bits
+
+
 @dataclass(frozen=True)
 class TokenStream:
     """The 64-bit ``tokens`` of some pages, end to end, and the number of the page of each.
@@ -68,11 +82,9 @@ class TokenStream:
         """Where in the stream any of the given windows starts, and which of them does."""
         if not len(windows):
             return np.empty(0, np.int64), np.empty(0, np.int64)
-        order, starts = np.argsort(windows), np.flatnonzero(self._is_window())
-        hashes = self._hashes(starts)
-        nearest = order.take(np.searchsorted(windows[order], hashes), mode="clip")
-        is_listed = windows[nearest] == hashes
-        return starts[is_listed], nearest[is_listed]
+        starts = np.flatnonzero(self._is_window())
+        which = pc.index_in(self._hashes(starts), pa.array(windows)).fill_null(-1).to_numpy()
+        return starts[which >= 0], which[which >= 0]
 
     def _is_window(self) -> np.ndarray:
         last_pages = np.append(self.pages, [-1] * self.width)[self.width - 1 : -1]

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from duebook.llm import jobs
 from duebook.llm.html_blocks import FURNITURE, read_blocks
 from duebook.llm.html_extraction import TemplateRules, extract_main_text
-from duebook.llm.suffix_array import TokenStream
+from duebook.llm.suffix_array import TokenStream, suffix_array
 from tests.llm.support import frame, physical_plan, prose, with_clashes
 
 
@@ -366,3 +366,11 @@ def test_the_suffix_array_finds_the_repeats_that_brute_force_does(pages, width):
     assert sorted(n_pages) == sorted(len(own) for own in holders.values() if len(own) > 1)
     coverage = stream.coverage(windows, n_pages)
     assert coverage.tolist() == [level(page, at) for page in pages for at in range(len(page))]
+
+
+@pytest.mark.parametrize("n_distinct", [50, 2_200_000])
+def test_suffixes_that_tie_keep_their_order_however_many_tokens_differ(n_distinct):
+    tokens = np.append(np.arange(n_distinct), [0, 1, 0, 1]).astype(np.uint64)
+    starts, ranks = suffix_array(tokens, depth=2)
+    assert starts[:3].tolist() == [0, n_distinct, n_distinct + 2]
+    assert ranks[:4].tolist() == [1, 1, 1, 2]
