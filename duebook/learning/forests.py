@@ -5,14 +5,19 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<value>\S+)")
 _ANYWHERE = (-math.inf, math.inf)
+_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -29,6 +34,8 @@ class Split:
 Tree = Split | float
 # For some features, the lowest and the highest value that they may have.
 Box = Mapping[str, tuple[float, float]]
+# The same for many boxes at once.
+Ranges = dict[str, Sequence[np.ndarray]]
 
 
 def read_trees(
@@ -64,6 +71,82 @@ def ceiling(trees: Sequence[Tree], box: Box, refinements: int = 200) -> float:
     return -waiting[0][0]
 
 
+class Ceilings:
+    """The mean of each tree's best leaf in many boxes at once. For a point, that is its prediction.
+
+    A tree's leaves are the bits of a few words, best first. Each feature's range clears those that
+    it cannot reach, and the first bit left is the best. The ``absent`` features are always 0.
+    """
+
+    def __init__(self, trees: Sequence[Tree], absent: Collection[str] = ()):
+        leaves, self._words_of_trees = [], []
+        for tree in trees:
+            start = len(leaves) // _WORD
+            leaves += sorted(_leaves(tree, absent, {}), key=lambda leaf: -leaf[0])
+            leaves += [(-math.inf, {})] * (-len(leaves) % _WORD)
+            self._words_of_trees.append(range(start, len(leaves) // _WORD))
+        values = np.array([value for value, _ in leaves]).reshape(-1, _WORD)
+        self._values = np.pad(values, ((0, 0), (0, 1)), constant_values=-math.inf)
+        self._reach = {}
+        for feature in {feature for _, box in leaves for feature in box}:
+            above, up_to = np.array([box.get(feature, _ANYWHERE) for _, box in leaves]).T
+            edges = np.unique([*above, *up_to, math.inf])
+            reached = (edges[:, None, None] <= up_to) & (edges[None, :, None] > above)
+            self._reach[feature] = edges, np.packbits(reached, -1, bitorder="little").view("<u8")
+
+    def of(self, ranges: Ranges) -> np.ndarray:
+        """The ceiling of each box. Trees are summed in Spark's order, so that it rounds alike."""
+        n_boxes = len(next(iter(ranges.values()))[0])
+        left = np.full((n_boxes, len(self._values)), 2**_WORD - 1, np.uint64)
+        for feature, (edges, reached) in self._reach.items():
+            low, high = map(edges.searchsorted, ranges[feature])
+            left &= reached.reshape(len(edges) ** 2, -1).take(low * len(edges) + high, axis=0)
+        firsts = np.bitwise_count(~left & (left - 1)).T
+        best = (
+            reduce(np.maximum, (self._values[word].take(firsts[word]) for word in words))
+            for words in self._words_of_trees
+        )
+        return reduce(np.add, best) / len(self._words_of_trees)
+
+
+def without_logarithms(
+    spark: SparkSession, trees: Sequence[Tree], features: Collection[str]
+) -> tuple[Tree, ...]:
+    """Trees that take ``x`` for features that were ``ln(x)``, and decide exactly as before.
+
+    Each threshold becomes the highest number whose logarithm does not exceed it. Spark is asked
+    for that, since other libraries may round a logarithm's last bit the other way.
+    """
+    boxes = [box for tree in trees for _, box in _leaves(tree, (), {})]
+    ends = {end for box in boxes for name in features for end in box.get(name, ())}
+    logs = sorted(filter(math.isfinite, ends))
+    nearby = f"transform(sequence(-1024, 1024), n -> exp(log) + n * exp(log) / {2**54})"
+    highest = f"transform(logs, log -> array_max(filter({nearby}, x -> ln(x) <= log)))"
+    asked = spark.range(1, numPartitions=1).select(F.lit(logs).cast("array<double>").alias("logs"))
+    plain = dict(zip(logs, asked.selectExpr(highest).first()[0], strict=True))
+
+    def converted(tree: Tree) -> Tree:
+        if not isinstance(tree, Split):
+            return tree
+        threshold = plain[tree.threshold] if tree.feature in features else tree.threshold
+        return Split(tree.feature, threshold, converted(tree.low), converted(tree.high))
+
+    return tuple(map(converted, trees))
+
+
+def _leaves(tree: Tree, absent: Collection[str], path: Box) -> Iterator[tuple[float, Box]]:
+    """Each leaf, with the values above which and up to which its features lie."""
+    if not isinstance(tree, Split):
+        yield tree, path
+    elif tree.feature in absent:
+        yield from _leaves(tree.low if tree.threshold >= 0 else tree.high, absent, path)
+    else:
+        above, up_to = path.get(tree.feature, _ANYWHERE)
+        low, high = (above, min(up_to, tree.threshold)), (max(above, tree.threshold), up_to)
+        yield from _leaves(tree.low, absent, {**path, tree.feature: low})
+        yield from _leaves(tree.high, absent, {**path, tree.feature: high})
+
+
 def _read(nodes: Iterator[re.Match], features: Sequence[str]) -> Tree:
     """The next tree of a listing that has each node before its two branches."""
     node = next(nodes)

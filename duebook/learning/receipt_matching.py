@@ -5,8 +5,9 @@ by then. Few pairs need scoring for that. Those that agree in a number or an amo
 equi-joins and scored first. The trees tell how high any other pair can score, with an open invoice
 and with a settled one, and only receipts that have nothing better yet go on to meet these.
 
-A large customer's pairs are shared among tasks in tiles, and each task keeps only a receipt's best.
-So what is shuffled and stored grows with the lines, never with the pairs.
+Pairs are formed only under clues that few invoices share. Where many do, as a large customer's open
+ones, tasks search them by the same kind of bound. So neither the work nor the shuffles grow with
+the product of a customer's receipts and invoices.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.learning import receipt_pairs as pairs
-from duebook.learning.forests import ceiling, read_trees
+from duebook.learning.forests import Split, Tree, ceiling, read_trees, without_logarithms
+from duebook.learning.invoice_search import search_invoices
 from duebook.learning.receipt_pairs import CLUE, COVERS_RECEIPT, FEATURES, PAIR, RECEIPT, STRONG
 from duebook.learning.training import feature_vector, in_fixed_order
-from duebook.operators.frames import pin_as_table, stack
+from duebook.operators.bitmaps import narrowed_to
+from duebook.operators.frames import broadcast_if_small, join_skewed, pin_as_table, stack
 from duebook.operators.tiles import TILE_ROWS, join_in_tiles, join_some
 from duebook.sources.books import Books
 
@@ -39,11 +42,15 @@ _UNTRAINED_WEIGHTS = {"by_number": 8, "by_serial": 4, "by_billed": 2, "by_rest":
 
 @dataclass(frozen=True)
 class Matcher:
-    """``predict`` adds a pair's ``prediction``. Without a strong feature, it has a ceiling."""
+    """``predict`` adds a pair's ``prediction``. Without a strong feature, it has a ceiling.
+
+    The mean of the ``trees`` is the same prediction, from shares instead of their logarithms.
+    """
 
     predict: Callable[[DataFrame], DataFrame]
     open_ceiling: float
     settled_ceiling: float
+    trees: tuple[Tree, ...]
 
 
 def propose_invoices(
@@ -60,9 +67,10 @@ def propose_invoices(
     known_end = F.when(F.col("until") <= learn_until, F.col("until"))
     known = spans.filter(F.col("since") <= learn_until).withColumn("until", known_end)
     matcher = fit_matcher(books, receipts.filter(~is_new), known, max_examples)
-    paid = pairs.reconciled_pairs(books, receipts.filter(is_new), spans)
+    current = spans.filter(F.col("until").isNull() | (F.col("until") > learn_until))
+    paid = pairs.reconciled_pairs(books, receipts.filter(is_new), current)
     return (
-        best_invoices(receipts.filter(is_new), spans, matcher)
+        best_invoices(receipts.filter(is_new), current, matcher)
         .join(paid.selectExpr(*RECEIPT, "true AS has_match").distinct(), RECEIPT, "left")
         .selectExpr(
             *RECEIPT,
@@ -77,8 +85,10 @@ def fit_matcher(books: Books, receipts: DataFrame, spans: DataFrame, max_example
     """Learn from a sample of receipts: the invoices that they paid, and a few more per clue."""
     n_receipts = max(max_examples // _EXAMPLES_PER_RECEIPT, 1)
     chosen = pin_as_table(receipts.orderBy(F.xxhash64(*RECEIPT)).limit(n_receipts))
-    filed = pairs.filed_receipts(chosen), pairs.filed_spans(spans)
-    others = join_some(*filed, CLUE, _SPANS_PER_CLUE)
+    asking = pairs.filed_receipts(chosen)
+    asked = broadcast_if_small(pin_as_table(asking.select(*CLUE).distinct()))
+    offered = pin_as_table(join_skewed(pairs.filed_spans(spans), asked, CLUE, "left_semi"))
+    others = join_some(asking, offered, CLUE, _SPANS_PER_CLUE)
     labelled = stack(
         found.select(*PAIR, F.lit(label).alias("label"), feature_vector(list(FEATURES.values())))
         for found, label in (
@@ -95,16 +105,20 @@ def fit_matcher(books: Books, receipts: DataFrame, spans: DataFrame, max_example
     examples = in_fixed_order(pin_as_table(sample), PAIR)
     if examples is None:
         rule = " + ".join(f"{n} / 16 * int({FEATURES[of]})" for of, n in _UNTRAINED_WEIGHTS.items())
-        return Matcher(lambda found: found.withColumn("prediction", F.expr(rule)), 1 / 16, 0)
+        n_trees = len(_UNTRAINED_WEIGHTS)
+        trees = tuple(Split(of, 0.5, 0.0, n_trees * n / 16) for of, n in _UNTRAINED_WEIGHTS.items())
+        return Matcher(lambda found: found.withColumn("prediction", F.expr(rule)), 1 / 16, 0, trees)
 
     # The mean of a 0-or-1 label in a leaf is the chance of a match.
     forest = RandomForestRegressor(numTrees=20, maxDepth=8, minInstancesPerNode=5, seed=1)
     model = forest.fit(examples)
     trees, weak = read_trees(model, list(FEATURES)), dict.fromkeys(STRONG, (0, 0))
+    settled = {"is_open": (0, 0), "share_of_rest": (pairs.NO_REST, pairs.NO_REST)}
     return Matcher(
         lambda found: model.transform(found.select("*", feature_vector(list(FEATURES.values())))),
         open_ceiling=ceiling(trees, {**weak, "is_open": (1, 1)}),
-        settled_ceiling=ceiling(trees, {**weak, "is_open": (0, 0), "share_of_rest": (-10, -10)}),
+        settled_ceiling=ceiling(trees, {**weak, **settled}),
+        trees=without_logarithms(books.spark, trees, pairs.LOGARITHMS),
     )
 
 
@@ -112,20 +126,31 @@ def best_invoices(
     receipts: DataFrame, spans: DataFrame, matcher: Matcher, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Per receipt, the ``line_id`` with the highest ``score``; of several, the lowest."""
-    offered = pairs.filed_spans(spans)
-
-    def scored(asking: DataFrame, *clues: int) -> DataFrame:
-        sides = (pairs.filed_receipts(asking), offered)
-        filed = (rows.filter(F.col("clue").isin(*clues)) for rows in sides)
-        found = join_in_tiles(*filed, CLUE, tile_rows).filter(COVERS_RECEIPT)
+    sizes = pairs.filed_spans(spans).groupBy(*CLUE).count()
+    crowded = broadcast_if_small(pin_as_table(sizes.filter(F.col("count") > tile_rows)))
+    crowded_clues = crowded.agg(F.collect_set("clue")).first()[0]
+
+    def scored(asking: DataFrame, *clues: int, wanted: str = "true") -> DataFrame:
+        offered = pairs.filed_spans(spans, clues)
+        filed = narrowed_to(pairs.filed_receipts(asking, clues), offered.select(*CLUE))
+        sides, searched = [pin_as_table(filed), offered], []
+        if any(clue in crowded_clues for clue in clues):
+            many = (join_skewed(rows, crowded, CLUE, "left_semi") for rows in sides)
+            searched = [search_invoices(*many, matcher.trees, _FULL_SCORE, tile_rows)]
+            sides = [join_skewed(rows, crowded, CLUE, "left_anti") for rows in sides]
+        found = join_in_tiles(*sides, CLUE, tile_rows).filter(COVERS_RECEIPT).filter(wanted)
         score = f"floor(prediction * {_FULL_SCORE}) AS score"
-        return matcher.predict(found).selectExpr(*PAIR, score)
+        return stack([matcher.predict(found).selectExpr(*PAIR, score), *searched])
 
-    best = _best(scored(receipts, pairs.SERIAL, pairs.BILLED, pairs.REST))
+    is_strong = " OR ".join(f"({feature})" for feature in STRONG.values())
+    asking = receipts.withColumn("to_beat", F.lit(0).cast("long"))
+    best = _best(scored(asking, pairs.SERIAL, pairs.BILLED, pairs.REST, wanted=is_strong))
     ceilings = {pairs.OPEN: matcher.open_ceiling, pairs.SETTLED: matcher.settled_ceiling}
     for clue, highest in ceilings.items():
-        finished = best.filter(F.col("score") > highest * _FULL_SCORE + 1)
-        best = _best(stack([best, scored(receipts.join(finished, RECEIPT, "left_anti"), clue)]))
+        so_far = best.selectExpr(*RECEIPT, "score AS to_beat")
+        asking = receipts.join(so_far, RECEIPT, "left").fillna(0, ["to_beat"])
+        unfinished = asking.filter(F.col("to_beat") <= highest * _FULL_SCORE + 1)
+        best = _best(stack([best, scored(unfinished, clue)]))
     return best
 
 

@@ -10,6 +10,8 @@ strong clues, and every pair shares either the clue ``OPEN`` or ``SETTLED``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,34 +25,47 @@ from duebook.sources.books import LINE, PARTNER, Books
 RECEIPT = ["ledger", "receipt_line_id"]
 PAIR = [*RECEIPT, "line_id"]
 CLUE = [*PARTNER, "clue", "value"]
-SERIAL, BILLED, REST, OPEN, SETTLED = range(5)
+CLUES = range(5)
+SERIAL, BILLED, REST, OPEN, SETTLED = CLUES
 
 COVERS_RECEIPT = "since <= received_on AND (until IS NULL OR received_on < until)"
 
 # Instalments tend to be whole twentieths of the invoice, rounded to cents.
-_SHARES = 20
-_ROUNDING = 0.015
-_SHARE = f"rint({_SHARES} * credit / debit)"
+SHARES = 20
+ROUNDING = 0.015
+_SHARE = f"rint({SHARES} * credit / debit)"
+# What features are for an invoice without a due date, and for a settled one.
+NO_DUE_MONTH = -99
+NO_REST = -10
 
 STRONG = {
     "by_number": "array_contains(numbers, number) <=> true",
     "by_serial": "array_contains(serials, serial) <=> true",
     "by_billed": "balance IS NOT NULL AND credit = debit",
     "by_rest": "credit <=> balance AND balance != debit",
-    "by_instalment": f"""balance IS NOT NULL AND {_SHARE} BETWEEN 1 AND {_SHARES - 1}
-        AND abs(credit - {_SHARE} * debit / {_SHARES}) < {_ROUNDING}""",
+    "by_instalment": f"""balance IS NOT NULL AND {_SHARE} BETWEEN 1 AND {SHARES - 1}
+        AND abs(credit - {_SHARE} * debit / {SHARES}) < {ROUNDING}""",
 }
 FEATURES = {
     **STRONG,
     "is_open": "balance IS NOT NULL",
-    "months_overdue": """coalesce(12 * (year(received_on) - year(date_maturity))
-        + month(received_on) - month(date_maturity), -99)""",
+    "months_overdue": f"""coalesce(12 * (year(received_on) - year(date_maturity))
+        + month(received_on) - month(date_maturity), {NO_DUE_MONTH})""",
     "share_of_billed": "ln(credit / debit)",
-    "share_of_rest": "coalesce(ln(credit / balance), -10)",
+    "share_of_rest": f"coalesce(ln(credit / balance), {NO_REST})",
     "age": "datediff(received_on, date)",
     "days_overdue": "coalesce(datediff(received_on, date_maturity), 0)",
     "quotes": "quotes",
 }
+LOGARITHMS = ("share_of_billed", "share_of_rest")
+# Under each clue, the features whose pairs are sure to share a stronger clue too.
+FOUND_ELSEWHERE = {
+    SERIAL: (),
+    BILLED: ("by_number", "by_serial"),
+    REST: ("by_number", "by_serial", "by_billed", "by_instalment"),
+    OPEN: tuple(STRONG),
+    SETTLED: tuple(STRONG),
+}
 
 
 def receipts(books: Books) -> DataFrame:
@@ -99,37 +114,40 @@ def reconciled_pairs(books: Books, asking: DataFrame, spans: DataFrame) -> DataF
     return paired.filter(COVERS_RECEIPT)
 
 
-def filed_spans(spans: DataFrame) -> DataFrame:
-    """Each span once under each of its clues."""
+def filed_spans(spans: DataFrame, clues: Sequence[int] = CLUES) -> DataFrame:
+    """Each span once under each of the ``clues`` that it has."""
     is_open = F.col("balance").isNotNull()
-    clues = F.array(
-        _clue(SERIAL, F.col("serial")),
-        _clue(BILLED, F.when(is_open, F.floor("debit"))),
-        _clue(REST, F.when(F.col("balance") != F.col("debit"), F.xxhash64("balance"))),
-        _clue(OPEN, F.when(is_open, 0)),
-        _clue(SETTLED, F.when(~is_open, 0)),
-    )
-    return spans.select("*", F.inline(clues)).filter("value IS NOT NULL")
+    values = {
+        SERIAL: F.col("serial"),
+        BILLED: F.when(is_open, F.floor("debit")),
+        REST: F.when(F.col("balance") != F.col("debit"), F.xxhash64("balance")),
+        OPEN: F.when(is_open, 0),
+        SETTLED: F.when(~is_open, 0),
+    }
+    found = F.array(*(_clue(kind, values[kind]) for kind in clues))
+    return spans.select("*", F.inline(found)).filter("value IS NOT NULL")
 
 
-def filed_receipts(asking: DataFrame) -> DataFrame:
-    """Each receipt once under each of its clues.
+def filed_receipts(asking: DataFrame, clues: Sequence[int] = CLUES) -> DataFrame:
+    """Each receipt once under each of its values for the ``clues``.
 
     It asks for the whole amounts of which it could be a share. Under a serial, it carries only the
     numbers that end in it, so a text with thousands of them is not copied thousands of times.
     """
-    low, high = (f"floor((credit {sign} {_ROUNDING}) * {_SHARES} / n)" for sign in "-+")
-    billed = F.expr(f"flatten(transform(sequence(1, {_SHARES}), n -> sequence({low}, {high})))")
-    clues = F.concat(
-        F.transform("serials", lambda serial: _clue(SERIAL, serial)),
-        F.transform(billed, lambda whole: _clue(BILLED, whole)),
-        F.array(_clue(REST, F.xxhash64("credit")), _clue(OPEN, F.lit(0)), _clue(SETTLED, F.lit(0))),
-    )
+    low, high = (f"floor((credit {sign} {ROUNDING}) * {SHARES} / n)" for sign in "-+")
+    billed = F.expr(f"flatten(transform(sequence(1, {SHARES}), n -> sequence({low}, {high})))")
+    found = {
+        SERIAL: F.transform(F.array_distinct("serials"), lambda serial: _clue(SERIAL, serial)),
+        BILLED: F.transform(F.array_distinct(billed), lambda whole: _clue(BILLED, whole)),
+        REST: F.array(_clue(REST, F.xxhash64("credit"))),
+        OPEN: F.array(_clue(OPEN, F.lit(0))),
+        SETTLED: F.array(_clue(SETTLED, F.lit(0))),
+    }
     narrowed = {
         "numbers": f"if(clue = {SERIAL}, filter(numbers, (_, n) -> serials[n] = value), numbers)",
         "serials": f"if(clue = {SERIAL}, array(value), serials)",
     }
-    filed = asking.select("*", F.inline(F.array_distinct(clues)))
+    filed = asking.select("*", F.inline(F.concat(*(found[kind] for kind in clues))))
     return filed.withColumns({name: F.expr(sql) for name, sql in narrowed.items()})
 
 

@@ -1,11 +1,11 @@
-"""A test for being among some keys that needs no shuffle of the rows that are tested."""
+"""Tests for being among some keys that need no shuffle of the rows that are tested."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.frames import MAX_BROADCAST_BYTES, stack
+from duebook.operators.frames import MAX_BROADCAST_BYTES, estimated_bytes, stack
 
 # The size of the bitmaps that Spark's aggregate builds.
 _PAGE_BYTES = 4096
@@ -35,3 +35,11 @@ def may_be_among(keys: DataFrame, n_bytes: int) -> Column:
     word = F.get(bitmap.scalar(), F.shiftright(slot, 6).cast("int"))
     # A word's first byte has become its highest.
     return F.bit_get(word, (slot % 64).cast("int").bitwiseXOR(56)) == 1
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal one of ``keys`` in their columns, and a few more, ahead of a join.
+
+    The keys are read once more for this, so they should be stored.
+    """
+    return rows.filter(may_be_among(keys, estimated_bytes(keys)))

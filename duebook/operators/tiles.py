@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,10 @@ from duebook.operators.frames import broadcast_if_small, join_skewed, pin_as_tab
 
 TILE_ROWS = 2048
 
+# A search costs little more among many rows than among few, but each tile must arrange its own.
+_SEARCHED_PER_ASKING = 200
+_MAX_SEARCHED_COPIES = 16
+
 
 def join_in_tiles(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
@@ -21,16 +26,60 @@ def join_in_tiles(
     A key has no more tiles than there are shuffle partitions. So however large it grows, each of
     its rows is copied a bounded number of times. Aggregate the pairs before they are moved again.
     """
+    rows, columns = _dealt(left, right, on, tile_rows, tile_rows)
+    return rows.join(columns.hint("merge"), [*on, "_row", "_column"]).drop("_row", "_column")
+
+
+def search_in_tiles(
+    asking: DataFrame,
+    searched: DataFrame,
+    on: Sequence[str],
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Hand ``search`` both sides of each tile of a key. Every pair lies in one, but none is formed.
+
+    A key's tiles are as many as in :func:`join_in_tiles` at most, and far longer on one side.
+    """
+    long_side = tile_rows * _SEARCHED_PER_ASKING
+    sides = _dealt(asking, searched, on, tile_rows, long_side, _MAX_SEARCHED_COPIES)
+    rows, columns = (side.groupBy(*on, "_row", "_column") for side in sides)
+    return rows.cogroup(columns).applyInArrow(search, schema)
+
+
+def join_some(left: DataFrame, right: DataFrame, on: Sequence[str], partners: int) -> DataFrame:
+    """Join each left row to a repeatable sample of about ``partners`` right rows of its key."""
+    sizes = right.groupBy(*on).agg(F.ceil(F.count("*") / partners).alias("_lots"))
+    large = broadcast_if_small(pin_as_table(sizes.filter("_lots > 1")))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        lot = _lot(rows, "_lots").alias("_lot")
+        return join_skewed(rows, large, on, "left").select(*rows.columns, lot)
+
+    return dealt(left).join(dealt(right), [*on, "_lot"]).drop("_lot")
+
+
+def _dealt(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_rows: int,
+    right_rows: int,
+    max_right_copies: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides, partitioned by key and by the ``_row`` and ``_column`` of their tiles."""
     n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = stack([left.selectExpr(*on, "true is_left"), right.selectExpr(*on, "false is_left")])
     grids = (
         sides.groupBy(*on)
         .agg(
-            F.ceil(F.count_if("is_left") / tile_rows).alias("rows"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("columns"),
+            F.ceil(F.count_if("is_left") / left_rows).alias("rows"),
+            F.ceil(F.count_if(~F.col("is_left")) / right_rows).alias("columns"),
         )
         .filter("greatest(rows, columns) > 1")
         .withColumn("room", F.expr(f"{n_tasks} DIV greatest(columns, 1)"))
+        .withColumn("room", F.least("room", F.lit(max_right_copies or n_tasks)))
         .withColumn("_rows", F.expr(f"least(rows, greatest(room, {math.isqrt(n_tasks)}))"))
         .selectExpr(*on, "_rows", f"least(columns, {n_tasks} DIV greatest(_rows, 1)) AS _columns")
     )
@@ -46,20 +95,7 @@ def join_in_tiles(
             .repartition(n_tasks, *tile)
         )
 
-    columns = dealt(right, "_column", "_row").hint("merge")
-    return dealt(left, "_row", "_column").join(columns, tile).drop("_row", "_column")
-
-
-def join_some(left: DataFrame, right: DataFrame, on: Sequence[str], partners: int) -> DataFrame:
-    """Join each left row to a repeatable sample of about ``partners`` right rows of its key."""
-    sizes = right.groupBy(*on).agg(F.ceil(F.count("*") / partners).alias("_lots"))
-    large = broadcast_if_small(pin_as_table(sizes.filter("_lots > 1")))
-
-    def dealt(rows: DataFrame) -> DataFrame:
-        lot = _lot(rows, "_lots").alias("_lot")
-        return join_skewed(rows, large, on, "left").select(*rows.columns, lot)
-
-    return dealt(left).join(dealt(right), [*on, "_lot"]).drop("_lot")
+    return dealt(left, "_row", "_column"), dealt(right, "_column", "_row")
 
 
 def _lot(rows: DataFrame, n_lots: str) -> Column:

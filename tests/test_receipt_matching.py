@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import itertools
+import math
+import random
 from datetime import date, timedelta
 
 import pytest
 
 from duebook import Books
-from duebook.learning import receipt_matching, receipt_pairs
-from duebook.learning.forests import Split, ceiling
+from duebook.learning import invoice_search, receipt_matching, receipt_pairs
+from duebook.learning.forests import Ceilings, Split, ceiling, without_logarithms
 from duebook.learning.receipt_pairs import COVERS_RECEIPT, STRONG
 from duebook.operators.frames import pin_as_table
 from duebook.operators.tiles import join_in_tiles, join_some
@@ -72,7 +74,76 @@ def test_twice_the_customer_is_twice_the_rows_shuffled_and_stored(
         paired.append(0)
         receipts, spans = sides(Books.from_folder(spark, data_dir))
         assert receipt_matching.best_invoices(receipts, spans, fitted[2], 50).count() == size
-    assert paired[1] > 3.9 * paired[0] and moved[1] < 2.1 * moved[0] < paired[1] / 10
+    assert paired == [0, 0] and moved[1] < 2.1 * moved[0] < size * size / 10
+
+
+def large_customer(spark, folder, size):
+    """Made-up books of one customer: amounts and numbers repeat, and some due dates are missing."""
+    chance, moves, lines, links = random.Random(size), [], [], []
+    for n in range(1, size + 1):
+        day = date(2023, 7, 1) + timedelta(chance.randrange(300))
+        due = chance.choice([None, day, day + timedelta(30), day + timedelta(60)])
+        billed = chance.choice([100, chance.randrange(50, 5000), chance.randrange(50, 5000)])
+        paid = chance.choice([billed, billed / 4, billed * 3 / 4, chance.randrange(1, 50)])
+        name = f"INV/{chance.choice([2023, 2024])}/{chance.choice([7, n, n])}"
+        moves.append({"id": n, "state": "posted", "move_type": "out_invoice", "name": name})
+        line = {"account_id": 1, "partner_id": 1, "date": day}
+        lines.append({**line, "id": n, "move_id": n, "debit": billed, "date_maturity": due})
+        line |= {"date": day + timedelta(chance.randrange(90)), "ref": chance.choice([name, None])}
+        lines.append({**line, "id": -n, "move_id": 0, "credit": paid})
+        links.append({"debit_move_id": n, "credit_move_id": -n, "amount": paid})
+    data_dir = write_tables(
+        folder,
+        accounts=[{"id": 1, "internal_type": "receivable"}],
+        moves=[*moves, {"id": 0, "state": "posted", "move_type": "entry"}],
+        move_lines=lines,
+        reconciliations=links,
+    )
+    return Books.from_folder(spark, data_dir)
+
+
+@pytest.mark.parametrize("learns_from", ["true", "false"])
+def test_the_search_finds_the_best_and_lowest_line_under_every_clue(spark, tmp_path, learns_from):
+    books = large_customer(spark, tmp_path, 400)
+    receipts, spans = sides(books)
+    matcher = receipt_matching.fit_matcher(books, receipts.filter(learns_from), spans, 5000)
+    everything = matcher.predict(receipts.join(spans, PARTNER).filter(COVERS_RECEIPT))
+    scored = everything.selectExpr("receipt_line_id", "floor(prediction * 1000000000)", "line_id")
+    expected = {}
+    for receipt, score, line_id in rows_of(scored):
+        expected[receipt] = max(expected.get(receipt, (-1,)), (score, -line_id))
+    best = rows_of(receipt_matching.best_invoices(receipts, spans, matcher, tile_rows=1))
+    assert {receipt: (score, -line_id) for _, receipt, line_id, score in best} == expected
+
+
+def test_the_search_rates_hardly_more_per_receipt_for_a_far_larger_customer(
+    spark, tmp_path, monkeypatch
+):
+    rated = spark.sparkContext.accumulator(0)
+
+    class Counted(Ceilings):
+        def of(self, ranges):
+            rated.add(len(ranges["age"][0]))
+            return super().of(ranges)
+
+    monkeypatch.setattr(invoice_search, "Ceilings", Counted)
+    matcher, per_receipt = None, []
+    for size in (1000, 8000):
+        books = large_customer(spark, tmp_path / str(size), size)
+        receipts, spans = sides(books)
+        matcher = matcher or receipt_matching.fit_matcher(books, receipts, spans, 5000)
+        rated.value = 0
+        assert receipt_matching.best_invoices(receipts, spans, matcher, 100).count() == size
+        per_receipt.append(rated.value / size)
+    assert 0 < per_receipt[1] < 3 * per_receipt[0]
+
+
+def test_a_threshold_without_its_logarithm_parts_the_same_neighbouring_numbers(spark):
+    logs = [-30.5, -10.0, math.log(0.3), 0.0, 1e-17, 12.25]
+    trees = without_logarithms(spark, [Split("x", log, 0.0, 1.0) for log in logs], ["x"])
+    edges = [(tree.threshold, math.nextafter(tree.threshold, math.inf)) for tree in trees]
+    rows = spark.createDataFrame([(*edge, log) for edge, log in zip(edges, logs)], ["a", "b", "t"])
+    assert rows.filter("ln(a) <= t AND t < ln(b)").count() == len(logs)
 
 
 def test_tiles_share_a_hot_key_among_tasks_and_give_each_pair_once(spark):
