@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.frames import MAX_BROADCAST_BYTES, estimated_bytes, stack
+from duebook.operators.frames import MAX_BROADCAST_BYTES, broadcast_if_small, estimated_bytes, stack
 
 # The size of the bitmaps that Spark's aggregate builds.
 _PAGE_BYTES = 4096
@@ -43,3 +43,23 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are read once more for this, so they should be stored.
     """
     return rows.filter(may_be_among(keys, estimated_bytes(keys)))
+
+
+def packed_ids(keys: DataFrame, scope: str, id_column: str) -> DataFrame:
+    """A set of ids within their ``scope``, with one row for any 64 that follow each other."""
+    bit = F.expr(f"shiftleft(1L, int({id_column} & 63))")
+    word = F.shiftright(id_column, 6).alias("_word")
+    return keys.groupBy(scope, word).agg(F.bit_or(bit).alias("_bits"))
+
+
+def with_membership(rows: DataFrame, id_column: str, packed: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that tells exactly whether a row's id is among stored :func:`packed_ids`.
+
+    The rows are shuffled only if the set is too large to broadcast even so.
+    """
+    bit = F.bit_get("_bits", F.col(id_column).bitwiseAND(63).cast("int"))
+    return (
+        rows.withColumn("_word", F.shiftright(id_column, 6))
+        .join(broadcast_if_small(packed), packed.columns[:-1], "left")
+        .select(*rows.columns, bit.eqNullSafe(1).alias(flag))
+    )

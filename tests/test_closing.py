@@ -10,9 +10,14 @@ import pytest
 from duebook import Books
 from duebook.audit.jobs import re_aging_audit
 from duebook.closing import jobs as closing
+from duebook.operators import frames
+from duebook.operators.bitmaps import packed_ids, with_membership
+from duebook.plans.items import aging_items, aging_items_in_stages
+from duebook.plans.rules import BASIC, FILTERED
 from duebook.publishing import archive
 from duebook.publishing.jobs import settled_moves_archive
-from tests.support import assert_same_rows, records, rows_of, write_tables
+from duebook.sources.tables import StoredTable
+from tests.support import assert_same_rows, output_rows, records, rows_of, write_tables
 
 ACCOUNTS = records(
     "id internal_type company_id",
@@ -170,3 +175,38 @@ def test_a_chain_is_archived_whole_or_not_at_all_and_a_faulty_run_changes_nothin
     assert sorted(rows_of(old.moves.select("move_id"))) == [(1,), (2,)]
     for name in ("moves", "move_lines", "reconciliations"):
         assert_same_rows(live.table(name).union(old.table(name)), books.table(name))
+
+
+def test_the_archive_writes_its_copies_without_shuffling_them(
+    spark, unruly_dir, tmp_path, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled, replace = [], StoredTable.replace
+
+    def watched(table, rows, partition_by=()):
+        rows.collect()
+        shuffled.append(sum(output_rows(rows, "Exchange")))
+        replace(table, rows, partition_by)
+
+    monkeypatch.setattr(StoredTable, "replace", watched)
+    settled_moves_archive(session, unruly_dir, str(tmp_path))
+    assert shuffled == [0, 0, 0, 0]
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_items_netted_for_all_reports_at_once_equal_those_of_each_report(spark, unruly_dir):
+    books = Books.from_folder(spark, unruly_dir)
+    for rules, items in zip((BASIC, FILTERED), aging_items_in_stages(books, BASIC, FILTERED)):
+        assert_same_rows(items, aging_items(books, rules))
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 2**20])
+def test_packed_ids_tell_their_members_exactly(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_broadcast)
+    ids = [None, -(2**63), -65, -64, -1, 0, 1, 63, 64, 2**40, 2**63 - 1]
+    rows = [(ledger, n) for ledger in "ab" for n in ids]
+    every, some = (spark.createDataFrame(r, "ledger string, id long") for r in (rows, rows[::2]))
+    packed = frames.pin_as_table(packed_ids(some, "ledger", "id"))
+    flagged = with_membership(every, "id", packed, "is_member")
+    assert set(rows_of(flagged)) == {(*r, r in rows[::2] and r[1] is not None) for r in rows}
