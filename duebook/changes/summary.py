@@ -16,8 +16,9 @@ from duebook.changes.merge import STORED_LINE, latest_changes, with_changes
 from duebook.functions.buckets import AMOUNTS, aged, amount_totals, bucket_totals
 from duebook.functions.money import TOTAL
 from duebook.functions.text import display_name
-from duebook.operators.frames import Hold, holding, stack
-from duebook.plans.items import aging_items, of_companies
+from duebook.operators.bitmaps import narrowed_to
+from duebook.operators.frames import pin_as_table, stack
+from duebook.plans.items import aging_items_in_stages, of_companies
 from duebook.plans.rules import RECEIVABLE_BASIC
 from duebook.reports.aging import SUMMARY_COLUMNS
 from duebook.sources.books import PARTNER, Books
@@ -75,19 +76,18 @@ class StoredSummary:
         # There is no such record after a refresh that was stopped midway.
         last = done.filter(F.col("version") == F.lit(self._table.version())).first()
         before = self._extract_digest(extract_id, last.after if last and continues else None)
-        with holding() as hold:
-            latest = hold(latest_changes(_as_read(changes)))
-            feed = str(_digest(latest))
-            same = done.filter((F.col("before") == before) & (F.col("feed") == feed))
-            (repeated,) = same.agg(F.max("version")).first()
-            if last and repeated is not None and (repeated == last.version or before != last.after):
-                return repeated
-            if not last or before not in (last.before, last.after):
-                everything = self._sums(_items(self._books, 1))
-                self._table.replace(everything.select(*self._table.columns))
-            elif before != last.after:
-                self._table.replace(self._table.read(before=last.version))
-            after = str(int(before) + self._refresh(latest, hold))
+        latest = pin_as_table(latest_changes(_as_read(changes)))
+        feed = str(_digest(latest))
+        same = done.filter((F.col("before") == before) & (F.col("feed") == feed))
+        (repeated,) = same.agg(F.max("version")).first()
+        if last and repeated is not None and (repeated == last.version or before != last.after):
+            return repeated
+        if not last or before not in (last.before, last.after):
+            everything = self._sums(_items(self._books, 1))
+            self._table.replace(everything.select(*self._table.columns))
+        elif before != last.after:
+            self._table.replace(self._table.read(before=last.version))
+        after = str(int(before) + self._refresh(latest))
         version = self._table.version()
         self._record(self._refreshes, version, before, feed, after)
         return version
@@ -106,28 +106,28 @@ class StoredSummary:
             *PARTNER, status.alias("status"), "new.*", F.col("old.balance").alias("old_balance")
         )
 
-    def _refresh(self, latest: DataFrame, hold: Hold) -> int:
+    def _refresh(self, latest: DataFrame) -> int:
         """Correct the partners that the changes move, and return how they move the books' digest.
 
         A change can alter the items of its own line, and of any payment reconciled against that
         line. Those lines are cut out with all their reconciliations and itemised before and after.
         Lines that come along only as counterparts give the same items both times and cancel out.
-        For a small batch of changes, the large tables are only scanned, not shuffled.
+        The large tables are only scanned; little more than what is cut out of them is shuffled.
         """
         changed = latest.select(*STORED_LINE)
         links = self._books.table("reconciliations")
         exposed = _ends(_linked(links, "debit_move_id", changed), "credit_move_id")
-        touched = hold(stack([changed, exposed]).distinct())
-        links = hold(_linked(links, "credit_move_id", touched))
-        needed = stack([touched, _ends(links, "debit_move_id")]).distinct()
-        old = hold(_as_read(self._books.table("move_lines")).join(needed, STORED_LINE, "left_semi"))
-        new = with_changes(old, latest)
+        touched = pin_as_table(stack([changed, exposed]).distinct())
+        links = pin_as_table(_linked(links, "credit_move_id", touched))
+        needed = stack([touched, _ends(links, "debit_move_id")])
+        old = pin_as_table(_among(_as_read(self._books.table("move_lines")), needed))
+        new = pin_as_table(with_changes(old, latest))
         exchanged = stack(
             _items(self._books.replacing(move_lines=excerpt, reconciliations=links), sign)
             for excerpt, sign in ((new, 1), (old, -1))
         )
         has_moved = " OR ".join(f"{name} != 0" for name in ("items", *AMOUNTS))
-        moved = hold(self._sums(exchanged).filter(has_moved))
+        moved = pin_as_table(self._sums(exchanged).filter(has_moved))
         self._table.upsert(
             stack([moved, self._table.read().join(moved, PARTNER, "left_semi")])
             .groupBy(*PARTNER, "partner_name")
@@ -153,9 +153,8 @@ class StoredSummary:
 
 def _items(books: Books, sign: int) -> DataFrame:
     balance = F.col("balance") if sign > 0 else -F.col("balance")
-    return aging_items(books, [RECEIVABLE_BASIC]).select(
-        *PARTNER, "date", balance.alias("balance"), F.lit(sign).alias("items")
-    )
+    (items,) = aging_items_in_stages(books, [RECEIVABLE_BASIC])
+    return items.select(*PARTNER, "date", balance.alias("balance"), F.lit(sign).alias("items"))
 
 
 def _digest(*tables: DataFrame) -> int:
@@ -173,7 +172,11 @@ def _as_read(rows: DataFrame) -> DataFrame:
 
 
 def _linked(links: DataFrame, end: str, lines: DataFrame) -> DataFrame:
-    return links.join(lines.withColumnRenamed("id", end), ["ledger", end], "left_semi")
+    return _among(links, lines.withColumnRenamed("id", end))
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return narrowed_to(rows, keys).join(keys.distinct(), keys.columns, "left_semi")
 
 
 def _ends(links: DataFrame, end: str) -> DataFrame:

@@ -24,7 +24,7 @@ from duebook.publishing.export import export_csv
 from duebook.publishing.intake import load_books, quarantine_lines
 from duebook.reports.aging import ALL_LEDGERS, receivable_summary
 from tests import unruly, worked_example
-from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import arrow_table, assert_same_rows, output_rows, rows_of, run_sql, write_tables
 
 CLOSE = date(2024, 6, 30)
 
@@ -191,6 +191,34 @@ def test_a_small_feed_hashes_no_whole_table_and_recomputes_nothing(spark, tmp_pa
     assert max(sizes) < len(lines) / 3
 
 
+def test_lines_that_give_no_item_are_never_shuffled_for_a_refresh(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job, tables = changes.incremental_summary_refresh, worked_example.tables()
+    line = next(line for line in tables["move_lines"] if line["id"] == 11)
+    idle = range(1000, 6000)
+    tables["move_lines"] = [*tables["move_lines"], *({"id": n, "move_id": n} for n in idle)]
+    invoices = ({"id": n, "state": "posted", "move_type": "out_invoice"} for n in idle)
+    tables["moves"] = [*tables["moves"], *invoices]
+    change = {**line, "amount_residual": 60, "change_id": 1, "line_id": 11, "op": "update"}
+    data_dir = write_tables(tmp_path / "in", **{**tables, "line_changes": [change]})
+    shuffled, frame = [], type(session.range(0))
+
+    def watched(keep):
+        def counted(rows):
+            rows.collect()
+            shuffled.extend(output_rows(rows, "Exchange"))
+            return keep(rows)
+
+        return counted
+
+    monkeypatch.setattr(frame, "persist", watched(frame.persist))
+    monkeypatch.setattr(frame, "write", property(watched(frame.write.fget)))
+    moved = job(session, data_dir, str(tmp_path))
+    assert_same_rows(moved, run_sql(data_dir, catalog.check_sql(job)))
+    assert 0 < sum(shuffled) < len(idle) / 2
+
+
 def test_a_summary_is_computed_anew_for_an_extract_that_it_does_not_belong_to(
     spark, example_dir, unruly_dir, tmp_path
 ):
