@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from duebook.catalog import with_shared_sql
 from duebook.sources.schemas import TABLES
@@ -109,6 +109,20 @@ def output_rows(collected: DataFrame, operator: str) -> list[int]:
     return counts
 
 
+def watch_scans(spark: SparkSession, monkeypatch) -> list[int]:
+    """A list that gets the rows of each file scan behind whatever is written from now on."""
+    scanned, frame = [], type(spark.range(0))
+    write = frame.write.fget
+
+    def watched(rows: DataFrame):
+        rows.collect()
+        scanned.extend(output_rows(rows, "Scan parquet"))
+        return write(rows)
+
+    monkeypatch.setattr(frame, "write", property(watched))
+    return scanned
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns and equal rows in any order. Only floating-point values may differ slightly."""
     assert actual.schema.names == expected.schema.names

@@ -17,7 +17,8 @@ from duebook.plans.rules import BASIC, FILTERED
 from duebook.publishing import archive
 from duebook.publishing.jobs import settled_moves_archive
 from duebook.sources.tables import StoredTable
-from tests.support import assert_same_rows, output_rows, records, rows_of, write_tables
+from tests import worked_example
+from tests.support import assert_same_rows, output_rows, records, rows_of, watch_scans, write_tables
 
 ACCOUNTS = records(
     "id internal_type company_id",
@@ -195,6 +196,58 @@ def test_the_archive_writes_its_copies_without_shuffling_them(
     assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_the_archive_shares_its_scans_between_sides_ends_and_reports(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = worked_example.tables()
+    revenue = ({"id": n, "move_id": 1, "account_id": 99} for n in range(1000, 1500))
+    tables["move_lines"] = [*tables["move_lines"], *revenue]
+    tables["moves"] = [*tables["moves"], *({"id": n, "state": "posted"} for n in range(900, 999))]
+    data_dir = write_tables(tmp_path / "in", **tables)
+    scanned = watch_scans(session, monkeypatch)
+    settled_moves_archive(session, data_dir, str(tmp_path))
+    # Six passes over the lines and three over their live copy; four over the moves and theirs.
+    assert 0 < sum(rows >= 500 for rows in scanned) <= 9
+    assert 0 < sum(99 <= rows < 500 for rows in scanned) <= 4
+
+
+def odd_books(folder, repeated_line_settles):
+    """Line 5 comes twice. Ends are missing, unknown, swapped, one line, or on different sides."""
+    lines = records(
+        "id move_id account_id debit credit amount_residual",
+        *((1, 1, 1, 10, 0, 0), (2, 2, 1, 0, 10, 0), (3, 3, 2, 0, 7, 0), (4, 4, 2, 7, 0, 0)),
+        *((5, 5, 1, 4, 0, 0), (5, 5, 1, 4, 0, 0), (6, 6, 1, 0, 4, 0), (7, None, 2, 3, 0, 0)),
+        *((8, 8, 1, 5, 0, 0), (9, 9, 2, 0, 5, 0), (10, 10, None, None, None, 0)),
+    )
+    return write_tables(
+        folder,
+        accounts=ACCOUNTS,
+        moves=records("id state", *((n, "posted") for n in range(1, 11))),
+        move_lines=[{**line, "date": "2023-01-01"} for line in lines],
+        reconciliations=records(
+            "debit_move_id credit_move_id amount",
+            *((1, 2, 5), (1, 2, 5), (2, 1, 3), (4, 3, 7), (4, None, None), (None, None, 1)),
+            *((5, 6, repeated_line_settles), (7, 99, 1), (8, 9, 5), (10, 10, 2)),
+        ),
+    )
+
+
+def test_odd_rows_netted_for_both_sides_at_once_give_the_items_of_each_report(spark, tmp_path):
+    books = Books.from_folder(spark, odd_books(tmp_path, repeated_line_settles=4))
+    for rules, items in zip((BASIC, FILTERED), aging_items_in_stages(books, BASIC, FILTERED)):
+        assert_same_rows(items, aging_items(books, rules))
+
+
+def test_a_reconciliation_with_a_loose_end_keeps_its_chain_live(spark, tmp_path):
+    data_dir = odd_books(tmp_path / "in", repeated_line_settles=None)
+    moves = settled_moves_archive(spark, data_dir, str(tmp_path)).drop("ledger")
+    assert sorted(rows_of(moves)) == [
+        *((1, "archive", 1, 2), (2, "archive", 1, 1), (3, "live", 1, 0), (4, "live", 1, 2)),
+        *((5, "live", 2, 4), (6, "live", 1, 0), (7, "live", 0, 0), (8, "live", 1, 1)),
+        *((9, "live", 1, 0), (10, "archive", 1, 1)),
+    ]
+
+
 def test_items_netted_for_all_reports_at_once_equal_those_of_each_report(spark, unruly_dir):
     books = Books.from_folder(spark, unruly_dir)
     for rules, items in zip((BASIC, FILTERED), aging_items_in_stages(books, BASIC, FILTERED)):
