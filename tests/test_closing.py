@@ -13,6 +13,7 @@ from duebook.closing import jobs as closing
 from duebook.operators import frames
 from duebook.operators.bitmaps import packed_ids, with_membership
 from duebook.plans.items import aging_items, aging_items_in_stages
+from duebook.plans.lines import sided_or_named
 from duebook.plans.rules import BASIC, FILTERED
 from duebook.publishing import archive
 from duebook.publishing.jobs import settled_moves_archive
@@ -206,8 +207,8 @@ def test_the_archive_shares_its_scans_between_sides_ends_and_reports(spark, tmp_
     data_dir = write_tables(tmp_path / "in", **tables)
     scanned = watch_scans(session, monkeypatch)
     settled_moves_archive(session, data_dir, str(tmp_path))
-    # Six passes over the lines and three over their live copy; four over the moves and theirs.
-    assert 0 < sum(rows >= 500 for rows in scanned) <= 9
+    # Three passes over the lines and three over their live copy; four over the moves and theirs.
+    assert 0 < sum(rows >= 500 for rows in scanned) <= 6
     assert 0 < sum(99 <= rows < 500 for rows in scanned) <= 4
 
 
@@ -248,6 +249,28 @@ def test_a_reconciliation_with_a_loose_end_keeps_its_chain_live(spark, tmp_path)
     ]
 
 
+def test_sided_or_named_lines_come_as_often_as_they_are_stored_and_unshuffled(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data_dir = write_tables(
+        tmp_path,
+        accounts=[*ACCOUNTS, *ACCOUNTS, {"id": None, "internal_type": "payable"}],
+        move_lines=records(
+            "id account_id ledger",
+            *((1, 1), (1, 1), (1, 4), (2, 2), (None, 2), (3, 4), (3, 4), (4, None)),
+            *((5, 4), (6, None), (7, 1, "south"), (8, 1, None)),
+        ),
+        reconciliations=records("debit_move_id", (2,), (3,), (3,), (4,), (99,)),
+    )
+    books = Books.from_folder(session, data_dir)
+    named = books.reconciliations.selectExpr("ledger", "debit_line_id AS id")
+    kept = sided_or_named(books, named).select("id", "is_named")
+    assert [tuple(row) for row in kept.collect()] == [
+        *((1, False), (1, False), (2, True), (None, False), (3, True), (3, True), (4, True))
+    ]
+    assert not output_rows(kept, "Exchange")
+
+
 def test_items_netted_for_all_reports_at_once_equal_those_of_each_report(spark, unruly_dir):
     books = Books.from_folder(spark, unruly_dir)
     for rules, items in zip((BASIC, FILTERED), aging_items_in_stages(books, BASIC, FILTERED)):
