incremental_summary_refresh: reuse the first summary's work in its refresh

Symptom: A first summary and its refresh each went back to all journal lines, and the refresh worked out again items that the summary had just produced.
Evidence: On 2.9M lines the job read 26.6M rows in 107 stages, with 5 scans of the lines and 4 of the moves, and shuffled 147 MB.
Fix: When the summary is computed anew, store the receivable, credited and changed lines and their items once, and let the refresh use both.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1131 -> 1135 s, shuffle 1.32 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.70 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 340 MB; at 6 GB of input CPU 4358 -> 2828 s, shuffle 10.44 -> 9.68 GB, spill 0.00 -> 0.00 GB, read 18.57 -> 17.33 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1211 -> 1098 s, shuffle 1.30 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.69 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 235 -> 340 MB.

@@ -19,7 +19,8 @@ from duebook.functions.text import display_name
 from duebook.operators.bitmaps import narrowed_to
 from duebook.operators.frames import pin_as_table, stack
 from duebook.plans.items import aging_items_in_stages, of_companies
-from duebook.plans.rules import RECEIVABLE_BASIC
+from duebook.plans.lines import sided_or_named
+from duebook.plans.rules import RECEIVABLE, RECEIVABLE_BASIC
 from duebook.reports.aging import SUMMARY_COLUMNS
 from duebook.sources.books import PARTNER, Books
 from duebook.sources.tables import KeyedTable
@@ -82,12 +83,14 @@ class StoredSummary:
         (repeated,) = same.agg(F.max("version")).first()
         if last and repeated is not None and (repeated == last.version or before != last.after):
             return repeated
+        books, all_items = self._books, None
         if not last or before not in (last.before, last.after):
-            everything = self._sums(_items(self._books, 1))
-            self._table.replace(everything.select(*self._table.columns))
+            books = _without_unrelated_lines(books, latest)
+            all_items = pin_as_table(_items(books, 1))
+            self._table.replace(self._sums(all_items).select(*self._table.columns))
         elif before != last.after:
             self._table.replace(self._table.read(before=last.version))
-        after = str(int(before) + self._refresh(latest))
+        after = str(int(before) + self._refresh(books, latest, all_items))
         version = self._table.version()
         self._record(self._refreshes, version, before, feed, after)
         return version
@@ -106,26 +109,31 @@ class StoredSummary:
             *PARTNER, status.alias("status"), "new.*", F.col("old.balance").alias("old_balance")
         )
 
-    def _refresh(self, latest: DataFrame) -> int:
+    def _refresh(self, books: Books, latest: DataFrame, all_items: DataFrame | None) -> int:
         """Correct the partners that the changes move, and return how they move the books' digest.
 
         A change can alter the items of its own line, and of any payment reconciled against that
         line. Those lines are cut out with all their reconciliations and itemised before and after.
         Lines that come along only as counterparts give the same items both times and cancel out.
         The large tables are only scanned; little more than what is cut out of them is shuffled.
+
+        If ``all_items`` of the books have just been computed, the old items are taken from them.
         """
         changed = latest.select(*STORED_LINE)
-        links = self._books.table("reconciliations")
+        links = books.table("reconciliations")
         exposed = _ends(_linked(links, "debit_move_id", changed), "credit_move_id")
         touched = pin_as_table(stack([changed, exposed]).distinct())
         links = pin_as_table(_linked(links, "credit_move_id", touched))
         needed = stack([touched, _ends(links, "debit_move_id")])
-        old = pin_as_table(_among(_as_read(self._books.table("move_lines")), needed))
+        old = pin_as_table(_among(_as_read(books.table("move_lines")), needed))
         new = pin_as_table(with_changes(old, latest))
-        exchanged = stack(
-            _items(self._books.replacing(move_lines=excerpt, reconciliations=links), sign)
-            for excerpt, sign in ((new, 1), (old, -1))
-        )
+        added = _items(books.replacing(move_lines=new, reconciliations=links), 1)
+        if all_items is None:
+            taken_back = _items(books.replacing(move_lines=old, reconciliations=links), -1)
+            exchanged = stack([added, taken_back])
+        else:
+            exchanged = stack([added, _signed(all_items, -1)])
+            exchanged = exchanged.join(touched, STORED_LINE, "left_semi")
         has_moved = " OR ".join(f"{name} != 0" for name in ("items", *AMOUNTS))
         moved = pin_as_table(self._sums(exchanged).filter(has_moved))
         self._table.upsert(
@@ -151,10 +159,21 @@ class StoredSummary:
         table.upsert(row.toDF(*table.columns))
 
 
+def _without_unrelated_lines(books: Books, latest: DataFrame) -> Books:
+    """Store the receivable, credited and changed lines, all that a summary and its refresh need."""
+    credited = _ends(books.table("reconciliations"), "credit_move_id")
+    lines = sided_or_named(books, stack([credited, latest.select(*STORED_LINE)]), [RECEIVABLE])
+    return books.replacing(move_lines=pin_as_table(_as_read(lines).drop("is_named")))
+
+
 def _items(books: Books, sign: int) -> DataFrame:
-    balance = F.col("balance") if sign > 0 else -F.col("balance")
     (items,) = aging_items_in_stages(books, [RECEIVABLE_BASIC])
-    return items.select(*PARTNER, "date", balance.alias("balance"), F.lit(sign).alias("items"))
+    return _signed(items.selectExpr(*PARTNER, "line_id AS id", "date", "balance"), sign)
+
+
+def _signed(items: DataFrame, sign: int) -> DataFrame:
+    balance = F.col("balance") if sign > 0 else -F.col("balance")
+    return items.withColumns({"balance": balance, "items": F.lit(sign)})
 
 
 def _digest(*tables: DataFrame) -> int:

@@ -24,7 +24,16 @@ from duebook.publishing.export import export_csv
 from duebook.publishing.intake import load_books, quarantine_lines
 from duebook.reports.aging import ALL_LEDGERS, receivable_summary
 from tests import unruly, worked_example
-from tests.support import arrow_table, assert_same_rows, output_rows, rows_of, run_sql, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    output_rows,
+    records,
+    rows_of,
+    run_sql,
+    watch_scans,
+    write_tables,
+)
 
 CLOSE = date(2024, 6, 30)
 
@@ -219,6 +228,53 @@ def test_lines_that_give_no_item_are_never_shuffled_for_a_refresh(spark, tmp_pat
     assert 0 < sum(shuffled) < len(idle) / 2
 
 
+def test_a_first_summary_and_its_refresh_share_their_scans(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = worked_example.tables()
+    change = {**tables["move_lines"][10], "amount_residual": 60, "line_id": 11, "op": "update"}
+    tables["move_lines"] += [{"id": n, "move_id": 1, "account_id": 30} for n in range(1000, 1500)]
+    invoice = {"state": "posted", "move_type": "out_invoice"}
+    tables["moves"] = [*tables["moves"][:32], *({**invoice, "id": n} for n in range(900, 999))]
+    data_dir = write_tables(tmp_path / "in", **tables, line_changes=[{**change, "change_id": 1}])
+    scanned = watch_scans(session, monkeypatch)
+    changes.incremental_summary_refresh(session, data_dir, str(tmp_path))
+    # Apart from hashing: one pass over the lines, and one over the moves for each of the two steps.
+    assert sum(rows >= 500 for rows in scanned) == 1
+    assert sum(99 <= rows < 500 for rows in scanned) == 2
+
+
+def test_a_refresh_keeps_repeated_lines_strays_and_oddly_named_ledgers(spark, tmp_path):
+    # Line 1 comes twice, 2 pays it from another account, and 3 moves to the receivable account.
+    lines = records(
+        "id partner_id account_id debit credit amount_residual move_id",
+        *((1, 1, 10, 10, 0, 4, 1), (1, 1, 10, 10, 0, 4, 1), (2, 2, 30, 0, 3, 0)),
+        *((3, 3, 30, 9, 0, 7, 1), (4, 4, 10, 0, 9, 0), (None, 4, 10, 5, 0, 5, 1), (5,)),
+    )
+    tables = {
+        "move_lines": lines,
+        "moves": records("id state move_type", (1, "posted", "out_invoice")),
+        "accounts": records("id internal_type", (10, "receivable"), (30, "other")),
+        "partners": [{"id": n, "is_company": True} for n in range(1, 5)],
+        "reconciliations": records(
+            "debit_move_id credit_move_id amount", (1, 2, 3), (3, 4, 9), (None, 4, 1), (1, None, 1)
+        ),
+        "line_changes": [
+            {**lines[3], "account_id": 10, "change_id": 1, "line_id": 3, "op": "update"}
+        ],
+    }
+    ledgers = ["", "+", "-"]
+    in_each = {
+        name: [{**row, "ledger": ledger} for row in rows for ledger in (*ledgers, None)]
+        for name, rows in tables.items()
+    }
+    data_dir = write_tables(tmp_path / "in", **in_each)
+    moved = changes.incremental_summary_refresh(spark, data_dir, str(tmp_path))
+    shown = moved.select("ledger", "partner_id", "status", "old_balance", "balance")
+    each = [(1, "same", 8, 8), (2, "same", 6, 6), (3, "added", None, 7), (4, "removed", -9, None)]
+    assert sorted(rows_of(shown)) == [(ledger, *row) for ledger in ledgers for row in each]
+
+
 def test_a_summary_is_computed_anew_for_an_extract_that_it_does_not_belong_to(
     spark, example_dir, unruly_dir, tmp_path
 ):
