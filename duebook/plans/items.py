stream_receivable_summary: find a payment's owner in fewer passes

Symptom: Each batch of lines was scanned six times and shuffled whole twice, mostly to learn whose payment a line is.
Evidence: On 2.9M lines the job shuffled 10.1M rows (123 MB) in 30 stages, and its largest task took 139 MB.
Fix: A receipt's owner now travels with its gross amount, and other credited lines are found by one join instead of a semi join, a distinct and a second join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1674 -> 1583 s, shuffle 1.36 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 8.20 -> 5.72 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 856 -> 436 MB; at 6 GB of input CPU 5320 -> 4877 s, shuffle 8.07 -> 6.63 GB, spill 3.13 -> 0.95 GB, read 49.16 -> 34.26 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 688 -> 570 MB; with hot keys, at 1 GB of input CPU 1851 -> 1557 s, shuffle 1.35 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 5.95 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 856 -> 436 MB.

@@ -135,6 +135,11 @@ def payment_lines(books: Books, rules: Sequence[Rules]) -> DataFrame:
     return lines.withColumn("gross", _gross(rules)).filter("gross IS NOT NULL")
 
 
+def non_payment_lines(books: Books, rules: Sequence[Rules]) -> DataFrame:
+    """The lines that the rules can net although they are no :func:`payment_lines`."""
+    return _with_own_amounts(books.lines, books, rules).filter("gross IS NULL")
+
+
 def qualified_reconciliations(books: Books, rule: Rules) -> DataFrame:
     """The reconciliations whose line opposite the payment lets them count."""
     if rule.counterpart_test is None:
@@ -157,9 +162,12 @@ def applied_amounts(books: Books, rules: Sequence[Rules]) -> DataFrame:
     )
 
 
-def payment_legs(books: Books, rules: Sequence[Rules]) -> DataFrame:
-    """Gross and applied amounts as rows of their own. A line may have either without the other."""
-    gross = payment_lines(books, rules).select(*LINE, "side", "currency_id", "gross")
+def payment_legs(books: Books, rules: Sequence[Rules], *of_line: Column | str) -> DataFrame:
+    """Gross and applied amounts as rows of their own. A line may have either without the other.
+
+    A gross amount brings the columns ``of_line`` along; they are null beside an applied one.
+    """
+    gross = payment_lines(books, rules).select(*LINE, "side", "currency_id", "gross", *of_line)
     return stack([gross, applied_amounts(books, rules)])
 
 

@@ -41,15 +41,16 @@ def receivable_summary(
     owner = F.to_json(F.struct("partner_id", F.unix_date("date").alias("day"))).alias("label")
 
     def news(arrived: Books) -> DataFrame:
-        legs = items.payment_legs(arrived, rules).select(
-            *LINE, F.lit("").alias("label"), (or_zero("applied") - or_zero("gross")).alias("amount")
+        legs = items.payment_legs(arrived, rules, owner).select(
+            *LINE,
+            F.coalesce("label", F.lit("")).alias("label"),
+            (or_zero("applied") - or_zero("gross")).alias("amount"),
         )
+        # A receipt's owner comes with its gross amount, so only other credited lines are looked up.
         credited = books.reconciliations.selectExpr("ledger", "credit_line_id AS line_id")
-        # Spark can send only the right side of a semi join to the left, so the batch stands there.
-        credited = credited.join(arrived.lines, LINE, "left_semi").distinct()
-        owners = [items.payment_lines(arrived, rules), arrived.lines.join(credited, LINE)]
+        owners = credited.join(items.non_payment_lines(arrived, rules), LINE).select(*LINE, owner)
         payments = (
-            stack([legs.filter("line_id IS NOT NULL"), stack(owners).select(*LINE, owner)])
+            stack([legs.filter("line_id IS NOT NULL"), owners])
             .groupBy(*LINE)
             .agg(F.max("label").alias("label"), total("amount").alias("amount"))
         )

@@ -17,7 +17,7 @@ from duebook.sources.tables import KeyedTable
 from duebook.streaming import balances, jobs, payments, runner
 from duebook.streaming.runner import streaming_books
 from tests import unruly, worked_example
-from tests.support import arrow_table, assert_same_rows, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, output_rows, records, rows_of, run_sql
 
 ENTERED = datetime(2024, 6, 1, tzinfo=UTC)
 FACTS = (runner, "append_facts")
@@ -188,6 +188,49 @@ def test_a_move_with_a_third_of_the_lines_is_spread_over_tasks(
     assert "skew=true" in plan_of_first_batch(job, session, inbox, monkeypatch, capsys, stored_by)
 
 
+@pytest.mark.parametrize("max_broadcast, batch_shuffles, link_shuffles", [(-1, 1, 2), ("1m", 0, 0)])
+def test_the_summary_shuffles_a_large_batch_once_and_sends_a_small_one_to_the_reconciliations(
+    spark, tmp_path, monkeypatch, max_broadcast, batch_shuffles, link_shuffles
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", max_broadcast)
+    # The static tables are taken for far larger than they are.
+    session.conf.set("spark.sql.sources.fileCompressionFactor", "100")
+    tables = worked_example.tables()
+    links = ({"debit_move_id": -n, "credit_move_id": n, "amount": n} for n in range(5000, 9000))
+    tables["reconciliations"] = [*tables["reconciliations"], *links]
+    inbox = Inbox(tmp_path / "in", tables, ["move_lines"])
+    inbox.deliver("move_lines", [*tables["move_lines"], *({"id": n} for n in range(1000, 1500))])
+    scanned, shuffled = [], []
+
+    def watched(path, facts):
+        facts.collect()
+        scanned.extend(output_rows(facts, "InMemoryTableScan"))
+        shuffled.extend(output_rows(facts, "Exchange"))
+
+    monkeypatch.setattr(*FACTS, watched)
+    jobs.stream_receivable_summary(session, inbox.path, str(tmp_path / "out"))
+    assert 0 < len(scanned) <= 4
+    assert sum(500 <= rows < 4000 for rows in shuffled) == batch_shuffles
+    assert sum(rows >= 4000 for rows in shuffled) == link_shuffles
+
+
+def test_a_credited_line_that_is_no_receipt_counts_once_its_invoice_arrives(spread_spark, tmp_path):
+    tables = worked_example.tables()
+    tables["reconciliations"] = records(
+        "debit_move_id credit_move_id amount",
+        *((1, 2, 3), (1, 2, 3), (1, 3, 1), (1, 4, 2), (1, None, 5), (None, 2, 7), (1, 99, 1)),
+    )
+    inbox = Inbox(tmp_path / "in", tables, ["move_lines"])
+    # Lines 2 and 3 come twice. Line 2 is on another account, 4 on none, and one receipt has no id.
+    first = [(2, 2, 30, 0, 6), (3, 3, 10, 0, 4)] * 2 + [(4, 4), (None, 1, 10, 0, 9)]
+    steps = [(first, [(3, -8)]), ([(1, 1, 10, 20, 0)], [(2, 6), (3, -7), (4, 2)])]
+    for lines, listed in steps:
+        inbox.deliver("move_lines", records("id partner_id account_id debit credit", *lines))
+        summary = jobs.stream_receivable_summary(spread_spark, inbox.path, str(tmp_path / "out"))
+        assert sorted(rows_of(summary.select("partner_id", "balance"))) == listed
+
+
 def test_batches_are_read_once_and_leave_nothing_behind(spark, tmp_path):
     tables = worked_example.tables()
     inbox = Inbox(tmp_path / "in", tables, ["move_lines"])
